@@ -1,0 +1,155 @@
+"""Corrections for changes in the network that would otherwise pass for changes in the climate."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from thermatlas.operators.heatmap import mappable
+from thermatlas.operators.means import monthly_temperatures
+from thermatlas.operators.proximity import nearest_neighbours
+from thermatlas.operators.reports import of_known_stations
+from thermatlas.operators.skew import first_rows
+from thermatlas.schema import LOCATION
+from thermatlas.workspace import checkpoint
+
+
+def coverage_adjusted_series(monthly: DataFrame) -> DataFrame:
+    """Each hemisphere's monthly ``level`` in the least-squares fit ``mean = level + location offset``.
+
+    The offsets are eliminated in closed form. What remains is one equation per month, whose coefficients
+    are sums over locations: tasks add them up in one pass, and the small system is then solved exactly.
+    """
+    hemisphere = F.expr("if(y >= 0, 'north', 'south') AS hemisphere")
+    series = monthly.groupBy(hemisphere, *LOCATION).agg(F.expr("collect_list(struct(month, mean)) AS series"))
+    terms = series.selectExpr("hemisphere", "series.month", "series.mean").mapInPandas(
+        _equation_terms,
+        "hemisphere string, month string, other string, overlap double, locations bigint,"
+        " total double, centred double, shared double",
+    )
+    sums = [F.expr(f"sum({name}) AS {name}") for name in terms.columns[3:]]
+    return (
+        terms.groupBy("hemisphere", "month", "other")
+        .agg(*sums)
+        .groupBy("hemisphere")
+        .applyInPandas(
+            _solve_levels, "hemisphere string, month string, locations bigint, raw_mean double, level double"
+        )
+    )
+
+
+def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A batch of locations' share of the month-by-month matrix. Per-month sums stand on its diagonal."""
+    for batch in batches:
+        for hemisphere, series in batch.groupby("hemisphere"):
+            months, column = np.unique(np.concatenate(series["month"].tolist()).astype(str), return_inverse=True)
+            lengths = series["month"].map(len).to_numpy()
+            row = np.repeat(np.arange(len(series)), lengths)
+            present, means = np.zeros((2, len(series), len(months)))
+            present[row, column], means[row, column] = 1, np.concatenate(series["mean"].tolist())
+
+            weights = present / lengths[:, None]
+            overlap = weights.T @ present
+            first, second = np.nonzero(overlap)
+            per_month = {
+                "locations": present.sum(axis=0).astype(np.int64),
+                "total": means.sum(axis=0),
+                "centred": means.sum(axis=0) - weights.T @ means.sum(axis=1),
+                "shared": (weights * means).sum(axis=0),
+            }
+            keys = {"hemisphere": hemisphere, "month": months[first], "other": months[second]}
+            diagonal = {name: values[first] * (first == second) for name, values in per_month.items()}
+            yield pd.DataFrame(keys | {"overlap": overlap[first, second]} | diagonal)
+
+
+def _solve_levels(terms: pd.DataFrame) -> pd.DataFrame:
+    """Solve one hemisphere's equations, with the offsets of each connected set of locations averaging zero."""
+    months = terms[terms["month"] == terms["other"]].sort_values("month")
+    overlap = terms.pivot(index="month", columns="other", values="overlap").fillna(0).to_numpy()
+    connected = overlap > 0
+    for _ in range(len(months).bit_length()):
+        connected = connected.astype(float) @ connected > 0
+    # On their own the equations fix a connected set's levels only up to a constant; its constraint is added.
+    matrix = np.diag(months["locations"]) - overlap + connected * np.diag(overlap)
+    level = np.linalg.solve(matrix, months["centred"] + connected @ months["shared"].to_numpy())
+    result = months.assign(raw_mean=months["total"] / months["locations"], level=level)
+    return result[["hemisphere", "month", "locations", "raw_mean", "level"]]
+
+
+def homogenize_station_series(
+    reports: DataFrame,
+    neighbours: int = 8,
+    max_km: float = 500,
+    min_months: int = 4,
+    min_score: float = 5,
+    min_shift: float = 1,
+    depth: int = 2,
+) -> DataFrame:
+    """Find level shifts in each station's monthly means, and bring earlier months to the latest level.
+
+    Weather is shared with the neighbours, while a move or a new instrument is not. So shifts are sought in
+    ``departure``: the median, over the neighbours, of the station's difference from each. With at least
+    three neighbours, one neighbour's own shift does not carry over. The series is split where the two sides'
+    means differ most by Student's t, if t reaches ``min_score``, the means differ by ``min_shift`` degrees
+    and each side has ``min_months``. The parts are searched again, ``depth`` levels deep.
+    """
+    placed = checkpoint(monthly_temperatures(of_known_stations(reports), ["station", *LOCATION]))
+    monthly = placed.groupBy("station", "month").agg(
+        F.expr("sum(readings) AS readings"), F.expr("sum(mean * readings) / sum(readings) AS mean")
+    )
+    usage = mappable(placed.groupBy("station", *LOCATION).agg(F.expr("sum(readings) AS readings")))
+    homes = first_rows(usage, ["station"], [F.desc("readings"), *LOCATION])
+    pairs = nearest_neighbours(homes, ["station"], neighbours).where(f"distance_km <= {max_km}")
+
+    pair = "OVER (PARTITION BY station, neighbour_station)"
+    departures = (
+        pairs.join(monthly, "station")
+        .join(monthly.selectExpr("station AS neighbour_station", "month", "mean AS other"), ["neighbour_station", "month"])
+        .repartition("station")
+        .selectExpr("*", f"mean - other - avg(mean - other) {pair} AS gap", f"count(*) {pair} AS common")
+        .where(f"common >= {2 * min_months}")
+        .groupBy("station", "month")
+        .agg(F.expr("int(count(*)) AS neighbours"), F.expr("if(count(*) >= 3, median(gap), NULL) AS departure"))
+    )
+    series = monthly.join(departures, ["station", "month"], "left").repartition("station")
+    series = series.selectExpr("*", "0 AS part")
+    for _ in range(depth):
+        series = _split_at_strongest_shift(series, min_months, min_score, min_shift)
+
+    levels = series.selectExpr("*", "avg(departure) OVER (PARTITION BY station, part) AS level")
+    adjustment = "coalesce(max_by(level, part) OVER (PARTITION BY station) - level, 0)"
+    return levels.selectExpr(
+        "station",
+        "month",
+        "readings",
+        "mean",
+        "coalesce(neighbours, 0) AS neighbours",
+        "departure",
+        "dense_rank() OVER (PARTITION BY station ORDER BY part) AS segment",
+        f"{adjustment} AS adjustment",
+    ).selectExpr("*", "mean + adjustment AS adjusted_mean")
+
+
+def _split_at_strongest_shift(series: DataFrame, min_months: int, min_score: float, min_shift: float) -> DataFrame:
+    """Split every ``part`` of every station at most once, keeping the parts numbered in time order."""
+    whole = "OVER (PARTITION BY station, part ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    earlier = "OVER (PARTITION BY station, part ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    sides = series.selectExpr(
+        "*",
+        f"count(departure) {whole} AS n",
+        f"count(departure) {earlier} AS k",
+        f"avg(departure) {whole} - avg(departure) {earlier} AS lift",
+        f"var_pop(departure) {whole} AS variance",
+    )
+    can_split = f"departure IS NOT NULL AND least(k, n - k) >= {min_months}"
+    # t squared is (n - 2) times the variance that the step explains, over the variance that it leaves.
+    is_shift = f"abs(shift) >= {min_shift} AND (n - 2) * explained >= {min_score**2} * (variance - explained)"
+    split = f"max_by(month, if({is_shift}, explained, NULL)) {whole}"
+    return (
+        sides.selectExpr("*", f"if({can_split}, lift * n / (n - k), NULL) AS shift")
+        .selectExpr("*", "try_divide(shift * shift * k * (n - k), n * n) AS explained")
+        .withColumn("part", F.expr(f"2 * part + if(month >= {split}, 1, 0)"))
+        .selectExpr(*series.columns)
+    )

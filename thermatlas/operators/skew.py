@@ -1,0 +1,91 @@
+"""Joins and per-group operations that hold up when one key has a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from thermatlas.workspace import checkpoint
+
+# The most rows of a few narrow columns that are ever broadcast.
+BROADCAST_ROWS = 1_000_000
+# Into how many parts a group is split where its size is unknown.
+SALTS = 256
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark checkpointed narrow rows for broadcast if they are few; otherwise the join shuffles."""
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equally named keys, with null matching null. The keys come from the left side."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, rank: str | None = None
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank`` if one is named.
+
+    Spark applies the limit before the shuffle too, so a task sends at most ``count`` rows per group.
+    """
+    numbered = rows.withColumn(rank or "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(f"{rank or '_rank'} <= {count}").drop("_rank")
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more than ``limit`` rows and their ``group_rows``, ready to join. None if there are none."""
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"))
+    crowded = checkpoint(sizes.where(f"group_rows > {limit}"))
+    count = crowded.count()
+    return broadcast_if_small(crowded, count) if count else None
+
+
+def salted_join(probes: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """An inner join that cuts crowded keys of ``rows`` into parts of about ``limit``; probes visit them all."""
+    crowded = crowded_keys(rows, keys, limit)
+    if crowded is None:
+        return probes.join(rows, list(keys))
+    parts = f"coalesce(ceil(group_rows / {limit}), 1)"
+    salt = F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {parts})")
+    every_salt = F.expr(f"explode(sequence(0L, {parts} - 1))")
+    rows = rows.join(crowded, list(keys), "left").withColumn("_salt", salt).drop("group_rows")
+    probes = probes.join(crowded, list(keys), "left").withColumn("_salt", every_salt).drop("group_rows")
+    return probes.join(rows, [*keys, "_salt"]).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: tuple[str, str]
+) -> DataFrame:
+    """Give each row its group's totals, as a window would, but without moving a group to one task.
+
+    A total is ``name=(function, SQL expression)`` with ``sum``, ``min`` or ``max`` as the function. Groups
+    are split by a hash of the ``spread_by`` columns, and only the subtotals of their parts meet.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {SALTS})"))
+    subtotals = salted.groupBy(*keys, "_salt").agg(
+        *[F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items()]
+    )
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    whole = [f"{function}({name}) {group} AS {name}" for name, (function, _) in totals.items()]
+    return join_null_safe(salted, subtotals.selectExpr(*keys, "_salt", *whole), [*keys, "_salt"]).drop("_salt")
+
+
+def successions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str) -> DataFrame:
+    """Each pair of consecutive rows in a group, as the structs ``earlier`` and ``later`` of ``order``.
+
+    ``stretch`` is a SQL expression that never falls along the order, such as a timestamp's date. Rows are
+    paired within their stretch, and then the ends of neighbouring stretches are paired.
+    """
+    steps = rows.selectExpr(*keys, f"{stretch} AS stretch", f"struct({', '.join(order)}) AS later")
+    earlier = F.lag("later").over(Window.partitionBy(*keys, "stretch").orderBy("later"))
+    within = steps.select(*keys, earlier.alias("earlier"), "later")
+
+    ends = steps.groupBy(*keys, "stretch").agg(F.expr("min(later) AS later"), F.expr("max(later) AS last"))
+    earlier = F.lag("last").over(Window.partitionBy(*keys).orderBy("stretch"))
+    across = ends.select(*keys, earlier.alias("earlier"), "later")
+    return within.union(across).where("earlier IS NOT NULL")

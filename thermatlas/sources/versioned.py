@@ -1,0 +1,121 @@
+"""A Parquet table whose changes are all-or-nothing and are applied at most once.
+
+Overwriting a partition in place loses it if the job stops at the wrong moment. Here each change is written
+to a new folder, and only then does a small commit file say which folders make up the table. A table has
+one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from thermatlas.sources.files import list_names, open_file, publish
+from thermatlas.workspace import cached
+
+
+class VersionedTable:
+    """The table at ``path``. Every change has a label, and a label that is already committed is skipped.
+
+    ``partition_by`` is a SQL expression with few values, such as a month. A change rewrites only the
+    partitions that it touches. The expression in force at the first commit stays with the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = "'all'"):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self._empty_state = {"partition_by": partition_by, "partitions": {}}
+
+    def labels(self) -> list[str]:
+        """The labels of the committed changes, oldest first."""
+        return [unquote(name.removesuffix(".json").partition("_")[2]) for name in self._commits()]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the named ones."""
+        layout = self._state()["partitions"]
+        wanted = layout if partitions is None else partitions
+        return self._read([folder for name in wanted for folder in layout.get(name, [])], self.schema)
+
+    def written_by(self, label: str) -> DataFrame:
+        """The rows that one committed change wrote."""
+        version = self.labels().index(label)
+        folders = self._folders(self._commits()[version])
+        return self._read(sorted(name for name in folders if name.startswith(f"data/{version:010d}-")), self.schema)
+
+    def history(self) -> DataFrame:
+        """Every row that any change wrote, with that change's label in ``written_by``."""
+        folders = {folder for commit in self._commits() for folder in self._folders(commit)}
+        return self._read(sorted(folders), StructType(list(self.schema)).add("written_by", "string"))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that only :meth:`history` still reads, for a retention job to expire."""
+        every = {folder for commit in self._commits() for folder in self._folders(commit)}
+        return [f"{self.path}/{folder}" for folder in sorted(every - self._folders())]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        names = rows.selectExpr(f"string({self._state()['partition_by']})").distinct()
+        return [name for (name,) in names.collect()]
+
+    def append(self, label: str, rows: DataFrame) -> None:
+        """Add rows."""
+        self.replace(label, (), rows)
+
+    def merge(
+        self,
+        label: str,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: Collection[str] | None = None,
+    ) -> None:
+        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
+
+        A caller that already knows the ``touched`` partitions saves a pass over the changes.
+        """
+        if label in self.labels():
+            return
+        if touched is None and self._state()["partitions"]:
+            with cached(changes):
+                self.merge(label, changes, combine, self.partitions_of(changes))
+        else:
+            self.replace(label, touched or (), combine(self.read(touched), changes))
+
+    def replace(self, label: str, partitions: Collection[str], rows: DataFrame) -> None:
+        """In one step, empty the named partitions and add ``rows``."""
+        labels, state = self.labels(), self._state()
+        if label in labels:
+            return
+        folder = f"data/{len(labels):010d}-{uuid.uuid4().hex[:8]}"
+        tagged = rows.selectExpr(*self.schema.names, f"string({state['partition_by']}) AS part")
+        tagged.withColumn("written_by", F.lit(label)).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+
+        layout = {name: list(held) for name, held in state["partitions"].items() if name not in partitions}
+        for written in list_names(f"{self.path}/{folder}"):
+            if written.startswith("part="):
+                layout.setdefault(unquote(written.removeprefix("part=")), []).append(f"{folder}/{written}")
+        with publish(f"{self.path}/commits/{len(labels):010d}_{quote(label, safe='')}.json") as stream:
+            stream.write(json.dumps(state | {"partitions": layout}).encode())
+
+    def _commits(self) -> list[str]:
+        return [name for name in list_names(f"{self.path}/commits") if name.endswith(".json")]
+
+    def _state(self, commit: str | None = None) -> dict:
+        commit = commit or max(self._commits(), default=None)
+        if commit is None:
+            return self._empty_state
+        with open_file(f"{self.path}/commits/{commit}") as stream:
+            return json.loads(stream.read())
+
+    def _folders(self, commit: str | None = None) -> set[str]:
+        return {folder for held in self._state(commit)["partitions"].values() for folder in held}
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            # The limit lets the optimizer drop joins and unions with the empty table.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
