@@ -1,0 +1,3 @@
+SELECT 'responses_' || (response_id // 100) || '.zip' AS archive, count(*) AS members,
+       coalesce(sum(octet_length(content)), 0)::BIGINT AS member_bytes
+FROM file_responses WHERE status = 200 GROUP BY ALL
