@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,15 @@ def table_rows(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def sql_views(folder: str | Path) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB that has the folder's input tables under their names."""
+    database = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(folder) / f"{table}.parquet"
+        database.register(table, pq.read_table(path) if path.exists() else _arrow_table(table, []))
+    return database
+
+
 def report(date: str | datetime | None, temperature=None, station="A", lat="40.0", lon="-75.0", **cells) -> dict:
     """One observation row. Cells that are not named stay empty."""
     return {

@@ -28,7 +28,11 @@ def leading_text(line: str, count: int) -> Column:
 
 def named_cells(text: str, names: Sequence[str]) -> Column:
     """Well-formed text as a struct of unquoted cells, with null for the empty ones."""
-    return F.from_csv(text, text_schema(names), {"escape": '"'})
+    # The parser ends a record at an unquoted U+FFFF, so the rare line with one gets all its cells quoted.
+    quoted = f"""trim(TRAILING ',' FROM regexp_replace({text} || ',', r'{_CELL_CONTENT}', '"$1",'))"""
+    safe = F.expr(rf"if(contains({text}, '\uffff'), {quoted}, {text})")
+    # By default NUL escapes the escape character. A line feed, which no line holds, takes that role.
+    return F.from_csv(safe, text_schema(names), {"escape": '"', "charToEscapeQuoteEscaping": "\n"})
 
 
 def header_cells(line: str) -> Column:

@@ -6,10 +6,10 @@ be measured on data they have not seen.
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def _with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *[f"coalesce(double({value}), 0) AS {name}" for name, value in features.items()])
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Mapping[str, str]) -> str:
+def _fit(estimator: Estimator, training: DataFrame, features: Mapping[str, str]) -> str:
     """Fit a linear model and return its score as SQL, which is 0 if there is nothing to learn from.
 
     The coefficients are rounded so that the order in which tasks finish does not show in the results.
@@ -147,7 +147,8 @@ def classify_precipitation(reports: DataFrame, holdout_year: int = HOLDOUT_YEAR)
     cases = _with_features(readings.selectExpr("*", wet), features)
     known = cases.where(f"year < {holdout_year} AND {PRECIPITATION} IS NOT NULL")
     training = known.groupBy(*features, F.expr("double(wet) AS label")).agg(F.expr("count(wet) AS weight"))
-    estimator = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    # This solver takes Newton steps, which reach the same optimum whatever the order of the rows.
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-2, tol=1e-3)
     log_odds = _fit(estimator, checkpoint(training.where("weight > 0")), features)
     return cases.where(f"year >= {holdout_year}").selectExpr(
         "station", "ts", "report_type", "wet", f"1 / (1 + exp(-({log_odds}))) AS probability"

@@ -1,15 +1,15 @@
 """Heatmap images. Spark reduces land and points to pixels, so a painting task sees at most one canvas."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermatlas.operators.heatmap import IS_MAPPABLE
 from thermatlas.operators.landmass import coast_edges
 from thermatlas.operators.series import LAYER
 from thermatlas.sources.images import MAP_HEIGHT, MAP_WIDTH, save_heatmap
+from thermatlas.workspace import checkpoint
 
 _IMAGES = "year int, field string, title string, locations bigint, vmin double, vmax double, image string, size bigint"
 
@@ -69,18 +69,17 @@ def _paint(pixels: pa.Table, land: np.ndarray, coast: np.ndarray, folder: str) -
 
 
 def render_heatmaps(layer: DataFrame, outlines: DataFrame, folder: str) -> DataFrame:
-    """When evaluated, write one PNG per year and field of a heatmap layer, and give a row for each.
+    """Write one PNG per year and field of a heatmap layer, and give a row for each.
 
     Locations on one pixel share a marker with their mean colour. Points off the globe are not drawn.
     """
     row, col = _pixel(_down("y"), MAP_HEIGHT), _pixel(_across("x"), MAP_WIDTH)
     pixels = (
-        layer.where("abs(y) <= 90 AND abs(x) <= 180")
+        layer.where(IS_MAPPABLE)
         .groupBy(*LAYER, "title", "vmin", "vmax", F.expr(f"{row} AS row"), F.expr(f"{col} AS col"))
         .agg(F.expr("avg(norm) AS norm"), F.expr("count(*) AS locations"))
     )
     land, coast = land_raster(outlines)
-    paint = partial(_paint, land=land, coast=coast, folder=folder)
     # Painting costs far more than its small input suggests, so the partitions must not be coalesced.
     spread = pixels.repartition(layer.sparkSession.sparkContext.defaultParallelism, *LAYER)
-    return spread.groupBy(*LAYER).applyInArrow(lambda group: paint(group), _IMAGES)
+    return checkpoint(spread.groupBy(*LAYER).applyInArrow(lambda group: _paint(group, land, coast, folder), _IMAGES))

@@ -27,7 +27,7 @@ from thermatlas.workspace import checkpoint
 FILES_PER_WAVE = 1_000_000
 
 _PLAN_SCHEMA = "url string, year int, shard bigint, version bigint, candidates bigint, pos int, href string"
-_SHARD_SLOTS = 1_000_000
+SHARD_SLOTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def _assign_shards(stored: DataFrame, chosen: DataFrame) -> DataFrame:
     A url hashes to one of a million slots, and the urls that share a slot are numbered in the order in which
     they were first seen. So shards are unique and stable without a counter that all listings pass through.
     """
-    slot = f"pmod(xxhash64(url), {_SHARD_SLOTS}) AS slot"
+    slot = f"pmod(xxhash64(url), {SHARD_SLOTS}) AS slot"
     listing = "OVER (PARTITION BY year, slot, url)"
     turn = "dense_rank() OVER (PARTITION BY year, slot ORDER BY known_shard NULLS LAST, url)"
     return (
@@ -112,7 +112,7 @@ def _assign_shards(stored: DataFrame, chosen: DataFrame) -> DataFrame:
         .repartition("year", "slot")
         .selectExpr("*", f"max(shard) {listing} AS known_shard", f"max(version) {listing} AS latest")
         .where("version = latest")
-        .withColumn("shard", F.expr(f"slot + {_SHARD_SLOTS} * ({turn} - 1)"))
+        .withColumn("shard", F.expr(f"slot + {SHARD_SLOTS} * ({turn} - 1)"))
     )
 
 

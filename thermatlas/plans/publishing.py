@@ -22,7 +22,6 @@ from thermatlas.sources.archives import (
     pack_archives,
 )
 from thermatlas.sources.files import make_folder
-from thermatlas.workspace import checkpoint
 
 # About half a gigabyte of text.
 REPORTS_PER_SHARD = 1_000_000
@@ -69,4 +68,4 @@ def publish_heatmap_images(
 ) -> DataFrame:
     """Write ``YEAR_FIELD_heatmap.png`` for every year and measure that has values; give a row per image."""
     layer = heatmap_layer(field_values(monthly_means(reports, measures), measures))
-    return checkpoint(render_heatmaps(layer, outlines, folder))
+    return render_heatmaps(layer, outlines, folder)

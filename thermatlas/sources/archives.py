@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.operators.skew import broadcast_if_small
-from thermatlas.sources.files import open_file
+from thermatlas.sources.files import make_folder, open_file
 from thermatlas.sources.tables import file_stream_options
 from thermatlas.sources.zip_tasks import find_damage, member_pieces, write_zips
 from thermatlas.workspace import checkpoint
@@ -71,7 +71,8 @@ def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A streaming archive frame of the archives that appear in a folder."""
+    """A streaming archive frame of the archives that appear in a folder, which need not exist yet."""
+    make_folder(folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.options(**file_stream_options(options)).option("pathGlobFilter", "*_data.zip").load(folder)
     return _archives_in_files(files)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.sources.results import read_results, write_results
+from thermatlas.sources.results import write_results
 
 # Characters that cannot stand between the quotes as they are, apart from the backslash itself.
 _ESCAPES = {"'": r"\'", "\n": r"\n", "\r": r"\r"}
@@ -42,12 +42,13 @@ def write_tuple_text(series: DataFrame, measures: Sequence[str], folder: str) ->
 
 def read_tuple_text(spark: SparkSession, measures: Sequence[str], folder: str) -> DataFrame:
     """Load saved text as ``year, lat, lon, seq`` and one double per measure. A damaged line fails."""
-    lines = read_results(spark, folder, "value string, year int", "text")
+    lines = spark.read.text(folder)
+    year = F.expr("int(year)" if "year" in lines.columns else "int(NULL)")
     lat, lon, lists = (F.regexp_extract("value", _LINE, group) for group in (1, 2, 3))
     damaged = F.raise_error(F.concat(F.lit("Not a series line: "), "value"))
     as_json = F.when(lists == "", damaged).otherwise(F.replace(lists, F.lit("nan"), F.lit("null")))
     records = lines.select(
-        "year",
+        year.alias("year"),
         _unescape(lat).alias("lat"),
         _unescape(lon).alias("lon"),
         F.from_json(as_json, "array<array<double>>", {"mode": "FAILFAST"}).alias("months"),

@@ -113,7 +113,7 @@ class ResultRefresh(StreamJob):
         if label in self.results.labels():
             return
         checked = checkpoint(check_archives(batch))
-        self.unreadable.append(label, unreadable(checked))
+        self.unreadable.append(label, unreadable(checked).join(self.unreadable.read(), "archive_id", "anti"))
 
         years = self.totals.partitions_of(readable(checked))
         stored = self.totals.read(years)
