@@ -9,7 +9,7 @@ from tests.support import HEADER, add_file, csv_line, line_rows, report, station
 from thermatlas.schema import COLUMNS
 from thermatlas.sources.tables import SCHEMAS
 
-ODD_CELLS = ["12s", "7V", "T", "*", "NaN", "inf", "4d", "4,5", "4_0", "４２", "1e999", " ", " -3", "+.5", "5.", "4e1", "-0"]
+ODD_CELLS = [*"12s 7V T * NaN inf 4d 4,5 4_0 ４２ 1e999".split(), " ", " -3", "+.5", "5.", "4e1", "-0"]
 BAD_DATES = [None, "2022-02-30T00:00:00", "2022-01-01T24:00:00", "2022-01-01 00:00:00", "2022-01-01T00:00:00Z"]
 PLACES = [
     ("40.0", "-75.0"),
@@ -81,7 +81,7 @@ def awkward_observations() -> list[dict]:
     rows = [row for station, place in zip(stations, PLACES * 2) for row in _station_rows(dice, station, place)]
     rows += dice.sample(rows, 60) + [rows[100]] * 40
     rows += [row | {"HourlyDryBulbTemperature": "61"} for row in dice.sample(rows, 30)]
-    rows += [row | {"SOURCE": None, "BackupName": "7"} for row in rows[:3]] + [row | {"SOURCE": "7"} for row in rows[:3]]
+    rows += [row | {column: "7"} for column in ("BackupName", "SOURCE") for row in rows[:3]]
     rows += [report(date, 10) for date in BAD_DATES] + [report(None) | dict(zip(COLUMNS, COLUMNS))]
     dice.shuffle(rows)
     return rows
@@ -108,6 +108,7 @@ def _csv_lines(observations: list[dict]) -> list[dict]:
 def _zip_archives(observations: list[dict]) -> list[dict]:
     a, b, c = (station_file(*observations[start : start + 60]) for start in (0, 60, 120))
     latin = station_file(report("2022-05-01T00:00:00", 7, lat="1", lon="2", NAME="é")).replace("é".encode(), b"\xe9")
+    crlf_and_cut = b.replace(b"\n", b"\r\n") + b"cut,"
     files = [
         ("2022_0_9_data.zip", zip_bytes(("A.csv", a), ("B.csv", b), ("gone.csv", c))),
         ("2022_0_10_data.zip", zip_bytes(("A.csv", c))),
@@ -118,7 +119,7 @@ def _zip_archives(observations: list[dict]) -> list[dict]:
         ("2022_0_14_data.zip.tmp", zip_bytes(("A.csv", c))),
         ("2022_0_2_data.zip", zip_bytes(("A.csv", b))),
         ("2022_01_1_data.zip", zip_bytes(("L.csv", latin), ("X.CSV", a), ("notes.txt", b"x"))),
-        ("2023_0_1_data.zip", zip_bytes(("B.csv", b.replace(b"\n", b"\r\n") + b"cut,"), compression=zipfile.ZIP_DEFLATED)),
+        ("2023_0_1_data.zip", zip_bytes(("B.csv", crlf_and_cut), compression=zipfile.ZIP_DEFLATED)),
         ("2023_1_1_data.zip", zip_bytes(("C.csv", c[:-1]))),
         ("2023_1_2_data.zip", zip_bytes()),
         ("2023_2_1_data.zip", b"not a zip"),
@@ -148,8 +149,8 @@ def _listing_responses() -> list[dict]:
         ("c/2023/", 1, 404, page("A.csv")),
     ]
     return [
-        {"listing_id": number, "year": int(url[2:6]), "url": url, "fetched_at": datetime(2024, 1, day), "status": status, "html": html}
-        for number, (url, day, status, html) in enumerate(fetches)
+        dict(listing_id=n, year=int(url[2:6]), url=url, fetched_at=datetime(2024, 1, day), status=status, html=html)
+        for n, (url, day, status, html) in enumerate(fetches)
     ]
 
 
@@ -172,7 +173,7 @@ def _file_responses(observations: list[dict]) -> list[dict]:
         *((f"a/2023/M{number}.csv", 200 if number % 4 else 500, next(bodies)) for number in range(25)),
     ]
     return [
-        {"response_id": number, "file_url": url, "requested_at": datetime(2024, 1, 1), "status": status, "content": body}
+        dict(response_id=number, file_url=url, requested_at=datetime(2024, 1, 1), status=status, content=body)
         for number, (url, status, body) in enumerate(attempts)
     ]
 

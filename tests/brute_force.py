@@ -104,7 +104,8 @@ def mirrored(folder: str) -> list[dict]:
     """The archives that mirroring the server gives, each with its members and their addresses."""
     server, result = answers(folder), []
     for url, page in current_listings(folder).items():
-        sources = {href.split("/")[-1]: url + href for _, href in csv_links(page["html"]) if server[url + href][1] == 200}
+        addresses = [url + href for _, href in csv_links(page["html"])]
+        sources = {address.split("/")[-1]: address for address in addresses if server[address][1] == 200}
         members = {name: server[source][2] for name, source in sources.items()}
         result.append({"url": url, "year": page["year"], "members": members, "sources": sources})
     return result

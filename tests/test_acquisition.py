@@ -12,6 +12,7 @@ from thermatlas.plans import acquisition
 from thermatlas.plans.analysis import listings_to_heatmap
 from thermatlas.queries import acquisition as queries
 from thermatlas.queries.inputs import recorded_server
+from thermatlas.sources.results import read_results
 from thermatlas.sources.servers import HttpServer, Server
 
 
@@ -58,9 +59,9 @@ def test_fetch_files(spark, tables, tmp_path):
     assert_same_rows(queries.keep_successful(spark, tables), [(row[0], *row[5:]) for row in expected if row[3] == 200])
 
     acquisition.fetch_files(recorded_server(spark, tables), queries.resolve_links(spark, tables), str(tmp_path))
-    bodies = spark.read.parquet(f"{tmp_path}/downloads/outcome=ok").select("file_url", "content")
+    bodies = read_results(spark, f"{tmp_path}/downloads").where("outcome = 'ok'").select("file_url", "content")
     assert dict(rows_of(bodies)) == {url: server[url][2] for url in requested if server[url][1] == 200}
-    failed = {row.file_url for row in spark.read.parquet(f"{tmp_path}/failed").collect()}
+    failed = {row.file_url for row in read_results(spark, f"{tmp_path}/failed").collect()}
     assert failed == {url for url in requested if server[url][1] != 200}
 
 
@@ -83,6 +84,16 @@ def test_acquire_sampled_archives(spark, tables):
     assert_same_rows(queries.acquire(spark, tables).drop("archive"), sizes)
 
 
+def test_a_years_files_are_packed_once_each(spark, tables, tmp_path):
+    by_url = sorted(brute_force.mirrored(tables), key=lambda archive: archive["url"])
+    expected = {(str(archive["year"]), name): body for archive in by_url for name, body in archive["members"].items()}
+    acquisition.pack_by_year(recorded_server(spark, tables), queries.resolve_links(spark, tables), str(tmp_path), 3)
+    packed = [((path.name[:4], name), body) for path in tmp_path.iterdir() for name, body in zip_contents(path).items()]
+    assert sorted(packed) == sorted(expected.items())
+    totals = queries.pack_archives(spark, tables).selectExpr("sum(members)", "sum(member_bytes)")
+    assert rows_of(totals) == [(len(expected), sum(map(len, expected.values())))]
+
+
 def test_a_rerun_supersedes_each_listings_archive(spark, awkward_dir, tmp_path):
     server = WatchedServer(recorded_server(spark, awkward_dir))
     first = dict(rows_of(acquisition.acquire(spark, server, str(tmp_path), [2023], 3).listings.drop("year")))
@@ -156,7 +167,12 @@ def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_pa
     server = HttpServer(spark, concurrency=2, transport=transport)
     urls = spark.createDataFrame([(url,) for url in ("fine", "fine", "slow", "silent", "gone")], "file_url string")
     answers = server.fetch_files(urls)
-    expected = [("fine", False, 200, b"ok"), ("slow", True, 200, b"ok"), ("silent", True, None, None), ("gone", False, 404, b"")]
+    expected = [
+        ("fine", False, 200, b"ok"),
+        ("slow", True, 200, b"ok"),
+        ("silent", True, None, None),
+        ("gone", False, 404, b""),
+    ]
     assert_same_rows(answers, expected)
     assert answers.count() == 4
     sent = {path.name: path.read_text() for path in tmp_path.iterdir()}

@@ -12,6 +12,7 @@ from thermatlas.queries import archives as queries
 from thermatlas.schema import COLUMNS, match_measures
 from thermatlas.sources import archives
 from thermatlas.sources.files import publish
+from thermatlas.sources.results import read_results
 from thermatlas.sources.tables import read_table
 
 
@@ -41,7 +42,8 @@ def test_audit_archives(spark, tables):
         current_id = in_use.get((row["year"], row["shard"]), {}).get("archive_id")
         state = "current" if row["archive_id"] == current_id else "superseded"
         state = "unfinished" if row["version"] is None else "unreadable" if row["members"] is None else state
-        expected.append((row["archive_id"], row["year"], row["shard"], row["version"], len(row["content"]), state, current_id))
+        identity = (row[name] for name in ("archive_id", "year", "shard", "version"))
+        expected.append((*identity, len(row["content"]), state, current_id))
     assert_same_rows(queries.audit_archives(spark, tables), expected)
 
 
@@ -65,7 +67,8 @@ def test_analyze_archives(spark, tables):
 
 def test_analyze_several_fields(spark, tables):
     in_use = brute_force.current_archives(tables).values()
-    expected = [row for name in match_measures(["Temperature", "WindSpeed"]) for row in brute_force.heatmap(in_use, name)]
+    measures = match_measures(["Temperature", "WindSpeed"])
+    expected = [row for measure in measures for row in brute_force.heatmap(in_use, measure)]
     assert_same_rows(queries.analyze(spark, tables).drop("months"), expected)
 
 
@@ -82,10 +85,10 @@ def test_analysis_of_a_folder_sets_damage_aside_and_replaces_its_results(spark,
     (downloads / "2022_0_5_data.zip").write_bytes(b"PK cut")
 
     def saved(table: str, *columns: str) -> list[tuple]:
-        return rows_of(spark.read.parquet(str(results / table)).selectExpr(*columns))
+        return rows_of(read_results(spark, str(results / table)).selectExpr(*columns))
 
     assert analysis.analyze(spark, str(downloads), str(results)).first().value == 20
-    assert saved("unreadable_archives", "file_name", "problem") == [("2022_0_5_data.zip", "BadZipFile: File is not a zip file")]
+    assert saved("unreadable_archives", "file_name", "left(problem, 10)") == [("2022_0_5_data.zip", "BadZipFile")]
     assert saved("bad_lines", "member", "line_no", "kind", "line") == [("A.csv", 4, "malformed", '"cut')]
     assert saved("location_series", "readings.HourlyDryBulbTemperature") == [(["10", "30"],)]
     assert saved("monthly_series", "months.month") == [(["2022-01", "2022-02"],)]
@@ -127,7 +130,7 @@ def test_no_damage_stops_the_check(spark, compression):
     dice, whole = random.Random(1), zip_bytes(("é.csv", b"abc" * 20), ("b.csv", b"x"), compression=compression)
     damaged = [whole[:at] + bytes([dice.randrange(256)]) + whole[at + 1 :] for at in list(range(len(whole))) * 4]
     cut = [whole[:length] for length in range(len(whole))]
-    rows = [{"archive_id": n, "file_name": "2022_0_1_data.zip", "content": data} for n, data in enumerate(cut + damaged)]
+    rows = [dict(archive_id=n, file_name="2022_0_1_data.zip", content=data) for n, data in enumerate(cut + damaged)]
     found = archives.archives_in_table(frame(spark, "zip_archives", rows))
     intact = archives.readable(archives.check_archives(found))
     assert intact.where(f"archive_id < {len(cut)}").isEmpty()

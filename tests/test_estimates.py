@@ -40,7 +40,8 @@ def test_distinct_counts_are_within_two_percent(spark, tables):
     periods = defaultdict(list)
     for row in brute_force.reports(tables):
         for period in (row["DATE"][:7], row["DATE"][:4], "all") if row["STATION"] is not None else ():
-            periods[period].append((row["STATION"], (row["LATITUDE"], row["LONGITUDE"]), (row["STATION"], row["DATE"][:13])))
+            location, station_hour = (row["LATITUDE"], row["LONGITUDE"]), (row["STATION"], row["DATE"][:13])
+            periods[period].append((row["STATION"], location, station_hour))
     found = queries.approx_distinct_coverage(spark, tables).collect()
     assert {row.period: row.reports for row in found} == {period: len(rows) for period, rows in periods.items()}
     for period, _, *counts in found:
@@ -112,7 +113,7 @@ def test_levels_of_chained_and_separate_locations(spark, spark_setting):
     spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     dice = random.Random(2)
     spans = [(1.0, [month, month + 1]) for month in (*range(1, 20), 25, 26)] + [(1.0, [30]), (-1.0, [1])]
-    rows = [(str(n), "0", y, f"m{month:02d}", dice.uniform(0, 90)) for n, (y, months) in enumerate(spans) for month in months]
+    rows = [(str(n), "0", y, f"m{m:02d}", dice.uniform(0, 90)) for n, (y, months) in enumerate(spans) for m in months]
     monthly = spark.createDataFrame(rows, "lat string, lon string, y double, month string, mean double")
     assert_same_rows(adjustments.coverage_adjusted_series(monthly), dense_fit(monthly.collect()))
 

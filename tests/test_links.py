@@ -63,7 +63,8 @@ def test_listing_changes(spark, tables):
         listed = {href for _, href in brute_force.csv_links(page["html"])}
         before_id, before = last.get(page["url"], (None, listed))
         for href in listed ^ before:
-            expected.append((page["listing_id"], href, page["url"], before_id, "added" if href in listed else "removed"))
+            change = "added" if href in listed else "removed"
+            expected.append((page["listing_id"], href, page["url"], before_id, change))
         last[page["url"]] = page["listing_id"], listed
     assert_same_rows(queries.listing_changes(spark, tables), expected)
 

@@ -55,7 +55,12 @@ def test_monthly_means_skip_missing_cells_field_by_field(spark):
 def test_every_month_counts_once_in_a_locations_mean(spark, rows):
     assert_same_rows(
         location_means(monthly_of(spark, rows), MEASURES, LOCATION),
-        [("40.0", "-75.0", 35.0, 9.0), ("-33.5", "151.25", 75.0, 1.0), ("40.00", "-75.0", -5.0, None), ("0.0", "0.0", None, None)],
+        [
+            ("40.0", "-75.0", 35.0, 9.0),
+            ("-33.5", "151.25", 75.0, 1.0),
+            ("40.00", "-75.0", -5.0, None),
+            ("0.0", "0.0", None, None),
+        ],
     )
 
 

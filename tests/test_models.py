@@ -62,7 +62,8 @@ def test_few_climates_each_get_a_zone(spark, distinct):
 
 def test_every_wanted_report_gets_a_finite_score(spark, tables):
     reports = brute_force.reports(tables)
-    numbers = [(row["DATE"], *(brute_force.number(row[name]) for name in (DEW_POINT, HUMIDITY, TEMPERATURE))) for row in reports]
+    cells = (DEW_POINT, HUMIDITY, TEMPERATURE)
+    numbers = [(row["DATE"], *(brute_force.number(row[name]) for name in cells)) for row in reports]
     imputed = queries.impute_temperature(spark, tables).collect()
     wanted = [row for row in numbers if None not in row[:3] and (row[0] >= "2023" or row[3] is None)]
     assert_same_rows([(row.ts.isoformat(), *row[2:5]) for row in imputed], wanted)
@@ -78,9 +79,14 @@ def test_every_wanted_report_gets_a_finite_score(spark, tables):
 
 
 def test_every_day_after_a_known_day_gets_a_forecast(spark, tables):
-    means = {(row.station, row.day.toordinal()): row.mean for row in daily_temperatures(read_reports(spark, tables)).collect()}
+    daily = daily_temperatures(read_reports(spark, tables)).collect()
+    means = {(row.station, row.day.toordinal()): row.mean for row in daily}
     first = date(2023, 1, 1).toordinal()
-    wanted = [(station, day, means[station, day - 1], mean) for (station, day), mean in means.items() if day >= first and (station, day - 1) in means]
+    wanted = [
+        (station, day, means[station, day - 1], mean)
+        for (station, day), mean in means.items()
+        if day >= first and (station, day - 1) in means
+    ]
     found = queries.forecast_next_day(spark, tables).collect()
     assert_same_rows([(row.station, row.day.toordinal(), row.previous, row.actual) for row in found], wanted)
     assert np.isfinite([row.forecast for row in found]).all()
@@ -104,3 +110,13 @@ def test_scores_depend_neither_on_the_answers_nor_on_row_order(spark, model, hid
 def test_climate_zones_do_not_depend_on_row_order(spark):
     reports = read_reports(spark, data_dir("sf0.01"))
     assert_same_rows(models.climate_zones(reports.repartition(5)), models.climate_zones(reports))
+
+
+@pytest.mark.parametrize("training_days", [0, 1, 5])
+def test_models_cope_with_next_to_nothing_to_learn_from(spark, training_days):
+    cells = {DEW_POINT: "40", HUMIDITY: "70", PRECIPITATION: "0.00"}
+    days = [f"2022-01-0{day + 1}" for day in range(training_days)] + ["2023-01-01", "2023-01-02"]
+    reports = to_reports(frame(spark, "observations", [report(f"{day}T00:00:00", 50, **cells) for day in days]))
+    assert [row.estimate for row in models.impute_temperature(reports).collect()] == pytest.approx([50, 50], abs=1)
+    assert [row.forecast for row in models.forecast_next_day(reports).collect()] == pytest.approx([50])
+    assert [row.probability <= 0.5 for row in models.classify_precipitation(reports).collect()] == [True, True]

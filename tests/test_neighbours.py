@@ -21,7 +21,8 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     dice = random.Random(11)
 
     def cluster(count: int, y: float, x: float, spread: float) -> list[tuple]:
-        return [(y + dice.uniform(-spread, spread), (x + dice.uniform(-spread, spread) + 180) % 360 - 180) for _ in range(count)]
+        shifts = [(dice.uniform(-spread, spread), dice.uniform(-spread, spread)) for _ in range(count)]
+        return [(y + north, (x + east + 180) % 360 - 180) for north, east in shifts]
 
     points = [
         *cluster(150, 48, 11, 1e-7),
@@ -65,8 +66,9 @@ def test_too_few_places_find_each_other_across_the_globe(spark):
     assert_same_rows(nearest_neighbours(places, LOCATION, 5), expected)
 
 
-@pytest.mark.parametrize("task_means", [100_000, 40])
-def test_neighbour_medians_are_exact(spark, crowded_dir, task_means):
+@pytest.mark.parametrize("sparse_means, task_means", [(100_000, 100_000), (10, 40)], ids=["one by one", "by patches"])
+def test_neighbour_medians_are_exact(spark, crowded_dir, monkeypatch, sparse_means, task_means):
+    monkeypatch.setattr("thermatlas.operators.neighbours.SPARSE_MEANS", sparse_means)
     found = neighbour_departures(mapped_months(spark, crowded_dir), task_means=task_means)
     assert_same_rows(found, all_pairs_result(crowded_dir, "neighbour_departures"))
 

@@ -6,7 +6,8 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import assert_same_rows, report, rows_of, station_file
 from thermatlas.operators.series import monthly_series_schema
 from thermatlas.plans import analysis
-from thermatlas.sources.results import write_results
+from thermatlas.sources.files import qualified
+from thermatlas.sources.results import read_results, write_results
 from thermatlas.sources.tuple_text import read_tuple_text, write_tuple_text
 from thermatlas.sources.versioned import VersionedTable
 
@@ -18,16 +19,35 @@ def series_of(spark, *records):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_saved_records_keep_their_nulls_and_replace_earlier_ones(spark, spark_setting, tmp_path, file_format):
-    spark_setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def test_saved_records_keep_their_nulls_and_replace_earlier_ones(spark, tmp_path, file_format):
     write_results(series_of(spark, (2021, "1", "2", MONTHS)), str(tmp_path), ["year"], file_format)
     records = series_of(spark, (2022, None, "", MONTHS))
     assert write_results(records, str(tmp_path), ["year"], file_format).collect() == records.collect()
 
 
+def test_a_failed_run_leaves_the_earlier_result_and_no_run_deletes_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    with pytest.raises(FileNotFoundError):
+        read_results(spark, str(tmp_path))
+    write_results(spark.range(3), str(tmp_path))
+    with pytest.raises(SparkRuntimeException):
+        write_results(spark.range(100).where("id < 99 OR raise_error('stopped')"), str(tmp_path))
+    assert read_results(spark, str(tmp_path)).count() == 3
+    assert write_results(spark.range(5), str(tmp_path)).count() == 5
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_path_without_scheme_is_on_the_default_file_system(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("fs.defaultFS", "hdfs://namenode:8020")
+    assert qualified(cluster, "/data") == "hdfs://namenode:8020/data"
+    assert qualified(cluster, "s3a://bucket/data") == "s3a://bucket/data"
+    assert qualified(spark, "/data") == "file:/data"
+
+
 def test_tuple_text_has_the_layout_that_consumers_read(spark, tmp_path):
     write_tuple_text(series_of(spark, (2022, "40.0", "-75.0", MONTHS)), ["t", "w"], str(tmp_path))
-    text = "".join(path.read_text() for path in tmp_path.glob("year=2022/part-*"))
+    text = "".join(path.read_text() for path in tmp_path.glob("run-*/year=2022/part-*"))
     assert text == "('40.0', '-75.0', [[20.0, 6.0], [50.0, nan]])\n"
 
 
@@ -37,7 +57,7 @@ def test_tuple_text_loses_neither_characters_nor_digits(spark, tmp_path):
     write_tuple_text(series_of(spark, *records), ["t", "w"], str(tmp_path))
     loaded = rows_of(read_tuple_text(spark, ["t", "w"], str(tmp_path)))
     assert sorted(loaded) == sorted((2022, text, text, 1, *means) for text in spellings)
-    lines = [line for path in tmp_path.glob("*/part-*") for line in path.read_text("utf-8").splitlines()]
+    lines = [line for path in tmp_path.glob("run-*/*/part-*") for line in path.read_text("utf-8").splitlines()]
     assert sorted(map(ast.literal_eval, lines)) == sorted((text, text, [list(means)]) for text in spellings)
 
 
@@ -48,8 +68,9 @@ def test_exports_read_a_folder_of_station_files(spark, tmp_path):
     source, results = str(tmp_path / "in"), str(tmp_path / "out")
     readings = analysis.export_location_series(spark, source, results).first().readings
     assert [cell for _, cell in readings] == ["12s", "4"]
-    assert analysis.export_monthly_series(spark, source, results).first().months == [("2022-01", None), ("2022-03", 4.0)]
-    assert rows_of(spark.read.parquet(f"{results}/bad_lines").select("line_no", "kind")) == [(4, "bad_date")]
+    months = analysis.export_monthly_series(spark, source, results).first().months
+    assert months == [("2022-01", None), ("2022-03", 4.0)]
+    assert rows_of(read_results(spark, f"{results}/bad_lines").select("line_no", "kind")) == [(4, "bad_date")]
     assert rows_of(analysis.heatmap_from_saved_series(spark, results).select("months", "value")) == [(1, 4.0)]
 
 
@@ -75,6 +96,13 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert [folder.rsplit("/", 1)[1] for folder in table.superseded_folders()] == ["part=1"]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
+    table.append("second", spark.range(4, 20))
+    table.compact("tidy", ["0"])
+    assert len(table.read(["0"]).inputFiles()) == 1
+    assert_same_rows(table.read(), spark.range(20))
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(SparkRuntimeException):
         table.replace("second", ["0", "1"], spark.range(100).where("id < 99 OR raise_error('stopped')"))

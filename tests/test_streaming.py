@@ -5,7 +5,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, report, rows_of, sql_views, station_file, table_rows, zip_bytes
+from thermatlas.plans.acquisition import acquire
 from thermatlas.queries import streams as queries
+from thermatlas.queries.inputs import recorded_server
 from thermatlas.queries.statements import sql_statements
 from thermatlas.schema import COLUMNS
 from thermatlas.sources.archives import watch_archives
@@ -68,12 +70,14 @@ def test_feeding_reports_twice_passes_each_on_once(run_with_stops, awkward_dir):
 def test_a_late_report_withdraws_an_outage(spark, tmp_path):
     def after(*rows: dict) -> list[tuple]:
         add_file(tmp_path, "observations", rows)
-        outages = StationOutages(spark, str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path), "observations"))
+        feed = stream_table(spark, str(tmp_path), "observations")
+        outages = StationOutages(spark, str(tmp_path / "job")).catch_up(feed)
         return sorted(rows_of(outages))
 
     before, midway, resumed = datetime(2022, 1, 31), datetime(2022, 2, 1), datetime(2022, 2, 2)
     still_silent = ("B", before, None, 172800)
-    assert after(report(before), report(resumed), report(before, station="B")) == [("A", before, resumed, 172800), still_silent]
+    outage = ("A", before, resumed, 172800)
+    assert after(report(before), report(resumed), report(before, station="B")) == [outage, still_silent]
     assert after(report(midway)) == [still_silent]
 
 
@@ -81,7 +85,8 @@ def log_counts(archive: dict) -> tuple:
     if archive["members"] is None:
         return False, None, None, None
     files = brute_force.csv_members(archive).values()
-    return True, len(files), sum(len(brute_force.reports_in(file)) for file in files), sum(map(brute_force.bad_line_count, files))
+    reports = sum(len(brute_force.reports_in(file)) for file in files)
+    return True, len(files), reports, sum(map(brute_force.bad_line_count, files))
 
 
 def expected_log(tables: str) -> list[tuple]:
@@ -98,11 +103,14 @@ def test_stream_refresh_results(spark, tables):
     assert_same_rows(queries.stream_refresh_results(spark, tables), expected)
 
 
-def test_streams_over_a_mirrored_folder(spark, tables):
-    mirrored = brute_force.mirrored(tables)
-    log = queries.watch_archives(spark, tables).drop("file_name")
-    assert_same_rows(log, [(archive["year"], *log_counts(archive)) for archive in mirrored])
-    assert_same_rows(queries.refresh_results(spark, tables), brute_force.refreshed_results(mirrored))
+def test_streams_follow_the_folder_that_acquisition_fills(spark, awkward_dir, tmp_path):
+    acquired = acquire(spark, recorded_server(spark, awkward_dir), str(tmp_path / "downloads"), sample_size=None)
+    feed, mirrored = watch_archives(spark, acquired.folder), brute_force.mirrored(awkward_dir)
+    log = ArchiveIngestion(spark, str(tmp_path / "ingestion")).catch_up(feed)
+    counts = log.select("year", "readable", "csv_members", "reports", "bad_lines")
+    assert_same_rows(counts, [(archive["year"], *log_counts(archive)) for archive in mirrored])
+    results = ResultRefresh(spark, str(tmp_path / "refresh")).catch_up(feed)
+    assert_same_rows(results, brute_force.refreshed_results(mirrored))
 
 
 def test_redelivered_archives_are_ingested_once(run_with_stops, awkward_dir):

@@ -17,9 +17,11 @@ def busy_dir(spark, tmp_path_factory) -> str:
     for station, change_rate in (("steady", 0.01), ("restless", 0.5)):
         time, temperature = datetime(1969, 11, 1), 50
         for _ in range(1500):
-            time += timedelta(seconds=dice.choices([1, 1799, 3600, 10800, 21600, 86400, 86401], [20, 30, 30, 9, 9, 1, 1])[0])
+            (step,) = dice.choices([1, 1799, 3600, 10800, 21600, 86400, 86401], [20, 30, 30, 9, 9, 1, 1])
+            time += timedelta(seconds=step)
             temperature = dice.choice([30, 45, 46, 70]) if dice.random() < change_rate else temperature
-            rows.append(report(time, temperature, station, NAME=str(temperature), HourlyPrecipitation=f"0.{dice.randrange(4)}"))
+            cells = {"NAME": str(temperature), "HourlyPrecipitation": f"0.{dice.randrange(4)}"}
+            rows.append(report(time, temperature, station, **cells))
     folder = tmp_path_factory.mktemp("busy")
     add_file(folder, "observations", rows)
     return str(folder)
@@ -28,7 +30,14 @@ def busy_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("stretch", [timeseries.STRETCH_SECONDS, 7200])
 @pytest.mark.parametrize(
     "name",
-    ["temperature_spikes", "stuck_sensor_runs", "hourly_resample", "rolling_temperature", "station_history", "peak_rainfall_windows"],
+    [
+        "temperature_spikes",
+        "stuck_sensor_runs",
+        "hourly_resample",
+        "rolling_temperature",
+        "station_history",
+        "peak_rainfall_windows",
+    ],
 )
 def test_stretches_give_the_result_of_whole_station_windows(spark, busy_dir, monkeypatch, name, stretch):
     monkeypatch.setattr(timeseries, "STRETCH_SECONDS", stretch)

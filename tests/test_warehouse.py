@@ -9,6 +9,7 @@ from thermatlas.plans import warehouse
 from thermatlas.queries.inputs import read_reports
 from thermatlas.queries.statements import sql_statements
 from thermatlas.schema import COLUMNS
+from thermatlas.sources.results import read_results
 from thermatlas.sources.tables import read_table
 
 
@@ -20,13 +21,13 @@ def test_a_load_accounts_for_every_line_and_a_rerun_adds_none(spark, awkward_dir
     parsed = [brute_force.classify(row["line"]) for row in table_rows(awkward_dir, "csv_lines")]
     kinds, reports = Counter(kind for kind, _ in parsed), [cells for kind, cells in parsed if kind == "report"]
     assert_same_rows(loaded.select(*COLUMNS), [cells.values() for cells in reports])
-    assert spark.read.parquet(f"{tmp_path}/bad_lines").count() == kinds["malformed"] + kinds["bad_date"]
-    months = {path.name for path in tmp_path.glob("observations/month=*")}
+    assert read_results(spark, f"{tmp_path}/bad_lines").count() == kinds["malformed"] + kinds["bad_date"]
+    months = {path.name for path in tmp_path.glob("observations/run-*/month=*")}
     assert months == {f"month={cells['DATE'][:7]}" for cells in reports}
 
     with pytest.raises(warehouse.BadLineError, match="2022/0.csv"):
         warehouse.load_observation_table(spark, lines, str(tmp_path), strict=True)
-    assert loaded.count() == len(reports)
+    assert read_results(spark, f"{tmp_path}/observations").count() == len(reports)
 
 
 def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path, stop_at_commit):

@@ -12,7 +12,7 @@ from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.session import get_spark
 from thermatlas.sources.archives import watch_archives
-from thermatlas.sources.results import write_results
+from thermatlas.sources.results import current_run, write_results
 from thermatlas.sources.servers import DEFAULT_LISTING, HttpServer, Server
 from thermatlas.streaming.archives import REFRESH_INTERVAL, ArchiveIngestion, ResultRefresh
 from thermatlas.streaming.job import StreamJob
@@ -48,6 +48,7 @@ def _server(spark: SparkSession, args: argparse.Namespace) -> Server:
 def _draw(spark: SparkSession, args: argparse.Namespace, layer: DataFrame) -> None:
     if args.land:
         render_heatmaps(layer, spark.read.parquet(args.land), f"{args.output}/plots")
+        print("Images are in", current_run(spark, f"{args.output}/plots"))
 
 
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
@@ -68,7 +69,8 @@ def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror every station file of the years and analyse them, as one restartable job."""
     server = _server(spark, args)
-    _draw(spark, args, analysis.listings_to_heatmap(spark, server, args.downloads, args.output, args.years, args.fields))
+    layer = analysis.listings_to_heatmap(spark, server, args.downloads, args.output, args.years, args.fields)
+    _draw(spark, args, layer)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:

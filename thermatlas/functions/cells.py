@@ -17,10 +17,9 @@ _WEATHER_CODE = r"(?<![^ |])([+-]?[A-Z]{2})"
 
 
 def _number_sql(cell: str) -> str:
-    value = f"try_cast({cell} AS double)"
-    # Nothing shorter than "1e309" can overflow, which spares most cells the second cast.
-    finite = f"(octet_length({cell}) < 5 OR abs({value}) < double('Infinity'))"
-    return f"CASE WHEN {cell} RLIKE r'{_NUMBER}' AND {finite} THEN {value} END"
+    # The remainder by infinity leaves a finite number as it is and turns an overflow like "1e999" into NaN.
+    finite = f"nanvl(try_cast({cell} AS double) % double('Infinity'), NULL)"
+    return f"if({cell} RLIKE r'{_NUMBER}', {finite}, NULL)"
 
 
 def number(cell: str) -> Column:

@@ -5,6 +5,7 @@ shape is checked with a regular expression first, and only well-formed text reac
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +15,23 @@ from thermatlas.schema import COLUMNS, text_schema
 HEADER_LINE = ",".join(f'"{name}"' for name in COLUMNS) + "\n"
 
 _CELL = r'(?>(?:"[^"]*+")++|[^",]*+)'
-# Four cells in five are empty; trying that case first halves the time to match a line.
-_CELL_AND_COMMA = rf'(?>"",|{_CELL},)'
+_CELL_AND_COMMA = rf'(?>"[^"]*+",|{_CELL},)'
 _CELL_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+# Where the groups of columns begin that most lines leave wholly empty, and the columns that end them.
+_GROUP_STARTS = [COLUMNS.index(name) for name in ("Sunrise", "MonthlyAverageRH", "REM", "BackupDirection")]
+
+
+def _cells_pattern(start: int, stop: int) -> str:
+    """Matches the cells at these positions. An empty group matches as one literal, which is much faster."""
+    bounds = [start, *(at for at in _GROUP_STARTS if start < at < stop - 1), stop - 1]
+    sizes = [end - begin for begin, end in pairwise(bounds)]
+    return "".join("(?>{}|{}{{{}}}+)".format('"",' * size, _CELL_AND_COMMA, size) for size in sizes) + _CELL
 
 
 def leading_text(line: str, count: int) -> Column:
     """The text of the first ``count`` cells, or the empty text unless the line has exactly 125 cells."""
-    rest = len(COLUMNS) - count
-    tail = rf",{_CELL_AND_COMMA}{{{rest - 1}}}+{_CELL}" if rest else ""
-    return F.regexp_extract(line, rf"\A({_CELL_AND_COMMA}{{{count - 1}}}+{_CELL}){tail}\z", 1)
+    rest = f",{_cells_pattern(count, len(COLUMNS))}" if count < len(COLUMNS) else ""
+    return F.regexp_extract(line, rf"\A({_cells_pattern(0, count)}){rest}\z", 1)
 
 
 def named_cells(text: str, names: Sequence[str]) -> Column:

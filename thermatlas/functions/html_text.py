@@ -36,33 +36,37 @@ _NUMBERED_ENTITY = r"\A&#(?:[xX]0*([0-9A-Fa-f]+)|0*([0-9]+));?"
 _REMAPPED = {str(code): html.unescape(f"&#{code};") for code in (0, *range(0x80, 0xA0))}
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    entries = "\x01".join(f"{name}\x02{text}" for name, text in table.items())
-    return F.try_element_at(F.str_to_map(F.lit(entries), F.lit("\x01"), F.lit("\x02")), key)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _numbered_character(piece: Column) -> Column:
-    hex_digits, digits = (F.substring(F.regexp_extract(piece, _NUMBERED_ENTITY, n), 1, 8) for n in (1, 2))
-    code = F.coalesce(F.conv(hex_digits, 16, 10), digits).try_cast("bigint")
-    is_character = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
-    return F.coalesce(_lookup(_REMAPPED, code.cast("string")), F.when(is_character, character), F.lit("\ufffd"))
+def _lookup(table: dict[str, str], key: str) -> str:
+    entries = "\x01".join(f"{name}\x02{text}" for name, text in table.items())
+    return f"try_element_at(str_to_map({_literal(entries)}, '\x01', '\x02'), {key})"
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    numbered = F.concat(_numbered_character(piece), F.regexp_replace(piece, _NUMBERED_ENTITY, ""))
-    name = F.regexp_extract(piece, _NAMED_ENTITY, 1)
-    named = F.concat(_lookup(html5, name), F.regexp_replace(piece, _NAMED_ENTITY, ""))
-    return F.coalesce(F.when(piece.rlike(_NUMBERED_ENTITY), numbered), named, piece)
+def _decode_leading_entity(piece: str) -> str:
+    """SQL for a piece of text with the entity at its start, if there is one, replaced by its character."""
+    numbered, named = _literal(_NUMBERED_ENTITY), _literal(_NAMED_ENTITY)
+    hex_digits, digits = (f"left(regexp_extract({piece}, {numbered}, {group}), 8)" for group in (1, 2))
+    code = f"bigint(coalesce(conv({hex_digits}, 16, 10), {digits}))"
+    by_number = f"""coalesce(
+        {_lookup(_REMAPPED, f"string({code})")},
+        if({code} > {0x10FFFF} OR {code} BETWEEN {0xD800} AND {0xDFFF},
+           '\ufffd', decode(unhex(format_string('0000FEFF%08X', {code})), 'UTF-32')))"""
+    by_name = _lookup(html5, f"regexp_extract({piece}, {named})")
+    return f"""if({piece} RLIKE {numbered},
+                  {by_number} || regexp_replace({piece}, {numbered}, ''),
+                  coalesce({by_name} || regexp_replace({piece}, {named}, ''), {piece}))"""
 
 
 def href_attributes(page: str) -> Column:
     """The ``href`` attribute of each ``a`` element, as written, in document order."""
-    return F.array_remove(F.regexp_extract_all(page, F.lit(_MARKUP), 1), "")
+    return F.expr(f"array_remove(regexp_extract_all({page}, {_literal(_MARKUP)}), '')")
 
 
 def href_value(attribute: str) -> Column:
     """The value of one of :func:`href_attributes`, unquoted and with character entities decoded."""
-    value = F.regexp_extract(attribute, _UNQUOTED, 2)
-    decoded = F.array_join(F.transform(F.split(value, "(?=&)"), _decode_leading_entity), "")
-    return F.when(F.contains(attribute, F.lit("&")), decoded).otherwise(value)
+    value = f"regexp_extract({attribute}, {_literal(_UNQUOTED)}, 2)"
+    decoded = f"array_join(transform(split({value}, '(?=&)'), piece -> {_decode_leading_entity('piece')}), '')"
+    return F.expr(f"if(contains({attribute}, '&'), {decoded}, {value})")

@@ -47,3 +47,8 @@ def km_to_chord(km: float) -> float:
 def cube(point: str, side: str) -> Column:
     """The cube that holds a position, in a grid of the given side."""
     return per_axis(f"floor({point}.{{0}} / {side})")
+
+
+def parent_cube(child: str) -> Column:
+    """The cube that holds another, in the grid with four times its side."""
+    return per_axis(f"shiftright({child}.{{0}}, 2)")

@@ -103,10 +103,11 @@ def homogenize_station_series(
     homes = first_rows(usage, ["station"], [F.desc("readings"), *LOCATION])
     pairs = nearest_neighbours(homes, ["station"], neighbours).where(f"distance_km <= {max_km}")
 
+    theirs = monthly.selectExpr("station AS neighbour_station", "month", "mean AS other")
     pair = "OVER (PARTITION BY station, neighbour_station)"
     departures = (
         pairs.join(monthly, "station")
-        .join(monthly.selectExpr("station AS neighbour_station", "month", "mean AS other"), ["neighbour_station", "month"])
+        .join(theirs, ["neighbour_station", "month"])
         .repartition("station")
         .selectExpr("*", f"mean - other - avg(mean - other) {pair} AS gap", f"count(*) {pair} AS common")
         .where(f"common >= {2 * min_months}")

@@ -34,12 +34,12 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def station_file_summaries(archives: DataFrame, key: str = "archive_id") -> DataFrame:
-    """``member, size, md5, reports`` for every CSV member of readable archives, beside the archive's ``key``."""
-    lines = classify_lines(archive_lines(archives, [key]))
+def station_file_summaries(archives: DataFrame) -> DataFrame:
+    """``archive_id, member, size, md5, reports`` for every CSV member of readable archives."""
+    lines = classify_lines(archive_lines(archives))
     # Counting first keeps the per-line aggregate free of text values, which would make it sort.
-    counted = lines.groupBy(key, "member", "size", "md5").agg(F.expr(f"count_if({IS_REPORT}) AS reports"))
-    return counted.groupBy(key, "member").agg(
+    counted = lines.groupBy("archive_id", "member", "size", "md5").agg(F.expr(f"count_if({IS_REPORT}) AS reports"))
+    return counted.groupBy("archive_id", "member").agg(
         F.expr("max(size) AS size"), F.expr("max(md5) AS md5"), F.expr("sum(reports) AS reports")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermatlas.functions.evaluation import once
 from thermatlas.functions.sphere import EARTH_RADIUS_KM, chord, chord_to_km, position
 from thermatlas.operators.heatmap import place_on_scale
-from thermatlas.operators.skew import first_rows
+from thermatlas.operators.skew import first_rows, over_all_cores
 from thermatlas.schema import LOCATION
 
 _WRAPPED_X = "if(x = 180, -180, x)"
@@ -131,7 +131,7 @@ def fill_grid_gaps(cells: DataFrame, steps: int = 5) -> DataFrame:
     ``round`` is the step at which a cell was filled. A month has at most 64,800 cells, so the grid is
     partitioned by month once and all steps then run without another shuffle.
     """
-    grid = cells.selectExpr("month", "cell_lat", "cell_lon", "0 AS round", "value").repartition("month")
+    grid = over_all_cores(cells.selectExpr("month", "cell_lat", "cell_lon", "0 AS round", "value"), "month")
     for step in range(1, steps + 1):
         # Moves 0 to 8 cover a 3 by 3 block, with 4 in the middle. Only the newest cells border empty ones.
         moves = grid.selectExpr("*", f"explode(if(round = {step - 1}, sequence(0, 8), array(4))) AS move")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.operators.skew import with_group_totals
+from thermatlas.operators.skew import broadcast_if_small, with_group_totals
 from thermatlas.schema import LOCATION
 from thermatlas.workspace import checkpoint
 
@@ -30,7 +30,7 @@ def locate_on_land(points: DataFrame, outlines: DataFrame) -> DataFrame:
     number of times. Where landmasses overlap, the lowest id wins.
     """
     strips = f"sequence(floor(least(y1, y2) * {STRIPS_PER_DEGREE}), floor(greatest(y1, y2) * {STRIPS_PER_DEGREE}))"
-    edges = coast_edges(outlines).selectExpr("*", f"explode({strips}) AS strip")
+    edges = broadcast_if_small(checkpoint(coast_edges(outlines).selectExpr("*", f"explode({strips}) AS strip")))
     is_near = F.expr(
         f"floor(y * {STRIPS_PER_DEGREE}) = strip AND x BETWEEN west AND east"
         " AND y BETWEEN least(y1, y2) AND greatest(y1, y2)"

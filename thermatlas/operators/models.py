@@ -183,5 +183,5 @@ def climate_zones(reports: DataFrame, zones: int = 6, seed: int = 0) -> DataFram
     # The seeding samples rows by partition and place, so reruns agree only if both are fixed.
     training = cases.repartition(count // LOCATIONS_PER_TASK + 1, *LOCATION).sortWithinPartitions(*LOCATION)
     with cached(training):
-        model = KMeans(k=zones, seed=seed, initSteps=zones, maxIter=100, predictionCol="zone").fit(training)
+        model = KMeans(k=zones, seed=seed, initSteps=zones, maxIter=100, tol=3e-3, predictionCol="zone").fit(training)
     return model.transform(cases).select(*LOCATION, *traits, "zone")

@@ -1,20 +1,20 @@
 """Cross-checks of a location against the locations around it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.functions.sphere import chord, cube, km_to_chord
+from thermatlas.functions.sphere import chord, cube, km_to_chord, parent_cube
 from thermatlas.operators.heatmap import mappable
-from thermatlas.operators.proximity import MARGIN, nearest_neighbours, patches, reach_cubes, with_position
+from thermatlas.operators.proximity import MARGIN, TASK_PLACES, nearest_neighbours, patches, reach_cubes, with_position
 from thermatlas.operators.reports import temperatures
 from thermatlas.operators.skew import salted_join
 from thermatlas.schema import LOCATION
 from thermatlas.workspace import checkpoint
 
-# Locations in one cube of this share of the search radius do their search together.
-PATCH_SHARE = 1 / 64
-# The most monthly means that one task meets in one cube.
-TASK_MEANS = 2_000
+# With at most this many means per month in any cube as wide as the radius, locations search one by one.
+SPARSE_MEANS = 200
 # Daily means that vary by less are constant, apart from floating-point noise.
 CONSTANT_RANGE = 1e-9
 
@@ -25,8 +25,8 @@ def neighbour_correlation(reports: DataFrame, count: int = 3, min_days: int = 3)
     theirs = ["neighbour_lat", "neighbour_lon"]
     pairs = nearest_neighbours(mappable(daily.select(*LOCATION).distinct()), LOCATION, count)
     shared_days = (
-        pairs.join(daily, list(LOCATION))
-        .join(daily.toDF(*theirs, "day", "other"), [*theirs, "day"], "left")
+        pairs.join(daily.hint("merge"), list(LOCATION))
+        .join(daily.toDF(*theirs, "day", "other").hint("merge"), [*theirs, "day"], "left")
         .selectExpr(*LOCATION, *theirs, "if(other IS NULL, NULL, own) AS own", "other")
     )
     varies = f"least(max(own) - min(own), max(other) - min(other)) > {CONSTANT_RANGE}"
@@ -38,70 +38,77 @@ def neighbour_correlation(reports: DataFrame, count: int = 3, min_days: int = 3)
     )
 
 
-def neighbour_departures(monthly: DataFrame, radius_km: float = 100, task_means: int = TASK_MEANS) -> DataFrame:
+def neighbour_departures(monthly: DataFrame, radius_km: float = 100, task_means: int = TASK_PLACES) -> DataFrame:
     """Each monthly mean beside the exact median of the other locations' means within ``radius_km``.
 
-    A dense cluster must not pair every location with every other. So the locations of a small patch search
-    together. Means within reach of the whole patch form its *core*, and those within reach of only a part
-    form its *rim*. The rim can move the median by no more places than it has members, so only the middle
-    of the sorted core, with the rim, goes on to the individual locations.
+    A dense cluster must not pair every location with every other, so its locations search together, patch
+    by patch. Means within reach of the whole patch form its *core*, and those within reach of only a part
+    form its *rim*. The rim can move the median by no more places than it has members. So only the rim and
+    the middle of the sorted core are handed down to the smaller patches inside, and at last to the locations.
     """
     reach = km_to_chord(radius_km)
-    means = checkpoint(with_position(monthly).select(*LOCATION, "month", "mean", "position"))
-    shortlists = _median_shortlists(means, reach, task_means)
+    means = with_position(monthly).select(*LOCATION, "month", "mean", "position")
+    means = checkpoint(means.withColumn("cube", cube("position", f"{reach}D")))
+    busiest = means.groupBy("month", "cube").count().agg(F.max("count")).first()[0] or 1
+    # A quartering cuts a piece of surface into about sixteen. A sparse network needs none.
+    depth = 0 if busiest <= SPARSE_MEANS else math.ceil(math.log(busiest, 16))
 
-    own = "OVER (PARTITION BY lat, lon, month {})"
-    pool = (
-        means.withColumn("patch", cube("position", f"{reach * PATCH_SHARE}D"))
-        .join(shortlists, ["patch", "month"])
-        .withColumn("gap", chord("position", "offered"))
-        .where(f"is_core OR gap <= {reach}D")
-        .selectExpr(
-            *LOCATION,
-            "month",
-            "mean",
-            "other",
-            f"skipped + row_number() {own.format('ORDER BY other')} AS place",
-            f"core_size + count_if(NOT is_core) {own.format('')} - 1 AS neighbours",
-        )
-    )
+    tiers = [patches(means, reach / 4**level, per=["month"]).drop("member") for level in range(1, depth + 1)]
+    tiers = [tier.withColumn("parent", parent_cube("patch")) for tier in tiers]
+    singles = means.selectExpr("month", "struct(lat, lon, mean) AS patch", "position", "0D AS spread")
+    tiers.append(singles.withColumn("parent", cube("position", f"{reach / 4**depth}D")))
+
+    offers = means.selectExpr("month", "cube", *LOCATION, "mean AS other", "position AS offered")
+    probes = reach_cubes(tiers[0], f"{reach}D + spread", f"{reach}D")
+    found = salted_join(probes, offers, ["month", "cube"], task_means, busiest)
+    shortlists = _shortlist(found.selectExpr("*", "false AS is_core", "0L AS core_size", "0L AS skipped"), reach)
+    for tier in tiers[1:]:
+        # Geometry limits the patches in a parent, but not the locations.
+        siblings = busiest if tier is tiers[-1] else 4**3
+        handed_down = shortlists.withColumnRenamed("patch", "parent")
+        shortlists = _shortlist(salted_join(handed_down, tier, ["month", "parent"], task_means, siblings), reach)
 
     def among_others(place: str) -> str:
-        # The pool includes the location itself, which moves all greater means up by one place.
-        at, after = (f"max(if(place = {place} + {shift}, other, NULL))" for shift in (0, 1))
-        return f"if({at} < max(mean), {at}, {after})"
-
-    median = f"({among_others('(neighbours + 1) DIV 2')} + {among_others('neighbours DIV 2 + 1')}) / 2"
-    medians = pool.groupBy(*LOCATION, "month").agg(
-        F.expr("max(mean) AS mean"),
-        F.expr("max(neighbours) AS neighbours"),
-        F.expr(f"if(max(neighbours) > 0, {median}, NULL) AS neighbour_median"),
+        # The core includes the location itself, which moves all greater means up by one place.
+        at, after = (f"max(if(rank = {place} + {shift}, other, NULL))" for shift in (0, 1))
+        return f"if({at} < patch.mean, {at}, {after})"
+
+    median = f"({among_others('core_size DIV 2')} + {among_others('(core_size + 1) DIV 2')}) / 2"
+    medians = shortlists.groupBy("patch", "month").agg(
+        F.expr("max(core_size) - 1 AS neighbours"), F.expr(f"if(max(core_size) > 1, {median}, NULL) AS median")
     )
-    return medians.selectExpr("*", "mean - neighbour_median AS departure")
-
-
-def _median_shortlists(means: DataFrame, reach: float, task_means: int) -> DataFrame:
-    """Per patch and month, its rim and the middle of its core, with the core's size and the places skipped."""
-    side = f"{reach}D"
-    searches = patches(means, reach * PATCH_SHARE, per=["month"])
-    offers = means.selectExpr("month", "mean AS other", "position AS offered", "xxhash64(lat, lon) AS source")
-    found = salted_join(
-        reach_cubes(searches, f"{reach}D + spread", side),
-        offers.withColumn("cube", cube("offered", side)),
-        ["month", "cube"],
-        task_means,
+    return medians.selectExpr(
+        "patch.lat",
+        "patch.lon",
+        "month",
+        "patch.mean",
+        "neighbours",
+        "median AS neighbour_median",
+        "patch.mean - median AS departure",
     )
-    group = "PARTITION BY patch, month"
-    ranked = (
-        found.withColumn("gap", chord("position", "offered"))
-        .where(f"gap - spread <= {reach + MARGIN}D")
-        .selectExpr("patch", "month", "other", "offered", f"gap + spread <= {reach - MARGIN}D AS is_core")
+
+
+def _shortlist(found: DataFrame, reach: float) -> DataFrame:
+    """Sort the means offered to each patch into core and rim, and keep the rim and the core's middle.
+
+    ``core_size`` and ``rank`` refer to the whole core, of which ``skipped`` were cut off at the low end.
+    """
+    slack = f"if(spread > 0, spread + {MARGIN}, 0)"
+    group = "OVER (PARTITION BY patch, month ORDER BY is_core DESC, other"
+    whole = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    kept = ["patch", "month", "other", "offered", "is_core"]
+    return (
+        found.withColumnRenamed("is_core", "was_core")
+        .withColumn("gap", chord("position", "offered"))
+        .where(f"was_core OR gap - {slack} <= {reach}D")
+        .selectExpr("*", f"was_core OR gap + {slack} <= {reach}D AS is_core")
         .selectExpr(
-            "*",
-            f"row_number() OVER ({group} ORDER BY is_core DESC, other) AS rank",
-            f"count_if(is_core) OVER ({group}) AS core_size",
-            f"count_if(NOT is_core) OVER ({group}) AS rim_size",
+            *kept,
+            f"skipped + row_number() {group}) AS rank",
+            f"core_size + count_if(is_core AND NOT was_core) {whole} AS core_size",
+            f"count_if(NOT is_core) {whole} AS rim_size",
         )
         .selectExpr("*", "greatest((core_size - rim_size) DIV 2 - 1, 0) AS skipped")
+        .where("NOT is_core OR rank > skipped AND rank <= (core_size + rim_size) DIV 2 + 2")
+        .drop("rim_size")
     )
-    return ranked.where("NOT is_core OR rank > skipped AND rank <= (core_size + rim_size) DIV 2 + 2")

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.functions.sphere import AXES, chord, chord_to_km, cube, position
+from thermatlas.functions.sphere import AXES, chord, chord_to_km, cube, per_axis, position
 from thermatlas.operators.skew import first_rows, salted_join
 from thermatlas.workspace import checkpoint
 
 # The most places that one task sorts, or meets in one cube.
-TASK_PLACES = 100_000
+TASK_PLACES = 10_000
 # Cubes of this level have a side of 2^-40 Earth radii, a few micrometres.
 FINEST_LEVEL = 40
 # Added to every search radius, so that floating-point error cannot lose a place on the boundary.
@@ -31,13 +31,19 @@ def reach_cubes(probes: DataFrame, reach: str, side: str) -> DataFrame:
 
 
 def patches(places: DataFrame, side: float, per: Sequence[str] = ()) -> DataFrame:
-    """Summarize the places of each occupied cube as ``patch, position, spread``, apart for each ``per`` key.
+    """Summarize the places of each occupied cube ``patch``, apart for each ``per`` key.
 
-    ``position`` is that of one of the places, and no other is further from it than ``spread``.
+    All of them lie within ``spread`` of ``position``, and ``member`` is the position of one of them.
     """
-    extents = " + ".join(f"pow(max(position.{axis}) - min(position.{axis}), 2)" for axis in AXES)
-    return places.groupBy(*per, cube("position", f"{side}D").alias("patch")).agg(
-        F.expr("min(position) AS position"), F.expr(f"sqrt({extents}) AS spread")
+    extents = " + ".join(f"pow(max(spot.{axis}) - min(spot.{axis}), 2)" for axis in AXES)
+    return (
+        places.withColumnRenamed("position", "spot")
+        .groupBy(*per, cube("spot", f"{side}D").alias("patch"))
+        .agg(
+            per_axis("(min(spot.{0}) + max(spot.{0})) / 2").alias("position"),
+            F.expr(f"sqrt({extents}) / 2 AS spread"),
+            F.expr("min(spot) AS member"),
+        )
     )
 
 
@@ -74,8 +80,7 @@ def nearest_neighbours(
     radius known to hold enough others, and then searches a grid whose cubes are about that large. So a
     place in a dense cluster meets a few dozen candidates, and so does one alone in the ocean.
     """
-    named = with_position(places).selectExpr(f"struct({', '.join(ids)}) AS id", "position")
-    named = checkpoint(named)
+    named = checkpoint(with_position(places).selectExpr(f"struct({', '.join(ids)}) AS id", "position"))
     total = named.count()
 
     # Of many places at one point only the first few can be anyone's neighbour, and one searches for all.
@@ -90,8 +95,7 @@ def nearest_neighbours(
     offers = contenders.selectExpr(
         "id AS neighbour", "position AS offered", f"explode(array({', '.join(map(str, levels or [0]))})) AS level"
     ).withColumn("cube", cube("offered", side))
-    keys = ["level", "cube"]
-    met = salted_join(probes, offers, keys, task_places) if total > task_places else probes.join(offers, keys)
+    met = salted_join(probes, offers, ["level", "cube"], task_places, at_most=total)
 
     # Distances that agree to a micrometre are ties, whatever floating-point noise says.
     candidates = (
@@ -107,7 +111,7 @@ def nearest_neighbours(
     )
     others = f"slice(filter(shortlist, found -> found.neighbour != id), 1, {count})"
     return (
-        named.join(shortlists, "position")
+        salted_join(shortlists, named, ["position"], task_places, at_most=total)
         .selectExpr("id", f"posexplode({others}) AS (place, found)")
         .selectExpr(
             "id.*",

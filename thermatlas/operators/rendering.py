@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from thermatlas.operators.heatmap import IS_MAPPABLE
 from thermatlas.operators.landmass import coast_edges
 from thermatlas.operators.series import LAYER
+from thermatlas.operators.skew import over_all_cores
 from thermatlas.sources.images import MAP_HEIGHT, MAP_WIDTH, save_heatmap
+from thermatlas.sources.results import new_run
 from thermatlas.workspace import checkpoint
 
 _IMAGES = "year int, field string, title string, locations bigint, vmin double, vmax double, image string, size bigint"
@@ -69,7 +71,7 @@ def _paint(pixels: pa.Table, land: np.ndarray, coast: np.ndarray, folder: str) -
 
 
 def render_heatmaps(layer: DataFrame, outlines: DataFrame, folder: str) -> DataFrame:
-    """Write one PNG per year and field of a heatmap layer, and give a row for each.
+    """Save a heatmap layer as one PNG per year and field, replacing earlier images; give a row for each.
 
     Locations on one pixel share a marker with their mean colour. Points off the globe are not drawn.
     """
@@ -80,6 +82,6 @@ def render_heatmaps(layer: DataFrame, outlines: DataFrame, folder: str) -> DataF
         .agg(F.expr("avg(norm) AS norm"), F.expr("count(*) AS locations"))
     )
     land, coast = land_raster(outlines)
-    # Painting costs far more than its small input suggests, so the partitions must not be coalesced.
-    spread = pixels.repartition(layer.sparkSession.sparkContext.defaultParallelism, *LAYER)
-    return checkpoint(spread.groupBy(*LAYER).applyInArrow(lambda group: _paint(group, land, coast, folder), _IMAGES))
+    canvases = over_all_cores(pixels, *LAYER).groupBy(*LAYER)
+    with new_run(layer.sparkSession, folder) as run:
+        return checkpoint(canvases.applyInArrow(lambda group: _paint(group, land, coast, run), _IMAGES))

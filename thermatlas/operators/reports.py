@@ -14,8 +14,6 @@ from thermatlas.functions.clock import calendar_parts, is_valid_time
 from thermatlas.functions.evaluation import once
 from thermatlas.schema import LOCATION, TEMPERATURE, label, match_measures
 
-_PLAIN_NAMES = {"station": "STATION", "report_type": "REPORT_TYPE", "lat": "LATITUDE", "lon": "LONGITUDE"}
-
 
 def drop_header_rows(observations: DataFrame) -> DataFrame:
     """Drop header rows wherever they occur. A row without a latitude is not a header."""
@@ -35,15 +33,15 @@ def month_bucket(observations: DataFrame, on_error: str = "fail") -> DataFrame:
     return observations.where(keep).withColumns(calendar_parts("DATE"))
 
 
-def with_plain_names(rows: DataFrame) -> DataFrame:
-    """Add ``station``, ``report_type``, ``lat`` and ``lon`` for those of the cells that are present."""
-    present = set(rows.columns)
-    return rows.withColumns({name: F.expr(cell) for name, cell in _PLAIN_NAMES.items() if cell in present})
+def with_location(rows: DataFrame) -> DataFrame:
+    """Add ``lat`` and ``lon``: the coordinate texts exactly as written."""
+    return rows.selectExpr("*", "LATITUDE AS lat", "LONGITUDE AS lon")
 
 
 def to_reports(observations: DataFrame, on_error: str = "drop") -> DataFrame:
-    """The reports among observation rows, with their calendar parts and plainly named keys."""
-    return with_plain_names(month_bucket(drop_header_rows(observations), on_error))
+    """The reports among observation rows, with their calendar parts, location, ``station`` and ``report_type``."""
+    reports = with_location(month_bucket(drop_header_rows(observations), on_error))
+    return reports.withColumns({"station": F.expr("STATION"), "report_type": F.expr("REPORT_TYPE")})
 
 
 def of_known_stations(reports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermatlas.operators.reports import unpivot_fields
 from thermatlas.operators.skew import crowded_keys, join_null_safe
 from thermatlas.schema import LOCATION, YEAR_LOCATION
 
@@ -83,6 +84,13 @@ def months_of_series(series: DataFrame, keys: Sequence[str] = YEAR_LOCATION) ->
     return placed.selectExpr(*keys, "place + 1 AS seq", "item.*")
 
 
+def series_means(series: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per monthly series and ``field``, how many ``months`` have a mean, and their unweighted mean ``value``."""
+    fields = unpivot_fields(series, YEAR_LOCATION, measures, {"means": "array_compact(months.{})"})
+    value = "try_divide(aggregate(means, 0D, (total, mean) -> total + mean), size(means)) AS value"
+    return fields.selectExpr(*YEAR_LOCATION, "field", "size(means) AS months", value)
+
+
 def field_layers(values: DataFrame) -> DataFrame:
     """Each year and field's ``points`` of ``lat, lon, value``, as records of :func:`nest`."""
     return nest(values, LAYER, [*LOCATION, "value"], "points")

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.functions.sphere import AXES, chord, cube, km_to_chord, per_axis
+from thermatlas.functions.sphere import AXES, chord, cube, km_to_chord, parent_cube
 from thermatlas.operators.proximity import patches, reach_cubes, with_position
-from thermatlas.operators.skew import with_group_totals
+from thermatlas.operators.skew import broadcast_if_small, over_all_cores, with_group_totals
 from thermatlas.schema import LOCATION
 from thermatlas.workspace import checkpoint
 
@@ -57,20 +57,25 @@ def _linked_cubes(places: DataFrame, cubes: DataFrame, side: float, reach: float
     in cubes a quarter as wide, until they are settled too.
     """
     bucket = f"{4 * reach}D"
-    probes = _suffixed(reach_cubes(cubes, f"{2 * reach}D + spread", bucket), "a")
+    probes = _suffixed(reach_cubes(cubes, f"{1.5 * reach}D + spread", bucket), "a")
     offers = _suffixed(cubes.withColumn("cube", cube("position", bucket)), "b")
-    pairs = probes.join(offers, "cube").where("node_a < node_b")
+    pairs = probes.hint("merge").join(offers, "cube").where("node_a < node_b")
 
     nodes, links = ["node_a", "node_b"], []
     for depth in range(1, MAX_DEPTH + 1):
         measured = pairs.withColumn("gap", chord("position_a", "position_b"))
-        possible = measured.where(f"gap - spread_a - spread_b <= {reach}D")
-        possible = checkpoint(possible.selectExpr(*nodes, "patch_a AS parent_a", "patch_b AS parent_b", "gap"))
-        links.append(possible.where(f"gap <= {reach}D").select(nodes).distinct())
+        possible = measured.where(f"gap - spread_a - spread_b <= {reach}D").select(
+            *nodes,
+            F.expr("patch_a AS parent_a"),
+            F.expr("patch_b AS parent_b"),
+            (chord("member_a", "member_b") <= reach).alias("is_linked"),
+        )
+        possible = checkpoint(possible)
+        links.append(possible.where("is_linked").select(nodes))
         unsettled = possible.join(links[-1], nodes, "anti")
         if unsettled.isEmpty():
             break
-        finer = patches(places, side / 4**depth).withColumn("parent", per_axis("shiftright(patch.{0}, 2)"))
+        finer = patches(places, side / 4**depth).withColumn("parent", parent_cube("patch"))
         pairs = unsettled.join(_suffixed(finer, "a"), "parent_a").join(_suffixed(finer, "b"), "parent_b")
     return reduce(DataFrame.union, links)
 
@@ -87,8 +92,10 @@ def _merges_by_tile(links: DataFrame, bits: int) -> list[DataFrame]:
         axis_mask = (1 << AXIS_BITS) - (1 << shift)
         mask = sum(axis_mask << (AXIS_BITS * place) for place in range(len(AXES)))
         links = links.selectExpr(f"node_a & {mask} AS node_a", f"node_b & {mask} AS node_b", "label_a", "label_b")
-        inside = links.where("node_a = node_b").distinct().groupBy("node_a")
-        merges = checkpoint(inside.applyInArrow(_components, "label bigint, merged bigint"))
+        if links.isEmpty():
+            break
+        inside = over_all_cores(links.where("node_a = node_b").distinct(), "node_a").groupBy("node_a")
+        merges = broadcast_if_small(checkpoint(inside.applyInArrow(_components, "label bigint, merged bigint")))
         levels.append(merges)
         links = _relabel(_relabel(links.where("node_a != node_b"), "label_a", merges), "label_b", merges)
     return levels

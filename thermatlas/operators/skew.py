@@ -1,5 +1,6 @@
 """Joins and per-group operations that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,17 @@ SALTS = 256
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark checkpointed narrow rows for broadcast if they are few; otherwise the join shuffles."""
     count = rows.count() if count is None else count
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+    return rows.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, for a step that costs far more than the size of its input suggests."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has too few splits to keep half of the cores busy, as well-compressed text often has."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,21 +52,27 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     """The keys with more than ``limit`` rows and their ``group_rows``, ready to join. None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"))
     crowded = checkpoint(sizes.where(f"group_rows > {limit}"))
-    count = crowded.count()
-    return broadcast_if_small(crowded, count) if count else None
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
-def salted_join(probes: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """An inner join that cuts crowded keys of ``rows`` into parts of about ``limit``; probes visit them all."""
-    crowded = crowded_keys(rows, keys, limit)
+def salted_join(
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int, at_most: float = math.inf
+) -> DataFrame:
+    """An inner join that cuts crowded keys of distinct ``rows`` into parts of about ``limit`` rows.
+
+    Probes visit every part of their key. If no key can have more rows than ``at_most``, and that is within
+    the limit, the search for crowded keys is skipped.
+    """
+    crowded = crowded_keys(rows, keys, limit) if at_most > limit else None
+    # Spark's size estimates overlook exploded rows, so it must not choose a broadcast by them.
     if crowded is None:
-        return probes.join(rows, list(keys))
+        return probes.hint("merge").join(rows, list(keys))
     parts = f"coalesce(ceil(group_rows / {limit}), 1)"
     salt = F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {parts})")
     every_salt = F.expr(f"explode(sequence(0L, {parts} - 1))")
     rows = rows.join(crowded, list(keys), "left").withColumn("_salt", salt).drop("group_rows")
     probes = probes.join(crowded, list(keys), "left").withColumn("_salt", every_salt).drop("group_rows")
-    return probes.join(rows, [*keys, "_salt"]).drop("_salt")
+    return probes.hint("merge").join(rows, [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_totals(

@@ -185,7 +185,7 @@ def station_history(reports: DataFrame) -> DataFrame:
         )
     )
     versions = (
-        segments.join(stretches, ["station", "stretch"])
+        segments.join(stretches.hint("merge"), ["station", "stretch"])
         .groupBy("station", F.expr("int(versions_before + segment) AS version"), "state")
         .agg(
             F.expr("min(first_ts) AS valid_from"),

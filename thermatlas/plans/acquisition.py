@@ -8,16 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.operators.links import (
-    SAMPLE_SIZE,
-    count_candidates,
-    extract_links,
-    filter_links,
-    resolve_links,
-    sample_links,
+from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
+from thermatlas.sources.archives import (
+    archive_name,
+    archives_in_folder,
+    as_next_version,
+    list_members,
+    next_version,
+    pack_archives,
 )
-from thermatlas.sources.archives import archive_name, archives_in_folder, list_members, next_version, pack_archives
-from thermatlas.sources.files import make_folder
+from thermatlas.sources.files import make_folder, qualified
 from thermatlas.sources.results import write_results
 from thermatlas.sources.servers import Server, keep_successful
 from thermatlas.sources.versioned import VersionedTable
@@ -25,9 +25,13 @@ from thermatlas.workspace import checkpoint
 
 # Archives are finished in waves of about this many files, which bounds the work that a stop can cost.
 FILES_PER_WAVE = 1_000_000
+SHARD_SLOTS = 1_000_000
+# A station-year is a few megabytes, so this makes zips of about a gigabyte.
+FILES_PER_SHARD = 200
 
 _PLAN_SCHEMA = "url string, year int, shard bigint, version bigint, candidates bigint, pos int, href string"
-SHARD_SLOTS = 1_000_000
+# Beside its links the plan has a row for the listing itself, so that even one without links gets an archive.
+_IS_LISTING = "(pos IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ def acquire(
     A new run gives every listing a new archive that supersedes its earlier one. With ``resume``, listings
     that are already recorded are not fetched again, and only archives that are still missing are made.
     """
-    make_folder(folder)
+    make_folder(qualified(spark, folder))
     present = archives_in_folder(spark, folder)
     plan = VersionedTable(spark, f"{folder}/_plan", _PLAN_SCHEMA, partition_by="year")
 
@@ -86,15 +90,16 @@ def acquire(
     planned = plan.read(None if years is None else {str(year) for year in years}).withColumn("archive", archive_name())
     pending = checkpoint(resolve_links(planned.join(present.selectExpr("file_name AS archive"), "archive", "anti")))
     waves = max(math.ceil(pending.count() / files_per_wave), 1)
-    links = [download_into_archives(server, pending.where(f"shard % {waves} = {wave}"), folder) for wave in range(waves)]
-    return Acquisition(folder, planned.select("url", "year", "archive").distinct(), reduce(DataFrame.union, links))
+    links = [_download_and_pack(server, pending.where(f"shard % {waves} = {wave}"), folder) for wave in range(waves)]
+    listings = planned.where(_IS_LISTING).select("url", "year", "archive")
+    return Acquisition(folder, listings, reduce(DataFrame.union, links))
 
 
 def _choose_links(pages: DataFrame, sample_size: int | None, seed: int) -> DataFrame:
-    """The links to download. A page without any keeps one row with a null link, for its empty archive."""
-    links = station_links(pages)
+    """The links to download, and one row for each page itself."""
+    links = station_links(pages).selectExpr("*", "count(*) OVER (PARTITION BY url) AS candidates")
     drawn = links if sample_size is None else sample_links(links, sample_size, seed)
-    return pages.select("url", "year").join(drawn.drop("year").join(count_candidates(links), "url"), "url", "left")
+    return drawn.unionByName(pages.select("url", "year"), allowMissingColumns=True)
 
 
 def _assign_shards(stored: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -116,22 +121,23 @@ def _assign_shards(stored: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def download_into_archives(server: Server, links: DataFrame, folder: str) -> DataFrame:
-    """Download resolved links and pack each into its ``archive``; return them with their outcomes.
+def _download_and_pack(server: Server, planned: DataFrame, folder: str) -> DataFrame:
+    """Download the planned links into their archives, and return them with their outcomes.
 
     Of an archive's successful links with one file name, the last on the page wins. Each member's comment
     is the address it came from.
     """
-    wanted = links.where("file_url IS NOT NULL")
-    answers = server.fetch_files(wanted)
-    is_packed = "pos <=> max(if(status = 200, pos, NULL)) OVER (PARTITION BY archive, file_name) AS is_packed"
-    outcomes = checkpoint(wanted.join(answers.select("file_url", "status"), "file_url").selectExpr("*", is_packed))
+    links = planned.where(f"NOT {_IS_LISTING}")
+    answers = server.fetch_files(links)
 
-    bodies = keep_successful(answers).select("file_url", "content")
-    members = outcomes.where("is_packed").join(bodies, "file_url")
-    members = members.selectExpr("archive", "file_name AS member", "file_url AS comment", "content")
-    pack_archives(members.unionByName(links.select("archive").distinct(), allowMissingColumns=True), folder)
-    return outcomes
+    addresses = links.groupBy("archive", "file_name", "file_url").agg(F.expr("max(pos) AS pos"))
+    bodies = keep_successful(answers).hint("merge").join(addresses, "file_url")
+    files = bodies.selectExpr("archive", "file_name AS member", "pos", "file_url AS comment", "content")
+    even_if_empty = planned.where(_IS_LISTING).select("archive")
+    pack_archives(files.unionByName(even_if_empty, allowMissingColumns=True), folder, ["pos"])
+
+    is_packed = "pos <=> max(if(status = 200, pos, NULL)) OVER (PARTITION BY url, file_name) AS is_packed"
+    return links.join(answers.select("file_url", "status"), "file_url").selectExpr("*", is_packed)
 
 
 def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
@@ -153,3 +159,19 @@ def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
     saved = write_results(outcomes, f"{folder}/downloads", ["outcome"])
     write_results(saved.where("outcome != 'ok'").select("file_url", "status", "outcome"), f"{folder}/failed")
     return saved.drop("content")
+
+
+def pack_by_year(server: Server, links: DataFrame, folder: str, shards: int | None = None) -> DataFrame:
+    """Download resolved links into one set of zips per year, superseding the folder's archives.
+
+    Files are sharded by name, so even one huge listing is packed in parallel. Of a year's successful links
+    with one file name, the last by page and place wins. Returns ``archive, members, member_bytes``.
+    """
+    addresses = checkpoint(links.groupBy("year", "url", "file_name", "file_url").agg(F.expr("max(pos) AS pos")))
+    shards = shards or addresses.count() // FILES_PER_SHARD + 1
+    bodies = keep_successful(server.fetch_files(addresses)).hint("merge").join(addresses, "file_url")
+    files = bodies.selectExpr(
+        "*", f"pmod(xxhash64(file_name), {shards}) AS shard", "file_name AS member", "file_url AS comment"
+    )
+    named, _ = as_next_version(files, folder)
+    return pack_archives(named, folder, ["url", "pos"])

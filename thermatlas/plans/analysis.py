@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from thermatlas.functions.clock import calendar_parts
 from thermatlas.operators.heatmap import heatmap_layer
 from thermatlas.operators.means import monthly_means
-from thermatlas.operators.reports import location_readings, unpivot_fields, with_plain_names
-from thermatlas.operators.series import location_series, monthly_series, monthly_series_schema, months_of_series
+from thermatlas.operators.reports import location_readings, with_location
+from thermatlas.operators.series import location_series, monthly_series, monthly_series_schema, series_means
 from thermatlas.plans.acquisition import acquire
 from thermatlas.schema import TEMPERATURE, YEAR_LOCATION, match_measures
 from thermatlas.sources.archives import (
@@ -35,7 +35,7 @@ from thermatlas.sources.archives import (
 from thermatlas.sources.results import read_results, write_results
 from thermatlas.sources.servers import Server
 from thermatlas.sources.station_files import FILE_PLACE, IS_BAD, IS_REPORT, as_lines, bad_lines, classify_lines
-from thermatlas.workspace import cached, checkpoint
+from thermatlas.workspace import cached, checkpoint, run_together
 
 DEFAULT_PATTERNS = (TEMPERATURE,)
 
@@ -55,7 +55,7 @@ def _parsed_once(lines: DataFrame, place: Sequence[str], measures: Sequence[str]
     with cached(narrow):
         write_results(bad_lines(narrow, place), f"{folder}/bad_lines")
         added = {name: part for name, part in calendar_parts("DATE").items() if name not in given_year}
-        yield with_plain_names(narrow.where(IS_REPORT)).withColumns(added | {"origin": F.xxhash64(*place)})
+        yield with_location(narrow.where(IS_REPORT)).withColumns(added | {"origin": F.xxhash64(*place)})
 
 
 def _save_location_series(reports: DataFrame, measures: Sequence[str], folder: str) -> DataFrame:
@@ -93,12 +93,7 @@ def heatmap_from_saved_series(
     """Build and save the heatmap rows from the folder's monthly series alone, and return them."""
     measures = match_measures(patterns)
     series = read_results(spark, f"{folder}/monthly_series", monthly_series_schema(measures))
-    values = (
-        unpivot_fields(months_of_series(series), YEAR_LOCATION, measures)
-        .groupBy(*YEAR_LOCATION, "field")
-        .agg(F.expr("int(count(value)) AS months"), F.expr("avg(value) AS value"))
-    )
-    return write_results(heatmap_layer(values, keep=["months"]), f"{folder}/heatmap")
+    return write_results(heatmap_layer(series_means(series, measures), keep=["months"]), f"{folder}/heatmap")
 
 
 def _check_and_set_aside(archives: DataFrame, folder: str) -> DataFrame:
@@ -127,9 +122,13 @@ def analyze(
     in_use = select_archives(archives, current(_check_and_set_aside(archives, folder)))
     lines = archive_lines(in_use, ["archive_id", "file_name", "year"])
     with _parsed_once(lines, _MEMBER_PLACE, measures, folder) as reports:
-        _save_location_series(reports, measures, folder)
-        save_monthly_series(reports, measures, folder)
-    return heatmap_from_saved_series(spark, folder, patterns)
+
+        def means_and_heatmap() -> DataFrame:
+            save_monthly_series(reports, measures, folder)
+            return heatmap_from_saved_series(spark, folder, patterns)
+
+        heatmap, _ = run_together(spark, means_and_heatmap, lambda: _save_location_series(reports, measures, folder))
+    return heatmap
 
 
 def listings_to_heatmap(

@@ -7,21 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.functions.csv_text import HEADER_LINE, quoted_line
-from thermatlas.operators.archive_audit import station_file_summaries
 from thermatlas.operators.heatmap import heatmap_layer
 from thermatlas.operators.means import field_values, monthly_means
 from thermatlas.operators.rendering import render_heatmaps
 from thermatlas.operators.reports import of_known_stations, to_reports
 from thermatlas.schema import MEASURES
-from thermatlas.sources.archives import (
-    SLOT,
-    archive_name,
-    archives_in_folder,
-    finished,
-    next_version,
-    pack_archives,
-)
-from thermatlas.sources.files import make_folder
+from thermatlas.sources.archives import SLOT, archives_in_folder, as_next_version, list_members, pack_lines
 
 # About half a gigabyte of text.
 REPORTS_PER_SHARD = 1_000_000
@@ -34,31 +25,25 @@ def pack_station_archives(observations: DataFrame, folder: str, shards: int | No
     Files are sharded by station and month together, so a very busy station is spread over archives too.
     Returns ``station, month, member, archive, reports, size`` for each file, read back from the zips.
     """
-    spark = observations.sparkSession
     shards = shards or max(math.ceil(observations.count() / REPORTS_PER_SHARD), MIN_SHARDS)
-    make_folder(folder)
-    earlier = finished(archives_in_folder(spark, folder))
-    version = next_version(earlier)
-    archive = archive_name(str(version)).alias("archive")
-
     # Member names are flat, so path separators in a station's id are percent-encoded.
     flat_station = r"replace(replace(replace(station, '%', '%25'), '/', '%2F'), '\\', '%5C')"
+    member = F.expr(f"{flat_station} || '_' || month || '.csv' AS member")
     lines = (
         of_known_stations(to_reports(observations))
         .withColumn("shard", F.expr(f"pmod(xxhash64(station, month), {shards})"))
-        .select(archive, F.expr(f"{flat_station} || '_' || month || '.csv' AS member"), "ts", quoted_line().alias("content"))
+        .select(*SLOT, member, "ts", quoted_line().alias("content"))
     )
-    # A shard that has no files any more needs an empty archive, or its old files would stay current.
-    emptied = earlier.select(*SLOT).distinct().select(archive)
-    pack_archives(lines.unionByName(emptied, allowMissingColumns=True), folder, ["ts"], HEADER_LINE.encode())
+    named, version = as_next_version(lines, folder)
+    pack_lines(named, folder, ["ts"], HEADER_LINE)
 
-    written = archives_in_folder(spark, folder).where(f"version = {version}")
-    return station_file_summaries(written, "file_name").selectExpr(
+    written = archives_in_folder(observations.sparkSession, folder).where(f"version = {version}")
+    return list_members(written, ["file_name"]).selectExpr(
         "url_decode(replace(left(member, length(member) - 12), '+', '%2B')) AS station",
         "substr(member, -11, 7) AS month",
         "member",
         "file_name AS archive",
-        "reports",
+        "line_ends - 1 AS reports",
         "size",
     )
 

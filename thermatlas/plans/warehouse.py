@@ -22,7 +22,7 @@ from thermatlas.sources.station_files import (
     parse_observations,
 )
 from thermatlas.sources.versioned import VersionedTable
-from thermatlas.workspace import new_folder
+from thermatlas.workspace import checkpoint, new_folder, run_together
 
 # A merge rewrites whole partitions, so the store is cut into partitions of at most about this size.
 REPORTS_PER_BUCKET = 50_000_000
@@ -34,7 +34,11 @@ class BadLineError(ValueError):
 
 def quarantine_bad_lines(spark: SparkSession, source: DataFrame | str, folder: str) -> DataFrame:
     """Save every malformed or badly dated line to the folder's ``bad_lines`` table, and return it."""
-    return write_results(bad_lines(classify_lines(as_lines(spark, source)), FILE_PLACE), f"{folder}/bad_lines")
+    return _quarantine(as_lines(spark, source), folder)
+
+
+def _quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    return write_results(bad_lines(classify_lines(lines), FILE_PLACE), f"{folder}/bad_lines")
 
 
 def load_observation_table(
@@ -46,7 +50,7 @@ def load_observation_table(
     Bad lines are quarantined. With ``strict`` they stop the load before the table is touched.
     """
     lines = as_lines(spark, source)
-    quarantined = quarantine_bad_lines(spark, lines, folder)
+    quarantined = _quarantine(lines, folder)
     if strict and (bad := quarantined.orderBy("file_id", "line_no").first()):
         raise BadLineError(f"Line {bad.line_no} of {bad.file_path} is {bad.kind}")
 
@@ -106,15 +110,21 @@ class ReportStore:
         if f"delivery-{delivery}" in self.table.labels():
             return
         lines = as_lines(self.spark, source)
-        quarantine_bad_lines(self.spark, lines, f"{self.folder}/deliveries/{delivery}")
 
         # Lines are chosen and matched while they are still one text; only the winners are cut into cells.
         recency = [F.desc(name) for name in ("delivered_at", "file_id", "line_no") if name in lines.columns]
-        latest = first_rows(classify_lines(lines, self.KEY).where(IS_REPORT), self.KEY, recency).select(*self.KEY, "line")
+        winners = first_rows(classify_lines(lines, self.KEY).where(IS_REPORT), self.KEY, recency)
+        latest, _ = run_together(
+            self.spark,
+            lambda: checkpoint(winners.select(*self.KEY, "line")),
+            lambda: _quarantine(lines, f"{self.folder}/deliveries/{delivery}"),
+        )
 
         def replace_or_add(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            kept = join_null_safe(stored, broadcast_if_small(delivered.select(*self.KEY)), self.KEY, "anti")
+            keys = broadcast_if_small(delivered.select(*self.KEY))
+            kept = join_null_safe(stored, keys, self.KEY, "anti")
             before = stored.selectExpr(*self.KEY, f"{TEMPERATURE} AS previous_cell", "'updated' AS action")
+            before = join_null_safe(before, keys, self.KEY, "semi").hint("merge")
             matched = join_null_safe(delivered, before, self.KEY, "left").selectExpr(
                 "line", "previous_cell", "coalesce(action, 'inserted') AS action", f"'{delivery}' AS delivery"
             )

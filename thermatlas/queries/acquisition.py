@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermatlas.operators import links
 from thermatlas.plans import acquisition
 from thermatlas.queries.inputs import recorded_server
-from thermatlas.sources import archives, servers
+from thermatlas.sources import servers
 from thermatlas.sources.tables import read_table
 from thermatlas.workspace import new_folder
 
@@ -64,18 +64,14 @@ def keep_successful(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and checksum of the listed station files that the server delivers with status 200."""
     answers = recorded_server(spark, data_dir).fetch_files(resolve_links(spark, data_dir))
     body = "coalesce(content, X'')"
-    return servers.keep_successful(answers).selectExpr("file_url", f"bigint(length({body})) AS size", f"md5({body}) AS md5")
+    delivered = servers.keep_successful(answers)
+    return delivered.selectExpr("file_url", f"bigint(length({body})) AS size", f"md5({body}) AS md5")
 
 
 def pack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack every successful recorded download, a hundred ids to a zip, and list each zip's contents."""
-    bodies = servers.keep_successful(read_table(spark, data_dir, "file_responses")).selectExpr(
-        "'responses_' || (response_id DIV 100) || '.zip' AS archive",
-        "response_id || '_' || substring_index(file_url, '/', -1) AS member",
-        "file_url AS comment",
-        "content",
-    )
-    return archives.pack_archives(bodies, new_folder(spark, "responses"))
+    """Pack all networks' station files of a year together, in zips sharded by file name; list the zips."""
+    server = recorded_server(spark, data_dir)
+    return acquisition.pack_by_year(server, resolve_links(spark, data_dir), new_folder(spark, "downloads"))
 
 
 def acquire(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,4 +32,4 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recorded_server(spark: SparkSession, data_dir: str) -> RecordedServer:
     """The file server, replayed from its recorded responses."""
-    return RecordedServer(read_table(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "file_responses"))
+    return RecordedServer(*(read_table(spark, data_dir, name) for name in ("listing_responses", "file_responses")))

@@ -1,5 +1,6 @@
 WITH thresholds AS (
-    SELECT station, list(high ORDER BY high)[ceil(9 * count(*) / 10)::INT] AS threshold FROM day_extremes GROUP BY station
+    SELECT station, list(high ORDER BY high)[ceil(9 * count(*) / 10)::INT] AS threshold
+    FROM day_extremes GROUP BY station
 ), hot_days AS (
     SELECT *, day - (row_number() OVER (PARTITION BY station ORDER BY day))::INT AS spell
     FROM day_extremes JOIN thresholds USING (station) WHERE high >= threshold

@@ -8,7 +8,8 @@ WITH edges AS (
         OR bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2)
                    AND y BETWEEN least(y1, y2) AND greatest(y1, y2))
 )
-SELECT year, lat, lon, value, land_id, land_name, count(*) OVER land AS land_locations, avg(value) OVER land AS land_mean
+SELECT year, lat, lon, value, land_id, land_name,
+       count(*) OVER land AS land_locations, avg(value) OVER land AS land_mean
 FROM mapped_years
 LEFT JOIN (SELECT lat, lon, min(land_id) AS land_id FROM hits GROUP BY ALL) USING (lat, lon)
 LEFT JOIN land_outlines USING (land_id)

@@ -1,6 +1,7 @@
 WITH stored AS (
     SELECT station, ts, report_type, HourlyDryBulbTemperature AS cell FROM reports
-    QUALIFY row_number() OVER (PARTITION BY station, ts, report_type ORDER BY received_at DESC, cell DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY station, ts, report_type
+                               ORDER BY received_at DESC, cell DESC NULLS LAST) = 1
 ), delivered AS (
     SELECT station, ts, report_type, cell FROM lines WHERE kind = 'report'
     QUALIFY row_number() OVER (PARTITION BY station, ts, report_type ORDER BY file_id DESC, line_no DESC) = 1

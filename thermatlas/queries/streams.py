@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermatlas.operators.reports import to_reports
-from thermatlas.plans.acquisition import acquire
-from thermatlas.queries.inputs import recorded_server
 from thermatlas.schema import LOCATION, TEMPERATURE
-from thermatlas.sources import archives
 from thermatlas.sources.tables import stream_table
 from thermatlas.streaming.archives import ArchiveIngestion, ResultRefresh
 from thermatlas.streaming.job import StreamJob
@@ -19,11 +16,6 @@ def _run(job: type[StreamJob], spark: SparkSession, data_dir: str, table: str) -
     return job(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, table))
 
 
-def _run_on_mirror(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    mirror = acquire(spark, recorded_server(spark, data_dir), new_folder(spark, "downloads"), sample_size=None)
-    return job(spark, new_folder(spark, "stream")).catch_up(archives.watch_archives(spark, mirror.folder))
-
-
 def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's monthly mean temperature, kept up to date from the report feed."""
     return _run(MonthlyMeans, spark, data_dir, "observations")
@@ -58,14 +50,3 @@ def stream_watch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means and heatmap values, refreshed as the archive table's versions replace each other."""
     return _run(ResultRefresh, spark, data_dir, "zip_archives")
-
-
-def watch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the server into a download folder, ingest that folder as a stream, and return the log."""
-    log = _run_on_mirror(ArchiveIngestion, spark, data_dir)
-    return log.selectExpr("file_name", "year", "readable", "csv_members", "reports", "bad_lines")
-
-
-def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the server into a download folder, and refresh the monthly means by watching that folder."""
-    return _run_on_mirror(ResultRefresh, spark, data_dir)

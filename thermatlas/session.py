@@ -4,7 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
+    _ARROW_BATCH_BYTES: "2m",
+    # A side is broadcast by its measured size only. Estimates from compressed 125-column files are far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,3 +26,12 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches sent to Python workers, unless the session has chosen one itself.
+
+    File bodies fill Spark's default 64 MB batches, and those cost about ten times as much per byte to send.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SETTINGS[_ARROW_BATCH_BYTES])

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.operators.skew import broadcast_if_small
-from thermatlas.sources.files import make_folder, open_file
+from thermatlas.operators.skew import broadcast_if_small, leaves_cores_idle, over_all_cores
+from thermatlas.session import prefer_small_arrow_batches
+from thermatlas.sources.files import make_folder, open_file, qualified
 from thermatlas.sources.tables import file_stream_options
 from thermatlas.sources.zip_tasks import find_damage, member_pieces, write_zips
 from thermatlas.workspace import checkpoint
@@ -72,7 +73,7 @@ def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A streaming archive frame of the archives that appear in a folder, which need not exist yet."""
-    make_folder(folder)
+    make_folder(qualified(spark, folder))
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.options(**file_stream_options(options)).option("pathGlobFilter", "*_data.zip").load(folder)
     return _archives_in_files(files)
@@ -95,6 +96,19 @@ def next_version(archives: DataFrame) -> int:
     return (archives.agg(F.max("version")).first()[0] or 0) + 1
 
 
+def as_next_version(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Give rows with ``year`` and ``shard`` the ``archive`` names that supersede all of a folder's archives.
+
+    A shard that has no rows any more gets one with only a name, so that an empty archive replaces its old
+    files. Returns the rows and their version.
+    """
+    make_folder(qualified(rows.sparkSession, folder))
+    earlier = finished(archives_in_folder(rows.sparkSession, folder))
+    version = next_version(earlier)
+    every_shard = rows.unionByName(earlier.select(*SLOT).distinct(), allowMissingColumns=True)
+    return every_shard.withColumn("archive", archive_name(str(version))), version
+
+
 def _are_rows(archives: DataFrame) -> bool:
     return "content" in archives.columns
 
@@ -104,11 +118,13 @@ def _slices(archives: DataFrame) -> DataFrame:
     if _are_rows(archives):
         return archives.selectExpr("*", "content AS _source", "0L AS _start", f"{sys.maxsize}L AS _stop")
     stop = f"if(_start + {SLICE_BYTES} < archive_bytes, _start + {SLICE_BYTES}, {sys.maxsize}L)"
-    tasks = archives.sparkSession.sparkContext.defaultParallelism
+    # These rows are tiny and stand for much work, so the number of tasks comes from the files' size.
+    total_bytes = archives.agg(F.sum("archive_bytes")).first()[0] or 0
+    tasks = max(total_bytes // (4 * SLICE_BYTES), archives.sparkSession.sparkContext.defaultParallelism)
     return (
         archives.selectExpr("*", f"explode(sequence(0L, archive_bytes - 1, {SLICE_BYTES}L)) AS _start")
         .selectExpr("*", "path AS _source", f"{stop} AS _stop")
-        .repartition(max(tasks, int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        .repartition(tasks)
     )
 
 
@@ -148,6 +164,7 @@ def _read_each(
             if rows:
                 yield assemble(batch, owners, rows)
 
+    prefer_small_arrow_batches(archives.sparkSession)
     slices = _slices(archives).select(*dict.fromkeys([*keep, "_source", "_start", "_stop"]))
     types = dict(slices.dtypes) | columns
     schema = ", ".join(f"{name} {types[name]}" for name in (*keep, *columns))
@@ -186,10 +203,13 @@ def current(checked: DataFrame) -> DataFrame:
 def select_archives(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     """The archives among ``chosen`` rows of a checkpointed :func:`check_archives`, each exactly once.
 
-    Archive bytes are shuffled only if the ids are too many to broadcast, or if an archive is repeated.
+    Archive bytes are shuffled only if the ids are too many to broadcast, an archive is repeated, or the
+    table has too few splits for the cluster.
     """
     count, copies = chosen.agg(F.count("*"), F.max("copies")).first()
     selected = archives.join(broadcast_if_small(chosen.select("archive_id"), count), "archive_id", "semi")
+    if _are_rows(archives) and leaves_cores_idle(archives):
+        selected = over_all_cores(selected, "archive_id")
     return selected.dropDuplicates(["archive_id"]) if count and copies > 1 else selected
 
 
@@ -204,8 +224,8 @@ def unpack_archives(archives: DataFrame, keep: Sequence[str] = ("archive_id",))
 
 
 def list_members(archives: DataFrame, keep: Sequence[str] = ("archive_id",)) -> DataFrame:
-    """``member, size, md5, comment`` for every member of readable archives, without its bytes."""
-    columns = {"member": "string", "size": "bigint", "md5": "string", "comment": "string"}
+    """``member, size, md5, line_ends, comment`` for every member of readable archives, without its bytes."""
+    columns = {"member": "string", "size": "bigint", "md5": "string", "line_ends": "bigint", "comment": "string"}
     read = partial(member_pieces, piece_bytes=PIECE_BYTES, as_text=False)
     return _read_each(archives, keep, columns, read).where("md5 IS NOT NULL")
 
@@ -223,19 +243,28 @@ def archive_lines(archives: DataFrame, keep: Sequence[str] = ("archive_id",)) ->
     )
 
 
-def pack_archives(parts: DataFrame, folder: str, order: Sequence[str] = (), preamble: bytes = b"") -> DataFrame:
-    """Write rows of ``archive, member, content`` into uncompressed zips in ``folder``.
+def pack_archives(files: DataFrame, folder: str, order: Sequence[str] = ()) -> DataFrame:
+    """Write rows of ``archive, member, content`` as uncompressed zips; return ``archive, members, member_bytes``.
 
-    A member is ``preamble`` followed by the content of its rows in the given order, and takes an optional
-    ``comment`` column as its comment. A row with a null member only makes sure that its archive exists.
-    Spark sorts the rows and tasks stream them out, so neither a member nor an archive has to fit in memory.
-    An archive appears under its name only when it is complete. Returns ``archive, members, member_bytes``.
+    Of several rows for one member, the last in ``order`` wins. An optional ``comment`` column is stored with
+    the member. A row with a null member only makes sure that its archive exists.
     """
-    comment = "coalesce(comment, '')" if "comment" in parts.columns else "''"
+    return _write_zips(files, folder, [F.desc(name) for name in order], header=None)
+
+
+def pack_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str = "") -> DataFrame:
+    """Like :func:`pack_archives`, but a member is the header followed by all of its rows in ``order``."""
+    return _write_zips(lines, folder, order, header.encode())
+
+
+def _write_zips(rows: DataFrame, folder: str, order: Sequence[Column | str], header: bytes | None) -> DataFrame:
+    """Spark sorts the rows and tasks stream them out, so no archive has to fit in memory."""
+    prefer_small_arrow_batches(rows.sparkSession)
+    comment = "coalesce(comment, '')" if "comment" in rows.columns else "''"
     ordered = (
-        parts.repartition("archive")
+        rows.repartition("archive")
         .sortWithinPartitions("archive", "member", *order)
         .selectExpr("archive", "member", f"{comment} AS comment", "coalesce(binary(content), X'') AS content")
     )
-    write = partial(write_zips, folder=folder, preamble=preamble)
+    write = partial(write_zips, folder=qualified(rows.sparkSession, folder), header=header)
     return checkpoint(ordered.mapInArrow(write, "archive string, members bigint, member_bytes bigint"))

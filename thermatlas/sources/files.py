@@ -10,6 +10,19 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark understands it: without a scheme, it is on the cluster's default file system."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", location):
+        return location
+    default = spark.sql("SET fs.defaultFS").first().value
+    if default.startswith("file:"):
+        return f"file:{os.path.abspath(location)}"
+    if not location.startswith("/"):
+        raise ValueError(f"Give an absolute path or a URI, not {location!r}")
+    return default.rstrip("/") + location
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -27,6 +40,12 @@ def list_names(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries)
 
 
+def exists(location: str) -> bool:
+    """Whether a file or folder is there."""
+    system, path = _locate(location)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def make_folder(folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _locate(folder)

@@ -1,23 +1,56 @@
-"""Saved results: typed Parquet, or JSON lines where people need to read them."""
+"""Saved results: typed Parquet, or JSON lines where people need to read them.
 
-from collections.abc import Sequence
+A result is a folder of numbered runs, and its content is the newest complete run. So a rerun replaces the
+earlier output in one step, a failed run leaves it in force, and no write can delete anyone's files.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from thermatlas.sources.files import exists, list_names, publish, qualified
+
+_COMPLETE = "_COMPLETE"
+
+
+def _runs(path: str) -> list[str]:
+    return [f"{path}/{name}" for name in list_names(path) if re.fullmatch(r"run-[0-9]{8}", name)]
+
+
+@contextmanager
+def new_run(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused folder to write to. It replaces the result's earlier content if the block succeeds."""
+    path = qualified(spark, path)
+    number = max((int(run[-8:]) for run in _runs(path)), default=0) + 1
+    folder = f"{path}/run-{number:08d}"
+    yield folder
+    with publish(f"{folder}/{_COMPLETE}"):
+        pass
+
+
+def current_run(spark: SparkSession, path: str) -> str:
+    """The folder that holds a result's current files. A retention job may expire the runs before it."""
+    for run in reversed(_runs(qualified(spark, path))):
+        if exists(f"{run}/{_COMPLETE}"):
+            return run
+    raise FileNotFoundError(f"No complete result has been saved at {path}")
+
 
 def write_results(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Save ``rows`` as a table in place of the earlier one, and return the table as read back."""
-    writer = rows.write.format(file_format).partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    """Save ``rows`` as a table that replaces the earlier one, and return the table as read back."""
+    with new_run(rows.sparkSession, path) as folder:
+        rows.write.format(file_format).partitionBy(*partition_by).save(folder)
     saved = read_results(rows.sparkSession, path, rows.schema, file_format)
     return saved.selectExpr(*rows.columns) if partition_by else saved
 
 
 def read_results(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a saved table. The declared schema keeps types and nulls intact, even if it has no rows."""
-    return spark.read.schema(schema).format(file_format).option("mode", "FAILFAST").load(path)
+    """Read a saved table. A declared schema keeps types and nulls intact in any format, even without rows."""
+    return spark.read.load(current_run(spark, path), file_format, schema, mode="FAILFAST")

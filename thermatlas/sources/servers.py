@@ -65,22 +65,15 @@ class RecordedServer:
         return _without(pages.select("url", "year", "html"), skip)
 
     def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """Each url's first recorded attempt, or its second after a timeout.
-
-        The attempt is chosen on the narrow columns, so only bodies that count as answers are joined in.
-        """
-        attempts = self.file_responses.select("file_url", "response_id", "status")
-        first_two = first_rows(attempts, ["file_url"], ["response_id"], 2, rank="attempt")
-        answers = first_two.groupBy("file_url").agg(
-            F.expr("bool_or(attempt = 1 AND status IS NULL) AS retried"),
-            F.expr("coalesce(min(if(status IS NULL, NULL, response_id)), min(response_id)) AS response_id"),
-        )
-        wanted = requests.select("file_url").distinct()
+        """Each url's first recorded attempt, or its second after a timeout."""
+        first_two = first_rows(self.file_responses, ["file_url"], ["response_id"], 2, rank="attempt")
+        along = "OVER (PARTITION BY file_url ORDER BY response_id)"
+        answers = first_two.selectExpr(
+            "*", f"first(status) {along} IS NULL AS retried", f"lead(attempt) {along} IS NULL AS is_last"
+        ).where("if(retried, is_last, attempt = 1)")
         # The hint keeps Spark from broadcasting bodies whose compressed size looks small.
-        bodies = self.file_responses.select("response_id", "status", "content").hint("merge")
-        answered = answers.join(wanted, "file_url", "semi").join(bodies, "response_id").drop("response_id")
-        never_recorded = wanted.join(answers, "file_url", "anti").withColumn("retried", F.lit(False))
-        return answered.unionByName(never_recorded, allowMissingColumns=True)
+        answered = requests.select("file_url").distinct().join(answers.hint("merge"), "file_url", "left")
+        return answered.selectExpr("file_url", "coalesce(retried, false) AS retried", "status", "content")
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:

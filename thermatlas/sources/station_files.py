@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermatlas.functions.clock import is_valid_time
 from thermatlas.functions.csv_text import leading_text, named_cells
 from thermatlas.functions.evaluation import fields_once, once
-from thermatlas.operators.skew import broadcast_if_small
+from thermatlas.operators.skew import broadcast_if_small, leaves_cores_idle, over_all_cores
 from thermatlas.schema import COLUMNS
 from thermatlas.workspace import checkpoint
 
@@ -48,7 +48,9 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Accept either a table of lines or the path of a folder of station files."""
-    return source if isinstance(source, DataFrame) else scan_lines(spark, source)
+    if not isinstance(source, DataFrame):
+        return scan_lines(spark, source)
+    return over_all_cores(source, "file_id", "line_no") if leaves_cores_idle(source) else source
 
 
 def classify_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.sources.results import write_results
+from thermatlas.sources.results import current_run, new_run
 
 # Characters that cannot stand between the quotes as they are, apart from the backslash itself.
 _ESCAPES = {"'": r"\'", "\n": r"\n", "\r": r"\r"}
@@ -31,18 +31,19 @@ def _unescape(text: Column) -> Column:
 
 
 def write_tuple_text(series: DataFrame, measures: Sequence[str], folder: str) -> None:
-    """Save monthly series as sharded text with one sub-folder per year, in place of earlier output."""
+    """Save monthly series as sharded text with one sub-folder per year, replacing the earlier output."""
     means = ", ".join(f"cast(m.{measure} AS string)" for measure in measures)
     months = f"transform(months, m -> '[' || array_join(array({means}), ', ', 'nan') || ']')"
     line = F.format_string(
         "('%s', '%s', [%s])", _escape("lat"), _escape("lon"), F.expr(f"array_join({months}, ', ')")
     )
-    write_results(series.select(line.alias("value"), "year"), folder, ["year"], "text")
+    with new_run(series.sparkSession, folder) as run:
+        series.select(line.alias("value"), "year").write.partitionBy("year").text(run)
 
 
 def read_tuple_text(spark: SparkSession, measures: Sequence[str], folder: str) -> DataFrame:
     """Load saved text as ``year, lat, lon, seq`` and one double per measure. A damaged line fails."""
-    lines = spark.read.text(folder)
+    lines = spark.read.text(current_run(spark, folder))
     year = F.expr("int(year)" if "year" in lines.columns else "int(NULL)")
     lat, lon, lists = (F.regexp_extract("value", _LINE, group) for group in (1, 2, 3))
     damaged = F.raise_error(F.concat(F.lit("Not a series line: "), "value"))

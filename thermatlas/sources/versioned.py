@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermatlas.sources.files import list_names, open_file, publish
+from thermatlas.sources.files import list_names, open_file, publish, qualified
 from thermatlas.workspace import cached
 
 
@@ -27,7 +27,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str = "'all'"):
         self.spark = spark
-        self.path = path
+        self.path = qualified(spark, path)
         self.schema = StructType.fromDDL(schema)
         self._empty_state = {"partition_by": partition_by, "partitions": {}}
 
@@ -58,7 +58,7 @@ class VersionedTable:
         return [f"{self.path}/{folder}" for folder in sorted(every - self._folders())]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
+        """The names of the partitions that ``rows`` fall into."""
         names = rows.selectExpr(f"string({self._state()['partition_by']})").distinct()
         return [name for (name,) in names.collect()]
 
@@ -101,6 +101,10 @@ class VersionedTable:
         with publish(f"{self.path}/commits/{len(labels):010d}_{quote(label, safe='')}.json") as stream:
             stream.write(json.dumps(state | {"partitions": layout}).encode())
 
+    def compact(self, label: str, partitions: Collection[str]) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        self.replace(label, partitions, self.read(partitions).hint("rebalance"))
+
     def _commits(self) -> list[str]:
         return [name for name in list_names(f"{self.path}/commits") if name.endswith(".json")]
 

@@ -7,7 +7,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -68,20 +68,20 @@ def member_pieces(stream: BinaryIO, span: range, piece_bytes: int, as_text: bool
 
 def _pieces(entry: zipfile.ZipInfo, data: BinaryIO, piece_bytes: int, as_text: bool) -> Iterator[dict]:
     digest = hashlib.md5(usedforsecurity=False)
-    piece, first_line, more = 0, 1, True
+    piece, line_ends, more = 0, 0, True
     while more:
         content = data.read(piece_bytes)
         row = {"member": entry.filename, "piece": piece, "content": content}
         if as_text:
             content += data.readline()
             text = content.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
-            row |= {"content": text, "first_line": first_line}
-            first_line += content.count(b"\n")
+            row |= {"content": text, "first_line": line_ends + 1}
+        line_ends += content.count(b"\n")
         digest.update(content)
         more = bool(data.peek(1))
         if not more:
             comment = entry.comment.decode("utf-8", "replace")
-            row |= {"size": entry.file_size, "md5": digest.hexdigest(), "comment": comment}
+            row |= {"size": entry.file_size, "md5": digest.hexdigest(), "line_ends": line_ends, "comment": comment}
         yield row
         piece += 1
 
@@ -98,18 +98,25 @@ def _joined_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield head | {"content": data.as_buffer()}
 
 
-def write_zips(batches: Iterable[pa.RecordBatch], folder: str, preamble: bytes) -> Iterator[pa.RecordBatch]:
-    """Stream rows that are sorted by archive and member into uncompressed zips; give a row per zip."""
-    for name, runs in groupby(_joined_runs(batches), itemgetter("archive")):
+def _write_member(archive: zipfile.ZipFile, header: bytes, first: dict, further: Iterable[dict]) -> None:
+    entry = zipfile.ZipInfo(first["member"])
+    entry.comment = first["comment"].encode()
+    with archive.open(entry, "w", force_zip64=True) as data:
+        data.write(header)
+        for part in chain([first], further):
+            data.write(part["content"])
+
+
+def write_zips(batches: Iterable[pa.RecordBatch], folder: str, header: bytes | None) -> Iterator[pa.RecordBatch]:
+    """Stream rows that are sorted by archive and member into uncompressed zips, and give a row per zip.
+
+    With a ``header``, a member is that header and all of its rows. Without one it is its first row alone.
+    """
+    rows = (row for batch in batches for row in batch.to_pylist()) if header is None else _joined_runs(batches)
+    for name, runs in groupby(rows, itemgetter("archive")):
         with publish(f"{folder}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
-            for (member, comment), parts in groupby(runs, itemgetter("member", "comment")):
-                if member is None:
-                    continue
-                entry = zipfile.ZipInfo(member)
-                entry.comment = comment.encode()
-                with archive.open(entry, "w", force_zip64=True) as data:
-                    data.write(preamble)
-                    for part in parts:
-                        data.write(part["content"])
+            for member, parts in groupby(runs, itemgetter("member")):
+                if member is not None:
+                    _write_member(archive, header or b"", next(parts), () if header is None else parts)
         sizes = [entry.file_size for entry in archive.infolist()]
         yield pa.record_batch({"archive": [name], "members": [len(sizes)], "member_bytes": [sum(sizes)]})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.functions.clock import month_of
-from thermatlas.operators.reports import with_numbers, with_plain_names
+from thermatlas.operators.reports import with_location, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, YEAR_LOCATION, text_schema
 from thermatlas.sources.archives import (
     SLOT,
@@ -55,7 +55,8 @@ class ArchiveIngestion(StreamJob):
         if label in self.log.labels():
             return
         checked = checkpoint(check_archives(batch).join(self.log.read(), "archive_id", "anti"))
-        lines = classify_lines(archive_lines(select_archives(batch, readable(checked)), ["archive_id", "year"]), COLUMNS)
+        intact = select_archives(batch, readable(checked))
+        lines = classify_lines(archive_lines(intact, ["archive_id", "year"]), COLUMNS)
         kept = lines.where(f"{IS_REPORT} OR {IS_BAD}").selectExpr("*", f"if({IS_BAD}, line, NULL) AS bad_line")
         self.lines.append(label, kept)
 
@@ -130,7 +131,7 @@ class ResultRefresh(StreamJob):
 
     def _shard_totals(self, archives: DataFrame) -> DataFrame:
         source = [*SLOT, "version", "archive_id"]
-        reports = with_plain_names(classify_lines(archive_lines(archives, source), [self.measure]).where(IS_REPORT))
+        reports = with_location(classify_lines(archive_lines(archives, source), [self.measure]).where(IS_REPORT))
         return (
             with_numbers(reports, value=self.measure)
             .groupBy(*source, *LOCATION, month_of("DATE").alias("month"))

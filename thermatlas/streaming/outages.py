@@ -77,5 +77,7 @@ def _gaps_between(activity: DataFrame) -> DataFrame:
         "station", "last_ts AS silent_from", "lead(first_ts) OVER (PARTITION BY station ORDER BY month) AS resumed_at"
     )
     return ends.withColumn("feed_time", activity.selectExpr("max(last_ts)").scalar()).selectExpr(
-        *ends.columns, "bigint(coalesce(resumed_at, feed_time) - silent_from) AS seconds", f"'{_BETWEEN_MONTHS}' AS scope"
+        *ends.columns,
+        "bigint(coalesce(resumed_at, feed_time) - silent_from) AS seconds",
+        f"'{_BETWEEN_MONTHS}' AS scope",
     )

@@ -143,7 +143,7 @@ class DistinctReports(StreamJob):
         elif label not in self.reports.labels():
             with cached(batch):
                 seen = self.reports.read(self.reports.partitions_of(batch)).select("digest")
-                self._append_distinct(batch.join(seen, "digest", "anti"), label)
+                self._append_distinct(batch.join(seen.hint("merge"), "digest", "anti"), label)
 
     def _append_distinct(self, reports: DataFrame, label: str) -> None:
         self.reports.append(label, first_rows(reports, ["digest"], ["DATE"]))
