@@ -130,7 +130,7 @@ class ReportStore:
             )
             return kept.unionByName(parse_observations(matched))
 
-        self.table.merge(f"delivery-{delivery}", latest, replace_or_add)
+        self.table.merge(f"delivery-{delivery}", latest, replace_or_add, self.table.partitions_of(latest))
 
     def changes(self, delivery: str) -> DataFrame:
         """Every stored report with what the latest delivery did to it: ``inserted``, ``updated`` or ``kept``."""

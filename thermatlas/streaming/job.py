@@ -26,7 +26,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(feed)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -49,5 +49,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's published table as it stands."""
 
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # The stream has a session of its own. This lets a cached batch shrink to as few partitions as it needs.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self.apply(batch, f"batch-{number}")
+
     def _table(self, name: str, schema: str, partition_by: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
