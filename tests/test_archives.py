@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, frame, report, rows_of, station_file
 from thermatlas.plans import analysis, publishing
 from thermatlas.queries import archives as queries
 from thermatlas.schema import COLUMNS, match_measures
-from thermatlas.sources import archives
+from thermatlas.sources import archives, unpacking
 from thermatlas.sources.files import publish
 from thermatlas.sources.results import read_results
 from thermatlas.sources.tables import read_table
@@ -100,8 +100,8 @@ def test_analysis_of_a_folder_sets_damage_aside_and_replaces_its_results(spark,
 
 
 def test_large_archives_are_sliced_and_large_members_come_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "SLICE_BYTES", 3000)
-    monkeypatch.setattr(archives, "PIECE_BYTES", 100)
+    monkeypatch.setattr(unpacking, "SLICE_BYTES", 3000)
+    monkeypatch.setattr(unpacking, "PIECE_BYTES", 100)
     members = {f"{n}.csv": "".join(f"é{n},{line}\r\n" for line in range(n * 30)).encode() for n in range(1, 12)}
     whole = zip_bytes(("3.csv", b"replaced by the later member"), *members.items())
     (tmp_path / "2022_0_1_data.zip").write_bytes(whole)
@@ -109,21 +109,32 @@ def test_large_archives_are_sliced_and_large_members_come_in_pieces(spark, tmp_p
     (tmp_path / "2022_1_1_data.zip").write_bytes(whole.replace(b"11,329", b"11,328"))
 
     found = archives.archives_in_folder(spark, str(tmp_path))
-    verdicts = {row.shard: row for row in archives.check_archives(found).collect()}
+    checked = unpacking.check_archives(found)
+    verdicts, intact = {row.shard: row for row in checked.collect()}, unpacking.readable(checked)
     assert (verdicts[0].problem, verdicts[0].csv_members, verdicts[0].copies) == (None, 11, 1)
     assert "CRC" in verdicts[1].problem
 
     joined = defaultdict(bytes)
-    pieces = archives.unpack_archives(found.where("shard = 0")).orderBy("piece").collect()
+    pieces = unpacking.unpack_archives(found, intact).orderBy("piece").collect()
     for piece in pieces:
         joined[piece.member] += piece.content
     assert joined == members and max(len(piece.content) for piece in pieces) == 100
     assert sorted(piece.md5 for piece in pieces if piece.md5) == sorted(map(brute_force.md5, members.values()))
 
-    lines = archives.archive_lines(found.where("shard = 0")).select("member", "line_no", "line")
+    lines = unpacking.archive_lines(found, intact).select("member", "line_no", "line")
     assert_same_rows(lines, [(f"{n}.csv", line + 1, f"é{n},{line}") for n in range(1, 12) for line in range(n * 30)])
 
 
+def test_one_dominant_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unpacking, "PIECE_BYTES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    (tmp_path / "2022_0_1_data.zip").write_bytes(zip_bytes(("hot.csv", b"a line\n" * 5000)))
+    found = archives.archives_in_folder(spark, str(tmp_path))
+    lines = unpacking.archive_lines(found, unpacking.check_archives(found))
+    per_task = Counter(rows_of(lines.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 5000 and max(per_task.values()) < 1500
+
+
 @pytest.mark.parametrize("compression", [0, 8, 12, 14])
 def test_no_damage_stops_the_check(spark, compression):
     # Randomly damaged copies of one archive, made up for the test.
@@ -132,9 +143,9 @@ def test_no_damage_stops_the_check(spark, compression):
     cut = [whole[:length] for length in range(len(whole))]
     rows = [dict(archive_id=n, file_name="2022_0_1_data.zip", content=data) for n, data in enumerate(cut + damaged)]
     found = archives.archives_in_table(frame(spark, "zip_archives", rows))
-    intact = archives.readable(archives.check_archives(found))
+    intact = unpacking.readable(unpacking.check_archives(found))
     assert intact.where(f"archive_id < {len(cut)}").isEmpty()
-    assert archives.unpack_archives(archives.select_archives(found, intact)).count() > 0
+    assert unpacking.unpack_archives(found, intact).count() > 0
 
 
 def test_a_file_appears_only_when_it_is_complete(tmp_path):
@@ -170,5 +181,5 @@ def test_packing_again_supersedes_shards_that_fell_empty(spark, tmp_path):
     publishing.pack_station_archives(frame(spark, "observations", many), str(tmp_path), shards=3)
     publishing.pack_station_archives(frame(spark, "observations", many[-1:]), str(tmp_path), shards=1)
     found = archives.archives_in_folder(spark, str(tmp_path))
-    in_use = archives.select_archives(found, archives.current(archives.check_archives(found)))
-    assert [row.member for row in archives.list_members(in_use).collect()] == ["S8_2022-01.csv"]
+    in_use = unpacking.current(unpacking.check_archives(found))
+    assert [row.member for row in unpacking.unpack_archives(found, in_use).collect()] == ["S8_2022-01.csv"]

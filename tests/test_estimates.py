@@ -10,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, frame, report, sql_views
-from thermatlas.operators import adjustments, estimates
+from thermatlas.operators import coverage, estimates, homogenization
 from thermatlas.operators.means import yearly_temperatures
 from thermatlas.operators.reports import to_reports
 from thermatlas.queries import estimates as queries
@@ -115,7 +115,20 @@ def test_levels_of_chained_and_separate_locations(spark, spark_setting):
     spans = [(1.0, [month, month + 1]) for month in (*range(1, 20), 25, 26)] + [(1.0, [30]), (-1.0, [1])]
     rows = [(str(n), "0", y, f"m{m:02d}", dice.uniform(0, 90)) for n, (y, months) in enumerate(spans) for m in months]
     monthly = spark.createDataFrame(rows, "lat string, lon string, y double, month string, mean double")
-    assert_same_rows(adjustments.coverage_adjusted_series(monthly), dense_fit(monthly.collect()))
+    assert_same_rows(coverage.coverage_adjusted_series(monthly), dense_fit(monthly.collect()))
+
+
+def test_one_of_three_stations_is_blamed_for_its_own_shift(spark):
+    rows = [
+        report(datetime(2022, month, day), 5 * day + 4 * (station == "moved" and month > 6), station, lat=f"40.{n}")
+        for n, station in enumerate(["moved", "steady", "patchy"])
+        for month in range(1, 13)
+        # Missing the warm days for half a year lowers the monthly means, but is not a shift.
+        for day in range(1, 3 if station == "patchy" and month > 6 else 9)
+    ]
+    found = homogenization.homogenize_station_series(to_reports(frame(spark, "observations", rows)))
+    adjusted = found.where("adjustment != 0").select("station", "month", "adjustment")
+    assert_same_rows(adjusted, [("moved", f"2022-0{month}", 4.0) for month in range(1, 7)])
 
 
 def test_homogenizing_finds_planted_shifts_and_leaves_the_neighbours_alone(spark):
@@ -133,7 +146,7 @@ def test_homogenizing_finds_planted_shifts_and_leaves_the_neighbours_alone(spark
         for month in range(36)
         if station in planted or dice.random() < 0.9
     ]
-    found = adjustments.homogenize_station_series(to_reports(frame(spark, "observations", rows))).collect()
+    found = homogenization.homogenize_station_series(to_reports(frame(spark, "observations", rows))).collect()
     assert len(found) == len(rows)
     for station in ("S0", "S1"):
         series = sorted(row for row in found if row.station == station)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import data_dir
-from thermatlas.operators import skew
+from thermatlas import skew
 from thermatlas.queries import maps, quality, readings, weather
 from thermatlas.queries.catalog import all_queries
 from thermatlas.workspace import new_folder, shared_root

@@ -3,23 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.operators.skew import successions, with_group_totals
-from thermatlas.sources.archives import (
-    IDENTITY,
-    SLOT,
-    archive_lines,
-    check_archives,
-    finished,
-    readable,
-    select_archives,
-)
+from thermatlas.skew import first_rows, successions, with_group_totals
+from thermatlas.sources.archives import IDENTITY, SLOT, finished
 from thermatlas.sources.station_files import IS_REPORT, classify_lines
-from thermatlas.workspace import checkpoint
+from thermatlas.sources.unpacking import archive_lines, check_archives, readable
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Each file's ``state``: ``unfinished``, ``unreadable``, ``current`` or ``superseded``."""
-    checked = checkpoint(check_archives(finished(archives)))
+    checked = check_archives(finished(archives))
     newest = ("max", "if(problem IS NULL, struct(version, archive_id), NULL)")
     judged = with_group_totals(checked, SLOT, ["archive_id"], newest=newest).selectExpr(
         *IDENTITY,
@@ -34,9 +26,9 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def station_file_summaries(archives: DataFrame) -> DataFrame:
-    """``archive_id, member, size, md5, reports`` for every CSV member of readable archives."""
-    lines = classify_lines(archive_lines(archives))
+def _station_files(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``archive_id, member, size, md5, reports`` for every CSV member of the chosen archives."""
+    lines = classify_lines(archive_lines(archives, chosen))
     # Counting first keeps the per-line aggregate free of text values, which would make it sort.
     counted = lines.groupBy("archive_id", "member", "size", "md5").agg(F.expr(f"count_if({IS_REPORT}) AS reports"))
     return counted.groupBy("archive_id", "member").agg(
@@ -46,10 +38,7 @@ def station_file_summaries(archives: DataFrame) -> DataFrame:
 
 def version_changes(archives: DataFrame) -> DataFrame:
     """The station files that each readable version ``added``, ``removed`` or ``changed`` in its shard."""
-    last_arrival = F.expr("max(struct(archive_id, copies)) AS last")
-    versions = readable(check_archives(finished(archives))).groupBy(*SLOT, "version").agg(last_arrival)
-    versions = checkpoint(versions.select(*SLOT, "version", "last.*"))
-
+    versions = first_rows(readable(check_archives(finished(archives))), [*SLOT, "version"], [F.desc("archive_id")])
     sides = successions(versions, SLOT, ["version", "archive_id"], "version DIV 10000").selectExpr(
         *SLOT,
         "later.version",
@@ -58,7 +47,7 @@ def version_changes(archives: DataFrame) -> DataFrame:
     )
     keys = [*SLOT, "version", "member", "previous_version"]
     compared = (
-        station_file_summaries(select_archives(archives, versions))
+        _station_files(archives, versions)
         .join(sides, "archive_id")
         .groupBy(*keys)
         .agg(

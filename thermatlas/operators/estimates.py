@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.operators.reports import coerce_numeric, of_known_stations, temperatures, unpivot_fields
-from thermatlas.operators.skew import crowded_keys, join_null_safe, with_group_totals
 from thermatlas.schema import LOCATION, MEASURES
+from thermatlas.skew import crowded_keys, join_null_safe, with_group_totals
 from thermatlas.workspace import checkpoint
 
 # Rank error of at most one part in this many.

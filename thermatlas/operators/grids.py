@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from thermatlas.functions.evaluation import once
 from thermatlas.functions.sphere import EARTH_RADIUS_KM, chord, chord_to_km, position
 from thermatlas.operators.heatmap import place_on_scale
-from thermatlas.operators.skew import first_rows, over_all_cores
 from thermatlas.schema import LOCATION
+from thermatlas.skew import first_rows, over_all_cores
 
 _WRAPPED_X = "if(x = 180, -180, x)"
 

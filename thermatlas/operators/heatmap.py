@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from thermatlas.functions.cells import number
 from thermatlas.functions.evaluation import fields_once
 from thermatlas.operators.series import LAYER
-from thermatlas.operators.skew import join_null_safe
 from thermatlas.schema import LOCATION
+from thermatlas.skew import join_null_safe
 
 COLOR_LEVELS = 256
 # A narrower range of values is floating-point noise, and is drawn in one colour.

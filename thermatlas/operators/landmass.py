@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.operators.skew import broadcast_if_small, with_group_totals
 from thermatlas.schema import LOCATION
+from thermatlas.skew import broadcast_if_small, with_group_totals
 from thermatlas.workspace import checkpoint
 
 # Points meet only the coast edges that touch their strip of latitude.

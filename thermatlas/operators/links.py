@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermatlas.functions.evaluation import once
 from thermatlas.functions.html_text import href_attributes, href_value
-from thermatlas.operators.skew import first_rows, successions
+from thermatlas.skew import first_rows, successions
 
 STATION_FILE_SUFFIX = ".csv"
 SAMPLE_SIZE = 10

@@ -23,7 +23,7 @@ from thermatlas.workspace import cached, checkpoint
 HOLDOUT_YEAR = 2023
 # Magnus coefficients for the saturation vapour pressure over water (Alduchov and Eskridge, 1996).
 MAGNUS_A, MAGNUS_B = 17.625, 243.04
-LOCATIONS_PER_TASK = 200_000
+LOCATIONS_PER_TASK = 50_000
 
 
 def _clamp(value: str, low: float, high: float) -> str:

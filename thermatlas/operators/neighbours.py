@@ -9,8 +9,8 @@ from thermatlas.functions.sphere import chord, cube, km_to_chord, parent_cube
 from thermatlas.operators.heatmap import mappable
 from thermatlas.operators.proximity import MARGIN, TASK_PLACES, nearest_neighbours, patches, reach_cubes, with_position
 from thermatlas.operators.reports import temperatures
-from thermatlas.operators.skew import salted_join
 from thermatlas.schema import LOCATION
+from thermatlas.skew import salted_join
 from thermatlas.workspace import checkpoint
 
 # With at most this many means per month in any cube as wide as the radius, locations search one by one.

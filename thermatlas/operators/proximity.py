@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.functions.sphere import AXES, chord, chord_to_km, cube, per_axis, position
-from thermatlas.operators.skew import first_rows, salted_join
+from thermatlas.skew import first_rows, salted_join
 from thermatlas.workspace import checkpoint
 
 # The most places that one task sorts, or meets in one cube.

@@ -8,7 +8,6 @@ from thermatlas.functions.clock import month_of
 from thermatlas.functions.csv_text import header_cells
 from thermatlas.operators.heatmap import mappable
 from thermatlas.operators.reports import of_known_stations, unpivot_fields, with_numbers
-from thermatlas.operators.skew import with_group_totals
 from thermatlas.schema import (
     COLUMNS,
     DEW_POINT,
@@ -19,6 +18,7 @@ from thermatlas.schema import (
     WIND_DIRECTION,
     WIND_SPEED,
 )
+from thermatlas.skew import with_group_totals
 from thermatlas.sources.station_files import IS_BAD, IS_REPORT, classify_lines
 from thermatlas.workspace import checkpoint
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermatlas.operators.heatmap import IS_MAPPABLE
 from thermatlas.operators.landmass import coast_edges
 from thermatlas.operators.series import LAYER
-from thermatlas.operators.skew import over_all_cores
+from thermatlas.skew import over_all_cores
 from thermatlas.sources.images import MAP_HEIGHT, MAP_WIDTH, save_heatmap
 from thermatlas.sources.results import new_run
 from thermatlas.workspace import checkpoint

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.operators.reports import unpivot_fields
-from thermatlas.operators.skew import crowded_keys, join_null_safe
 from thermatlas.schema import LOCATION, YEAR_LOCATION
+from thermatlas.skew import crowded_keys, join_null_safe
 
 # A longer record is stored in pieces, so that no row and no task has to hold all of it.
 PIECE_ITEMS = 100_000

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from thermatlas.functions.sphere import AXES, chord, cube, km_to_chord, parent_cube
 from thermatlas.operators.proximity import patches, reach_cubes, with_position
-from thermatlas.operators.skew import broadcast_if_small, over_all_cores, with_group_totals
 from thermatlas.schema import LOCATION
+from thermatlas.skew import broadcast_if_small, over_all_cores, with_group_totals
 from thermatlas.workspace import checkpoint
 
 # A node's id packs its cube's three coordinates, with this many bits for each.

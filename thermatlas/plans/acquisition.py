@@ -9,17 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
-from thermatlas.sources.archives import (
-    archive_name,
-    archives_in_folder,
-    as_next_version,
-    list_members,
-    next_version,
-    pack_archives,
-)
+from thermatlas.sources.archives import archive_name, archives_in_folder
 from thermatlas.sources.files import make_folder, qualified
+from thermatlas.sources.packing import as_next_version, next_version, pack_archives
 from thermatlas.sources.results import write_results
 from thermatlas.sources.servers import Server, keep_successful
+from thermatlas.sources.unpacking import list_members
 from thermatlas.sources.versioned import VersionedTable
 from thermatlas.workspace import checkpoint
 

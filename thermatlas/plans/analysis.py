@@ -21,20 +21,11 @@ from thermatlas.operators.reports import location_readings, with_location
 from thermatlas.operators.series import location_series, monthly_series, monthly_series_schema, series_means
 from thermatlas.plans.acquisition import acquire
 from thermatlas.schema import TEMPERATURE, YEAR_LOCATION, match_measures
-from thermatlas.sources.archives import (
-    archive_lines,
-    as_archives,
-    check_archives,
-    current,
-    finished,
-    readable,
-    select_archives,
-    unpack_archives,
-    unreadable,
-)
+from thermatlas.sources.archives import as_archives, finished
 from thermatlas.sources.results import read_results, write_results
 from thermatlas.sources.servers import Server
 from thermatlas.sources.station_files import FILE_PLACE, IS_BAD, IS_REPORT, as_lines, bad_lines, classify_lines
+from thermatlas.sources.unpacking import archive_lines, check_archives, current, readable, unpack_archives, unreadable
 from thermatlas.workspace import cached, checkpoint, run_together
 
 DEFAULT_PATTERNS = (TEMPERATURE,)
@@ -97,7 +88,7 @@ def heatmap_from_saved_series(
 
 
 def _check_and_set_aside(archives: DataFrame, folder: str) -> DataFrame:
-    checked = checkpoint(check_archives(archives))
+    checked = check_archives(archives)
     write_results(unreadable(checked), f"{folder}/unreadable_archives")
     return checked
 
@@ -105,8 +96,8 @@ def _check_and_set_aside(archives: DataFrame, folder: str) -> DataFrame:
 def extract_members(spark: SparkSession, source: DataFrame | str, folder: str) -> DataFrame:
     """Save the members of all intact archives, superseded or not, to the table ``members``; return it."""
     archives = finished(as_archives(spark, source))
-    intact = select_archives(archives, readable(_check_and_set_aside(archives, folder)))
-    return write_results(unpack_archives(intact, ["archive_id", "file_name"]), f"{folder}/members")
+    intact = readable(_check_and_set_aside(archives, folder))
+    return write_results(unpack_archives(archives, intact, ["archive_id", "file_name"]), f"{folder}/members")
 
 
 def analyze(
@@ -119,8 +110,8 @@ def analyze(
     """
     measures = match_measures(patterns)
     archives = finished(as_archives(spark, source))
-    in_use = select_archives(archives, current(_check_and_set_aside(archives, folder)))
-    lines = archive_lines(in_use, ["archive_id", "file_name", "year"])
+    in_use = current(_check_and_set_aside(archives, folder))
+    lines = archive_lines(archives, in_use, ["archive_id", "file_name", "year"])
     with _parsed_once(lines, _MEMBER_PLACE, measures, folder) as reports:
 
         def means_and_heatmap() -> DataFrame:

@@ -12,7 +12,9 @@ from thermatlas.operators.means import field_values, monthly_means
 from thermatlas.operators.rendering import render_heatmaps
 from thermatlas.operators.reports import of_known_stations, to_reports
 from thermatlas.schema import MEASURES
-from thermatlas.sources.archives import SLOT, archives_in_folder, as_next_version, list_members, pack_lines
+from thermatlas.sources.archives import SLOT, archives_in_folder
+from thermatlas.sources.packing import as_next_version, pack_lines
+from thermatlas.sources.unpacking import list_members
 
 # About half a gigabyte of text.
 REPORTS_PER_SHARD = 1_000_000

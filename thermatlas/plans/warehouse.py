@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from thermatlas.functions.cells import filled_cells
 from thermatlas.functions.clock import calendar_parts
 from thermatlas.operators.reports import drop_header_rows, month_bucket, with_numbers
-from thermatlas.operators.skew import broadcast_if_small, first_rows, join_null_safe
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, WIND_SPEED, text_schema
+from thermatlas.skew import broadcast_if_small, first_rows, join_null_safe
 from thermatlas.sources.results import write_results
 from thermatlas.sources.station_files import (
     FILE_PLACE,

@@ -6,9 +6,9 @@ from thermatlas.operators import archive_audit
 from thermatlas.operators.links import has_suffix
 from thermatlas.plans import analysis, publishing
 from thermatlas.queries.inputs import read_archives, recorded_server
-from thermatlas.sources import archives
 from thermatlas.sources.tables import read_table
-from thermatlas.workspace import checkpoint, new_folder
+from thermatlas.sources.unpacking import archive_lines, check_archives, current
+from thermatlas.workspace import new_folder
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +20,9 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty lines of all station files in the current archives."""
-    found = archives.finished(read_archives(spark, data_dir))
-    in_use = archives.select_archives(found, archives.current(checkpoint(archives.check_archives(found))))
-    return archives.archive_lines(in_use).where("line != ''").select("archive_id", "member", "line_no", "line")
+    archives = read_archives(spark, data_dir)
+    lines = archive_lines(archives, current(check_archives(archives)))
+    return lines.where("line != ''").select("archive_id", "member", "line_no", "line")
 
 
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:

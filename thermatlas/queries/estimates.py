@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermatlas.operators import adjustments, estimates, models
+from thermatlas.operators import coverage, estimates, models
 from thermatlas.operators.means import yearly_temperatures
 from thermatlas.queries.inputs import mapped_months, read_reports
 
@@ -29,7 +29,7 @@ def clipped_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hemisphere's monthly temperatures, free of the bias from locations coming and going."""
-    return adjustments.coverage_adjusted_series(mapped_months(spark, data_dir))
+    return coverage.coverage_adjusted_series(mapped_months(spark, data_dir))
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

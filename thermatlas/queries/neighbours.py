@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermatlas.operators import adjustments, neighbours, proximity, sites
+from thermatlas.operators import homogenization, neighbours, proximity, sites
 from thermatlas.operators.heatmap import mappable
 from thermatlas.queries.inputs import mapped_months, read_reports
 from thermatlas.schema import LOCATION
@@ -34,4 +34,4 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly mean temperatures, adjusted for level shifts that its neighbours do not share."""
-    return adjustments.homogenize_station_series(read_reports(spark, data_dir))
+    return homogenization.homogenize_station_series(read_reports(spark, data_dir))

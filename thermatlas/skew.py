@@ -20,14 +20,19 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
 
 
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster that ``rows`` live on runs at a time."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """One partition per core, for a step that costs far more than the size of its input suggests."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(core_count(rows), *keys)
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has too few splits to keep half of the cores busy, as well-compressed text often has."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return 2 * scan.rdd.getNumPartitions() < core_count(scan)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.operators.skew import first_rows
+from thermatlas.skew import first_rows
 from thermatlas.workspace import checkpoint
 
 # The yearly index pages of NOAA's Local Climatological Data.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from thermatlas.functions.clock import is_valid_time
 from thermatlas.functions.csv_text import leading_text, named_cells
 from thermatlas.functions.evaluation import fields_once, once
-from thermatlas.operators.skew import broadcast_if_small, leaves_cores_idle, over_all_cores
 from thermatlas.schema import COLUMNS
+from thermatlas.skew import broadcast_if_small, leaves_cores_idle, over_all_cores
 from thermatlas.workspace import checkpoint
 
 FILE_PLACE = ("file_id", "line_no", "file_path")

@@ -40,12 +40,13 @@ def _members(archive: zipfile.ZipFile, span: range, csv_only: bool) -> list[zipf
 
 
 def find_damage(stream: BinaryIO, span: range) -> Iterator[dict]:
-    """One row for the entries that start in ``span``: the count of ``csv_members``, or the ``problem``."""
+    """One row for the entries that start in ``span``: their ``csv_members`` and ``text_bytes``, or the ``problem``."""
     # An OSError means damage only where no storage is involved; otherwise the task must fail and retry.
     errors = (*_DAMAGE, OSError) if isinstance(stream, io.BytesIO) else _DAMAGE
     try:
         with zipfile.ZipFile(stream) as archive:
-            verdict = {"csv_members": len(_members(archive, span, csv_only=True))}
+            sizes = [entry.file_size for entry in _members(archive, span, csv_only=True)]
+            verdict = {"csv_members": len(sizes), "text_bytes": sum(sizes)}
             for entry in _within(archive.infolist(), span):
                 with archive.open(entry) as data:
                     while data.read(1 << 20):

@@ -8,20 +8,10 @@ from pyspark.sql import functions as F
 from thermatlas.functions.clock import month_of
 from thermatlas.operators.reports import with_location, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, YEAR_LOCATION, text_schema
-from thermatlas.sources.archives import (
-    SLOT,
-    archive_lines,
-    as_archives,
-    check_archives,
-    current,
-    finished,
-    readable,
-    select_archives,
-    unreadable,
-)
+from thermatlas.sources.archives import SLOT, as_archives, finished
 from thermatlas.sources.station_files import IS_BAD, IS_REPORT, classify_lines
+from thermatlas.sources.unpacking import archive_lines, check_archives, current, readable, unreadable
 from thermatlas.streaming.job import StreamJob
-from thermatlas.workspace import checkpoint
 
 REFRESH_INTERVAL = "1 minute"
 
@@ -54,9 +44,8 @@ class ArchiveIngestion(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         if label in self.log.labels():
             return
-        checked = checkpoint(check_archives(batch).join(self.log.read(), "archive_id", "anti"))
-        intact = select_archives(batch, readable(checked))
-        lines = classify_lines(archive_lines(intact, ["archive_id", "year"]), COLUMNS)
+        checked = check_archives(batch).join(self.log.read(), "archive_id", "anti")
+        lines = classify_lines(archive_lines(batch, readable(checked), ["archive_id", "year"]), COLUMNS)
         kept = lines.where(f"{IS_REPORT} OR {IS_BAD}").selectExpr("*", f"if({IS_BAD}, line, NULL) AS bad_line")
         self.lines.append(label, kept)
 
@@ -113,7 +102,7 @@ class ResultRefresh(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         if label in self.results.labels():
             return
-        checked = checkpoint(check_archives(batch))
+        checked = check_archives(batch)
         self.unreadable.append(label, unreadable(checked).join(self.unreadable.read(), "archive_id", "anti"))
 
         years = self.totals.partitions_of(readable(checked))
@@ -122,18 +111,18 @@ class ResultRefresh(StreamJob):
         newer = current(checked).join(in_force, list(SLOT), "left")
         newer = newer.where("in_force IS NULL OR struct(version, archive_id) > in_force")
         totals = (
-            self._shard_totals(select_archives(batch, newer))
+            self._shard_totals(batch, newer)
             .unionByName(newer.select(*SLOT, "version", "archive_id"), allowMissingColumns=True)
             .unionByName(stored.join(newer, list(SLOT), "anti"))
         )
         self.totals.replace(label, years, totals)
         self._publish(label, years)
 
-    def _shard_totals(self, archives: DataFrame) -> DataFrame:
+    def _shard_totals(self, archives: DataFrame, chosen: DataFrame) -> DataFrame:
         source = [*SLOT, "version", "archive_id"]
-        reports = with_location(classify_lines(archive_lines(archives, source), [self.measure]).where(IS_REPORT))
+        lines = classify_lines(archive_lines(archives, chosen, source), [self.measure])
         return (
-            with_numbers(reports, value=self.measure)
+            with_numbers(with_location(lines.where(IS_REPORT)), value=self.measure)
             .groupBy(*source, *LOCATION, month_of("DATE").alias("month"))
             .agg(F.expr("count(value) AS readings"), F.expr("sum(value) AS total"))
         )

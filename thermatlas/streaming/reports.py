@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from thermatlas.functions.cells import report_digest
 from thermatlas.operators.reports import of_known_stations, temperatures, to_reports, with_numbers
-from thermatlas.operators.skew import first_rows
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, text_schema
+from thermatlas.skew import first_rows
 from thermatlas.streaming.job import StreamJob
 from thermatlas.workspace import cached
 
