@@ -1,3 +1,4 @@
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -5,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
+from thermatlas.queries.catalog import all_queries
 from thermatlas.sources import versioned
 from thermatlas.sources.files import publish
 
@@ -16,6 +18,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Test jobs are too short for the optimizing compiler to pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -43,6 +47,22 @@ def tables(request) -> str:
     return request.getfixturevalue("awkward_dir") if request.param == "awkward" else data_dir(request.param)
 
 
+@pytest.fixture(scope="module")
+def run_queries(spark, request):
+    """Run the queries that the module's selected tests ``name``, several at a time, for columns and rows."""
+    names = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+
+    def run(name: str, folder: str) -> tuple[list[str], list[tuple]]:
+        result = all_queries()[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    def run_all(folder: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(run, name, folder) for name in sorted(names)}
+
+    return run_all
+
+
 @pytest.fixture
 def spark_setting(spark):
     """Change session settings for one test."""

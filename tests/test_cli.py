@@ -33,7 +33,9 @@ def test_jobs_over_loose_station_files(spark, tmp_path):
     output = str(tmp_path / "out")
     for command in (["export"], ["load", "--strict"], ["merge", "--delivery", "first"]):
         main([*command, "--files", str(tmp_path / "files"), "--output", output])
-    main(["heatmap", "--output", output])
+    main(["heatmap", "--output", output, "--tuples"])
+    text = "".join(path.read_text() for path in tmp_path.glob("out/monthly_tuples/*/year=2022/part-*"))
+    assert text == "('40.0', '-75.0', [[15.0]])\n"
     assert read_results(spark, f"{output}/heatmap").first().value == 15
     assert read_results(spark, f"{output}/observations").count() == 2
     assert_same_rows(ReportStore(spark, output).changes("first").select("cell", "action"), [("20", "inserted")])

@@ -10,10 +10,12 @@ from thermatlas.operators.rendering import render_heatmaps
 from thermatlas.plans import acquisition, analysis, warehouse
 from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.inputs import recorded_server
+from thermatlas.schema import match_measures
 from thermatlas.session import get_spark
 from thermatlas.sources.archives import watch_archives
-from thermatlas.sources.results import current_run, write_results
+from thermatlas.sources.results import current_run, read_results, write_results
 from thermatlas.sources.servers import DEFAULT_LISTING, HttpServer, Server
+from thermatlas.sources.tuple_text import write_tuple_text
 from thermatlas.streaming.archives import REFRESH_INTERVAL, ArchiveIngestion, ResultRefresh
 from thermatlas.streaming.job import StreamJob
 
@@ -31,6 +33,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "the folder to write to"},
     "--fields": {"nargs": "+", "default": analysis.DEFAULT_PATTERNS, "help": "parts of hourly column names"},
     "--land": {"help": "a Parquet table of land outlines; with it, heatmap images are drawn too"},
+    "--tuples": {"action": "store_true", "help": "also save the monthly series as one tuple of text per line"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--delivery": {"required": True, "help": "a name for these files; a name is merged only once"},
     "--every": {"default": REFRESH_INTERVAL, "help": "how often to look for new archives"},
@@ -45,7 +48,10 @@ def _server(spark: SparkSession, args: argparse.Namespace) -> Server:
     return recorded_server(spark, args.recorded) if args.recorded else HttpServer(spark, args.listing, args.concurrency)
 
 
-def _draw(spark: SparkSession, args: argparse.Namespace, layer: DataFrame) -> None:
+def _publish(spark: SparkSession, args: argparse.Namespace, layer: DataFrame) -> None:
+    if args.tuples:
+        series = read_results(spark, f"{args.output}/monthly_series")
+        write_tuple_text(series, match_measures(args.fields), f"{args.output}/monthly_tuples")
     if args.land:
         render_heatmaps(layer, spark.read.parquet(args.land), f"{args.output}/plots")
         print("Images are in", current_run(spark, f"{args.output}/plots"))
@@ -63,14 +69,14 @@ def acquire(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the current archives into location series, monthly series and heatmaps."""
-    _draw(spark, args, analysis.analyze(spark, args.downloads, args.output, args.fields))
+    _publish(spark, args, analysis.analyze(spark, args.downloads, args.output, args.fields))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror every station file of the years and analyse them, as one restartable job."""
     server = _server(spark, args)
     layer = analysis.listings_to_heatmap(spark, server, args.downloads, args.output, args.years, args.fields)
-    _draw(spark, args, layer)
+    _publish(spark, args, layer)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +87,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the heatmaps from the monthly series saved in the output folder."""
-    _draw(spark, args, analysis.heatmap_from_saved_series(spark, args.output, args.fields))
+    _publish(spark, args, analysis.heatmap_from_saved_series(spark, args.output, args.fields))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,10 +117,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     acquire: (*_SERVER, "--downloads", "--sample", "--all", "--seed", "--resume"),
-    analyze: ("--downloads", "--output", "--fields", "--land"),
-    run: (*_SERVER, "--downloads", "--output", "--fields", "--land"),
+    analyze: ("--downloads", "--output", "--fields", "--land", "--tuples"),
+    run: (*_SERVER, "--downloads", "--output", "--fields", "--land", "--tuples"),
     export: ("--files", "--output", "--fields"),
-    heatmap: ("--output", "--fields", "--land"),
+    heatmap: ("--output", "--fields", "--land", "--tuples"),
     load: ("--files", "--output", "--strict"),
     merge: ("--files", "--output", "--delivery"),
     watch: ("--downloads", "--output", "--every", "--once"),

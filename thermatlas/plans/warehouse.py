@@ -152,7 +152,8 @@ class MonthlyMeanStore:
     """
 
     KEY = (*LOCATION, "month")
-    SCHEMA = "lat string, lon string, month string, readings bigint, total double, load string, is_new boolean"
+    SCHEMA = "lat string, lon string, month string, readings bigint, total double, action string"
+    _MEAN = "try_divide(total, readings) AS mean"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, f"{folder}/monthly_means", self.SCHEMA, "substr(month, 1, 4)")
@@ -166,14 +167,11 @@ class MonthlyMeanStore:
 
     def _fold(self, load: str, totals: DataFrame, years: Collection[str] | None = None) -> None:
         def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            both = stored.unionByName(arrived, allowMissingColumns=True)
-            merged = both.groupBy(*self.KEY).agg(
-                F.expr("sum(readings) AS readings"),
-                F.expr("sum(total) AS total"),
-                F.expr("if(bool_or(load IS NULL), NULL, max(load)) AS load"),
-                F.expr("count(*) = 1 AND coalesce(bool_or(is_new), true) AS is_new"),
+            both = arrived.withColumn("arrived", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+            action = "CASE WHEN count(arrived) = 0 THEN 'kept' WHEN count(*) = 1 THEN 'inserted' ELSE 'updated' END"
+            return both.groupBy(*self.KEY).agg(
+                F.expr("sum(readings) AS readings"), F.expr("sum(total) AS total"), F.expr(f"{action} AS action")
             )
-            return merged.fillna({"load": load})
 
         self.table.merge(load, totals, add, years)
 
@@ -183,8 +181,8 @@ class MonthlyMeanStore:
 
     def apply_by_quarter(self, reports: DataFrame) -> None:
         """Apply reports in loads like ``2022-Q1``, by their time of arrival, skipping those already applied."""
-        quarter = "format_string('%04d-Q%d', year(received_at), quarter(received_at)) AS load"
-        totals = self._totals(reports.withColumn("received_at", F.trunc("received_at", "QUARTER")), "received_at")
+        quarter = "format_string('%04d-Q%d', year(start), quarter(start)) AS load"
+        totals = self._totals(reports.selectExpr("*", "trunc(date(received_at), 'QUARTER') AS start"), "start")
         totals = totals.selectExpr(*self.KEY, "readings", "total", quarter)
         # The reports are scanned once; each load then reads its own partition of the totals.
         staged = write_results(totals, new_folder(reports.sparkSession, "loads"), ["load"])
@@ -194,18 +192,9 @@ class MonthlyMeanStore:
 
     def means(self) -> DataFrame:
         """The current ``readings`` and ``mean`` of every location and month."""
-        return self.table.read().selectExpr(*self.KEY, "readings", "total / nullif(readings, 0) AS mean")
+        return self.table.read().selectExpr(*self.KEY, "readings", self._MEAN)
 
     def changes(self) -> DataFrame:
         """For every load, the months that it ``inserted`` or ``updated``, with their figures after it."""
-        return (
-            self.table.history()
-            .where("load = written_by")
-            .selectExpr(
-                "load",
-                *self.KEY,
-                "if(is_new, 'inserted', 'updated') AS action",
-                "readings",
-                "total / nullif(readings, 0) AS mean",
-            )
-        )
+        changed = self.table.history().where("action != 'kept'")
+        return changed.selectExpr("written_by AS load", *self.KEY, "action", "readings", self._MEAN)

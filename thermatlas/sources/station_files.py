@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.functions.clock import is_valid_time
@@ -12,6 +12,9 @@ from thermatlas.schema import COLUMNS
 from thermatlas.skew import broadcast_if_small, leaves_cores_idle, over_all_cores
 from thermatlas.workspace import checkpoint
 
+# A file up to this size is read as one value, which numbers its lines in a single pass.
+WHOLE_FILE_BYTES = 32 << 20
+
 FILE_PLACE = ("file_id", "line_no", "file_path")
 
 IS_BAD = "kind IN ('malformed', 'bad_date')"
@@ -19,31 +22,41 @@ IS_REPORT = "kind = 'report'"
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all ``*.csv`` files below a folder: ``file_id, file_path, line_no, line``.
+    """The lines of all ``*.csv`` files below a folder: ``file_id, file_path, delivered_at, line_no, line``.
 
-    Large files are read in parallel splits. A first pass counts each split's lines, which tells every
-    split the number of its first line. ``file_id`` is a hash of the path, and ``delivered_at`` is the
-    file's modification time.
+    ``file_id`` is a hash of the path, and ``delivered_at`` is the file's modification time.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = text.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_path",
-        "_metadata.file_modification_time AS delivered_at",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS row",
-        "make_valid_utf8(value) AS line",
-    )
-    splits = lines.groupBy("file_id", "split").agg(F.max("row").alias("last_row"), F.count("*").alias("rows"))
-    last_line = F.sum("rows").over(Window.partitionBy("file_id").orderBy("split"))
-    shifts = checkpoint(splits.select("file_id", "split", (last_line - F.col("last_row")).alias("shift")))
-    return lines.join(broadcast_if_small(shifts), ["file_id", "split"]).selectExpr(
-        "file_id",
-        "file_path",
-        "row + shift AS line_no",
-        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
-        "delivered_at",
+
+    def read(size_test: str, **options) -> DataFrame:
+        text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True, **options)
+        return text.where(f"_metadata.file_size {size_test} {WHOLE_FILE_BYTES}").selectExpr(
+            "xxhash64(_metadata.file_path) AS file_id",
+            "_metadata.file_path",
+            "_metadata.file_modification_time AS delivered_at",
+            "_metadata.file_block_start AS split",
+            "make_valid_utf8(value) AS text",
+        )
+
+    without_last = "if(endswith(text, '{}'), left(text, length(text) - 1), text)"
+    unterminated, line = without_last.format(r"\n"), without_last.format(r"\r")
+    file = ["file_id", "file_path", "delivered_at"]
+    ordinary = (
+        read("<=", wholetext=True)
+        .selectExpr(*file, rf"posexplode(split({unterminated}, '\n')) AS (place, text)")
+        .selectExpr(*file, "place + 1L AS line_no", "text")
     )
+    large = _number_across_splits(read(">", lineSep="\n")).select(ordinary.columns)
+    return ordinary.union(large).selectExpr(*file, "line_no", f"{line} AS line")
+
+
+def _number_across_splits(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to the lines of files that several tasks read, without bringing a file together."""
+    # The lines are stored first, because a second scan could be split differently.
+    lines = checkpoint(lines.withColumn("row", F.monotonically_increasing_id()))
+    splits = lines.groupBy("file_id", "split").agg(F.expr("max(row) AS last_row"), F.expr("count(*) AS lines"))
+    shift = "sum(lines) OVER (PARTITION BY file_id ORDER BY split) - last_row AS shift"
+    shifts = broadcast_if_small(checkpoint(splits.selectExpr("file_id", "split", shift)))
+    return lines.join(shifts, ["file_id", "split"]).selectExpr("*", "row + shift AS line_no")
 
 
 def as_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
