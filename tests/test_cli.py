@@ -1,10 +1,15 @@
 from tests import brute_force
 from tests.support import assert_same_rows, report, station_file
 from thermatlas.cli import main
+from thermatlas.operators.heatmap import heatmap_layer
+from thermatlas.operators.means import field_values, monthly_means
+from thermatlas.operators.reports import of_known_stations
 from thermatlas.plans.warehouse import ReportStore
-from thermatlas.schema import WIND_SPEED
+from thermatlas.queries.inputs import read_reports
+from thermatlas.schema import TEMPERATURE, WIND_SPEED
 from thermatlas.sources.results import read_results
 from thermatlas.streaming.archives import ArchiveIngestion, ResultRefresh
+from thermatlas.streaming.reports import MonthlyMeans
 
 
 def test_from_index_pages_to_images_and_streams(spark, awkward_dir, tmp_path):
@@ -44,3 +49,18 @@ def test_jobs_over_loose_station_files(spark, tmp_path):
 def test_a_query_by_name(spark, awkward_dir, tmp_path):
     main(["query", "month_bucket", "--data", awkward_dir, "--output", str(tmp_path)])
     assert read_results(spark, f"{tmp_path}/month_bucket").count() == len(brute_force.reports(awkward_dir))
+
+
+def test_packed_observations_give_the_same_heatmap_as_the_table(spark, awkward_dir, tmp_path):
+    downloads = ["--downloads", f"{tmp_path}/zips"]
+    main(["pack", "--data", awkward_dir, *downloads])
+    main(["analyze", *downloads, "--output", str(tmp_path)])
+    monthly = monthly_means(of_known_stations(read_reports(spark, awkward_dir)), [TEMPERATURE])
+    expected = heatmap_layer(field_values(monthly, [TEMPERATURE]))
+    assert_same_rows(read_results(spark, f"{tmp_path}/heatmap").drop("months"), expected)
+
+
+def test_following_the_report_feed(spark, awkward_dir, tmp_path):
+    main(["follow", "monthly-means", "--data", awkward_dir, "--output", str(tmp_path), "--once"])
+    months = MonthlyMeans(spark, str(tmp_path)).result().collect()
+    assert sum(month.reports for month in months) == len(brute_force.reports(awkward_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermatlas.operators.links import SAMPLE_SIZE
 from thermatlas.operators.rendering import render_heatmaps
-from thermatlas.plans import acquisition, analysis, warehouse
+from thermatlas.plans import acquisition, analysis, publishing, warehouse
 from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.schema import match_measures
@@ -15,10 +15,20 @@ from thermatlas.session import get_spark
 from thermatlas.sources.archives import watch_archives
 from thermatlas.sources.results import current_run, read_results, write_results
 from thermatlas.sources.servers import DEFAULT_LISTING, HttpServer, Server
+from thermatlas.sources.tables import read_table, stream_table
 from thermatlas.sources.tuple_text import write_tuple_text
 from thermatlas.streaming.archives import REFRESH_INTERVAL, ArchiveIngestion, ResultRefresh
 from thermatlas.streaming.job import StreamJob
-
+from thermatlas.streaming.outages import StationOutages
+from thermatlas.streaming.reports import DailySummaries, DistinctReports, LatestConditions, MonthlyMeans
+
+_REPORT_STREAMS = {
+    "monthly-means": MonthlyMeans,
+    "daily-summaries": DailySummaries,
+    "latest-conditions": LatestConditions,
+    "distinct-reports": DistinctReports,
+    "outages": StationOutages,
+}
 _OPTIONS = {
     "--years": {"type": int, "nargs": "+", "required": True, "help": "the years to fetch"},
     "--listing": {"nargs": "+", "default": [DEFAULT_LISTING], "help": "index page addresses with {year} in them"},
@@ -36,9 +46,10 @@ _OPTIONS = {
     "--tuples": {"action": "store_true", "help": "also save the monthly series as one tuple of text per line"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--delivery": {"required": True, "help": "a name for these files; a name is merged only once"},
-    "--every": {"default": REFRESH_INTERVAL, "help": "how often to look for new archives"},
-    "--once": {"action": "store_true", "help": "stop when the archives present are done"},
+    "--every": {"default": REFRESH_INTERVAL, "help": "how often to look for new input"},
+    "--once": {"action": "store_true", "help": "stop when the input present is used up"},
     "--data": {"required": True, "help": "the folder of input tables"},
+    "table": {"choices": list(_REPORT_STREAMS), "help": "the table to maintain"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 _SERVER = ("--years", "--listing", "--recorded", "--concurrency")
@@ -48,7 +59,7 @@ def _server(spark: SparkSession, args: argparse.Namespace) -> Server:
     return recorded_server(spark, args.recorded) if args.recorded else HttpServer(spark, args.listing, args.concurrency)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace, layer: DataFrame) -> None:
+def _save_extras(spark: SparkSession, args: argparse.Namespace, layer: DataFrame) -> None:
     if args.tuples:
         series = read_results(spark, f"{args.output}/monthly_series")
         write_tuple_text(series, match_measures(args.fields), f"{args.output}/monthly_tuples")
@@ -57,8 +68,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace, layer: DataFrame) ->
         print("Images are in", current_run(spark, f"{args.output}/plots"))
 
 
-def _follow(job: StreamJob, args: argparse.Namespace) -> None:
-    job.start(watch_archives(job.spark, args.downloads), None if args.once else args.every).awaitTermination()
+def _stream(job: StreamJob, feed: DataFrame, args: argparse.Namespace) -> None:
+    job.start(feed, None if args.once else args.every).awaitTermination()
 
 
 def acquire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,14 +80,14 @@ def acquire(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the current archives into location series, monthly series and heatmaps."""
-    _publish(spark, args, analysis.analyze(spark, args.downloads, args.output, args.fields))
+    _save_extras(spark, args, analysis.analyze(spark, args.downloads, args.output, args.fields))
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mirror every station file of the years and analyse them, as one restartable job."""
     server = _server(spark, args)
     layer = analysis.listings_to_heatmap(spark, server, args.downloads, args.output, args.years, args.fields)
-    _publish(spark, args, layer)
+    _save_extras(spark, args, layer)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,7 +98,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the heatmaps from the monthly series saved in the output folder."""
-    _publish(spark, args, analysis.heatmap_from_saved_series(spark, args.output, args.fields))
+    _save_extras(spark, args, analysis.heatmap_from_saved_series(spark, args.output, args.fields))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,12 +113,22 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest each archive that appears in the download folder, exactly once."""
-    _follow(ArchiveIngestion(spark, args.output), args)
+    _stream(ArchiveIngestion(spark, args.output), watch_archives(spark, args.downloads), args)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep monthly means and heatmap values current while new archive versions appear."""
-    _follow(ResultRefresh(spark, args.output), args)
+    _stream(ResultRefresh(spark, args.output), watch_archives(spark, args.downloads), args)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Maintain a table from the live feed of files that are added to the observations."""
+    _stream(_REPORT_STREAMS[args.table](spark, args.output), stream_table(spark, args.data, "observations"), args)
+
+
+def pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the stored observations as zipped station files, which the analysis can read."""
+    publishing.pack_station_archives(read_table(spark, args.data, "observations"), args.downloads)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,6 +146,8 @@ _COMMANDS = {
     merge: ("--files", "--output", "--delivery"),
     watch: ("--downloads", "--output", "--every", "--once"),
     refresh: ("--downloads", "--output", "--every", "--once"),
+    follow: ("table", "--data", "--output", "--every", "--once"),
+    pack: ("--data", "--downloads"),
     query: ("name", "--data", "--output"),
 }
 

@@ -1,7 +1,7 @@
 """Heatmap images. Spark reduces land and points to pixels, so a painting task sees at most one canvas."""
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +59,13 @@ def land_raster(outlines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return entering.cumsum(axis=1) > 0, is_coast > 0
 
 
-def _paint(pixels: pa.Table, land: np.ndarray, coast: np.ndarray, folder: str) -> pa.Table:
-    layer = pixels.slice(0, 1).to_pylist()[0]
-    image = f"{layer['year']}_{layer['field']}_heatmap.png"
+def _paint(pixels: pd.DataFrame, land: np.ndarray, coast: np.ndarray, folder: str) -> pd.DataFrame:
+    layer = pixels.iloc[0]
+    image = f"{layer.year}_{layer.field}_heatmap.png"
     points = [pixels[name].to_numpy() for name in ("row", "col", "norm")]
-    size = save_heatmap(f"{folder}/{image}", layer["title"], (layer["vmin"], layer["vmax"]), land, coast, *points)
-    summary = pixels.slice(0, 1).select([*LAYER, "title", "vmin", "vmax"])
-    for name, value in {"locations": pixels["locations"].to_numpy().sum(), "image": image, "size": size}.items():
-        summary = summary.append_column(name, pa.array([value]))
-    return summary
+    size = save_heatmap(f"{folder}/{image}", layer.title, (layer.vmin, layer.vmax), land, coast, *points)
+    summary = pixels.head(1)[[*LAYER, "title", "vmin", "vmax"]]
+    return summary.assign(locations=pixels["locations"].sum(), image=image, size=size)
 
 
 def render_heatmaps(layer: DataFrame, outlines: DataFrame, folder: str) -> DataFrame:
@@ -84,4 +82,4 @@ def render_heatmaps(layer: DataFrame, outlines: DataFrame, folder: str) -> DataF
     land, coast = land_raster(outlines)
     canvases = over_all_cores(pixels, *LAYER).groupBy(*LAYER)
     with new_run(layer.sparkSession, folder) as run:
-        return checkpoint(canvases.applyInArrow(lambda group: _paint(group, land, coast, run), _IMAGES))
+        return checkpoint(canvases.applyInPandas(lambda group: _paint(group, land, coast, run), _IMAGES))
