@@ -39,6 +39,11 @@ def sql_views(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(folder: str | Path, statement: str) -> list[tuple]:
+    with sql_views(folder) as database:
+        return database.execute(statement).fetchall()
+
+
 def report(date: str | datetime | None, temperature=None, station="A", lat="40.0", lon="-75.0", **cells) -> dict:
     """One observation row. Cells that are not named stay empty."""
     return {

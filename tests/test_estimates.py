@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, frame, report, sql_views
+from tests.support import add_file, assert_same_rows, frame, report, sql_rows
 from thermatlas.operators import coverage, estimates, homogenization
 from thermatlas.operators.means import yearly_temperatures
 from thermatlas.operators.reports import to_reports
@@ -83,7 +83,7 @@ def test_clipping_goes_on_until_nothing_is_removed(spark, tmp_path, max_bins):
     }
     rows = [report("2022-01-01T00:00:00", value, lat=lat) for lat, values in samples.items() for value in values]
     add_file(tmp_path, "observations", rows)
-    expected = sql_views(tmp_path).execute(sql_statements()["clipped_monthly_means"]).fetchall()
+    expected = sql_rows(tmp_path, sql_statements()["clipped_monthly_means"])
     assert max(row[5] for row in expected) >= 5
     assert_same_rows(estimates.clipped_monthly_means(read_reports(spark, str(tmp_path)), max_bins=max_bins), expected)
 

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import add_file, assert_same_rows, report, sql_views
+from tests.support import add_file, assert_same_rows, report, sql_rows
 from thermatlas.operators.heatmap import mappable
 from thermatlas.operators.neighbours import neighbour_departures
 from thermatlas.operators.proximity import nearest_neighbours
@@ -46,7 +46,7 @@ def crowded_dir(spark, tmp_path_factory) -> str:
 
 
 def all_pairs_result(folder: str, name: str) -> list[tuple]:
-    return sql_views(folder).execute(sql_statements()[name]).fetchall()
+    return sql_rows(folder, sql_statements()[name])
 
 
 def locations(spark, folder: str):
@@ -76,5 +76,5 @@ def test_neighbour_medians_are_exact(spark, crowded_dir, monkeypatch, sparse_mea
 @pytest.mark.parametrize("link_km", [5, 0.3])
 def test_sites_are_exact(spark, crowded_dir, link_km):
     statement = sql_statements()["merge_nearby_locations"].replace("km <= 5", f"km <= {link_km}")
-    expected = sql_views(crowded_dir).execute(statement).fetchall()
+    expected = sql_rows(crowded_dir, statement)
     assert_same_rows(merge_nearby_locations(locations(spark, crowded_dir), link_km), expected)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, report, rows_of, sql_views, station_file, table_rows, zip_bytes
+from tests.support import add_file, assert_same_rows, report, rows_of, sql_rows, station_file, table_rows, zip_bytes
 from thermatlas.plans.acquisition import acquire
 from thermatlas.queries import streams as queries
 from thermatlas.queries.inputs import recorded_server
@@ -55,7 +55,7 @@ def test_batches_and_restarts_do_not_change_the_result(run_with_stops, awkward_d
     december = [row for row in rows[::2] if (row["DATE"] or "").startswith("2022-12")]
     others = [row for row in rows[::2] if not (row["DATE"] or "").startswith("2022-12")]
     job = run_with_stops(job_class, "observations", [rows[1::2], others, december], last_table)
-    expected = sql_views(awkward_dir).execute(sql_statements()[statement]).fetchall()
+    expected = sql_rows(awkward_dir, sql_statements()[statement])
     assert_same_rows(job.result(), expected)
     if job_class is DailySummaries:
         assert job.late_reports.read().count() == sum(row[-1] for row in expected) > 0

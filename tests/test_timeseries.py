@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import add_file, assert_same_rows, report, sql_views
+from tests.support import add_file, assert_same_rows, report, sql_rows
 from thermatlas.operators import timeseries
 from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.statements import sql_statements
@@ -41,6 +41,6 @@ def busy_dir(spark, tmp_path_factory) -> str:
 )
 def test_stretches_give_the_result_of_whole_station_windows(spark, busy_dir, monkeypatch, name, stretch):
     monkeypatch.setattr(timeseries, "STRETCH_SECONDS", stretch)
-    expected = sql_views(busy_dir).execute(sql_statements()[name]).fetchall()
+    expected = sql_rows(busy_dir, sql_statements()[name])
     assert expected
     assert_same_rows(all_queries()[name](spark, busy_dir), expected)

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, report, rows_of, sql_views, station_file, table_rows
+from tests.support import assert_same_rows, frame, report, rows_of, sql_rows, station_file, table_rows
 from thermatlas.plans import warehouse
 from thermatlas.queries.inputs import read_reports
 from thermatlas.queries.statements import sql_statements
@@ -41,7 +41,7 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark,
     assert_same_rows(store.table.read(), before)
 
     store.merge(lines, "monday")
-    expected = sql_views(awkward_dir).execute(sql_statements()["upsert_delivered_reports"]).fetchall()
+    expected = sql_rows(awkward_dir, sql_statements()["upsert_delivered_reports"])
     assert_same_rows(store.changes("monday"), expected)
     merged = rows_of(store.table.read().select(*COLUMNS))
     store.merge(lines, "tuesday")
@@ -61,11 +61,11 @@ def test_the_newest_file_of_a_folder_replaces_a_report_whole(spark, tmp_path):
 
 
 def test_quarterly_loads_resume_and_are_applied_once(spark, awkward_dir, tmp_path):
-    reports, database, statements = read_reports(spark, awkward_dir), sql_views(awkward_dir), sql_statements()
+    reports, statements = read_reports(spark, awkward_dir), sql_statements()
     store = warehouse.MonthlyMeanStore(spark, str(tmp_path))
     store.apply("2022-Q1", reports.where("received_at < '2022-04-01'"))
     store.apply_by_quarter(reports)
     store.apply_by_quarter(reports)
-    assert_same_rows(store.changes(), database.execute(statements["incremental_monthly_means"]).fetchall())
+    assert_same_rows(store.changes(), sql_rows(awkward_dir, statements["incremental_monthly_means"]))
     whole = f"SELECT lat, lon, month, readings, mean FROM ({statements['stream_monthly_means']})"
-    assert_same_rows(store.means(), database.execute(whole).fetchall())
+    assert_same_rows(store.means(), sql_rows(awkward_dir, whole))
