@@ -11,8 +11,9 @@ n-gram. Blocks of documents fetch the entries that they need, and evaluate the r
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
 from thermatlas.llm.tables import partition_count, read_partitioned, write_partitioned
-from thermatlas.llm.word_blocks import pack, store_word_blocks, unpack, words_in
+from thermatlas.llm.word_blocks import one_list, pack, store_word_blocks, unpack, words_in
 from thermatlas.workspace import new_folder
 
 # Katz leaves counts above this one undiscounted.
@@ -30,7 +31,11 @@ DISCOUNT_LIMIT = 5
 # Here they give up this much of one occurrence, so that no context makes an unseen word impossible.
 RESERVE = 0.01
 
-_SCHEMAS = {"counts": "shard bigint, key bigint, value bigint", "backoffs": "shard bigint, key bigint, value double"}
+# A table has one row per shard, with the shard's keys in order and their values.
+_SCHEMAS = {
+    "counts": "shard bigint, keys array<bigint>, values array<bigint>",
+    "backoffs": "shard bigint, keys array<bigint>, values array<double>",
+}
 _SUMMANDS = "shard bigint, keys binary, values array<binary>"
 _REQUESTS = "shard bigint, keys binary, asker bigint, order bigint"
 _ANSWERS = "asker bigint, name string, order bigint, shard bigint, values binary"
@@ -109,9 +114,10 @@ def fit(corpus: DataFrame, order: int = 2, folder: str | None = None) -> KatzMod
     shards = partition_count(spark, tokens * order, _SHARD_TOKENS)
 
     counts = write_partitioned(_count(corpus, order, shards), f"{folder}/counts", "shard", shards)
-    classes = counts.groupBy(F.col("key") % (1 << _ORDER_BITS), F.least("value", F.lit(DISCOUNT_LIMIT + 2))).count()
+    entries = counts.select(F.inline(F.arrays_zip("keys", "values")))
+    classes = entries.groupBy(F.col("keys") % (1 << _ORDER_BITS), F.least("values", F.lit(DISCOUNT_LIMIT + 2)))
     frequencies = [{} for _ in range(order)]
-    for length, count, ngrams in classes.collect():
+    for length, count, ngrams in classes.count().collect():
         frequencies[length - 1][count] = ngrams
     losses = [good_turing_losses(of_order) for of_order in frequencies]
     freed = sum(words * losses[0][min(count, DISCOUNT_LIMIT + 1)] for count, words in sorted(frequencies[0].items()))
@@ -156,8 +162,9 @@ class _Tokens:
         words = words_in(blocks, row)
         self.lengths = words.lengths + 1
         self.starts = offsets_of(self.lengths)[:-1]
-        self.hashes = np.insert(hash_strings(words.distinct)[words.codes], np.cumsum(words.lengths), _END)
         self.training = ~np.repeat(blocks["marks"][row].values.to_numpy(zero_copy_only=False), self.lengths)
+        self._hashes = np.append(hash_strings(words.distinct), [_END, _START])
+        self._codes = np.append(np.insert(words.codes, np.cumsum(words.lengths), -2), -1)
 
     def before(self, values: np.ndarray, at_start: float) -> np.ndarray:
         """For each token, the value of the token before it in its document."""
@@ -165,19 +172,24 @@ class _Tokens:
         shifted[self.starts] = at_start
         return shifted
 
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 up, the key of the n-gram that ends at each token, and last that of n start markers."""
-        words = hashes = np.append(self.hashes, _START)
+    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
+        """For n from 1 up, ``keys`` and ``picks``. ``keys[picks]`` names the n-gram that ends at each token.
+
+        One more pick follows at the end, for the n-gram of start markers alone.
+        """
+        hashes, picks = self._hashes, self._codes
         for length in range(1, order + 1):
             if length > 1:
-                hashes = chain_hashes(np.append(self.before(hashes[:-1], hashes[-1]), hashes[-1]), words)
-            yield (hashes >> np.uint64(_ORDER_BITS + 1)).view(np.int64) << _ORDER_BITS | length
+                contexts = np.append(self.before(hashes[picks][:-1], hashes[-1]), hashes[-1])
+                hashes, picks = chain_hashes(contexts, self._hashes[self._codes]), slice(None)
+            yield (hashes >> np.uint64(_ORDER_BITS + 1)).view(np.int64) << _ORDER_BITS | length, picks
 
 
 class _Step(NamedTuple):
-    """One level of the recursion, for every token of a block."""
+    """One level of the recursion for every token of a block, whose n-grams are ``keys[places]``."""
 
-    context: np.ndarray | None
+    keys: np.ndarray
+    places: np.ndarray
     counts: np.ndarray
     loss: np.ndarray
     seen: np.ndarray
@@ -190,63 +202,66 @@ def _steps(tokens: _Tokens, answers: pa.Table, summary: Summary) -> Iterator[_St
     for answer in answers.sort_by("shard").to_pylist():
         fetched.setdefault((answer["name"], answer["order"]), []).append(answer["values"])
 
-    context, context_counts, backoff = None, max(summary.tokens, 1), 1.0
-    for length, keys in enumerate(tokens.ngrams(summary.order), 1):
-        places = np.unique(keys, return_inverse=True)[1]
+    context_counts, backoff = max(summary.tokens, 1), 1.0
+    for length, (keys, picks) in enumerate(tokens.ngrams(summary.order), 1):
+        keys, places = np.unique(keys, return_inverse=True)
+        places = places.astype(np.int32)[picks]
         counts = _joined(fetched["counts", length], np.int64)[places[:-1]]
         loss = np.take(summary.losses[length - 1], counts, mode="clip") / context_counts
-        yield _Step(context, counts, loss, counts / context_counts - loss, backoff)
+        yield _Step(keys, places, counts, loss, counts / context_counts - loss, backoff)
 
         if length < summary.order:
-            context = tokens.before(keys[:-1], keys[-1])
             context_counts = np.maximum(tokens.before(counts, summary.documents), 1)
         if ("backoffs", length) in fetched:
-            weights = _joined(fetched["backoffs", length], np.float64)[places]
-            backoff = tokens.before(weights[:-1], weights[-1])
+            backoff = _joined(fetched["backoffs", length], np.float64)[tokens.before(places[:-1], places[-1])]
 
 
 def _count(corpus: DataFrame, order: int, shards: int) -> DataFrame:
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in (_Tokens(batch, row) for batch in batches for row in range(len(batch))):
-            for keys in tokens.ngrams(order):
-                distinct, counts = np.unique(keys[:-1][tokens.training], return_counts=True)
+            for keys, picks in tokens.ngrams(order):
+                distinct, counts = np.unique(keys[picks][:-1][tokens.training], return_counts=True)
                 yield _parcels(distinct, [counts.astype(np.float64)], shards)
 
-    totals = _sum_by_key(corpus.mapInArrow(count_in_blocks, _SUMMANDS), ["count"], shards)
-    return totals.selectExpr("shard", "key", "bigint(count) AS value")
+    summands = corpus.mapInArrow(count_in_blocks, _SUMMANDS)
+    return _sum_by_key(summands, shards, lambda counts: counts.astype(np.int64), _SCHEMAS["counts"])
 
 
 def _backoffs(corpus: DataFrame, counts: DataFrame, summary: Summary) -> DataFrame:
     """Each context's freed probability, divided by what the shorter context leaves for the same unseen words."""
 
     def sum_in_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, shorter = _Tokens(block, 0), None
+        tokens = _Tokens(block, 0)
         parcels = [_parcels(np.empty(0, np.int64), [], summary.shards)]
-        for step in _steps(tokens, answers, summary):
-            if shorter is not None:
-                contexts, places = np.unique(step.context[tokens.training], return_inverse=True)
-                # Each of an n-gram's c occurrences adds one c-th, so the corpus as a whole adds the n-gram once.
-                occurrences = step.counts[tokens.training]
-                sums = [np.bincount(places, share[tokens.training] / occurrences) for share in (step.loss, shorter)]
-                parcels.append(_parcels(contexts, sums, summary.shards))
-            shorter = step.seen
+        for shorter, step in pairwise(_steps(tokens, answers, summary)):
+            contexts = tokens.before(shorter.places[:-1], shorter.places[-1])
+            # Each of an n-gram's c occurrences adds one c-th, so the corpus as a whole adds the n-gram once.
+            part = tokens.training / np.maximum(step.counts, 1)
+            freed, covered = (np.bincount(contexts, share * part) for share in (step.loss, shorter.seen))
+            used = np.flatnonzero(freed)
+            parcels.append(_parcels(shorter.keys[used], [freed[used], covered[used]], summary.shards))
         return pa.Table.from_batches(parcels)
 
+    def weight(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
+        return freed / np.maximum(1 - covered, np.finfo(float).eps)
+
     answers = _look_up(corpus, counts, "counts", summary.order, summary.shards)
     summands = corpus.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(sum_in_block, _SUMMANDS)
-    totals = _sum_by_key(summands, ["freed", "covered"], summary.shards)
-    return totals.selectExpr("shard", "key", f"freed / greatest(1 - covered, {np.finfo(float).eps}) AS value")
+    return _sum_by_key(summands, summary.shards, weight, _SCHEMAS["backoffs"])
 
 
-def _sum_by_key(summands: DataFrame, names: Sequence[str], shards: int) -> DataFrame:
+def _sum_by_key(summands: DataFrame, shards: int, finish: Callable[..., np.ndarray], schema: str) -> DataFrame:
+    """A table whose values are ``finish`` of each key's sums."""
+
     def add_up(parcels: pa.Table) -> pa.Table:
         keys = np.concatenate([_unpack_keys(packed) for packed in parcels["keys"].to_pylist()])
-        keys, places = np.unique(keys, return_inverse=True)
-        columns = zip(*parcels["values"].to_pylist())
-        sums = {name: np.bincount(places, _joined(packed, np.float64)) for name, packed in zip(names, columns)}
-        return pa.table({"shard": pa.repeat(parcels["shard"][0], len(keys)), "key": keys, **sums})
+        by_key = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(run_starts(keys[by_key]))
+        columns = (_joined(packs, np.float64)[by_key] for packs in zip(*parcels["values"].to_pylist()))
+        values = finish(*(np.add.reduceat(column, starts) for column in columns))
+        row = {"keys": one_list(keys[by_key[starts]]), "values": one_list(values)}
+        return pa.table({"shard": parcels["shard"][:1], **row})
 
-    schema = ", ".join(["shard bigint, key bigint", *(f"{name} double" for name in names)])
     return summands.repartition(shards, "shard").groupBy("shard").applyInArrow(add_up, schema)
 
 
@@ -257,16 +272,14 @@ def _look_up(corpus: DataFrame, table: DataFrame, name: str, order: int, shards:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-            for length, keys in enumerate(_Tokens(batch, row).ngrams(order), 1):
+            for length, (keys, _) in enumerate(_Tokens(batch, row).ngrams(order), 1):
                 keys.sort()
                 parcels = _parcels(keys[run_starts(keys)], [], shards).drop_columns("values")
                 parcels = parcels.append_column("asker", pa.repeat(batch["block"][row], len(parcels)))
                 yield parcels.append_column("order", pa.repeat(length, len(parcels)))
 
     def answer(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        keys, values = stored["key"].to_numpy(), stored["value"].to_numpy()
-        by_key = np.argsort(keys, kind="stable")
-        keys, values = keys[by_key], values[by_key]
+        keys, values = (stored[column].combine_chunks().flatten().to_numpy() for column in ("keys", "values"))
         found = [pack(values_at(keys, values, _unpack_keys(packed), missing)) for packed in asked["keys"].to_pylist()]
         address = {"asker": asked["asker"], "name": pa.repeat(name, len(asked)), "order": asked["order"]}
         return pa.table(address | {"shard": asked["shard"], "values": pa.array(found, pa.binary())})
