@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 
-# Byte translations for ``split_words``: none, and A-Z to a-z.
+# Byte translations for ``split_words``: none, A-Z to a-z, and that with spaces for ASCII punctuation and controls.
 SAME_CASE = bytes(range(256))
 LOWER_CASE = SAME_CASE.lower()
+NO_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE)
 
 # What a row counts for beside its text, so that a run of empty texts also fills a block.
 _ROW_BYTES = 32

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.llm.batches import LOWER_CASE, lists_of, numbered_blocks, split_words
+from thermatlas.llm.batches import NO_PUNCTUATION, lists_of, numbered_blocks, split_words
 from thermatlas.llm.documents import row_key, texts_for_python, unused_name, whole_text
 from thermatlas.llm.postings import Segment
 from thermatlas.llm.tables import write_table
@@ -26,7 +26,6 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A larger benchmark is searched in batches of whole items with about this many windows.
 BATCH_WINDOWS = 100_000
 
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE)
 _INDEX = (
     "segment bigint, term string, occurrences bigint, positions array<int>, "
     "documents array<struct<doc_id: bigint, digest: bigint, n_words: bigint>>"
@@ -43,7 +42,7 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment, block in numbered_blocks(batches, segment_bytes):
-            words = split_words(block["text"], _WORD_BYTES)
+            words = split_words(block["text"], NO_PUNCTUATION)
             occurrences = np.bincount(words.codes, minlength=len(words.distinct))
             by_term = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes))).astype(np.int32)
             positions = np.concatenate([np.cumsum(words.lengths, dtype=np.int32), by_term])

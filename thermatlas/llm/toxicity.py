@@ -5,10 +5,9 @@ is paired with counterfactual sentences that name another group, or none. The sq
 each pair is added to the loss (counterfactual logit pairing, Garg et al., 2019).
 """
 
-import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermatlas.llm.batches import NO_PUNCTUATION, Words, lists_of, split_words
 from thermatlas.llm.boosting import sigmoid
 from thermatlas.llm.documents import labelled_sample, texts_for_python, whole_text
 from thermatlas.session import prefer_small_arrow_batches
@@ -33,24 +33,41 @@ IDENTITY_TERMS = (
     ("women", "men", "girls", "boys", "gays", "lesbians"),
     ("disabled", "blind", "deaf", "autistic", "elderly", "young"),
 )
-STEM_LENGTHS = (4, 5)
+# What a group's name is also swapped for, so that groups cannot become suspect all together.
+NO_GROUP = "some"
+STEM_LENGTHS = range(4, 9)
 
-_WORD = re.compile(r"\w+")
-_SENTENCE = re.compile(r"[^.!?\n]+")
-_SPARSE = pa.map_(pa.int32(), pa.float64())
+_SENTENCE = r"[^.!?\n]+"
+_OTHER_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]"
+# In choosing features, one text counts for at most this many uses of a feature.
+_USES_PER_TEXT = 4
+_PAIRS_PER_STEP = 2000
 
 
 class ToxicityModel(NamedTuple):
-    """logit = bias + length_weight * ln(1 + words) + the weights of the features that a text has."""
+    """logit = bias + the sum of each feature's weight times its rate in the text. A stem ends in ``*``."""
 
     bias: float
-    length_weight: float
     weights: dict[str, float]
 
-    def logit(self, text: str) -> float:
-        words = _words(text)
-        evidence = math.fsum(self.weights[feature] for feature in self.weights.keys() & _features(words))
-        return self.bias + self.length_weight * math.log1p(len(words)) + evidence
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each non-null text is toxic."""
+        rates = _rates(texts, pa.array(self.weights.keys(), pa.large_string()))
+        return sigmoid(self.bias + rates.times(np.fromiter(self.weights.values(), float), len(texts)))
+
+
+class _Sparse(NamedTuple):
+    """The non-zero entries of a matrix."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray, height: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], height)
+
+    def transposed(self) -> "_Sparse":
+        return _Sparse(self.columns, self.rows, self.values)
 
 
 def fit_toxicity(
@@ -58,7 +75,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_features: int = 2_000,
-    pairing: float = 20.0,
+    pairing: float = 5.0,
     sparsity: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -69,40 +86,25 @@ def fit_toxicity(
     labels count. Without any, every text scores below 0.5.
     """
     prefer_small_arrow_batches(docs.sparkSession)
-    examples = labelled_sample(docs, labels, "toxic", whole_text(), max_rows).select("example", "label").distinct()
-    with cached(examples) as sample:
-        scales = _telling_features(sample, max_features)
-        columns = {feature: column for column, feature in enumerate(scales, 2)}
-
-        def vector(words: Iterable[str]) -> dict[int, float]:
-            return {columns[feature]: scales[feature] for feature in sorted(scales.keys() & _features(words))}
+    drawn = labelled_sample(docs, labels, "toxic", whole_text(), max_rows)
+    with cached(drawn.selectExpr("example AS text", "label").distinct()) as sample:
+        chosen = _telling_features(sample, max_features)
+        features = chosen["feature"].combine_chunks().cast(pa.large_string())
 
-        @F.arrow_udf("map<int, double>")
+        @F.arrow_udf("array<struct<column: bigint, rate: double>>")
         def vectors(texts: pa.Array) -> pa.Array:
-            rows = ({0: 1.0, 1: math.log1p(len(words))} | vector(words) for words in map(_words, texts.to_pylist()))
-            return pa.array(rows, _SPARSE)
-
-        @F.arrow_udf("array<struct<lost: array<int>, gained: array<int>>>")
-        def changes(texts: pa.Array) -> pa.Array:
-            change = pa.struct({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})
-            pairs = (counterfactual_pairs(text, identity_terms) for text in texts.to_pylist())
-            return pa.array([list({_change(*map(vector, pair)) for pair in found}) for found in pairs], pa.list_(change))
-
-        rows = sample.select(F.xxhash64("example", "label").alias("order"), "label", vectors("example").alias("vector"))
-        rows = rows.toArrow().sort_by("order")
-        # Pairs that change the same features are one term of the penalty, and there are few ways to do that.
-        swaps = sorted(sample.select(F.inline(changes("example"))).groupBy("lost", "gained").count().collect())
-
-    by_column = [0.0, 0.0, *scales.values()]
-    differences = [
-        {column: sign * by_column[column] * math.sqrt(pairing * count) for sign, side in sides for column in side}
-        for lost, gained, count in swaps
-        for sides in [((-1, lost), (1, gained))]
-    ]
-    matrices = (_Sparse(maps, len(by_column)) for maps in (rows["vector"].combine_chunks(), pa.array(differences, _SPARSE)))
-    fitted = _minimise(*matrices, rows["label"].to_numpy(), sparsity).tolist()
-    weights = {feature: fitted[column] * scales[feature] for feature, column in columns.items() if fitted[column]}
-    return ToxicityModel(fitted[0], fitted[1], weights)
+            rows, *entries = _rates(texts, features)
+            lengths = np.bincount(rows, minlength=len(texts))
+            return lists_of(pa.StructArray.from_arrays(entries, ["column", "rate"]), lengths)
+
+        examples = sample.select(F.xxhash64("text", "label").alias("order"), "label", vectors("text").alias("vector"))
+        examples = examples.toArrow().sort_by("order")
+        penalty = _pairing_penalty(sample, features, identity_terms, pairing)
+
+    vector = examples["vector"].combine_chunks()
+    rates = _Sparse(*(part.to_numpy() for part in (pc.list_parent_indices(vector), *vector.flatten().flatten())))
+    bias, weights = _minimise(rates, examples["label"].to_numpy(), penalty, sparsity / chosen["evidence"].to_numpy())
+    return ToxicityModel(bias, {name: weight for name, weight in zip(features.to_pylist(), weights) if weight})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,86 +112,118 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(np.fromiter(map(model.logit, texts.to_pylist()), float)))
+        return pa.array(model.probabilities(texts))
 
     return texts_for_python(docs).select("doc_id", toxicity("text").alias("score"))
 
 
-def counterfactual_pairs(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[set[str], set[str]]]:
-    """The words of each sentence that names a group, beside those with the name swapped for a like one or left out."""
-    for words in map(set, map(_words, _SENTENCE.findall(text))):
+def counterfactual_pairs(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
+    """Each lower-cased sentence that names a group, beside each version with that name swapped."""
+    for sentence in re.findall(_SENTENCE, text.lower()):
+        words = set(re.findall(r"\w+", sentence))
         for group in identity_terms:
-            for term in words.intersection(group):
-                yield from ((words, (words | {other}) - {term}) for other in group)
+            for term in sorted(words.intersection(group)):
+                around = re.split(rf"\b{term}\b", sentence)
+                yield from ((sentence, other.join(around)) for other in (*group, NO_GROUP) if other != term)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "), NO_PUNCTUATION)
 
 
-def _features(words: Iterable[str]) -> set[str]:
-    distinct = set(words)
-    return distinct.union(*({word[:size] + "*" for word in distinct if len(word) >= size} for size in STEM_LENGTHS))
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The words, and their stems of each length; null where a word is too short."""
+    lengths = pc.utf8_length(words).to_numpy()
+    stems = ((size, pc.utf8_replace_slice(words, size, lengths.max(initial=size), "*")) for size in STEM_LENGTHS)
+    return [words, *(pc.if_else(lengths >= size, stem, None) for size, stem in stems)]
 
 
-def _change(before: Mapping[int, float], after: Mapping[int, float]) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    return tuple(sorted(before.keys() - after.keys())), tuple(sorted(after.keys() - before.keys()))
+def _uses(words: Words, features: pa.Array) -> _Sparse:
+    """How often each text has each feature."""
+    owners, found = words.owners(), []
+    for form in _forms(words.distinct):
+        columns = pc.index_in(form, features).fill_null(-1).to_numpy()[words.codes]
+        found.append(owners[columns >= 0] << 32 | columns[columns >= 0])
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    return _Sparse(pairs >> 32, pairs & 0xFFFFFFFF, counts)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> dict[str, float]:
-    """The features most clearly tied to toxic texts, each with a cautious estimate of its log odds ratio.
+def _rates(texts: pa.Array, features: pa.Array) -> _Sparse:
+    """Damped uses per 300 words. Short texts count as a little longer, so that one word is not decisive."""
+    words = _words(texts)
+    rows, columns, counts = _uses(words, features)
+    return _Sparse(rows, columns, np.log1p(300 * counts / (words.lengths[rows] + 100)))
 
-    Scaling a feature by that estimate makes the L1 penalty prefer it to features that fit by chance.
-    """
 
-    @F.arrow_udf("array<string>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_features(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+def _telling_features(sample: DataFrame, max_features: int) -> pa.Table:
+    """The features most clearly tied to toxic texts. Their ``evidence`` is a cautious log ratio of frequencies."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _words(batch["text"])
+            features = pa.concat_arrays(_forms(words.distinct)).drop_null().unique()
+            rows, columns, counts = _uses(words, features)
+            is_toxic, uses = batch["label"].to_numpy()[rows], np.minimum(counts, _USES_PER_TEXT)
+            sums = {"texts": is_toxic, "toxic": uses * is_toxic, "clean": uses * (1 - is_toxic)}
+            sums = {name: np.bincount(columns, values).astype(float) for name, values in sums.items()}
+            yield pa.record_batch({"feature": features.cast(pa.string()), **sums})
 
     toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    counts = (
-        sample.select("label", F.explode_outer(features("example")).alias("feature"))
+    ratio = f"(sum(toxic) + 1) / {toxic + 1} * {clean + 1} / (sum(clean) + 1)"
+    evidence = f"ln({ratio}) - 3 / sqrt(greatest(sum(texts), 1))"
+    return (
+        sample.mapInArrow(count, "feature string, texts double, toxic double, clean double")
         .groupBy("feature")
-        .agg(F.expr("count(if(label = 1, feature, NULL)) AS toxic"), F.expr("count_if(label = 0) AS clean"))
+        .agg(F.sum("texts").alias("support"), F.expr(evidence).alias("evidence"))
+        .where("support > 1 AND evidence > 1")
+        .orderBy(F.expr("-evidence * support"), "feature")
+        .limit(max_features)
+        .toArrow()
     )
-    odds_ratio = f"(toxic + 1) / ({toxic + 1} - toxic) * ({clean + 1} - clean) / (clean + 1)"
-    scaled = counts.where("toxic > 1").selectExpr("*", f"ln({odds_ratio}) - 3 / sqrt(toxic) AS scale").where("scale > 1")
-    best = scaled.orderBy(F.expr("-scale * toxic"), "feature").limit(max_features)
-    return dict(best.select("feature", "scale").collect())
-
-
-class _Sparse:
-    """A matrix whose rows are given as maps from column to value."""
 
-    def __init__(self, maps: pa.MapArray, width: int):
-        self.height, self.width = len(maps), width
-        entries = maps.cast(pa.list_(pa.struct({"key": pa.int32(), "value": pa.float64()})))
-        self.rows = pc.list_parent_indices(entries).to_numpy()
-        self.columns, self.values = (part.to_numpy() for part in entries.flatten().flatten())
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
+def _pairing_penalty(sample: DataFrame, features: pa.Array, terms: Sequence[Sequence[str]], weight: float) -> _Sparse:
+    """The matrix P for which w P w is ``weight`` times the sum of the pairs' squared logit changes.
 
-    def transposed_times(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * errors[self.rows], self.width)
-
-    def gram_bound(self) -> np.ndarray:
-        """A diagonal that dominates the matrix's product with itself."""
-        sizes = np.abs(self.values)
-        return np.bincount(self.columns, sizes * np.bincount(self.rows, sizes)[self.rows], self.width)
-
-
-def _minimise(rows: _Sparse, pairs: _Sparse, labels: np.ndarray, sparsity: float, steps: int = 1500) -> np.ndarray:
-    """Accelerated projected gradient descent on logistic loss + |pairs @ weights|^2 / 2 + L1 penalty.
+    Only features of the swapped names change, so P stays small however many pairs there are.
+    """
 
-    Words can only raise a score, so that no amount of harmless text hides abuse. Length can only lower it.
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (text for batch in batches for text in batch["text"].to_pylist())
+        pairs = (pair for text in texts for pair in counterfactual_pairs(text, terms))
+        while some := list(islice(pairs, _PAIRS_PER_STEP)):
+            changes = np.zeros((len(some), len(features)))
+            for sign, sentences in zip((-1, 1), zip(*some)):
+                rows, columns, rates = _rates(pa.array(sentences), features)
+                changes[rows, columns] += sign * rates
+            changed = np.flatnonzero(changes.any(axis=0))
+            products = changes[:, changed].T @ changes[:, changed]
+            first, second = np.nonzero(products)
+            yield pa.record_batch({"i": changed[first], "j": changed[second], "product": products[first, second]})
+
+    products = sample.select("text").mapInArrow(sum_products, "i bigint, j bigint, product double")
+    entries = products.groupBy("i", "j").agg(weight * F.sum("product")).toArrow()
+    return _Sparse(*(column.to_numpy() for column in entries.sort_by([("i", "ascending"), ("j", "ascending")])))
+
+
+def _minimise(
+    rates: _Sparse, labels: np.ndarray, penalty: _Sparse, costs: np.ndarray, steps: int = 2000
+) -> tuple[float, list[float]]:
+    """Accelerated projected gradient descent on logistic loss + w P w / 2 + costs . w. Gives the bias and w.
+
+    Weights cannot be negative, so no choice of harmless words cancels abuse.
     """
-    curvature = rows.gram_bound() / 4 + pairs.gram_bound() + 1
-    lowest, highest, penalty = np.zeros(rows.width), np.full(rows.width, np.inf), np.full(rows.width, sparsity)
-    lowest[:2], highest[1], penalty[:2] = -np.inf, 0, 0
-    weights = ahead = -np.eye(1, rows.width)[0]
+    height, width, by_feature = len(labels), len(costs), rates.transposed()
+    # Step sizes from a diagonal that dominates the loss's second derivatives. The bias comes last.
+    row_sums = 1 + rates.times(np.ones(width), height)
+    bound = by_feature.times(row_sums, width) / 4 + np.bincount(penalty.rows, np.abs(penalty.values), width)
+    curvature = 1 + np.append(bound, row_sums.sum() / 4)
+    lowest = np.append(np.zeros(width), -np.inf)
+
+    fitted = ahead = np.append(np.zeros(width), -1.0)
     for step in range(steps):
-        gradient = rows.transposed_times(sigmoid(rows.times(ahead)) - labels) + pairs.transposed_times(pairs.times(ahead))
-        moved = np.clip(ahead - (gradient + penalty) / curvature, lowest, highest)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights
+        errors = sigmoid(ahead[-1] + rates.times(ahead, height)) - labels
+        gradient = np.append(by_feature.times(errors, width) + penalty.times(ahead, width) + costs, errors.sum())
+        moved = np.maximum(ahead - gradient / curvature, lowest)
+        fitted, ahead = moved, moved + step / (step + 3) * (moved - fitted)
+    return float(fitted[-1]), fitted[:-1].tolist()
