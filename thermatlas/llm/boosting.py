@@ -54,7 +54,8 @@ def fit_forest(
     binned = np.array([np.searchsorted(edges, column) for edges, column in zip(cuts, rows.T)])
     splits = 2**depth - 1
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    forest = Forest(bias, np.zeros((trees, splits), np.intp), np.full((trees, splits), np.inf), np.zeros((trees, 2**depth)))
+    features, thresholds = np.zeros((trees, splits), np.intp), np.full((trees, splits), np.inf)
+    leaves = np.zeros((trees, 2**depth))
     logits, random = np.full(len(rows), bias), np.random.default_rng(0)
 
     for tree in range(trees):
@@ -68,14 +69,14 @@ def fit_forest(
                 feature = gain.max(axis=1).argmax()
                 if gain.max() > 1e-9:
                     best = np.flatnonzero(gain[feature] == gain.max())
-                    forest.features[tree, node] = drawn[feature]
-                    forest.thresholds[tree, node] = cuts[drawn[feature]][best[len(best) // 2]]
+                    features[tree, node] = drawn[feature]
+                    thresholds[tree, node] = cuts[drawn[feature]][best[len(best) // 2]]
             nodes = places + width - 1
-            places = 2 * places + (rows[np.arange(len(rows)), forest.features[tree, nodes]] > forest.thresholds[tree, nodes])
+            places = 2 * places + (rows[np.arange(len(rows)), features[tree, nodes]] > thresholds[tree, nodes])
         gradient, curvature = (np.bincount(places, values, 2**depth) for values in derivatives)
-        forest.leaves[tree] = learning_rate * gradient / (curvature + ridge)
-        logits += forest.leaves[tree, places]
-    return forest
+        leaves[tree] = learning_rate * gradient / (curvature + ridge)
+        logits += leaves[tree, places]
+    return Forest(bias, features, thresholds, leaves)
 
 
 def _gains(cells: np.ndarray, derivatives: tuple[np.ndarray, ...], width: int, bins: int, ridge: float) -> np.ndarray:

@@ -28,6 +28,7 @@ class Condition(NamedTuple):
 
 
 Rule = tuple[Condition, ...]
+ByName = dict[str, np.ndarray]
 
 
 def first_match(rules: Sequence[Rule]) -> Column:
@@ -39,9 +40,7 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
-def learn_rules(
-    statistics: dict[str, np.ndarray], targets: np.ndarray, max_rules: int = 20, min_cover: int = 2
-) -> list[Rule]:
+def learn_rules(statistics: ByName, targets: np.ndarray, max_rules: int = 20, min_cover: int = 2) -> list[Rule]:
     """Rules that pick out the rows whose ``targets`` are true, in the order in which they apply.
 
     Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.
@@ -67,13 +66,13 @@ def _rounded(thresholds: np.ndarray) -> np.ndarray:
     return np.unique([float(f"{threshold:.3g}") for threshold in thresholds])
 
 
-def _covered(rule: Rule, statistics: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
+def _covered(rule: Rule, statistics: ByName, rows: np.ndarray) -> np.ndarray:
     for condition in rule:
         rows = rows[condition.test(statistics[condition.statistic][rows])]
     return rows
 
 
-def _grow(statistics: dict[str, np.ndarray], targets: np.ndarray, rows: np.ndarray, cuts: dict[str, np.ndarray]) -> Rule:
+def _grow(statistics: ByName, targets: np.ndarray, rows: np.ndarray, cuts: ByName) -> Rule:
     """Add the condition with the highest FOIL gain until only targets are covered. Wider margins break ties."""
     rule = ()
     while not targets[rows].all():
@@ -92,7 +91,7 @@ def _grow(statistics: dict[str, np.ndarray], targets: np.ndarray, rows: np.ndarr
     return rule
 
 
-def _prune(rule: Rule, statistics: dict[str, np.ndarray], targets: np.ndarray, rows: np.ndarray) -> Rule:
+def _prune(rule: Rule, statistics: ByName, targets: np.ndarray, rows: np.ndarray) -> Rule:
     """The shortest beginning of the rule that has the most targets beyond non-targets among ``rows``."""
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)] if targets[rows].any() else []
     return max(beginnings, key=lambda kept: (2 * targets[_covered(kept, statistics, rows)] - 1).sum(), default=rule)

@@ -51,7 +51,9 @@ class TemplateRules(NamedTuple):
     article_share: float = 0.8
 
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20
+) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row's whole ``html``, one block to a line.
 
     ``template_words`` and ``furniture_words`` tell how much went by repetition and then by markup. Null and empty
@@ -60,7 +62,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
     """
     prefer_small_arrow_batches(pages.sparkSession)
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host")
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, whole_text("html").alias("html"))
+    html = whole_text("html").alias("html")
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, html)
     sizes = pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 64) / shard_bytes).alias("shards"))
     pages = pages.join(broadcast_if_small(checkpoint(sizes.where("shards > 1"))), "host", "left").fillna({"shards": 1})
 
@@ -91,7 +94,8 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
                 content = "\n".join([page["host"], *(text for text, zone in blocks if zone == best)])
                 if blocks and (digest := xxhash.xxh3_64_intdigest(content.encode()) >> 1) not in sent:
                     sent.add(digest)
-                    rows.append(page | {"digest": digest, "stream": zstandard.compress(_stream(blocks, rules).encode())})
+                    stream = zstandard.compress(_stream(blocks, rules).encode())
+                    rows.append(page | {"digest": digest, "stream": stream})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
@@ -122,7 +126,8 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
         .where(is_template)
         .groupBy("host", "shards")
         .agg(F.expr(f"array_sort(collect_list(struct(run, {in_articles}))) AS template"))
-        .selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "template.run AS runs", "template.in_articles")
+        .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+        .selectExpr("host", "shard", "template.run AS runs", "template.in_articles")
     )
 
 

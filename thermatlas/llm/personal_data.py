@@ -42,7 +42,8 @@ def person_names(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The pattern for all mentions in a text. Once introduced, a name also counts where it stands alone."""
-    name_pattern = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(F.sort_array(names, False), "|"), F.lit(r")(?!\p{L})"))
+    longer_first = F.array_join(F.sort_array(names, asc=False), "|")
+    name_pattern = F.concat(F.lit(r"|(?=\p{Lu})(?:"), longer_first, F.lit(r")(?!\p{L})"))
     forms = F.lit(f"{_START}(?:{'|'.join(PATTERNS.values())}")
     return F.concat(forms, F.when(F.size(names) > 0, name_pattern).otherwise(""), F.lit(")"))
 
@@ -84,4 +85,5 @@ def luhn_sum(digits: Column) -> Column:
         doubled = digit.cast("int") * (place % 2 + 1)
         return F.when(doubled > 9, doubled - 9).otherwise(doubled)
 
-    return F.aggregate(F.transform(characters_of(F.reverse(digits)), weighted), F.lit(0), lambda total, one: total + one)
+    terms = F.transform(characters_of(F.reverse(digits)), weighted)
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)

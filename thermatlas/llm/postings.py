@@ -68,7 +68,8 @@ class Segment:
             start = end = self._next(phrases[phrase, 0], start)
             for column in phrases.T[1:]:
                 end = self._next(column[phrase], end + 1)
-            fits = (end < np.minimum(start + len(phrases.T) + slop, _NOWHERE)) & (self._slots(start) == self._slots(end))
+            fits = end < np.minimum(start + phrases.shape[1] + slop, _NOWHERE)
+            fits &= self._slots(start) == self._slots(end)
             yield phrase[fits], start[fits], end[fits] + 1
 
     def _next(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:

@@ -80,7 +80,8 @@ def apply_quality_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFra
 
 
 def _with_ratios(statistics: DataFrame) -> DataFrame:
-    return statistics.withColumns({name: F.expr(f"{part} / greatest({whole}, 1)") for name, (part, whole) in RATIOS.items()})
+    ratios = {name: F.expr(f"{part} / greatest({whole}, 1)") for name, (part, whole) in RATIOS.items()}
+    return statistics.withColumns(ratios)
 
 
 def _with_repeated_windows(parts: DataFrame) -> DataFrame:

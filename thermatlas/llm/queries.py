@@ -82,9 +82,8 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a word-pair backoff model, beside an add-one baseline."""
     corpus = katz.tokenize(read_table(spark, data_dir, "documents"), held_out=in_fold(*LANGUAGE_MODEL_FOLD))
     model = katz.fit(corpus, order=2)
-    train_tokens = f"{model.summary.tokens}L AS train_tokens"
-    scores = model.score(corpus)
-    return scores.selectExpr("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "add_one_score AS base_score", "score")
+    counts = "n_tokens", "n_known", f"{model.summary.tokens}L AS train_tokens"
+    return model.score(corpus).selectExpr("doc_id", "held_out", *counts, "add_one_score AS base_score", "score")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's article text, and how many words were removed as template and as furniture."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_words", "furniture_words")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_words", "furniture_words")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

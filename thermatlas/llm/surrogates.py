@@ -60,9 +60,9 @@ def replace_personal_data(docs: DataFrame, key: str, attempts: int = 12) -> Data
     entities = mentions.where("kind IS NOT NULL")
     surrogates = assign_surrogates(entities.select("kind", "identity").distinct(), key, attempts)
     replaced = salted_join(surrogates, entities, ["kind", "identity"], _MENTIONS_PER_TASK)
-    replaced = replaced.select("key", "place", "kind", _in_form_of(F.col("mention"), F.col("surrogate")).alias("mention"))
     per_text = (
-        replaced.unionByName(mentions.where("kind IS NULL").drop("identity"))
+        replaced.select("key", "place", "kind", _in_form_of(F.col("mention"), F.col("surrogate")).alias("mention"))
+        .unionByName(mentions.where("kind IS NULL").drop("identity"))
         .groupBy("key")
         .agg(
             F.expr("array_sort(collect_list(struct(place, mention))).mention AS fillers"),
@@ -92,7 +92,7 @@ def assign_surrogates(entities: DataFrame, key: str, attempts: int = 12) -> Data
     waiting = entities.where(~is_given_name)
     taken = waiting.selectExpr("kind", "identity AS surrogate")
     for attempt in range(attempts):
-        drawn = waiting.withColumn("seed", once(_seed(key, attempt))).select("kind", "identity", _draw().alias("surrogate"))
+        drawn = waiting.withColumn("seed", once(_seed(key, attempt))).withColumn("surrogate", _draw()).drop("seed")
         claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
         claims = claims.agg(F.min("identity").alias("identity"), F.expr("bool_and(identity IS NOT NULL) AS is_free"))
         winners = checkpoint(claims.where("is_free").drop("is_free"))
@@ -124,7 +124,8 @@ def _next_given_name(key: str) -> Column:
 
 def _seed(key: str, attempt: int) -> Column:
     """A nested keyed SHA-256 of the entity, as in HMAC."""
-    inner, outer = (F.lit(hmac.digest(key.encode(), b"%d%s" % (attempt, side), "sha256").hex()) for side in (b"i", b"o"))
+    derived = hmac.digest(key.encode(), str(attempt).encode(), "sha512").hex()
+    inner, outer = F.lit(derived[:64]), F.lit(derived[64:])
     return F.sha2(F.concat(outer, F.sha2(F.concat_ws(":", inner, "kind", "identity"), 256)), 256)
 
 
@@ -135,10 +136,12 @@ def _random_below(limit: Column, place: Column) -> Column:
 def _draw() -> Column:
     """A candidate surrogate for ``identity``, which depends on ``seed``."""
     kind, identity = F.col("kind"), F.col("identity")
-    head, tail = (
-        F.coalesce(*(F.when(kind == name, F.regexp_extract(identity, ends[side], 0)) for name, ends in _KEPT.items()), F.lit(""))
-        for side in (0, 1)
-    )
+
+    def kept(side: int) -> Column:
+        by_kind = (F.when(kind == name, F.regexp_extract(identity, ends[side], 0)) for name, ends in _KEPT.items())
+        return F.coalesce(*by_kind, F.lit(""))
+
+    head, tail = kept(0), kept(1)
     middle = F.substring(identity, F.length(head) + 1, F.length(identity) - F.length(head) - F.length(tail))
     scrambled = F.concat(head, F.array_join(F.transform(characters_of(middle), _like_character), ""), tail)
 
