@@ -12,7 +12,9 @@ from thermatlas.schema import LOCATION
 from thermatlas.skew import join_null_safe
 
 COLOR_LEVELS = 256
-# A narrower range of values is floating-point noise, and is drawn in one colour.
+# Means that differ by no more than this share of their size are equal, apart from rounding.
+ROUNDING_NOISE = 1e-13
+# For maps of several fields, in whose units nothing smaller can be measured.
 FLAT_RANGE = 1e-9
 
 IS_MAPPABLE = "abs(y) <= 90 AND abs(x) <= 180"
@@ -45,12 +47,15 @@ def reporting_locations(reports: DataFrame) -> DataFrame:
     )
 
 
-def place_on_scale() -> Column:
-    """Where ``value`` lies between ``vmin`` and ``vmax``, from 0 to 1; 0 if the scale is flat."""
-    return F.expr(f"if(vmax - vmin < {FLAT_RANGE}, 0, (value - vmin) / (vmax - vmin))")
+def place_on_scale(flat_range: float = 0) -> Column:
+    """Where ``value`` lies between ``vmin`` and ``vmax``, from 0 to 1; 0 if they are equal or that close."""
+    is_flat = f"vmax - vmin < {flat_range} OR vmax - vmin <= {ROUNDING_NOISE} * greatest(-vmin, vmax)"
+    return F.expr(f"if({is_flat}, 0, (value - vmin) / (vmax - vmin))")
 
 
-def heatmap_layer(values: DataFrame, levels: int = COLOR_LEVELS, keep: Sequence[str] = ()) -> DataFrame:
+def heatmap_layer(
+    values: DataFrame, levels: int = COLOR_LEVELS, keep: Sequence[str] = (), flat_range: float = 0
+) -> DataFrame:
     """All that a heatmap shows, from ``year, lat, lon, field, value``; one map per year and field.
 
     Adds the ``title``, the point ``x, y``, the legend's range ``vmin, vmax``, and the point's ``norm`` and
@@ -59,7 +64,7 @@ def heatmap_layer(values: DataFrame, levels: int = COLOR_LEVELS, keep: Sequence[
     points = with_coordinates(values.where("value IS NOT NULL"))
     scales = points.groupBy(*LAYER).agg(F.expr("min(value) AS vmin"), F.expr("max(value) AS vmax"))
     # Years have four digits and there are sixteen fields, which bounds the broadcast.
-    scaled = join_null_safe(points, F.broadcast(scales), LAYER).withColumn("norm", place_on_scale())
+    scaled = join_null_safe(points, F.broadcast(scales), LAYER).withColumn("norm", place_on_scale(flat_range))
     return scaled.selectExpr(
         "year",
         *LOCATION,

@@ -5,9 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.operators.heatmap import IS_MAPPABLE
+from thermatlas.operators.heatmap import IS_MAPPABLE, heatmap_layer
 from thermatlas.operators.landmass import coast_edges
 from thermatlas.operators.series import LAYER
+from thermatlas.schema import LOCATION
 from thermatlas.skew import over_all_cores
 from thermatlas.sources.images import MAP_HEIGHT, MAP_WIDTH, save_heatmap
 from thermatlas.sources.results import new_run
@@ -59,9 +60,9 @@ def land_raster(outlines: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return entering.cumsum(axis=1) > 0, is_coast > 0
 
 
-def _paint(pixels: pd.DataFrame, land: np.ndarray, coast: np.ndarray, folder: str) -> pd.DataFrame:
+def _paint(pixels: pd.DataFrame, land: np.ndarray, coast: np.ndarray, folder: str, name: str) -> pd.DataFrame:
     layer = pixels.iloc[0]
-    image = f"{layer.year}_{layer.field}_heatmap.png"
+    image = name.format(year=layer.year, field=layer.field)
     points = [pixels[name].to_numpy() for name in ("row", "col", "norm")]
     size = save_heatmap(f"{folder}/{image}", layer.title, (layer.vmin, layer.vmax), land, coast, *points)
     summary = pixels.head(1)[[*LAYER, "title", "vmin", "vmax"]]
@@ -69,17 +70,22 @@ def _paint(pixels: pd.DataFrame, land: np.ndarray, coast: np.ndarray, folder: st
 
 
 def render_heatmaps(layer: DataFrame, outlines: DataFrame, folder: str) -> DataFrame:
-    """Save a heatmap layer as one PNG per year and field, replacing earlier images; give a row for each.
+    """Save a heatmap layer as one PNG per year and field, replacing earlier images; give a row for each."""
+    with new_run(layer.sparkSession, folder) as run:
+        return draw_heatmaps(layer, land_raster(outlines), run, "{year}_{field}_heatmap.png")
+
 
-    Locations on one pixel share a marker with their mean colour. Points off the globe are not drawn.
+def draw_heatmaps(layer: DataFrame, raster: tuple[np.ndarray, np.ndarray], folder: str, name: str) -> DataFrame:
+    """Draw each year and field over a :func:`land_raster`, into the file that the pattern ``name`` gives.
+
+    Locations on one pixel share a marker with their mean colour. Points off the globe are not drawn, and do not
+    count for the legend.
     """
     row, col = _pixel(_down("y"), MAP_HEIGHT), _pixel(_across("x"), MAP_WIDTH)
     pixels = (
-        layer.where(IS_MAPPABLE)
+        heatmap_layer(layer.where(IS_MAPPABLE).select(*LAYER, *LOCATION, "value"))
         .groupBy(*LAYER, "title", "vmin", "vmax", F.expr(f"{row} AS row"), F.expr(f"{col} AS col"))
         .agg(F.expr("avg(norm) AS norm"), F.expr("count(*) AS locations"))
     )
-    land, coast = land_raster(outlines)
     canvases = over_all_cores(pixels, *LAYER).groupBy(*LAYER)
-    with new_run(layer.sparkSession, folder) as run:
-        return checkpoint(canvases.applyInPandas(lambda group: _paint(group, land, coast, run), _IMAGES))
+    return checkpoint(canvases.applyInPandas(lambda group: _paint(group, *raster, folder, name), _IMAGES))

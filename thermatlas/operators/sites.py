@@ -74,10 +74,10 @@ def _linked_cubes(places: DataFrame, cubes: DataFrame, side: float, reach: float
         links.append(possible.where("is_linked").select(nodes))
         unsettled = possible.join(links[-1], nodes, "anti")
         if unsettled.isEmpty():
-            break
+            return reduce(DataFrame.union, links)
         finer = patches(places, side / 4**depth).withColumn("parent", parent_cube("patch"))
         pairs = unsettled.join(_suffixed(finer, "a"), "parent_a").join(_suffixed(finer, "b"), "parent_b")
-    return reduce(DataFrame.union, links)
+    raise ArithmeticError("Some places lie at the link distance to within rounding; change link_km slightly")
 
 
 def _merges_by_tile(links: DataFrame, bits: int) -> list[DataFrame]:

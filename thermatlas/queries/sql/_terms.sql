@@ -21,7 +21,7 @@ WITH valid_dates AS (
 ), field_years AS (
     SELECT year, lat, lon, field, count(mean)::INT AS months, avg(mean) AS value FROM field_months GROUP BY ALL
 ), heatmaps AS (
-    SELECT *, if(vmax - vmin < 1e-9, 0, (value - vmin) / (vmax - vmin)) AS norm,
+    SELECT *, if(vmax - vmin <= 1e-13 * greatest(-vmin, vmax), 0, (value - vmin) / (vmax - vmin)) AS norm,
            least(floor(256 * norm), 255)::INT AS color_index
     FROM (SELECT year, lat, lon, months, field, field || ' Heatmap' AS title, NUMBER(lon) AS x, NUMBER(lat) AS y,
                  value, min(value) OVER layer AS vmin, max(value) OVER layer AS vmax
