@@ -29,15 +29,18 @@ def nest(
     if long_groups is None:
         pieces = rows.selectExpr("*", "0L AS piece")
     else:
-        order = [*keys, *items, *(name for name in rows.columns if name not in (*keys, *items))]
         whole = join_null_safe(rows, long_groups, keys, "anti").selectExpr("*", "0L AS piece")
-        cut = (
-            join_null_safe(rows, long_groups, keys, "semi")
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .selectExpr("*", f"1 + monotonically_increasing_id() DIV {piece_items} AS piece")
-        )
-        pieces = whole.union(cut)
+        pieces = whole.union(_cut(join_null_safe(rows, long_groups, keys, "semi"), [*keys, *items], piece_items))
+    return _gather(pieces, keys, items, into)
+
+
+def _cut(rows: DataFrame, order: Sequence[str], piece_items: int) -> DataFrame:
+    order = dict.fromkeys([*order, *rows.columns])
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.selectExpr("*", f"1 + monotonically_increasing_id() DIV {piece_items} AS piece")
+
+
+def _gather(pieces: DataFrame, keys: Sequence[str], items: Sequence[str], into: str) -> DataFrame:
     return pieces.groupBy(*keys, "piece").agg(
         F.expr("count(*) AS length"), F.expr(f"sort_array(collect_list(struct({', '.join(items)}))) AS {into}")
     )
@@ -91,6 +94,17 @@ def series_means(series: DataFrame, measures: Sequence[str]) -> DataFrame:
     return fields.selectExpr(*YEAR_LOCATION, "field", "size(means) AS months", value)
 
 
-def field_layers(values: DataFrame) -> DataFrame:
-    """Each year and field's ``points`` of ``lat, lon, value``, as records of :func:`nest`."""
-    return nest(values, LAYER, [*LOCATION, "value"], "points")
+def layer_pieces(values: DataFrame, piece_items: int = PIECE_ITEMS) -> DataFrame:
+    """Each year and field's sorted ``points`` of ``lat, lon, value``, cut into pieces with rising numbers."""
+    point = [*LOCATION, "value"]
+    return _gather(_cut(values, [*LAYER, *point], piece_items), LAYER, point, "points")
+
+
+def field_layers(pieces: DataFrame) -> DataFrame:
+    """One record per year and field: its ``length``, and its ``pieces`` in order, with the points before each."""
+    skipped = "sum(length) OVER (PARTITION BY year, field ORDER BY piece) - length AS skipped"
+    return (
+        pieces.selectExpr(*LAYER, "piece", "length", skipped)
+        .groupBy(*LAYER)
+        .agg(F.expr("sum(length) AS length"), F.expr("sort_array(collect_list(struct(piece, skipped))) AS pieces"))
+    )

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermatlas.operators import grids, heatmap, landmass, means, series
+from thermatlas.operators import grids, heatmap, landmass, means
 from thermatlas.plans import analysis, publishing
 from thermatlas.queries.inputs import mapped_months, mapped_years, read_reports
 from thermatlas.schema import MEASURES, TEMPERATURE, match_measures
-from thermatlas.sources.results import write_results
+from thermatlas.sources.layers import read_layer_points, write_layers
 from thermatlas.sources.tables import read_table
-from thermatlas.workspace import checkpoint, new_folder
+from thermatlas.workspace import new_folder
 
 
 def _field_values(spark: SparkSession, data_dir: str, patterns: list[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def heatmap_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmaps of all hourly fields from one scan, each with its own title and colour scale."""
-    return heatmap.heatmap_layer(_field_values(spark, data_dir, list(MEASURES)))
+    return heatmap.heatmap_layer(_field_values(spark, data_dir, list(MEASURES)), flat_range=heatmap.FLAT_RANGE)
 
 
 def heatmap_from_saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def unpivot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all locations' temperature and wind values as one layer per year and field; list the points."""
-    layers = series.field_layers(checkpoint(unpivot_fields(spark, data_dir)))
-    saved = write_results(layers, new_folder(spark, "layers"))
-    return series.unnest(saved, series.LAYER, "points").withColumnRenamed("total", "points")
+    folder = new_folder(spark, "layers")
+    write_layers(unpivot_fields(spark, data_dir), folder)
+    return read_layer_points(spark, folder)
 
 
 def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
