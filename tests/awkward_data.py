@@ -201,6 +201,7 @@ def write_awkward_tables(folder: Path) -> str:
         "listing_responses": _listing_responses(),
         "file_responses": _file_responses(observations),
         "land_outlines": _land_outlines(),
+        "monthly_records": [],
     }
     for name, rows in tables.items():
         for part in range(2):

@@ -164,3 +164,33 @@ def test_homogenizing_keeps_every_month_and_the_latest_level(spark, tables):
     found = sorted(homogenize_station_series(spark, tables).collect())
     assert_same_rows([row[:4] for row in found], [(*key, len(values), fmean(values)) for key, values in months.items()])
     assert all(row.adjusted_mean == row.mean for row in {row.station: row for row in found}.values())
+
+
+def test_every_shift_is_found_although_the_nearest_stations_report_at_other_times(spark):
+    dice, levels = random.Random(5), [level for level in (0, 5, 0, 5, 10, 5) for _ in range(6)]
+    stations = [("moved", "40", 0), *((f"near{n}", f"40.{n:03d}", 12) for n in range(1, 21))]
+    rows = [
+        report(datetime(2020 + month // 12, month % 12 + 1, 1, hour), dice.gauss(level, 0.3), station, lat=lat)
+        for station, lat, hour in [*stations, *((f"far{n}", f"41.{n}", 0) for n in range(3))]
+        for month, level in enumerate(levels if station == "moved" else [0] * len(levels))
+    ]
+    found = sorted(homogenization.homogenize_station_series(to_reports(frame(spark, "observations", rows))).collect())
+    moved = [row for row in found if row.station == "moved"]
+    assert [row.segment for row in moved] == [month // 6 + 1 for month in range(36)]
+    assert [row.adjustment for row in moved] == pytest.approx([5 - level for level in levels], abs=0.6)
+    assert {(row.segment, row.adjustment) for row in found if row.station != "moved"} == {(1, 0)}
+
+
+def test_long_records_with_a_dozen_shifts_reissues_and_outliers(spark):
+    dice, levels, rows = random.Random(6), [3 * (month // 40 % 2) for month in range(520)], []
+    for number in range(6):
+        for month, level in enumerate(levels):
+            season = (10 + number) * math.cos(month * math.pi / 6)
+            mean = dice.gauss(season, 0.4) + level * (number == 0) + 10 * (month % 97 == number)
+            place = {"station": f"S{number}", "latitude": 10.0, "longitude": 179.9 if number % 2 else -179.9}
+            for issue in (-99.0, mean, math.nan):
+                day = datetime(1972 + month // 12, month % 12 + 1, 1 + len(rows) % 3).date()
+                rows.append(place | {"record_id": len(rows), "month_start": day, "mean_temperature": issue})
+    found = sorted(homogenization.homogenize_monthly_records(frame(spark, "monthly_records", rows)).collect())
+    assert [row.adjustment for row in found[:520]] == pytest.approx([-level for level in levels], abs=0.8)
+    assert len(found) == 6 * 520 and {row.segment for row in found[520:]} == {1}

@@ -5,7 +5,11 @@ station's differences from its neighbours, and not in its temperatures.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +22,17 @@ from thermatlas.workspace import checkpoint
 
 # Two stations' readings count as simultaneous if they fall into the same slot of this many hours.
 SLOT_HOURS = 3
+# With this many years in common, two stations' usual difference is taken for each calendar month apart.
+SEASONAL_YEARS = 10
 
 
 @dataclass(frozen=True)
 class ShiftTest:
-    """A step counts as a shift if it reaches ``degrees`` and Student's ``t``, with ``months`` on each side.
-
-    The series is split at its strongest shift, and the parts are searched again, ``depth`` levels deep.
-    """
+    """A step counts as a shift if it reaches ``degrees`` and Student's ``t``, with ``months`` on each side."""
 
     degrees: float = 1.5
     t: float = 5
     months: int = 3
-    depth: int = 2
 
 
 def homogenize_station_series(
@@ -49,15 +51,40 @@ def homogenize_station_series(
     )
     usage = mappable(slots.groupBy("station", *LOCATION).agg(F.expr("sum(readings) AS readings")))
     homes = first_rows(usage, ["station"], [F.desc("readings"), *LOCATION])
-    pairs = nearest_neighbours(homes, ["station"], neighbours).where(f"distance_km <= {max_km}")
+    return _homogenize(_station_months(slots), homes, neighbours, max_km, test)
 
-    months = _station_months(slots)
-    departures = _departures(months, pairs, 2 * test.months)
-    series = months.drop("by_slot").join(departures, ["station", "month"], "left")
-    series = series.repartition("station").selectExpr("*", "0 AS part")
-    for _ in range(test.depth):
-        series = _split_at_strongest_shift(series, test)
 
+def homogenize_monthly_records(
+    records: DataFrame, neighbours: int = 8, max_km: float = 500, test: ShiftTest = ShiftTest(months=12)
+) -> DataFrame:
+    """The same for long records of monthly means. A month's latest finite issue counts, at the latest position."""
+    known = records.where("station IS NOT NULL")
+    months = (
+        known.where("abs(mean_temperature) < double('inf')")
+        .groupBy("station", F.expr("left(string(month_start), 7) AS month"))
+        .agg(F.expr("max_by(mean_temperature, record_id) AS mean"))
+        .selectExpr("*", "1L AS readings", "map(0, mean) AS by_slot")
+    )
+    places = known.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    homes = first_rows(places.selectExpr("*", "longitude AS x", "latitude AS y"), ["station"], [F.desc("record_id")])
+    return _homogenize(checkpoint(months), homes, neighbours, max_km, test).drop("readings")
+
+
+def _homogenize(months: DataFrame, homes: DataFrame, neighbours: int, max_km: float, test: ShiftTest) -> DataFrame:
+    @F.arrow_udf("array<int>")
+    def parts_of(series: pa.Array) -> pa.Array:
+        numbers = (departures.values.to_numpy(zero_copy_only=False) for departures in series)
+        return pa.array([split_at_shifts(departures, test) for departures in numbers], pa.list_(pa.int32()))
+
+    departures = _departures(_neighbour_gaps(months, homes, neighbours, max_km, 2 * test.months))
+    series = (
+        months.join(departures, ["station", "month"], "left")
+        .groupBy("station")
+        .agg(F.expr("sort_array(collect_list(struct(month, readings, mean, neighbours, departure))) AS item"))
+        .withColumn("part", parts_of("item.departure"))
+        .selectExpr("station", "inline(arrays_zip(item, part))")
+        .select("station", "item.*", "part")
+    )
     levels = series.selectExpr("*", "avg(departure) OVER (PARTITION BY station, part) AS level")
     return levels.selectExpr(
         "station",
@@ -85,21 +112,44 @@ def _station_months(slots: DataFrame) -> DataFrame:
     )
 
 
-def _departures(months: DataFrame, pairs: DataFrame, min_shared_months: int) -> DataFrame:
-    """How much warmer than usual a station was in each month against its neighbours, at the same times."""
+def _neighbour_gaps(months: DataFrame, homes: DataFrame, wanted: int, max_km: float, min_months: int) -> DataFrame:
+    """Each station's monthly ``gaps`` to the nearest ``wanted`` stations that share enough months with it.
+
+    A station whose nearest ones report at other times looks four times as far down its list, until it has enough
+    or has seen all within ``max_km``.
+    """
+    lasting = months.groupBy("station").count().where(f"count >= {min_months}")
+    homes = checkpoint(homes.join(lasting, "station", "semi").select("station", "x", "y"))
+    usable, searching, seen, count = [], None, 0, 2 * wanted
+    while searching is None or not searching.isEmpty():
+        nearest = nearest_neighbours(homes, ["station"], count, only=searching)
+        pairs = checkpoint(nearest.where(f"rank > {seen} AND distance_km <= {max_km}"))
+        usable.append(checkpoint(_monthly_gaps(months, pairs).where(f"size(gaps) >= {min_months}")))
+        content = reduce(DataFrame.union, usable).groupBy("station").count().where(f"count >= {wanted}")
+        searching = pairs.where(f"rank = {count}").join(content, "station", "anti")
+        seen, count = count, 4 * count
+    return first_rows(reduce(DataFrame.union, usable), ["station"], ["rank"], wanted)
+
+
+def _monthly_gaps(months: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each pair and shared month, the median difference of their simultaneous readings."""
     theirs = months.selectExpr("station AS neighbour_station", "month", "by_slot AS theirs")
     differences = "sort_array(array_compact(map_values(map_zip_with(by_slot, theirs, (slot, a, b) -> a - b))))"
-    median = "(gaps[int((size(gaps) - 1) DIV 2)] + gaps[int(size(gaps) DIV 2)]) / 2"
-    pair = "OVER (PARTITION BY station, neighbour_station)"
-    unusual = (
+    median = "(apart[int((size(apart) - 1) DIV 2)] + apart[int(size(apart) DIV 2)]) / 2"
+    return (
         pairs.join(months.hint("merge"), "station")
         .join(theirs.hint("merge"), ["neighbour_station", "month"])
-        .selectExpr("station", "neighbour_station", "month", f"{differences} AS gaps")
-        .selectExpr("station", "neighbour_station", "month", f"if(size(gaps) > 0, {median}, NULL) AS gap")
-        .repartition("station")
-        .selectExpr("station", "month", f"gap - avg(gap) {pair} AS gap", f"count(gap) {pair} AS shared_months")
-        .where(f"shared_months >= {min_shared_months}")
+        .selectExpr("station", "rank", "month", f"{differences} AS apart")
+        .groupBy("station", "rank")
+        .agg(F.expr(f"collect_list(if(size(apart) > 0, struct(month, {median} AS gap), NULL)) AS gaps"))
     )
+
+
+def _departures(gaps: DataFrame) -> DataFrame:
+    """How much warmer than usual a station was in each month against its neighbours, at the same times."""
+    pair, season = "OVER (PARTITION BY station, rank)", "OVER (PARTITION BY station, rank, right(month, 2))"
+    usual = f"if(count(gap) {season} >= {SEASONAL_YEARS}, avg(gap) {season}, avg(gap) {pair})"
+    unusual = gaps.selectExpr("station", "rank", "inline(gaps)").selectExpr("station", "month", f"gap - {usual} AS gap")
     # Two neighbours have no majority, so only the part of the gap on which both agree counts.
     agreed = "greatest(min(gap), least(max(gap), 0))"
     return unusual.groupBy("station", "month").agg(
@@ -108,24 +158,33 @@ def _departures(months: DataFrame, pairs: DataFrame, min_shared_months: int) ->
     )
 
 
-def _split_at_strongest_shift(series: DataFrame, test: ShiftTest) -> DataFrame:
-    """Split every ``part`` of every station at most once, keeping the parts numbered in time order."""
-    whole = "OVER (PARTITION BY station, part ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    earlier = "OVER (PARTITION BY station, part ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    sides = series.selectExpr(
-        "*",
-        f"count(departure) {whole} AS n",
-        f"count(departure) {earlier} AS k",
-        f"avg(departure) {whole} - avg(departure) {earlier} AS lift",
-        f"var_pop(departure) {whole} AS variance",
-    )
-    can_split = f"departure IS NOT NULL AND least(k, n - k) >= {test.months}"
-    # t squared is (n - 2) times the variance that the step explains, over the variance that it leaves.
-    is_shift = f"abs(shift) >= {test.degrees} AND (n - 2) * explained >= {test.t**2} * (variance - explained)"
-    split = f"max_by(month, if({is_shift}, explained, NULL)) {whole}"
-    return (
-        sides.selectExpr("*", f"if({can_split}, lift * n / (n - k), NULL) AS shift")
-        .selectExpr("*", "try_divide(shift * shift * k * (n - k), n * n) AS explained")
-        .withColumn("part", F.expr(f"2 * part + if(month >= {split}, 1, 0)"))
-        .selectExpr(*series.columns)
-    )
+def split_at_shifts(departures: np.ndarray, test: ShiftTest) -> np.ndarray:
+    """Number the months of one series by their level, with as many levels as it has. NaN stands for no departure.
+
+    Of all ways to cut the series, this takes the one with the least squared error plus a price per cut, so shifts
+    that undo each other cannot hide. The noise is measured between consecutive months, where shifts hardly show.
+    """
+    known = np.flatnonzero(np.isfinite(departures))
+    if len(known) < 2 * test.months:
+        return np.zeros(len(departures), np.int32)
+    # For normal noise, the median absolute difference of two values is 0.954 standard deviations.
+    noise = np.median(np.abs(np.diff(departures[known]))) / 0.954
+    around = np.median(np.lib.stride_tricks.sliding_window_view(np.pad(departures[known], 2, "reflect"), 5), axis=1)
+    sums = np.append(0, np.cumsum(np.clip(departures[known], around - 3 * noise, around + 3 * noise)))
+
+    price = max((test.t * noise) ** 2, test.degrees**2 * test.months / 4)
+    costs, previous = np.append(0, np.full(len(known), np.inf)), np.zeros(len(known) + 1, int)
+    for end in range(test.months, len(known) + 1):
+        starts = np.arange(end - test.months + 1)
+        options = costs[starts] + price - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        costs[end], previous[end] = options.min(), options.argmin()
+    cuts = [len(known)]
+    while cuts[0]:
+        cuts.insert(0, previous[cuts[0]])
+
+    while len(cuts) > 2:
+        steps = np.abs(np.diff([(sums[end] - sums[start]) / (end - start) for start, end in pairwise(cuts)]))
+        if steps.min() >= test.degrees:
+            break
+        del cuts[steps.argmin() + 1]
+    return np.searchsorted(known[cuts[1:-1]], np.arange(len(departures)), side="right").astype(np.int32)

@@ -72,13 +72,14 @@ def _with_search_radius(places: DataFrame, count: int, tasks: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    places: DataFrame, ids: Sequence[str], count: int, task_places: int = TASK_PLACES
+    places: DataFrame, ids: Sequence[str], count: int, task_places: int = TASK_PLACES, only: DataFrame | None = None
 ) -> DataFrame:
     """For each place its ``count`` nearest others: the ids, ``rank``, ``neighbour_ID`` and ``distance_km``.
 
     The result is exact and has no distance limit; ties go to the lowest ids. Each place first gets a
     radius known to hold enough others, and then searches a grid whose cubes are about that large. So a
-    place in a dense cluster meets a few dozen candidates, and so does one alone in the ocean.
+    place in a dense cluster meets a few dozen candidates, and so does one alone in the ocean. If ``only`` lists
+    some ids, just those places search, but still among all.
     """
     named = checkpoint(with_position(places).selectExpr(f"struct({', '.join(ids)}) AS id", "position"))
     total = named.count()
@@ -88,6 +89,9 @@ def nearest_neighbours(
     level = f"int(least(floor(-log2(reach + {MARGIN})), {FINEST_LEVEL})) AS level"
     contenders = checkpoint(_with_search_radius(contenders, count, total // task_places + 1).selectExpr("*", level))
     searchers = contenders.where("turn = 1")
+    if only is not None:
+        named = named.join(only.selectExpr(f"struct({', '.join(ids)}) AS id"), "id", "semi")
+        searchers = searchers.join(named, "position", "semi")
     levels = searchers.agg(F.collect_set("level")).first()[0]
 
     side = "pow(2, -level)"

@@ -15,6 +15,9 @@ SCHEMAS = {
         "response_id bigint, file_url string, requested_at timestamp_ntz, status int, content binary"
     ),
     "land_outlines": "land_id bigint, land_name string, ring array<struct<lon: double, lat: double>>",
+    "monthly_records": (
+        "record_id bigint, station string, month_start date, latitude double, longitude double, mean_temperature double"
+    ),
 }
 
 
