@@ -1,6 +1,7 @@
 """Cross-checks of a location against the locations around it."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from thermatlas.workspace import checkpoint
 
 # With at most this many means per month in any cube as wide as the radius, locations search one by one.
 SPARSE_MEANS = 200
+# The means offered to a patch in a crowded place are ranked in this many bins per degree.
+BINS_PER_DEGREE = 64
 # Daily means that vary by less are constant, apart from floating-point noise.
 CONSTANT_RANGE = 1e-9
 
@@ -61,12 +64,13 @@ def neighbour_departures(monthly: DataFrame, radius_km: float = 100, task_means:
     offers = means.selectExpr("month", "cube", *LOCATION, "mean AS other", "position AS offered")
     probes = reach_cubes(tiers[0], f"{reach}D + spread", f"{reach}D")
     found = salted_join(probes, offers, ["month", "cube"], task_means, busiest)
-    shortlists = _shortlist(found.selectExpr("*", "false AS is_core", "0L AS core_size", "0L AS skipped"), reach)
+    shortlist = partial(_shortlist, reach=reach, in_bins=busiest > task_means)
+    shortlists = shortlist(found.selectExpr("*", "false AS is_core", "0L AS core_size", "0L AS skipped"))
     for tier in tiers[1:]:
         # Geometry limits the patches in a parent, but not the locations.
         siblings = busiest if tier is tiers[-1] else 4**3
         handed_down = shortlists.withColumnRenamed("patch", "parent")
-        shortlists = _shortlist(salted_join(handed_down, tier, ["month", "parent"], task_means, siblings), reach)
+        shortlists = shortlist(salted_join(handed_down, tier, ["month", "parent"], task_means, siblings))
 
     def among_others(place: str) -> str:
         # The core includes the location itself, which moves all greater means up by one place.
@@ -88,27 +92,44 @@ def neighbour_departures(monthly: DataFrame, radius_km: float = 100, task_means:
     )
 
 
-def _shortlist(found: DataFrame, reach: float) -> DataFrame:
+def _shortlist(found: DataFrame, reach: float, in_bins: bool) -> DataFrame:
     """Sort the means offered to each patch into core and rim, and keep the rim and the core's middle.
 
     ``core_size`` and ``rank`` refer to the whole core, of which ``skipped`` were cut off at the low end.
     """
     slack = f"if(spread > 0, spread + {MARGIN}, 0)"
-    group = "OVER (PARTITION BY patch, month ORDER BY is_core DESC, other"
-    whole = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    kept = ["patch", "month", "other", "offered", "is_core"]
-    return (
+    offered = (
         found.withColumnRenamed("is_core", "was_core")
         .withColumn("gap", chord("position", "offered"))
         .where(f"was_core OR gap - {slack} <= {reach}D")
         .selectExpr("*", f"was_core OR gap + {slack} <= {reach}D AS is_core")
-        .selectExpr(
-            *kept,
-            f"skipped + row_number() {group}) AS rank",
-            f"core_size + count_if(is_core AND NOT was_core) {whole} AS core_size",
-            f"count_if(NOT is_core) {whole} AS rim_size",
-        )
+    )
+    kept = ["patch", "month", "other", "offered", "is_core", "rim_size"]
+    return (
+        _ranked(offered, in_bins)
+        .selectExpr(*kept, "skipped + place AS rank", "core_size + joined AS core_size")
         .selectExpr("*", "greatest((core_size - rim_size) DIV 2 - 1, 0) AS skipped")
         .where("NOT is_core OR rank > skipped AND rank <= (core_size + rim_size) DIV 2 + 2")
         .drop("rim_size")
     )
+
+
+def _ranked(offered: DataFrame, in_bins: bool) -> DataFrame:
+    """Add each core mean's ``place``, and per patch how many means ``joined`` the core, and the ``rim_size``.
+
+    ``in_bins`` gives the same figures without sorting a whole patch in one task: only its bins' counts meet.
+    """
+    counts = {"joined": "count_if(is_core AND NOT was_core)", "rim_size": "count_if(NOT is_core)"}
+    patch = "OVER (PARTITION BY patch, month"
+    if not in_bins:
+        totals = (f"{count} {patch}) AS {name}" for name, count in counts.items())
+        return offered.selectExpr("*", f"row_number() {patch} ORDER BY is_core DESC, other) AS place", *totals)
+
+    keys = ["patch", "month", "bin"]
+    binned = checkpoint(offered.selectExpr("*", f"floor(other * {BINS_PER_DEGREE}) AS bin"))
+    sums = (F.expr(f"{count} AS {name}") for name, count in (counts | {"core": "count_if(is_core)"}).items())
+    totals = (f"sum({name}) {patch}) AS {name}" for name in counts)
+    below = f"sum(core) {patch} ORDER BY bin) - core AS below"
+    bins = binned.groupBy(keys).agg(*sums).selectExpr(*keys, below, *totals)
+    place = f"below + row_number() {patch}, bin ORDER BY is_core DESC, other) AS place"
+    return binned.join(bins.hint("merge"), keys).selectExpr("*", place)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermatlas.operators import homogenization, neighbours, proximity, sites
+from thermatlas.operators import homogenization, nearest_weather, neighbours, proximity, sites
 from thermatlas.operators.heatmap import mappable
+from thermatlas.operators.reports import to_reports
 from thermatlas.queries.inputs import mapped_months, read_reports
-from thermatlas.schema import LOCATION
+from thermatlas.schema import COLUMNS, LOCATION
+from thermatlas.sources.station_files import as_lines, parse_observations
+from thermatlas.sources.tables import read_table
 
 
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +38,16 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly mean temperatures, adjusted for level shifts that its neighbours do not share."""
     return homogenization.homogenize_station_series(read_reports(spark, data_dir))
+
+
+def homogenize_monthly_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long monthly records, adjusted for level shifts that their neighbours do not share."""
+    return homogenization.homogenize_monthly_records(read_table(spark, data_dir, "monthly_records"))
+
+
+def attach_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside each delivered report, the nearest other station's temperature of the three hours up to it."""
+    lines = as_lines(spark, read_table(spark, data_dir, "csv_lines"))
+    delivered = to_reports(parse_observations(lines, COLUMNS[: COLUMNS.index("REPORT_TYPE") + 1], on_error="drop"))
+    requests = delivered.select("file_id", "line_no", "ts", "station", *LOCATION)
+    return nearest_weather.attach_nearest_weather(requests, read_reports(spark, data_dir)).drop("station", *LOCATION)
