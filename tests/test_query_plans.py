@@ -70,8 +70,13 @@ def test_a_large_side_is_not_broadcast(spark, monkeypatch, capsys):
         assert strategy in capsys.readouterr().out
 
 
-def test_work_goes_to_the_configured_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir", "") in new_folder(spark, "a") != new_folder(spark, "a")
+def test_work_goes_to_the_configured_shared_folder():
+    chosen = []
+    context = SimpleNamespace(master="yarn", setCheckpointDir=chosen.append)
+    context.getCheckpointDir = lambda: next(iter(chosen), None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared"})
+    first, second = new_folder(cluster, "a"), new_folder(cluster, "a")
+    assert first.startswith("hdfs://shared/a-") and first != second
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
