@@ -1,10 +1,10 @@
+import re
 import zipfile
 from collections import Counter
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests import brute_force
 from tests.support import assert_same_rows, data_dir, rows_of, zip_contents
@@ -173,9 +173,51 @@ def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_pa
         ("silent", True, None, None),
         ("gone", False, 404, b""),
     ]
-    assert_same_rows(answers, expected)
+    assert_same_rows(answers, [(*answer, None) for answer in expected])
     assert answers.count() == 4
     sent = {path.name: path.read_text() for path in tmp_path.iterdir()}
     assert sent == {"fine": "30 ", "slow": "30 30 ", "silent": "30 30 ", "gone": "30 "}
-    with pytest.raises(PythonException, match="ConnectionRefusedError"):
-        server.fetch_files(spark.createDataFrame([("down",)], "file_url string"))
+    (down,) = server.fetch_files(spark.createDataFrame([("down",)], "file_url string")).collect()
+    assert (down.retried, down.status, down.error) == (True, None, "ConnectionRefusedError()")
+
+
+def test_an_earlier_sample_does_not_pass_for_the_mirror(spark, tmp_path):
+    tables, downloads = data_dir("sf0.01"), str(tmp_path / "downloads")
+    acquisition.acquire(spark, recorded_server(spark, tables), downloads)
+    heatmap = listings_to_heatmap(spark, recorded_server(spark, tables), downloads, str(tmp_path / "results"))
+    assert_same_rows(heatmap.drop("months"), brute_force.heatmap(brute_force.mirrored(tables)))
+    restarted = WatchedServer(recorded_server(spark, tables))
+    resumed = acquisition.acquire(spark, restarted, downloads, sample_size=None, resume=True)
+    assert_same_rows(resumed.members(), mirrored_members(tables))
+    assert not restarted.pages and not restarted.files
+
+
+def test_recorded_bodies_are_picked_without_a_shuffle(spark, awkward_dir, capsys):
+    recorded_server(spark, awkward_dir).fetch_files(queries.resolve_links(spark, awkward_dir)).explain()
+    assert not re.search(r"\bExchange|Sort", capsys.readouterr().out)
+
+
+def test_one_resetting_url_holds_back_only_its_own_archive(spark, tmp_path):
+    def transport(url: str, timeout: float) -> tuple[int, bytes]:
+        if url == "2023/B.csv" and not (tmp_path / "mended").exists():
+            raise ConnectionResetError
+        return 200, b'<a href="A.csv"><a href="B.csv">'
+
+    server, downloads = HttpServer(spark, ["{year}/"], concurrency=2, transport=transport), tmp_path / "downloads"
+    acquired = acquisition.acquire(spark, server, str(downloads), [2022, 2023])
+    assert [path.name[:4] for path in downloads.glob("*.zip")] == ["2022"]
+    with pytest.raises(ConnectionError, match="2023/B.csv"):
+        acquired.require_complete()
+    acquisition.fetch_files(server, acquired.links, str(tmp_path / "files"))
+    assert rows_of(read_results(spark, f"{tmp_path}/files/failed")) == [("2023/B.csv", None, "unanswered")]
+
+    (tmp_path / "mended").touch()
+    acquisition.acquire(spark, server, str(downloads), [2022, 2023], resume=True).require_complete()
+    assert [len(zip_contents(path)) for path in downloads.glob("*.zip")] == [2, 2]
+
+
+def test_packing_one_year_leaves_the_others(spark, awkward_dir, tmp_path):
+    server, links = recorded_server(spark, awkward_dir), queries.resolve_links(spark, awkward_dir)
+    for year in (2022, 2023):
+        acquisition.pack_by_year(server, links.where(f"year = {year}"), str(tmp_path), 1)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["2022_0_1_data.zip", "2023_0_2_data.zip"]

@@ -1,7 +1,10 @@
 import csv
+import io
 import random
+import zipfile
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +13,7 @@ from tests.support import assert_same_rows, frame, report, rows_of, station_file
 from thermatlas.plans import analysis, publishing
 from thermatlas.queries import archives as queries
 from thermatlas.schema import COLUMNS, match_measures
-from thermatlas.sources import archives, unpacking
+from thermatlas.sources import archives, files, unpacking, zip_tasks
 from thermatlas.sources.files import publish
 from thermatlas.sources.results import read_results
 from thermatlas.sources.tables import read_table
@@ -99,7 +102,7 @@ def test_analysis_of_a_folder_sets_damage_aside_and_replaces_its_results(spark,
     assert len(list(downloads.iterdir())) == 3
 
 
-def test_large_archives_are_sliced_and_large_members_come_in_pieces(spark, tmp_path, monkeypatch):
+def test_large_archives_are_sliced_and_large_members_stay_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(unpacking, "SLICE_BYTES", 3000)
     monkeypatch.setattr(unpacking, "PIECE_BYTES", 100)
     members = {f"{n}.csv": "".join(f"é{n},{line}\r\n" for line in range(n * 30)).encode() for n in range(1, 12)}
@@ -114,12 +117,9 @@ def test_large_archives_are_sliced_and_large_members_come_in_pieces(spark, tmp_p
     assert (verdicts[0].problem, verdicts[0].csv_members, verdicts[0].copies) == (None, 11, 1)
     assert "CRC" in verdicts[1].problem
 
-    joined = defaultdict(bytes)
-    pieces = unpacking.unpack_archives(found, intact).orderBy("piece").collect()
-    for piece in pieces:
-        joined[piece.member] += piece.content
-    assert joined == members and max(len(piece.content) for piece in pieces) == 100
-    assert sorted(piece.md5 for piece in pieces if piece.md5) == sorted(map(brute_force.md5, members.values()))
+    extracted = unpacking.unpack_archives(found, intact, str(tmp_path / "members")).collect()
+    assert {row.member: Path(row.file.removeprefix("file:")).read_bytes() for row in extracted} == members
+    assert sorted(row.md5 for row in extracted) == sorted(map(brute_force.md5, members.values()))
 
     lines = unpacking.archive_lines(found, intact).select("member", "line_no", "line")
     assert_same_rows(lines, [(f"{n}.csv", line + 1, f"é{n},{line}") for n in range(1, 12) for line in range(n * 30)])
@@ -136,7 +136,7 @@ def test_one_dominant_member_is_parsed_by_many_tasks(spark, tmp_path, monkeypatc
 
 
 @pytest.mark.parametrize("compression", [0, 8, 12, 14])
-def test_no_damage_stops_the_check(spark, compression):
+def test_no_damage_stops_the_check(spark, tmp_path, compression):
     # Randomly damaged copies of one archive, made up for the test.
     dice, whole = random.Random(1), zip_bytes(("é.csv", b"abc" * 20), ("b.csv", b"x"), compression=compression)
     damaged = [whole[:at] + bytes([dice.randrange(256)]) + whole[at + 1 :] for at in list(range(len(whole))) * 4]
@@ -145,7 +145,7 @@ def test_no_damage_stops_the_check(spark, compression):
     found = archives.archives_in_table(frame(spark, "zip_archives", rows))
     intact = unpacking.readable(unpacking.check_archives(found))
     assert intact.where(f"archive_id < {len(cut)}").isEmpty()
-    assert unpacking.unpack_archives(found, intact).count() > 0
+    assert unpacking.unpack_archives(found, intact, str(tmp_path)).count() > 0
 
 
 def test_a_file_appears_only_when_it_is_complete(tmp_path):
@@ -182,4 +182,61 @@ def test_packing_again_supersedes_shards_that_fell_empty(spark, tmp_path):
     publishing.pack_station_archives(frame(spark, "observations", many[-1:]), str(tmp_path), shards=1)
     found = archives.archives_in_folder(spark, str(tmp_path))
     in_use = unpacking.current(unpacking.check_archives(found))
-    assert [row.member for row in unpacking.unpack_archives(found, in_use).collect()] == ["S8_2022-01.csv"]
+    extracted = unpacking.unpack_archives(found, in_use, str(tmp_path / "members"))
+    assert rows_of(extracted.select("member")) == [("S8_2022-01.csv",)]
+
+
+@pytest.mark.parametrize("slice_bytes", [50, 1 << 20])
+def test_damaged_and_empty_files_are_set_aside_at_every_size(spark, tmp_path, monkeypatch, slice_bytes):
+    monkeypatch.setattr(unpacking, "SLICE_BYTES", slice_bytes)
+    whole = zip_bytes(("A.csv", b"abc" * 500), compression=zipfile.ZIP_BZIP2)
+    # The damage is made up for the test.
+    for shard, content in enumerate([whole, whole.replace(b"1AY&SY", b"broken"), b"", zip_bytes()]):
+        (tmp_path / f"2022_{shard}_1_data.zip").write_bytes(content)
+    checked = unpacking.check_archives(archives.archives_in_folder(spark, str(tmp_path)))
+    problems = checked.selectExpr("shard", "substring_index(problem, ':', 1)")
+    assert_same_rows(problems, [(0, None), (1, "OSError"), (2, "BadZipFile"), (3, None)])
+
+
+def test_failing_storage_is_not_taken_for_damage():
+    class Flaky(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection lost")
+
+    with pytest.raises(files.StorageError):
+        list(zip_tasks.find_damage(io.BufferedReader(files._StoredFile(Flaky(zip_bytes()))), range(99)))
+
+
+def test_a_member_cannot_be_extracted_outside_the_result(spark, tmp_path):
+    row = {"archive_id": 1, "file_name": "2022_0_1_data.zip", "content": zip_bytes(("../../../x" * 99, b"x"))}
+    (member,) = analysis.extract_members(spark, frame(spark, "zip_archives", [row]), str(tmp_path)).collect()
+    assert Path(member.file.removeprefix("file:")).resolve().is_relative_to(tmp_path / "members")
+
+
+def test_station_ids_change_in_member_names_only_where_they_must(spark, tmp_path):
+    names = {"A%B": "A%B", "a/b\\c": "a%2Fb%5Cc", "%2F": "%252F", "%2f%/": "%2f%%2F", "%25+": "%2525+"}
+    rows = [report(datetime(2022, 1, 1), 1, station) for station in names]
+    listed = publishing.pack_station_archives(frame(spark, "observations", rows), str(tmp_path))
+    assert_same_rows(listed.select("station", "member"), [(key, f"{flat}_2022-01.csv") for key, flat in names.items()])
+
+
+def test_plainly_named_archives_are_an_option_and_skipped_files_are_listed(spark, tmp_path, caplog):
+    def archive(temperature: int) -> bytes:
+        return zip_bytes(("A.csv", station_file(report("2022-01-01T00:00:00", temperature))))
+
+    def skipped() -> list[str]:
+        return sorted(row.file.rsplit("/", 1)[1] for row in read_results(spark, f"{results}/skipped_files").collect())
+
+    first, second, results = tmp_path / "a", tmp_path / "b", str(tmp_path / "results")
+    contents = {first / "2022_data.zip": archive(10), second / "2022_data.zip": archive(30)}
+    for path, content in (contents | {first / "2023_data.zip": b"", second / "2022_DATA.zip": archive(99)}).items():
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content)
+    assert analysis.analyze(spark, str(first), results).isEmpty()
+    assert skipped() == ["2022_data.zip", "2023_data.zip"] and "No archive counts" in caplog.text
+
+    assert analysis.analyze_plain_archives(spark, [str(first), str(second)], results).first().value == 20
+    assert skipped() == ["2022_DATA.zip", "2023_data.zip"]
+    (first / "2022_data.zip").write_bytes(archive(50))
+    analysis.analyze_plain_archives(spark, [str(first), str(second)], results)
+    assert rows_of(analysis.location_summary(spark, results)) == [(2022, "40.0", "-75.0", 2, 2, 1, 40.0)]

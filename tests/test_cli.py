@@ -8,7 +8,8 @@ from thermatlas.plans.warehouse import ReportStore
 from thermatlas.queries.inputs import read_reports
 from thermatlas.schema import TEMPERATURE, WIND_SPEED
 from thermatlas.sources.results import read_results
-from thermatlas.streaming.archives import ArchiveIngestion, ResultRefresh
+from thermatlas.streaming.archives import ArchiveIngestion
+from thermatlas.streaming.refresh import ResultRefresh
 from thermatlas.streaming.reports import MonthlyMeans
 
 
@@ -30,17 +31,20 @@ def test_from_index_pages_to_images_and_streams(spark, awkward_dir, tmp_path):
         main([command, *downloads, "--output", f"{tmp_path}/{command}", "--once"])
     assert ArchiveIngestion(spark, f"{tmp_path}/watch").result().count() == len(mirrored)
     assert_same_rows(ResultRefresh(spark, f"{tmp_path}/refresh").result(), brute_force.refreshed_results(mirrored))
+    main(["refresh", *downloads, "--output", f"{tmp_path}/redrawn", "--fields", "windspeed", "--land", land, "--once"])
+    assert len(list(tmp_path.glob("redrawn/plots/run-*/202?/WindSpeed_heatmap_plot.png"))) == 2
 
 
 def test_jobs_over_loose_station_files(spark, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "A.csv").write_bytes(station_file(*(report("2022-01-01T00:00:00", t) for t in (10, 20))))
     output = str(tmp_path / "out")
-    for command in (["export"], ["load", "--strict"], ["merge", "--delivery", "first"]):
+    for command in (["export", "--tuples"], ["load", "--strict"], ["merge", "--delivery", "first"]):
         main([*command, "--files", str(tmp_path / "files"), "--output", output])
     main(["heatmap", "--output", output, "--tuples"])
     text = "".join(path.read_text() for path in tmp_path.glob("out/monthly_tuples/*/year=2022/part-*"))
     assert text == "('40.0', '-75.0', [[15.0]])\n"
+    assert next(tmp_path.glob("out/location_tuples/*/*/part-*")).read_text() == "('40.0', '-75.0', [['10'], ['20']])\n"
     assert read_results(spark, f"{output}/heatmap").first().value == 15
     assert read_results(spark, f"{output}/observations").count() == 2
     assert_same_rows(ReportStore(spark, output).changes("first").select("cell", "action"), [("20", "inserted")])
@@ -64,3 +68,15 @@ def test_following_the_report_feed(spark, awkward_dir, tmp_path):
     main(["follow", "monthly-means", "--data", awkward_dir, "--output", str(tmp_path), "--once"])
     months = MonthlyMeans(spark, str(tmp_path)).result().collect()
     assert sum(month.reports for month in months) == len(brute_force.reports(awkward_dir))
+
+
+def test_a_delivery_leaves_other_months_and_buckets_untouched(spark, tmp_path):
+    def merge(name: str, rows: list[dict], *options: str) -> set[str]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "A.csv").write_bytes(station_file(*rows))
+        main(["merge", "--files", str(tmp_path / name), "--output", str(tmp_path), "--delivery", name, *options])
+        return set(ReportStore(spark, str(tmp_path)).table.read().inputFiles())
+
+    rows = [report(f"2022-0{month}-01T00:00:00", 1, f"S{n}") for month in (1, 2, 3) for n in range(9)]
+    first = merge("first", rows, "--buckets", "2")
+    assert len(first) == 6 and len(first - merge("second", rows[:1])) == 1

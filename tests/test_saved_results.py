@@ -1,13 +1,21 @@
 import ast
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import assert_same_rows, report, rows_of, station_file
+from tests import brute_force
+from tests.support import assert_same_rows, frame, report, rows_of, station_file, table_rows
+from thermatlas.operators.reports import to_reports
 from thermatlas.operators.series import monthly_series_schema
 from thermatlas.plans import analysis
+from thermatlas.schema import TEMPERATURE
+from thermatlas.sources import tuple_text, versioned
 from thermatlas.sources.files import qualified
+from thermatlas.sources.layers import read_layer_points, read_layers, write_layers
 from thermatlas.sources.results import read_results, write_results
+from thermatlas.sources.staging import stage_in_order
+from thermatlas.sources.tables import read_table
 from thermatlas.sources.tuple_text import read_tuple_text, write_tuple_text
 from thermatlas.sources.versioned import VersionedTable
 
@@ -109,3 +117,83 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     assert table.labels() == ["first/1"] and table.read().count() == 4
     table.replace("second", ["0", "1"], spark.range(1))
     assert_same_rows(table.read(), [(0,)])
+
+
+def test_many_appends_neither_scatter_the_table_nor_list_its_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD", 2)
+    numbers, listed, list_names = VersionedTable(spark, str(tmp_path), "id bigint"), [], versioned.list_names
+    monkeypatch.setattr(versioned, "list_names", lambda folder: listed.append(folder) or list_names(folder))
+    for number in range(30):
+        numbers.append(f"batch-{number}", spark.range(number, number + 1))
+        assert len(numbers.read().inputFiles()) <= 6
+    assert not any(folder.endswith("/commits") for folder in listed)
+    assert_same_rows(numbers.read(), spark.range(30))
+    assert_same_rows(numbers.written_by("batch-26"), [(26,)])
+    assert_same_rows(numbers.history(), [(number, f"batch-{number}") for number in range(30)])
+
+
+def test_a_failed_commit_does_not_claim_the_next_one(spark, tmp_path, stop_at_commit):
+    numbers = VersionedTable(spark, str(tmp_path / "numbers"), "id bigint")
+    with stop_at_commit("numbers"), pytest.raises(InterruptedError):
+        numbers.append("stopped", spark.range(1))
+    numbers.append("other", spark.range(1))
+    assert numbers.has("other") and not numbers.has("stopped")
+
+
+@pytest.mark.parametrize("piece_items", [3, 1000])
+def test_a_layer_is_one_record_at_every_size(spark, tmp_path, piece_items):
+    points = [(None, "", None), *((f"{n:02d}", "5", float(n)) for n in range(20))]
+    rows = [(2022, field, *point) for field in "ab" for point in reversed(points)]
+    values = spark.createDataFrame(rows, "year int, field string, lat string, lon string, value double")
+    write_layers(values, str(tmp_path), piece_items)
+    layers, pieces = read_layers(spark, str(tmp_path))
+    assert_same_rows(layers.drop("pieces"), [(2022, "a", 21), (2022, "b", 21)])
+    assert pieces.where(f"size(points) > {piece_items}").isEmpty()
+    expected = [(2022, field, seq, *point, 21) for field in "ab" for seq, point in enumerate(points, start=1)]
+    assert_same_rows(read_layer_points(spark, str(tmp_path)), expected)
+
+
+def test_an_unsaved_field_is_refused_and_the_heatmap_stays(spark, tmp_path):
+    reports = to_reports(frame(spark, "observations", [report("2022-01-01T00:00:00", 4)]))
+    analysis.save_monthly_series(reports, [TEMPERATURE], str(tmp_path))
+    analysis.heatmap_from_saved_series(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="HourlyWindSpeed"):
+        analysis.heatmap_from_saved_series(spark, str(tmp_path), ["WindSpeed"])
+    assert read_results(spark, f"{tmp_path}/heatmap").count() == 1
+
+
+def test_a_dominant_group_is_sorted_by_many_tasks(spark, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 50) AS member", "id", "'x' AS content")
+    sizes = rows_of(stage_in_order(rows, ["member"], ["id"]).selectExpr("staged.stop - staged.start"))
+    assert sum(size for (size,) in sizes) == 9000 and max(sizes) < (2000,)
+
+
+def test_reading_tuples_of_the_tables(spark, tables, tmp_path):
+    series = defaultdict(list)
+    for kind, cells in (brute_force.classify(row["line"]) for row in table_rows(tables, "csv_lines")):
+        if kind == "report":
+            lat, lon, cell = (cells[name] or "" for name in ("LATITUDE", "LONGITUDE", TEMPERATURE))
+            series[int(cells["DATE"][:4]), lat, lon].append((cells["DATE"], [cell]))
+    described = analysis.export_location_tuple_text(spark, read_table(spark, tables, "csv_lines"), str(tmp_path))
+    expected = []
+    for path in tmp_path.glob("location_tuples/*/year=*/part-*"):
+        for line in path.read_bytes().splitlines():
+            year, (lat, lon, cells) = int(path.parent.name[5:]), ast.literal_eval(line.decode())
+            assert cells == [cell for _, cell in sorted(series.pop((year, lat, lon)))]
+            expected.append((year, lat, lon, len(cells), len(line), brute_force.md5(line)))
+    assert not series
+    assert_same_rows(described, expected)
+
+
+def test_a_line_made_by_many_tasks_keeps_its_layout_and_escapes(spark, tmp_path, spark_setting, monkeypatch):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(tuple_text, "READ_BYTES", 7)
+    rows = [(2022, "it's", None, second, f"{second}\\", None if second else "'], ['\r\n") for second in range(200)]
+    readings = spark.createDataFrame(rows[::-1], "year int, lat string, lon string, ts int, a string, b string")
+    tuple_text.write_reading_tuples(readings, ["a", "b"], str(tmp_path))
+    later = "".join(rf", ['{second}\\', '']" for second in range(1, 200))
+    line = rf"('it\'s', '', [['0\\', '\'], [\'\r\n']{later}])".encode()
+    assert [path.read_bytes() for path in tmp_path.glob("*/year=2022/*")] == [line + b"\n"]
+    described = tuple_text.describe_reading_tuples(spark, ["a", "b"], str(tmp_path))
+    assert rows_of(described) == [(2022, "it's", "", 200, len(line), brute_force.md5(line))]

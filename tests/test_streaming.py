@@ -1,4 +1,6 @@
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +11,14 @@ from thermatlas.plans.acquisition import acquire
 from thermatlas.queries import streams as queries
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.queries.statements import sql_statements
-from thermatlas.schema import COLUMNS
-from thermatlas.sources.archives import watch_archives
+from thermatlas.schema import COLUMNS, TEMPERATURE, WIND_SPEED
 from thermatlas.sources.files import publish
-from thermatlas.sources.tables import stream_table
-from thermatlas.streaming.archives import ArchiveIngestion, ResultRefresh
+from thermatlas.sources.results import current_run
+from thermatlas.sources.tables import read_table, stream_table
+from thermatlas.sources.watching import watch_archives
+from thermatlas.streaming.archives import ArchiveIngestion
 from thermatlas.streaming.outages import StationOutages
+from thermatlas.streaming.refresh import HeatmapRefresh, ResultRefresh
 from thermatlas.streaming.reports import DailySummaries, DistinctReports, LatestConditions, MonthlyMeans
 
 
@@ -159,3 +163,75 @@ def test_a_running_refresh_follows_a_download_folder(spark, tmp_path):
     finally:
         running.stop()
     assert len(list((tmp_path / "downloads").iterdir())) == len(arrivals)
+
+
+def archive_of(*temperatures: int, **cells) -> bytes:
+    rows = [report("2022-01-01T00:00:00", value, lat=f"4{n}", **cells) for n, value in enumerate(temperatures)]
+    return zip_bytes(("A.csv", station_file(*rows)))
+
+
+def test_a_repaired_or_rewritten_name_is_taken_once(spark, tmp_path, stop_at_commit):
+    feed = watch_archives(spark, str(tmp_path / "downloads"))
+    ingestion = ArchiveIngestion(spark, str(tmp_path / "job"))
+    for content in (b"", archive_of(10)):
+        (tmp_path / "downloads" / "2022_0_1_data.zip").write_bytes(content)
+        ingestion.catch_up(feed)
+    (tmp_path / "downloads" / "2022_0_1_data.zip").write_bytes(archive_of(50))
+    with stop_at_commit("log"), pytest.raises(StreamingQueryException):
+        ingestion.catch_up(feed)
+    assert rows_of(ingestion.catch_up(feed).orderBy("archive_id").select("reports")) == [(None,), (1,), (1,)]
+    assert rows_of(ingestion.reports().orderBy("archive_id").select(TEMPERATURE)) == [("10",), ("50",)]
+
+
+def test_an_archive_rewrites_only_its_own_buckets_and_a_stale_one_nothing(spark, tmp_path):
+    job = ResultRefresh(spark, str(tmp_path / "job"))
+
+    def deliver(archive_id: int, name: str, content: bytes) -> set[str]:
+        add_file(tmp_path, "zip_archives", [{"archive_id": archive_id, "file_name": name, "content": content}])
+        results = job.catch_up(stream_table(spark, str(tmp_path), "zip_archives"))
+        return {*results.inputFiles(), *job.contributions.read().inputFiles()}
+
+    first = deliver(1, "2022_0_5_data.zip", archive_of(*range(10)))
+    assert len(first) > 8 and deliver(2, "2022_0_4_data.zip", archive_of(99)) == first
+    assert len(first - deliver(3, "2022_1_1_data.zip", archive_of(8))) == 2
+    assert job.result().where("lat = '40'").first().mean == 4
+
+
+def test_stream_redraw_heatmaps(spark, tables):
+    in_use, expected = brute_force.current_archives(tables).values(), []
+    lengths = Counter(
+        (archive["year"], cells["LATITUDE"], cells["LONGITUDE"])
+        for archive in in_use
+        for file in brute_force.csv_members(archive).values()
+        for cells in brute_force.reports_in(file)
+    )
+    for measure in (TEMPERATURE, WIND_SPEED):
+        numbers = brute_force.monthly_numbers(in_use, measure)
+        for year, lat, lon, field, _, x, y, *scaled, _ in brute_force.heatmap(in_use, measure):
+            counts = lengths[year, lat, lon], sum(map(bool, numbers[year, lat, lon].values()))
+            image = f"{year}/{field}_heatmap_plot.png" if abs(x) <= 180 and abs(y) <= 90 else None
+            expected.append((year, field, lat, lon, *counts, *scaled, image))
+    assert_same_rows(queries.stream_redraw_heatmaps(spark, tables), expected)
+
+
+def test_rewritten_archives_redraw_their_years_and_leave_no_trace(spark, awkward_dir, tmp_path, stop_at_commit):
+    folder, feed = str(tmp_path / "job"), watch_archives(spark, str(tmp_path / "in"), plain_names=True)
+    job = HeatmapRefresh(spark, folder, ["DryBulb", "WindSpeed"], read_table(spark, awkward_dir, "land_outlines"))
+
+    def images() -> dict[str, bytes]:
+        run = Path(current_run(spark, f"{folder}/plots").removeprefix("file:"))
+        return {f"{path.parent.name} {path.name[:3]}": path.read_bytes() for path in run.glob("*/*_heatmap_plot.png")}
+
+    (tmp_path / "in" / "2022_data.zip").write_bytes(archive_of(10, 20, 90, HourlyWindSpeed="5"))
+    (tmp_path / "in" / "2023_data.zip").write_bytes(archive_of(7))
+    job.catch_up(feed)
+    before = images()
+    (tmp_path / "in" / "2022_data.zip").write_bytes(archive_of(50, 30))
+    with stop_at_commit("heatmap"), pytest.raises(StreamingQueryException):
+        job.catch_up(feed)
+    points = job.catch_up(feed).select("year", "lat", "reports", "vmin", "vmax", "norm")
+    assert sorted(rows_of(points)) == [(2022, "40", 1, 30, 50, 1), (2022, "41", 1, 30, 50, 0), (2023, "40", 1, 7, 7, 0)]
+    assert {name: image == before[name] for name, image in images().items()} == {"2022 Dry": False, "2023 Dry": True}
+    assert "2022 Win" in before and job.location_series.read().count() == job.monthly_series.read().count() == 3
+    with pytest.raises(ValueError, match="another folder"):
+        HeatmapRefresh(spark, folder, ["DryBulb"])

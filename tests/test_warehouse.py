@@ -32,7 +32,7 @@ def test_a_load_accounts_for_every_line_and_a_rerun_adds_none(spark, awkward_dir
 
 def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path, stop_at_commit):
     lines = read_table(spark, awkward_dir, "csv_lines")
-    warehouse.ReportStore(spark, str(tmp_path)).initialize(read_table(spark, awkward_dir, "observations"), buckets=3)
+    warehouse.ReportStore(spark, str(tmp_path), buckets=3).initialize(read_table(spark, awkward_dir, "observations"))
     store = warehouse.ReportStore(spark, str(tmp_path))
     before = rows_of(store.table.read())
 

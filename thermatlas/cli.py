@@ -12,14 +12,15 @@ from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.schema import match_measures
 from thermatlas.session import get_spark
-from thermatlas.sources.archives import watch_archives
 from thermatlas.sources.results import current_run, read_results, write_results
 from thermatlas.sources.servers import DEFAULT_LISTING, HttpServer, Server
 from thermatlas.sources.tables import read_table, stream_table
 from thermatlas.sources.tuple_text import write_tuple_text
-from thermatlas.streaming.archives import REFRESH_INTERVAL, ArchiveIngestion, ResultRefresh
+from thermatlas.sources.watching import watch_archives
+from thermatlas.streaming.archives import ArchiveIngestion
 from thermatlas.streaming.job import StreamJob
 from thermatlas.streaming.outages import StationOutages
+from thermatlas.streaming.refresh import BUCKETS, REFRESH_INTERVAL, HeatmapRefresh, ResultRefresh
 from thermatlas.streaming.reports import DailySummaries, DistinctReports, LatestConditions, MonthlyMeans
 
 _REPORT_STREAMS = {
@@ -39,11 +40,13 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 0, "help": "another seed draws another sample"},
     "--resume": {"action": "store_true", "help": "keep finished archives and make only the rest"},
     "--downloads": {"required": True, "help": "the folder of zip archives"},
+    "--plain-names": {"action": "store_true", "help": "take the archives that are named just YEAR_data.zip"},
+    "--buckets": {"type": int, "help": "into how many groups of stations or locations a new table is cut"},
     "--files": {"required": True, "help": "a folder of *.csv station files"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--fields": {"nargs": "+", "default": analysis.DEFAULT_PATTERNS, "help": "parts of hourly column names"},
     "--land": {"help": "a Parquet table of land outlines; with it, heatmap images are drawn too"},
-    "--tuples": {"action": "store_true", "help": "also save the monthly series as one tuple of text per line"},
+    "--tuples": {"action": "store_true", "help": "also save the series as one tuple of text per line"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--delivery": {"required": True, "help": "a name for these files; a name is merged only once"},
     "--every": {"default": REFRESH_INTERVAL, "help": "how often to look for new input"},
@@ -75,12 +78,17 @@ def _stream(job: StreamJob, feed: DataFrame, args: argparse.Namespace) -> None:
 def acquire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download station files into one zip archive per index page."""
     size = None if args.all else args.sample
-    acquisition.acquire(spark, _server(spark, args), args.downloads, args.years, size, args.seed, args.resume)
+    server = _server(spark, args)
+    acquisition.acquire(spark, server, args.downloads, args.years, size, args.seed, args.resume).require_complete()
 
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the current archives into location series, monthly series and heatmaps."""
-    _save_extras(spark, args, analysis.analyze(spark, args.downloads, args.output, args.fields))
+    if args.plain_names:
+        layer = analysis.analyze_plain_archives(spark, [args.downloads], args.output, args.fields)
+    else:
+        layer = analysis.analyze(spark, args.downloads, args.output, args.fields)
+    _save_extras(spark, args, layer)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +102,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the location series and monthly series of loose station files."""
     analysis.export_location_series(spark, args.files, args.output, args.fields)
     analysis.export_monthly_series(spark, args.files, args.output, args.fields)
+    if args.tuples:
+        analysis.export_location_tuple_text(spark, args.files, args.output, args.fields)
 
 
 def heatmap(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,17 +118,23 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge delivered station files into the report store, revised reports replacing old ones."""
-    warehouse.ReportStore(spark, args.output).merge(args.files, args.delivery)
+    warehouse.ReportStore(spark, args.output, args.buckets).merge(args.files, args.delivery)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest each archive that appears in the download folder, exactly once."""
-    _stream(ArchiveIngestion(spark, args.output), watch_archives(spark, args.downloads), args)
+    _stream(ArchiveIngestion(spark, args.output), watch_archives(spark, args.downloads, args.plain_names), args)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep monthly means and heatmap values current while new archive versions appear."""
-    _stream(ResultRefresh(spark, args.output), watch_archives(spark, args.downloads), args)
+    """Keep monthly means current as archives appear; with --fields or --land, also the series, scales and images."""
+    buckets = args.buckets or BUCKETS
+    if args.land or args.fields is not analysis.DEFAULT_PATTERNS:
+        outlines = spark.read.parquet(args.land) if args.land else None
+        job = HeatmapRefresh(spark, args.output, args.fields, outlines, buckets)
+    else:
+        job = ResultRefresh(spark, args.output, buckets=buckets)
+    _stream(job, watch_archives(spark, args.downloads, args.plain_names), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,14 +154,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     acquire: (*_SERVER, "--downloads", "--sample", "--all", "--seed", "--resume"),
-    analyze: ("--downloads", "--output", "--fields", "--land", "--tuples"),
+    analyze: ("--downloads", "--plain-names", "--output", "--fields", "--land", "--tuples"),
     run: (*_SERVER, "--downloads", "--output", "--fields", "--land", "--tuples"),
-    export: ("--files", "--output", "--fields"),
+    export: ("--files", "--output", "--fields", "--tuples"),
     heatmap: ("--output", "--fields", "--land", "--tuples"),
     load: ("--files", "--output", "--strict"),
-    merge: ("--files", "--output", "--delivery"),
-    watch: ("--downloads", "--output", "--every", "--once"),
-    refresh: ("--downloads", "--output", "--every", "--once"),
+    merge: ("--files", "--output", "--delivery", "--buckets"),
+    watch: ("--downloads", "--plain-names", "--output", "--every", "--once"),
+    refresh: ("--downloads", "--plain-names", "--output", "--fields", "--land", "--buckets", "--every", "--once"),
     follow: ("table", "--data", "--output", "--every", "--once"),
     pack: ("--data", "--downloads"),
     query: ("name", "--data", "--output"),

@@ -14,17 +14,20 @@ from thermatlas.sources.files import make_folder, qualified
 from thermatlas.sources.packing import as_next_version, next_version, pack_archives
 from thermatlas.sources.results import write_results
 from thermatlas.sources.servers import Server, keep_successful
+from thermatlas.sources.staging import stage
 from thermatlas.sources.unpacking import list_members
 from thermatlas.sources.versioned import VersionedTable
 from thermatlas.workspace import checkpoint
 
 # Archives are finished in waves of about this many files, which bounds the work that a stop can cost.
-FILES_PER_WAVE = 1_000_000
+FILES_PER_WAVE = 500_000
 SHARD_SLOTS = 1_000_000
 # A station-year is a few megabytes, so this makes zips of about a gigabyte.
 FILES_PER_SHARD = 200
 
-_PLAN_SCHEMA = "url string, year int, shard bigint, version bigint, candidates bigint, pos int, href string"
+_PLAN_SCHEMA = (
+    "url string, year int, shard bigint, version bigint, choice string, candidates bigint, pos int, href string"
+)
 # Beside its links the plan has a row for the listing itself, so that even one without links gets an archive.
 _IS_LISTING = "(pos IS NULL)"
 
@@ -34,13 +37,18 @@ class Acquisition:
     """What :func:`acquire` leaves behind.
 
     ``listings`` has ``url, year, archive`` for every listing of the requested years. ``links`` has the links
-    that this run requested, with the ``status`` of each and whether it ``is_packed``.
+    that this run requested, with the ``status`` or ``error`` of each and whether it ``is_packed``.
     """
 
     folder: str
     listings: DataFrame
     links: DataFrame
 
+    def require_complete(self) -> None:
+        """Fail if an archive was held back because one of its files could not be reached."""
+        if failed := self.links.where("error IS NOT NULL").first():
+            raise ConnectionError(f"{failed.archive} is held back until a resumed run gets {failed.file_url}")
+
     def archives(self) -> DataFrame:
         """The listings' archives as they lie in the folder: an archive frame with each one's ``url``."""
         names = self.listings.selectExpr("url", "archive AS file_name")
@@ -71,16 +79,19 @@ def acquire(
 
     The links to fetch and each listing's archive name are recorded in the folder before any download.
     A new run gives every listing a new archive that supersedes its earlier one. With ``resume``, listings
-    that are already recorded are not fetched again, and only archives that are still missing are made.
+    that are already recorded with the same sample size and seed are not fetched again, and only archives that
+    are still missing are made. A listing with an unreachable file gets no archive yet, so that an incomplete
+    one cannot supersede a good one.
     """
     make_folder(qualified(spark, folder))
     present = archives_in_folder(spark, folder)
     plan = VersionedTable(spark, f"{folder}/_plan", _PLAN_SCHEMA, partition_by="year")
 
-    pages = server.fetch_listings(years, skip=plan.read() if resume else None)
+    choice = "all" if sample_size is None else f"{sample_size} by seed {seed}"
+    pages = server.fetch_listings(years, skip=plan.read().where(F.col("choice") == choice) if resume else None)
     version = next_version(present.select("version").union(plan.read().select("version")))
-    chosen = _choose_links(pages, sample_size, seed).withColumn("version", F.lit(version).cast("bigint"))
-    plan.merge(f"run-{len(plan.labels()) + 1}", chosen, _assign_shards)
+    chosen = _choose_links(pages, sample_size, seed).selectExpr("*", f"{version}L AS version", f"'{choice}' AS choice")
+    plan.merge(f"run-{plan.commit_count() + 1}", chosen, _assign_shards)
 
     planned = plan.read(None if years is None else {str(year) for year in years}).withColumn("archive", archive_name())
     pending = checkpoint(resolve_links(planned.join(present.selectExpr("file_name AS archive"), "archive", "anti")))
@@ -123,16 +134,20 @@ def _download_and_pack(server: Server, planned: DataFrame, folder: str) -> DataF
     is the address it came from.
     """
     links = planned.where(f"NOT {_IS_LISTING}")
-    answers = server.fetch_files(links)
+    answers = stage(server.fetch_files(links))
+    outcomes = links.join(answers.select("file_url", "status", "error"), "file_url")
 
     addresses = links.groupBy("archive", "file_name", "file_url").agg(F.expr("max(pos) AS pos"))
     bodies = keep_successful(answers).hint("merge").join(addresses, "file_url")
-    files = bodies.selectExpr("archive", "file_name AS member", "pos", "file_url AS comment", "content")
+    files = bodies.selectExpr("archive", "file_name AS member", "pos", "file_url AS comment", "staged")
     even_if_empty = planned.where(_IS_LISTING).select("archive")
-    pack_archives(files.unionByName(even_if_empty, allowMissingColumns=True), folder, ["pos"])
+    held_back = outcomes.where("error IS NOT NULL").selectExpr("archive", "true AS is_held").distinct()
+    complete = files.unionByName(even_if_empty, allowMissingColumns=True).join(held_back, "archive", "anti")
+    pack_archives(complete, folder, ["pos"])
 
-    is_packed = "pos <=> max(if(status = 200, pos, NULL)) OVER (PARTITION BY url, file_name) AS is_packed"
-    return links.join(answers.select("file_url", "status"), "file_url").selectExpr("*", is_packed)
+    is_last = "pos <=> max(if(status = 200, pos, NULL)) OVER (PARTITION BY url, file_name)"
+    marked = outcomes.join(held_back, "archive", "left")
+    return marked.selectExpr("*", f"is_held IS NULL AND {is_last} AS is_packed").drop("is_held")
 
 
 def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
@@ -157,16 +172,18 @@ def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_by_year(server: Server, links: DataFrame, folder: str, shards: int | None = None) -> DataFrame:
-    """Download resolved links into one set of zips per year, superseding the folder's archives.
+    """Download resolved links into one set of zips per year, superseding the folder's archives of those years.
 
     Files are sharded by name, so even one huge listing is packed in parallel. Of a year's successful links
-    with one file name, the last by page and place wins. Returns ``archive, members, member_bytes``.
+    with one file name, the last by page and place wins. A year with an unreachable file is left as it was.
+    Returns ``archive, members, member_bytes``.
     """
     addresses = checkpoint(links.groupBy("year", "url", "file_name", "file_url").agg(F.expr("max(pos) AS pos")))
     shards = shards or addresses.count() // FILES_PER_SHARD + 1
-    bodies = keep_successful(server.fetch_files(addresses)).hint("merge").join(addresses, "file_url")
-    files = bodies.selectExpr(
+    answers = stage(server.fetch_files(addresses)).hint("merge").join(addresses, "file_url")
+    years = [year for year, errors in answers.groupBy("year").agg(F.count("error")).collect() if not errors]
+    files = keep_successful(answers.where(F.col("year").isin(years))).selectExpr(
         "*", f"pmod(xxhash64(file_name), {shards}) AS shard", "file_name AS member", "file_url AS comment"
     )
-    named, _ = as_next_version(files, folder)
+    named, _ = as_next_version(files, folder, years)
     return pack_archives(named, folder, ["url", "pos"])

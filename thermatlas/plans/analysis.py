@@ -2,14 +2,17 @@
 
 A result folder holds these tables, and each run replaces those that it writes:
 
-- ``unreadable_archives`` and ``bad_lines``: what was set aside, and why
+- ``skipped_files``, ``unreadable_archives`` and ``bad_lines``: what was set aside, and why
 - ``location_series``: every raw reading, per year and location
+- ``sources``: how many archives and reports each year and location has
 - ``monthly_series``: the monthly means, per year and location
 - ``heatmap``: the mean of monthly means as coloured map points, per year and field
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,13 @@ from thermatlas.operators.reports import location_readings, with_location
 from thermatlas.operators.series import location_series, monthly_series, monthly_series_schema, series_means
 from thermatlas.plans.acquisition import acquire
 from thermatlas.schema import TEMPERATURE, YEAR_LOCATION, match_measures
-from thermatlas.sources.archives import as_archives, finished
-from thermatlas.sources.results import read_results, write_results
+from thermatlas.skew import join_null_safe
+from thermatlas.sources.archives import archives_in_files, as_archives, finished
+from thermatlas.sources.files import files_in
+from thermatlas.sources.results import new_run, read_results, write_results
 from thermatlas.sources.servers import Server
 from thermatlas.sources.station_files import FILE_PLACE, IS_BAD, IS_REPORT, as_lines, bad_lines, classify_lines
+from thermatlas.sources.tuple_text import describe_reading_tuples, write_reading_tuples
 from thermatlas.sources.unpacking import archive_lines, check_archives, current, readable, unpack_archives, unreadable
 from thermatlas.workspace import cached, checkpoint, run_together
 
@@ -32,6 +38,8 @@ DEFAULT_PATTERNS = (TEMPERATURE,)
 
 _MEMBER_PLACE = ("archive_id", "file_name", "member", "line_no")
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def _parsed_once(lines: DataFrame, place: Sequence[str], measures: Sequence[str], folder: str) -> Iterator[DataFrame]:
@@ -69,6 +77,16 @@ def export_location_series(
         return _save_location_series(reports, measures, folder)
 
 
+def export_location_tuple_text(
+    spark: SparkSession, source: DataFrame | str, folder: str, patterns: Sequence[str] = DEFAULT_PATTERNS
+) -> DataFrame:
+    """Save the same readings as text in ``location_tuples``, and describe each line as it is read back."""
+    measures = match_measures(patterns)
+    with _parsed_once(as_lines(spark, source), FILE_PLACE, measures, folder) as reports:
+        write_reading_tuples(reports, measures, f"{folder}/location_tuples")
+    return describe_reading_tuples(spark, measures, f"{folder}/location_tuples")
+
+
 def export_monthly_series(
     spark: SparkSession, source: DataFrame | str, folder: str, patterns: Sequence[str] = DEFAULT_PATTERNS
 ) -> DataFrame:
@@ -81,9 +99,20 @@ def export_monthly_series(
 def heatmap_from_saved_series(
     spark: SparkSession, folder: str, patterns: Sequence[str] = DEFAULT_PATTERNS
 ) -> DataFrame:
-    """Build and save the heatmap rows from the folder's monthly series alone, and return them."""
+    """Build and save the heatmap rows from the folder's monthly series alone, and return them.
+
+    Asking for a field that the series lack is an error, and leaves the saved heatmap as it is.
+    """
     measures = match_measures(patterns)
+    saved = read_results(spark, f"{folder}/monthly_series").schema["months"].dataType.elementType.names
+    if absent := [measure for measure in measures if measure not in saved]:
+        raise ValueError(f"The monthly series in {folder} were saved without {', '.join(absent)}")
     series = read_results(spark, f"{folder}/monthly_series", monthly_series_schema(measures))
+    return save_heatmap(series, measures, folder)
+
+
+def save_heatmap(series: DataFrame, measures: Sequence[str], folder: str) -> DataFrame:
+    """Save the heatmap rows of monthly series, and return them."""
     return write_results(heatmap_layer(series_means(series, measures), keep=["months"]), f"{folder}/heatmap")
 
 
@@ -94,10 +123,16 @@ def _check_and_set_aside(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def extract_members(spark: SparkSession, source: DataFrame | str, folder: str) -> DataFrame:
-    """Save the members of all intact archives, superseded or not, to the table ``members``; return it."""
+    """Extract the members of all intact archives, superseded or not, and return the table ``members``.
+
+    It has a row for each member, which names the ``file`` in the same run that holds the member's bytes.
+    """
     archives = finished(as_archives(spark, source))
     intact = readable(_check_and_set_aside(archives, folder))
-    return write_results(unpack_archives(archives, intact, ["archive_id", "file_name"]), f"{folder}/members")
+    with new_run(spark, f"{folder}/members") as run:
+        members = unpack_archives(archives, intact, f"{run}/_files", ["archive_id", "file_name"])
+        members.write.mode("append").parquet(run)
+    return read_results(spark, f"{folder}/members", members.schema)
 
 
 def analyze(
@@ -109,17 +144,42 @@ def analyze(
     extracted to disk.
     """
     measures = match_measures(patterns)
-    archives = finished(as_archives(spark, source))
-    in_use = current(_check_and_set_aside(archives, folder))
-    lines = archive_lines(archives, in_use, ["archive_id", "file_name", "year"])
+    files = as_archives(spark, source)
+    archives = finished(files)
+    checked = _check_and_set_aside(archives, folder)
+    if readable(checked).isEmpty():
+        _log.warning("No archive counts, so the results are empty. %s/skipped_files tells why.", folder)
+    lines = archive_lines(archives, current(checked), ["archive_id", "file_name", "year"])
+    counts = F.expr("count(DISTINCT archive_id) AS archives"), F.expr("count(*) AS reports")
     with _parsed_once(lines, _MEMBER_PLACE, measures, folder) as reports:
+        return run_together(
+            spark,
+            lambda: save_heatmap(save_monthly_series(reports, measures, folder), measures, folder),
+            lambda: _save_location_series(reports, measures, folder),
+            lambda: write_results(reports.groupBy(*YEAR_LOCATION).agg(*counts), f"{folder}/sources"),
+            lambda: write_results(_skipped(files, checked), f"{folder}/skipped_files"),
+        )[0]
+
+
+def _skipped(files: DataFrame, checked: DataFrame) -> DataFrame:
+    named = files.selectExpr("archive_id", "version", f"{'path' if 'path' in files.columns else 'file_name'} AS file")
+    reason = "if(version IS NULL, 'Not named like a finished archive', problem) AS reason"
+    verdicts = named.join(unreadable(checked), "archive_id", "left")
+    return verdicts.selectExpr("archive_id", "file", reason).where("reason IS NOT NULL")
+
+
+def analyze_plain_archives(
+    spark: SparkSession, downloads: Sequence[str], folder: str, patterns: Sequence[str] = DEFAULT_PATTERNS
+) -> DataFrame:
+    """Like :func:`analyze`, for all files named just ``YEAR_data.zip`` in the download folders or below them."""
+    files = reduce(DataFrame.union, (files_in(spark, download, recursive=True) for download in downloads))
+    return analyze(spark, archives_in_files(files.dropDuplicates(["path"]), plain_names=True), folder, patterns)
 
-        def means_and_heatmap() -> DataFrame:
-            save_monthly_series(reports, measures, folder)
-            return heatmap_from_saved_series(spark, folder, patterns)
 
-        heatmap, _ = run_together(spark, means_and_heatmap, lambda: _save_location_series(reports, measures, folder))
-    return heatmap
+def location_summary(spark: SparkSession, folder: str, measure: str = TEMPERATURE) -> DataFrame:
+    """From a saved analysis, every year and location's ``archives``, ``reports``, ``months`` and ``value``."""
+    means = series_means(read_results(spark, f"{folder}/monthly_series"), [measure]).drop("field")
+    return join_null_safe(read_results(spark, f"{folder}/sources"), means, YEAR_LOCATION)
 
 
 def listings_to_heatmap(
@@ -132,4 +192,5 @@ def listings_to_heatmap(
 ) -> DataFrame:
     """Mirror every station file of the years, then analyse the archives. A restart keeps finished archives."""
     acquired = acquire(spark, server, download_folder, years, sample_size=None, resume=True)
+    acquired.require_complete()
     return analyze(spark, checkpoint(acquired.archives()), result_folder, patterns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.functions.csv_text import HEADER_LINE, quoted_line
-from thermatlas.operators.heatmap import heatmap_layer
+from thermatlas.operators.heatmap import with_coordinates
 from thermatlas.operators.means import field_values, monthly_means
 from thermatlas.operators.rendering import render_heatmaps
 from thermatlas.operators.reports import of_known_stations, to_reports
@@ -24,24 +24,25 @@ MIN_SHARDS = 16
 def pack_station_archives(observations: DataFrame, folder: str, shards: int | None = None) -> DataFrame:
     """Write one CSV file per station and month into sharded yearly zips, superseding the folder's archives.
 
-    Files are sharded by station and month together, so a very busy station is spread over archives too.
+    Files are sharded by station and month together, so a very busy station is spread over archives too,
+    and a very busy month is sorted by many tasks.
     Returns ``station, month, member, archive, reports, size`` for each file, read back from the zips.
     """
     shards = shards or max(math.ceil(observations.count() / REPORTS_PER_SHARD), MIN_SHARDS)
-    # Member names are flat, so path separators in a station's id are percent-encoded.
-    flat_station = r"replace(replace(replace(station, '%', '%25'), '/', '%2F'), '\\', '%5C')"
+    # Member names are flat, so a station's path separators are percent-encoded, as is what looks like their codes.
+    flat_station = r"replace(replace(regexp_replace(station, '%(?=2F|5C|25)', '%25'), '/', '%2F'), '\\', '%5C')"
     member = F.expr(f"{flat_station} || '_' || month || '.csv' AS member")
     lines = (
         of_known_stations(to_reports(observations))
         .withColumn("shard", F.expr(f"pmod(xxhash64(station, month), {shards})"))
-        .select(*SLOT, member, "ts", quoted_line().alias("content"))
+        .select(*SLOT, member, "ts", F.spark_partition_id().alias("origin"), quoted_line().alias("content"))
     )
     named, version = as_next_version(lines, folder)
-    pack_lines(named, folder, ["ts"], HEADER_LINE)
+    pack_lines(named, folder, ["ts", "origin"], HEADER_LINE)
 
     written = archives_in_folder(observations.sparkSession, folder).where(f"version = {version}")
     return list_members(written, ["file_name"]).selectExpr(
-        "url_decode(replace(left(member, length(member) - 12), '+', '%2B')) AS station",
+        r"replace(replace(replace(left(member, length(member) - 12), '%2F', '/'), '%5C', '\\'), '%25', '%') AS station",
         "substr(member, -11, 7) AS month",
         "member",
         "file_name AS archive",
@@ -54,5 +55,5 @@ def publish_heatmap_images(
     reports: DataFrame, outlines: DataFrame, folder: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Write ``YEAR_FIELD_heatmap.png`` for every year and measure that has values; give a row per image."""
-    layer = heatmap_layer(field_values(monthly_means(reports, measures), measures))
-    return render_heatmaps(layer, outlines, folder)
+    points = with_coordinates(field_values(monthly_means(reports, measures), measures))
+    return render_heatmaps(points, outlines, folder)

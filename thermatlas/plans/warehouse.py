@@ -11,7 +11,7 @@ from thermatlas.functions.cells import filled_cells
 from thermatlas.functions.clock import calendar_parts
 from thermatlas.operators.reports import drop_header_rows, month_bucket, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, WIND_SPEED, text_schema
-from thermatlas.skew import broadcast_if_small, first_rows, join_null_safe
+from thermatlas.skew import broadcast_if_small, first_rows
 from thermatlas.sources.results import write_results
 from thermatlas.sources.station_files import (
     FILE_PLACE,
@@ -22,7 +22,7 @@ from thermatlas.sources.station_files import (
     parse_observations,
 )
 from thermatlas.sources.versioned import VersionedTable
-from thermatlas.workspace import checkpoint, new_folder, run_together
+from thermatlas.workspace import cached, checkpoint, new_folder
 
 # A merge rewrites whole partitions, so the store is cut into partitions of at most about this size.
 REPORTS_PER_BUCKET = 50_000_000
@@ -60,7 +60,7 @@ def load_observation_table(
         temperature=TEMPERATURE,
         wind_speed=WIND_SPEED,
     ).withColumns({"ts": parts["ts"], "filled_cells": filled_cells(), "month": parts["month"]})
-    return write_results(typed, f"{folder}/observations", ["month"])
+    return write_results(typed.hint("rebalance", "month"), f"{folder}/observations", ["month"])
 
 
 class ReportStore:
@@ -75,29 +75,33 @@ class ReportStore:
     SCHEMA = f"{text_schema(COLUMNS)}, delivery string, action string, previous_cell string"
     FIRST_LOAD = "first-load"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        """A partition holds one month of one of ``buckets`` groups of stations.
+
+        The number is fixed by the first load or delivery. By default it follows the size of that one.
+        """
         self.spark = spark
         self.folder = folder
+        self.buckets = buckets
         self.table = self._table(buckets=1)
 
     def _table(self, buckets: int) -> VersionedTable:
-        # A station file covers one station and year, so it touches a single partition.
-        partition = f"substr(DATE, 1, 4) || '-' || pmod(xxhash64(STATION), {buckets})"
+        partition = f"substr(DATE, 1, 7) || '-' || pmod(xxhash64(STATION), {buckets})"
         return VersionedTable(self.spark, f"{self.folder}/reports", self.SCHEMA, partition)
 
-    def initialize(self, observations: DataFrame, buckets: int | None = None) -> None:
+    def _lay_out_for(self, first_load: DataFrame) -> None:
+        if not self.table.commit_count():
+            self.table = self._table(self.buckets or max(math.ceil(first_load.count() / REPORTS_PER_BUCKET), 1))
+
+    def initialize(self, observations: DataFrame) -> None:
         """Fill a new store with the last received report of each key. An existing store is left as it is."""
-        if self.table.labels():
+        if self.table.commit_count():
             return
-        buckets = buckets or max(math.ceil(observations.count() / REPORTS_PER_BUCKET), 1)
+        self._lay_out_for(observations)
         reports = month_bucket(drop_header_rows(observations), on_error="drop")
         latest = first_rows(reports, self.KEY, [F.desc("received_at"), F.desc(TEMPERATURE)])
         audit = [f"string(NULL) AS {name}" for name in ("delivery", "action", "previous_cell")]
-        rows = latest.selectExpr(*COLUMNS, *audit)
-        if buckets > 1:
-            # Without this, every task would write a small file to every partition.
-            rows = rows.withColumn("bucket", F.expr(f"pmod(xxhash64(STATION), {buckets})")).hint("rebalance", "bucket")
-        self._table(buckets).append(self.FIRST_LOAD, rows)
+        self.table.append(self.FIRST_LOAD, latest.selectExpr(*COLUMNS, *audit))
 
     def merge(self, source: DataFrame | str, delivery: str) -> None:
         """Merge station files: each key's last delivered line replaces the stored report, or is added.
@@ -107,28 +111,28 @@ class ReportStore:
         """
         if not re.fullmatch(r"\w[\w.-]*", delivery):
             raise ValueError(f"A delivery's name may only have letters, digits, '_', '.' and '-': {delivery!r}")
-        if f"delivery-{delivery}" in self.table.labels():
+        if self.table.has(f"delivery-{delivery}"):
             return
         lines = as_lines(self.spark, source)
 
         # Lines are chosen and matched while they are still one text; only the winners are cut into cells.
         recency = [F.desc(name) for name in ("delivered_at", "file_id", "line_no") if name in lines.columns]
-        winners = first_rows(classify_lines(lines, self.KEY).where(IS_REPORT), self.KEY, recency)
-        latest, _ = run_together(
-            self.spark,
-            lambda: checkpoint(winners.select(*self.KEY, "line")),
-            lambda: _quarantine(lines, f"{self.folder}/deliveries/{delivery}"),
-        )
+        place = dict.fromkeys([*FILE_PLACE, *lines.columns])
+        with cached(classify_lines(lines, self.KEY).select(*place, "kind", *self.KEY)) as classified:
+            write_results(bad_lines(classified, FILE_PLACE), f"{self.folder}/deliveries/{delivery}/bad_lines")
+            latest = checkpoint(first_rows(classified.where(IS_REPORT), self.KEY, recency).select(*self.KEY, "line"))
+        self._lay_out_for(latest)
 
         def replace_or_add(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            keys = broadcast_if_small(delivered.select(*self.KEY))
-            kept = join_null_safe(stored, keys, self.KEY, "anti")
-            before = stored.selectExpr(*self.KEY, f"{TEMPERATURE} AS previous_cell", "'updated' AS action")
-            before = join_null_safe(before, keys, self.KEY, "semi").hint("merge")
-            matched = join_null_safe(delivered, before, self.KEY, "left").selectExpr(
+            # Keys are free text. Their digests have a fixed size, so counting them bounds the broadcast.
+            key = F.unhex(F.sha2(F.to_json(F.array(*self.KEY)), 256))
+            stored, delivered = stored.withColumn("key", key), delivered.select(key.alias("key"), "line")
+            keys = broadcast_if_small(delivered.select("key"))
+            before = stored.selectExpr("key", f"{TEMPERATURE} AS previous_cell", "'updated' AS action")
+            matched = delivered.join(before.join(keys, "key", "semi").hint("merge"), "key", "left").selectExpr(
                 "line", "previous_cell", "coalesce(action, 'inserted') AS action", f"'{delivery}' AS delivery"
             )
-            return kept.unionByName(parse_observations(matched))
+            return stored.join(keys, "key", "anti").drop("key").unionByName(parse_observations(matched))
 
         self.table.merge(f"delivery-{delivery}", latest, replace_or_add, self.table.partitions_of(latest))
 

@@ -12,10 +12,9 @@ from thermatlas.workspace import new_folder
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every member of every intact archive into a table, and list what was extracted."""
+    """Extract every member of every intact archive into a file, and list what was extracted."""
     members = analysis.extract_members(spark, read_archives(spark, data_dir), new_folder(spark, "members"))
-    listed = members.where("md5 IS NOT NULL").select("archive_id", "member", "size", "md5")
-    return listed.withColumn("is_csv", has_suffix("member"))
+    return members.select("archive_id", "member", "size", "md5").withColumn("is_csv", has_suffix("member"))
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:

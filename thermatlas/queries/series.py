@@ -40,7 +40,7 @@ def location_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's yearly series of raw temperature cells, listed reading by reading."""
     readings = reports.location_readings(read_reports(spark, data_dir), [TEMPERATURE], YEAR_LOCATION)
-    numbered = readings.withColumn("origin", F.monotonically_increasing_id())
+    numbered = checkpoint(readings.withColumn("origin", F.monotonically_increasing_id()))
     return _reading_rows(checkpoint(series.location_series(numbered, [TEMPERATURE])))
 
 
@@ -83,6 +83,12 @@ def export_location_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reading_rows(analysis.export_location_series(spark, lines, new_folder(spark, "results")))
 
 
+def export_location_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the station files' raw temperatures as one line of text per year and location; describe the lines."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return analysis.export_location_tuple_text(spark, lines, new_folder(spark, "results"))
+
+
 def export_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the station files' monthly mean temperatures as one record per year and location; list the months."""
     lines = read_table(spark, data_dir, "csv_lines")

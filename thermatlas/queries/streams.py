@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermatlas.operators.reports import to_reports
-from thermatlas.schema import LOCATION, TEMPERATURE
-from thermatlas.sources.tables import stream_table
-from thermatlas.streaming.archives import ArchiveIngestion, ResultRefresh
+from thermatlas.schema import LOCATION, TEMPERATURE, WIND_SPEED
+from thermatlas.sources.tables import read_table, stream_table
+from thermatlas.streaming.archives import ArchiveIngestion
 from thermatlas.streaming.job import StreamJob
 from thermatlas.streaming.outages import StationOutages
+from thermatlas.streaming.refresh import HeatmapRefresh, ResultRefresh
 from thermatlas.streaming.reports import DailySummaries, DistinctReports, LatestConditions, MonthlyMeans
 from thermatlas.workspace import new_folder
 
@@ -50,3 +51,11 @@ def stream_watch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means and heatmap values, refreshed as the archive table's versions replace each other."""
     return _run(ResultRefresh, spark, data_dir, "zip_archives")
+
+
+def stream_redraw_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature and wind maps, with their series and images, redrawn as archive versions replace each other."""
+    outlines = read_table(spark, data_dir, "land_outlines")
+    job = HeatmapRefresh(spark, new_folder(spark, "stream"), [TEMPERATURE, WIND_SPEED], outlines)
+    points = job.catch_up(stream_table(spark, data_dir, "zip_archives"))
+    return points.select("year", "field", *LOCATION, "reports", "months", "value", "vmin", "vmax", "norm", "image")

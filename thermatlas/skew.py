@@ -20,6 +20,19 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, and a few more, found without shuffling ``rows``.
+
+    This is a Bloom filter of at most ``BROADCAST_ROWS`` 64-bit words, however many and however long the keys are.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {shift}) & 63))" for shift in (46, 52, 58))
+    hashed = f"pmod({digest}, {BROADCAST_ROWS}) AS _word", f"{bits} AS _bits"
+    words = others.selectExpr(*hashed).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    passed = rows.selectExpr("*", *hashed).join(F.broadcast(words), "_word").where("_bits & _set = _bits")
+    return passed.drop("_word", "_bits", "_set")
+
+
 def core_count(rows: DataFrame) -> int:
     """How many tasks the cluster that ``rows`` live on runs at a time."""
     return rows.sparkSession.sparkContext.defaultParallelism

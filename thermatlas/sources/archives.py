@@ -1,21 +1,20 @@
 """Zip archives of station files, held either as rows of a table or as files in a folder.
 
 An archive frame has ``archive_id, file_name, archive_bytes, year, shard, version`` and either ``content``
-or ``path``. Only a name of the form ``YEAR_SHARD_VERSION_data.zip`` marks a finished archive, and a higher
-version supersedes the lower ones of its year and shard.
+or ``path`` and ``modified_ns``. Only a name of the form ``YEAR_SHARD_VERSION_data.zip`` marks a finished archive,
+and a higher version supersedes the lower ones of its year and shard.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.sources.files import make_folder, qualified
-from thermatlas.sources.tables import file_stream_options
+from thermatlas.sources.files import files_in
 
 SLOT = ("year", "shard")
 IDENTITY = ("archive_id", "file_name", "archive_bytes", *SLOT, "version")
 
 _FINISHED_NAME = r"\A([0-9]{4})_([0-9]{1,9})_([0-9]{1,9})_data\.zip\z"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PLAIN_NAME = r"\A([0-9]{4})_data\.zip\z"
 
 
 def archive_name(version: str = "version") -> Column:
@@ -41,26 +40,23 @@ def archives_in_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def _archives_in_files(files: DataFrame) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    return _with_name_parts(
-        files.selectExpr(
-            f"xxhash64({name}) AS archive_id", f"{name} AS file_name", "length AS archive_bytes", "path"
-        )
+def archives_in_files(files: DataFrame, plain_names: bool = False) -> DataFrame:
+    """An archive frame for listed files. No file is opened until it is needed.
+
+    With ``plain_names`` the finished name is ``YEAR_data.zip`` instead, and each such file is a shard of its own.
+    """
+    archives = files.selectExpr(
+        "xxhash64(path) AS archive_id", "file_name", "size AS archive_bytes", "path", "modified_ns"
     )
+    if not plain_names:
+        return _with_name_parts(archives)
+    dated = archives.selectExpr("*", f"try_cast(regexp_extract(file_name, r'{_PLAIN_NAME}', 1) AS int) AS year")
+    return dated.selectExpr("*", "archive_id AS shard", "if(year IS NULL, NULL, 0L) AS version")
 
 
 def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """An archive frame for the non-empty files of a folder. No file is opened until it is needed."""
-    return _archives_in_files(spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder))
-
-
-def watch_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A streaming archive frame of the archives that appear in a folder, which need not exist yet."""
-    make_folder(qualified(spark, folder))
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(**file_stream_options(options)).option("pathGlobFilter", "*_data.zip").load(folder)
-    return _archives_in_files(files)
+    """An archive frame for all files of a folder."""
+    return archives_in_files(files_in(spark, folder))
 
 
 def as_archives(spark: SparkSession, source: DataFrame | str) -> DataFrame:

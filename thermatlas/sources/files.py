@@ -1,5 +1,6 @@
 """Single files on shared storage, for the formats that Spark has no reader or writer for."""
 
+import io
 import os
 import posixpath
 import re
@@ -9,8 +10,42 @@ from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class StorageError(Exception):
+    """Storage failed to deliver a file's bytes. That says nothing about the file, so the task must be retried."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose read errors cannot be mistaken for the ``OSError`` of a decoder that reads from it."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(str(error)) from error
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -40,6 +75,34 @@ def list_names(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries)
 
 
+def list_files(folder: str, recursive: bool = False) -> pa.Table:
+    """``path, file_name, size, modified_ns`` of a folder's files.
+
+    Unlike Spark's listing, this has the empty ones too, and those whose names begin with ``_`` or a dot.
+    """
+    system, path = _locate(folder)
+    files = [entry for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)) if entry.is_file]
+    columns = {
+        "path": pa.array([folder.rstrip("/") + file.path[len(path.rstrip("/")) :] for file in files], pa.string()),
+        "file_name": pa.array([file.base_name for file in files], pa.string()),
+        "size": pa.array([file.size for file in files], pa.int64()),
+        "modified_ns": pa.array([file.mtime_ns for file in files], pa.int64()),
+    }
+    return pa.table(columns).sort_by("path")
+
+
+def files_in(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """:func:`list_files` as a DataFrame. As with Spark's readers, the listing is taken now."""
+    return spark.createDataFrame(list_files(qualified(spark, folder), recursive))
+
+
+def is_unchanged(location: str, size: int, modified_ns: int) -> bool:
+    """Whether a listed file is still there as it was."""
+    system, path = _locate(location)
+    file = system.get_file_info(path)
+    return (file.size, file.mtime_ns) == (size, modified_ns)
+
+
 def exists(location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _locate(location)
@@ -52,10 +115,10 @@ def make_folder(folder: str) -> None:
     system.create_dir(path)
 
 
-def open_file(location: str) -> BinaryIO:
+def open_file(location: str, buffer_bytes: int = 1 << 20) -> BinaryIO:
     """Open a file for reading at any offset."""
     system, path = _locate(location)
-    return system.open_input_file(path)
+    return io.BufferedReader(_StoredFile(system.open_input_file(path)), buffer_bytes)
 
 
 @contextmanager

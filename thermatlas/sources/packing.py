@@ -1,15 +1,18 @@
 """Writing zip archives from the executors. An archive appears under its name only when it is complete."""
 
-from collections.abc import Sequence
-from functools import partial
+import zipfile
+from collections.abc import Collection, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.session import prefer_small_arrow_batches
+from thermatlas.skew import first_rows, over_all_cores
 from thermatlas.sources.archives import SLOT, archive_name, archives_in_folder, finished
-from thermatlas.sources.files import make_folder, qualified
-from thermatlas.sources.zip_tasks import write_zips
+from thermatlas.sources.files import make_folder, publish, qualified
+from thermatlas.sources.staging import copy_staged, stage, stage_in_order
 from thermatlas.workspace import checkpoint
 
 
@@ -18,15 +21,17 @@ def next_version(archives: DataFrame) -> int:
     return (archives.agg(F.max("version")).first()[0] or 0) + 1
 
 
-def as_next_version(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Give rows with ``year`` and ``shard`` the ``archive`` names that supersede all of a folder's archives.
+def as_next_version(rows: DataFrame, folder: str, years: Collection[int] | None = None) -> tuple[DataFrame, int]:
+    """Give rows with ``year`` and ``shard`` the ``archive`` names that supersede a folder's archives.
 
     A shard that has no rows any more gets one with only a name, so that an empty archive replaces its old
-    files. Returns the rows and their version.
+    files. If ``years`` are given, the other years stay as they are. Returns the rows and their version.
     """
     make_folder(qualified(rows.sparkSession, folder))
     earlier = finished(archives_in_folder(rows.sparkSession, folder))
     version = next_version(earlier)
+    if years is not None:
+        earlier = earlier.where(F.col("year").isin(list(years)))
     every_shard = rows.unionByName(earlier.select(*SLOT).distinct(), allowMissingColumns=True)
     return every_shard.withColumn("archive", archive_name(str(version))), version
 
@@ -35,24 +40,40 @@ def pack_archives(files: DataFrame, folder: str, order: Sequence[str] = ()) -> D
     """Write rows of ``archive, member, content`` as uncompressed zips; return ``archive, members, member_bytes``.
 
     Of several rows for one member, the last in ``order`` wins. An optional ``comment`` column is stored with
-    the member. A row with a null member only makes sure that its archive exists.
+    the member. A row with a null member only makes sure that its archive exists. The content may already be
+    ``staged``; either way it is never shuffled.
     """
-    return _write_zips(files, folder, [F.desc(name) for name in order], header=None)
+    parts = stage(files) if "content" in files.columns else files
+    last_first = [*map(F.desc, order), "staged"]
+    return _write_zips(first_rows(parts, ["archive", "member"], last_first, rank="run"), folder, b"")
 
 
 def pack_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str = "") -> DataFrame:
     """Like :func:`pack_archives`, but a member is the header followed by all of its rows in ``order``."""
-    return _write_zips(lines, folder, order, header.encode())
-
-
-def _write_zips(rows: DataFrame, folder: str, order: Sequence[Column | str], header: bytes | None) -> DataFrame:
-    """Spark sorts the rows and tasks stream them out, so no archive has to fit in memory."""
-    prefer_small_arrow_batches(rows.sparkSession)
-    comment = "coalesce(comment, '')" if "comment" in rows.columns else "''"
-    ordered = (
-        rows.repartition("archive")
-        .sortWithinPartitions("archive", "member", *order)
-        .selectExpr("archive", "member", f"{comment} AS comment", "coalesce(binary(content), X'') AS content")
-    )
-    write = partial(write_zips, folder=qualified(rows.sparkSession, folder), header=header)
+    return _write_zips(stage_in_order(lines, ["archive", "member"], order), folder, header.encode())
+
+
+def _write_zips(parts: DataFrame, folder: str, header: bytes) -> DataFrame:
+    folder = qualified(parts.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive")):
+            with publish(f"{folder}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
+                for member, runs in groupby(rows, itemgetter("member")):
+                    if member is not None:
+                        _write_member(archive, header, next(runs), runs)
+            sizes = [entry.file_size for entry in archive.infolist()]
+            yield pa.record_batch({"archive": [name], "members": [len(sizes)], "member_bytes": [sum(sizes)]})
+
+    comment = "coalesce(comment, '')" if "comment" in parts.columns else "''"
+    narrow = parts.selectExpr("archive", "member", "run", f"{comment} AS comment", "staged")
+    ordered = over_all_cores(narrow, "archive").sortWithinPartitions("archive", "member", "run")
     return checkpoint(ordered.mapInArrow(write, "archive string, members bigint, member_bytes bigint"))
+
+
+def _write_member(archive: zipfile.ZipFile, header: bytes, first: dict, further: Iterator[dict]) -> None:
+    entry = zipfile.ZipInfo(first["member"])
+    entry.comment = first["comment"].encode()
+    with archive.open(entry, "w", force_zip64=True) as data:
+        data.write(header)
+        copy_staged((run["staged"] for run in chain([first], further)), data)

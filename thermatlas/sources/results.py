@@ -5,13 +5,14 @@ earlier output in one step, a failed run leaves it in force, and no write can de
 """
 
 import re
-from collections.abc import Iterator, Sequence
+import shutil
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from thermatlas.sources.files import exists, list_names, publish, qualified
+from thermatlas.sources.files import exists, list_files, list_names, open_file, publish, qualified
 
 _COMPLETE = "_COMPLETE"
 
@@ -20,6 +21,10 @@ def _runs(path: str) -> list[str]:
     return [f"{path}/{name}" for name in list_names(path) if re.fullmatch(r"run-[0-9]{8}", name)]
 
 
+def _last_complete(spark: SparkSession, path: str) -> str | None:
+    return next((run for run in reversed(_runs(qualified(spark, path))) if exists(f"{run}/{_COMPLETE}")), None)
+
+
 @contextmanager
 def new_run(spark: SparkSession, path: str) -> Iterator[str]:
     """An unused folder to write to. It replaces the result's earlier content if the block succeeds."""
@@ -33,12 +38,20 @@ def new_run(spark: SparkSession, path: str) -> Iterator[str]:
 
 def current_run(spark: SparkSession, path: str) -> str:
     """The folder that holds a result's current files. A retention job may expire the runs before it."""
-    for run in reversed(_runs(qualified(spark, path))):
-        if exists(f"{run}/{_COMPLETE}"):
-            return run
+    if run := _last_complete(spark, path):
+        return run
     raise FileNotFoundError(f"No complete result has been saved at {path}")
 
 
+def carry_over(spark: SparkSession, path: str, run: str, without: Collection[str]) -> None:
+    """Copy a small result's current sub-folders, if it has any, into a new run, except the named ones."""
+    if earlier := _last_complete(spark, path):
+        for name in set(list_names(earlier)) - {_COMPLETE, *without}:
+            for file in list_files(f"{earlier}/{name}")["path"].to_pylist():
+                with open_file(file) as source, publish(run + file.removeprefix(earlier)) as copy:
+                    shutil.copyfileobj(source, copy)
+
+
 def write_results(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:

@@ -12,8 +12,9 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from thermatlas.skew import first_rows
+from thermatlas.skew import broadcast_if_small, first_rows
 from thermatlas.workspace import checkpoint
 
 # The yearly index pages of NOAA's Local Climatological Data.
@@ -23,7 +24,7 @@ TIMEOUT_SECONDS = 30
 Transport = Callable[[str, float], tuple[int, bytes]]
 
 _ANSWER = pa.schema(
-    [("file_url", pa.string()), ("retried", pa.bool_()), ("status", pa.int32()), ("content", pa.binary())]
+    {"file_url": pa.string(), "retried": pa.bool_(), "status": pa.int32(), "content": pa.binary(), "error": pa.string()}
 )
 
 
@@ -34,9 +35,10 @@ class Server(Protocol):
         """``url, year, html`` of the years' pages that answer 200, except the urls in ``skip``."""
 
     def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """``file_url, retried, status, content`` for each distinct ``file_url`` of the requests.
+        """``file_url, retried, status, content, error`` for each distinct ``file_url`` of the requests.
 
-        A request that times out is sent once more; if that times out too, its status is null.
+        A request without an answer is sent once more; if that fails too, its status is null. Unless it timed
+        out, ``error`` then tells why the server could not be reached.
         """
 
 
@@ -65,15 +67,24 @@ class RecordedServer:
         return _without(pages.select("url", "year", "html"), skip)
 
     def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """Each url's first recorded attempt, or its second after a timeout."""
-        first_two = first_rows(self.file_responses, ["file_url"], ["response_id"], 2, rank="attempt")
+        """Each url's first recorded attempt, or its second after a timeout.
+
+        The attempts are chosen without their bodies, and only the chosen bodies are then picked from the table.
+        """
+        urls = requests.select("file_url").distinct()
+        attempts = urls.join(self.file_responses.select("file_url", "response_id", "status"), "file_url", "left")
         along = "OVER (PARTITION BY file_url ORDER BY response_id)"
-        answers = first_two.selectExpr(
-            "*", f"first(status) {along} IS NULL AS retried", f"lead(attempt) {along} IS NULL AS is_last"
-        ).where("if(retried, is_last, attempt = 1)")
-        # The hint keeps Spark from broadcasting bodies whose compressed size looks small.
-        answered = requests.select("file_url").distinct().join(answers.hint("merge"), "file_url", "left")
-        return answered.selectExpr("file_url", "coalesce(retried, false) AS retried", "status", "content")
+        answers = checkpoint(
+            first_rows(attempts, ["file_url"], ["response_id"], 2, rank="attempt")
+            .selectExpr("*", f"response_id IS NOT NULL AND first(status) {along} IS NULL AS retried")
+            .selectExpr("*", f"lead(attempt) {along} IS NULL AS is_last")
+            .where("if(retried, is_last, attempt = 1)")
+            .select("file_url", "retried", "status", "response_id")
+        )
+        chosen = broadcast_if_small(answers.where("status IS NOT NULL").select("response_id", "retried"))
+        answered = self.file_responses.join(chosen, "response_id")
+        every = answered.unionByName(answers.where("status IS NULL"), allowMissingColumns=True)
+        return every.selectExpr("file_url", "retried", "status", "content", "string(NULL) AS error")
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
@@ -92,11 +103,8 @@ def _request(url: str, transport: Transport, timeout: float) -> dict:
             status, content = transport(url, timeout)
             return {"file_url": url, "retried": retried, "status": status, "content": content}
         except (OSError, HTTPException) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            # An unreachable server must stop the job, or empty archives would supersede good ones.
-            if retried and not timed_out:
-                raise
-    return {"file_url": url, "retried": True}
+            failure = None if isinstance(getattr(error, "reason", error), TimeoutError) else repr(error)
+    return {"file_url": url, "retried": True, "error": failure}
 
 
 def _request_all(batches: Iterator[pa.RecordBatch], transport: Transport, timeout: float):
@@ -119,16 +127,19 @@ class HttpServer:
     transport: Transport = http_get
 
     def fetch_listings(self, years: Sequence[int] | None, skip: DataFrame | None = None) -> DataFrame:
-        """Request each listing for each year."""
+        """Request each listing for each year. A page that cannot be reached stops the job."""
         if years is None:
             raise ValueError("A live server cannot tell which years it has; name the years")
         addresses = {(page.replace("{year}", str(year)), year) for page in self.listings for year in years}
         pages = _without(self.spark.createDataFrame(sorted(addresses), "url string, year int"), skip)
-        answers = keep_successful(self.fetch_files(pages.selectExpr("url AS file_url")))
+        responses = self.fetch_files(pages.selectExpr("url AS file_url"))
+        if failed := responses.where("error IS NOT NULL").first():
+            raise ConnectionError(f"{failed.file_url}: {failed.error}")
+        answers = keep_successful(responses)
         return pages.join(answers.selectExpr("file_url AS url", "make_valid_utf8(string(content)) AS html"), "url")
 
     def fetch_files(self, requests: DataFrame) -> DataFrame:
         """Download now, and keep the answers in the shared folder."""
         urls = requests.select("file_url").distinct().repartition(self.concurrency)
         download = partial(_request_all, transport=self.transport, timeout=self.timeout)
-        return checkpoint(urls.mapInArrow(download, "file_url string, retried boolean, status int, content binary"))
+        return checkpoint(urls.mapInArrow(download, from_arrow_schema(_ANSWER)))

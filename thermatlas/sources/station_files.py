@@ -1,7 +1,8 @@
 """Station files as lines, and lines as cells."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +10,11 @@ from thermatlas.functions.clock import is_valid_time
 from thermatlas.functions.csv_text import leading_text, named_cells
 from thermatlas.functions.evaluation import fields_once, once
 from thermatlas.schema import COLUMNS
-from thermatlas.skew import broadcast_if_small, leaves_cores_idle, over_all_cores
-from thermatlas.workspace import checkpoint
+from thermatlas.skew import core_count, leaves_cores_idle, over_all_cores
+from thermatlas.sources.files import files_in, open_file
 
-# A file up to this size is read as one value, which numbers its lines in a single pass.
-WHOLE_FILE_BYTES = 32 << 20
+# Files are read in slices of this size. A line belongs to the slice in which it begins.
+SLICE_BYTES = 8 << 20
 
 FILE_PLACE = ("file_id", "line_no", "file_path")
 
@@ -26,37 +27,45 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_id`` is a hash of the path, and ``delivered_at`` is the file's modification time.
     """
-
-    def read(size_test: str, **options) -> DataFrame:
-        text = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True, **options)
-        return text.where(f"_metadata.file_size {size_test} {WHOLE_FILE_BYTES}").selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
-            "_metadata.file_path",
-            "_metadata.file_modification_time AS delivered_at",
-            "_metadata.file_block_start AS split",
-            "make_valid_utf8(value) AS text",
-        )
-
-    without_last = "if(endswith(text, '{}'), left(text, length(text) - 1), text)"
-    unterminated, line = without_last.format(r"\n"), without_last.format(r"\r")
-    file = ["file_id", "file_path", "delivered_at"]
-    ordinary = (
-        read("<=", wholetext=True)
-        .selectExpr(*file, rf"posexplode(split({unterminated}, '\n')) AS (place, text)")
-        .selectExpr(*file, "place + 1L AS line_no", "text")
+    files = files_in(spark, folder, recursive=True).where("endswith(file_name, '.csv') AND size > 0")
+    total_bytes = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(total_bytes // (16 * SLICE_BYTES), core_count(files))
+    slices = files.selectExpr("*", f"explode(sequence(0L, size - 1, {SLICE_BYTES}L)) AS start")
+
+    # Numbering needs the line counts of a file's earlier slices. A file of one slice is read only once.
+    earlier = _with_text(slices.where(f"start + {SLICE_BYTES} < size"), tasks)
+    counts = earlier.selectExpr("path", f"start + {SLICE_BYTES} AS start", r"size(split(text, '\n')) AS lines")
+    skipped = "sum(lines) OVER (PARTITION BY path ORDER BY start) AS skipped"
+    texts = _with_text(slices.join(counts.hint("merge"), ["path", "start"], "left").selectExpr("*", skipped), tasks)
+    return texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (place, line)").selectExpr(
+        "xxhash64(path) AS file_id",
+        "path AS file_path",
+        "timestamp_micros(modified_ns DIV 1000) AS delivered_at",
+        "coalesce(skipped, 0) + place + 1 AS line_no",
+        "line",
     )
-    large = _number_across_splits(read(">", lineSep="\n")).select(ordinary.columns)
-    return ordinary.union(large).selectExpr(*file, "line_no", f"{line} AS line")
-
-
-def _number_across_splits(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to the lines of files that several tasks read, without bringing a file together."""
-    # The lines are stored first, because a second scan could be split differently.
-    lines = checkpoint(lines.withColumn("row", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_id", "split").agg(F.expr("max(row) AS last_row"), F.expr("count(*) AS lines"))
-    shift = "sum(lines) OVER (PARTITION BY file_id ORDER BY split) - last_row AS shift"
-    shifts = broadcast_if_small(checkpoint(splits.selectExpr("file_id", "split", shift)))
-    return lines.join(shifts, ["file_id", "split"]).selectExpr("*", "row + shift AS line_no")
+
+
+def decode_lines(content: bytes) -> str:
+    """Whole lines of a station file, loose or zipped, as text with LF between them."""
+    return content.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
+
+
+def _with_text(slices: DataFrame, tasks: int) -> DataFrame:
+    """Add the ``text`` of each slice. One in which no line begins gives no row."""
+    slice_bytes = SLICE_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            with open_file(row["path"][0].as_py()) as stream:
+                if start := row["start"][0].as_py():
+                    stream.seek(start - 1)
+                    stream.readline(slice_bytes + 1)
+                if content := stream.read(start + slice_bytes - stream.tell()):
+                    rest = b"" if content.endswith(b"\n") else stream.readline()
+                    yield row.append_column("text", [decode_lines(content + rest)])
+
+    return slices.repartition(tasks).mapInArrow(read, slices.selectExpr("*", "string(NULL) AS text").schema)
 
 
 def as_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:

@@ -1,16 +1,37 @@
-"""Monthly series as text, one Python tuple per line: ``('40.0', '-75.0', [[20.0, 6.0], [50.0, nan]])``."""
+"""Series as text, one Python tuple per line.
 
-from collections.abc import Sequence
+Monthly means look like ``('40.0', '-75.0', [[20.0, 6.0], [50.0, nan]])``, and a location's raw readings like
+``('40.0', '-75.0', [['12'], [''], ['13s']])``.
+"""
 
+import hashlib
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermatlas.schema import LOCATION, YEAR_LOCATION
+from thermatlas.skew import over_all_cores
+from thermatlas.sources.files import files_in, open_file, publish
 from thermatlas.sources.results import current_run, new_run
+from thermatlas.sources.staging import copy_staged, stage_in_order
+
+SHARD_BYTES = 128 << 20
+# A longer line is read in several steps.
+READ_BYTES = 4 << 20
 
 # Characters that cannot stand between the quotes as they are, apart from the backslash itself.
 _ESCAPES = {"'": r"\'", "\n": r"\n", "\r": r"\r"}
 _QUOTED = r"'((?:[^'\\]++|\\.)*+)'"
 _LINE = rf"(?s)\A\({_QUOTED}, {_QUOTED}, (\[.*\])\)\z"
+_HEAD = re.compile(rf"(?s)\({_QUOTED}, {_QUOTED}, ".encode())
+_SEPARATOR = ", "
 
 
 def _escape(text: str) -> Column:
@@ -58,3 +79,70 @@ def read_tuple_text(spark: SparkSession, measures: Sequence[str], folder: str) -
     return records.selectExpr("*", "posexplode(months) AS (place, means)").selectExpr(
         "year", "lat", "lon", "place + 1 AS seq", *means
     )
+
+
+def write_reading_tuples(readings: DataFrame, measures: Sequence[str], folder: str) -> None:
+    """Save one line per year and location, with its raw cells by time and then by cell, as ``year=Y/part-N.txt``.
+
+    Null counts as the empty text. A line may have any length, because many tasks prepare its parts and none holds it.
+    """
+    spelled = readings.fillna("", [*LOCATION, *measures])
+    item = F.concat(F.lit(f"{_SEPARATOR}['"), F.concat_ws("', '", *map(_escape, measures)), F.lit("']"))
+    items = spelled.select(*YEAR_LOCATION, "ts", *measures, F.spark_partition_id().alias("task"), item.alias("content"))
+    runs = stage_in_order(items, YEAR_LOCATION, ["ts", *measures, "task"])
+    shards = (runs.selectExpr("sum(staged.stop - staged.start)").first()[0] or 0) // SHARD_BYTES + 1
+    file = F.expr(f"format_string('year=%d/part-%05d.txt', year, pmod(xxhash64(lat, lon), {shards})) AS file")
+    head = F.format_string("('%s', '%s', [", _escape("lat"), _escape("lon")).alias("head")
+    by_file = over_all_cores(runs.select(file, head, "run", "staged"), "file")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+            with publish(f"{run}/{name}") as stream:
+                for opening, parts in groupby(rows, itemgetter("head")):
+                    first = next(parts)["staged"]
+                    first["start"] += len(_SEPARATOR)
+                    stream.write(opening.encode())
+                    copy_staged(chain([first], map(itemgetter("staged"), parts)), stream)
+                    stream.write(b"])\n")
+            yield pa.record_batch({"file": [name]})
+
+    with new_run(readings.sparkSession, folder) as run:
+        by_file.sortWithinPartitions("file", "head", "run").mapInArrow(write, "file string").count()
+
+
+def describe_reading_tuples(spark: SparkSession, measures: Sequence[str], folder: str) -> DataFrame:
+    """``year, lat, lon, readings, size, md5`` of each saved line, from the text alone. A damaged line fails."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with open_file(path) as stream:
+                lines = ({"path": path} | line for line in iter(partial(_describe_line, stream), None))
+                while some := list(islice(lines, 1000)):
+                    yield pa.RecordBatch.from_pylist(some)
+
+    shards = files_in(spark, current_run(spark, folder), recursive=True).where("file_name LIKE 'part-%.txt'")
+    schema = "path string, lat string, lon string, cells bigint, size bigint, md5 string"
+    lines = over_all_cores(shards.select("path")).mapInArrow(describe, schema)
+    year = F.expr("int(regexp_extract(path, 'year=([0-9]+)/[^/]+$')) AS year")
+    location = (_unescape(F.col(name)).alias(name) for name in LOCATION)
+    return lines.select(year, *location, F.expr(f"cells DIV {len(measures)} AS readings"), "size", "md5")
+
+
+def _describe_line(stream: BinaryIO) -> dict | None:
+    digest, size, quotes, beginning, head, chunk = hashlib.md5(usedforsecurity=False), 0, 0, b"", None, b""
+    while not chunk.endswith(b"\n") and (chunk := stream.readline(READ_BYTES)):
+        # An escape must not be cut in two.
+        if (len(chunk) - len(chunk.rstrip(b"\\"))) % 2:
+            chunk += stream.read(1)
+        if not head:
+            beginning += chunk
+            head = _HEAD.match(beginning)
+        digest.update(chunk.removesuffix(b"\n"))
+        size += len(chunk)
+        quotes += re.sub(rb"\\.", b"", chunk).count(b"'")
+    if not size:
+        return None
+    if not head or quotes % 2 or not chunk.endswith(b"\n"):
+        raise ValueError(f"Not a series line: {beginning[:100]!r}")
+    location = {"lat": head[1].decode(), "lon": head[2].decode()}
+    return location | {"cells": quotes // 2 - 2, "size": size - 1, "md5": digest.hexdigest()}

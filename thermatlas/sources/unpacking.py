@@ -4,7 +4,6 @@ import io
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -13,16 +12,17 @@ from pyspark.sql import functions as F
 from thermatlas.session import prefer_small_arrow_batches
 from thermatlas.skew import broadcast_if_small, core_count, first_rows, leaves_cores_idle, over_all_cores
 from thermatlas.sources.archives import IDENTITY, SLOT, finished
-from thermatlas.sources.files import open_file
-from thermatlas.sources.zip_tasks import find_damage, member_pieces
+from thermatlas.sources.files import StorageError, is_unchanged, open_file, qualified
+from thermatlas.sources.zip_tasks import describe_members, extract_members, find_damage, member_texts
 from thermatlas.workspace import checkpoint
 
 # A larger file is shared among tasks, each taking the members that start in its slice.
 SLICE_BYTES = 128 << 20
-# A larger member is passed on in several rows.
+# A member's text is passed on to the parser in pieces of about this size.
 PIECE_BYTES = 4 << 20
 
-_ARROW_TYPES = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
+_REPLACED = {"problem": "Replaced or removed before it was read"}
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def check_archives(archives: DataFrame) -> DataFrame:
     and in the ``largest_slice``, and in how many ``copies`` a feed delivered the archive.
     """
     columns = {"problem": "string", "csv_members": "bigint", "text_bytes": "bigint"}
-    verdicts = _read_each(archives, [*IDENTITY, "_start"], columns, find_damage)
+    verdicts = _read_each(archives, [*IDENTITY, "_start"], columns, find_damage, if_changed=_REPLACED)
     copies = "count_if(_start = 0)"
     return checkpoint(
         verdicts.groupBy(*IDENTITY).agg(
@@ -60,15 +60,17 @@ def current(checked: DataFrame) -> DataFrame:
     return first_rows(readable(finished(checked)), SLOT, [F.desc("version"), F.desc("archive_id")])
 
 
-def unpack_archives(archives: DataFrame, chosen: DataFrame, keep: Sequence[str] = ("archive_id",)) -> DataFrame:
-    """The bytes of every member of the ``chosen`` checked archives: ``member, piece, content, size, md5``.
+def unpack_archives(
+    archives: DataFrame, chosen: DataFrame, folder: str, keep: Sequence[str] = ("archive_id",)
+) -> DataFrame:
+    """Stream every member of the ``chosen`` checked archives into one file below ``folder``, whatever its size.
 
-    Of equal names the last one counts. A member is one row unless it is large; then it comes in numbered
-    pieces, and only the last of them has ``size`` and ``md5``.
+    Returns ``member, size, md5`` and the ``file`` of each. Of equal names the last one counts.
     """
-    columns = {"member": "string", "piece": "bigint", "content": "binary", "size": "bigint", "md5": "string"}
-    selected, _ = _select(archives, chosen)
-    return _read_each(selected, keep, columns, partial(member_pieces, piece_bytes=PIECE_BYTES, as_text=False))
+    columns = {"member": "string", "size": "bigint", "md5": "string", "file": "string"}
+    target = F.concat(F.lit(f"{qualified(archives.sparkSession, folder)}/"), "archive_id")
+    selected = _select(archives, chosen)[0].withColumn("_target", target)
+    return checkpoint(_read_each(selected, keep, columns, extract_members, arguments=["_target"]))
 
 
 def archive_lines(archives: DataFrame, chosen: DataFrame, keep: Sequence[str] = ("archive_id",)) -> DataFrame:
@@ -79,7 +81,7 @@ def archive_lines(archives: DataFrame, chosen: DataFrame, keep: Sequence[str] =
     """
     columns = {"member": "string", "first_line": "bigint", "content": "string", "size": "bigint", "md5": "string"}
     selected, load = _select(archives, chosen)
-    pieces = _read_each(selected, keep, columns, partial(member_pieces, piece_bytes=PIECE_BYTES, as_text=True))
+    pieces = _read_each(selected, keep, columns, partial(member_texts, piece_bytes=PIECE_BYTES))
     # Parsing costs far more than unzipping, so one archive with several cores' share of the text is dealt out.
     if load.archives and load.largest_slice > 2 * max(load.text_bytes / core_count(archives), PIECE_BYTES):
         pieces = over_all_cores(pieces, *keep, "member", "first_line")
@@ -91,8 +93,7 @@ def archive_lines(archives: DataFrame, chosen: DataFrame, keep: Sequence[str] =
 def list_members(archives: DataFrame, keep: Sequence[str] = ("archive_id",)) -> DataFrame:
     """``member, size, md5, line_ends, comment`` for every member of archives known to be intact."""
     columns = {"member": "string", "size": "bigint", "md5": "string", "line_ends": "bigint", "comment": "string"}
-    read = partial(member_pieces, piece_bytes=PIECE_BYTES, as_text=False)
-    return _read_each(archives, keep, columns, read).where("md5 IS NOT NULL")
+    return _read_each(archives, keep, columns, describe_members)
 
 
 def _select(archives: DataFrame, chosen: DataFrame) -> tuple[DataFrame, Row]:
@@ -128,51 +129,58 @@ def _slices(archives: DataFrame) -> DataFrame:
     total_bytes = archives.agg(F.sum("archive_bytes")).first()[0] or 0
     tasks = max(total_bytes // (4 * SLICE_BYTES), core_count(archives))
     return (
-        archives.selectExpr("*", f"explode(sequence(0L, archive_bytes - 1, {SLICE_BYTES}L)) AS _start")
-        .selectExpr("*", "path AS _source", f"{stop} AS _stop")
+        archives.selectExpr("*", f"explode(sequence(0L, greatest(archive_bytes - 1, 0), {SLICE_BYTES}L)) AS _start")
+        .selectExpr("*", "struct(path, archive_bytes, modified_ns) AS _source", f"{stop} AS _stop")
         .repartition(tasks)
     )
 
 
-def _open(source: bytes | str, span: range) -> BinaryIO:
-    """A file that is one slice is fetched in a single read; a larger one is read in place."""
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    if span != range(sys.maxsize):
-        return open_file(source)
-    with open_file(source) as stream:
-        return io.BytesIO(stream.read())
-
-
 def _read_each(
-    archives: DataFrame, keep: Sequence[str], columns: dict[str, str], read: Callable[..., Iterator[dict]]
+    archives: DataFrame,
+    keep: Sequence[str],
+    columns: dict[str, str],
+    read: Callable[..., Iterator[dict]],
+    arguments: Sequence[str] = (),
+    if_changed: dict | None = None,
 ) -> DataFrame:
-    """The rows that ``read(stream, span)`` gives for every slice, beside the archive's ``keep`` columns."""
+    """The rows that ``read(stream, span, *arguments)`` gives for every slice, beside the ``keep`` columns.
+
+    A file that has changed since it was listed gives the row ``if_changed``, or without one fails the job.
+    """
     added = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
-    keep, batch_bytes = list(keep), PIECE_BYTES
+    keep, inputs, batch_bytes = list(keep), ["_source", "_start", "_stop", *arguments], PIECE_BYTES
 
     def assemble(batch: pa.RecordBatch, owners: list[int], rows: list[dict]) -> pa.RecordBatch:
         kept = batch.select(keep).take(pa.array(owners, pa.int64()))
         return pa.record_batch(kept.columns + pa.RecordBatch.from_pylist(rows, added).columns, keep + added.names)
 
+    def read_slice(source: bytes | dict, start: int, stop: int, *more: object) -> Iterator[dict]:
+        if isinstance(source, bytes):
+            yield from read(io.BytesIO(source), range(start, stop), *more)
+        elif is_unchanged(*source.values()):
+            with open_file(source["path"]) as stream:
+                yield from read(stream, range(start, stop), *more)
+        elif if_changed:
+            yield if_changed
+        else:
+            raise StorageError(f"{source['path']} changed while it was being read; run the job again")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, rows, held = [], [], 0
-            for index, source in enumerate(batch["_source"]):
-                span = range(batch["_start"][index].as_py(), batch["_stop"][index].as_py())
-                with _open(source.as_py(), span) as stream:
-                    for row in read(stream, span):
-                        owners.append(index)
-                        rows.append(row)
-                        held += len(row.get("content", "")) + 256
-                        if held >= batch_bytes:
-                            yield assemble(batch, owners, rows)
-                            owners, rows, held = [], [], 0
+            for index in range(len(batch)):
+                for row in read_slice(*(batch[name][index].as_py() for name in inputs)):
+                    owners.append(index)
+                    rows.append(row)
+                    held += len(row.get("content", "")) + 256
+                    if held >= batch_bytes:
+                        yield assemble(batch, owners, rows)
+                        owners, rows, held = [], [], 0
             if rows:
                 yield assemble(batch, owners, rows)
 
     prefer_small_arrow_batches(archives.sparkSession)
-    slices = _slices(archives).select(*dict.fromkeys([*keep, "_source", "_start", "_stop"]))
+    slices = _slices(archives).select(*dict.fromkeys([*keep, *inputs]))
     types = dict(slices.dtypes) | columns
     schema = ", ".join(f"{name} {types[name]}" for name in (*keep, *columns))
     return slices.mapInArrow(run, schema)

@@ -1,22 +1,25 @@
 """A Parquet table whose changes are all-or-nothing and are applied at most once.
 
 Overwriting a partition in place loses it if the job stops at the wrong moment. Here each change is written
-to a new folder, and only then does a small commit file say which folders make up the table. A table has
-one writer at a time.
+to a new folder, and only then does a small, numbered commit file say which folders make up the table. A table
+has one writer at a time, and the work for a commit does not grow with the number of earlier ones.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermatlas.sources.files import list_names, open_file, publish, qualified
+from thermatlas.sources.files import exists, list_names, open_file, publish, qualified
 from thermatlas.workspace import cached
 
+# This many of a partition's folders that have been folded equally often are folded into one.
+FOLD = 8
+
 
 class VersionedTable:
     """The table at ``path``. Every change has a label, and a label that is already committed is skipped.
@@ -29,38 +32,48 @@ class VersionedTable:
         self.spark = spark
         self.path = qualified(spark, path)
         self.schema = StructType.fromDDL(schema)
-        self._empty_state = {"partition_by": partition_by, "partitions": {}}
+        self._empty_state = {"label": None, "partition_by": partition_by, "partitions": {}}
+        self._commits = sum(name.endswith(".json") for name in list_names(f"{self.path}/commits"))
+
+    def commit_count(self) -> int:
+        """How many changes are committed."""
+        while exists(f"{self.path}/commits/{self._commits}.json"):
+            self._commits += 1
+        return self._commits
+
+    def has(self, label: str) -> bool:
+        """Whether a change is committed."""
+        return self._state_after(label)["label"] == label
 
     def labels(self) -> list[str]:
         """The labels of the committed changes, oldest first."""
-        return [unquote(name.removesuffix(".json").partition("_")[2]) for name in self._commits()]
+        return [self._state(number)["label"] for number in range(self.commit_count())]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        layout = self._state()["partitions"]
-        wanted = layout if partitions is None else partitions
-        return self._read([folder for name in wanted for folder in layout.get(name, [])], self.schema)
+        return self._read(_folders(self._state(), partitions)).drop("written_by")
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one committed change wrote."""
-        version = self.labels().index(label)
-        folders = self._folders(self._commits()[version])
-        return self._read(sorted(name for name in folders if name.startswith(f"data/{version:010d}-")), self.schema)
+        state = self._state_after(label)
+        own = self._read(folder for folder in _folders(state) if folder.startswith(state["folder"]))
+        return own.where(F.col("written_by") == label).drop("written_by")
 
     def history(self) -> DataFrame:
         """Every row that any change wrote, with that change's label in ``written_by``."""
-        folders = {folder for commit in self._commits() for folder in self._folders(commit)}
-        return self._read(sorted(folders), StructType(list(self.schema)).add("written_by", "string"))
+        return self._read(self._all_folders(), originals_only=True)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only :meth:`history` still reads, for a retention job to expire."""
-        every = {folder for commit in self._commits() for folder in self._folders(commit)}
-        return [f"{self.path}/{folder}" for folder in sorted(every - self._folders())]
+        return [f"{self.path}/{folder}" for folder in sorted(self._all_folders() - _folders(self._state()))]
+
+    def partition(self) -> str:
+        """SQL for the name of the partition that a row falls into."""
+        return f"string({self._state()['partition_by']})"
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall into."""
-        names = rows.selectExpr(f"string({self._state()['partition_by']})").distinct()
-        return [name for (name,) in names.collect()]
+        return [name for (name,) in rows.selectExpr(self.partition()).distinct().collect()]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add rows."""
@@ -77,7 +90,7 @@ class VersionedTable:
 
         A caller that already knows the ``touched`` partitions saves a pass over the changes.
         """
-        if label in self.labels():
+        if self.has(label):
             return
         if touched is None and self._state()["partitions"]:
             with cached(changes):
@@ -86,40 +99,65 @@ class VersionedTable:
             self.replace(label, touched or (), combine(self.read(touched), changes))
 
     def replace(self, label: str, partitions: Collection[str], rows: DataFrame) -> None:
-        """In one step, empty the named partitions and add ``rows``."""
-        labels, state = self.labels(), self._state()
-        if label in labels:
+        """In one step, empty the named partitions, add ``rows``, and fold what appends have left scattered."""
+        if self.has(label):
             return
-        folder = f"data/{len(labels):010d}-{uuid.uuid4().hex[:8]}"
-        tagged = rows.selectExpr(*self.schema.names, f"string({state['partition_by']}) AS part")
-        tagged.withColumn("written_by", F.lit(label)).write.partitionBy("part").parquet(f"{self.path}/{folder}")
-
-        layout = {name: list(held) for name, held in state["partitions"].items() if name not in partitions}
+        number, state = self.commit_count(), self._state()
+        layout = {name: dict(held) for name, held in state["partitions"].items() if name not in partitions}
+        levels, scattered = {}, []
+        for name, held in layout.items():
+            while len(peers := [folder for folder, level in held.items() if level == levels.get(name, 0)]) >= FOLD:
+                scattered, levels[name] = scattered + peers, levels.get(name, 0) + 1
+            layout[name] = {folder: level for folder, level in held.items() if level >= levels.get(name, 0)}
+
+        folder = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
+        added = rows.selectExpr(*self.schema.names).withColumn("written_by", F.lit(label))
+        added = added.union(self._read(scattered)) if scattered else added
+        added = added.withColumns({"is_copy": F.col("written_by") != label, "part": F.expr(self.partition())})
+        added.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
         for written in list_names(f"{self.path}/{folder}"):
             if written.startswith("part="):
-                layout.setdefault(unquote(written.removeprefix("part=")), []).append(f"{folder}/{written}")
-        with publish(f"{self.path}/commits/{len(labels):010d}_{quote(label, safe='')}.json") as stream:
-            stream.write(json.dumps(state | {"partitions": layout}).encode())
+                name = unquote(written.removeprefix("part="))
+                layout.setdefault(name, {})[f"{folder}/{written}"] = levels.get(name, 0)
+
+        commit = state | {"label": label, "folder": folder, "partitions": layout}
+        for file, content in ((self._pointer(label), number), (f"{self.path}/commits/{number}.json", commit)):
+            with publish(file) as stream:
+                stream.write(json.dumps(content).encode())
 
     def compact(self, label: str, partitions: Collection[str]) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        self.replace(label, partitions, self.read(partitions).hint("rebalance"))
-
-    def _commits(self) -> list[str]:
-        return [name for name in list_names(f"{self.path}/commits") if name.endswith(".json")]
-
-    def _state(self, commit: str | None = None) -> dict:
-        commit = commit or max(self._commits(), default=None)
-        if commit is None:
-            return self._empty_state
-        with open_file(f"{self.path}/commits/{commit}") as stream:
-            return json.loads(stream.read())
-
-    def _folders(self, commit: str | None = None) -> set[str]:
-        return {folder for held in self._state(commit)["partitions"].values() for folder in held}
-
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            # The limit lets the optimizer drop joins and unions with the empty table.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        """Rewrite partitions into as few files as their size allows."""
+        self.replace(label, partitions, self.read(partitions))
+
+    def _pointer(self, label: str) -> str:
+        return f"{self.path}/labels/{quote(label, safe='')}.json"
+
+    def _state_after(self, label: str) -> dict:
+        """A label's pointer names the commit that it tried to make, which may have failed or gone to another."""
+        return self._state(_load(self._pointer(label))) if exists(self._pointer(label)) else self._empty_state
+
+    def _state(self, number: int | None = None) -> dict:
+        number = self.commit_count() - 1 if number is None else number
+        return _load(f"{self.path}/commits/{number}.json") if 0 <= number < self.commit_count() else self._empty_state
+
+    def _all_folders(self) -> set[str]:
+        return {folder for number in range(self.commit_count()) for folder in _folders(self._state(number))}
+
+    def _read(self, folders: Iterable[str], originals_only: bool = False) -> DataFrame:
+        schema = StructType(list(self.schema)).add("written_by", "string").add("is_copy", "boolean")
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        # The limit lets the optimizer drop joins and unions with the empty table.
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0).drop("is_copy")
+        rows = self.spark.read.load(paths, "parquet", schema)
+        return (rows.where("NOT is_copy") if originals_only else rows).drop("is_copy")
+
+
+def _folders(state: dict, partitions: Collection[str] | None = None) -> set[str]:
+    layout = state["partitions"]
+    return {folder for name in (layout if partitions is None else partitions) for folder in layout.get(name, ())}
+
+
+def _load(file: str) -> dict | int:
+    with open_file(file) as stream:
+        return json.loads(stream.read())

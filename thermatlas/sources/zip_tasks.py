@@ -1,29 +1,25 @@
 """The part of zip handling that runs inside a task. Members are streamed, never held whole."""
 
 import hashlib
-import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
 from typing import BinaryIO
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
 from thermatlas.sources.files import publish
+from thermatlas.sources.station_files import decode_lines
 
-# What the zip reader raises on damaged input.
+# What the zip reader raises on damaged input. A failure of storage is none of these, and fails the task.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
@@ -41,8 +37,6 @@ def _members(archive: zipfile.ZipFile, span: range, csv_only: bool) -> list[zipf
 
 def find_damage(stream: BinaryIO, span: range) -> Iterator[dict]:
     """One row for the entries that start in ``span``: their ``csv_members`` and ``text_bytes``, or the ``problem``."""
-    # An OSError means damage only where no storage is involved; otherwise the task must fail and retry.
-    errors = (*_DAMAGE, OSError) if isinstance(stream, io.BytesIO) else _DAMAGE
     try:
         with zipfile.ZipFile(stream) as archive:
             sizes = [entry.file_size for entry in _members(archive, span, csv_only=True)]
@@ -51,73 +45,50 @@ def find_damage(stream: BinaryIO, span: range) -> Iterator[dict]:
                 with archive.open(entry) as data:
                     while data.read(1 << 20):
                         pass
-    except errors as error:
+    except _DAMAGE as error:
         verdict = {"problem": f"{type(error).__name__}: {error}"}
     yield verdict
 
 
-def member_pieces(stream: BinaryIO, span: range, piece_bytes: int, as_text: bool) -> Iterator[dict]:
-    """The members that start in ``span``, in pieces. A member's last piece has its ``size`` and ``md5``.
-
-    With ``as_text``, only CSV members are read, and their pieces are decoded and end at line ends.
-    """
+def member_texts(stream: BinaryIO, span: range, piece_bytes: int) -> Iterator[dict]:
+    """The CSV members that start in ``span``, in pieces of whole lines. The last has the ``size`` and ``md5``."""
     with zipfile.ZipFile(stream) as archive:
-        for entry in _members(archive, span, csv_only=as_text):
+        for entry in _members(archive, span, csv_only=True):
+            digest, first_line, more = hashlib.md5(usedforsecurity=False), 1, True
             with archive.open(entry) as data:
-                yield from _pieces(entry, data, piece_bytes, as_text)
-
-
-def _pieces(entry: zipfile.ZipInfo, data: BinaryIO, piece_bytes: int, as_text: bool) -> Iterator[dict]:
-    digest = hashlib.md5(usedforsecurity=False)
-    piece, line_ends, more = 0, 0, True
-    while more:
-        content = data.read(piece_bytes)
-        row = {"member": entry.filename, "piece": piece, "content": content}
-        if as_text:
-            content += data.readline()
-            text = content.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
-            row |= {"content": text, "first_line": line_ends + 1}
-        line_ends += content.count(b"\n")
-        digest.update(content)
-        more = bool(data.peek(1))
-        if not more:
-            comment = entry.comment.decode("utf-8", "replace")
-            row |= {"size": entry.file_size, "md5": digest.hexdigest(), "line_ends": line_ends, "comment": comment}
-        yield row
-        piece += 1
-
-
-def _joined_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Neighbouring rows of one member as a single row, so that Python does not loop over lines."""
-    for batch in batches:
-        run_ends = [pc.run_end_encode(batch[name]).run_ends for name in ("archive", "member")]
-        bounds = np.unique(np.concatenate([[0], *run_ends])).astype(np.int32)
-        content = batch["content"]
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, content), pa.scalar(b"", content.type))
-        heads = batch.select(["archive", "member", "comment"]).take(bounds[:-1])
-        for head, data in zip(heads.to_pylist(), joined):
-            yield head | {"content": data.as_buffer()}
-
-
-def _write_member(archive: zipfile.ZipFile, header: bytes, first: dict, further: Iterable[dict]) -> None:
-    entry = zipfile.ZipInfo(first["member"])
-    entry.comment = first["comment"].encode()
-    with archive.open(entry, "w", force_zip64=True) as data:
-        data.write(header)
-        for part in chain([first], further):
-            data.write(part["content"])
-
-
-def write_zips(batches: Iterable[pa.RecordBatch], folder: str, header: bytes | None) -> Iterator[pa.RecordBatch]:
-    """Stream rows that are sorted by archive and member into uncompressed zips, and give a row per zip.
-
-    With a ``header``, a member is that header and all of its rows. Without one it is its first row alone.
-    """
-    rows = (row for batch in batches for row in batch.to_pylist()) if header is None else _joined_runs(batches)
-    for name, runs in groupby(rows, itemgetter("archive")):
-        with publish(f"{folder}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
-            for member, parts in groupby(runs, itemgetter("member")):
-                if member is not None:
-                    _write_member(archive, header or b"", next(parts), () if header is None else parts)
-        sizes = [entry.file_size for entry in archive.infolist()]
-        yield pa.record_batch({"archive": [name], "members": [len(sizes)], "member_bytes": [sum(sizes)]})
+                while more:
+                    content = data.read(piece_bytes) + data.readline()
+                    digest.update(content)
+                    more = bool(data.peek(1))
+                    row = {"member": entry.filename, "content": decode_lines(content), "first_line": first_line}
+                    yield row if more else row | {"size": entry.file_size, "md5": digest.hexdigest()}
+                    first_line += content.count(b"\n")
+
+
+def describe_members(stream: BinaryIO, span: range) -> Iterator[dict]:
+    """``member, size, md5, line_ends, comment`` of the members that start in ``span``."""
+    with zipfile.ZipFile(stream) as archive:
+        yield from (_read_through(archive, entry) for entry in _members(archive, span, csv_only=False))
+
+
+def extract_members(stream: BinaryIO, span: range, folder: str) -> Iterator[dict]:
+    """Like :func:`describe_members`, but also copy each member to a file of its own, and give that ``file``."""
+    with zipfile.ZipFile(stream) as archive:
+        for entry in _members(archive, span, csv_only=False):
+            # The offset makes the name unique, and no member can choose a path outside the folder.
+            name = f"{entry.header_offset}_{re.sub(r'[^A-Za-z0-9._-]', '_', entry.filename)[-100:]}"
+            with publish(f"{folder}/{name}") as copy:
+                described = _read_through(archive, entry, copy)
+            yield described | {"file": f"{folder}/{name}"}
+
+
+def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, copy: BinaryIO | None = None) -> dict:
+    digest, line_ends = hashlib.md5(usedforsecurity=False), 0
+    with archive.open(entry) as data:
+        while content := data.read(1 << 20):
+            digest.update(content)
+            line_ends += content.count(b"\n")
+            if copy is not None:
+                copy.write(content)
+    names = {"member": entry.filename, "comment": entry.comment.decode("utf-8", "replace")}
+    return names | {"size": entry.file_size, "md5": digest.hexdigest(), "line_ends": line_ends}

@@ -1,22 +1,51 @@
 """Streaming jobs over arriving archives, fed by a table of archive bytes or by a watched download folder."""
 
-from collections.abc import Sequence
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.functions.clock import month_of
-from thermatlas.operators.reports import with_location, with_numbers
-from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, YEAR_LOCATION, text_schema
-from thermatlas.sources.archives import SLOT, as_archives, finished
+from thermatlas.schema import COLUMNS, text_schema
+from thermatlas.sources.archives import as_archives, finished
 from thermatlas.sources.station_files import IS_BAD, IS_REPORT, classify_lines
-from thermatlas.sources.unpacking import archive_lines, check_archives, current, readable, unreadable
+from thermatlas.sources.unpacking import archive_lines, check_archives, readable
+from thermatlas.sources.watching import ARRIVALS, new_arrivals
 from thermatlas.streaming.job import StreamJob
 
-REFRESH_INTERVAL = "1 minute"
 
+class ArchiveJob(StreamJob):
+    """A job that takes batches of finished archives from either kind of feed.
 
-class ArchiveIngestion(StreamJob):
+    What is new in a watched folder is first recorded in ``arrivals``, so a restart takes the same batch again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.arrivals = self._table("arrivals", ARRIVALS, partition_by="'all'")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed if "watched_folder" in feed.columns else finished(as_archives(self.spark, feed))
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        if "watched_folder" not in batch.columns:
+            self.take(batch, label)
+            return
+        for folder, plain_names in batch.collect():
+            self._take_last_arrivals()
+            if not (arrived := new_arrivals(self.arrivals.read(), folder, plain_names)).isEmpty():
+                self.arrivals.append(f"arrivals-{self.arrivals.commit_count() + 1}", arrived)
+                self._take_last_arrivals()
+
+    @abstractmethod
+    def take(self, batch: DataFrame, label: str) -> None:
+        """Commit an archive frame to the job's tables under ``label``, unless that is already done."""
+
+    def _take_last_arrivals(self) -> None:
+        if count := self.arrivals.commit_count():
+            self.take(self.arrivals.written_by(f"arrivals-{count}"), f"arrivals-{count}")
+
+
+class ArchiveIngestion(ArchiveJob):
     """Ingest every finished archive exactly once, and log what it held.
 
     The table ``lines`` has the reports, with their 125 cells, in one partition per archive year, and the
@@ -38,11 +67,8 @@ class ArchiveIngestion(StreamJob):
             partition_by="year",
         )
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return finished(as_archives(self.spark, feed))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.log.labels():
+    def take(self, batch: DataFrame, label: str) -> None:
+        if self.log.has(label):
             return
         checked = check_archives(batch).join(self.log.read(), "archive_id", "anti")
         lines = classify_lines(archive_lines(batch, readable(checked), ["archive_id", "year"]), COLUMNS)
@@ -68,74 +94,3 @@ class ArchiveIngestion(StreamJob):
 
     def result(self) -> DataFrame:
         return self.log.read()
-
-
-class ResultRefresh(StreamJob):
-    """Keep one measure's monthly means and heatmap values current as archive versions replace each other.
-
-    A location can lie in several shards, and means do not merge, so ``shard_totals`` holds each shard's
-    counts and sums. Every shard also has one row without a month, which records the archive that is in
-    force even when it has no reports. ``results`` is rebuilt from the totals for the years that changed.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, measure: str = TEMPERATURE):
-        super().__init__(spark, folder)
-        self.measure = measure
-        self.totals = self._table(
-            "shard_totals",
-            "year int, shard bigint, version bigint, archive_id bigint, lat string, lon string, month string,"
-            " readings bigint, total double",
-            partition_by="year",
-        )
-        self.results = self._table(
-            "results",
-            "year int, lat string, lon string, month string, readings bigint, mean double, location_value double",
-            partition_by="year",
-        )
-        self.unreadable = self._table(
-            "unreadable_archives", "archive_id bigint, file_name string, problem string", partition_by="'all'"
-        )
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return finished(as_archives(self.spark, feed))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.results.labels():
-            return
-        checked = check_archives(batch)
-        self.unreadable.append(label, unreadable(checked).join(self.unreadable.read(), "archive_id", "anti"))
-
-        years = self.totals.partitions_of(readable(checked))
-        stored = self.totals.read(years)
-        in_force = stored.where("month IS NULL").selectExpr(*SLOT, "struct(version, archive_id) AS in_force")
-        newer = current(checked).join(in_force, list(SLOT), "left")
-        newer = newer.where("in_force IS NULL OR struct(version, archive_id) > in_force")
-        totals = (
-            self._shard_totals(batch, newer)
-            .unionByName(newer.select(*SLOT, "version", "archive_id"), allowMissingColumns=True)
-            .unionByName(stored.join(newer, list(SLOT), "anti"))
-        )
-        self.totals.replace(label, years, totals)
-        self._publish(label, years)
-
-    def _shard_totals(self, archives: DataFrame, chosen: DataFrame) -> DataFrame:
-        source = [*SLOT, "version", "archive_id"]
-        lines = classify_lines(archive_lines(archives, chosen, source), [self.measure])
-        return (
-            with_numbers(with_location(lines.where(IS_REPORT)), value=self.measure)
-            .groupBy(*source, *LOCATION, month_of("DATE").alias("month"))
-            .agg(F.expr("count(value) AS readings"), F.expr("sum(value) AS total"))
-        )
-
-    def _publish(self, label: str, years: Sequence[str]) -> None:
-        months = (
-            self.totals.read(years)
-            .where("month IS NOT NULL")
-            .groupBy(*YEAR_LOCATION, "month")
-            .agg(F.expr("sum(readings) AS readings"), F.expr("try_divide(sum(total), sum(readings)) AS mean"))
-        )
-        location_value = "avg(mean) OVER (PARTITION BY year, lat, lon) AS location_value"
-        self.results.replace(label, years, months.selectExpr("*", location_value))
-
-    def result(self) -> DataFrame:
-        return self.results.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermatlas.functions.clock import DAY
 from thermatlas.operators.reports import of_known_stations, to_reports
+from thermatlas.skew import possibly_among
 from thermatlas.streaming.job import StreamJob
 from thermatlas.workspace import cached
 
@@ -16,7 +17,8 @@ class StationOutages(StreamJob):
 
     Such a gap never fits inside one calendar day, so a station's state is only its first and last report
     time of each day, stored as one row per month. A batch recomputes the gaps inside the months it touches.
-    Gaps between months and open silences are recomputed from the months' first and last times.
+    Months that follow each other without an outage are joined into ``spells``, so a steady station has one row
+    there however long its history. Gaps between months and open silences come from the spells alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,6 +29,7 @@ class StationOutages(StreamJob):
             " days array<struct<first_ts: timestamp_ntz, last_ts: timestamp_ntz>>",
             partition_by="month",
         )
+        self.spells = self._table("spells", "station string, first_ts timestamp_ntz, last_ts timestamp_ntz", "'all'")
         self.outages = self._table(
             "outages",
             "station string, silent_from timestamp_ntz, resumed_at timestamp_ntz, seconds bigint, scope string",
@@ -40,7 +43,9 @@ class StationOutages(StreamJob):
         with cached(_day_spans(batch)) as arrived:
             months = self.activity.partitions_of(arrived)
             self.activity.merge(label, arrived, _merge_days, months)
-        gaps = _gaps_within(self.activity.read(months)).union(_gaps_between(self.activity.read()))
+            touched = self.activity.read(months)
+            self.spells.merge(label, possibly_among(touched, arrived, ["station", "month"]), _join_spells, ["all"])
+        gaps = _gaps_within(touched).union(_gaps_between(self.spells.read()))
         self.outages.replace(label, [*months, _BETWEEN_MONTHS], gaps.where(f"seconds > {DAY}"))
 
     def result(self) -> DataFrame:
@@ -65,6 +70,18 @@ def _merge_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def _join_spells(stored: DataFrame, months: DataFrame) -> DataFrame:
+    along = "OVER (PARTITION BY station ORDER BY first_ts, last_ts ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    goes_on = f"bigint(first_ts - max(last_ts) {along.format('1 PRECEDING')}) <= {DAY}"
+    return (
+        stored.union(months.select(stored.columns))
+        .selectExpr("*", f"if({goes_on}, 0, 1) AS begins")
+        .selectExpr("*", f"sum(begins) {along.format('CURRENT ROW')} AS spell")
+        .groupBy("station", "spell")
+        .agg(F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts"))
+    )
+
+
 def _gaps_within(activity: DataFrame) -> DataFrame:
     gaps = "transform(days, (day, i) -> struct(day.last_ts AS silent_from, get(days, i + 1).first_ts AS resumed_at))"
     return activity.selectExpr("station", "month", f"inline({gaps})").selectExpr(
@@ -72,11 +89,10 @@ def _gaps_within(activity: DataFrame) -> DataFrame:
     )
 
 
-def _gaps_between(activity: DataFrame) -> DataFrame:
-    ends = activity.selectExpr(
-        "station", "last_ts AS silent_from", "lead(first_ts) OVER (PARTITION BY station ORDER BY month) AS resumed_at"
-    )
-    return ends.withColumn("feed_time", activity.selectExpr("max(last_ts)").scalar()).selectExpr(
+def _gaps_between(spells: DataFrame) -> DataFrame:
+    resumed_at = "lead(first_ts) OVER (PARTITION BY station ORDER BY first_ts) AS resumed_at"
+    ends = spells.selectExpr("station", "last_ts AS silent_from", resumed_at)
+    return ends.withColumn("feed_time", spells.selectExpr("max(last_ts)").scalar()).selectExpr(
         *ends.columns,
         "bigint(coalesce(resumed_at, feed_time) - silent_from) AS seconds",
         f"'{_BETWEEN_MONTHS}' AS scope",

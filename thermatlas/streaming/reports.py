@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermatlas.functions.cells import report_digest
 from thermatlas.operators.reports import of_known_stations, temperatures, to_reports, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, text_schema
-from thermatlas.skew import first_rows
+from thermatlas.skew import first_rows, possibly_among
 from thermatlas.streaming.job import StreamJob
 from thermatlas.workspace import cached
 
@@ -127,7 +127,7 @@ class LatestConditions(StreamJob):
 class DistinctReports(StreamJob):
     """Every distinct report once: redeliveries are dropped however late they come, and corrections stay.
 
-    A batch is compared only with the stored digests of the months that it has reports for.
+    A batch reads the stored digests of its months only, and shuffles only those that may be its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -138,11 +138,12 @@ class DistinctReports(StreamJob):
         return to_reports(feed).selectExpr(*COLUMNS).withColumn("digest", report_digest())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.reports.labels():
+        if not self.reports.commit_count():
             self._append_distinct(batch, label)
-        elif label not in self.reports.labels():
+        elif not self.reports.has(label):
             with cached(batch):
-                seen = self.reports.read(self.reports.partitions_of(batch)).select("digest")
+                stored = self.reports.read(self.reports.partitions_of(batch)).select("digest")
+                seen = possibly_among(stored, batch, ["digest"])
                 self._append_distinct(batch.join(seen.hint("merge"), "digest", "anti"), label)
 
     def _append_distinct(self, reports: DataFrame, label: str) -> None:
