@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermatlas.plans import warehouse
+from thermatlas.plans import cleaning, warehouse
 from thermatlas.queries.inputs import read_reports
 from thermatlas.sources.tables import read_table
 from thermatlas.workspace import new_folder
@@ -47,3 +47,8 @@ def incremental_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     store = warehouse.MonthlyMeanStore(spark, new_folder(spark, "warehouse"))
     store.apply_by_quarter(read_reports(spark, data_dir))
     return store.changes()
+
+
+def publish_clean_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the temperatures that pass quality control, and tell per location and month what became of the rest."""
+    return cleaning.publish_clean_temperatures(read_reports(spark, data_dir), new_folder(spark, "clean"))
