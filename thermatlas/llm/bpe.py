@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import Words, blocks_of, hash_strings, lists_of, offsets_of
 from thermatlas.llm.tables import partition_count
-from thermatlas.llm.word_blocks import one_list, store_word_blocks, words_in
+from thermatlas.llm.word_blocks import one_list, pack, store_word_blocks, unpack, words_in
 
 Ranks = Mapping[bytes, int]
 
@@ -30,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A fold costs the square of a word's length, so longer words are cut into their tokens beforehand.
 LONG_WORD_BYTES = 256
 
+_PARCEL_SCHEMA = "shard bigint, block bigint, lengths binary, letters binary"
 _SHARD_SCHEMA = "shard bigint, words array<binary>, parcels array<struct<block: bigint, slots: array<int>>>"
 _SHARD_WORDS = 500_000
 _SPLIT_BYTES = 1 << 20
@@ -61,14 +63,15 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
 
     def answer_parcels(word_ids: Column) -> Column:
         def answer(parcel: Column) -> Column:
-            ids = F.transform(parcel.slots, lambda slot: word_ids[slot])
-            return F.struct(parcel.block.alias("asker"), ids.alias("ids"))
+            ids = F.flatten(F.transform(parcel.slots, lambda slot: word_ids[slot]))
+            sizes = F.transform(parcel.slots, lambda slot: F.size(word_ids[slot]).cast("short"))
+            return F.struct(parcel.block.alias("asker"), ids.alias("ids"), sizes.alias("sizes"))
 
         return F.transform("parcels", answer)
 
     answers = (
         blocks.select("block", "words")
-        .mapInArrow(lambda batches: _parcels(batches, shards), "shard bigint, block bigint, words array<binary>")
+        .mapInArrow(lambda batches: _parcels(batches, shards), _PARCEL_SCHEMA)
         # Folding costs far more than the size of the words suggests, so these partitions must not be merged.
         .repartition(shards, "shard")
         .groupBy("shard")
@@ -186,14 +189,20 @@ def _parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
             order, homes = _deal(words.values, shards)
             homes, sizes = np.unique(homes, return_counts=True)
             parcels = lists_of(words.values.take(order), sizes)
-            yield pa.record_batch({"shard": homes, "block": pa.repeat(block, len(homes)), "words": parcels})
+            lengths = (pack(pc.binary_length(parcel.values).to_numpy().astype(np.int32)) for parcel in parcels)
+            letters = map(zstandard.compress, pc.binary_join(parcels, pa.scalar(b"", parcels.values.type)).to_pylist())
+            content = {"lengths": pa.array(lengths, pa.binary()), "letters": pa.array(letters, pa.binary())}
+            yield pa.record_batch({"shard": homes, "block": pa.repeat(block, len(homes)), **content})
 
 
 def _distinct_words(parcels: pa.Table) -> pa.Table:
     """One row with a shard's distinct words, and each parcel as slots in that list."""
-    words = parcels["words"].combine_chunks()
-    coded = words.flatten().dictionary_encode()
-    slots = lists_of(coded.indices, words.value_lengths().to_numpy())
+    lengths = [unpack(packed, np.int32) for packed in parcels["lengths"].to_pylist()]
+    letters = b"".join(map(zstandard.decompress, parcels["letters"].to_pylist()))
+    offsets = offsets_of(np.concatenate(lengths)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    coded = words.dictionary_encode()
+    slots = lists_of(coded.indices, list(map(len, lengths)))
     asked = pa.StructArray.from_arrays([parcels["block"].combine_chunks(), slots], ["block", "slots"])
     return pa.table({"shard": parcels["shard"][:1], "words": one_list(coded.dictionary), "parcels": one_list(asked)})
 
@@ -202,7 +211,8 @@ def _spell_out(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     """Replace each word of a block's documents by its ids."""
     words = words_in(block, 0)
     arrival = np.argsort(_deal(words.distinct, shards)[0]).astype(np.int32)
-    spelled = answers.sort_by("shard")["ids"].combine_chunks().flatten().take(arrival[words.codes])
+    ids, sizes = (column.combine_chunks().flatten() for column in answers.sort_by("shard").select(["ids", "sizes"]))
+    spelled = lists_of(ids, sizes.to_numpy()).take(arrival[words.codes])
     ids = lists_of(spelled.values, np.diff(spelled.offsets.to_numpy()[offsets_of(words.lengths)]))
     return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
 
