@@ -9,6 +9,7 @@ both of its ends lie in one cell of the grid that lacks just those families. The
 of d families to leave out, and therefore no link is missed.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, repeat
@@ -31,6 +32,9 @@ HASH_SEED = 42
 TILE_POINTS = 2048
 
 _COPIES_PER_TASK = 100_000
+# The chance that two random two-bit segments have the same count, and what shuffling a row costs in comparisons.
+_EQUAL_COUNTS = 3 / 8
+_COMPARISONS_PER_ROW = 100
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -47,31 +51,26 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, spare_families: int = 3
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the least id reachable over links, for every row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, so null and empty texts form one group.
-    Null ids are passed over in choosing the ``component_id``; it is null if the group has no other. For
-    ``spare_families`` see :func:`grid_walls`.
+    Null ids are passed over in choosing the ``component_id``; it is null if the group has no other.
     """
     rows = _fingerprints(docs, shingle_words).selectExpr("key.doc_id", "fingerprint")
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    rooted = _with_roots(distinct, max_distance, spare_families)
+    rooted = _with_roots(distinct, max_distance)
     groups = with_group_totals(rooted, ["root"], ["fingerprint"], component_id=("min", "first_id"))
     members = salted_join(groups.select("fingerprint", "component_id"), rows, ["fingerprint"], _COPIES_PER_TASK)
     return members.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, spare_families: int = 3
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the least id, null ids coming last."""
     rows = _fingerprints(docs, shingle_words)
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
     key = unused_name(docs, "key")
-    kept = _with_roots(distinct, max_distance, spare_families).groupBy("root").agg(F.min("key").alias(key))
+    kept = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("key").alias(key))
 
     whole_rows = docs.select(row_key().alias(key), F.struct("*").alias("row"))
     once_each = first_rows(whole_rows, [key], [F.xxhash64(F.col("row").cast("string"))])
@@ -110,6 +109,7 @@ def segment_counts(bits: Column, segment_bits: int = 2) -> Column:
     Each bit of the result tells on which side of one wall the point lies, and the Manhattan distance of two
     points is the number of bits in which they differ.
     """
+
     def unary_count(start: int) -> Column:
         count = F.bit_count(F.shiftrightunsigned(bits, start).bitwiseAND((1 << segment_bits) - 1))
         return F.shiftleft(F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1, start)
@@ -121,7 +121,7 @@ def grid_walls(max_distance: int, spare_families: int, segment_bits: int) -> lis
     """Each grid as a signed mask of its walls.
 
     A grid keeps ``spare_families`` of the ``max_distance + spare_families`` families. More of them give more
-    grids with emptier cells, and the same links: 3 suits tens of millions of fingerprints, and 5 billions.
+    grids with emptier cells, and the same links.
     """
     count = max_distance + spare_families
     if max_distance < 0 or spare_families < 1 or count * segment_bits > 64:
@@ -130,6 +130,16 @@ def grid_walls(max_distance: int, spare_families: int, segment_bits: int) -> lis
     return np.array([sum(kept) for kept in combinations(families, spare_families)], np.uint64).view(np.int64).tolist()
 
 
+def spare_families_for(points: int, max_distance: int) -> int:
+    """The number that costs least in shuffled rows and in comparisons of points that share a cell by chance."""
+
+    def cost(spare: int) -> float:
+        strangers = points * _EQUAL_COUNTS ** (32 * spare / (max_distance + spare))
+        return math.comb(max_distance + spare, spare) * (1 + strangers / _COMPARISONS_PER_ROW)
+
+    return min(range(3, 9), key=cost)
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -139,7 +149,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return checkpoint(texts_for_python(docs).select(row_key().alias("key"), hashed))
 
 
-def _with_roots(distinct: DataFrame, max_distance: int, spare_families: int) -> DataFrame:
+def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    spare_families = spare_families_for(distinct.count(), max_distance)
     roots = component_roots(fingerprint_links(distinct, max_distance, spare_families))
     joined = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
