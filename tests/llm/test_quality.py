@@ -50,7 +50,8 @@ def test_boosting_learns_interactions_and_flat_traversal_equals_walking_each_tre
     def walk(tree: int, row: np.ndarray, node: int = 0) -> float:
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return walk(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return walk(tree, row, 2 * node + 1 + goes_right)
 
     walked = [forest.bias + sum(walk(tree, row) for tree in range(len(forest.leaves))) for row in rows]
     assert forest.probabilities(rows) == pytest.approx(sigmoid(np.array(walked)))

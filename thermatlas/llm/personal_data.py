@@ -16,12 +16,15 @@ GIVEN_NAMES = {
 }
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _NUMBER_END = r"(?![\p{L}\d])"
 # The kinds that their form gives away, in order of precedence.
 PATTERNS = {
     "email": r"(?<![._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]++(?:\.[\p{L}\d-]++){1,8}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d){_NUMBER_END}",
-    "card": rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
+    "ipv6": rf"(?<!:)(?={_HEX}:)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}){_NUMBER_END}",
+    "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?{_NUMBER_END}",
+    "card": rf"(?=[2-6])(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
     "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     rf"|\+\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{7,12}}){_NUMBER_END}",
@@ -49,11 +52,11 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """A kind of ``PATTERNS``, ``given_name`` or ``surname``. Null for a long number that fails the card checksum."""
+    """A kind of ``PATTERNS``, ``given_name`` or ``surname``. Null for a card or account with a wrong checksum."""
+    checks = {"card": luhn_sum(digits_of(mention)) % 10 == 0, "iban": iban_remainder(_without_spaces(mention)) == 1}
     kind = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name")
     for name, pattern in PATTERNS.items():
-        is_valid = luhn_sum(digits_of(mention)) % 10 == 0 if name == "card" else F.lit(True)
-        kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(is_valid, name))
+        kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
     return kind.otherwise("surname")
 
 
@@ -61,7 +64,8 @@ def identity_of(mention: Column, kind: Column) -> Column:
     """What all spellings of one entity share: an address in lower case, or a number's digits without a leading +1."""
     national = F.regexp_replace(digits_of(mention), r"^1(?=\d{10}$)", "")
     return (
-        F.when(kind == "email", F.lower(mention))
+        F.when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind == "iban", _without_spaces(mention))
         .when(kind == "phone", national)
         .when(kind.isin("card", "ssn"), digits_of(mention))
         .otherwise(mention)
@@ -87,3 +91,16 @@ def luhn_sum(digits: Column) -> Column:
 
     terms = F.transform(characters_of(F.reverse(digits)), weighted)
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+
+
+def iban_remainder(account: Column) -> Column:
+    """The checksum of international bank account numbers, which is 1 for a valid one."""
+
+    def extended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    return F.aggregate(characters_of(F.regexp_replace(account, "^(.{4})(.*)$", "$2$1")), F.lit(0), extended)
+
+
+def _without_spaces(text: Column) -> Column:
+    return F.replace(text, F.lit(" "))

@@ -16,7 +16,7 @@ from thermatlas.llm.documents import row_key
 from thermatlas.llm.personal_data import (
     GIVEN_NAMES,
     characters_of,
-    digits_of,
+    iban_remainder,
     identity_of,
     kind_of,
     luhn_sum,
@@ -43,6 +43,7 @@ ALPHABETS = (
 _KEPT = {
     "phone": (r"^(?:\d\d(?=\d{9})|\d)", "$"),
     "card": (r"^\d", "$"),
+    "iban": ("^..", "$"),
     "email": ("^", r"\.[^.]+$"),
     "surname": ("^", r"(?<=..)(?:[оеё]ва?|ина?|ская|ский|ου|ος|ης|ας|sk[ai]|ová)$"),
 }
@@ -149,10 +150,16 @@ def _draw() -> Column:
         lowest, count = (F.element_at(F.lit(values), F.length(octet)) for values in ([1, 10, 100], [9, 90, 155]))
         return (lowest + _random_below(count, place)).cast("string")
 
+    def like_hex_digit(character: Column, place: Column) -> Column:
+        return F.when(character == ":", character).otherwise(F.lower(F.hex(_random_below(F.lit(16), place))))
+
+    account_check = F.format_string("%02d", 98 - iban_remainder(F.overlay(scrambled, F.lit("00"), 3)))
     card_body = F.left(scrambled, F.length(identity) - 1)
     check_digit = F.pmod(-luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10)).cast("string")
     return (
         F.when(kind == "ip", F.array_join(F.transform(F.split(identity, r"\."), like_octet), "."))
+        .when(kind == "ipv6", F.array_join(F.transform(characters_of(identity), like_hex_digit), ""))
+        .when(kind == "iban", F.overlay(scrambled, account_check, 3))
         .when(kind == "card", F.concat(card_body, check_digit))
         .otherwise(scrambled)
     )
@@ -174,15 +181,16 @@ def _in_case_of(model: Column, character: Column) -> Column:
 def _in_form_of(mention: Column, surrogate: Column) -> Column:
     """Spell a surrogate like the mention: with its separators and country code, or with its capitals."""
 
-    def with_digit(character: Column, place: Column) -> Column:
-        from_end = F.length(digits_of(F.substring(mention, place + 1, F.length(mention))))
-        is_replaced = character.between("0", "9") & (from_end <= F.length(surrogate))
+    def filled_in(character: Column, place: Column) -> Column:
+        from_end = F.regexp_count(F.substring(mention, place + 1, F.length(mention)), F.lit(r"\w"))
+        is_replaced = character.rlike(r"\w") & (from_end <= F.length(surrogate))
         return F.when(is_replaced, F.substring(surrogate, -from_end, 1)).otherwise(character)
 
     kind, characters = F.col("kind"), characters_of(mention)
     return (
         F.when(surrogate.startswith("["), surrogate)
-        .when(kind.isin("phone", "card", "ssn"), F.array_join(F.transform(characters, with_digit), ""))
+        .when(kind.isin("phone", "card", "ssn", "iban"), F.array_join(F.transform(characters, filled_in), ""))
         .when(kind == "email", F.array_join(F.zip_with(characters, characters_of(surrogate), _in_case_of), ""))
+        .when(kind == "ipv6", _in_case_of(mention, surrogate))
         .otherwise(surrogate)
     )
