@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose, table
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, data_dir, table_rows
 from thermatlas.llm import queries
 from thermatlas.llm.html_blocks import FURNITURE, text_blocks
 from thermatlas.llm.main_text import extract_main_text
@@ -59,7 +59,7 @@ def test_the_suffix_array_finds_every_shared_substring(tokens, length):
     ids=["text", "raw", "furniture", "lookalikes", "article", "broken", "deep"],
 )
 def test_blocks(html, expected):
-    assert [text for text, zone in text_blocks(html) if zone != FURNITURE] == expected
+    assert [text for text, zone, _ in text_blocks(html) if zone != FURNITURE] == expected
 
 
 @pytest.mark.parametrize("shard_bytes", [4 << 20, 3000, 300])
@@ -71,6 +71,15 @@ def test_unmarked_boilerplate_goes_by_repetition_however_the_host_is_split(spark
     assert_same_rows(texts(spark, [*rows, other_host], shard_bytes=shard_bytes), [*expected, (99, LEGAL)])
 
 
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 5000, 300])
+def test_unmarked_rotating_adverts_go_but_equally_frequent_quotations_stay(spark, shard_bytes):
+    layout = "<div>{}</div><div><h1>{}</h1><p>{}<p>{}</div><div>{}</div>"
+    bodies = [(f"Story {n}", line(n), line(1000 + n % 30, 12)) for n in range(60)]
+    adverts = [line(1000 + n % 30, 12) for n in range(67)]
+    rows = [(n, "http://a.example/", layout.format(adverts[n], *body, adverts[n + 7])) for n, body in enumerate(bodies)]
+    assert_same_rows(texts(spark, rows, shard_bytes=shard_bytes), enumerate(map("\n".join, bodies)))
+
+
 def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(spark):
     bodies = [line(0)] * 30 + [line(n) for n in range(1, 7)] + [f"{line(n)}\n{line(50)}" for n in range(7, 14)]
     layout = "<div class=ad>offer {}</div><article><p>{}<p>" + LEGAL + "</article>"
@@ -87,12 +96,20 @@ def test_odd_rows(spark):
     assert texts(spark, []).collect() == []
 
 
-def test_the_report_on_the_sample(spark, sample_dir):
-    expected = []
-    for page in table_rows(sample_dir, "pages"):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_report_on_the_samples(spark, scale):
+    folder, expected, menus = data_dir(scale), [], defaultdict(lambda: defaultdict(list))
+    for page in table_rows(folder, "pages"):
+        menus[page["url"].split("/")[2]][re.search("<nav>.*</nav>", page["html"])[0]].append(page["page_id"])
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n".join(filter(None, (" ".join(unescape(piece).split()) for piece in pieces)))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    report = queries.page_main_text(spark, sample_dir)
+    report = queries.page_main_text(spark, folder)
     assert_same_rows(report.select("page_id", "url", "text", "n_chars"), expected)
-    assert report.where("template_words > 0").count() > len(expected) / 2
+
+    # Where a host mostly reuses its menus, repetition alone must find them.
+    found = {row.page_id for row in report.where("template_words > 0").collect()}
+    for by_menu in menus.values():
+        reused = {page_id for sharing in by_menu.values() if len(sharing) > 1 for page_id in sharing}
+        assert reused <= found or len(reused) < max(5, 0.7 * sum(map(len, by_menu.values())))
+    assert found or scale == "sf0.01"

@@ -1,8 +1,10 @@
 """Cutting a web page into its visible blocks of text, in one tolerant pass."""
 
 import re
+import zlib
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 # What the markup says about a block, from least to most likely to be the main text.
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
@@ -15,6 +17,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CLASS = re.compile(r"""(?i)\sclass\s*=\s*["']?([\w-]+)""")
 
 # HTML elements: those that never hold the main text, those that end a block, and those that have no content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
@@ -33,13 +36,22 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
 
-def text_blocks(html: str) -> list[tuple[str, int]]:
-    """Each block's text and zone, in page order. References are decoded and white space is collapsed.
+class Block(NamedTuple):
+    """``slot`` names the place in the layout, by the enclosing block elements and the innermost one's class."""
+
+    text: str
+    zone: int
+    slot: int
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The blocks with text, in page order. References are decoded and white space is collapsed.
 
     Outside an article, a block that is mostly link text counts as furniture.
     """
     pieces = _MARKUP.split(html)
-    blocks, pending, stack, depths = [], [(pieces[0], BODY, False)], [("", BODY)], defaultdict(int)
+    # An open element has its name, its zone, a checksum of its path and its slot.
+    blocks, pending, stack, depths = [], [(pieces[0], BODY, False)], [("", BODY, 1, 1)], defaultdict(int)
 
     def close(name: str) -> None:
         while depths[name]:
@@ -52,18 +64,22 @@ def text_blocks(html: str) -> list[tuple[str, int]]:
         if tag:
             name = tag.lstrip("/").lower()
             if name in _BLOCK_TAGS and pending:
-                blocks.append(_block(pending))
+                blocks.append(_block(pending, stack[-1][3]))
                 pending = []
             if tag[0] == "/":
                 close(name)
             elif name not in _VOID_TAGS and not (name == "svg" and attributes.endswith("/")):
                 if name in _BLOCK_TAGS:
                     close("li" if name == "li" == stack[-1][0] else "p")
-                stack.append((name, _zone(name, attributes, stack[-1][1])))
+                _, zone, path, slot = stack[-1]
+                if name in _BLOCK_TAGS:
+                    path = zlib.crc32(name.encode(), path)
+                    slot = zlib.crc32("".join(_CLASS.findall(attributes)).encode(), path) if attributes else path
+                stack.append((name, _zone(name, attributes, zone), path, slot))
                 depths[name] += 1
         if text:
             pending.append((text, stack[-1][1], depths["a"] > 0))
-    return [block for block in (*blocks, _block(pending)) if block[0]]
+    return [block for block in (*blocks, _block(pending, stack[-1][3])) if block.text]
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:
@@ -85,11 +101,11 @@ def _zone(name: str, attributes: str, outer: int) -> int:
     return ARTICLE if words == {"article"} and outer != FURNITURE else FURNITURE
 
 
-def _block(runs: list[tuple[str, int, bool]]) -> tuple[str, int]:
+def _block(runs: list[tuple[str, int, bool]], slot: int) -> Block:
     """Join runs of (text, zone, is a link). Inline furniture, such as a button in a paragraph, is left out."""
     zone = max((run[1] for run in runs if run[0].strip()), default=FURNITURE)
     runs = [run for run in runs if run[1] == zone or run[0].isspace()]
     text = " ".join("".join([unescape(run[0]) for run in runs]).split())
     if zone in (BODY, MAIN) and 3 * sum(len(run[0].strip()) + 2 for run in runs if run[2]) > 2 * len(text):
         zone = FURNITURE
-    return text, zone
+    return Block(text, zone, slot)

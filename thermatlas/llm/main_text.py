@@ -1,15 +1,18 @@
 """The main text of web pages, without what their host repeats from page to page.
 
-The token streams of a host's distinct pages are concatenated, and a suffix array finds the long runs that many
-of them share. Those runs are the host's template. What they cover is removed, and the unique runs stay. Furniture
-that differs on every page, such as adverts and reader comments, cannot be found that way and goes by its markup.
+The token streams of a host's distinct pages are concatenated, and a suffix array finds the long runs that several
+of them share. A run is boilerplate if much of the host has it, or if it lies in a slot of the layout that holds
+mostly repeated text, as rotating adverts do. What boilerplate covers is removed, and the unique runs stay. Furniture
+that is never repeated, such as reader comments, cannot be found that way and goes by its markup.
 
 A large host is dealt into shards with a suffix array each, and their counts are added up. A shard reports the
 runs that reach a quarter of the required share in it. Pages are dealt by hash, so a run that has the share in
-the whole host is practically never that rare in one shard.
+the whole host is hardly ever that rare in one shard.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -20,9 +23,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.llm.batches import SAME_CASE, Words, chain_hashes, hash_strings, offsets_of, split_words, values_at
+from thermatlas.llm.batches import SAME_CASE, chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
 from thermatlas.llm.documents import whole_text
-from thermatlas.llm.html_blocks import ARTICLE, BODY, text_blocks
+from thermatlas.llm.html_blocks import ARTICLE, BODY, Block, text_blocks
 from thermatlas.llm.suffix_array import shared_substrings
 from thermatlas.session import prefer_small_arrow_batches
 from thermatlas.skew import broadcast_if_small
@@ -31,24 +34,30 @@ from thermatlas.workspace import checkpoint
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # The token between blocks. No block holds it, because it is collapsed like white space.
 _BORDER = " \x1f "
-_STREAMS = "host string, shards bigint, digest bigint, stream binary"
-_RUNS = "host string, shards bigint, run bigint, pages bigint"
+# The slot of all text in an article, and of runs that reach into several slots.
+_NO_SLOT = 0
+_STREAMS = "host string, shards bigint, digest bigint, stream binary, slots binary"
+_RUNS = "host string, shards bigint, slot bigint, run bigint, pages bigint"
 _TEXTS = "page_id bigint, url string, text string, template_words bigint, furniture_words bigint"
 
 
 class TemplateRules(NamedTuple):
-    """When a repeated run is template. Pages that differ only in their furniture count as one page.
+    """When a repeated run is boilerplate. Pages that differ only in their furniture count as one page.
 
-    A run has at least ``min_run`` tokens, which are words and block borders. It must be on ``min_pages`` pages and
-    on ``min_share`` of the host's. Articles quote and copy each other, so inside an ``<article>`` only whole blocks
-    go, and only at ``article_pages`` and ``article_share``.
+    A run has at least ``min_run`` tokens, which are words and block borders. Three fields are pairs of a number
+    of pages and a share of the host's pages, which must both be reached:
+
+    - ``fixed`` holds anywhere outside an ``<article>``.
+    - ``rotating`` holds in a slot where such runs make up ``slot_share``, if the host has ``slot_pages`` pages.
+    - ``in_article`` is stricter, because articles quote and copy each other, and it removes only whole blocks.
     """
 
     min_run: int = 8
-    min_pages: int = 3
-    min_share: float = 0.4
-    article_pages: int = 5
-    article_share: float = 0.8
+    fixed: tuple[int, float] = (3, 0.4)
+    rotating: tuple[int, float] = (2, 0.01)
+    in_article: tuple[int, float] = (5, 0.8)
+    slot_share: float = 0.6
+    slot_pages: int = 5
 
 
 def extract_main_text(
@@ -75,102 +84,141 @@ def extract_main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extract(batch, rules) for batch in batches)
 
-    return with_templates.select("page_id", "url", "html", "runs", "in_articles").mapInArrow(extract, _TEXTS)
+    return with_templates.select("page_id", "url", "html", "runs", "strengths").mapInArrow(extract, _TEXTS)
 
 
 def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each shard of a host, the sorted hashes of the template's ``runs``, and which of them hold ``in_articles``.
+    """For each shard of a host, the sorted boilerplate ``runs``. Their ``strengths`` are 2 if they hold in articles.
 
-    A template has at most as many runs as the host's mean page has tokens, divided by ``min_share``.
+    A host has at most as many as its mean page has tokens, divided by the smallest share of the rules.
     """
 
-    def to_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = set()
-        for batch in batches:
-            rows = []
-            for page in batch.to_pylist():
-                blocks = text_blocks(page.pop("html"))
-                best = _best_zone(blocks)
-                content = "\n".join([page["host"], *(text for text, zone in blocks if zone == best)])
-                if blocks and (digest := xxhash.xxh3_64_intdigest(content.encode()) >> 1) not in sent:
-                    sent.add(digest)
-                    stream = zstandard.compress(_stream(blocks, rules).encode())
-                    rows.append(page | {"digest": digest, "stream": stream})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = {}
-        for batch in batches:
-            for digest, stream in zip(batch["digest"].to_pylist(), batch["stream"].to_pylist()):
-                streams[digest] = min(stream, streams.get(digest, stream))
-        words = split_words(pa.array(map(zstandard.decompress, streams.values()), pa.binary()), SAME_CASE)
-        starts, counts = shared_substrings(words.codes, words.owners(), rules.min_run)
-        reported = counts >= len(streams) * rules.min_share / 4
-        if batch["shards"][0].as_py() == 1:
-            reported &= counts >= rules.min_pages
-        # The row without a run counts the shard's pages.
-        runs = pa.array([None, *_run_hashes(words, rules)[starts[reported]].tolist()], pa.int64())
-        origin = {name: pa.repeat(batch[name][0], len(runs)) for name in ("host", "shards")}
-        yield pa.record_batch(origin | {"run": runs, "pages": np.append(len(streams), counts[reported])})
-
-    streams = pages.where("host != ''").select("host", "shards", "html").mapInArrow(to_streams, _STREAMS)
+        yield _count_runs(batches, rules)
+
+    def reaches(rule: tuple[int, float]) -> str:
+        return f"pages >= greatest({rule[0]}, {rule[1]} * total)"
+
+    hosted = pages.where("host != ''").select("host", "shards", "html")
+    streams = hosted.mapInArrow(lambda batches: _distinct_streams(batches, rules), _STREAMS)
     counted = checkpoint(streams.groupBy("host", F.expr("digest % shards")).applyInArrow(count_runs, _RUNS))
-    runs = counted.groupBy("host", "shards", "run").agg(F.sum("pages").alias("pages"))
-    totals = runs.where("run IS NULL").selectExpr("host", "pages AS total")
-    is_template = f"pages >= greatest({rules.min_pages}, {rules.min_share} * total)"
-    in_articles = f"pages >= greatest({rules.article_pages}, {rules.article_share} * total) AS in_articles"
+    sums = counted.groupBy("host", "shards", "slot", "run").agg(F.sum("pages").alias("pages"))
+    totals = sums.where("slot IS NULL").selectExpr("host", "pages AS total")
+    slots = sums.where("slot IS NOT NULL AND run IS NULL").selectExpr("host", "slot", "pages AS in_slot")
+    runs = sums.where("run IS NOT NULL").join(slots.join(totals, "host").hint("merge"), ["host", "slot"])
+
+    repeated = runs.where(f"{reaches(rules.fixed)} OR slot != {_NO_SLOT} AND {reaches(rules.rotating)}")
+    share = "sum(pages) OVER (PARTITION BY host, slot) / in_slot AS share"
+    strength = f"if({reaches(rules.in_article)}, 2Y, 1Y) AS strength"
     return (
-        runs.where("run IS NOT NULL")
-        .join(totals.hint("merge"), "host")
-        .where(is_template)
+        repeated.selectExpr("*", share)
+        .where(f"{reaches(rules.fixed)} OR share >= {rules.slot_share} AND total >= {rules.slot_pages}")
         .groupBy("host", "shards")
-        .agg(F.expr(f"array_sort(collect_list(struct(run, {in_articles}))) AS template"))
+        .agg(F.expr(f"array_sort(collect_list(struct(run, {strength}))) AS template"))
         .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-        .selectExpr("host", "shard", "template.run AS runs", "template.in_articles")
+        .selectExpr("host", "shard", "template.run AS runs", "template.strength AS strengths")
     )
 
 
-def _best_zone(blocks: list[tuple[str, int]]) -> int:
-    return max([BODY, *(zone for _, zone in blocks)])
+def _best_zone(blocks: list[Block]) -> int:
+    return max([BODY, *(block.zone for block in blocks)])
 
 
-def _stream(blocks: list[tuple[str, int]], rules: TemplateRules) -> str:
-    """The padding lets a short menu at the very top or bottom form a run, and keeps runs within their page."""
+def _stream(blocks: list[Block], rules: TemplateRules) -> tuple[bytes, bytes]:
+    """A page's tokens and its blocks' slots. Padding lets a short menu at the top form a run, and keeps pages apart."""
     padding = _BORDER * (rules.min_run - 1)
-    return padding + _BORDER.join(text for text, _ in blocks) + padding
-
-
-def _run_hashes(words: Words, rules: TemplateRules) -> np.ndarray:
-    """A name that all tasks agree on for the run that starts at each token."""
-    tokens = hashes = hash_strings(words.distinct)[words.codes]
-    for offset in range(1, rules.min_run):
-        hashes = chain_hashes(hashes[:-1], tokens[offset:])
-    return hashes.view(np.int64)
+    slots = np.array([_NO_SLOT if block.zone == ARTICLE else block.slot for block in blocks], np.uint32)
+    return (padding + _BORDER.join(block.text for block in blocks) + padding).encode(), slots.tobytes()
+
+
+class _Tokens:
+    """The concatenated streams of several pages. Equal words in different slots are different tokens."""
+
+    def __init__(self, streams: Sequence[tuple[bytes, bytes]], run_length: int):
+        texts, slots = zip(*streams)
+        self.words, self._run_length = split_words(pa.array(texts, pa.large_binary()), SAME_CASE), run_length
+        self._is_word = self.words.codes != self.words.codes[0]
+        self._blocks = np.cumsum(self._is_word & run_starts(self._is_word))
+        self._slots = np.pad(np.frombuffer(b"".join(slots), np.uint32), 1, constant_values=_NO_SLOT)
+        self.hashes = hash_strings(self.words.distinct)[self.words.codes] + self._slots[self._blocks] * self._is_word
+
+    def runs(self, starts: np.ndarray | slice) -> np.ndarray:
+        """A name that all tasks agree on for the run at each start."""
+        windows = np.lib.stride_tricks.sliding_window_view(self.hashes, self._run_length)[starts]
+        return reduce(chain_hashes, windows.T).view(np.int64)
+
+    def slots(self, starts: np.ndarray) -> np.ndarray:
+        """The slot in which all words of the run at each start lie."""
+        first, last = self._blocks[starts] + ~self._is_word[starts], self._blocks[starts + self._run_length - 1]
+        stretches = np.cumsum(run_starts(self._slots))
+        is_inside = (first <= last) & (stretches[first] == stretches[last])
+        return np.where(is_inside, self._slots[first], _NO_SLOT).astype(np.int64)
+
+
+def _distinct_streams(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> Iterator[pa.RecordBatch]:
+    sent = {}
+    for batch in batches:
+        rows = []
+        for page in batch.to_pylist():
+            blocks = text_blocks(page.pop("html"))
+            best = _best_zone(blocks)
+            content = "\n".join([page["host"], *(block.text for block in blocks if block.zone == best)])
+            digest, (stream, slots) = xxhash.xxh3_64_intdigest(content.encode()) >> 1, _stream(blocks, rules)
+            stream = zstandard.compress(stream)
+            # Of a page's copies, the one with the least checksum stands for all, whichever task sees it.
+            if blocks and (checksum := xxhash.xxh3_64_intdigest(stream + slots)) < sent.get(digest, math.inf):
+                sent[digest] = checksum
+                rows.append(page | {"digest": digest, "stream": stream, "slots": slots})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> pa.RecordBatch:
+    """A shard's pages per run. Rows without a run total each slot, and one without a slot counts the pages."""
+    distinct = {}
+    for page in (page for batch in batches for page in batch.to_pylist()):
+        copy = xxhash.xxh3_64_intdigest(page["stream"] + page["slots"]), page["stream"], page["slots"]
+        distinct[page["digest"]] = min(copy, distinct.get(page["digest"], copy))
+    tokens = _Tokens([(zstandard.decompress(stream), slots) for _, stream, slots in distinct.values()], rules.min_run)
+    codes = pa.array(tokens.hashes).dictionary_encode().indices.to_numpy()
+    starts, counts = shared_substrings(codes, tokens.words.owners(), rules.min_run)
+
+    slots = tokens.slots(starts)
+    reported = counts >= len(distinct) / 4 * np.where(slots == _NO_SLOT, rules.fixed[1], rules.rotating[1])
+    if page["shards"] == 1:
+        reported &= counts > 1
+    totals = pa.table({"slot": slots, "pages": counts}).group_by("slot").aggregate([("pages", "sum")])
+    figures = {
+        "slot": [None, *totals["slot"].to_pylist(), *slots[reported].tolist()],
+        "run": [None] * (len(totals) + 1) + tokens.runs(starts[reported]).tolist(),
+        "pages": [len(distinct), *totals["pages_sum"].to_pylist(), *counts[reported].tolist()],
+    }
+    origin = {name: pa.repeat(page[name], len(figures["run"])) for name in ("host", "shards")}
+    return pa.record_batch(origin | {name: pa.array(values, pa.int64()) for name, values in figures.items()})
 
 
 def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
     pages = [text_blocks(html) for html in batch["html"].to_pylist()]
-    words = split_words(pa.array([_stream(blocks, rules) for blocks in pages]), SAME_CASE)
-    hashes, starts = _run_hashes(words, rules), offsets_of(words.lengths)
+    tokens = _Tokens([_stream(blocks, rules) for blocks in pages], rules.min_run)
+    names, starts = tokens.runs(slice(None)), offsets_of(tokens.words.lengths)
 
     results = []
-    for blocks, start, end, runs, in_articles in zip(pages, starts, starts[1:], batch["runs"], batch["in_articles"]):
-        # 1 where a template run covers a token, and 2 where one does that also holds in articles.
+    for blocks, start, end, runs, strengths in zip(pages, starts, starts[1:], batch["runs"], batch["strengths"]):
         cover = np.zeros(end - start, np.int8)
         if runs.is_valid:
-            strengths = in_articles.values.cast(pa.int8()).to_numpy() + 1
-            found = values_at(runs.values.to_numpy(), strengths, hashes[start : end - rules.min_run + 1])
-            for place in np.flatnonzero(found):
-                cover[place : place + rules.min_run] |= found[place]
+            own = names[start : end - rules.min_run + 1]
+            found = values_at(runs.values.to_numpy(), strengths.values.to_numpy(), own)
+            for offset in range(rules.min_run):
+                cover[offset : offset + len(found)] |= found
         results.append(_unique_text(blocks, cover[rules.min_run - 1 :].tobytes(), rules))
     columns = [batch["page_id"], batch["url"], *map(pa.array, zip(*results))]
     return pa.record_batch(columns, ["page_id", "url", "text", "template_words", "furniture_words"])
 
 
-def _unique_text(blocks: list[tuple[str, int]], cover: bytes, rules: TemplateRules) -> tuple[str, int, int]:
+def _unique_text(blocks: list[Block], cover: bytes, rules: TemplateRules) -> tuple[str, int, int]:
+    """Remove covered blocks, and long covered runs inside others. A few words that border on boilerplate stay."""
     lines, template_words, furniture_words, start, best = [], 0, 0, 0, _best_zone(blocks)
-    for text, zone in blocks:
+    for text, zone, _ in blocks:
         size = remaining = text.count(" ") + 1
         covered, start = cover[start : start + size], start + size + 1
         if 0 not in covered and (zone != ARTICLE or 1 not in covered):
