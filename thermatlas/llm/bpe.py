@@ -164,16 +164,54 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
 
 
 def _split(texts: pa.ChunkedArray, pattern: str, ranks: Ranks) -> Words:
+    """No match of the standard pattern spans two phrases, so it needs to see each distinct phrase only once."""
+    if pattern != SPLIT_PATTERN:
+        return _match(texts, pattern, ranks)
+    phrases = _numbered(*zip(*map(_phrases, texts.chunks)))
+    words = _match(phrases.distinct, pattern, ranks)
+    codes = _substitute(phrases, lists_of(words.codes, words.lengths))
+    return Words(words.distinct, codes.values.to_numpy(), codes.value_lengths().to_numpy().astype(np.int64))
+
+
+def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space that follows a character from ``!`` to DEL or from U+00C0 to U+07FF. None is blank.
+
+    Gives the phrases, which share the texts' memory, and how many each text has.
+    """
+    texts = texts.cast(pa.string())
+    _, offsets, buffer = texts.buffers()
+    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(buffer, np.uint8)[starts[0] : starts[-1]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    after_sign = (data[1:-1] > 32) & (data[1:-1] < 128) | (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+    is_cut[2:-1] = after_sign & (data[2:] == 32)
+    is_cut[starts - starts[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32) + starts[0]
+    phrases = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
+    return phrases, np.diff(np.searchsorted(cuts, starts))
+
+
+def _numbered(chunks: Sequence[pa.Array], lengths: Sequence[np.ndarray]) -> Words:
+    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.concatenate(lengths).astype(np.int64))
+
+
+def _match(texts: pa.Array | pa.ChunkedArray, pattern: str, ranks: Ranks) -> Words:
     find_words = regex.compile(pattern).findall
-    chunks, lengths = [], []
+    chunks, lengths = [pa.array([], pa.binary())], [np.empty(0)]
     for piece in blocks_of(pa.table({"text": texts}).to_batches(), _SPLIT_BYTES):
-        words = pa.array(map(find_words, piece["text"].to_pylist()), pa.list_(pa.binary()))
+        words = pa.array(map(find_words, piece["text"].to_numpy()), pa.list_(pa.binary()))
         if (pc.max(pc.binary_length(words.values)).as_py() or 0) > LONG_WORD_BYTES:
             words = pa.array([list(_cut_long_words(text, ranks)) for text in words.to_pylist()], words.type)
         chunks.append(words.values)
-        lengths += words.value_lengths().to_pylist()
-    coded = pa.concat_arrays(chunks).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.array(lengths))
+        lengths.append(words.value_lengths().to_numpy())
+    return _numbered(chunks, lengths)
+
+
+def _substitute(words: Words, lists: pa.ListArray) -> pa.ListArray:
+    """For each text, the lists that its words stand for, concatenated."""
+    spelled = lists.take(words.codes)
+    return lists_of(spelled.values, np.diff(spelled.offsets.to_numpy()[offsets_of(words.lengths)]))
 
 
 def _deal(words: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,9 +250,8 @@ def _spell_out(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     words = words_in(block, 0)
     arrival = np.argsort(_deal(words.distinct, shards)[0]).astype(np.int32)
     ids, sizes = (column.combine_chunks().flatten() for column in answers.sort_by("shard").select(["ids", "sizes"]))
-    spelled = lists_of(ids, sizes.to_numpy()).take(arrival[words.codes])
-    ids = lists_of(spelled.values, np.diff(spelled.offsets.to_numpy()[offsets_of(words.lengths)]))
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
+    by_word = lists_of(ids, sizes.to_numpy()).take(arrival)
+    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": _substitute(words, by_word)})
 
 
 def _cut_long_words(words: list[bytes], ranks: Ranks) -> Iterator[bytes]:
