@@ -130,7 +130,8 @@ def _matches(index: DataFrame, items: DataFrame, window: int, slop: int) -> Data
     frequencies = beside_index(uses.select("term").distinct()).groupBy("term").agg(F.sum("occurrences").alias("total"))
     # A term that the corpus lacks has a null total and sorts first, so its window reaches no segment.
     rarest = F.expr("min(struct(total, term)).term AS term")
-    anchored = uses.join(frequencies.hint("merge"), "term", "left").groupBy("batch", "item_id", "terms").agg(rarest)
+    rated = uses.join(broadcast_if_small(frequencies, count * window), "term", "left")
+    anchored = rated.groupBy("batch", "item_id", "terms").agg(rarest)
     probes = beside_index(anchored).selectExpr("segment AS place", "batch AS part", "item_id", "terms")
 
     needed = uses.selectExpr("batch", "explode(array(term, '')) AS term").distinct()
