@@ -64,8 +64,8 @@ class _Refresh(ArchiveJob):
         """What the lines of archives add to ``contributions``."""
 
     @abstractmethod
-    def _publish(self, label: str, parts: Sequence[str]) -> None:
-        """Bring the results up to date with these partitions of ``contributions``."""
+    def _publish(self, label: str, parts: Sequence[str], contributed: DataFrame) -> None:
+        """Bring the results up to date with all that is now ``contributed`` to these partitions."""
 
     def _receive(self, batch: DataFrame, label: str) -> None:
         checked = check_archives(batch)
@@ -88,8 +88,12 @@ class _Refresh(ArchiveJob):
         def supersede(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             return stored.join(archives, list(SLOT), "anti").unionByName(arrived)
 
-        self.contributions.merge(label, rows, supersede, parts)
-        self._publish(label, parts)
+        contributed = supersede(self.contributions.read(parts), rows)
+        run_together(
+            self.spark,
+            lambda: self.contributions.replace(label, parts, contributed),
+            lambda: self._publish(label, parts, contributed),
+        )
         self.in_force.merge(label, archives.join(placed, list(SLOT), "left"), supersede)
 
 
@@ -119,11 +123,9 @@ class ResultRefresh(_Refresh):
             .agg(F.expr("count(value) AS readings"), F.expr("sum(value) AS total"))
         )
 
-    def _publish(self, label: str, parts: Sequence[str]) -> None:
-        months = (
-            self.contributions.read(parts)
-            .groupBy(*YEAR_LOCATION, "month")
-            .agg(F.expr("sum(readings) AS readings"), F.expr("try_divide(sum(total), sum(readings)) AS mean"))
+    def _publish(self, label: str, parts: Sequence[str], contributed: DataFrame) -> None:
+        months = contributed.groupBy(*YEAR_LOCATION, "month").agg(
+            F.expr("sum(readings) AS readings"), F.expr("try_divide(sum(total), sum(readings)) AS mean")
         )
         location_value = "avg(mean) OVER (PARTITION BY year, lat, lon) AS location_value"
         self.results.replace(label, parts, months.selectExpr("*", location_value))
@@ -177,15 +179,15 @@ class HeatmapRefresh(_Refresh):
             reports = with_location(parsed.where(IS_REPORT)).withColumns(added | {"origin": F.xxhash64(*place)})
             return checkpoint(reports.select(self.contributions.schema.names))
 
-    def _publish(self, label: str, parts: Sequence[str]) -> None:
-        readings, years = self.contributions.read(parts), {part.partition("-")[0] for part in parts}
+    def _publish(self, label: str, parts: Sequence[str], contributed: DataFrame) -> None:
+        years = {part.partition("-")[0] for part in parts}
 
         def series() -> None:
-            raw = readings.select(*YEAR_LOCATION, "ts", *self.measures, "origin")
+            raw = contributed.select(*YEAR_LOCATION, "ts", *self.measures, "origin")
             self.location_series.replace(label, parts, location_series(raw, self.measures))
 
         def maps() -> None:
-            means = monthly_means(readings, self.measures, YEAR_LOCATION)
+            means = monthly_means(contributed, self.measures, YEAR_LOCATION)
             self.monthly_series.replace(label, parts, monthly_series(means, self.measures))
             # One changed value can move a year's colour scale, so the year's points are all placed again.
             of_years = self.monthly_series.read().where(F.col("year").isin(sorted(map(int, years))))
