@@ -33,7 +33,10 @@ class VersionedTable:
         self.path = qualified(spark, path)
         self.schema = StructType.fromDDL(schema)
         self._empty_state = {"label": None, "partition_by": partition_by, "partitions": {}}
-        self._commits = sum(name.endswith(".json") for name in list_names(f"{self.path}/commits"))
+        commits = [name for name in list_names(f"{self.path}/commits") if name.endswith(".json")]
+        if commits and "0.json" not in commits:
+            raise ValueError(f"{path} has an older commit layout; rebuild the table in a new folder")
+        self._commits = len(commits)
 
     def commit_count(self) -> int:
         """How many changes are committed."""
