@@ -46,7 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, the token ``ids`` and ``n_tokens`` of every row."""
-    return bpe.encode(docs, read_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
+    return bpe.encode(docs, read_vocabulary()).selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
 
 
 STAGES = [
