@@ -29,7 +29,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "one"),
     (5, "Two WORDS"),
-    (6, "Ünï İstanbul ΣΑΣ 漢字 🙂 no break em \x00 nul \x1c\x85 it's 12,5 ² é"),
+    (6, "Ünï İstanbul ΣΑΣ 漢字 🙂 no\u00a0break\u2003em \x00 nul \x1c\x85 it's 12,5 ² e\u0301"),
     (7, prose(7, 80)),
     (7, prose(7, 80)),
     (7, prose(8, 80)),

@@ -2,13 +2,18 @@ import random
 import struct
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import assert_same_rows
 from thermatlas.llm import bpe, queries
+from thermatlas.llm.batches import lists_of
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -23,12 +28,17 @@ def library_encoder(ranks):
     return encoding.encode_ordinary
 
 
+def both_forms(ids: list[int]) -> tuple[list[int], bytes]:
+    return ids, struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, ranks):
     lengths = (255, 256, 257, 20_000)
-    rows = [*ODD_ROWS, (20, "<|endoftext|> don't  DON'T\n\n  x "), *((size, "ab" * (size // 2) + "é") for size in lengths)]
-    rows += [(size + 1, "a" * size) for size in lengths]
+    rows = [*ODD_ROWS, (20, "<|endoftext|> don't  DON'T\n\n  x ")]
+    rows += [(size, word) for size in lengths for word in ("a" * size, "ab" * (size // 2) + "é")]
     encoded = bpe.encode(documents(spark, rows).repartition(3), ranks, block_bytes=600)
-    expected = [(doc_id, library_encoder(ranks)(text or ""), (text or "").encode()) for doc_id, text in rows]
+    encode = library_encoder(ranks)
+    expected = [(doc_id, *both_forms(encode(text or "")), (text or "").encode()) for doc_id, text in rows]
     assert_same_rows(encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks)), expected)
 
 
@@ -39,18 +49,27 @@ def test_ties_and_ranks_that_no_training_would_give(spark):
     ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
     rows = [(n, "".join(draw.choices("aab", k=draw.choice([1, 2, 3, 5, 9, 30, 300])))) for n in range(300)]
     encode = library_encoder(ranks)
-    assert_same_rows(bpe.encode(documents(spark, rows), ranks), [(doc_id, encode(text)) for doc_id, text in rows])
+    expected = [(doc_id, *both_forms(encode(text))) for doc_id, text in rows]
+    assert_same_rows(bpe.encode(documents(spark, rows), ranks), expected)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("  \n'sa1!é\u00a0\u0085\u2003\x1c漢", max_size=12), min_size=1, max_size=4))
+def test_matching_phrase_by_phrase_finds_the_words_of_the_whole_text(texts):
+    words = bpe._split(pa.chunked_array([texts]), bpe.SPLIT_PATTERN, SINGLE_BYTES)
+    expected = [[word.encode() for word in regex.findall(bpe.SPLIT_PATTERN, text)] for text in texts]
+    assert lists_of(words.distinct.take(words.codes), words.lengths).to_pylist() == expected
 
 
 def test_tables_without_rows_or_without_words(spark):
     assert bpe.encode(documents(spark, []), SINGLE_BYTES).collect() == []
-    assert_same_rows(bpe.encode(documents(spark, [(1, None), (2, "")]), SINGLE_BYTES), [(1, []), (2, [])])
+    assert_same_rows(bpe.encode(documents(spark, [(1, None), (2, "")]), SINGLE_BYTES), [(1, [], b""), (2, [], b"")])
 
 
 def test_decoding_keeps_broken_characters_and_marks_unknown_ids(spark):
     ids = spark.createDataFrame([([0xC3],), ([65, 999, -1],), (None,)], "ids array<int>")
     decoded = ids.select(bpe.decode(F.col("ids"), SINGLE_BYTES).alias("bytes"))
-    assert_same_rows(decoded, [(b"\xc3",), ("A��".encode(),), (None,)])
+    assert_same_rows(decoded, [(b"\xc3",), ("A\ufffd\ufffd".encode(),), (None,)])
 
 
 def test_a_vocabulary_must_cover_all_bytes(spark):
@@ -61,7 +80,7 @@ def test_a_vocabulary_must_cover_all_bytes(spark):
 def test_the_report_on_the_sample(spark, sample_dir, sample_rows, ranks):
     encode, expected = library_encoder(ranks), []
     for doc_id, text in sample_rows:
-        ids = encode(text)
-        digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        ids, packed = both_forms(encode(text))
+        digests = (sha256(data).hexdigest() for data in (packed, text.encode()))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)

@@ -33,7 +33,9 @@ LONG_WORD_BYTES = 256
 
 _PARCEL_SCHEMA = "shard bigint, block bigint, lengths binary, letters binary"
 _SHARD_SCHEMA = "shard bigint, words array<binary>, parcels array<struct<block: bigint, slots: array<int>>>"
+_ENCODED_SCHEMA = "doc_id bigint, ids array<int>, packed binary"
 _SHARD_WORDS = 500_000
+_BATCH_ROWS = 256
 _SPLIT_BYTES = 1 << 20
 _BUCKETS = 1 << 15
 # In a fold, each part of a word is one integer: the rank of its merge with the next part, and then its position.
@@ -50,6 +52,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = 32 << 20) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row's whole text. Null and empty texts have no ids.
 
+    ``packed`` has the same ids as little-endian 32-bit integers, the form that training loaders map into memory.
     Each match of ``pattern`` is encoded on its own, the leftmost of equally ranked pairs merges first, and there
     are no special tokens. ``block_bytes`` trades memory for shuffled words and never changes the ids.
     """
@@ -81,22 +84,17 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asker"))
-        .applyInArrow(lambda block, found: _spell_out(block, found, shards), "doc_id bigint, ids array<int>")
+        .applyInArrow(lambda block, found: _spell_out(block, found, shards), _ENCODED_SCHEMA)
     )
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. Null gives null, and an id without a token gives U+FFFD."""
     tokens = {rank: token for token, rank in ranks.items()}
-    return concat_pieces(ids, [tokens.get(rank) for rank in range(max(tokens) + 1)])
-
-
-def concat_pieces(indexes: Column, pieces: Sequence[bytes | None]) -> Column:
-    """Concatenate the binary ``pieces`` that an array of indexes selects."""
-    listed = json.dumps([piece and base64.b64encode(piece).decode() for piece in pieces])
+    listed = [base64.b64encode(tokens[rank]).decode() if rank in tokens else None for rank in range(max(tokens) + 1)]
     # Only strings can be joined in linear time. The casts to and from them leave all bytes as they are.
-    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(indexes, lambda index: F.get(table, index)), "", "�").cast("binary")
+    pieces = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "\ufffd").cast("binary")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -250,8 +248,11 @@ def _spell_out(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     words = words_in(block, 0)
     arrival = np.argsort(_deal(words.distinct, shards)[0]).astype(np.int32)
     ids, sizes = (column.combine_chunks().flatten() for column in answers.sort_by("shard").select(["ids", "sizes"]))
-    by_word = lists_of(ids, sizes.to_numpy()).take(arrival)
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": _substitute(words, by_word)})
+    ids = _substitute(words, lists_of(ids, sizes.to_numpy()).take(arrival))
+    buffers = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+    packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
+    encoded = pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids, "packed": packed})
+    return pa.Table.from_batches(encoded.to_batches(_BATCH_ROWS))
 
 
 def _cut_long_words(words: list[bytes], ranks: Ranks) -> Iterator[bytes]:

@@ -46,11 +46,10 @@ def quality_model(docs: DataFrame, data_dir: str) -> Forest:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and checksums of its ids and of the bytes that they decode to."""
     ranks, ids = read_vocabulary(), F.col("ids")
-    little_endian = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
     return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.concat_pieces(ids, little_endian), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 
