@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
+from thermatlas.skew import broadcast_if_small
 from thermatlas.sources.archives import archive_name, archives_in_folder
 from thermatlas.sources.files import make_folder, qualified
 from thermatlas.sources.packing import as_next_version, next_version, pack_archives
@@ -142,6 +143,9 @@ def _download_and_pack(server: Server, planned: DataFrame, folder: str) -> DataF
     files = bodies.selectExpr("archive", "file_name AS member", "pos", "file_url AS comment", "staged")
     even_if_empty = planned.where(_IS_LISTING).select("archive")
     held_back = outcomes.where("error IS NOT NULL").selectExpr("archive", "true AS is_held").distinct()
+    if answers.where("error IS NOT NULL").isEmpty():
+        # The limit lets the optimizer drop the joins below.
+        held_back = held_back.limit(0)
     complete = files.unionByName(even_if_empty, allowMissingColumns=True).join(held_back, "archive", "anti")
     pack_archives(complete, folder, ["pos"])
 
@@ -156,8 +160,8 @@ def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
     Saves all outcomes to ``downloads``, where the partition ``outcome=ok`` has the bodies, and the
     addresses to request again to ``failed``.
     """
-    requests = links.groupBy("file_url").agg(F.expr("count(*) AS links"))
-    answers = server.fetch_files(requests).join(requests, "file_url")
+    requests = checkpoint(links.groupBy("file_url").agg(F.expr("count(*) AS links")))
+    answers = server.fetch_files(requests).join(broadcast_if_small(requests), "file_url")
     outcomes = answers.selectExpr(
         "file_url",
         "links",

@@ -147,8 +147,6 @@ def analyze(
     files = as_archives(spark, source)
     archives = finished(files)
     checked = _check_and_set_aside(archives, folder)
-    if readable(checked).isEmpty():
-        _log.warning("No archive counts, so the results are empty. %s/skipped_files tells why.", folder)
     lines = archive_lines(archives, current(checked), ["archive_id", "file_name", "year"])
     counts = F.expr("count(DISTINCT archive_id) AS archives"), F.expr("count(*) AS reports")
     with _parsed_once(lines, _MEMBER_PLACE, measures, folder) as reports:
@@ -157,15 +155,18 @@ def analyze(
             lambda: save_heatmap(save_monthly_series(reports, measures, folder), measures, folder),
             lambda: _save_location_series(reports, measures, folder),
             lambda: write_results(reports.groupBy(*YEAR_LOCATION).agg(*counts), f"{folder}/sources"),
-            lambda: write_results(_skipped(files, checked), f"{folder}/skipped_files"),
+            lambda: _report_skipped(files, checked, folder),
         )[0]
 
 
-def _skipped(files: DataFrame, checked: DataFrame) -> DataFrame:
+def _report_skipped(files: DataFrame, checked: DataFrame, folder: str) -> None:
+    if readable(checked).isEmpty():
+        _log.warning("No archive counts, so the results are empty. %s/skipped_files tells why.", folder)
     named = files.selectExpr("archive_id", "version", f"{'path' if 'path' in files.columns else 'file_name'} AS file")
     reason = "if(version IS NULL, 'Not named like a finished archive', problem) AS reason"
     verdicts = named.join(unreadable(checked), "archive_id", "left")
-    return verdicts.selectExpr("archive_id", "file", reason).where("reason IS NOT NULL")
+    skipped = verdicts.selectExpr("archive_id", "file", reason).where("reason IS NOT NULL")
+    write_results(skipped, f"{folder}/skipped_files")
 
 
 def analyze_plain_archives(

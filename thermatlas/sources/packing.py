@@ -1,15 +1,15 @@
 """Writing zip archives from the executors. An archive appears under its name only when it is complete."""
 
 import zipfile
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.skew import first_rows, over_all_cores
+from thermatlas.skew import over_all_cores
 from thermatlas.sources.archives import SLOT, archive_name, archives_in_folder, finished
 from thermatlas.sources.files import make_folder, publish, qualified
 from thermatlas.sources.staging import copy_staged, stage, stage_in_order
@@ -44,16 +44,16 @@ def pack_archives(files: DataFrame, folder: str, order: Sequence[str] = ()) -> D
     ``staged``; either way it is never shuffled.
     """
     parts = stage(files) if "content" in files.columns else files
-    last_first = [*map(F.desc, order), "staged"]
-    return _write_zips(first_rows(parts, ["archive", "member"], last_first, rank="run"), folder, b"")
+    return _write_zips(parts, folder, [F.desc(name) for name in order], header=None)
 
 
 def pack_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str = "") -> DataFrame:
     """Like :func:`pack_archives`, but a member is the header followed by all of its rows in ``order``."""
-    return _write_zips(stage_in_order(lines, ["archive", "member"], order), folder, header.encode())
+    return _write_zips(stage_in_order(lines, ["archive", "member"], order), folder, ["run"], header.encode())
 
 
-def _write_zips(parts: DataFrame, folder: str, header: bytes) -> DataFrame:
+def _write_zips(parts: DataFrame, folder: str, order: Sequence[Column | str], header: bytes | None) -> DataFrame:
+    """With a ``header``, a member is that header and all of its parts. Without one it is its first part alone."""
     folder = qualified(parts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,17 +61,17 @@ def _write_zips(parts: DataFrame, folder: str, header: bytes) -> DataFrame:
             with publish(f"{folder}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
                 for member, runs in groupby(rows, itemgetter("member")):
                     if member is not None:
-                        _write_member(archive, header, next(runs), runs)
+                        _write_member(archive, header or b"", next(runs), () if header is None else runs)
             sizes = [entry.file_size for entry in archive.infolist()]
             yield pa.record_batch({"archive": [name], "members": [len(sizes)], "member_bytes": [sum(sizes)]})
 
     comment = "coalesce(comment, '')" if "comment" in parts.columns else "''"
-    narrow = parts.selectExpr("archive", "member", "run", f"{comment} AS comment", "staged")
-    ordered = over_all_cores(narrow, "archive").sortWithinPartitions("archive", "member", "run")
+    ordered = over_all_cores(parts, "archive").sortWithinPartitions("archive", "member", *order)
+    ordered = ordered.selectExpr("archive", "member", f"{comment} AS comment", "staged")
     return checkpoint(ordered.mapInArrow(write, "archive string, members bigint, member_bytes bigint"))
 
 
-def _write_member(archive: zipfile.ZipFile, header: bytes, first: dict, further: Iterator[dict]) -> None:
+def _write_member(archive: zipfile.ZipFile, header: bytes, first: dict, further: Iterable[dict]) -> None:
     entry = zipfile.ZipInfo(first["member"])
     entry.comment = first["comment"].encode()
     with archive.open(entry, "w", force_zip64=True) as data:
