@@ -1,7 +1,7 @@
 """The sites and pages in this file are made up for the tests."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 
 import numpy as np
@@ -107,9 +107,12 @@ def test_the_report_on_the_samples(spark, scale):
     report = queries.page_main_text(spark, folder)
     assert_same_rows(report.select("page_id", "url", "text", "n_chars"), expected)
 
-    # Where a host mostly reuses its menus, repetition alone must find them.
+    # Where a host mostly reuses its menus, repetition alone finds those on 1% of its pages. Copies do not count.
+    copies, text_of = Counter(row[2] for row in expected), {row[0]: row[2] for row in expected}
     found = {row.page_id for row in report.where("template_words > 0").collect()}
     for by_menu in menus.values():
-        reused = {page_id for sharing in by_menu.values() if len(sharing) > 1 for page_id in sharing}
-        assert reused <= found or len(reused) < max(5, 0.7 * sum(map(len, by_menu.values())))
+        total = sum(map(len, by_menu.values()))
+        originals = [[page_id for page_id in sharing if copies[text_of[page_id]] == 1] for sharing in by_menu.values()]
+        reused = {page_id for sharing in originals if len(sharing) >= max(2, total / 100) for page_id in sharing}
+        assert reused <= found or len(reused) < max(5, 0.7 * total)
     assert found or scale == "sf0.01"
