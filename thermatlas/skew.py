@@ -1,6 +1,7 @@
 """Joins and per-group operations that hold up when one key has a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,16 +9,34 @@ from pyspark.sql import functions as F
 
 from thermatlas.workspace import checkpoint
 
-# The most rows of a few narrow columns that are ever broadcast.
+# The most rows of a few columns that are ever broadcast, and the most bytes in their columns of no fixed width.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 # Into how many parts a group is split where its size is unknown.
 SALTS = 256
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark checkpointed narrow rows for broadcast if they are few; otherwise the join shuffles."""
-    count = rows.count() if count is None else count
-    return rows.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
+def fits_broadcast(count: int, text_bytes: int = 0) -> bool:
+    """Whether that many rows, with that many bytes of text among them, may be sent to every executor."""
+    return count <= BROADCAST_ROWS and text_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None, text_bytes: int = 0) -> DataFrame:
+    """Mark checkpointed rows for broadcast if they are few and short; otherwise the join shuffles.
+
+    They are measured now, unless the caller knows bounds for their ``count`` and ``text_bytes``.
+    """
+    if count is None:
+        count, text_bytes = size_of(rows)
+    return rows.hint("broadcast" if fits_broadcast(count, text_bytes) else "merge")
+
+
+def size_of(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes that their columns of no fixed width take as text."""
+    free = [name for name, kind in rows.dtypes if re.search("string|binary|array|map", kind)]
+    sizes = (f"coalesce(sum(octet_length(string(`{name}`))), 0)" for name in free)
+    count, *text_bytes = rows.selectExpr("count(*)", *sizes).first()
+    return count, sum(text_bytes)
 
 
 def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
