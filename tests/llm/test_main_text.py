@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import prose, table
 from tests.support import assert_same_rows, data_dir, table_rows
-from thermatlas.llm import queries
+from thermatlas import skew
+from thermatlas.llm import main_text, queries
 from thermatlas.llm.html_blocks import FURNITURE, text_blocks
-from thermatlas.llm.main_text import extract_main_text
+from thermatlas.llm.main_text import TemplateRules, extract_main_text
 from thermatlas.llm.suffix_array import shared_substrings, sort_suffixes
 
 LEGAL = "All of this belongs to the owners and may not be copied without their leave."
@@ -80,6 +81,21 @@ def test_unmarked_rotating_adverts_go_but_equally_frequent_quotations_stay(spark
     assert_same_rows(texts(spark, rows, shard_bytes=shard_bytes), enumerate(map("\n".join, bodies)))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_a_run_right_at_its_share_is_counted_in_the_shards_where_it_is_rare(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(main_text, "_REPORTED", 0.75)
+    rows, expected = [], []
+    for host in range(6):
+        sharing = 20 - host % 2
+        for n in range(200):
+            blocks = [f"story {n} of site {host}", *([LEGAL] if n < sharing else [])]
+            rows.append((len(rows), f"http://site{host}.example/", "".join(f"<div>{text}</div>" for text in blocks)))
+            expected.append((len(expected), blocks[0] if sharing == 20 else "\n".join(blocks)))
+    rules = TemplateRules(fixed=(3, 0.1), rotating=(3, 0.1), slot_share=2.0)
+    assert_same_rows(texts(spark, rows, rules=rules, shard_bytes=5200), expected)
+
+
 def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(spark):
     bodies = [line(0)] * 30 + [line(n) for n in range(1, 7)] + [f"{line(n)}\n{line(50)}" for n in range(7, 14)]
     layout = "<div class=ad>offer {}</div><article><p>{}<p>" + LEGAL + "</article>"

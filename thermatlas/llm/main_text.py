@@ -6,8 +6,9 @@ mostly repeated text, as rotating adverts do. What boilerplate covers is removed
 that is never repeated, such as reader comments, cannot be found that way and goes by its markup.
 
 A large host is dealt into shards with a suffix array each, and their counts are added up. A shard reports the
-runs that reach a quarter of the required share in it. Pages are dealt by hash, so a run that has the share in
-the whole host is hardly ever that rare in one shard.
+runs that reach a quarter of the required share in it, so a run that has the share in the whole host is reported
+with at least three quarters of it. Such runs are then counted in the shards that withheld them. The counts that
+decide are therefore exact, however the host is split.
 """
 
 import math
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -27,16 +29,24 @@ from thermatlas.llm.batches import SAME_CASE, chain_hashes, hash_strings, offset
 from thermatlas.llm.documents import whole_text
 from thermatlas.llm.html_blocks import ARTICLE, BODY, Block, text_blocks
 from thermatlas.llm.suffix_array import shared_substrings
+from thermatlas.llm.tables import write_table
+from thermatlas.llm.word_blocks import one_list
 from thermatlas.session import prefer_small_arrow_batches
-from thermatlas.skew import broadcast_if_small
-from thermatlas.workspace import checkpoint
+from thermatlas.skew import broadcast_if_small, fits_broadcast
+from thermatlas.workspace import checkpoint, new_folder
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # The token between blocks. No block holds it, because it is collapsed like white space.
 _BORDER = " \x1f "
 # The slot of all text in an article, and of runs that reach into several slots.
 _NO_SLOT = 0
+# The part of the required share that a run must reach in a shard to be reported unasked.
+_REPORTED = 0.25
 _STREAMS = "host string, shards bigint, digest bigint, stream binary, slots binary"
+_SHARDS = (
+    "host string, shards bigint, shard bigint, figures array<struct<slot: bigint, run: bigint, pages: bigint>>, "
+    "streams array<array<binary>>"
+)
 _RUNS = "host string, shards bigint, slot bigint, run bigint, pages bigint"
 _TEXTS = "page_id bigint, url string, text string, template_words bigint, furniture_words bigint"
 
@@ -59,6 +69,11 @@ class TemplateRules(NamedTuple):
     slot_share: float = 0.6
     slot_pages: int = 5
 
+    @property
+    def least_share(self) -> float:
+        """The share of a host's pages below which no run is boilerplate."""
+        return min(self.fixed[1], self.rotating[1])
+
 
 def extract_main_text(
     pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20
@@ -76,10 +91,8 @@ def extract_main_text(
     sizes = pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 64) / shard_bytes).alias("shards"))
     pages = pages.join(broadcast_if_small(checkpoint(sizes.where("shards > 1"))), "host", "left").fillna({"shards": 1})
 
-    templates = checkpoint(_templates(pages, rules))
-    entries = templates.agg(F.sum(F.size("runs"))).first()[0] or 0
     salted = pages.withColumn("shard", F.expr("pmod(xxhash64(page_id, url), shards)"))
-    with_templates = salted.join(broadcast_if_small(templates, entries), ["host", "shard"], "left")
+    with_templates = _join_by_host(salted, _templates(pages, rules), "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extract(batch, rules) for batch in batches)
@@ -87,8 +100,17 @@ def extract_main_text(
     return with_templates.select("page_id", "url", "html", "runs", "strengths").mapInArrow(extract, _TEXTS)
 
 
+def _join_by_host(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Give rows their host's row of ``lists``. If all their ``entries`` are too many to broadcast, join by shard."""
+    lists = checkpoint(lists)
+    if fits_broadcast(*lists.selectExpr("coalesce(sum(entries), 0)", "coalesce(sum(octet_length(host)), 0)").first()):
+        return rows.join(F.broadcast(lists.drop("shards")), "host", how)
+    per_shard = lists.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")).drop("shards")
+    return rows.join(per_shard.hint("merge"), ["host", "shard"], how)
+
+
 def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each shard of a host, the sorted boilerplate ``runs``. Their ``strengths`` are 2 if they hold in articles.
+    """For each host, the sorted boilerplate ``runs``. Their ``strengths`` are 2 if they hold in articles.
 
     A host has at most as many as its mean page has tokens, divided by the smallest share of the rules.
     """
@@ -101,11 +123,13 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
 
     hosted = pages.where("host != ''").select("host", "shards", "html")
     streams = hosted.mapInArrow(lambda batches: _distinct_streams(batches, rules), _STREAMS)
-    counted = checkpoint(streams.groupBy("host", F.expr("digest % shards")).applyInArrow(count_runs, _RUNS))
-    sums = counted.groupBy("host", "shards", "slot", "run").agg(F.sum("pages").alias("pages"))
+    shards = streams.groupBy("host", F.expr("digest % shards")).applyInArrow(count_runs, _SHARDS)
+    shards = write_table(shards, new_folder(pages.sparkSession, "host-shards"))
+    reported = shards.select("host", "shards", F.inline("figures")).groupBy("host", "shards", "slot", "run")
+    sums = checkpoint(reported.agg(F.sum("pages").alias("pages"), F.count("*").alias("reports")))
     totals = sums.where("slot IS NULL").selectExpr("host", "pages AS total")
     slots = sums.where("slot IS NOT NULL AND run IS NULL").selectExpr("host", "slot", "pages AS in_slot")
-    runs = sums.where("run IS NOT NULL").join(slots.join(totals, "host").hint("merge"), ["host", "slot"])
+    runs = _exact_counts(sums, shards, rules).join(slots.join(totals, "host").hint("merge"), ["host", "slot"])
 
     repeated = runs.where(f"{reaches(rules.fixed)} OR slot != {_NO_SLOT} AND {reaches(rules.rotating)}")
     share = "sum(pages) OVER (PARTITION BY host, slot) / in_slot AS share"
@@ -115,11 +139,31 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
         .where(f"{reaches(rules.fixed)} OR share >= {rules.slot_share} AND total >= {rules.slot_pages}")
         .groupBy("host", "shards")
         .agg(F.expr(f"array_sort(collect_list(struct(run, {strength}))) AS template"))
-        .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-        .selectExpr("host", "shard", "template.run AS runs", "template.strength AS strengths")
+        .withColumns({"runs": F.col("template.run"), "strengths": F.col("template.strength")})
+        .selectExpr("host", "shards", "size(template) AS entries", "runs", "strengths")
     )
 
 
+def _exact_counts(sums: DataFrame, shards: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``pages`` of every run that may be boilerplate, including those in shards that did not report it."""
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_recount(shard, rules) for batch in batches for shard in batch.to_pylist())
+
+    runs, columns = sums.where("run IS NOT NULL"), ["host", "shards", "slot", "run", "pages"]
+    split_hosts = sums.where("slot IS NULL AND shards > 1").selectExpr("host", "pages AS total", "reports AS filled")
+    share = f"if(slot = {_NO_SLOT}, {rules.fixed[1]}, {rules.least_share})"
+    contenders = runs.join(broadcast_if_small(split_hosts), "host").where(f"pages >= {1 - _REPORTED} * {share} * total")
+
+    unsettled = contenders.where("reports < filled").groupBy("host", "shards")
+    unsettled = unsettled.agg(F.collect_list("run").alias("runs"), F.count("*").alias("entries"))
+    asked = _join_by_host(shards.where("shards > 1"), unsettled, "inner")
+    asked = asked.selectExpr("host", "shards", "streams", "array_except(runs, figures.run) AS runs")
+    counts = contenders.select(columns).union(asked.where("size(runs) > 0").mapInArrow(recount, _RUNS))
+    settled = counts.groupBy(columns[:-1]).agg(F.sum("pages").alias("pages"))
+    return runs.where("shards = 1").select(columns).union(settled)
+
+
 def _best_zone(blocks: list[Block]) -> int:
     return max([BODY, *(block.zone for block in blocks)])
 
@@ -174,17 +218,21 @@ def _distinct_streams(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> pa.RecordBatch:
-    """A shard's pages per run. Rows without a run total each slot, and one without a slot counts the pages."""
+    """One row for a shard, which keeps its ``streams`` if the host has others.
+
+    Its ``figures`` are the pages per run. Those without a run total each slot, and one without a slot counts the pages.
+    """
     distinct = {}
     for page in (page for batch in batches for page in batch.to_pylist()):
         copy = xxhash.xxh3_64_intdigest(page["stream"] + page["slots"]), page["stream"], page["slots"]
         distinct[page["digest"]] = min(copy, distinct.get(page["digest"], copy))
-    tokens = _Tokens([(zstandard.decompress(stream), slots) for _, stream, slots in distinct.values()], rules.min_run)
+    streams = [copy[1:] for copy in distinct.values()]
+    tokens = _unpacked(streams, rules)
     codes = pa.array(tokens.hashes).dictionary_encode().indices.to_numpy()
     starts, counts = shared_substrings(codes, tokens.words.owners(), rules.min_run)
 
     slots = tokens.slots(starts)
-    reported = counts >= len(distinct) / 4 * np.where(slots == _NO_SLOT, rules.fixed[1], rules.rotating[1])
+    reported = counts >= len(distinct) * _REPORTED * np.where(slots == _NO_SLOT, rules.fixed[1], rules.least_share)
     if page["shards"] == 1:
         reported &= counts > 1
     totals = pa.table({"slot": slots, "pages": counts}).group_by("slot").aggregate([("pages", "sum")])
@@ -193,8 +241,31 @@ def _count_runs(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> pa.R
         "run": [None] * (len(totals) + 1) + tokens.runs(starts[reported]).tolist(),
         "pages": [len(distinct), *totals["pages_sum"].to_pylist(), *counts[reported].tolist()],
     }
-    origin = {name: pa.repeat(page[name], len(figures["run"])) for name in ("host", "shards")}
-    return pa.record_batch(origin | {name: pa.array(values, pa.int64()) for name, values in figures.items()})
+    figures = pa.record_batch({name: pa.array(values, pa.int64()) for name, values in figures.items()})
+    return pa.record_batch(
+        {
+            "host": [page["host"]],
+            "shards": [page["shards"]],
+            "shard": [page["digest"] % page["shards"]],
+            "figures": one_list(figures.to_struct_array()),
+            "streams": pa.array([streams if page["shards"] > 1 else []], pa.list_(pa.list_(pa.binary()))),
+        }
+    )
+
+
+def _recount(shard: dict, rules: TemplateRules) -> pa.RecordBatch:
+    """On how many of a stored shard's pages each of the asked ``runs`` stands."""
+    tokens = _unpacked(shard["streams"], rules)
+    names = tokens.runs(slice(None))
+    starts = np.flatnonzero(pc.is_in(names, pa.array(shard["runs"], pa.int64())))
+    runs, first, places = np.unique(names[starts], return_index=True, return_inverse=True)
+    pages = np.bincount(np.unique(places << 32 | tokens.words.owners()[starts]) >> 32)
+    origin = {name: pa.repeat(shard[name], len(runs)) for name in ("host", "shards")}
+    return pa.record_batch(origin | {"slot": tokens.slots(starts[first]), "run": runs, "pages": pages})
+
+
+def _unpacked(streams: Sequence[Sequence[bytes]], rules: TemplateRules) -> _Tokens:
+    return _Tokens([(zstandard.decompress(stream), slots) for stream, slots in streams], rules.min_run)
 
 
 def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
