@@ -24,7 +24,8 @@ PATTERNS = {
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d){_NUMBER_END}",
     "ipv6": rf"(?<!:)(?={_HEX}:)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}){_NUMBER_END}",
     "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?{_NUMBER_END}",
-    "card": rf"(?=[2-6])(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
+    "card": rf"(?<!\d\.)(?:\d{{16}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|[2-6]\d{{12,18}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{5}})"
+    + _NUMBER_END,
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
     "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     rf"|\+\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{7,12}}){_NUMBER_END}",
@@ -34,7 +35,10 @@ _START = r"(?<![\p{L}\d])"
 _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 _TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Sra?)\.?|Miss|Herr|Frau|Madame|Monsieur)"
 _NAME = rf"(?!{_TITLE}(?!\p{{L}}))(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}++(?:-\p{{Lu}}\p{{Ll}}++)?(?![\p{{L}}\d])"
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}|{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}{_NAME}"
+_INTRODUCED = rf"(?:(?:{_TITLE}|{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}{_NAME}"
+# After a title, an unknown given name may stand before the surname.
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?={_TITLE} ){_INTRODUCED}(?: {_NAME})?|{_INTRODUCED})"
+_YEARS = r"^(?:(?:1[5-9]|20)\d\d(?:[ -]|$)){4}$"
 
 
 def person_names(text: Column) -> Column:
@@ -52,8 +56,14 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """A kind of ``PATTERNS``, ``given_name`` or ``surname``. Null for a card or account with a wrong checksum."""
-    checks = {"card": luhn_sum(digits_of(mention)) % 10 == 0, "iban": iban_remainder(_without_spaces(mention)) == 1}
+    """A kind of ``PATTERNS``, ``given_name`` or ``surname``. Null for a card or account with a wrong checksum.
+
+    Sixteen digits are a card whatever their checksum, unless they are four years: a mistyped number still gives
+    nearly all of the real one away.
+    """
+    digits = digits_of(mention)
+    is_card = ((F.length(digits) == 16) | (luhn_sum(digits) % 10 == 0)) & ~mention.rlike(_YEARS)
+    checks = {"card": is_card, "iban": iban_remainder(_without_spaces(mention)) == 1}
     kind = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name")
     for name, pattern in PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))

@@ -38,6 +38,20 @@ ALPHABETS = (
     "άέήίόύώ",
     "βγδζθκλμνξπρσςτφχψ",
 )
+# The first and last code point of the letters of further scripts.
+SCRIPT_RANGES = {
+    "armenian": (0x0561, 0x0586),
+    "hebrew": (0x05D0, 0x05EA),
+    "arabic, first half": (0x0621, 0x063A),
+    "arabic, second half": (0x0641, 0x064A),
+    "devanagari": (0x0905, 0x0939),
+    "thai": (0x0E01, 0x0E2E),
+    "georgian": (0x10D0, 0x10F0),
+    "hiragana": (0x3041, 0x3096),
+    "katakana": (0x30A1, 0x30FA),
+    "han": (0x4E00, 0x9FA5),
+    "hangul": (0xAC00, 0xD7A3),
+}
 # By kind, the beginning and the end that a surrogate keeps: country code, card network, top-level domain, and the
 # endings that mark a surname's gender.
 _KEPT = {
@@ -135,7 +149,7 @@ def _random_below(limit: Column, place: Column) -> Column:
 
 
 def _draw() -> Column:
-    """A candidate surrogate for ``identity``, which depends on ``seed``."""
+    """A candidate surrogate for ``identity``, which depends on ``seed``. It has the same checksum."""
     kind, identity = F.col("kind"), F.col("identity")
 
     def kept(side: int) -> Column:
@@ -155,7 +169,7 @@ def _draw() -> Column:
 
     account_check = F.format_string("%02d", 98 - iban_remainder(F.overlay(scrambled, F.lit("00"), 3)))
     card_body = F.left(scrambled, F.length(identity) - 1)
-    check_digit = F.pmod(-luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10)).cast("string")
+    check_digit = F.pmod(luhn_sum(identity) - luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10)).cast("string")
     return (
         F.when(kind == "ip", F.array_join(F.transform(F.split(identity, r"\."), like_octet), "."))
         .when(kind == "ipv6", F.array_join(F.transform(characters_of(identity), like_hex_digit), ""))
@@ -166,12 +180,18 @@ def _draw() -> Column:
 
 
 def _like_character(character: Column, place: Column) -> Column:
-    """Another character of the same alphabet and case. Letters of other alphabets become Latin ones."""
+    """Another character of the same alphabet and case. Letters of unlisted scripts become Latin ones."""
+    code, scripts = F.ascii(F.lower(character)), F.lit([list(ends) for ends in SCRIPT_RANGES.values()])
+    script = F.get(F.filter(scripts, lambda ends: code.between(ends[0], ends[1])), 0)
+    drawn = script[0] + _random_below(script[1] - script[0] + 1, place)
+    from_range = F.decode(F.unhex(F.lpad(F.hex(drawn), 4, "0")), "UTF-16BE")
+
     alphabet = F.coalesce(
         F.get(F.filter(F.lit(list(ALPHABETS)), lambda letters: letters.contains(F.lower(character))), 0),
         F.when(character.rlike(r"\p{L}"), ALPHABETS[2]).otherwise(character),
     )
-    return _in_case_of(character, F.substring(alphabet, _random_below(F.length(alphabet), place) + 1, 1))
+    from_alphabet = F.substring(alphabet, _random_below(F.length(alphabet), place) + 1, 1)
+    return _in_case_of(character, F.coalesce(F.when(code > 127, from_range), from_alphabet))
 
 
 def _in_case_of(model: Column, character: Column) -> Column:
