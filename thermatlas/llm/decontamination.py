@@ -18,7 +18,7 @@ from thermatlas.llm.batches import NO_PUNCTUATION, lists_of, numbered_blocks, sp
 from thermatlas.llm.documents import row_key, texts_for_python, unused_name, whole_text
 from thermatlas.llm.postings import Segment
 from thermatlas.llm.tables import write_table
-from thermatlas.skew import broadcast_if_small
+from thermatlas.skew import broadcast_if_small, size_of
 from thermatlas.workspace import checkpoint, new_folder
 
 # A word is a run of anything but ASCII punctuation, controls and space.
@@ -120,17 +120,17 @@ def _matches(index: DataFrame, items: DataFrame, window: int, slop: int) -> Data
     if window < 1 or slop < 0:
         raise ValueError("The window must be positive and the slop not negative")
     windows = checkpoint(_windows(items, window))
-    count = windows.count()
+    count, text_bytes = size_of(windows)
     batch = F.pmod(F.xxhash64("item_id"), F.lit(max(math.ceil(count / BATCH_WINDOWS), 1)))
     uses = windows.select(batch.alias("batch"), "item_id", "terms", F.explode(F.array_distinct("terms")).alias("term"))
 
     def beside_index(rows: DataFrame) -> DataFrame:
-        return index.join(broadcast_if_small(rows, count * (window + 1)), "term")
+        return index.join(broadcast_if_small(rows, count * (window + 1), 2 * text_bytes), "term")
 
     frequencies = beside_index(uses.select("term").distinct()).groupBy("term").agg(F.sum("occurrences").alias("total"))
     # A term that the corpus lacks has a null total and sorts first, so its window reaches no segment.
     rarest = F.expr("min(struct(total, term)).term AS term")
-    rated = uses.join(broadcast_if_small(frequencies, count * window), "term", "left")
+    rated = uses.join(broadcast_if_small(frequencies, count * window, text_bytes), "term", "left")
     anchored = rated.groupBy("batch", "item_id", "terms").agg(rarest)
     probes = beside_index(anchored).selectExpr("segment AS place", "batch AS part", "item_id", "terms")
 
