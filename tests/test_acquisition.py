@@ -168,10 +168,10 @@ def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_pa
     urls = spark.createDataFrame([(url,) for url in ("fine", "fine", "slow", "silent", "gone")], "file_url string")
     answers = server.fetch_files(urls)
     expected = [
-        ("fine", False, 200, b"ok"),
-        ("slow", True, 200, b"ok"),
-        ("silent", True, None, None),
-        ("gone", False, 404, b""),
+        ("fine", 2, False, 200, b"ok"),
+        ("slow", 1, True, 200, b"ok"),
+        ("silent", 1, True, None, None),
+        ("gone", 1, False, 404, b""),
     ]
     assert_same_rows(answers, [(*answer, None) for answer in expected])
     assert answers.count() == 4

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
-from thermatlas.skew import broadcast_if_small
 from thermatlas.sources.archives import archive_name, archives_in_folder
 from thermatlas.sources.files import make_folder, qualified
 from thermatlas.sources.packing import as_next_version, next_version, pack_archives
@@ -160,9 +159,7 @@ def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
     Saves all outcomes to ``downloads``, where the partition ``outcome=ok`` has the bodies, and the
     addresses to request again to ``failed``.
     """
-    requests = checkpoint(links.groupBy("file_url").agg(F.expr("count(*) AS links")))
-    answers = server.fetch_files(requests).join(broadcast_if_small(requests), "file_url")
-    outcomes = answers.selectExpr(
+    outcomes = server.fetch_files(links).selectExpr(
         "file_url",
         "links",
         "retried",

@@ -24,7 +24,8 @@ TIMEOUT_SECONDS = 30
 Transport = Callable[[str, float], tuple[int, bytes]]
 
 _ANSWER = pa.schema(
-    {"file_url": pa.string(), "retried": pa.bool_(), "status": pa.int32(), "content": pa.binary(), "error": pa.string()}
+    {"file_url": pa.string(), "links": pa.int64()}
+    | {"retried": pa.bool_(), "status": pa.int32(), "content": pa.binary(), "error": pa.string()}
 )
 
 
@@ -35,7 +36,7 @@ class Server(Protocol):
         """``url, year, html`` of the years' pages that answer 200, except the urls in ``skip``."""
 
     def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """``file_url, retried, status, content, error`` for each distinct ``file_url`` of the requests.
+        """Each distinct ``file_url``, how many ``links`` request it, and ``retried, status, content, error``.
 
         A request without an answer is sent once more; if that fails too, its status is null. Unless it timed
         out, ``error`` then tells why the server could not be reached.
@@ -47,6 +48,10 @@ def keep_successful(responses: DataFrame) -> DataFrame:
     return responses.where("status = 200")
 
 
+def _distinct_urls(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("file_url").agg(F.expr("count(*) AS links"))
+
+
 def _without(pages: DataFrame, skip: DataFrame | None) -> DataFrame:
     return pages if skip is None else pages.join(skip.select("url").distinct(), "url", "anti")
 
@@ -71,7 +76,7 @@ class RecordedServer:
 
         The attempts are chosen without their bodies, and only the chosen bodies are then picked from the table.
         """
-        urls = requests.select("file_url").distinct()
+        urls = _distinct_urls(requests)
         attempts = urls.join(self.file_responses.select("file_url", "response_id", "status"), "file_url", "left")
         along = "OVER (PARTITION BY file_url ORDER BY response_id)"
         answers = checkpoint(
@@ -79,12 +84,12 @@ class RecordedServer:
             .selectExpr("*", f"response_id IS NOT NULL AND first(status) {along} IS NULL AS retried")
             .selectExpr("*", f"lead(attempt) {along} IS NULL AS is_last")
             .where("if(retried, is_last, attempt = 1)")
-            .select("file_url", "retried", "status", "response_id")
+            .select("file_url", "links", "retried", "status", "response_id")
         )
-        chosen = broadcast_if_small(answers.where("status IS NOT NULL").select("response_id", "retried"))
+        chosen = broadcast_if_small(answers.where("status IS NOT NULL").select("response_id", "links", "retried"))
         answered = self.file_responses.join(chosen, "response_id")
         every = answered.unionByName(answers.where("status IS NULL"), allowMissingColumns=True)
-        return every.selectExpr("file_url", "retried", "status", "content", "string(NULL) AS error")
+        return every.selectExpr("file_url", "links", "retried", "status", "content", "string(NULL) AS error")
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
@@ -109,8 +114,8 @@ def _request(url: str, transport: Transport, timeout: float) -> dict:
 
 def _request_all(batches: Iterator[pa.RecordBatch], transport: Transport, timeout: float):
     for batch in batches:
-        for url in batch["file_url"].to_pylist():
-            yield pa.RecordBatch.from_pylist([_request(url, transport, timeout)], _ANSWER)
+        for asked in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist([asked | _request(asked["file_url"], transport, timeout)], _ANSWER)
 
 
 @dataclass(frozen=True)
@@ -140,6 +145,6 @@ class HttpServer:
 
     def fetch_files(self, requests: DataFrame) -> DataFrame:
         """Download now, and keep the answers in the shared folder."""
-        urls = requests.select("file_url").distinct().repartition(self.concurrency)
+        urls = _distinct_urls(requests).repartition(self.concurrency)
         download = partial(_request_all, transport=self.transport, timeout=self.timeout)
         return checkpoint(urls.mapInArrow(download, from_arrow_schema(_ANSWER)))
