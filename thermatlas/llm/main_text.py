@@ -112,7 +112,8 @@ def _join_by_host(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each host, the sorted boilerplate ``runs``. Their ``strengths`` are 2 if they hold in articles.
 
-    A host has at most as many as its mean page has tokens, divided by the smallest share of the rules.
+    A host has at most as many as its mean page has tokens, divided by the smallest share of the rules. They travel
+    with each of its pages, so both lists are packed as big-endian bytes, which are copied in one step.
     """
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +122,10 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     def reaches(rule: tuple[int, float]) -> str:
         return f"pages >= greatest({rule[0]}, {rule[1]} * total)"
 
+    def packed(field: str, size: int) -> str:
+        digits = f"transform(template.{field}, number -> lpad(hex(number), {2 * size}, '0'))"
+        return f"unhex(array_join({digits}, '')) AS {field}s"
+
     hosted = pages.where("host != ''").select("host", "shards", "html")
     streams = hosted.mapInArrow(lambda batches: _distinct_streams(batches, rules), _STREAMS)
     shards = streams.groupBy("host", F.expr("digest % shards")).applyInArrow(count_runs, _SHARDS)
@@ -139,8 +144,7 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
         .where(f"{reaches(rules.fixed)} OR share >= {rules.slot_share} AND total >= {rules.slot_pages}")
         .groupBy("host", "shards")
         .agg(F.expr(f"array_sort(collect_list(struct(run, {strength}))) AS template"))
-        .withColumns({"runs": F.col("template.run"), "strengths": F.col("template.strength")})
-        .selectExpr("host", "shards", "size(template) AS entries", "runs", "strengths")
+        .selectExpr("host", "shards", "size(template) AS entries", packed("run", 8), packed("strength", 1))
     )
 
 
@@ -278,7 +282,7 @@ def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
         cover = np.zeros(end - start, np.int8)
         if runs.is_valid:
             own = names[start : end - rules.min_run + 1]
-            found = values_at(runs.values.to_numpy(), strengths.values.to_numpy(), own)
+            found = values_at(np.frombuffer(runs.as_py(), ">i8"), np.frombuffer(strengths.as_py(), np.int8), own)
             for offset in range(rules.min_run):
                 cover[offset : offset + len(found)] |= found
         results.append(_unique_text(blocks, cover[rules.min_run - 1 :].tobytes(), rules))
