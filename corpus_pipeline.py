@@ -5,6 +5,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 judged as an empty one, and an empty table passes through every stage.
 """
 
+import argparse
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from thermatlas.llm.queries import quality_model, read_table, read_vocabulary
 from thermatlas.llm.secret_scan import redact_secrets
 from thermatlas.llm.simhash import drop_near_duplicates
 from thermatlas.llm.tables import write_table
+from thermatlas.session import get_spark
+from thermatlas.sources.results import new_run, read_results
 from thermatlas.workspace import new_folder
 
 
@@ -64,3 +69,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep every stage's result in ``folder``, and return them all by name.
+
+    A restart goes on after the last finished stage. Results are filed under a checksum of the input files'
+    names, sizes and times, so changed input starts afresh. Changed stages or vocabularies need another folder.
+    """
+    folder, docs = f"{folder}/input-{_input_checksum(spark, sf_dir)}", read_table(spark, sf_dir, "documents")
+    results = {}
+    for name, stage in STAGES:
+        try:
+            docs = read_results(spark, f"{folder}/{name}")
+        except FileNotFoundError:
+            with new_run(spark, f"{folder}/{name}") as target:
+                docs = write_table(stage(spark, docs, sf_dir), target)
+        results[name] = docs
+    return results
+
+
+def _input_checksum(spark: SparkSession, sf_dir: str) -> str:
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+    stamps = (read_table(spark, sf_dir, name).select(stamp) for name in ("documents", "labels", "benchmark"))
+    return reduce(DataFrame.union, stamps).distinct().selectExpr("hex(coalesce(bit_xor(stamp), 0))").first()[0]
+
+
+def main() -> None:
+    """Build a corpus from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids. A second start resumes.")
+    parser.add_argument("--data", required=True, help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    arguments = parser.parse_args()
+    for name, docs in build(get_spark(), arguments.data, arguments.output).items():
+        print(f"{name}: {docs.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -45,3 +45,26 @@ def test_masking_updates_only_the_lengths_of_changed_texts(spark):
     docs = documents(spark, [(1, LEAK), (2, "clean"), (3, None)]).withColumn("n_chars", F.lit(99))
     masked = corpus_pipeline.mask_secrets(spark, docs, "unused").select("text", "n_chars")
     assert_same_rows(masked, [("password=[REDACTED]", 19), ("clean", 99), (None, 99)])
+
+
+def test_a_restart_skips_finished_stages_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    folder, calls = write_inputs(spark, tmp_path / "input", [(1, "a"), (2, "b"), (3, "c")], [], []), []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return stage
+
+    def kept() -> list[int]:
+        return sorted(row.doc_id for row in corpus_pipeline.build(spark, folder, f"{tmp_path}/out")["second"].collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    with pytest.raises(InterruptedError):
+        kept()
+    assert kept() == kept() == [3] and calls == [1, 2, 2]
+    documents(spark, [(4, "d")]).withColumn("n_chars", F.lit(1)).write.parquet(f"{folder}/documents.parquet", "append")
+    assert kept() == [3, 4] and calls == [1, 2, 2, 1, 2]
