@@ -116,10 +116,8 @@ def save_heatmap(series: DataFrame, measures: Sequence[str], folder: str) -> Dat
     return write_results(heatmap_layer(series_means(series, measures), keep=["months"]), f"{folder}/heatmap")
 
 
-def _check_and_set_aside(archives: DataFrame, folder: str) -> DataFrame:
-    checked = check_archives(archives)
+def _set_aside(checked: DataFrame, folder: str) -> None:
     write_results(unreadable(checked), f"{folder}/unreadable_archives")
-    return checked
 
 
 def extract_members(spark: SparkSession, source: DataFrame | str, folder: str) -> DataFrame:
@@ -128,9 +126,13 @@ def extract_members(spark: SparkSession, source: DataFrame | str, folder: str) -
     It has a row for each member, which names the ``file`` in the same run that holds the member's bytes.
     """
     archives = finished(as_archives(spark, source))
-    intact = readable(_check_and_set_aside(archives, folder))
+    checked = check_archives(archives)
     with new_run(spark, f"{folder}/members") as run:
-        members = unpack_archives(archives, intact, f"{run}/_files", ["archive_id", "file_name"])
+        members, _ = run_together(
+            spark,
+            lambda: unpack_archives(archives, readable(checked), f"{run}/_files", ["archive_id", "file_name"]),
+            lambda: _set_aside(checked, folder),
+        )
         members.write.mode("append").parquet(run)
     return read_results(spark, f"{folder}/members", members.schema)
 
@@ -146,7 +148,7 @@ def analyze(
     measures = match_measures(patterns)
     files = as_archives(spark, source)
     archives = finished(files)
-    checked = _check_and_set_aside(archives, folder)
+    checked = check_archives(archives)
     lines = archive_lines(archives, current(checked), ["archive_id", "file_name", "year"])
     counts = F.expr("count(DISTINCT archive_id) AS archives"), F.expr("count(*) AS reports")
     with _parsed_once(lines, _MEMBER_PLACE, measures, folder) as reports:
@@ -155,6 +157,7 @@ def analyze(
             lambda: save_heatmap(save_monthly_series(reports, measures, folder), measures, folder),
             lambda: _save_location_series(reports, measures, folder),
             lambda: write_results(reports.groupBy(*YEAR_LOCATION).agg(*counts), f"{folder}/sources"),
+            lambda: _set_aside(checked, folder),
             lambda: _report_skipped(files, checked, folder),
         )[0]
 

@@ -69,14 +69,19 @@ class _Refresh(ArchiveJob):
 
     def _receive(self, batch: DataFrame, label: str) -> None:
         checked = check_archives(batch)
+        _, newer = run_together(self.spark, lambda: self._set_aside(checked, label), lambda: self._newer(checked))
+        if not newer.isEmpty():
+            rows = self._contribute(archive_lines(batch, newer, _ARCHIVE), label)
+            self.incoming.replace(label, ["archives", "rows"], rows.unionByName(newer, allowMissingColumns=True))
+
+    def _set_aside(self, checked: DataFrame, label: str) -> None:
         if not (damaged := unreadable(checked)).isEmpty():
             self.unreadable.append(label, damaged.join(self.unreadable.read(), "archive_id", "anti"))
+
+    def _newer(self, checked: DataFrame) -> DataFrame:
         earlier = self.in_force.read().selectExpr(*SLOT, "struct(version, archive_id) AS earlier")
         newer = current(checked).join(earlier, list(SLOT), "left")
-        newer = checkpoint(newer.where("earlier IS NULL OR struct(version, archive_id) > earlier"))
-        if not newer.isEmpty():
-            rows = self._contribute(archive_lines(batch, newer, _ARCHIVE), label)
-            self.incoming.replace(label, ["archives", "rows"], rows.unionByName(newer, allowMissingColumns=True))
+        return checkpoint(newer.where("earlier IS NULL OR struct(version, archive_id) > earlier"))
 
     def _bring_into_force(self, label: str) -> None:
         archives, rows = self.incoming.read(["archives"]).select(*_ARCHIVE), self.incoming.read(["rows"])
