@@ -11,7 +11,7 @@ n-gram. Blocks of documents fetch the entries that they need, and evaluate the r
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.llm.batches import chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
+from thermatlas.llm.batches import chain_hashes, hash_strings, offsets_of, run_starts, split_words
+from thermatlas.llm.parcels import REQUESTS, SUMMANDS, Route, answered, look_up, route_to, sum_by_key
 from thermatlas.llm.tables import partition_count, read_partitioned, write_partitioned
-from thermatlas.llm.word_blocks import one_list, pack, store_word_blocks, unpack, words_in
+from thermatlas.llm.word_blocks import store_word_blocks, words_in
 from thermatlas.workspace import new_folder
 
 # Katz leaves counts above this one undiscounted.
@@ -36,9 +37,8 @@ _SCHEMAS = {
     "counts": "shard bigint, keys array<bigint>, values array<bigint>",
     "backoffs": "shard bigint, keys array<bigint>, values array<double>",
 }
-_SUMMANDS = "shard bigint, keys binary, values array<binary>"
-_REQUESTS = "shard bigint, keys binary, asker bigint, order bigint"
-_ANSWERS = "asker bigint, name string, order bigint, shard bigint, values binary"
+# An unseen n-gram has the count 0, and an unseen context passes all of its probability on.
+_UNSEEN = {"counts": np.int64(0), "backoffs": np.float64(1)}
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, add_one_score double, score double"
 _SHARD_TOKENS = 2_000_000
 # The lowest bits of a key hold the n-gram's order.
@@ -73,7 +73,7 @@ class KatzModel:
         same under add-one smoothed single words, and ``n_known`` counts the tokens seen in training. A model
         that learned from nothing gives 0 for both.
         """
-        summary = self.summary
+        summary, route = self.summary, route_to(self.summary.shards)
 
         def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
             tokens = _Tokens(block, 0)
@@ -88,9 +88,9 @@ class KatzModel:
                 | {name: np.add.reduceat(values, tokens.starts) for name, values in sums.items()}
             )
 
-        answers = _look_up(corpus, self.counts, "counts", summary.order, summary.shards)
+        answers = _look_up(corpus, self.counts, "counts", summary.order, route)
         if summary.order > 1:
-            answers = answers.union(_look_up(corpus, self.backoffs, "backoffs", summary.order - 1, summary.shards))
+            answers = answers.union(_look_up(corpus, self.backoffs, "backoffs", summary.order - 1, route))
         return corpus.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, _SCORES)
 
 
@@ -113,7 +113,7 @@ def fit(corpus: DataFrame, order: int = 2, folder: str | None = None) -> KatzMod
     documents, tokens = training.selectExpr("count(*)", "coalesce(sum(lengths + 1), 0)").first()
     shards = partition_count(spark, tokens * order, _SHARD_TOKENS)
 
-    counts = write_partitioned(_count(corpus, order, shards), f"{folder}/counts", "shard", shards)
+    counts = write_partitioned(_count(corpus, order, route_to(shards)), f"{folder}/counts", "shard", shards)
     entries = counts.select(F.inline(F.arrays_zip("keys", "values")))
     classes = entries.groupBy(F.col("keys") % (1 << _ORDER_BITS), F.least("values", F.lit(DISCOUNT_LIMIT + 2)))
     frequencies = [{} for _ in range(order)]
@@ -160,6 +160,7 @@ class _Tokens:
 
     def __init__(self, blocks: pa.RecordBatch | pa.Table, row: int):
         words = words_in(blocks, row)
+        self.block = blocks["block"][row].as_py()
         self.lengths = words.lengths + 1
         self.starts = offsets_of(self.lengths)[:-1]
         self.training = ~np.repeat(blocks["marks"][row].values.to_numpy(zero_copy_only=False), self.lengths)
@@ -185,6 +186,10 @@ class _Tokens:
             yield (hashes >> np.uint64(_ORDER_BITS + 1)).view(np.int64) << _ORDER_BITS | length, picks
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
+    return (_Tokens(batch, row) for batch in batches for row in range(len(batch)))
+
+
 class _Step(NamedTuple):
     """One level of the recursion for every token of a block, whose n-grams are ``keys[places]``."""
 
@@ -198,114 +203,62 @@ class _Step(NamedTuple):
 
 def _steps(tokens: _Tokens, answers: pa.Table, summary: Summary) -> Iterator[_Step]:
     """The levels from single words up. ``seen`` and ``loss`` are shares of the context's count."""
-    fetched = {}
-    for answer in answers.sort_by("shard").to_pylist():
-        fetched.setdefault((answer["name"], answer["order"]), []).append(answer["values"])
-
     context_counts, backoff = max(summary.tokens, 1), 1.0
     for length, (keys, picks) in enumerate(tokens.ngrams(summary.order), 1):
         keys, places = np.unique(keys, return_inverse=True)
         places = places.astype(np.int32)[picks]
-        counts = _joined(fetched["counts", length], np.int64)[places[:-1]]
+        counts = answered(answers, np.int64, f"counts {length}")[places[:-1]]
         loss = np.take(summary.losses[length - 1], counts, mode="clip") / context_counts
         yield _Step(keys, places, counts, loss, counts / context_counts - loss, backoff)
 
         if length < summary.order:
             context_counts = np.maximum(tokens.before(counts, summary.documents), 1)
-        if ("backoffs", length) in fetched:
-            backoff = _joined(fetched["backoffs", length], np.float64)[tokens.before(places[:-1], places[-1])]
+        if f"backoffs {length}" in answers["topic"].unique().to_pylist():
+            backoff = answered(answers, np.float64, f"backoffs {length}")[tokens.before(places[:-1], places[-1])]
 
 
-def _count(corpus: DataFrame, order: int, shards: int) -> DataFrame:
+def _count(corpus: DataFrame, order: int, route: Route) -> DataFrame:
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in (_Tokens(batch, row) for batch in batches for row in range(len(batch))):
+        for tokens in _blocks(batches):
             for keys, picks in tokens.ngrams(order):
                 distinct, counts = np.unique(keys[picks][:-1][tokens.training], return_counts=True)
-                yield _parcels(distinct, [counts.astype(np.float64)], shards)
+                yield route.summands(tokens.block, distinct, [counts.astype(np.float64)])
 
-    summands = corpus.mapInArrow(count_in_blocks, _SUMMANDS)
-    return _sum_by_key(summands, shards, lambda counts: counts.astype(np.int64), _SCHEMAS["counts"])
+    summands = corpus.mapInArrow(count_in_blocks, SUMMANDS)
+    return sum_by_key(summands, route, lambda counts: counts.astype(np.int64), _SCHEMAS["counts"])
 
 
 def _backoffs(corpus: DataFrame, counts: DataFrame, summary: Summary) -> DataFrame:
     """Each context's freed probability, divided by what the shorter context leaves for the same unseen words."""
+    route = route_to(summary.shards)
 
     def sum_in_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _Tokens(block, 0)
-        parcels = [_parcels(np.empty(0, np.int64), [], summary.shards)]
+        parcels = [route.summands(tokens.block, np.empty(0, np.int64), [])]
         for shorter, step in pairwise(_steps(tokens, answers, summary)):
             contexts = tokens.before(shorter.places[:-1], shorter.places[-1])
             # Each of an n-gram's c occurrences adds one c-th, so the corpus as a whole adds the n-gram once.
             part = tokens.training / np.maximum(step.counts, 1)
             freed, covered = (np.bincount(contexts, share * part) for share in (step.loss, shorter.seen))
             used = np.flatnonzero(freed)
-            parcels.append(_parcels(shorter.keys[used], [freed[used], covered[used]], summary.shards))
+            parcels.append(route.summands(tokens.block, shorter.keys[used], [freed[used], covered[used]]))
         return pa.Table.from_batches(parcels)
 
     def weight(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
         return freed / np.maximum(1 - covered, np.finfo(float).eps)
 
-    answers = _look_up(corpus, counts, "counts", summary.order, summary.shards)
-    summands = corpus.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(sum_in_block, _SUMMANDS)
-    return _sum_by_key(summands, summary.shards, weight, _SCHEMAS["backoffs"])
-
-
-def _sum_by_key(summands: DataFrame, shards: int, finish: Callable[..., np.ndarray], schema: str) -> DataFrame:
-    """A table whose values are ``finish`` of each key's sums."""
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_keys(packed) for packed in parcels["keys"].to_pylist()])
-        by_key = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(run_starts(keys[by_key]))
-        columns = (_joined(packs, np.float64)[by_key] for packs in zip(*parcels["values"].to_pylist()))
-        values = finish(*(np.add.reduceat(column, starts) for column in columns))
-        row = {"keys": one_list(keys[by_key[starts]]), "values": one_list(values)}
-        return pa.table({"shard": parcels["shard"][:1], **row})
-
-    return summands.repartition(shards, "shard").groupBy("shard").applyInArrow(add_up, schema)
+    answers = _look_up(corpus, counts, "counts", summary.order, route)
+    summands = corpus.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(sum_in_block, SUMMANDS)
+    return sum_by_key(summands, route, weight, _SCHEMAS["backoffs"])
 
 
-def _look_up(corpus: DataFrame, table: DataFrame, name: str, order: int, shards: int) -> DataFrame:
+def _look_up(corpus: DataFrame, table: DataFrame, name: str, order: int, route: Route) -> DataFrame:
     """For each block, the table's values for the block's distinct n-grams up to ``order``, sorted by key."""
-    # An unseen n-gram has the count 0, and an unseen context passes all of its probability on.
-    missing = int(name == "backoffs")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-            for length, (keys, _) in enumerate(_Tokens(batch, row).ngrams(order), 1):
+        for tokens in _blocks(batches):
+            for length, (keys, _) in enumerate(tokens.ngrams(order), 1):
                 keys.sort()
-                parcels = _parcels(keys[run_starts(keys)], [], shards).drop_columns("values")
-                parcels = parcels.append_column("asker", pa.repeat(batch["block"][row], len(parcels)))
-                yield parcels.append_column("order", pa.repeat(length, len(parcels)))
-
-    def answer(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        keys, values = (stored[column].combine_chunks().flatten().to_numpy() for column in ("keys", "values"))
-        found = [pack(values_at(keys, values, _unpack_keys(packed), missing)) for packed in asked["keys"].to_pylist()]
-        address = {"asker": asked["asker"], "name": pa.repeat(name, len(asked)), "order": asked["order"]}
-        return pa.table(address | {"shard": asked["shard"], "values": pa.array(found, pa.binary())})
-
-    requests = corpus.mapInArrow(ask, _REQUESTS)
-    return table.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(answer, _ANSWERS)
-
-
-def _parcels(keys: np.ndarray, columns: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
-    """Cut sorted keys and their values into one row per shard. A shard is a range of keys."""
-    homes = keys // (np.iinfo(np.int64).max // shards)
-    np.minimum(homes, shards - 1, out=homes)
-    starts = np.flatnonzero(run_starts(homes))
-    cuts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(keys)])]
-    return pa.record_batch(
-        {
-            "shard": homes[starts],
-            "keys": pa.array([pack(np.diff(keys[cut], prepend=0)) for cut in cuts], pa.binary()),
-            "values": pa.array([[pack(column[cut]) for column in columns] for cut in cuts], pa.list_(pa.binary())),
-        }
-    )
-
-
-def _unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed, np.int64))
-
+                yield route.requests(tokens.block, keys[run_starts(keys)], f"{name} {length}")
 
-def _joined(packs: Sequence[bytes], kind: type) -> np.ndarray:
-    return np.concatenate([unpack(packed, kind) for packed in packs])
+    return look_up(corpus.mapInArrow(ask, REQUESTS), route, table, _UNSEEN[name])

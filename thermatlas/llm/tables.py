@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark refuses tables with more buckets. Beyond this, a task works through several groups in turn.
+MAX_PARTITIONS = 100_000
+
 # The second Parquet format stores sorted integers as their differences.
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -17,6 +20,11 @@ def partition_count(spark: SparkSession, items: int = 0, per_partition: int = 1)
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / per_partition))
 
 
+def partitions_for(groups: int) -> int:
+    """Over how many partitions to spread groups that each fill a task."""
+    return min(groups, MAX_PARTITIONS)
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and read them from there."""
     with _shuffles_released(rows.sparkSession):
@@ -24,19 +32,19 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_partitioned(rows: DataFrame, folder: str, key: str, buckets: int) -> DataFrame:
-    """Like :func:`write_table`, hash-partitioned so that grouping the table by ``key`` needs no shuffle."""
-    spark = rows.sparkSession
+def write_partitioned(rows: DataFrame, folder: str, key: str, groups: int) -> DataFrame:
+    """Like :func:`write_table`, hash-partitioned so that forming the ``groups`` of ``key`` needs no shuffle."""
+    spark, buckets = rows.sparkSession, partitions_for(groups)
     with _table_name(spark) as name, _shuffles_released(spark):
         rows.write.format("parquet").options(path=folder, **_COMPACT).bucketBy(buckets, key).saveAsTable(name)
         return spark.table(name)
 
 
-def read_partitioned(spark: SparkSession, folder: str, schema: str, key: str, buckets: int) -> DataFrame:
-    """Open what :func:`write_partitioned` wrote with the same ``key`` and ``buckets``."""
+def read_partitioned(spark: SparkSession, folder: str, schema: str, key: str, groups: int) -> DataFrame:
+    """Open what :func:`write_partitioned` wrote with the same ``key`` and ``groups``."""
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
-        layout = f"USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+        layout = f"USING parquet CLUSTERED BY ({key}) INTO {partitions_for(groups)} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION '{location}'")
         return spark.table(name)
 
