@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 from thermatlas.llm import bpe, queries
 from thermatlas.llm.batches import lists_of
@@ -42,6 +42,14 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, ra
     assert_same_rows(encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks)), expected)
 
 
+def test_pools_of_blocks_change_no_ids(spark, ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_POOL_SHARDS", 3)
+    rows = [*ODD_ROWS, *((n, prose(n, 100)) for n in range(100, 130))]
+    encode = library_encoder(ranks)
+    expected = [(doc_id, *both_forms(encode(text or ""))) for doc_id, text in rows]
+    assert_same_rows(bpe.encode(documents(spark, rows).repartition(3), ranks, block_bytes=600), expected)
+
+
 def test_ties_and_ranks_that_no_training_would_give(spark):
     draw = random.Random(1)
     tokens = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(90)})

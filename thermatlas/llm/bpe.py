@@ -1,13 +1,17 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 Blocks of documents are cut into words and send their distinct words to shards. There Spark folds the ranked
-merges over the bytes of each distinct word of the corpus, looking ranks up in a literal map. The ids go back to
-the blocks, which string them together per document. Decoding concatenates the tokens' bytes.
+merges over the bytes of each distinct word, looking ranks up in a literal map. The ids go back to the blocks,
+which string them together per document. Decoding concatenates the tokens' bytes.
+
+The blocks of a large corpus are dealt into pools that have their own shards. A word is then folded once per pool,
+and in return parcels stay large and the shard of a frequent word hears from a bounded number of blocks.
 """
 
 import base64
 import heapq
 import json
+import math
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import Words, blocks_of, hash_strings, lists_of, offsets_of
-from thermatlas.llm.tables import partition_count
+from thermatlas.llm.tables import partition_count, partitions_for
 from thermatlas.llm.word_blocks import one_list, pack, store_word_blocks, unpack, words_in
 
 Ranks = Mapping[bytes, int]
@@ -35,6 +39,7 @@ _PARCEL_SCHEMA = "shard bigint, block bigint, lengths binary, letters binary"
 _SHARD_SCHEMA = "shard bigint, words array<binary>, parcels array<struct<block: bigint, slots: array<int>>>"
 _ENCODED_SCHEMA = "doc_id bigint, ids array<int>, packed binary"
 _SHARD_WORDS = 500_000
+_POOL_SHARDS = 512
 _BATCH_ROWS = 256
 _SPLIT_BYTES = 1 << 20
 _BUCKETS = 1 << 15
@@ -59,7 +64,9 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_MERGE:
         raise ValueError(f"The vocabulary needs a token for each of the 256 bytes, and ranks below {_NO_MERGE}")
     blocks = store_word_blocks(docs, lambda texts: _split(texts, pattern, ranks), block_bytes)
-    shards = partition_count(docs.sparkSession, blocks.agg(F.sum("n_distinct")).first()[0] or 0, _SHARD_WORDS)
+    all_shards = partition_count(docs.sparkSession, blocks.agg(F.sum("n_distinct")).first()[0] or 0, _SHARD_WORDS)
+    pools = math.ceil(all_shards / _POOL_SHARDS)
+    shards = math.ceil(all_shards / pools)
 
     def fold_words(rank_map: Column) -> Column:
         return F.transform("words", lambda word: _word_ids(word, rank_map))
@@ -75,8 +82,9 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     answers = (
         blocks.select("block", "words")
         .mapInArrow(lambda batches: _parcels(batches, shards), _PARCEL_SCHEMA)
+        .withColumn("shard", F.expr(f"shard + {shards} * pmod(xxhash64(block), {pools})"))
         # Folding costs far more than the size of the words suggests, so these partitions must not be merged.
-        .repartition(shards, "shard")
+        .repartition(partitions_for(all_shards), "shard")
         .groupBy("shard")
         .applyInArrow(_distinct_words, _SHARD_SCHEMA)
         .select("shard", F.inline(_let(_let(_rank_map(ranks), fold_words), answer_parcels)))
