@@ -7,8 +7,12 @@ share a grid cell and are within that distance are candidates, and their fingerp
 The unit walls of the space are dealt into families. A walk of d steps crosses walls of at most d families, so
 both of its ends lie in one cell of the grid that lacks just those families. There is one grid for each choice
 of d families to leave out, and therefore no link is missed.
+
+Near copies can fill a cell without bound. The points of such cells are joined again in finer grids, with one-bit
+segments and twice the families, until a cell has room for few points only. Work thus grows in step with the points.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -84,17 +88,40 @@ def fingerprint_links(
 
     Each task reduces its links to stars, so a dense cluster gives edges in proportion to its size.
     """
-    grids = F.array(*(F.lit(walls).cast("long") for walls in grid_walls(max_distance, spare_families, segment_bits)))
+    cells = _cells(fingerprints, grid_walls(max_distance, spare_families, segment_bits), segment_bits)
+    if (crowded := crowded_keys(cells, ["cell"], TILE_POINTS)) is None:
+        return _links_in_cells(cells, max_distance, segment_bits)
+
+    families = max_distance + spare_families
+    finer = min(2 * families, 64)
+    # Tiling copies a point once per part. With more parts than this, the finer grids copy it less often.
+    most_parts = math.comb(finer, max_distance) / math.comb(families, max_distance) if finer > families else math.inf
+    is_overfull = F.col("group_rows") > most_parts * TILE_POINTS
+    sized = cells.join(crowded, "cell", "left").fillna({"group_rows": 1})
+    links = _links_in_cells(_tiles(sized.where(~is_overfull)), max_distance, segment_bits)
+    if crowded.where(is_overfull).isEmpty():
+        return links
+    dense = checkpoint(sized.where(is_overfull).select("fingerprint").distinct())
+    dense = dense.repartition(partition_count(dense.sparkSession), "fingerprint")
+    return links.union(fingerprint_links(dense, max_distance, finer - max_distance, segment_bits=1))
+
+
+def _cells(fingerprints: DataFrame, grids: list[int], segment_bits: int) -> DataFrame:
+    """Each fingerprint with its ``cell`` in every grid."""
     points = fingerprints.select("fingerprint", segment_counts(F.col("fingerprint"), segment_bits).alias("point"))
-    cells = points.select("*", F.explode(grids).alias("walls"))
-    cells = cells.selectExpr("xxhash64(walls, point & walls) AS cell", "fingerprint")
+    walls = F.explode(F.from_json(F.lit(json.dumps(grids)), "array<bigint>")).alias("walls")
+    return points.select("*", walls).selectExpr("xxhash64(walls, point & walls) AS cell", "fingerprint")
+
+
+def _tiles(cells: DataFrame) -> DataFrame:
+    """Cut cells of ``group_rows`` points into parts, and make each pair of parts a cell."""
+    parts = f"ceil(group_rows / {TILE_POINTS})"
+    own, other = f"pmod(xxhash64(fingerprint), {parts}) AS own", f"explode(sequence(0L, {parts} - 1)) AS other"
+    paired = cells.selectExpr("cell", "fingerprint", own, other)
+    return paired.selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS cell", "fingerprint")
 
-    if (crowded := crowded_keys(cells, ["cell"], TILE_POINTS)) is not None:
-        parts = f"coalesce(ceil(group_rows / {TILE_POINTS}), 1)"
-        own, other = f"pmod(xxhash64(fingerprint), {parts}) AS own", f"explode(sequence(0L, {parts} - 1)) AS other"
-        cells = cells.join(crowded, "cell", "left").selectExpr("cell", "fingerprint", own, other)
-        cells = cells.selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS cell", "fingerprint")
 
+def _links_in_cells(cells: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_stars(*columns, max_distance) for columns in _whole_cells(batches))
 
@@ -109,6 +136,8 @@ def segment_counts(bits: Column, segment_bits: int = 2) -> Column:
     Each bit of the result tells on which side of one wall the point lies, and the Manhattan distance of two
     points is the number of bits in which they differ.
     """
+    if segment_bits == 1:
+        return bits
 
     def unary_count(start: int) -> Column:
         count = F.bit_count(F.shiftrightunsigned(bits, start).bitwiseAND((1 << segment_bits) - 1))
