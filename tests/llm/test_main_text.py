@@ -81,8 +81,27 @@ def test_unmarked_rotating_adverts_go_but_equally_frequent_quotations_stay(spark
     assert_same_rows(texts(spark, rows, shard_bytes=shard_bytes), enumerate(map("\n".join, bodies)))
 
 
+@pytest.mark.parametrize("shard_bytes, broadcast_rows", [(4 << 20, 1_000_000), (40_000, 0)])
+def test_a_large_host_loses_hundreds_of_rotating_texts_and_a_notice(spark, monkeypatch, shard_bytes, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows, expected = [], []
+    for n in range(1500):
+        story = f"start{n} {line(n, 20)} end{n}"
+        notice = f"<p>{LEGAL}" if n % 10 == 0 else ""
+        rows.append((n, "http://a.example/", f"<div>{line(5000 + n % 700, 12)}</div><div><p>{story}{notice}</div>"))
+        expected.append((n, story))
+    assert_same_rows(texts(spark, rows, shard_bytes=shard_bytes), expected)
+
+
+def test_stories_that_come_twice_beside_different_adverts_stay(spark):
+    layout = "<div>{}</div><div><p>{}</div>"
+    rows = [(n, "http://a.example/", layout.format(line(5000 + n % 149, 12), line(n // 2))) for n in range(400)]
+    assert_same_rows(texts(spark, rows), [(n, line(n // 2)) for n in range(400)])
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_a_run_right_at_its_share_is_counted_in_the_shards_where_it_is_rare(spark, monkeypatch, broadcast_rows):
+def test_a_run_right_at_its_share_is_counted_in_the_shards_where_it_is_rare(spark, monkeypatch, broadcast_rows, tag):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(main_text, "_REPORTED", 0.75)
     rows, expected = [], []
@@ -90,9 +109,11 @@ def test_a_run_right_at_its_share_is_counted_in_the_shards_where_it_is_rare(spar
         sharing = 20 - host % 2
         for n in range(200):
             blocks = [f"story {n} of site {host}", *([LEGAL] if n < sharing else [])]
-            rows.append((len(rows), f"http://site{host}.example/", "".join(f"<div>{text}</div>" for text in blocks)))
+            html = "".join(f"<{tag}>{text}</{tag}>" for text in blocks)
+            rows.append((len(rows), f"http://site{host}.example/", html))
             expected.append((len(expected), blocks[0] if sharing == 20 else "\n".join(blocks)))
     rules = TemplateRules(fixed=(3, 0.1), rotating=(3, 0.1), slot_share=2.0)
+    rules = rules._replace(in_article=rules.fixed) if tag == "article" else rules
     assert_same_rows(texts(spark, rows, rules=rules, shard_bytes=5200), expected)
 
 
@@ -123,12 +144,12 @@ def test_the_report_on_the_samples(spark, scale):
     report = queries.page_main_text(spark, folder)
     assert_same_rows(report.select("page_id", "url", "text", "n_chars"), expected)
 
-    # Where a host mostly reuses its menus, repetition alone finds those on 1% of its pages. Copies do not count.
+    # Where a host mostly reuses its menus, repetition alone must find them. Copies do not count.
     copies, text_of = Counter(row[2] for row in expected), {row[0]: row[2] for row in expected}
     found = {row.page_id for row in report.where("template_words > 0").collect()}
     for by_menu in menus.values():
         total = sum(map(len, by_menu.values()))
         originals = [[page_id for page_id in sharing if copies[text_of[page_id]] == 1] for sharing in by_menu.values()]
-        reused = {page_id for sharing in originals if len(sharing) >= max(2, total / 100) for page_id in sharing}
+        reused = {page_id for sharing in originals if len(sharing) > 1 for page_id in sharing}
         assert reused <= found or len(reused) < max(5, 0.7 * total)
     assert found or scale == "sf0.01"

@@ -5,13 +5,14 @@ of them share. A run is boilerplate if much of the host has it, or if it lies in
 mostly repeated text, as rotating adverts do. What boilerplate covers is removed, and the unique runs stay. Furniture
 that is never repeated, such as reader comments, cannot be found that way and goes by its markup.
 
-A large host is dealt into shards with a suffix array each, and their counts are added up. A shard reports the
-runs that reach a quarter of the required share in it, so a run that has the share in the whole host is reported
-with at least three quarters of it. Such runs are then counted in the shards that withheld them. The counts that
-decide are therefore exact, however the host is split.
+A large host is dealt into shards with a suffix array each, and their counts are added up. A shard reports every
+run that lies in a slot. Other runs need a share of the host. A shard reports those that reach a quarter of it, so a
+run that has the share in the whole host is reported with at least three quarters of it. Such runs are then counted
+in the shards that withheld them. The counts that decide are therefore exact, however the host is split.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby
@@ -22,12 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import SAME_CASE, chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
 from thermatlas.llm.documents import whole_text
-from thermatlas.llm.html_blocks import ARTICLE, BODY, Block, text_blocks
+from thermatlas.llm.html_blocks import ARTICLE, BODY, FURNITURE, Block, text_blocks
 from thermatlas.llm.suffix_array import shared_substrings
 from thermatlas.llm.tables import write_table
 from thermatlas.llm.word_blocks import one_list
@@ -40,14 +41,18 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _BORDER = " \x1f "
 # The slot of all text in an article, and of runs that reach into several slots.
 _NO_SLOT = 0
-# The part of the required share that a run must reach in a shard to be reported unasked.
+# The part of the required share that a run without a slot must reach in a shard to be reported unasked.
 _REPORTED = 0.25
+# The strengths of boilerplate: on some of the host's pages, on much of the host, and on enough to hold in articles.
+_RECURRING, _FIXED, _IN_ARTICLE = 1, 2, 3
+_PACKED = np.dtype([("run", ">i8"), ("strength", "i1")])
 _STREAMS = "host string, shards bigint, digest bigint, stream binary, slots binary"
 _SHARDS = (
     "host string, shards bigint, shard bigint, figures array<struct<slot: bigint, run: bigint, pages: bigint>>, "
     "streams array<array<binary>>"
 )
 _RUNS = "host string, shards bigint, slot bigint, run bigint, pages bigint"
+_PAGE_RUNS = "host string, run bigint, page_list array<bigint>"
 _TEXTS = "page_id bigint, url string, text string, template_words bigint, furniture_words bigint"
 
 
@@ -60,19 +65,17 @@ class TemplateRules(NamedTuple):
     - ``fixed`` holds anywhere outside an ``<article>``.
     - ``rotating`` holds in a slot where such runs make up ``slot_share``, if the host has ``slot_pages`` pages.
     - ``in_article`` is stricter, because articles quote and copy each other, and it removes only whole blocks.
+
+    A run on ``widespread`` pages is boilerplate in any slot, however large the host is.
     """
 
     min_run: int = 8
     fixed: tuple[int, float] = (3, 0.4)
-    rotating: tuple[int, float] = (2, 0.01)
+    rotating: tuple[int, float] = (2, 0.0)
     in_article: tuple[int, float] = (5, 0.8)
     slot_share: float = 0.6
     slot_pages: int = 5
-
-    @property
-    def least_share(self) -> float:
-        """The share of a host's pages below which no run is boilerplate."""
-        return min(self.fixed[1], self.rotating[1])
+    widespread: int = 100
 
 
 def extract_main_text(
@@ -91,13 +94,18 @@ def extract_main_text(
     sizes = pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 64) / shard_bytes).alias("shards"))
     pages = pages.join(broadcast_if_small(checkpoint(sizes.where("shards > 1"))), "host", "left").fillna({"shards": 1})
 
-    salted = pages.withColumn("shard", F.expr("pmod(xxhash64(page_id, url), shards)"))
-    with_templates = _join_by_host(salted, _templates(pages, rules), "left")
+    pages = pages.selectExpr("*", "pmod(xxhash64(page_id, url), shards) AS shard", "xxhash64(html) AS page")
+    boilerplate = checkpoint(_boilerplate(pages, rules))
+    of_pages = _page_templates(pages, boilerplate.where(f"slot != {_NO_SLOT}"), rules)
+    # Runs without a slot need the ``fixed`` share, so a host has no more of them than a few pages have tokens.
+    of_hosts = boilerplate.where(f"slot = {_NO_SLOT}").groupBy("host", "shards")
+    of_hosts = of_hosts.agg(F.count("*").alias("entries"), _packed_runs().alias("of_host"))
+    with_templates = _join_by_host(pages, of_hosts, "left").join(broadcast_if_small(of_pages), ["host", "page"], "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extract(batch, rules) for batch in batches)
 
-    return with_templates.select("page_id", "url", "html", "runs", "strengths").mapInArrow(extract, _TEXTS)
+    return with_templates.select("page_id", "url", "html", "of_host", "of_page").mapInArrow(extract, _TEXTS)
 
 
 def _join_by_host(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
@@ -109,12 +117,23 @@ def _join_by_host(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return rows.join(per_shard.hint("merge"), ["host", "shard"], how)
 
 
-def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each host, the sorted boilerplate ``runs``. Their ``strengths`` are 2 if they hold in articles.
+def _packed_runs() -> Column:
+    """A group's sorted runs with their strengths, as bytes of ``_PACKED``, which are copied in one step."""
+    digits = "entry -> concat(lpad(hex(entry.run), 16, '0'), lpad(hex(entry.strength), 2, '0'))"
+    return F.expr(f"unhex(array_join(transform(sort_array(collect_set(struct(run, strength))), {digits}), ''))")
 
-    A host has at most as many as its mean page has tokens, divided by the smallest share of the rules. They travel
-    with each of its pages, so both lists are packed as big-endian bytes, which are copied in one step.
-    """
+
+def _page_templates(pages: DataFrame, boilerplate: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The boilerplate in each page's slots. A host may have any amount of it, and a page gets only its own."""
+    hosted = pages.where("host != ''").select("host", "page", "html")
+    held = hosted.mapInArrow(lambda batches: (_runs_in_slots(batch, rules) for batch in batches), _PAGE_RUNS)
+    found = held.join(broadcast_if_small(boilerplate.select("host", "run", "strength")), ["host", "run"])
+    by_page = found.select("host", F.explode("page_list").alias("page"), "run", "strength").groupBy("host", "page")
+    return write_table(by_page.agg(_packed_runs().alias("of_page")), new_folder(pages.sparkSession, "page-templates"))
+
+
+def _boilerplate(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """One row for each boilerplate ``run`` of each host, with its ``slot`` and ``strength``."""
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _count_runs(batches, rules)
@@ -122,29 +141,27 @@ def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     def reaches(rule: tuple[int, float]) -> str:
         return f"pages >= greatest({rule[0]}, {rule[1]} * total)"
 
-    def packed(field: str, size: int) -> str:
-        digits = f"transform(template.{field}, number -> lpad(hex(number), {2 * size}, '0'))"
-        return f"unhex(array_join({digits}, '')) AS {field}s"
-
     hosted = pages.where("host != ''").select("host", "shards", "html")
     streams = hosted.mapInArrow(lambda batches: _distinct_streams(batches, rules), _STREAMS)
     shards = streams.groupBy("host", F.expr("digest % shards")).applyInArrow(count_runs, _SHARDS)
     shards = write_table(shards, new_folder(pages.sparkSession, "host-shards"))
     reported = shards.select("host", "shards", F.inline("figures")).groupBy("host", "shards", "slot", "run")
-    sums = checkpoint(reported.agg(F.sum("pages").alias("pages"), F.count("*").alias("reports")))
+    sums = reported.agg(F.sum("pages").alias("pages"), F.count("*").alias("reports"))
+    sums = checkpoint(sums.where(f"run IS NULL OR slot = {_NO_SLOT} OR pages > 1"))
     totals = sums.where("slot IS NULL").selectExpr("host", "pages AS total")
     slots = sums.where("slot IS NOT NULL AND run IS NULL").selectExpr("host", "slot", "pages AS in_slot")
-    runs = _exact_counts(sums, shards, rules).join(slots.join(totals, "host").hint("merge"), ["host", "slot"])
-
-    repeated = runs.where(f"{reaches(rules.fixed)} OR slot != {_NO_SLOT} AND {reaches(rules.rotating)}")
-    share = "sum(pages) OVER (PARTITION BY host, slot) / in_slot AS share"
-    strength = f"if({reaches(rules.in_article)}, 2Y, 1Y) AS strength"
+    runs = checkpoint(_exact_counts(sums, shards, rules).join(broadcast_if_small(totals), "host"))
+
+    may_rotate = f"slot != {_NO_SLOT} AND total >= {rules.slot_pages} AND {reaches(rules.rotating)}"
+    repeated = runs.where(may_rotate).groupBy("host", "slot").agg(F.sum("pages").alias("repeated"))
+    rotating = repeated.join(slots.hint("merge"), ["host", "slot"]).where(f"repeated / in_slot >= {rules.slot_share}")
+    rotating = checkpoint(rotating.selectExpr("host", "slot", "true AS rotates"))
+    is_widespread = f"slot != {_NO_SLOT} AND pages >= {rules.widespread}"
+    strength = f"if({reaches(rules.in_article)}, {_IN_ARTICLE}, if({reaches(rules.fixed)}, {_FIXED}, {_RECURRING}))"
     return (
-        repeated.selectExpr("*", share)
-        .where(f"{reaches(rules.fixed)} OR share >= {rules.slot_share} AND total >= {rules.slot_pages}")
-        .groupBy("host", "shards")
-        .agg(F.expr(f"array_sort(collect_list(struct(run, {strength}))) AS template"))
-        .selectExpr("host", "shards", "size(template) AS entries", packed("run", 8), packed("strength", 1))
+        runs.join(broadcast_if_small(rotating), ["host", "slot"], "left")
+        .where(f"{reaches(rules.fixed)} OR {is_widespread} OR rotates AND {may_rotate}")
+        .selectExpr("host", "shards", "slot", "run", f"{strength} AS strength")
     )
 
 
@@ -156,8 +173,9 @@ def _exact_counts(sums: DataFrame, shards: DataFrame, rules: TemplateRules) -> D
 
     runs, columns = sums.where("run IS NOT NULL"), ["host", "shards", "slot", "run", "pages"]
     split_hosts = sums.where("slot IS NULL AND shards > 1").selectExpr("host", "pages AS total", "reports AS filled")
-    share = f"if(slot = {_NO_SLOT}, {rules.fixed[1]}, {rules.least_share})"
-    contenders = runs.join(broadcast_if_small(split_hosts), "host").where(f"pages >= {1 - _REPORTED} * {share} * total")
+    is_complete = f"shards = 1 OR slot != {_NO_SLOT}"
+    contenders = runs.where(f"NOT ({is_complete})").join(broadcast_if_small(split_hosts), "host")
+    contenders = contenders.where(f"pages >= {1 - _REPORTED} * {rules.fixed[1]} * total")
 
     unsettled = contenders.where("reports < filled").groupBy("host", "shards")
     unsettled = unsettled.agg(F.collect_list("run").alias("runs"), F.count("*").alias("entries"))
@@ -165,7 +183,7 @@ def _exact_counts(sums: DataFrame, shards: DataFrame, rules: TemplateRules) -> D
     asked = asked.selectExpr("host", "shards", "streams", "array_except(runs, figures.run) AS runs")
     counts = contenders.select(columns).union(asked.where("size(runs) > 0").mapInArrow(recount, _RUNS))
     settled = counts.groupBy(columns[:-1]).agg(F.sum("pages").alias("pages"))
-    return runs.where("shards = 1").select(columns).union(settled)
+    return runs.where(is_complete).select(columns).union(settled)
 
 
 def _best_zone(blocks: list[Block]) -> int:
@@ -236,7 +254,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> pa.R
     starts, counts = shared_substrings(codes, tokens.words.owners(), rules.min_run)
 
     slots = tokens.slots(starts)
-    reported = counts >= len(distinct) * _REPORTED * np.where(slots == _NO_SLOT, rules.fixed[1], rules.least_share)
+    reported = (slots != _NO_SLOT) | (counts >= len(distinct) * _REPORTED * rules.fixed[1])
     if page["shards"] == 1:
         reported &= counts > 1
     totals = pa.table({"slot": slots, "pages": counts}).group_by("slot").aggregate([("pages", "sum")])
@@ -272,31 +290,64 @@ def _unpacked(streams: Sequence[Sequence[bytes]], rules: TemplateRules) -> _Toke
     return _Tokens([(zstandard.decompress(stream), slots) for stream, slots in streams], rules.min_run)
 
 
+def _runs_in_slots(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
+    """Each run that lies in a slot, once per host, with the batch's pages that have it."""
+    # Articles have no slot, so one word can stand for each of their blocks.
+    pages = (text_blocks(html) for html in batch["html"].to_pylist())
+    pages = ([block._replace(text="-") if block.zone == ARTICLE else block for block in blocks] for blocks in pages)
+    tokens = _Tokens([_stream(blocks, rules) for blocks in pages], rules.min_run)
+    starts = np.flatnonzero(tokens.slots(np.arange(len(tokens.hashes) - rules.min_run + 1)) != _NO_SLOT)
+    held = pa.table(batch.select(["host", "page"]).take(tokens.words.owners()[starts]))
+    held = held.append_column("run", pa.array(tokens.runs(starts)))
+    lists = held.group_by(["host", "run"], use_threads=False).aggregate([("page", "list")])
+    return pa.record_batch({name: lists[name].combine_chunks() for name in ("host", "run", "page_list")})
+
+
 def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
     pages = [text_blocks(html) for html in batch["html"].to_pylist()]
     tokens = _Tokens([_stream(blocks, rules) for blocks in pages], rules.min_run)
     names, starts = tokens.runs(slice(None)), offsets_of(tokens.words.lengths)
 
     results = []
-    for blocks, start, end, runs, strengths in zip(pages, starts, starts[1:], batch["runs"], batch["strengths"]):
-        cover = np.zeros(end - start, np.int8)
-        if runs.is_valid:
-            own = names[start : end - rules.min_run + 1]
-            found = values_at(np.frombuffer(runs.as_py(), ">i8"), np.frombuffer(strengths.as_py(), np.int8), own)
-            for offset in range(rules.min_run):
-                cover[offset : offset + len(found)] |= found
-        results.append(_unique_text(blocks, cover[rules.min_run - 1 :].tobytes(), rules))
+    for blocks, start, end, *templates in zip(pages, starts, starts[1:], batch["of_host"], batch["of_page"]):
+        cover, own = np.zeros(end - start, np.int8), names[start : end - rules.min_run + 1]
+        for template in (np.frombuffer(packed.as_py(), _PACKED) for packed in templates if packed.is_valid):
+            found = values_at(template["run"], template["strength"], own)
+            for covered in (cover[offset : offset + len(found)] for offset in range(rules.min_run)):
+                np.maximum(covered, found, out=covered)
+        results.append(_unique_text(blocks, _covers(blocks, cover[rules.min_run - 1 :].tobytes(), rules), rules))
     columns = [batch["page_id"], batch["url"], *map(pa.array, zip(*results))]
     return pa.record_batch(columns, ["page_id", "url", "text", "template_words", "furniture_words"])
 
 
-def _unique_text(blocks: list[Block], cover: bytes, rules: TemplateRules) -> tuple[str, int, int]:
+def _covers(blocks: list[Block], cover: bytes, rules: TemplateRules) -> list[bytes]:
+    """For each block, the strength of the boilerplate over each of its words.
+
+    A page without any run of its own is a near copy of others. What merely recurs in its fullest slot is its story.
+    """
+    covers, start = [], 0
+    for block in blocks:
+        covers.append(cover[start : start + block.text.count(" ") + 1])
+        start += len(covers[-1]) + 1
+    sizes = Counter()
+    for block, covered in zip(blocks, covers):
+        if block.zone != FURNITURE:
+            if bytes(rules.min_run) in covered:
+                return covers
+            sizes[block.zone, block.slot] += covered.count(0) + covered.count(_RECURRING)
+    story = max(sizes, key=sizes.get, default=None)
+    return [
+        covered.replace(bytes([_RECURRING]), b"\0") if (block.zone, block.slot) == story else covered
+        for block, covered in zip(blocks, covers)
+    ]
+
+
+def _unique_text(blocks: list[Block], covers: list[bytes], rules: TemplateRules) -> tuple[str, int, int]:
     """Remove covered blocks, and long covered runs inside others. A few words that border on boilerplate stay."""
-    lines, template_words, furniture_words, start, best = [], 0, 0, 0, _best_zone(blocks)
-    for text, zone, _ in blocks:
-        size = remaining = text.count(" ") + 1
-        covered, start = cover[start : start + size], start + size + 1
-        if 0 not in covered and (zone != ARTICLE or 1 not in covered):
+    lines, template_words, furniture_words, best = [], 0, 0, _best_zone(blocks)
+    for (text, zone, _), covered in zip(blocks, covers):
+        size = remaining = len(covered)
+        if 0 not in covered and (zone != ARTICLE or min(covered) == _IN_ARTICLE):
             remaining = 0
         elif zone != ARTICLE and size - covered.count(0) >= rules.min_run:
             runs = (list(run) for _, run in groupby(zip(text.split(" "), covered), lambda pair: pair[1] > 0))
