@@ -124,6 +124,18 @@ def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(spark):
     assert_same_rows(texts(spark, rows), enumerate(bodies))
 
 
+def test_a_teaser_article_does_not_displace_the_story(spark):
+    story, teaser = line(100), line(101, 10)
+    cases = [
+        (f"<div>{story}</div><article>{teaser}</article><footer>{LEGAL}</footer>", f"{story}\n{teaser}"),
+        (f"<div>Open daily</div><main>{story}</main><article>{teaser}</article>", f"{story}\n{teaser}"),
+        (f"<div>{teaser}</div><article>{story}</article>", story),
+        *((f"<div>{line(n)}</div><article>{line(102, 60)}</article>", line(n)) for n in range(6)),
+    ]
+    rows = [(n, "http://a.example/" if n > 2 else None, html) for n, (html, _) in enumerate(cases)]
+    assert_same_rows(texts(spark, rows), enumerate(text for _, text in cases))
+
+
 def test_odd_rows(spark):
     long = line(1, 100_000)
     rows = [(1, None, None), (2, "http://a.example", ""), (None, "junk", "bare"), (3, "http://a.example", f"<p>{long}")]

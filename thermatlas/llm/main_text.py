@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import SAME_CASE, chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
 from thermatlas.llm.documents import whole_text
-from thermatlas.llm.html_blocks import ARTICLE, BODY, FURNITURE, Block, text_blocks
+from thermatlas.llm.html_blocks import ARTICLE, BODY, FURNITURE, MAIN, Block, text_blocks
 from thermatlas.llm.suffix_array import shared_substrings
 from thermatlas.llm.tables import write_table
 from thermatlas.llm.word_blocks import one_list
@@ -186,10 +186,6 @@ def _exact_counts(sums: DataFrame, shards: DataFrame, rules: TemplateRules) -> D
     return runs.where(is_complete).select(columns).union(settled)
 
 
-def _best_zone(blocks: list[Block]) -> int:
-    return max([BODY, *(block.zone for block in blocks)])
-
-
 def _stream(blocks: list[Block], rules: TemplateRules) -> tuple[bytes, bytes]:
     """A page's tokens and its blocks' slots. Padding lets a short menu at the top form a run, and keeps pages apart."""
     padding = _BORDER * (rules.min_run - 1)
@@ -227,8 +223,7 @@ def _distinct_streams(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -
         rows = []
         for page in batch.to_pylist():
             blocks = text_blocks(page.pop("html"))
-            best = _best_zone(blocks)
-            content = "\n".join([page["host"], *(block.text for block in blocks if block.zone == best)])
+            content = "\n".join([page["host"], *(block.text for block in blocks if block.zone != FURNITURE)])
             digest, (stream, slots) = xxhash.xxh3_64_intdigest(content.encode()) >> 1, _stream(blocks, rules)
             stream = zstandard.compress(stream)
             # Of a page's copies, the one with the least checksum stands for all, whichever task sees it.
@@ -343,8 +338,11 @@ def _covers(blocks: list[Block], cover: bytes, rules: TemplateRules) -> list[byt
 
 
 def _unique_text(blocks: list[Block], covers: list[bytes], rules: TemplateRules) -> tuple[str, int, int]:
-    """Remove covered blocks, and long covered runs inside others. A few words that border on boilerplate stay."""
-    lines, template_words, furniture_words, best = [], 0, 0, _best_zone(blocks)
+    """Remove covered blocks, and long covered runs inside others. A few words that border on boilerplate stay.
+
+    Unmarked text outside ``<article>`` or ``<main>`` counts as furniture only if they hold most of what remains.
+    """
+    lines, template_words, words = [], 0, [0] * (ARTICLE + 1)
     for (text, zone, _), covered in zip(blocks, covers):
         size = remaining = len(covered)
         if 0 not in covered and (zone != ARTICLE or min(covered) == _IN_ARTICLE):
@@ -354,8 +352,8 @@ def _unique_text(blocks: list[Block], covers: list[bytes], rules: TemplateRules)
             kept = [word for run in runs if not run[0][1] or len(run) < rules.min_run for word, _ in run]
             text, remaining = " ".join(kept), len(kept)
         template_words += size - remaining
-        if zone != best:
-            furniture_words += remaining
-        elif remaining:
-            lines.append(text)
-    return "\n".join(lines), template_words, furniture_words
+        words[zone] += remaining
+        if remaining:
+            lines.append((zone, text))
+    lowest = next((zone for zone in (ARTICLE, MAIN) if 2 * sum(words[zone:]) > sum(words[BODY:])), BODY)
+    return "\n".join(text for zone, text in lines if zone >= lowest), template_words, sum(words[:lowest])
