@@ -43,6 +43,20 @@ def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark, biased):
     assert all(0 <= score <= 1 and (score > 0.5) == (doc_id == 20) for doc_id, score in scores)
 
 
+def test_one_abusive_paragraph_is_found_anywhere_in_a_long_clean_text(biased):
+    clean, paragraph = prose(1, 20_000).split(), [f"These people are {insult}!" for insult in INSULTS]
+    texts = [clean, *([*clean[:at], *paragraph, *clean[at:]] for at in (0, 290, 10_040, 20_000))]
+    harmless, *abusive = fit_toxicity(*biased).probabilities(pa.array(map(" ".join, texts)))
+    assert harmless < 0.1 and min(abusive) > 0.9
+
+
+def test_abuse_is_learned_from_passages_of_long_texts(spark):
+    rows = [(n, prose(n, 5000) + ("" if n % 4 else " ".join(["", *INSULTS]))) for n in range(80)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, "toxic", [(n, int(n % 4 == 0)) for n, _ in rows]))
+    harmless, abusive = model.probabilities(pa.array([prose(99, 5000), " ".join([*INSULTS, prose(99, 20_000)])]))
+    assert harmless < 0.1 and abusive > 0.5
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0), (2, None)]])
 def test_without_toxic_labels_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, None), (2, "idiots")])

@@ -3,6 +3,8 @@
 It is a sparse logistic regression over a text's words and word stems. Every labelled sentence that names a group
 is paired with counterfactual sentences that name another group, or none. The squared change of the logit within
 each pair is added to the loss (counterfactual logit pairing, Garg et al., 2019).
+
+A text is judged by the worst of its overlapping windows, so that no amount of clean text hides an abusive passage.
 """
 
 import re
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.llm.batches import NO_PUNCTUATION, Words, lists_of, split_words
+from thermatlas.llm.batches import NO_PUNCTUATION, Words, lists_of, offsets_of, ranges, split_words
 from thermatlas.llm.boosting import sigmoid
 from thermatlas.llm.documents import labelled_sample, texts_for_python, whole_text
 from thermatlas.session import prefer_small_arrow_batches
@@ -36,6 +38,8 @@ IDENTITY_TERMS = (
 # What a group's name is also swapped for, so that groups cannot become suspect all together.
 NO_GROUP = "some"
 STEM_LENGTHS = range(4, 9)
+# Windows overlap by half, so every passage of up to half as many words lies wholly in one.
+WINDOW_WORDS = 300
 
 _SENTENCE = r"[^.!?\n]+"
 _OTHER_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]"
@@ -45,15 +49,16 @@ _PAIRS_PER_STEP = 2000
 
 
 class ToxicityModel(NamedTuple):
-    """logit = bias + the sum of each feature's weight times its rate in the text. A stem ends in ``*``."""
+    """logit = bias + the sum of each feature's weight times its rate in a window. A stem ends in ``*``."""
 
     bias: float
     weights: dict[str, float]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each non-null text is toxic."""
-        rates = _rates(texts, pa.array(self.weights.keys(), pa.large_string()))
-        return sigmoid(self.bias + rates.times(np.fromiter(self.weights.values(), float), len(texts)))
+        """The probability that each non-null text is toxic, from its window with the highest logit."""
+        weights = np.fromiter(self.weights.values(), float)
+        rates = _worst_rates(texts, pa.array(self.weights.keys(), pa.large_string()), weights)
+        return sigmoid(self.bias + rates.times(weights, len(texts)))
 
 
 class _Sparse(NamedTuple):
@@ -81,19 +86,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_rows`` labelled documents.
 
-    Spark picks the ``max_features`` most telling features, so the fit sees one bounded vector per distinct text.
-    ``pairing`` weighs the counterfactual penalty and ``sparsity`` the L1 penalty. :func:`labelled_sample` says which
-    labels count. Without any, every text scores below 0.5.
+    Spark picks the ``max_features`` most telling features, so the fit sees one bounded vector per distinct text:
+    that of its window with the most evidence. ``pairing`` weighs the counterfactual penalty and ``sparsity`` the L1
+    penalty. :func:`labelled_sample` says which labels count. Without any, every text scores below 0.5.
     """
     prefer_small_arrow_batches(docs.sparkSession)
     drawn = labelled_sample(docs, labels, "toxic", whole_text(), max_rows)
     with cached(drawn.selectExpr("example AS text", "label").distinct()) as sample:
         chosen = _telling_features(sample, max_features)
         features = chosen["feature"].combine_chunks().cast(pa.large_string())
+        evidence = chosen["evidence"].to_numpy()
 
         @F.arrow_udf("array<struct<column: bigint, rate: double>>")
         def vectors(texts: pa.Array) -> pa.Array:
-            rows, *entries = _rates(texts, features)
+            rows, *entries = _worst_rates(texts, features, evidence)
             lengths = np.bincount(rows, minlength=len(texts))
             return lists_of(pa.StructArray.from_arrays(entries, ["column", "rate"]), lengths)
 
@@ -103,7 +109,7 @@ def fit_toxicity(
 
     vector = examples["vector"].combine_chunks()
     rates = _Sparse(*(part.to_numpy() for part in (pc.list_parent_indices(vector), *vector.flatten().flatten())))
-    bias, weights = _minimise(rates, examples["label"].to_numpy(), penalty, sparsity / chosen["evidence"].to_numpy())
+    bias, weights = _minimise(rates, examples["label"].to_numpy(), penalty, sparsity / evidence)
     return ToxicityModel(bias, {name: weight for name, weight in zip(features.to_pylist(), weights) if weight})
 
 
@@ -148,13 +154,27 @@ def _uses(words: Words, features: pa.Array) -> _Sparse:
     return _Sparse(pairs >> 32, pairs & 0xFFFFFFFF, counts)
 
 
-def _rates(texts: pa.Array, features: pa.Array) -> _Sparse:
+def _rates(words: Words, features: pa.Array) -> _Sparse:
     """Damped uses per 300 words. Short texts count as a little longer, so that one word is not decisive."""
-    words = _words(texts)
     rows, columns, counts = _uses(words, features)
     return _Sparse(rows, columns, np.log1p(300 * counts / (words.lengths[rows] + 100)))
 
 
+def _worst_rates(texts: pa.Array, features: pa.Array, weights: np.ndarray) -> _Sparse:
+    """The rates in each text's window that weighs most. The last window ends with the text, so none is cut short."""
+    words, stride = _words(texts), WINDOW_WORDS // 2
+    last_starts = np.maximum(words.lengths - WINDOW_WORDS, 0)
+    counts = (last_starts + stride - 1) // stride + 1
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = np.minimum(stride * ranges(np.zeros_like(counts), counts), last_starts[owners])
+    sizes = np.minimum(words.lengths, WINDOW_WORDS)[owners]
+    codes = words.codes[ranges(offsets_of(words.lengths)[owners] + starts, sizes)]
+    rates = _rates(Words(words.distinct, codes, sizes), features)
+    worst = np.lexsort((rates.times(weights, len(owners)), owners))[np.cumsum(counts) - 1]
+    chosen = np.isin(rates.rows, worst)
+    return _Sparse(owners[rates.rows[chosen]], rates.columns[chosen], rates.values[chosen])
+
+
 def _telling_features(sample: DataFrame, max_features: int) -> pa.Table:
     """The features most clearly tied to toxic texts. Their ``evidence`` is a cautious log ratio of frequencies."""
 
@@ -194,7 +214,7 @@ def _pairing_penalty(sample: DataFrame, features: pa.Array, terms: Sequence[Sequ
         while some := list(islice(pairs, _PAIRS_PER_STEP)):
             changes = np.zeros((len(some), len(features)))
             for sign, sentences in zip((-1, 1), zip(*some)):
-                rows, columns, rates = _rates(pa.array(sentences), features)
+                rows, columns, rates = _rates(_words(pa.array(sentences)), features)
                 changes[rows, columns] += sign * rates
             changed = np.flatnonzero(changes.any(axis=0))
             products = changes[:, changed].T @ changes[:, changed]
