@@ -35,28 +35,42 @@ _START = r"(?<![\p{L}\d])"
 _ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
 _TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Sra?)\.?|Miss|Herr|Frau|Madame|Monsieur)"
 _NAME = rf"(?!{_TITLE}(?!\p{{L}}))(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}++(?:-\p{{Lu}}\p{{Ll}}++)?(?![\p{{L}}\d])"
-_INTRODUCED = rf"(?:(?:{_TITLE}|{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}{_NAME}"
-# After a title, an unknown given name may stand before the surname.
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?={_TITLE} ){_INTRODUCED}(?: {_NAME})?|{_INTRODUCED})"
+_INITIALS = r"(?:\p{Lu}\. ?)*+"
 _YEARS = r"^(?:(?:1[5-9]|20)\d\d(?:[ -]|$)){4}$"
 
 
-def person_names(text: Column) -> Column:
-    """The distinct given names and surnames that a text introduces, by a known given name or by a title."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
+def leading_words(text: Column) -> Column:
+    """The distinct capitalised words that would introduce a person if they were given names."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_NAME}(?= \p{{Lu}})"), 0))
+
+
+def person_names(text: Column, further: Column | None = None) -> Column:
+    """The distinct given names and surnames that a text introduces, by a title or by a given name.
+
+    That is a common one, or one of the text's :func:`leading_words` in the array ``further``. All capitalised words
+    that follow belong to the person, also beyond initials.
+    """
+    opening = rf"(?=\p{{Lu}}){_START}(?:{_TITLE}|{'|'.join(_ALL_GIVEN_NAMES)}"
+    rest = rf")(?: {_TITLE}(?= ))*+(?: {_INITIALS}{_NAME})++"
+    pattern = F.lit(opening) if further is None else F.concat_ws("|", F.lit(opening), further)
+    people = F.array_join(F.regexp_extract_all(text, F.concat(pattern, F.lit(rest)), 0), " ")
     return F.array_distinct(F.regexp_extract_all(people, F.lit(_START + _NAME), 0))
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern for all mentions in a text. Once introduced, a name also counts where it stands alone."""
+    """The pattern for all mentions in a text.
+
+    Once introduced, a name also counts where it stands alone. An initial counts only before such a name.
+    """
     longer_first = F.array_join(F.sort_array(names, asc=False), "|")
-    name_pattern = F.concat(F.lit(r"|(?=\p{Lu})(?:"), longer_first, F.lit(r")(?!\p{L})"))
+    name_or_initial = rf"|(?=\p{{Lu}})(?:(?:%1$s)(?!\p{{L}})|\p{{Lu}}(?=\. ?{_INITIALS}(?:%1$s)(?!\p{{L}})))"
+    name_pattern = F.format_string(name_or_initial, longer_first)
     forms = F.lit(f"{_START}(?:{'|'.join(PATTERNS.values())}")
     return F.concat(forms, F.when(F.size(names) > 0, name_pattern).otherwise(""), F.lit(")"))
 
 
 def kind_of(mention: Column) -> Column:
-    """A kind of ``PATTERNS``, ``given_name`` or ``surname``. Null for a card or account with a wrong checksum.
+    """A kind of ``PATTERNS``, ``given_name``, ``initial`` or ``surname``. Null for a number with a wrong checksum.
 
     Sixteen digits are a card whatever their checksum, unless they are four years: a mistyped number still gives
     nearly all of the real one away.
@@ -64,7 +78,7 @@ def kind_of(mention: Column) -> Column:
     digits = digits_of(mention)
     is_card = ((F.length(digits) == 16) | (luhn_sum(digits) % 10 == 0)) & ~mention.rlike(_YEARS)
     checks = {"card": is_card, "iban": iban_remainder(_without_spaces(mention)) == 1}
-    kind = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name")
+    kind = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").when(mention.rlike(r"^\p{Lu}$"), "initial")
     for name, pattern in PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
     return kind.otherwise("surname")

@@ -6,9 +6,10 @@ The key appears in query plans, and the found values in the shared checkpoint fo
 """
 
 import hmac
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermatlas.functions.evaluation import once
@@ -19,11 +20,12 @@ from thermatlas.llm.personal_data import (
     iban_remainder,
     identity_of,
     kind_of,
+    leading_words,
     luhn_sum,
     mention_pattern,
     person_names,
 )
-from thermatlas.skew import salted_join
+from thermatlas.skew import broadcast_if_small, first_rows, salted_join
 from thermatlas.workspace import checkpoint
 
 # A character is replaced by one of its own alphabet, which keeps the script and leaves names pronounceable.
@@ -64,16 +66,24 @@ _KEPT = {
 _MENTIONS_PER_TASK = 100_000
 
 
-def replace_personal_data(docs: DataFrame, key: str, attempts: int = 12) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, attempts: int = 12, given_names: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``text`` with surrogates, ``n_replaced`` and the sorted ``kinds`` found, for every row.
 
     Texts without personal data are unchanged, and null stays null. Repeated rows give equal results. If every one
     of ``attempts`` surrogates for an entity is taken, as when a short format has run out, it gets a keyed tag.
+
+    ``given_names`` adds to the built-in ones. It has ``name``, ``gender`` and ``script``, as in ``GIVEN_NAMES``.
     """
     rows = docs.select(row_key().alias("key"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    mentions = checkpoint(_mentions(rows))
+    names, successors = person_names(F.col("text")), None
+    if given_names is not None:
+        successors = broadcast_if_small(checkpoint(_given_name_cycles(given_names, key)))
+        rows, names = _with_given_names(rows, successors), person_names(F.col("text"), F.col("given_names"))
+    mentions = checkpoint(_mentions(rows, names, successors))
     entities = mentions.where("kind IS NOT NULL")
-    surrogates = assign_surrogates(entities.select("kind", "identity").distinct(), key, attempts)
+    surrogates = assign_surrogates(entities.select("kind", "identity").distinct(), key, attempts, successors)
     replaced = salted_join(surrogates, entities, ["kind", "identity"], _MENTIONS_PER_TASK)
     per_text = (
         replaced.select("key", "place", "kind", _in_form_of(F.col("mention"), F.col("surrogate")).alias("mention"))
@@ -85,7 +95,7 @@ def replace_personal_data(docs: DataFrame, key: str, attempts: int = 12) -> Data
             F.array_sort(F.collect_set("kind")).alias("kinds"),
         )
     )
-    gaps = F.split("text", mention_pattern(person_names(F.col("text"))), -1)
+    gaps = F.split("text", mention_pattern(names), -1)
     filled = F.array_join(F.zip_with(gaps, "fillers", lambda gap, filler: F.concat_ws("", gap, filler)), "")
     return rows.join(per_text.hint("merge"), "key", "left").select(
         "key.doc_id",
@@ -95,17 +105,25 @@ def replace_personal_data(docs: DataFrame, key: str, attempts: int = 12) -> Data
     )
 
 
-def assign_surrogates(entities: DataFrame, key: str, attempts: int = 12) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, key: str, attempts: int = 12, successors: DataFrame | None = None
+) -> DataFrame:
     """Add a ``surrogate`` to distinct rows of ``kind`` and ``identity``.
 
-    Given names move one step along a keyed cycle through the names of their script and gender. For the other
-    kinds, a draw is refused if it is a real entity or someone's surrogate. Of entities that draw alike, the least
+    Given names move one step along a keyed cycle through the names of their script and gender, and initials through
+    their alphabet. ``successors`` holds such cycles for other names than the built-in ones. For all that has no
+    cycle, a draw is refused if it is a real entity or someone's surrogate. Of entities that draw alike, the least
     wins, and the others draw again.
     """
-    is_given_name = F.col("kind") == "given_name"
-    settled = [entities.where(is_given_name).withColumn("surrogate", _next_given_name(key)[F.col("identity")])]
-    waiting = entities.where(~is_given_name)
-    taken = waiting.selectExpr("kind", "identity AS surrogate")
+    kind, identity = F.col("kind"), F.col("identity")
+    next_name = _next_in_cycle(map(str.split, GIVEN_NAMES.values()), key)[identity]
+    if successors is not None:
+        entities, next_name = entities.join(successors, "identity", "left"), F.col("successor")
+    next_initial = _next_in_cycle(map(str.upper, ALPHABETS), key)[identity]
+    moved = F.when(kind == "given_name", next_name).when(kind == "initial", next_initial)
+    entities = entities.withColumn("surrogate", moved).drop("successor")
+    settled, waiting = [entities.where("surrogate IS NOT NULL")], entities.where("surrogate IS NULL").drop("surrogate")
+    taken = entities.selectExpr("kind", "explode(array_compact(array(identity, surrogate))) AS surrogate")
     for attempt in range(attempts):
         drawn = waiting.withColumn("seed", once(_seed(key, attempt))).withColumn("surrogate", _draw()).drop("seed")
         claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
@@ -120,19 +138,46 @@ def assign_surrogates(entities: DataFrame, key: str, attempts: int = 12) -> Data
     return reduce(lambda a, b: a.unionByName(b), settled, waiting.withColumn("surrogate", tag))
 
 
-def _mentions(rows: DataFrame) -> DataFrame:
-    named = rows.withColumn("names", once(person_names(F.col("text"))))
+def _with_given_names(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the ``given_names`` by which each text may introduce a person; null if it has none."""
+    words = rows.select("key", F.explode(leading_words(F.col("text"))).alias("identity"))
+    found = words.join(known, "identity").groupBy("key").agg(F.collect_set("identity").alias("given_names"))
+    return rows.join(broadcast_if_small(checkpoint(found)), "key", "left")
+
+
+def _mentions(rows: DataFrame, names: Column, known: DataFrame | None) -> DataFrame:
+    named = rows.withColumn("names", once(names))
     may_have_any = F.col("text").rlike("[0-9@]") | (F.size("names") > 0)
     found = F.when(may_have_any, F.regexp_extract_all("text", mention_pattern(F.col("names")), 0))
     mentions = named.select("key", F.posexplode(found).alias("place", "mention")).distinct()
     with_kinds = mentions.withColumn("kind", once(kind_of(F.col("mention"))))
-    return with_kinds.withColumn("identity", identity_of(F.col("mention"), F.col("kind")))
+    mentions = with_kinds.withColumn("identity", identity_of(F.col("mention"), F.col("kind")))
+    if known is None:
+        return mentions
+    marked = mentions.join(known.selectExpr("identity", "'given_name' AS listed"), "identity", "left")
+    return marked.withColumn("kind", F.coalesce("listed", "kind")).drop("listed")
+
 
+def _given_name_cycles(given_names: DataFrame, key: str) -> DataFrame:
+    """Each built-in or further name as ``identity``, with its ``successor``; null if it is alone of its sort.
 
-def _next_given_name(key: str) -> Column:
+    A name counts once: the caller's entry goes before the built-in one, and of several entries the least.
+    """
+    rows = [(name, *sort, True) for sort, names in GIVEN_NAMES.items() for name in names.split()]
+    common = given_names.sparkSession.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))
+    further = given_names.selectExpr("name AS identity", "lower(script) AS script", "lower(gender) AS gender")
+    listed = further.where("identity IS NOT NULL").withColumn("is_common", F.lit(False)).union(common)
+    names = first_rows(listed, ["identity"], ["is_common", "script", "gender"]).withColumn("kind", F.lit("given_name"))
+    cycle = Window.partitionBy("script", "gender").orderBy(_seed(key, 0))
+    successor = F.coalesce(F.lead("identity").over(cycle), F.first("identity").over(cycle))
+    names = names.select("identity", successor.alias("successor"))
+    return names.withColumn("successor", F.expr("nullif(successor, identity)"))
+
+
+def _next_in_cycle(groups: Iterable[Iterable[str]], key: str) -> Column:
     pairs = []
-    for names in GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+    for members in groups:
+        cycle = sorted(set(members), key=lambda member: hmac.digest(key.encode(), member.encode(), "sha256"))
         pairs += map(":".join, zip(cycle, cycle[1:] + cycle[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
 
