@@ -1,6 +1,7 @@
 """Single files on shared storage, for the formats that Spark has no reader or writer for."""
 
 import io
+import logging
 import os
 import posixpath
 import re
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class StorageError(Exception):
     """Storage failed to deliver a file's bytes. That says nothing about the file, so the task must be retried."""
@@ -141,3 +144,42 @@ def publish(location: str) -> Iterator[BinaryIO]:
         with suppress(OSError):
             system.delete_file(draft)
         raise
+
+
+class OwnFolder:
+    """A folder that this run makes below ``parent``, under a name that nothing else can have.
+
+    The library deletes only in such folders. There is no way to open an existing one, so neither an argument
+    nor a setting can point a deletion at files from somewhere else or from an earlier run.
+    """
+
+    def __init__(self, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the folder. It only held copies, so storage that refuses costs a warning and not the job."""
+        try:
+            _remove(self.path)
+        except (OSError, pa.ArrowException) as error:
+            _log.warning("Could not remove %s: %s", self.path, error)
+
+    def remove(self, name: str) -> None:
+        """Remove a file or sub-folder that this run put into the folder, unless it is gone already."""
+        if not re.fullmatch(r"\w[\w.=-]*(/\w[\w.=-]*)*", name):
+            raise ValueError(f"Not a name inside {self.path}: {name!r}")
+        _remove(f"{self.path}/{name}")
+
+
+def _remove(location: str) -> None:
+    system, path = _locate(location)
+    with suppress(FileNotFoundError):
+        if system.get_file_info(path).type == fs.FileType.Directory:
+            system.delete_dir(path)
+        else:
+            system.delete_file(path)

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from thermatlas.sources.files import OwnFolder
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -29,6 +31,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A fresh folder in the shared one. In a ``with`` statement it gives its path, and is removed at the end."""
+    return OwnFolder(shared_root(spark), purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and cut their lineage."""
     shared_root(rows.sparkSession)
