@@ -1,5 +1,6 @@
 """Small corpora for the tests of the document operators."""
 
+import math
 import random
 import re
 import string
@@ -61,6 +62,20 @@ def labels(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return table(spark, rows, doc_id=pa.int64(), **{name: pa.int32()})
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    clashing = (f"'extra' AS {name}" for name in ("vector", "query", "rank", "kept", "rows", "code", "error"))
+    return table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64())).selectExpr("*", *clashing)
+
+
+def integer_vectors(rows: Iterable[tuple], scale: int) -> list[tuple[int | None, list[int]]]:
+    """The rows whose vectors are finite throughout, with every component scaled and rounded down."""
+    usable = (row for row in rows if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1]))
+    return [(vec_id, [math.floor(scale * x) for x in vector]) for vec_id, vector in usable]
+
+
+UNUSABLE_VECTORS = [(900, None), (901, [1.0, None]), (902, [math.nan, 1.0]), (903, [1.0, -math.inf])]
+
+
 def plain_words(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
     return re.findall(pattern, (text or "").translate(_ASCII_LOWER))
 

@@ -1,5 +1,6 @@
 """Ready-made reports: each operator applied to a whole input table, as a function of ``(spark, data_dir)``."""
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -16,7 +17,10 @@ from thermatlas.llm.quality_rules import apply_quality_rules, learn_quality_rule
 from thermatlas.llm.secret_scan import KNOWN_SHAPES, scan_secrets
 from thermatlas.llm.simhash import near_duplicate_groups
 from thermatlas.llm.surrogates import replace_personal_data
+from thermatlas.llm.top_k import top_k_search
 from thermatlas.llm.toxicity import fit_toxicity, score_toxicity
+from thermatlas.llm.vector_codes import compress_vectors
+from thermatlas.skew import with_group_totals
 from thermatlas.workspace import checkpoint
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -25,9 +29,22 @@ SURROGATE_KEY_SETTING = "spark.thermatlas.surrogate.secret"
 # The number of folds, and the one whose labels or texts a model does not learn from.
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = (3, 1), (5, 0), (7, 2)
 
+# DuckDB SQL that states what ``nearest_embeddings`` returns, for checking it on small data.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -132,5 +149,21 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k_search(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and squared error, its label's total error, and a checksum of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    compressed = compress_vectors(vectors, parts=4, entries=256, rounds=4, scale=1024, keep=["label"])
+    checksum = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    codes = compressed.codes.selectExpr("vec_id", "kept.label", "lower(hex(code)) AS code", "error")
+    totalled = with_group_totals(codes, ["label"], ["vec_id"], label_error=("sum", "error"))
+    return totalled.select("vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
 def _predictions(scores: DataFrame, fold: tuple[int, int]) -> DataFrame:
     return scores.select("doc_id", in_fold(*fold).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
