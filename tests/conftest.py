@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 from tests.support import data_dir, rows_of
 from thermatlas.queries.catalog import all_queries
-from thermatlas.sources import versioned
+from thermatlas.sources import batches
 from thermatlas.sources.files import publish
 
 
@@ -82,7 +82,7 @@ def stop_at_commit():
     def arm(table: str, committed: bool = False):
         @contextmanager
         def dying_publish(location: str):
-            is_target = f"/{table}/commits/" in location
+            is_target = f"/{table}/{batches.MARKERS}/" in location
             with publish(location) as stream:
                 yield stream
                 if is_target and not committed:
@@ -90,6 +90,6 @@ def stop_at_commit():
             if is_target:
                 raise InterruptedError
 
-        return patch.object(versioned, "publish", dying_publish)
+        return patch.object(batches, "publish", dying_publish)
 
     return arm

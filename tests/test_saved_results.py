@@ -10,14 +10,14 @@ from thermatlas.operators.reports import to_reports
 from thermatlas.operators.series import monthly_series_schema
 from thermatlas.plans import analysis
 from thermatlas.schema import TEMPERATURE
-from thermatlas.sources import tuple_text, versioned
+from thermatlas.sources import batches, tuple_text
+from thermatlas.sources.batches import BatchTable, KeyedTable, compact_tables
 from thermatlas.sources.files import qualified
 from thermatlas.sources.layers import read_layer_points, read_layers, write_layers
 from thermatlas.sources.results import read_results, write_results
 from thermatlas.sources.staging import stage_in_order
 from thermatlas.sources.tables import read_table
 from thermatlas.sources.tuple_text import read_tuple_text, write_tuple_text
-from thermatlas.sources.versioned import VersionedTable
 
 MONTHS = [("2022-01", 20.0, 6.0), ("2022-02", 50.0, None)]
 
@@ -83,8 +83,8 @@ def test_exports_read_a_folder_of_station_files(spark, tmp_path):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> VersionedTable:
-    numbers = VersionedTable(spark, str(tmp_path), "id bigint", partition_by="id % 2")
+def table(spark, tmp_path) -> BatchTable:
+    numbers = BatchTable(spark, str(tmp_path), "id bigint", partition_by="id % 2")
     numbers.append("first/1", spark.range(4))
     return numbers
 
@@ -106,7 +106,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     table.append("second", spark.range(4, 20))
-    table.compact("tidy", ["0"])
+    assert table.compact() == ["0", "1"] and not table.compact()
     assert len(table.read(["0"]).inputFiles()) == 1
     assert_same_rows(table.read(), spark.range(20))
 
@@ -119,21 +119,52 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     assert_same_rows(table.read(), [(0,)])
 
 
-def test_many_appends_neither_scatter_the_table_nor_list_its_commits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "FOLD", 2)
-    numbers, listed, list_names = VersionedTable(spark, str(tmp_path), "id bigint"), [], versioned.list_names
-    monkeypatch.setattr(versioned, "list_names", lambda folder: listed.append(folder) or list_names(folder))
+def test_an_append_writes_only_its_own_rows_until_the_table_is_compacted(spark, tmp_path, monkeypatch):
+    numbers, opened, read_json = BatchTable(spark, f"{tmp_path}/numbers", "id bigint"), [], batches.read_json
+    monkeypatch.setattr(batches, "read_json", lambda file: opened.append(file) or read_json(file))
     for number in range(30):
         numbers.append(f"batch-{number}", spark.range(number, number + 1))
-        assert len(numbers.read().inputFiles()) <= 6
-    assert not any(folder.endswith("/commits") for folder in listed)
+    assert_same_rows(numbers.read(), spark.range(30))
+    assert len(opened) == len(list(tmp_path.glob("numbers/batch=*/*/*.parquet"))) == 30
+
+    assert compact_tables(spark, str(tmp_path)) == {"numbers": ["all"]} and len(numbers.read().inputFiles()) == 1
+    numbers.append("batch-26", spark.range(99))
     assert_same_rows(numbers.read(), spark.range(30))
     assert_same_rows(numbers.written_by("batch-26"), [(26,)])
-    assert_same_rows(numbers.history(), [(number, f"batch-{number}") for number in range(30)])
+    assert len(numbers.superseded_folders()) == 30
+
+
+def test_the_latest_statement_of_a_key_counts_before_and_after_compaction(spark, tmp_path):
+    schema = "name string, value int"
+    table = KeyedTable(spark, f"{tmp_path}/values", schema, "coalesce(length(name), 0)", ["name"])
+
+    def restate(label: str, names: list, *rows: tuple) -> None:
+        keys = spark.createDataFrame([(name,) for name in names], "name string")
+        table.restate(label, keys, spark.createDataFrame(list(rows), schema))
+
+    restate("first", ["a", "b", None, "cc"], ("a", 1), ("a", 2), ("b", 3), (None, 4), ("cc", 5))
+    restate("second", ["a", None], ("a", 6))
+    restate("third", [None, "b"], (None, 7))
+    restate("second", ["cc"])
+    expected = [("a", 6), (None, 7), ("cc", 5)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.written_by("second"), [("a", 6)])
+    assert compact_tables(spark, str(tmp_path)) == {"values": ["0", "1"]}
+    assert_same_rows(spark.read.parquet(*table.read().inputFiles()).select("name", "value"), expected)
+    restate("fourth", ["a"])
+    assert_same_rows(table.read(), expected[1:])
+
+
+def test_a_second_writer_is_noticed(spark, table, monkeypatch):
+    other, list_names = BatchTable(spark, table.path, "id bigint"), batches.list_names
+    monkeypatch.setattr(batches, "list_names", lambda folder: other.skip("other") or list_names(folder))
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.append("second", spark.range(1))
+    assert table.labels() == ["first/1", "other"]
 
 
 def test_a_failed_commit_does_not_claim_the_next_one(spark, tmp_path, stop_at_commit):
-    numbers = VersionedTable(spark, str(tmp_path / "numbers"), "id bigint")
+    numbers = BatchTable(spark, str(tmp_path / "numbers"), "id bigint")
     with stop_at_commit("numbers"), pytest.raises(InterruptedError):
         numbers.append("stopped", spark.range(1))
     numbers.append("other", spark.range(1))

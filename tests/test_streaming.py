@@ -1,9 +1,12 @@
+import os
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, report, rows_of, sql_rows, station_file, table_rows, zip_bytes
@@ -12,6 +15,7 @@ from thermatlas.queries import streams as queries
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.queries.statements import sql_statements
 from thermatlas.schema import COLUMNS, TEMPERATURE, WIND_SPEED
+from thermatlas.sources.batches import compact_tables
 from thermatlas.sources.files import publish
 from thermatlas.sources.results import current_run
 from thermatlas.sources.tables import read_table, stream_table
@@ -139,6 +143,16 @@ def test_the_order_of_versions_does_not_change_the_results(run_with_stops, awkwa
     assert_same_rows(job.unreadable.read().select("archive_id"), damaged)
 
 
+def await_a_whole_tick(running: StreamingQuery) -> None:
+    def ticks() -> int:
+        return running.lastProgress.batchId + 1 if running.lastProgress else 0
+
+    # The tick that is under way may have listed the folder already.
+    wanted = ticks() + 2
+    while ticks() < wanted:
+        assert not running.awaitTermination(0.1)
+
+
 def test_a_running_refresh_follows_a_download_folder(spark, tmp_path):
     downloads, job = str(tmp_path / "downloads"), ResultRefresh(spark, str(tmp_path / "job"))
     arrivals = [
@@ -156,9 +170,7 @@ def test_a_running_refresh_follows_a_download_folder(spark, tmp_path):
             rows = [report("2022-01-01T00:00:00", temperature) for temperature in temperatures]
             with publish(f"{downloads}/{name}") as stream:
                 stream.write(zip_bytes(("A.csv", station_file(*rows))))
-            # The first wait may end on a listing that began before the file appeared.
-            running.processAllAvailable()
-            running.processAllAvailable()
+            await_a_whole_tick(running)
             assert [row.mean for row in job.result().collect()] == means, name
     finally:
         running.stop()
@@ -183,18 +195,90 @@ def test_a_repaired_or_rewritten_name_is_taken_once(spark, tmp_path, stop_at_com
     assert rows_of(ingestion.reports().orderBy("archive_id").select(TEMPERATURE)) == [("10",), ("50",)]
 
 
-def test_an_archive_rewrites_only_its_own_buckets_and_a_stale_one_nothing(spark, tmp_path):
-    job = ResultRefresh(spark, str(tmp_path / "job"))
+def test_a_backlog_is_admitted_oldest_first_in_bounded_batches(spark, tmp_path, stop_at_commit, monkeypatch):
+    small, large = archive_of(1), archive_of(*range(20))
+    feed = watch_archives(spark, str(tmp_path / "in"), max_bytes=2 * len(small), max_archives=3)
 
-    def deliver(archive_id: int, name: str, content: bytes) -> set[str]:
-        add_file(tmp_path, "zip_archives", [{"archive_id": archive_id, "file_name": name, "content": content}])
-        results = job.catch_up(stream_table(spark, str(tmp_path), "zip_archives"))
-        return {*results.inputFiles(), *job.contributions.read().inputFiles()}
+    def arrive(shard: int, content: bytes, time: int) -> None:
+        (tmp_path / "in" / f"2022_{shard}_1_data.zip").write_bytes(content)
+        os.utime(tmp_path / "in" / f"2022_{shard}_1_data.zip", (time, time))
 
-    first = deliver(1, "2022_0_5_data.zip", archive_of(*range(10)))
-    assert len(first) > 8 and deliver(2, "2022_0_4_data.zip", archive_of(99)) == first
-    assert len(first - deliver(3, "2022_1_1_data.zip", archive_of(8))) == 2
-    assert job.result().where("lat = '40'").first().mean == 4
+    for place, content in enumerate([small, small, small, large, b"", b"", b"", b""]):
+        arrive(9 - place, content, 1000 + min(place, 5))
+    with stop_at_commit("log"), pytest.raises(StreamingQueryException):
+        ArchiveIngestion(spark, str(tmp_path / "job")).catch_up(feed)
+    job = ArchiveIngestion(spark, str(tmp_path / "job"))
+    record = job.arrivals.table
+    assert record.batch_count() == 1
+    assert rows_of(job.catch_up(feed).selectExpr("count(*)", "sum(reports)")) == [(8, 23)]
+    admitted = [sorted(row.shard for row in record.written_by(label).collect()) for label in record.labels()]
+    assert admitted == [[8, 9], [7], [6], [2, 3, 5], [4]]
+
+    # While the job lives, it does not read its record again, and an old time does not hide a new file.
+    monkeypatch.setattr(record, "read", None)
+    arrive(4, small, 5)
+    job.catch_up(feed)
+    assert rows_of(job.catch_up(feed).orderBy("archive_id").select("shard", "reports"))[-2:] == [(4, None), (4, 1)]
+
+
+class RowCounter:
+    """Tells how many rows each table of a job has had written since the last look."""
+
+    def __init__(self, folder: Path):
+        self.folder, self.seen = folder, set()
+
+    def written(self) -> Counter:
+        counts = Counter()
+        for file in set(self.folder.glob("*/batch=*/*/*.parquet")) - self.seen:
+            self.seen.add(file)
+            rows = pq.read_table(file).to_pylist()
+            counts[file.parents[2].name] += sum(not row.get("_is_key") and not row.get("is_archive") for row in rows)
+        return +counts
+
+
+@pytest.mark.parametrize("job_class", [ResultRefresh, HeatmapRefresh])
+def test_one_of_twenty_shards_costs_a_twentieth_and_only_changed_locations_are_restated(spark, tmp_path, job_class):
+    job, counter, delivered = job_class(spark, str(tmp_path / "job")), RowCounter(tmp_path / "job"), []
+    results = ["results"] if job_class is ResultRefresh else ["location_series", "monthly_series", "heatmap"]
+
+    def deliver(version: int, shards: dict[int, dict[int, float]]) -> Counter:
+        """Each shard's archive has one reading at each of its stations."""
+        rows = []
+        for shard, stations in shards.items():
+            file = station_file(*(report("2022-01-01T00:00:00", t, lat=f"{n / 100}") for n, t in stations.items()))
+            name = f"2022_{shard}_{version}_data.zip"
+            rows.append({"archive_id": len(delivered), "file_name": name, "content": zip_bytes(("A.csv", file))})
+            delivered.append(name)
+        add_file(tmp_path, "zip_archives", rows)
+        job.catch_up(stream_table(spark, str(tmp_path), "zip_archives"))
+        return counter.written()
+
+    def costs(contributed: int, restated: int, **others: int) -> Counter:
+        counts = {"contributions": contributed, "coverage": contributed} | dict.fromkeys(results, restated)
+        return +Counter(counts | {name: count for name, count in others.items() if name in results})
+
+    def assert_current() -> None:
+        in_use = brute_force.current_archives(str(tmp_path)).values()
+        if job_class is ResultRefresh:
+            assert_same_rows(job.result(), brute_force.refreshed_results(in_use))
+        else:
+            assert_same_rows(job.heatmap.read().drop("months"), brute_force.heatmap(in_use))
+
+    first = {shard: {n: n % 50 for n in range(200 * shard, 200 * shard + 200)} for shard in range(20)}
+    assert deliver(2, first) == costs(4000, 4000)
+    revised = dict.fromkeys(first[3], 20.5)
+    assert deliver(3, {3: revised}) == costs(200, 200)
+    assert deliver(1, {3: first[3]}) == costs(0, 0)
+    assert deliver(4, {3: dict(reversed(revised.items()))}) == costs(200, 0)
+
+    # A station that another shard holds too appears with a value that stretches the scale, and one disappears.
+    assert deliver(5, {3: {n: 20.5 for n in range(601, 800)} | {7: 1e30}}) == costs(200, 1, heatmap=3999)
+    assert_current()
+    compact_tables(spark, str(tmp_path / "job"))
+    assert counter.written()["contributions"] < 2000
+    assert deliver(6, {3: revised}) == costs(200, 2, heatmap=4000)
+    assert_current()
+    assert job.in_force().where("version = 6").count() == 1 and job.in_force().count() == 20
 
 
 def test_stream_redraw_heatmaps(spark, tables):

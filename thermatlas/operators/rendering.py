@@ -14,6 +14,9 @@ from thermatlas.sources.images import MAP_HEIGHT, MAP_WIDTH, save_heatmap
 from thermatlas.sources.results import new_run
 from thermatlas.workspace import checkpoint
 
+# Where a map lies in a folder that has one sub-folder per year.
+YEAR_IMAGE = "{year}/{field}_heatmap_plot.png"
+
 _IMAGES = "year int, field string, title string, locations bigint, vmin double, vmax double, image string, size bigint"
 
 

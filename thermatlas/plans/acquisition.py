@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
 from thermatlas.sources.archives import archive_name, archives_in_folder
+from thermatlas.sources.batches import BatchTable
 from thermatlas.sources.files import make_folder, qualified
 from thermatlas.sources.packing import as_next_version, next_version, pack_archives
 from thermatlas.sources.results import write_results
 from thermatlas.sources.servers import Server, keep_successful
 from thermatlas.sources.staging import stage
 from thermatlas.sources.unpacking import list_members
-from thermatlas.sources.versioned import VersionedTable
 from thermatlas.workspace import checkpoint
 
 # Archives are finished in waves of about this many files, which bounds the work that a stop can cost.
@@ -85,13 +85,13 @@ def acquire(
     """
     make_folder(qualified(spark, folder))
     present = archives_in_folder(spark, folder)
-    plan = VersionedTable(spark, f"{folder}/_plan", _PLAN_SCHEMA, partition_by="year")
+    plan = BatchTable(spark, f"{folder}/_plan", _PLAN_SCHEMA, partition_by="year")
 
     choice = "all" if sample_size is None else f"{sample_size} by seed {seed}"
     pages = server.fetch_listings(years, skip=plan.read().where(F.col("choice") == choice) if resume else None)
     version = next_version(present.select("version").union(plan.read().select("version")))
     chosen = _choose_links(pages, sample_size, seed).selectExpr("*", f"{version}L AS version", f"'{choice}' AS choice")
-    plan.merge(f"run-{plan.commit_count() + 1}", chosen, _assign_shards)
+    plan.merge(f"run-{plan.batch_count() + 1}", chosen, _assign_shards)
 
     planned = plan.read(None if years is None else {str(year) for year in years}).withColumn("archive", archive_name())
     pending = checkpoint(resolve_links(planned.join(present.selectExpr("file_name AS archive"), "archive", "anti")))

@@ -26,7 +26,7 @@ from thermatlas.plans.acquisition import acquire
 from thermatlas.schema import TEMPERATURE, YEAR_LOCATION, match_measures
 from thermatlas.skew import join_null_safe
 from thermatlas.sources.archives import archives_in_files, as_archives, finished
-from thermatlas.sources.files import files_in
+from thermatlas.sources.listing import files_in
 from thermatlas.sources.results import new_run, read_results, write_results
 from thermatlas.sources.servers import Server
 from thermatlas.sources.station_files import FILE_PLACE, IS_BAD, IS_REPORT, as_lines, bad_lines, classify_lines

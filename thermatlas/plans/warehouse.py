@@ -12,6 +12,7 @@ from thermatlas.functions.clock import calendar_parts
 from thermatlas.operators.reports import drop_header_rows, month_bucket, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, WIND_SPEED, text_schema
 from thermatlas.skew import broadcast_if_small, first_rows
+from thermatlas.sources.batches import BatchTable
 from thermatlas.sources.results import write_results
 from thermatlas.sources.station_files import (
     FILE_PLACE,
@@ -21,7 +22,6 @@ from thermatlas.sources.station_files import (
     classify_lines,
     parse_observations,
 )
-from thermatlas.sources.versioned import VersionedTable
 from thermatlas.workspace import cached, checkpoint, new_folder
 
 # A merge rewrites whole partitions, so the store is cut into partitions of at most about this size.
@@ -85,17 +85,17 @@ class ReportStore:
         self.buckets = buckets
         self.table = self._table(buckets=1)
 
-    def _table(self, buckets: int) -> VersionedTable:
+    def _table(self, buckets: int) -> BatchTable:
         partition = f"substr(DATE, 1, 7) || '-' || pmod(xxhash64(STATION), {buckets})"
-        return VersionedTable(self.spark, f"{self.folder}/reports", self.SCHEMA, partition)
+        return BatchTable(self.spark, f"{self.folder}/reports", self.SCHEMA, partition)
 
     def _lay_out_for(self, first_load: DataFrame) -> None:
-        if not self.table.commit_count():
+        if not self.table.batch_count():
             self.table = self._table(self.buckets or max(math.ceil(first_load.count() / REPORTS_PER_BUCKET), 1))
 
     def initialize(self, observations: DataFrame) -> None:
         """Fill a new store with the last received report of each key. An existing store is left as it is."""
-        if self.table.commit_count():
+        if self.table.batch_count():
             return
         self._lay_out_for(observations)
         reports = month_bucket(drop_header_rows(observations), on_error="drop")
@@ -156,11 +156,11 @@ class MonthlyMeanStore:
     """
 
     KEY = (*LOCATION, "month")
-    SCHEMA = "lat string, lon string, month string, readings bigint, total double, action string"
+    SCHEMA = "lat string, lon string, month string, readings bigint, total double, action string, load string"
     _MEAN = "try_divide(total, readings) AS mean"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/monthly_means", self.SCHEMA, "substr(month, 1, 4)")
+        self.table = BatchTable(spark, f"{folder}/monthly_means", self.SCHEMA, "substr(month, 1, 4)")
 
     def _totals(self, reports: DataFrame, *keys: str) -> DataFrame:
         return (
@@ -173,9 +173,10 @@ class MonthlyMeanStore:
         def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             both = arrived.withColumn("arrived", F.lit(True)).unionByName(stored, allowMissingColumns=True)
             action = "CASE WHEN count(arrived) = 0 THEN 'kept' WHEN count(*) = 1 THEN 'inserted' ELSE 'updated' END"
-            return both.groupBy(*self.KEY).agg(
+            folded = both.groupBy(*self.KEY).agg(
                 F.expr("sum(readings) AS readings"), F.expr("sum(total) AS total"), F.expr(f"{action} AS action")
             )
+            return folded.withColumn("load", F.lit(load))
 
         self.table.merge(load, totals, add, years)
 
@@ -200,5 +201,5 @@ class MonthlyMeanStore:
 
     def changes(self) -> DataFrame:
         """For every load, the months that it ``inserted`` or ``updated``, with their figures after it."""
-        changed = self.table.history().where("action != 'kept'")
-        return changed.selectExpr("written_by AS load", *self.KEY, "action", "readings", self._MEAN)
+        changed = self.table.written_by(*self.table.labels()).where("action != 'kept'")
+        return changed.selectExpr("load", *self.KEY, "action", "readings", self._MEAN)

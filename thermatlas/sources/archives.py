@@ -8,7 +8,7 @@ and a higher version supersedes the lower ones of its year and shard.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.sources.files import files_in
+from thermatlas.sources.listing import files_in
 
 SLOT = ("year", "shard")
 IDENTITY = ("archive_id", "file_name", "archive_bytes", *SLOT, "version")

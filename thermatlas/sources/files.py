@@ -1,6 +1,7 @@
 """Single files on shared storage, for the formats that Spark has no reader or writer for."""
 
 import io
+import json
 import logging
 import os
 import posixpath
@@ -13,7 +14,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _log = logging.getLogger(__name__)
 
@@ -78,25 +79,13 @@ def list_names(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries)
 
 
-def list_files(folder: str, recursive: bool = False) -> pa.Table:
-    """``path, file_name, size, modified_ns`` of a folder's files.
-
-    Unlike Spark's listing, this has the empty ones too, and those whose names begin with ``_`` or a dot.
-    """
+def list_entries(folder: str) -> Iterator[dict]:
+    """``path, file_name, size, modified_ns`` of what a folder holds, if it exists. A sub-folder has no size."""
     system, path = _locate(folder)
-    files = [entry for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)) if entry.is_file]
-    columns = {
-        "path": pa.array([folder.rstrip("/") + file.path[len(path.rstrip("/")) :] for file in files], pa.string()),
-        "file_name": pa.array([file.base_name for file in files], pa.string()),
-        "size": pa.array([file.size for file in files], pa.int64()),
-        "modified_ns": pa.array([file.mtime_ns for file in files], pa.int64()),
-    }
-    return pa.table(columns).sort_by("path")
-
-
-def files_in(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """:func:`list_files` as a DataFrame. As with Spark's readers, the listing is taken now."""
-    return spark.createDataFrame(list_files(qualified(spark, folder), recursive))
+    for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            names = {"path": f"{folder.rstrip('/')}/{entry.base_name}", "file_name": entry.base_name}
+            yield names | {"size": entry.size if entry.is_file else None, "modified_ns": entry.mtime_ns}
 
 
 def is_unchanged(location: str, size: int, modified_ns: int) -> bool:
@@ -124,6 +113,12 @@ def open_file(location: str, buffer_bytes: int = 1 << 20) -> BinaryIO:
     return io.BufferedReader(_StoredFile(system.open_input_file(path)), buffer_bytes)
 
 
+def read_json(location: str) -> dict:
+    """The content of a small JSON file."""
+    with open_file(location, buffer_bytes=1 << 12) as stream:
+        return json.load(stream)
+
+
 @contextmanager
 def publish(location: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name, and give it its real name only once it is complete.

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from thermatlas.sources.files import exists, list_files, list_names, open_file, publish, qualified
+from thermatlas.sources.files import exists, list_names, open_file, publish, qualified
 
 _COMPLETE = "_COMPLETE"
 
@@ -47,8 +47,8 @@ def carry_over(spark: SparkSession, path: str, run: str, without: Collection[str
     """Copy a small result's current sub-folders, if it has any, into a new run, except the named ones."""
     if earlier := _last_complete(spark, path):
         for name in set(list_names(earlier)) - {_COMPLETE, *without}:
-            for file in list_files(f"{earlier}/{name}")["path"].to_pylist():
-                with open_file(file) as source, publish(run + file.removeprefix(earlier)) as copy:
+            for file in list_names(f"{earlier}/{name}"):
+                with open_file(f"{earlier}/{name}/{file}") as source, publish(f"{run}/{name}/{file}") as copy:
                     shutil.copyfileobj(source, copy)
 
 

@@ -11,7 +11,8 @@ from thermatlas.functions.csv_text import leading_text, named_cells
 from thermatlas.functions.evaluation import fields_once, once
 from thermatlas.schema import COLUMNS
 from thermatlas.skew import core_count, leaves_cores_idle, over_all_cores
-from thermatlas.sources.files import files_in, open_file
+from thermatlas.sources.files import open_file
+from thermatlas.sources.listing import files_in
 
 # Files are read in slices of this size. A line belongs to the slice in which it begins.
 SLICE_BYTES = 8 << 20

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermatlas.schema import COLUMNS, text_schema
 
+# A stream works off a backlog of files in batches of about this size.
+BATCH_BYTES = 256 << 30
+
 SCHEMAS = {
     "observations": f"{text_schema(COLUMNS)}, received_at timestamp_ntz",
     "csv_lines": "file_id bigint, file_path string, line_no int, line string",
@@ -37,5 +40,5 @@ def file_stream_options(overrides: dict[str, str]) -> dict[str, str]:
     """File source options that work off a backlog in bounded batches and never skip a file for its age."""
     options = {"maxFileAge": "36500d", **overrides}
     if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(256 << 30))
+        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
     return options

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from thermatlas.schema import LOCATION, YEAR_LOCATION
 from thermatlas.skew import over_all_cores
-from thermatlas.sources.files import files_in, open_file, publish
+from thermatlas.sources.files import open_file, publish
+from thermatlas.sources.listing import files_in
 from thermatlas.sources.results import current_run, new_run
 from thermatlas.sources.staging import copy_staged, stage_in_order
 

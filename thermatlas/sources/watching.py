@@ -1,71 +1,102 @@
 """Watching a download folder for archives that appear or are rewritten.
 
-Spark's file source sees each path once, so it misses a file that is overwritten. This source instead signals every
-change of the folder's listing, and the job compares the listing with the arrivals that it has recorded.
+Spark's file source sees each path once, so it misses a file that is overwritten. The feed here only ticks. At each
+tick an executor lists the folder, and what differs from the recorded arrivals is the backlog. That is admitted
+oldest first, in batches of bounded size, so that a stop in a long backlog costs one batch.
 """
 
-import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
-from pyspark.sql.types import StructType
 
 from thermatlas.skew import first_rows
 from thermatlas.sources.archives import archives_in_files, finished
-from thermatlas.sources.files import files_in, list_files, make_folder, qualified
+from thermatlas.sources.batches import BatchTable
+from thermatlas.sources.files import make_folder, qualified
+from thermatlas.sources.listing import files_in
+from thermatlas.sources.tables import BATCH_BYTES
 from thermatlas.workspace import checkpoint
 
-ARRIVALS = (
+BATCH_ARCHIVES = 100_000
+
+_ARRIVAL_SCHEMA = (
     "archive_id bigint, file_name string, archive_bytes bigint, path string, modified_ns bigint,"
     " year int, shard bigint, version bigint"
 )
+_FILE_STATE = ["path", "modified_ns", "archive_bytes"]
+_OLDEST_FIRST = ["modified_ns", "path"]
 
 
-class _ChangeReader(SimpleDataSourceStreamReader):
-    """The stream's offset is a checksum of the listing."""
-
-    def __init__(self, folder: str, plain_names: bool):
-        self.signal = (folder, plain_names)
-
-    def initialOffset(self) -> dict:
-        return {"listing": ""}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        archives = [file for file in list_files(self.signal[0]).to_pylist() if file["path"].endswith("_data.zip")]
-        end = {"listing": hashlib.sha256(repr(archives).encode()).hexdigest()}
-        return self.readBetweenOffsets(start, end), end
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return iter([] if start == end else [self.signal])
-
-
-class FolderChanges(DataSource):
-    """A stream with one row for each change among a folder's archives."""
+def watch_archives(
+    spark: SparkSession,
+    folder: str,
+    plain_names: bool = False,
+    max_bytes: int = BATCH_BYTES,
+    max_archives: int = BATCH_ARCHIVES,
+) -> DataFrame:
+    """A feed for the archive jobs from a folder, which need not exist yet. See :func:`archives_in_files`.
 
-    def schema(self) -> str:
-        return "watched_folder string, plain_names boolean"
-
-    def simpleStreamReader(self, schema: StructType) -> _ChangeReader:
-        return _ChangeReader(self.options["folder"], self.options["plain_names"] == "true")
-
-
-def watch_archives(spark: SparkSession, folder: str, plain_names: bool = False) -> DataFrame:
-    """A feed for the archive jobs from a folder, which need not exist yet. See :func:`archives_in_files`."""
+    A batch has at most ``max_archives`` archives and ``max_bytes`` bytes. A larger archive is a batch of its own.
+    """
+    if max_bytes < 1 or max_archives < 1:
+        raise ValueError("A batch must have room for at least one archive and one byte")
     folder = qualified(spark, folder)
     make_folder(folder)
-    spark.dataSource.register(FolderChanges)
-    return spark.readStream.load(format=FolderChanges.name(), folder=folder, plain_names=plain_names)
+    watch = dict(watched_folder=folder, plain_names=plain_names, max_bytes=max_bytes, max_archives=max_archives)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.select(*(F.lit(value).alias(name) for name, value in watch.items()))
 
 
-def new_arrivals(recorded: DataFrame, folder: str, plain_names: bool) -> DataFrame:
-    """The folder's finished archives whose size or time is not that of their path's last recorded arrival.
+def is_watch(feed: DataFrame) -> bool:
+    """Whether a feed, or a batch of it, comes from :func:`watch_archives`."""
+    return "watched_folder" in feed.columns
 
-    Their ids are greater than all recorded ones.
+
+class Arrivals:
+    """The record of what a job has admitted from a watched folder. Later arrivals have greater ids.
+
+    A file is a new arrival if its size or time is not that of its path's last one. The record is read once after
+    a start; from then on each listing is compared with the last state of every path.
     """
-    listed = finished(archives_in_files(files_in(recorded.sparkSession, folder), plain_names))
-    latest = first_rows(recorded, ["path"], [F.desc("archive_id")])
-    arrived = listed.join(latest, ["path", "modified_ns", "archive_bytes"], "anti")
-    first_id = (recorded.agg(F.max("archive_id")).first()[0] or 0) + 1
-    return checkpoint(arrived.withColumn("archive_id", F.monotonically_increasing_id() + first_id))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = BatchTable(spark, path, _ARRIVAL_SCHEMA)
+        self._known_after: dict[int, DataFrame] = {}
+
+    def last_label(self) -> str | None:
+        """The label of the batch that was admitted last. A stopped job may not have finished it."""
+        return next((label for label in reversed(self.table.labels()) if label.startswith("arrivals-")), None)
+
+    def admit(self, watch: Row) -> Iterator[str]:
+        """List the folder of a tick, and record its backlog one batch at a time. Yields each batch's label."""
+        known = self._known()
+        listed = finished(archives_in_files(files_in(self.table.spark, watch.watched_folder), watch.plain_names))
+        waiting = backlog = checkpoint(listed.join(known, _FILE_STATE, "anti"))
+        if not (left := backlog.count()):
+            return
+        while left:
+            number = self.table.batch_count() + 1
+            self.table.append(label := f"arrivals-{number}", _next_batch(waiting, watch, first_id=number << 32))
+            yield label
+            count, last = self.table.written_by(label).agg(F.count("*"), F.max(F.struct(*_OLDEST_FIRST))).first()
+            time, path = map(F.col, _OLDEST_FIRST)
+            waiting = backlog.where((time > last.modified_ns) | ((time == last.modified_ns) & (path > last.path)))
+            left -= count
+        latest = known.join(backlog, "path", "anti").union(backlog.select(_FILE_STATE))
+        self._known_after = {self.table.batch_count(): checkpoint(latest.hint("rebalance"))}
+
+    def _known(self) -> DataFrame:
+        if (count := self.table.batch_count()) not in self._known_after:
+            latest = first_rows(self.table.read(), ["path"], [F.desc("archive_id")])
+            self._known_after = {count: checkpoint(latest.select(_FILE_STATE))}
+        return self._known_after[count]
+
+
+def _next_batch(waiting: DataFrame, watch: Row, first_id: int) -> DataFrame:
+    """The oldest waiting archives that fit the limits. The limit on their number bounds the window."""
+    so_far = Window.partitionBy(F.lit(first_id)).orderBy(*_OLDEST_FIRST)
+    place, total = F.row_number().over(so_far), F.sum("archive_bytes").over(so_far)
+    oldest = waiting.orderBy(*_OLDEST_FIRST).limit(watch.max_archives)
+    numbered = oldest.withColumns({"archive_id": place + first_id, "fits": (place == 1) | (total <= watch.max_bytes)})
+    return numbered.where("fits")

@@ -9,7 +9,7 @@ from thermatlas.schema import COLUMNS, text_schema
 from thermatlas.sources.archives import as_archives, finished
 from thermatlas.sources.station_files import IS_BAD, IS_REPORT, classify_lines
 from thermatlas.sources.unpacking import archive_lines, check_archives, readable
-from thermatlas.sources.watching import ARRIVALS, new_arrivals
+from thermatlas.sources.watching import Arrivals, is_watch
 from thermatlas.streaming.job import StreamJob
 
 
@@ -21,28 +21,31 @@ class ArchiveJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.arrivals = self._table("arrivals", ARRIVALS, partition_by="'all'")
+        self.arrivals = Arrivals(spark, f"{folder}/arrivals")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed if "watched_folder" in feed.columns else finished(as_archives(self.spark, feed))
+        return feed if is_watch(feed) else finished(as_archives(self.spark, feed))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if "watched_folder" not in batch.columns:
+        if is_watch(batch):
+            self._take_arrivals(self.arrivals.last_label())
+            for watch in batch.collect():
+                for admitted in self.arrivals.admit(watch):
+                    self._take_arrivals(admitted)
+        elif not self.has_taken(label):
             self.take(batch, label)
-            return
-        for folder, plain_names in batch.collect():
-            self._take_last_arrivals()
-            if not (arrived := new_arrivals(self.arrivals.read(), folder, plain_names)).isEmpty():
-                self.arrivals.append(f"arrivals-{self.arrivals.commit_count() + 1}", arrived)
-                self._take_last_arrivals()
+
+    @abstractmethod
+    def has_taken(self, label: str) -> bool:
+        """Whether a batch has reached all of the job's tables."""
 
     @abstractmethod
     def take(self, batch: DataFrame, label: str) -> None:
-        """Commit an archive frame to the job's tables under ``label``, unless that is already done."""
+        """Write an archive frame to those of the job's tables that ``label`` has not reached."""
 
-    def _take_last_arrivals(self) -> None:
-        if count := self.arrivals.commit_count():
-            self.take(self.arrivals.written_by(f"arrivals-{count}"), f"arrivals-{count}")
+    def _take_arrivals(self, label: str | None) -> None:
+        if label and not self.has_taken(label):
+            self.take(self.arrivals.table.written_by(label), label)
 
 
 class ArchiveIngestion(ArchiveJob):
@@ -67,10 +70,14 @@ class ArchiveIngestion(ArchiveJob):
             partition_by="year",
         )
 
+    def has_taken(self, label: str) -> bool:
+        return self.log.has(label)
+
     def take(self, batch: DataFrame, label: str) -> None:
-        if self.log.has(label):
-            return
-        checked = check_archives(batch).join(self.log.read(), "archive_id", "anti")
+        checked = check_archives(batch)
+        # A table may deliver an archive again. Every arrival in a folder has an id of its own.
+        if "content" in batch.columns:
+            checked = checked.join(self.log.read(), "archive_id", "anti")
         lines = classify_lines(archive_lines(batch, readable(checked), ["archive_id", "year"]), COLUMNS)
         kept = lines.where(f"{IS_REPORT} OR {IS_BAD}").selectExpr("*", f"if({IS_BAD}, line, NULL) AS bad_line")
         self.lines.append(label, kept)

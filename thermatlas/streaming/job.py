@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from thermatlas.sources.versioned import VersionedTable
+from thermatlas.sources.batches import BatchTable
 
 
 class StreamJob(ABC):
@@ -54,5 +54,5 @@ class StreamJob(ABC):
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         self.apply(batch, f"batch-{number}")
 
-    def _table(self, name: str, schema: str, partition_by: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: str, partition_by: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)

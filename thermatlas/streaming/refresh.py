@@ -1,11 +1,19 @@
 """Keeping results current while new archive versions replace what their predecessors contributed.
 
-State and results are partitioned by year and location bucket. An archive that comes into force rewrites only the
-buckets in which it or its predecessor has locations, and a stale or damaged one rewrites nothing.
+The work follows the difference between an archive and its predecessor:
+
+1. ``contributions`` are kept by shard. An archive that comes into force restates its own shard and no other.
+2. ``coverage`` has a checksum of what each shard holds of each location. Comparing the new checksums with the old
+   gives the locations that were added, removed or changed.
+3. Only those are computed again, from all shards that hold them, and restated in the results.
+
+Sums are never corrected by subtraction, so a withdrawn reading leaves no rounding error behind. A stale or damaged
+archive writes nothing, and a new version with the same readings leaves the results alone.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
 import numpy as np
@@ -15,11 +23,13 @@ from pyspark.sql import functions as F
 from thermatlas.functions.clock import calendar_parts, month_of
 from thermatlas.operators.heatmap import FLAT_RANGE, IS_MAPPABLE, heatmap_layer
 from thermatlas.operators.means import monthly_means
-from thermatlas.operators.rendering import draw_heatmaps, land_raster
+from thermatlas.operators.rendering import YEAR_IMAGE, draw_heatmaps, land_raster
 from thermatlas.operators.reports import with_location, with_numbers
-from thermatlas.operators.series import location_series, monthly_series, monthly_series_schema, series_means
+from thermatlas.operators.series import LAYER, location_series, monthly_series, monthly_series_schema, series_means
 from thermatlas.schema import LOCATION, TEMPERATURE, YEAR_LOCATION, match_measures, text_schema
+from thermatlas.skew import broadcast_if_small, join_null_safe
 from thermatlas.sources.archives import SLOT
+from thermatlas.sources.batches import KeyedTable
 from thermatlas.sources.files import exists, open_file, publish, qualified
 from thermatlas.sources.results import carry_over, new_run
 from thermatlas.sources.station_files import IS_BAD, IS_REPORT, bad_lines, classify_lines
@@ -28,78 +38,107 @@ from thermatlas.streaming.archives import ArchiveJob
 from thermatlas.workspace import cached, checkpoint, run_together
 
 REFRESH_INTERVAL = "1 minute"
-# Choose more for a large network. The number in force at the first batch stays with the folder.
-BUCKETS = 16
+# A year's shards are stored in this many groups, and a batch reads only the groups that hold its locations. Choose
+# more for a large network. The number in force at the first batch stays with the folder.
+BUCKETS = 8
 
 _ARCHIVE = (*SLOT, "version", "archive_id")
-_ARCHIVE_SCHEMA = "year int, shard bigint, version bigint, archive_id bigint"
-_IMAGE = "{year}/{field}_heatmap_plot.png"
+# An archive has one more row for itself, so that even one without reports is known to be in force.
+_HOLDING = "year int, shard bigint, version bigint, archive_id bigint, is_archive boolean, lat string, lon string"
 
 
 class _Refresh(ArchiveJob):
     """Tracks each shard's current archive and its ``contributions``, from which subclasses derive their results.
 
-    A batch is first stored whole in ``incoming``, so that finishing it after a stop needs no archive any more.
+    A batch's contributions are written first, so finishing it after a stop needs no archive any more. Its
+    ``coverage`` is written last, and marks it as finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str, contributed: str, buckets: int):
         super().__init__(spark, folder)
-        self.by_location = f"year || '-' || pmod(xxhash64(lat, lon), {buckets})"
-        schema = f"{_ARCHIVE_SCHEMA}, lat string, lon string, month string, {contributed}"
-        self.incoming = self._table("incoming", schema, "if(month IS NULL, 'archives', 'rows')")
-        self.contributions = self._table("contributions", schema, self.by_location)
-        self.in_force = self._table("current_archives", f"{_ARCHIVE_SCHEMA}, parts array<string>", "year")
+        by_shard = f"year || '-' || pmod(xxhash64(shard), {buckets})"
+        self.contributions = self._keyed("contributions", f"{_HOLDING}, month string, {contributed}", SLOT, by_shard)
+        self.coverage = self._keyed("coverage", f"{_HOLDING}, checksum bigint", SLOT)
         self.unreadable = self._table(
             "unreadable_archives", "archive_id bigint, file_name string, problem string", partition_by="'all'"
         )
 
+    def in_force(self) -> DataFrame:
+        """``year, shard, version, archive_id`` of every shard's current archive."""
+        return self.coverage.read().where("is_archive").select(*_ARCHIVE)
+
+    def has_taken(self, label: str) -> bool:
+        return self.coverage.has(label)
+
     def take(self, batch: DataFrame, label: str) -> None:
-        if not self.incoming.has(label):
-            self._receive(batch, label)
-        if self.incoming.has(label) and not self.in_force.has(label):
+        if self.contributions.has(label) or self._receive(batch, label):
             self._bring_into_force(label)
+        else:
+            self.coverage.skip(label)
 
     @abstractmethod
-    def _contribute(self, lines: DataFrame, label: str) -> DataFrame:
-        """What the lines of archives add to ``contributions``."""
+    def _contribute(self, lines: DataFrame, label: str) -> AbstractContextManager[DataFrame]:
+        """Lend what the lines of archives add to ``contributions``."""
 
     @abstractmethod
-    def _publish(self, label: str, parts: Sequence[str], contributed: DataFrame) -> None:
-        """Bring the results up to date with all that is now ``contributed`` to these partitions."""
+    def _publish(self, label: str, changed: DataFrame, contributed: DataFrame) -> None:
+        """Restate the results of the ``changed`` locations, from all that is now ``contributed`` to them."""
 
-    def _receive(self, batch: DataFrame, label: str) -> None:
+    def _keyed(
+        self, name: str, schema: str, key: Sequence[str] = YEAR_LOCATION, partition_by: str = "year"
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, key)
+
+    def _receive(self, batch: DataFrame, label: str) -> bool:
+        """Store what the archives that supersede those in force contribute. Returns whether there are any."""
         checked = check_archives(batch)
         _, newer = run_together(self.spark, lambda: self._set_aside(checked, label), lambda: self._newer(checked))
-        if not newer.isEmpty():
-            rows = self._contribute(archive_lines(batch, newer, _ARCHIVE), label)
-            self.incoming.replace(label, ["archives", "rows"], rows.unionByName(newer, allowMissingColumns=True))
+        if newer.isEmpty():
+            return False
+        themselves = newer.selectExpr(*_ARCHIVE, "true AS is_archive")
+        with self._contribute(archive_lines(batch, newer, _ARCHIVE), label) as rows:
+            rows = rows.withColumn("is_archive", F.lit(False)).unionByName(themselves, allowMissingColumns=True)
+            self.contributions.restate(label, newer, rows)
+        return True
 
     def _set_aside(self, checked: DataFrame, label: str) -> None:
         if not (damaged := unreadable(checked)).isEmpty():
             self.unreadable.append(label, damaged.join(self.unreadable.read(), "archive_id", "anti"))
 
     def _newer(self, checked: DataFrame) -> DataFrame:
-        earlier = self.in_force.read().selectExpr(*SLOT, "struct(version, archive_id) AS earlier")
+        earlier = self.in_force().selectExpr(*SLOT, "struct(version, archive_id) AS earlier")
         newer = current(checked).join(earlier, list(SLOT), "left")
         return checkpoint(newer.where("earlier IS NULL OR struct(version, archive_id) > earlier"))
 
     def _bring_into_force(self, label: str) -> None:
-        archives, rows = self.incoming.read(["archives"]).select(*_ARCHIVE), self.incoming.read(["rows"])
-        placed = rows.groupBy(*SLOT).agg(F.expr(f"collect_set({self.contributions.partition()}) AS parts"))
-        replaced = self.in_force.read().join(archives, list(SLOT), "semi")
-        touched = placed.select("parts").union(replaced.select("parts")).selectExpr("explode(parts)").distinct()
-        parts = [name for (name,) in touched.collect()]
-
-        def supersede(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return stored.join(archives, list(SLOT), "anti").unionByName(arrived)
-
-        contributed = supersede(self.contributions.read(parts), rows)
-        run_together(
-            self.spark,
-            lambda: self.contributions.replace(label, parts, contributed),
-            lambda: self._publish(label, parts, contributed),
-        )
-        self.in_force.merge(label, archives.join(placed, list(SLOT), "left"), supersede)
+        arrived = self.contributions.written_by(label)
+        archives, covered = arrived.where("is_archive").select(*SLOT), self._coverage_of(arrived)
+        if self.coverage.is_empty():
+            self._publish(label, covered.where("NOT is_archive"), arrived.where("NOT is_archive"))
+        else:
+            covered, before = checkpoint(covered), self.coverage.read(self.coverage.partitions_of(archives))
+            changed = checkpoint(_differences(before.join(broadcast_if_small(archives), list(SLOT), "semi"), covered))
+            if not changed.isEmpty():
+                wanted = broadcast_if_small(changed)
+                holders = join_null_safe(before.unionByName(covered), wanted, YEAR_LOCATION, "semi")
+                held = self.contributions.read(self.contributions.partitions_of(holders)).where("NOT is_archive")
+                self._publish(label, changed, join_null_safe(held, wanted, YEAR_LOCATION, "semi"))
+        self.coverage.restate(label, archives, covered)
+
+    def _coverage_of(self, contributed: DataFrame) -> DataFrame:
+        """A checksum per archive and location that depends on neither the order nor the origin of the rows."""
+        holding = self.coverage.schema.names[:-1]
+        values = [name for name in contributed.columns if name not in (*holding, "origin")]
+        # Spark's hash passes over nulls, so their places are hashed too.
+        row = "xxhash64({})".format(", ".join(f"{name}, {name} IS NULL" for name in values))
+        checksum = f"xxhash64(count(*), sum(shiftright({row}, 32)), sum({row} & 4294967295)) AS checksum"
+        return contributed.groupBy(*holding).agg(F.expr(checksum))
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The locations that two coverages of the same shards do not hold alike."""
+    both = old.unionByName(new).where("NOT is_archive").groupBy(*YEAR_LOCATION, "shard", "checksum").count()
+    return both.where("count = 1").select(*YEAR_LOCATION).distinct()
 
 
 class ResultRefresh(_Refresh):
@@ -112,28 +151,28 @@ class ResultRefresh(_Refresh):
         _claim(spark, folder, f"means of {measure}")
         super().__init__(spark, folder, "readings bigint, total double", buckets)
         self.measure = measure
-        self.results = self._table(
+        self.results = self._keyed(
             "results",
             "year int, lat string, lon string, month string, readings bigint, mean double, location_value double",
-            self.by_location,
         )
 
     def result(self) -> DataFrame:
         return self.results.read()
 
-    def _contribute(self, lines: DataFrame, label: str) -> DataFrame:
-        return (
+    @contextmanager
+    def _contribute(self, lines: DataFrame, label: str) -> Iterator[DataFrame]:
+        yield (
             with_numbers(with_location(classify_lines(lines, [self.measure]).where(IS_REPORT)), value=self.measure)
             .groupBy(*_ARCHIVE, *LOCATION, month_of("DATE").alias("month"))
             .agg(F.expr("count(value) AS readings"), F.expr("sum(value) AS total"))
         )
 
-    def _publish(self, label: str, parts: Sequence[str], contributed: DataFrame) -> None:
+    def _publish(self, label: str, changed: DataFrame, contributed: DataFrame) -> None:
         months = contributed.groupBy(*YEAR_LOCATION, "month").agg(
             F.expr("sum(readings) AS readings"), F.expr("try_divide(sum(total), sum(readings)) AS mean")
         )
         location_value = "avg(mean) OVER (PARTITION BY year, lat, lon) AS location_value"
-        self.results.replace(label, parts, months.selectExpr("*", location_value))
+        self.results.restate(label, changed, months.selectExpr("*", location_value))
 
 
 class HeatmapRefresh(_Refresh):
@@ -160,50 +199,58 @@ class HeatmapRefresh(_Refresh):
             "archive_id bigint, member string, line_no bigint, kind string, date_cell string, line string",
             partition_by="'all'",
         )
-        self.location_series = self._table(
+        self.location_series = self._keyed(
             "location_series",
             f"year int, lat string, lon string, piece bigint, length bigint, readings array<struct<{reading}>>",
-            self.by_location,
         )
-        self.monthly_series = self._table("monthly_series", monthly_series_schema(self.measures), self.by_location)
-        self.heatmap = self._table("heatmap", self._layer(self.monthly_series.read(())).schema.toDDL(), "year")
+        self.monthly_series = self._keyed("monthly_series", monthly_series_schema(self.measures))
+        self.heatmap = self._keyed("heatmap", self._layer(self.monthly_series.read(())).schema.toNullable().toDDL())
 
     def result(self) -> DataFrame:
         """The heatmap rows, with the length of each location's series and the ``image`` that shows the point."""
         lengths = self.location_series.read().groupBy(*YEAR_LOCATION).agg(F.expr("sum(length) AS reports"))
-        name = F.format_string(_IMAGE.format(year="%d", field="%s"), "year", "field")
+        name = F.format_string(YEAR_IMAGE.format(year="%d", field="%s"), "year", "field")
         image = F.when(F.expr(IS_MAPPABLE) & F.lit(self.outlines is not None), name)
         return self.heatmap.read().join(lengths, list(YEAR_LOCATION)).withColumn("image", image)
 
-    def _contribute(self, lines: DataFrame, label: str) -> DataFrame:
+    @contextmanager
+    def _contribute(self, lines: DataFrame, label: str) -> Iterator[DataFrame]:
         place, cells = ["member", "line_no"], ["DATE", "LATITUDE", "LONGITUDE", *self.measures]
         narrow = [*_ARCHIVE, *place, "kind", *cells, f"if({IS_BAD}, line, NULL) AS line"]
         with cached(classify_lines(lines, self.measures).selectExpr(*narrow)) as parsed:
             self.bad_lines.append(label, bad_lines(parsed, ["archive_id", *place]))
             added = {name: calendar_parts("DATE")[name] for name in ("ts", "month")}
-            reports = with_location(parsed.where(IS_REPORT)).withColumns(added | {"origin": F.xxhash64(*place)})
-            return checkpoint(reports.select(self.contributions.schema.names))
-
-    def _publish(self, label: str, parts: Sequence[str], contributed: DataFrame) -> None:
-        years = {part.partition("-")[0] for part in parts}
+            yield with_location(parsed.where(IS_REPORT)).withColumns(added | {"origin": F.xxhash64(*place)})
 
+    def _publish(self, label: str, changed: DataFrame, contributed: DataFrame) -> None:
         def series() -> None:
             raw = contributed.select(*YEAR_LOCATION, "ts", *self.measures, "origin")
-            self.location_series.replace(label, parts, location_series(raw, self.measures))
+            self.location_series.restate(label, changed, location_series(raw, self.measures))
 
         def maps() -> None:
             means = monthly_means(contributed, self.measures, YEAR_LOCATION)
-            self.monthly_series.replace(label, parts, monthly_series(means, self.measures))
-            # One changed value can move a year's colour scale, so the year's points are all placed again.
-            of_years = self.monthly_series.read().where(F.col("year").isin(sorted(map(int, years))))
-            self.heatmap.replace(label, years, self._layer(of_years))
+            self.monthly_series.restate(label, changed, monthly_series(means, self.measures))
+            years = self.heatmap.partitions_of(changed)
+            self._place_points(label, changed, years)
             if self.outlines is not None:
                 with new_run(self.spark, f"{self.folder}/plots") as run:
                     carry_over(self.spark, f"{self.folder}/plots", run, without=years)
-                    draw_heatmaps(self.heatmap.read(years), self._raster, run, _IMAGE)
+                    draw_heatmaps(self.heatmap.read(years), self._raster, run, YEAR_IMAGE)
 
         run_together(self.spark, series, maps)
 
+    def _place_points(self, label: str, changed: DataFrame, years: Sequence[str]) -> None:
+        """Restate the changed points. Only in a year whose colour scale has moved do the others change as well."""
+        layer = self._layer(self.monthly_series.read(years))
+        if self.heatmap.is_empty():
+            self.heatmap.append(label, layer)
+            return
+        old, new = (points.select(*LAYER, "vmin", "vmax").distinct() for points in (self.heatmap.read(years), layer))
+        rescaled = self.heatmap.partitions_of(old.union(new).groupBy(old.columns).count().where("count = 1"))
+        is_rescaled = F.expr(self.heatmap.partition()).isin(rescaled)
+        moved = join_null_safe(layer.where(~is_rescaled), broadcast_if_small(changed), YEAR_LOCATION, "semi")
+        self.heatmap.restate(label, changed, layer.where(is_rescaled).union(moved), rescaled)
+
     def _layer(self, series: DataFrame) -> DataFrame:
         return heatmap_layer(series_means(series, self.measures), keep=["months"], flat_range=FLAT_RANGE)
 

@@ -138,7 +138,7 @@ class DistinctReports(StreamJob):
         return to_reports(feed).selectExpr(*COLUMNS).withColumn("digest", report_digest())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.reports.commit_count():
+        if self.reports.is_empty():
             self._append_distinct(batch, label)
         elif not self.reports.has(label):
             with cached(batch):
