@@ -1,8 +1,9 @@
 """A small set of input tables packed with boundary cases. All of it, damage included, is made up for the tests."""
 
+import math
 import random
 import zipfile
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tests.support import HEADER, add_file, csv_line, line_rows, report, station_file, zip_bytes
@@ -192,6 +193,19 @@ def _land_outlines() -> list[dict]:
     ]
 
 
+def _monthly_records() -> list[dict]:
+    dice = random.Random(6)
+    rows = [("steady", date(year, m, 1), 40, -75, m + year / 10) for year in range(1985, 2022) for m in (1, 7)]
+    # January has just enough years for a normal, and February is one short.
+    rows += [("edge", date(1991 + n, m, 9), 91, 0, dice.randint(1, 4)) for m in (1, 2) for n in range(25 - m)]
+    rows += [("edge", date(year, 2, 1), None, 0, 3.0) for year in (1990, 2021)]
+    rows += [(name, date(2000, month, 1), 1, 1, 5.0) for name in ("one year", None) for month in (1, 2)]
+    reissues = [(41, -75, 99.0), (41, 181, None), (math.nan, 0, math.nan), (42, -76, math.inf)]
+    rows += [("steady", date(2000, 1, 31), *reissue) for reissue in reissues] + [(None, date(2001, 1, 1), 1, 1, 6.0)]
+    names = "station", "month_start", "latitude", "longitude", "mean_temperature"
+    return [dict(zip(names, row), record_id=number) for number, row in enumerate(rows)]
+
+
 def write_awkward_tables(folder: Path) -> str:
     observations = awkward_observations()
     tables = {
@@ -201,7 +215,7 @@ def write_awkward_tables(folder: Path) -> str:
         "listing_responses": _listing_responses(),
         "file_responses": _file_responses(observations),
         "land_outlines": _land_outlines(),
-        "monthly_records": [],
+        "monthly_records": _monthly_records(),
     }
     for name, rows in tables.items():
         for part in range(2):

@@ -85,6 +85,10 @@ def zip_contents(path: Path) -> dict[str, bytes]:
         return {name: archive.read(name) for name in archive.namelist()}
 
 
+def stored_bytes(location: str) -> bytes:
+    return Path(location.removeprefix("file:")).read_bytes()
+
+
 def _arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
 

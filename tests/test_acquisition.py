@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, rows_of, zip_contents
+from tests.support import assert_same_rows, data_dir, rows_of, stored_bytes, zip_contents
 from thermatlas.plans import acquisition
 from thermatlas.plans.analysis import listings_to_heatmap
 from thermatlas.queries import acquisition as queries
 from thermatlas.queries.inputs import recorded_server
+from thermatlas.sources.downloads import Downloads
 from thermatlas.sources.results import read_results
 from thermatlas.sources.servers import HttpServer, Server
 
@@ -30,12 +31,12 @@ class WatchedServer:
         self.pages += [row.url for row in pages.collect()]
         return pages
 
-    def fetch_files(self, requests):
+    def fetch_files(self, requests, into):
         self.waves -= 1
         if self.waves < 0:
             raise ConnectionError("stopped")
         self.files += [row.file_url for row in requests.collect()]
-        return self.server.fetch_files(requests)
+        return self.server.fetch_files(requests, into)
 
 
 def mirrored_members(tables: str) -> list[tuple]:
@@ -59,8 +60,9 @@ def test_fetch_files(spark, tables, tmp_path):
     assert_same_rows(queries.keep_successful(spark, tables), [(row[0], *row[5:]) for row in expected if row[3] == 200])
 
     acquisition.fetch_files(recorded_server(spark, tables), queries.resolve_links(spark, tables), str(tmp_path))
-    bodies = read_results(spark, f"{tmp_path}/downloads").where("outcome = 'ok'").select("file_url", "content")
-    assert dict(rows_of(bodies)) == {url: server[url][2] for url in requested if server[url][1] == 200}
+    saved = read_results(spark, f"{tmp_path}/downloads").where("outcome = 'ok'").collect()
+    bodies = {row.file_url: stored_bytes(row.file) for row in saved}
+    assert bodies == {url: server[url][2] for url in requested if server[url][1] == 200}
     failed = {row.file_url for row in read_results(spark, f"{tmp_path}/failed").collect()}
     assert failed == {url for url in requested if server[url][1] != 200}
 
@@ -154,7 +156,7 @@ def test_live_acquisition_over_file_urls(spark, tmp_path):
     assert zip_contents(archive) == {"A.csv": b"first", "é b.csv": b"\xff\x00"}
 
 
-def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_path):
+def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_path, tmp_path_factory):
     def transport(url: str, timeout: float) -> tuple[int, bytes]:
         log = Path(tmp_path, url)
         log.write_text(f"{log.read_text() if log.exists() else ''}{timeout} ")
@@ -166,18 +168,20 @@ def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_pa
 
     server = HttpServer(spark, concurrency=2, transport=transport)
     urls = spark.createDataFrame([(url,) for url in ("fine", "fine", "slow", "silent", "gone")], "file_url string")
-    answers = server.fetch_files(urls)
+    into = Downloads(str(tmp_path_factory.mktemp("bodies")))
+    answers = server.fetch_files(urls, into)
     expected = [
         ("fine", 2, False, 200, b"ok"),
         ("slow", 1, True, 200, b"ok"),
         ("silent", 1, True, None, None),
         ("gone", 1, False, 404, b""),
     ]
-    assert_same_rows(answers, [(*answer, None) for answer in expected])
+    described = rows_of(answers.where("error IS NULL").select("file_url", "links", "retried", "status", "file"))
+    assert_same_rows([(*answer, file and stored_bytes(file)) for *answer, file in described], expected)
     assert answers.count() == 4
     sent = {path.name: path.read_text() for path in tmp_path.iterdir()}
     assert sent == {"fine": "30 ", "slow": "30 30 ", "silent": "30 30 ", "gone": "30 "}
-    (down,) = server.fetch_files(spark.createDataFrame([("down",)], "file_url string")).collect()
+    (down,) = server.fetch_files(spark.createDataFrame([("down",)], "file_url string"), into).collect()
     assert (down.retried, down.status, down.error) == (True, None, "ConnectionRefusedError()")
 
 
@@ -193,7 +197,7 @@ def test_an_earlier_sample_does_not_pass_for_the_mirror(spark, tmp_path):
 
 
 def test_recorded_bodies_are_picked_without_a_shuffle(spark, awkward_dir, capsys):
-    recorded_server(spark, awkward_dir).fetch_files(queries.resolve_links(spark, awkward_dir)).explain()
+    recorded_server(spark, awkward_dir).responses(queries.resolve_links(spark, awkward_dir)).explain()
     assert not re.search(r"\bExchange|Sort", capsys.readouterr().out)
 
 

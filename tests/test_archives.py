@@ -6,17 +6,20 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, report, rows_of, station_file, zip_bytes, zip_contents
 from thermatlas.plans import analysis, publishing
 from thermatlas.queries import archives as queries
 from thermatlas.schema import COLUMNS, match_measures
-from thermatlas.sources import archives, files, unpacking, zip_tasks
+from thermatlas.sources import archives, files, packing, unpacking, verdicts, zip_sink, zip_tasks
 from thermatlas.sources.files import publish
 from thermatlas.sources.results import read_results
 from thermatlas.sources.tables import read_table
+from thermatlas.workspace import shared_root
 
 
 def test_unpack_archives(spark, tables):
@@ -240,3 +243,65 @@ def test_plainly_named_archives_are_an_option_and_skipped_files_are_listed(spark
     (first / "2022_data.zip").write_bytes(archive(50))
     analysis.analyze_plain_archives(spark, [str(first), str(second)], results)
     assert rows_of(analysis.location_summary(spark, results)) == [(2022, "40.0", "-75.0", 2, 2, 1, 40.0)]
+
+
+def test_no_staged_copy_or_draft_outlives_packing(spark, tmp_path):
+    rows = [("a.zip", "x", b"old", 1), ("a.zip", "x", b"newer", 2), ("a.zip", "y", None, 1), ("b.zip", None, None, 1)]
+    members = spark.createDataFrame(rows, "archive string, member string, content binary, pos int")
+    assert_same_rows(packing.pack_archives(members, str(tmp_path), ["pos"]), [("a.zip", 2, 5), ("b.zip", 0, 0)])
+    packing.pack_lines(members.replace("a.zip", "c.zip"), str(tmp_path), ["pos"], header="é\n")
+    joined = {"x": "é\noldnewer".encode(), "y": "é\n".encode()}
+    expected = {"a.zip": {"x": b"newer", "y": b""}, "b.zip": {}, "c.zip": joined}
+    assert {path.name: zip_contents(path) for path in tmp_path.iterdir()} == expected
+    assert not list(Path(shared_root(spark).removeprefix("file:")).glob("staged-*"))
+
+
+def test_a_failed_packing_job_shows_no_archive(spark, tmp_path):
+    (tmp_path / "body").write_bytes(b"abc")
+    staged = f"struct('{tmp_path}/' || if(id < 30, 'body', 'lost') AS file, 0L AS start, 3L AS stop) AS staged"
+    members = spark.range(31).selectExpr("id || '.zip' AS archive", "'A.csv' AS member", staged)
+    with pytest.raises(PythonException, match="lost"):
+        packing.pack_archives(members, str(tmp_path / "zips"))
+    assert not list(tmp_path.glob("zips/**/*.zip"))
+
+
+@pytest.mark.parametrize("succeeds", [True, False])
+def test_only_accepted_attempts_are_committed_and_all_drafts_go(tmp_path, succeeds):
+    (tmp_path / "notes.txt").touch()
+    writer = zip_sink.ZipArchives({"path": str(tmp_path)}).writer(None, overwrite=False)
+    row = {"archive": ["a.zip"], "comment": [None], "staged": [None]}
+    accepted, _ = (writer.write([pa.record_batch(row | {"member": [name]})]) for name in ("accepted", "speculative"))
+    assert not list(tmp_path.glob("**/*.zip"))
+    (writer.commit if succeeds else writer.abort)([accepted])
+    assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", *["a.zip"] * succeeds}
+    assert not succeeds or zip_contents(tmp_path / "a.zip") == {"accepted": b""}
+
+
+@pytest.mark.parametrize("in_table", [False, True])
+def test_a_rerun_checks_only_the_archives_that_changed(spark, tmp_path, monkeypatch, in_table):
+    unzipped, downloads, results = [], tmp_path / "downloads", str(tmp_path / "results")
+    downloads.mkdir()
+
+    def watched_check(found, also):
+        unzipped.extend(row.shard for row in found.select("shard").collect())
+        return unpacking.check_archives(found, also)
+
+    def put(shard: int, temperature: int, is_damaged: bool = False) -> None:
+        content = zip_bytes(("A.csv", station_file(report("2022-01-01T00:00:00", temperature))))
+        # The damage is made up for the test. It changes neither the size nor the zip's directory.
+        (downloads / f"2022_{shard}_1_data.zip").write_bytes(content.replace(b"DATE", b"DATA", int(is_damaged)))
+
+    def rerun() -> tuple:
+        unzipped.clear()
+        paths = enumerate(downloads.iterdir(), start=random.randrange(1 << 40))
+        rows = [dict(archive_id=n, file_name=path.name, content=path.read_bytes()) for n, path in paths]
+        heatmap = analysis.analyze(spark, frame(spark, "zip_archives", rows) if in_table else str(downloads), results)
+        return sorted(unzipped), heatmap.first().value, read_results(spark, f"{results}/unreadable_archives").count()
+
+    monkeypatch.setattr(verdicts, "check_archives", watched_check)
+    for shard, temperature in enumerate([10, 20, 60]):
+        put(shard, temperature, is_damaged=shard == 2)
+    assert rerun() == ([0, 1, 2], 15, 1)
+    assert rerun() == ([], 15, 1)
+    put(2, 60)
+    assert rerun() == ([2], 30, 0)

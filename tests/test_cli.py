@@ -1,10 +1,14 @@
+import pytest
+
 from tests import brute_force
 from tests.support import assert_same_rows, report, station_file
 from thermatlas.cli import main
 from thermatlas.operators.heatmap import heatmap_layer
 from thermatlas.operators.means import field_values, monthly_means
 from thermatlas.operators.reports import of_known_stations
+from thermatlas.plans.mirror import Mirror
 from thermatlas.plans.warehouse import ReportStore
+from thermatlas.queries.acquisition import sync_file_mirror
 from thermatlas.queries.inputs import read_reports
 from thermatlas.schema import TEMPERATURE, WIND_SPEED
 from thermatlas.sources.results import read_results
@@ -80,3 +84,24 @@ def test_a_delivery_leaves_other_months_and_buckets_untouched(spark, tmp_path):
     rows = [report(f"2022-0{month}-01T00:00:00", 1, f"S{n}") for month in (1, 2, 3) for n in range(9)]
     first = merge("first", rows, "--buckets", "2")
     assert len(first) == 6 and len(first - merge("second", rows[:1])) == 1
+
+
+def test_mirroring_publishing_and_upkeep(spark, awkward_dir, tmp_path, capsys):
+    for year in ("2022", "2023"):
+        main(["sync", "--recorded", awkward_dir, "--years", year, "--output", f"{tmp_path}/out/mirror"])
+    main(["compact", "--folder", f"{tmp_path}/out/mirror"])
+    mirrored = Mirror(spark, f"{tmp_path}/out/mirror").inventory().drop("file")
+    assert_same_rows(mirrored, sync_file_mirror(spark, awkward_dir))
+
+    for period in ([], ["--period", "1995", "2005"]):
+        main(["normals", "--data", awkward_dir, "--output", f"{tmp_path}/out/climate", *period])
+    main(["expired", "--folder", f"{tmp_path}/out", "--days", "0", "--output", f"{tmp_path}/expired"])
+    listed = read_results(spark, f"{tmp_path}/expired", file_format="json")
+    assert_same_rows(listed.groupBy("kind").count(), [("batch", 6), ("run", 2)])
+
+    publish = ["publish", "--years", "2022", "--downloads", f"{tmp_path}/zips", "--output", f"{tmp_path}/years"]
+    publish += ["--outlines", f"{awkward_dir}/land_outlines.parquet", "--timeout", "0"]
+    main(publish)
+    assert "Timed out: [2022]" in capsys.readouterr().out
+    with pytest.raises(TimeoutError):
+        main([*publish, "--fail-on-timeout"])

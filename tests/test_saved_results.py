@@ -1,5 +1,8 @@
 import ast
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,11 +13,11 @@ from thermatlas.operators.reports import to_reports
 from thermatlas.operators.series import monthly_series_schema
 from thermatlas.plans import analysis
 from thermatlas.schema import TEMPERATURE
-from thermatlas.sources import batches, tuple_text
+from thermatlas.sources import batches, files, tuple_text
 from thermatlas.sources.batches import BatchTable, KeyedTable, compact_tables
-from thermatlas.sources.files import qualified
+from thermatlas.sources.files import OwnFolder, qualified
 from thermatlas.sources.layers import read_layer_points, read_layers, write_layers
-from thermatlas.sources.results import read_results, write_results
+from thermatlas.sources.results import current_run, new_run, read_results, write_results
 from thermatlas.sources.staging import stage_in_order
 from thermatlas.sources.tables import read_table
 from thermatlas.sources.tuple_text import read_tuple_text, write_tuple_text
@@ -45,6 +48,42 @@ def test_a_failed_run_leaves_the_earlier_result_and_no_run_deletes_files(spark,
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_concurrent_writers_never_share_a_run(spark, tmp_path, monkeypatch):
+    writers, list_names = 8, files.list_names
+    together = Barrier(writers, timeout=60)
+
+    def meet_at_the_first_number(folder: str) -> list[str]:
+        if folder.endswith("00000001"):
+            together.wait()
+        return list_names(folder)
+
+    def begin(_: int) -> str:
+        with new_run(spark, f"file:{tmp_path}/bare") as run:
+            return run
+
+    with ThreadPoolExecutor(writers) as pool:
+        saved = list(pool.map(lambda n: write_results(spark.range(n, n + 1), f"{tmp_path}/rows"), range(writers)))
+        assert [rows_of(rows) for rows in saved] == [[(n,)] for n in range(writers)]
+        assert read_results(spark, f"{tmp_path}/rows").count() == 1
+
+        runs = list(pool.map(begin, range(200)))
+        assert len(set(runs)) == 200 and current_run(spark, f"{tmp_path}/bare") == max(runs)
+
+        monkeypatch.setattr(files, "list_names", meet_at_the_first_number)
+        assert not any(pool.map(files.claim, [f"{tmp_path}/00000001"] * writers))
+
+
+@pytest.mark.parametrize("name", ["", "..", "../kept", "a/../../kept", "/kept", "a//b", "."])
+def test_a_run_removes_nothing_outside_its_own_folder(tmp_path, name):
+    (tmp_path / "kept").touch()
+    own = OwnFolder(str(tmp_path), "work")
+    with own as folder:
+        Path(folder, "a").mkdir(parents=True)
+        with pytest.raises(ValueError):
+            own.remove(name)
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
 def test_a_path_without_scheme_is_on_the_default_file_system(spark):
     cluster = spark.newSession()
     cluster.conf.set("fs.defaultFS", "hdfs://namenode:8020")
@@ -193,10 +232,10 @@ def test_an_unsaved_field_is_refused_and_the_heatmap_stays(spark, tmp_path):
     assert read_results(spark, f"{tmp_path}/heatmap").count() == 1
 
 
-def test_a_dominant_group_is_sorted_by_many_tasks(spark, spark_setting):
+def test_a_dominant_group_is_sorted_by_many_tasks(spark, spark_setting, tmp_path):
     spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 50) AS member", "id", "'x' AS content")
-    sizes = rows_of(stage_in_order(rows, ["member"], ["id"]).selectExpr("staged.stop - staged.start"))
+    sizes = rows_of(stage_in_order(rows, ["member"], ["id"], str(tmp_path)).selectExpr("staged.stop - staged.start"))
     assert sum(size for (size,) in sizes) == 9000 and max(sizes) < (2000,)
 
 

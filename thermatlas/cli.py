@@ -2,21 +2,25 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermatlas.operators.links import SAMPLE_SIZE
+from thermatlas.operators.long_records import BASE_PERIOD
 from thermatlas.operators.rendering import render_heatmaps
-from thermatlas.plans import acquisition, analysis, publishing, warehouse
+from thermatlas.plans import acquisition, analysis, publishing, retention, warehouse, yearly
+from thermatlas.plans.mirror import Mirror
 from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.schema import match_measures
 from thermatlas.session import get_spark
+from thermatlas.sources.batches import compact_tables
 from thermatlas.sources.results import current_run, read_results, write_results
 from thermatlas.sources.servers import DEFAULT_LISTING, HttpServer, Server
-from thermatlas.sources.tables import read_table, stream_table
+from thermatlas.sources.tables import BATCH_BYTES, read_table, stream_table
 from thermatlas.sources.tuple_text import write_tuple_text
-from thermatlas.sources.watching import watch_archives
+from thermatlas.sources.watching import BATCH_ARCHIVES, watch_archives
 from thermatlas.streaming.archives import ArchiveIngestion
 from thermatlas.streaming.job import StreamJob
 from thermatlas.streaming.outages import StationOutages
@@ -31,17 +35,17 @@ _REPORT_STREAMS = {
     "outages": StationOutages,
 }
 _OPTIONS = {
-    "--years": {"type": int, "nargs": "+", "required": True, "help": "the years to fetch"},
+    "--years": {"type": int, "nargs": "+", "required": True, "help": "the years to work on"},
     "--listing": {"nargs": "+", "default": [DEFAULT_LISTING], "help": "index page addresses with {year} in them"},
     "--recorded": {"metavar": "DATA_DIR", "help": "replay this folder's recorded responses; send no requests"},
     "--concurrency": {"type": int, "default": 16, "help": "the most requests at a time"},
     "--sample": {"type": int, "default": SAMPLE_SIZE, "help": "station files to draw per index page"},
     "--all": {"action": "store_true", "help": "take every station file, not a sample"},
     "--seed": {"type": int, "default": 0, "help": "another seed draws another sample"},
-    "--resume": {"action": "store_true", "help": "keep finished archives and make only the rest"},
+    "--resume": {"action": "store_true", "help": "keep finished archives and downloads; fetch only the rest"},
     "--downloads": {"required": True, "help": "the folder of zip archives"},
     "--plain-names": {"action": "store_true", "help": "take the archives that are named just YEAR_data.zip"},
-    "--buckets": {"type": int, "help": "into how many groups of stations or locations a new table is cut"},
+    "--buckets": {"type": int, "help": "into how many groups of stations or shards a new table is cut"},
     "--files": {"required": True, "help": "a folder of *.csv station files"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--fields": {"nargs": "+", "default": analysis.DEFAULT_PATTERNS, "help": "parts of hourly column names"},
@@ -51,11 +55,21 @@ _OPTIONS = {
     "--delivery": {"required": True, "help": "a name for these files; a name is merged only once"},
     "--every": {"default": REFRESH_INTERVAL, "help": "how often to look for new input"},
     "--once": {"action": "store_true", "help": "stop when the input present is used up"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most bytes of archives in one batch"},
+    "--batch-archives": {"type": int, "default": BATCH_ARCHIVES, "help": "the most archives in one batch"},
+    "--outlines": {"required": True, "help": "a Parquet table of the land outlines to draw behind the maps"},
+    "--timeout": {"type": float, "default": yearly.TIMEOUT_SECONDS, "help": "how many seconds to wait for a year"},
+    "--fail-on-timeout": {"action": "store_true", "help": "fail, after publishing the others, if a year times out"},
+    "--period": {"type": int, "nargs": 2, "default": BASE_PERIOD, "help": "the first and last year of the normals"},
+    "--folder": {"required": True, "help": "a folder that the jobs have written to"},
+    "--days": {"type": float, "default": retention.RETENTION.days, "help": "how long replaced output is kept"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "table": {"choices": list(_REPORT_STREAMS), "help": "the table to maintain"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 _SERVER = ("--years", "--listing", "--recorded", "--concurrency")
+_WAIT = ("--years", "--downloads", "--plain-names", "--timeout", "--fail-on-timeout")
+_WATCH = ("--downloads", "--plain-names", "--batch-bytes", "--batch-archives", "--every", "--once")
 
 
 def _server(spark: SparkSession, args: argparse.Namespace) -> Server:
@@ -71,6 +85,10 @@ def _save_extras(spark: SparkSession, args: argparse.Namespace, layer: DataFrame
         print("Images are in", current_run(spark, f"{args.output}/plots"))
 
 
+def _watched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return watch_archives(spark, args.downloads, args.plain_names, args.batch_bytes, args.batch_archives)
+
+
 def _stream(job: StreamJob, feed: DataFrame, args: argparse.Namespace) -> None:
     job.start(feed, None if args.once else args.every).awaitTermination()
 
@@ -82,6 +100,11 @@ def acquire(spark: SparkSession, args: argparse.Namespace) -> None:
     acquisition.acquire(spark, server, args.downloads, args.years, size, args.seed, args.resume).require_complete()
 
 
+def sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a mirror of loose station files up to date, requesting only those that are new or failed before."""
+    Mirror(spark, args.output).sync(_server(spark, args), args.years)
+
+
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the current archives into location series, monthly series and heatmaps."""
     if args.plain_names:
@@ -98,6 +121,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     _save_extras(spark, args, layer)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Wait for the years' archives, and publish each year's text results and maps under fixed paths."""
+    inputs = args.downloads, args.years, args.output, spark.read.parquet(args.outlines), args.fields
+    done = yearly.await_and_publish_years(spark, *inputs, args.timeout, args.fail_on_timeout, args.plain_names)
+    print(f"Published: {done.published}. Timed out: {done.timed_out}.")
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the location series and monthly series of loose station files."""
     analysis.export_location_series(spark, args.files, args.output, args.fields)
@@ -123,7 +153,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest each archive that appears in the download folder, exactly once."""
-    _stream(ArchiveIngestion(spark, args.output), watch_archives(spark, args.downloads, args.plain_names), args)
+    _stream(ArchiveIngestion(spark, args.output), _watched(spark, args), args)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +164,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         job = HeatmapRefresh(spark, args.output, args.fields, outlines, buckets)
     else:
         job = ResultRefresh(spark, args.output, buckets=buckets)
-    _stream(job, watch_archives(spark, args.downloads, args.plain_names), args)
+    _stream(job, _watched(spark, args), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +177,24 @@ def pack(spark: SparkSession, args: argparse.Namespace) -> None:
     publishing.pack_station_archives(read_table(spark, args.data, "observations"), args.downloads)
 
 
+def normals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the long records' climate normals, and each year's departure from them."""
+    publishing.publish_anomalies(read_table(spark, args.data, "monthly_records"), args.output, tuple(args.period))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the tables of a stopped job into few folders, without the rows that later batches replaced."""
+    for table, partitions in compact_tables(spark, args.folder).items():
+        print(f"{table}: {len(partitions)} partitions rewritten")
+
+
+def expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the list of what newer output replaced long enough ago, as JSON lines. Nothing is deleted."""
+    found = retention.find_expired(spark, args.folder, timedelta(days=args.days))
+    count, size = write_results(found, args.output, file_format="json").selectExpr("count(*)", "sum(bytes)").first()
+    print(f"{count} paths with {size or 0} bytes may be removed. They are listed in {current_run(spark, args.output)}")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries, and save its rows as Parquet under its name."""
     write_results(all_queries()[args.name](spark, args.data), f"{args.output}/{args.name}")
@@ -154,16 +202,21 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     acquire: (*_SERVER, "--downloads", "--sample", "--all", "--seed", "--resume"),
+    sync: (*_SERVER, "--output"),
     analyze: ("--downloads", "--plain-names", "--output", "--fields", "--land", "--tuples"),
     run: (*_SERVER, "--downloads", "--output", "--fields", "--land", "--tuples"),
+    publish: (*_WAIT, "--output", "--fields", "--outlines"),
     export: ("--files", "--output", "--fields", "--tuples"),
     heatmap: ("--output", "--fields", "--land", "--tuples"),
     load: ("--files", "--output", "--strict"),
     merge: ("--files", "--output", "--delivery", "--buckets"),
-    watch: ("--downloads", "--plain-names", "--output", "--every", "--once"),
-    refresh: ("--downloads", "--plain-names", "--output", "--fields", "--land", "--buckets", "--every", "--once"),
+    watch: (*_WATCH, "--output"),
+    refresh: (*_WATCH, "--output", "--fields", "--land", "--buckets"),
     follow: ("table", "--data", "--output", "--every", "--once"),
     pack: ("--data", "--downloads"),
+    normals: ("--data", "--output", "--period"),
+    compact: ("--folder",),
+    expired: ("--folder", "--days", "--output"),
     query: ("name", "--data", "--output"),
 }
 

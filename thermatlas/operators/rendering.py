@@ -92,3 +92,8 @@ def draw_heatmaps(layer: DataFrame, raster: tuple[np.ndarray, np.ndarray], folde
     )
     canvases = over_all_cores(pixels, *LAYER).groupBy(*LAYER)
     return checkpoint(canvases.applyInPandas(lambda group: _paint(group, *raster, folder, name), _IMAGES))
+
+
+def draw_bare_map(field: str, raster: tuple[np.ndarray, np.ndarray], location: str) -> None:
+    """Draw the land without any point, in place of a field's map that no data supports any more."""
+    save_heatmap(location, f"No {field} data", (0, 0), *raster, *np.zeros((3, 0), np.int64))

@@ -1,6 +1,11 @@
-"""Acquisition: from a server's index pages to zip archives of station files in a download folder."""
+"""Acquisition: from a server's index pages to zip archives of station files in a download folder.
+
+Beside the archives, the folder holds the ``_plan`` of what to fetch. While a run works, and after one that stopped or
+could not reach a file, ``_downloads`` holds the finished downloads that are not yet in an archive.
+"""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,22 +16,26 @@ from pyspark.sql import functions as F
 from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
 from thermatlas.sources.archives import archive_name, archives_in_folder
 from thermatlas.sources.batches import BatchTable
-from thermatlas.sources.files import make_folder, qualified
+from thermatlas.sources.downloads import Downloads, forget, look_up
+from thermatlas.sources.files import OwnFolder, list_names, make_folder, qualified
 from thermatlas.sources.packing import as_next_version, next_version, pack_archives
-from thermatlas.sources.results import write_results
+from thermatlas.sources.results import new_run, read_results, write_results
 from thermatlas.sources.servers import Server, keep_successful
-from thermatlas.sources.staging import stage
+from thermatlas.sources.staging import whole_file
 from thermatlas.sources.unpacking import list_members
-from thermatlas.workspace import checkpoint
+from thermatlas.workspace import checkpoint, run_together, scratch
 
-# Archives are finished in waves of about this many files, which bounds the work that a stop can cost.
+# Archives are finished in waves of about this many files, which bounds the bodies that wait to be packed.
 FILES_PER_WAVE = 500_000
 SHARD_SLOTS = 1_000_000
 # A station-year is a few megabytes, so this makes zips of about a gigabyte.
 FILES_PER_SHARD = 200
 
+DOWNLOADS = "_downloads"
+
 _PLAN_SCHEMA = (
-    "url string, year int, shard bigint, version bigint, choice string, candidates bigint, pos int, href string"
+    "url string, year int, shard bigint, version bigint, run int, choice string, candidates bigint, pos int,"
+    " href string"
 )
 # Beside its links the plan has a row for the listing itself, so that even one without links gets an archive.
 _IS_LISTING = "(pos IS NULL)"
@@ -79,28 +88,42 @@ def acquire(
 
     The links to fetch and each listing's archive name are recorded in the folder before any download.
     A new run gives every listing a new archive that supersedes its earlier one. With ``resume``, listings
-    that are already recorded with the same sample size and seed are not fetched again, and only archives that
-    are still missing are made. A listing with an unreachable file gets no archive yet, so that an incomplete
-    one cannot supersede a good one.
+    that are already recorded with the same sample size and seed are not fetched again, only archives that are
+    still missing are made, and of their files only those are requested that no earlier run got an answer for.
+    A listing with an unreachable file gets no archive yet, so that an incomplete one cannot supersede a good one.
     """
-    make_folder(qualified(spark, folder))
+    make_folder(folder := qualified(spark, folder))
     present = archives_in_folder(spark, folder)
-    plan = BatchTable(spark, f"{folder}/_plan", _PLAN_SCHEMA, partition_by="year")
+    plan = _plan(spark, folder)
 
     choice = "all" if sample_size is None else f"{sample_size} by seed {seed}"
     pages = server.fetch_listings(years, skip=plan.read().where(F.col("choice") == choice) if resume else None)
     version = next_version(present.select("version").union(plan.read().select("version")))
-    chosen = _choose_links(pages, sample_size, seed).selectExpr("*", f"{version}L AS version", f"'{choice}' AS choice")
-    plan.merge(f"run-{plan.batch_count() + 1}", chosen, _assign_shards)
+    run = plan.batch_count() + 1
+    marks = f"{version}L AS version", f"{run} AS run", f"'{choice}' AS choice"
+    plan.merge(f"run-{run}", _choose_links(pages, sample_size, seed).selectExpr("*", *marks), _assign_shards)
 
     planned = plan.read(None if years is None else {str(year) for year in years}).withColumn("archive", archive_name())
     pending = checkpoint(resolve_links(planned.join(present.selectExpr("file_name AS archive"), "archive", "anti")))
-    waves = max(math.ceil(pending.count() / files_per_wave), 1)
-    links = [_download_and_pack(server, pending.where(f"shard % {waves} = {wave}"), folder) for wave in range(waves)]
+    count, oldest_run = pending.selectExpr("count(*)", f"coalesce(min(run), {run})").first()
+    earlier, waves, links = _ledgers_since(folder, oldest_run), max(math.ceil(count / files_per_wave), 1), []
+    for wave in range(waves):
+        bodies = OwnFolder(f"{folder}/{DOWNLOADS}", f"run-{run}")
+        links.append(_download_and_pack(server, pending.where(f"shard % {waves} = {wave}"), folder, bodies, earlier))
     listings = planned.where(_IS_LISTING).select("url", "year", "archive")
     return Acquisition(folder, listings, reduce(DataFrame.union, links))
 
 
+def has_unfinished_archives(spark: SparkSession, folder: str) -> bool:
+    """Whether a download folder lacks an archive of its plan, so that a resumed run has work to do."""
+    planned = _plan(spark, folder).read().where(_IS_LISTING).select(archive_name().alias("file_name"))
+    return not planned.join(archives_in_folder(spark, folder), "file_name", "anti").isEmpty()
+
+
+def _plan(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/_plan", _PLAN_SCHEMA, partition_by="year")
+
+
 def _choose_links(pages: DataFrame, sample_size: int | None, seed: int) -> DataFrame:
     """The links to download, and one row for each page itself."""
     links = station_links(pages).selectExpr("*", "count(*) OVER (PARTITION BY url) AS candidates")
@@ -127,26 +150,48 @@ def _assign_shards(stored: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def _download_and_pack(server: Server, planned: DataFrame, folder: str) -> DataFrame:
+def _ledgers_since(folder: str, run: int) -> list[Downloads]:
+    """What stopped runs downloaded for the present plan. Downloads from before it was made may be out of date."""
+    names = list_names(f"{folder}/{DOWNLOADS}")
+    runs = ((name, re.fullmatch("run-([0-9]+)-[0-9a-f]+", name)) for name in names)
+    return [Downloads(f"{folder}/{DOWNLOADS}/{name}") for name, made_by in runs if made_by and int(made_by[1]) >= run]
+
+
+def _download(server: Server, links: DataFrame, into: Downloads, earlier: Sequence[Downloads]) -> DataFrame:
+    """The answer for each distinct ``file_url``, from an earlier run's ledger if it has one."""
+    if not earlier:
+        return server.fetch_files(links, into)
+    receipts = look_up(links.select("file_url").distinct(), earlier)
+    requested = server.fetch_files(receipts.where("status IS NULL"), into)
+    return requested.drop("links").unionByName(receipts.where("status IS NOT NULL"))
+
+
+def _download_and_pack(
+    server: Server, planned: DataFrame, folder: str, bodies: OwnFolder, earlier: Sequence[Downloads]
+) -> DataFrame:
     """Download the planned links into their archives, and return them with their outcomes.
 
     Of an archive's successful links with one file name, the last on the page wins. Each member's comment
-    is the address it came from.
+    is the address it came from. A body is removed once it is packed; until then it stays for a resumed run.
     """
     links = planned.where(f"NOT {_IS_LISTING}")
-    answers = stage(server.fetch_files(links))
+    answers = _download(server, links, Downloads(bodies.path), earlier)
     outcomes = links.join(answers.select("file_url", "status", "error"), "file_url")
 
     addresses = links.groupBy("archive", "file_name", "file_url").agg(F.expr("max(pos) AS pos"))
-    bodies = keep_successful(answers).hint("merge").join(addresses, "file_url")
-    files = bodies.selectExpr("archive", "file_name AS member", "pos", "file_url AS comment", "staged")
+    stored = keep_successful(answers).hint("merge").join(addresses, "file_url").select("*", whole_file())
+    files = stored.selectExpr("archive", "file_name AS member", "pos", "file_url AS comment", "staged")
     even_if_empty = planned.where(_IS_LISTING).select("archive")
     held_back = outcomes.where("error IS NOT NULL").selectExpr("archive", "true AS is_held").distinct()
-    if answers.where("error IS NOT NULL").isEmpty():
+    if all_reached := answers.where("error IS NOT NULL").isEmpty():
         # The limit lets the optimizer drop the joins below.
         held_back = held_back.limit(0)
     complete = files.unionByName(even_if_empty, allowMissingColumns=True).join(held_back, "archive", "anti")
     pack_archives(complete, folder, ["pos"])
+    if all_reached:
+        bodies.discard()
+    else:
+        forget(answers.join(links.join(held_back, "archive", "semi"), "file_url", "anti"), bodies)
 
     is_last = "pos <=> max(if(status = 200, pos, NULL)) OVER (PARTITION BY url, file_name)"
     marked = outcomes.join(held_back, "archive", "left")
@@ -156,20 +201,19 @@ def _download_and_pack(server: Server, planned: DataFrame, folder: str) -> DataF
 def fetch_files(server: Server, links: DataFrame, folder: str) -> DataFrame:
     """Request each distinct ``file_url`` of resolved links once, and return the outcomes.
 
-    Saves all outcomes to ``downloads``, where the partition ``outcome=ok`` has the bodies, and the
-    addresses to request again to ``failed``.
+    Saves all outcomes to ``downloads``, where a successful one names the ``file`` in the same run that holds its
+    body, and the addresses to request again to ``failed``.
     """
-    outcomes = server.fetch_files(links).selectExpr(
-        "file_url",
-        "links",
-        "retried",
-        "status",
-        "CASE WHEN status = 200 THEN 'ok' WHEN status IS NULL THEN 'unanswered' ELSE 'refused' END AS outcome",
-        "if(status = 200, coalesce(content, X''), NULL) AS content",
-    ).selectExpr("*", "bigint(length(content)) AS size", "md5(content) AS md5")
-    saved = write_results(outcomes, f"{folder}/downloads", ["outcome"])
-    write_results(saved.where("outcome != 'ok'").select("file_url", "status", "outcome"), f"{folder}/failed")
-    return saved.drop("content")
+    spark = links.sparkSession
+    outcome = "CASE WHEN status = 200 THEN 'ok' WHEN status IS NULL THEN 'unanswered' ELSE 'refused' END AS outcome"
+    with new_run(spark, f"{folder}/downloads") as run:
+        answers = server.fetch_files(links, Downloads(f"{run}/_files"))
+        outcomes = answers.selectExpr("file_url", "links", "retried", "status", outcome, "size", "md5", "file")
+        failed = outcomes.where("outcome != 'ok'").select("file_url", "status", "outcome")
+        run_together(
+            spark, lambda: outcomes.write.mode("append").parquet(run), lambda: write_results(failed, f"{folder}/failed")
+        )
+    return read_results(spark, f"{folder}/downloads", outcomes.schema)
 
 
 def pack_by_year(server: Server, links: DataFrame, folder: str, shards: int | None = None) -> DataFrame:
@@ -181,10 +225,11 @@ def pack_by_year(server: Server, links: DataFrame, folder: str, shards: int | No
     """
     addresses = checkpoint(links.groupBy("year", "url", "file_name", "file_url").agg(F.expr("max(pos) AS pos")))
     shards = shards or addresses.count() // FILES_PER_SHARD + 1
-    answers = stage(server.fetch_files(addresses)).hint("merge").join(addresses, "file_url")
-    years = [year for year, errors in answers.groupBy("year").agg(F.count("error")).collect() if not errors]
-    files = keep_successful(answers.where(F.col("year").isin(years))).selectExpr(
-        "*", f"pmod(xxhash64(file_name), {shards}) AS shard", "file_name AS member", "file_url AS comment"
-    )
-    named, _ = as_next_version(files, folder, years)
-    return pack_archives(named, folder, ["url", "pos"])
+    with scratch(links.sparkSession, "downloads") as bodies:
+        answers = server.fetch_files(addresses, Downloads(bodies)).hint("merge").join(addresses, "file_url")
+        years = [year for year, errors in answers.groupBy("year").agg(F.count("error")).collect() if not errors]
+        files = keep_successful(answers.where(F.col("year").isin(years))).selectExpr(
+            "*", f"pmod(xxhash64(file_name), {shards}) AS shard", "file_name AS member", "file_url AS comment"
+        )
+        named, _ = as_next_version(files.select("*", whole_file()), folder, years)
+        return pack_archives(named, folder, ["url", "pos"])

@@ -7,12 +7,14 @@ A result folder holds these tables, and each run replaces those that it writes:
 - ``sources``: how many archives and reports each year and location has
 - ``monthly_series``: the monthly means, per year and location
 - ``heatmap``: the mean of monthly means as coloured map points, per year and field
+
+Its table ``verdicts`` grows from run to run instead. It spares a rerun the check of archives that have not changed.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,32 +33,37 @@ from thermatlas.sources.results import new_run, read_results, write_results
 from thermatlas.sources.servers import Server
 from thermatlas.sources.station_files import FILE_PLACE, IS_BAD, IS_REPORT, as_lines, bad_lines, classify_lines
 from thermatlas.sources.tuple_text import describe_reading_tuples, write_reading_tuples
-from thermatlas.sources.unpacking import archive_lines, check_archives, current, readable, unpack_archives, unreadable
+from thermatlas.sources.unpacking import archive_lines, current, readable, unpack_archives, unreadable
+from thermatlas.sources.verdicts import Verdicts
 from thermatlas.workspace import cached, checkpoint, run_together
 
 DEFAULT_PATTERNS = (TEMPERATURE,)
-
-_MEMBER_PLACE = ("archive_id", "file_name", "member", "line_no")
+MEMBER_PLACE = ("archive_id", "file_name", "member", "line_no")
 
 _log = logging.getLogger(__name__)
 
 
 @contextmanager
-def _parsed_once(lines: DataFrame, place: Sequence[str], measures: Sequence[str], folder: str) -> Iterator[DataFrame]:
-    """Parse lines a single time: save the bad ones, and lend the reports to the block.
+def parsed_once(
+    lines: DataFrame, place: Sequence[str], measures: Sequence[str], set_aside: Callable[[DataFrame], object]
+) -> Iterator[DataFrame]:
+    """Parse lines a single time: set the bad ones aside, and lend the reports to the block.
 
     A report's ``year`` is that of its date, unless the lines bring their own.
     """
     given_year = ["year"] if "year" in lines.columns else []
-    narrow = classify_lines(lines, measures).selectExpr(
-        *place, *given_year, "kind", "DATE", "LATITUDE", "LONGITUDE", *measures, f"if({IS_BAD}, line, NULL) AS line"
-    )
+    kept = dict.fromkeys([*place, *given_year, "kind", "DATE", "LATITUDE", "LONGITUDE", *measures])
+    narrow = classify_lines(lines, measures).selectExpr(*kept, f"if({IS_BAD}, line, NULL) AS line")
     with cached(narrow):
-        write_results(bad_lines(narrow, place), f"{folder}/bad_lines")
+        set_aside(bad_lines(narrow, place))
         added = {name: part for name, part in calendar_parts("DATE").items() if name not in given_year}
         yield with_location(narrow.where(IS_REPORT)).withColumns(added | {"origin": F.xxhash64(*place)})
 
 
+def _quarantine(folder: str) -> Callable[[DataFrame], DataFrame]:
+    return partial(write_results, path=f"{folder}/bad_lines")
+
+
 def _save_location_series(reports: DataFrame, measures: Sequence[str], folder: str) -> DataFrame:
     readings = location_readings(reports, measures, [*YEAR_LOCATION, "origin"])
     return write_results(location_series(readings, measures), f"{folder}/location_series")
@@ -73,7 +80,7 @@ def export_location_series(
 ) -> DataFrame:
     """Save the location series of a table of lines or a folder of ``*.csv`` files; return the records."""
     measures = match_measures(patterns)
-    with _parsed_once(as_lines(spark, source), FILE_PLACE, measures, folder) as reports:
+    with parsed_once(as_lines(spark, source), FILE_PLACE, measures, _quarantine(folder)) as reports:
         return _save_location_series(reports, measures, folder)
 
 
@@ -82,7 +89,7 @@ def export_location_tuple_text(
 ) -> DataFrame:
     """Save the same readings as text in ``location_tuples``, and describe each line as it is read back."""
     measures = match_measures(patterns)
-    with _parsed_once(as_lines(spark, source), FILE_PLACE, measures, folder) as reports:
+    with parsed_once(as_lines(spark, source), FILE_PLACE, measures, _quarantine(folder)) as reports:
         write_reading_tuples(reports, measures, f"{folder}/location_tuples")
     return describe_reading_tuples(spark, measures, f"{folder}/location_tuples")
 
@@ -92,7 +99,7 @@ def export_monthly_series(
 ) -> DataFrame:
     """Save the monthly series of a table of lines or a folder of ``*.csv`` files; return the records."""
     measures = match_measures(patterns)
-    with _parsed_once(as_lines(spark, source), FILE_PLACE, measures, folder) as reports:
+    with parsed_once(as_lines(spark, source), FILE_PLACE, measures, _quarantine(folder)) as reports:
         return save_monthly_series(reports, measures, folder)
 
 
@@ -126,7 +133,7 @@ def extract_members(spark: SparkSession, source: DataFrame | str, folder: str) -
     It has a row for each member, which names the ``file`` in the same run that holds the member's bytes.
     """
     archives = finished(as_archives(spark, source))
-    checked = check_archives(archives)
+    checked = Verdicts(spark, f"{folder}/verdicts").check(archives)
     with new_run(spark, f"{folder}/members") as run:
         members, _ = run_together(
             spark,
@@ -148,10 +155,10 @@ def analyze(
     measures = match_measures(patterns)
     files = as_archives(spark, source)
     archives = finished(files)
-    checked = check_archives(archives)
+    checked = Verdicts(spark, f"{folder}/verdicts").check(archives)
     lines = archive_lines(archives, current(checked), ["archive_id", "file_name", "year"])
     counts = F.expr("count(DISTINCT archive_id) AS archives"), F.expr("count(*) AS reports")
-    with _parsed_once(lines, _MEMBER_PLACE, measures, folder) as reports:
+    with parsed_once(lines, MEMBER_PLACE, measures, _quarantine(folder)) as reports:
         return run_together(
             spark,
             lambda: save_heatmap(save_monthly_series(reports, measures, folder), measures, folder),

@@ -1,4 +1,4 @@
-"""Publishing: stored reports as zipped station files, and heatmaps as images."""
+"""Publishing: stored reports as zipped station files, heatmaps as images, and climate anomalies as map points."""
 
 import math
 from collections.abc import Sequence
@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from thermatlas.functions.csv_text import HEADER_LINE, quoted_line
 from thermatlas.operators.heatmap import with_coordinates
+from thermatlas.operators.long_records import (
+    BASE_PERIOD,
+    as_map_points,
+    climate_normals,
+    recorded_means,
+    yearly_anomalies,
+)
 from thermatlas.operators.means import field_values, monthly_means
 from thermatlas.operators.rendering import render_heatmaps
 from thermatlas.operators.reports import of_known_stations, to_reports
 from thermatlas.schema import MEASURES
 from thermatlas.sources.archives import SLOT, archives_in_folder
 from thermatlas.sources.packing import as_next_version, pack_lines
+from thermatlas.sources.results import write_results
 from thermatlas.sources.unpacking import list_members
+from thermatlas.workspace import checkpoint
 
 # About half a gigabyte of text.
 REPORTS_PER_SHARD = 1_000_000
@@ -57,3 +66,10 @@ def publish_heatmap_images(
     """Write ``YEAR_FIELD_heatmap.png`` for every year and measure that has values; give a row per image."""
     points = with_coordinates(field_values(monthly_means(reports, measures), measures))
     return render_heatmaps(points, outlines, folder)
+
+
+def publish_anomalies(records: DataFrame, folder: str, period: tuple[int, int] = BASE_PERIOD) -> DataFrame:
+    """Save the stations' ``normals`` over a base period and their yearly ``anomalies``; return those map points."""
+    means = checkpoint(recorded_means(records))
+    normals = write_results(climate_normals(means, period), f"{folder}/normals")
+    return write_results(as_map_points(yearly_anomalies(means, normals), records, "year"), f"{folder}/anomalies")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermatlas.operators import links
 from thermatlas.plans import acquisition
+from thermatlas.plans.mirror import Mirror
 from thermatlas.queries.inputs import recorded_server
 from thermatlas.sources import servers
 from thermatlas.sources.tables import read_table
@@ -56,13 +57,20 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download every listed station file once, and report each outcome."""
-    server = recorded_server(spark, data_dir)
-    return acquisition.fetch_files(server, resolve_links(spark, data_dir), new_folder(spark, "downloads"))
+    server, folder = recorded_server(spark, data_dir), new_folder(spark, "downloads")
+    return acquisition.fetch_files(server, resolve_links(spark, data_dir), folder).drop("file")
+
+
+def sync_file_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every fetch of the index pages into an empty mirror, and tell what became of each linked file."""
+    mirror = Mirror(spark, new_folder(spark, "mirror"))
+    mirror.sync(recorded_server(spark, data_dir))
+    return mirror.inventory().drop("file")
 
 
 def keep_successful(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and checksum of the listed station files that the server delivers with status 200."""
-    answers = recorded_server(spark, data_dir).fetch_files(resolve_links(spark, data_dir))
+    answers = recorded_server(spark, data_dir).responses(resolve_links(spark, data_dir))
     body = "coalesce(content, X'')"
     delivered = servers.keep_successful(answers)
     return delivered.selectExpr("file_url", f"bigint(length({body})) AS size", f"md5({body}) AS md5")

@@ -1,14 +1,20 @@
 """Queries that read or write zip archives of station files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermatlas.operators import archive_audit
 from thermatlas.operators.links import has_suffix
-from thermatlas.plans import analysis, publishing
+from thermatlas.plans import analysis, publishing, yearly
+from thermatlas.plans.retention import MemberStore
 from thermatlas.queries.inputs import read_archives, recorded_server
 from thermatlas.sources.tables import read_table
 from thermatlas.sources.unpacking import archive_lines, check_archives, current
-from thermatlas.workspace import new_folder
+from thermatlas.workspace import new_folder, shared_root
+
+EXPECTED_YEARS = (2022, 2023, 2024)
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +60,18 @@ def listings_to_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition and analysis as one job: from index pages to each year's temperature heatmap."""
     folders = new_folder(spark, "downloads"), new_folder(spark, "results")
     return analysis.listings_to_heatmap(spark, recorded_server(spark, data_dir), *folders).drop("months")
+
+
+def await_and_publish_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the text results and map of each expected year that has an archive in time, and read them back."""
+    look, outlines = partial(read_archives, spark, data_dir), read_table(spark, data_dir, "land_outlines")
+    return yearly.await_and_publish_years(spark, look, EXPECTED_YEARS, new_folder(spark, "years"), outlines).summary()
+
+
+def expire_superseded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each intact archive, delete those superseded a week before the last arrival, and account for all."""
+    deliveries = read_table(spark, data_dir, "zip_archives")
+    store = MemberStore(deliveries, shared_root(spark))
+    if last_arrival := deliveries.agg(F.max("arrived_at")).first()[0]:
+        store.expire(now=last_arrival)
+    return store.account()

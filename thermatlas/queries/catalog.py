@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermatlas.queries import (
     acquisition,
     archives,
+    climate,
     estimates,
     maps,
     neighbours,
@@ -19,7 +20,20 @@ from thermatlas.queries import (
     weather,
 )
 
-_TOPICS = (acquisition, archives, readings, series, maps, neighbours, quality, weather, estimates, warehouse, streams)
+_TOPICS = (
+    acquisition,
+    archives,
+    readings,
+    series,
+    maps,
+    neighbours,
+    quality,
+    weather,
+    climate,
+    estimates,
+    warehouse,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

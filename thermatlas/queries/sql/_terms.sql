@@ -81,4 +81,11 @@ WITH valid_dates AS (
 ), current_listings AS (
     SELECT * FROM listing_responses WHERE status = 200
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, listing_id DESC) = 1
+), recorded_means AS (
+    SELECT station, year(month_start)::INT AS year, month(month_start) AS month_of_year,
+           arg_max(mean_temperature, record_id) AS mean
+    FROM monthly_records WHERE station IS NOT NULL AND isfinite(mean_temperature) GROUP BY ALL
+), positions AS (
+    SELECT station, latitude, longitude FROM monthly_records WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+    QUALIFY row_number() OVER (PARTITION BY station ORDER BY record_id DESC) = 1
 )

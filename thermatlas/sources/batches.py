@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermatlas.skew import broadcast_if_small, join_null_safe
-from thermatlas.sources.files import exists, list_names, publish, qualified, read_json
+from thermatlas.sources.files import exists, glob_literal, list_names, publish, qualified, read_json
 from thermatlas.workspace import cached
 
 MARKERS = "_markers"
@@ -154,7 +154,7 @@ class BatchTable:
         return held if partitions is None else {name: held[name] for name in partitions if name in held}
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
-        if paths := [f"{self.path}/{folder}" for folder in sorted(folders)]:
+        if paths := [glob_literal(f"{self.path}/{folder}") for folder in sorted(folders)]:
             return self.spark.read.load(paths, "parquet", self._stored_schema)
         # The limit lets the optimizer drop joins and unions with the empty table.
         return self.spark.createDataFrame([], self._stored_schema).limit(0)

@@ -10,13 +10,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _log = logging.getLogger(__name__)
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 class StorageError(Exception):
@@ -64,12 +64,26 @@ def qualified(spark: SparkSession, location: str) -> str:
     return default.rstrip("/") + location
 
 
+def glob_literal(location: str) -> str:
+    """The pattern that Spark's readers take for just this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a location that is spelled the way Spark spells it."""
     path = re.sub(r"^file:(//)?", "", location)
     if "://" not in path:
         return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@="))
+    root, rest = re.fullmatch(r"(.*?://[^/]*)(.*)", path, re.DOTALL).groups()
+    system, base = _storage_at(re.sub(r"^s3[an]:", "s3:", root))
+    return system, base.rstrip("/") + rest.rstrip("/")
+
+
+def _storage_at(root: str) -> tuple[fs.FileSystem, str]:
+    """Connecting costs requests of its own, so a bucket's or cluster's connection is kept."""
+    if root not in _connections:
+        _connections[root] = fs.FileSystem.from_uri(f"{root}/")
+    return _connections[root]
 
 
 def list_names(folder: str) -> list[str]:
@@ -119,28 +133,49 @@ def read_json(location: str) -> dict:
         return json.load(stream)
 
 
+def create_file(location: str) -> BinaryIO:
+    """Open a new file for writing, and make its folder if need be."""
+    system, path = _locate(location)
+    system.create_dir(posixpath.dirname(path))
+    # A mounted file can seek, which lets the zip writer put each checksum before its member.
+    return open(path, "wb") if isinstance(system, fs.LocalFileSystem) else system.open_output_stream(path)
+
+
+def move(draft: str, location: str) -> None:
+    """Give a finished draft its real name on the same storage."""
+    system, path = _locate(draft)
+    system.move(path, _locate(location)[1])
+
+
 @contextmanager
 def publish(location: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name, and give it its real name only once it is complete.
 
     Every attempt has a draft of its own, so a retried or speculative task cannot spoil another's file.
     """
-    system, path = _locate(location)
-    folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-    system.create_dir(folder)
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder or '.'}/.{name}.{uuid.uuid4().hex}.tmp"
     try:
-        # A mounted file can seek, which lets the zip writer put each checksum before its member.
-        mounted = isinstance(system, fs.LocalFileSystem)
-        with open(draft, "wb") if mounted else system.open_output_stream(draft) as stream:
+        with create_file(draft) as stream:
             yield stream
-        system.move(draft, path)
+        move(draft, location)
     except BaseException:
         with suppress(OSError):
-            system.delete_file(draft)
+            _remove(draft)
         raise
 
 
+def claim(folder: str) -> bool:
+    """Whether this caller is the only one to claim a folder, now and for ever.
+
+    Not all storage can create a file exclusively. So each claimant leaves a token and then lists the tokens. Of two
+    claimants at least one sees the other's. If both do, both lose.
+    """
+    token = uuid.uuid4().hex
+    create_file(f"{folder}/{token}").close()
+    return list_names(folder) == [token]
+
+
 class OwnFolder:
     """A folder that this run makes below ``parent``, under a name that nothing else can have.
 

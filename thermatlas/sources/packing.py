@@ -1,19 +1,16 @@
-"""Writing zip archives from the executors. An archive appears under its name only when it is complete."""
+"""Writing zip archives from the executors. The archives appear under their names only when all are complete."""
 
-import zipfile
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import chain, groupby
-from operator import itemgetter
+from collections.abc import Collection, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.skew import over_all_cores
+from thermatlas.skew import first_rows, over_all_cores
 from thermatlas.sources.archives import SLOT, archive_name, archives_in_folder, finished
-from thermatlas.sources.files import make_folder, publish, qualified
-from thermatlas.sources.staging import copy_staged, stage, stage_in_order
-from thermatlas.workspace import checkpoint
+from thermatlas.sources.files import make_folder, qualified
+from thermatlas.sources.staging import stage, stage_in_order
+from thermatlas.sources.zip_sink import ZipArchives
+from thermatlas.workspace import scratch
 
 
 def next_version(archives: DataFrame) -> int:
@@ -41,39 +38,28 @@ def pack_archives(files: DataFrame, folder: str, order: Sequence[str] = ()) -> D
 
     Of several rows for one member, the last in ``order`` wins. An optional ``comment`` column is stored with
     the member. A row with a null member only makes sure that its archive exists. The content may already be
-    ``staged``; either way it is never shuffled.
+    ``staged``; either way it is never shuffled, and no copy that is made here outlives the call.
     """
-    parts = stage(files) if "content" in files.columns else files
-    return _write_zips(parts, folder, [F.desc(name) for name in order], header=None)
-
-
-def pack_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str = "") -> DataFrame:
+    last_first = [F.desc(name) for name in order] or ["member"]
+    with scratch(files.sparkSession, "staged") as staging:
+        parts = stage(files, staging) if "content" in files.columns else files
+        _write_zips(parts, folder, last_first, first_only=True)
+    return (
+        first_rows(parts, ["archive", "member"], last_first)
+        .groupBy("archive")
+        .agg(F.expr("count(member) AS members"), F.expr("coalesce(sum(staged.stop - staged.start), 0) AS member_bytes"))
+    )
+
+
+def pack_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str = "") -> None:
     """Like :func:`pack_archives`, but a member is the header followed by all of its rows in ``order``."""
-    return _write_zips(stage_in_order(lines, ["archive", "member"], order), folder, ["run"], header.encode())
-
+    with scratch(lines.sparkSession, "staged") as staging:
+        _write_zips(stage_in_order(lines, ["archive", "member"], order, staging), folder, ["run"], header=header)
 
-def _write_zips(parts: DataFrame, folder: str, order: Sequence[Column | str], header: bytes | None) -> DataFrame:
-    """With a ``header``, a member is that header and all of its parts. Without one it is its first part alone."""
-    folder = qualified(parts.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive")):
-            with publish(f"{folder}/{name}") as stream, zipfile.ZipFile(stream, "w") as archive:
-                for member, runs in groupby(rows, itemgetter("member")):
-                    if member is not None:
-                        _write_member(archive, header or b"", next(runs), () if header is None else runs)
-            sizes = [entry.file_size for entry in archive.infolist()]
-            yield pa.record_batch({"archive": [name], "members": [len(sizes)], "member_bytes": [sum(sizes)]})
-
-    comment = "coalesce(comment, '')" if "comment" in parts.columns else "''"
+def _write_zips(parts: DataFrame, folder: str, order: Sequence[Column | str], **options: object) -> None:
+    spark, comment = parts.sparkSession, "comment" if "comment" in parts.columns else "'' AS comment"
     ordered = over_all_cores(parts, "archive").sortWithinPartitions("archive", "member", *order)
-    ordered = ordered.selectExpr("archive", "member", f"{comment} AS comment", "staged")
-    return checkpoint(ordered.mapInArrow(write, "archive string, members bigint, member_bytes bigint"))
-
-
-def _write_member(archive: zipfile.ZipFile, header: bytes, first: dict, further: Iterable[dict]) -> None:
-    entry = zipfile.ZipInfo(first["member"])
-    entry.comment = first["comment"].encode()
-    with archive.open(entry, "w", force_zip64=True) as data:
-        data.write(header)
-        copy_staged((run["staged"] for run in chain([first], further)), data)
+    spark.dataSource.register(ZipArchives)
+    rows = ordered.selectExpr("archive", "member", comment, "staged")
+    rows.write.save(qualified(spark, folder), ZipArchives.name(), "append", **options)

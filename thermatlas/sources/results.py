@@ -4,17 +4,23 @@ A result is a folder of numbered runs, and its content is the newest complete ru
 earlier output in one step, a failed run leaves it in force, and no write can delete anyone's files.
 """
 
+import random
 import re
 import shutil
+import time
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from thermatlas.sources.files import exists, list_names, open_file, publish, qualified
+from thermatlas.sources.files import claim, create_file, exists, glob_literal, list_names, open_file, publish, qualified
 
-_COMPLETE = "_COMPLETE"
+COMPLETE = "_COMPLETE"
+
+_CLAIMS = "_claims"
+_CLAIM_PAUSE_SECONDS = 0.2
 
 
 def _runs(path: str) -> list[str]:
@@ -22,18 +28,27 @@ def _runs(path: str) -> list[str]:
 
 
 def _last_complete(spark: SparkSession, path: str) -> str | None:
-    return next((run for run in reversed(_runs(qualified(spark, path))) if exists(f"{run}/{_COMPLETE}")), None)
+    return next((run for run in reversed(_runs(qualified(spark, path))) if exists(f"{run}/{COMPLETE}")), None)
+
+
+def _claim_run(path: str) -> str:
+    taken = [name[-8:] for name in (*_runs(path), *list_names(f"{path}/{_CLAIMS}"))]
+    for number in count(max(map(int, taken), default=0) + 1):
+        if claim(f"{path}/{_CLAIMS}/{number:08d}"):
+            return f"{path}/run-{number:08d}"
+        # Writers that lost to each other must not meet again at the next number.
+        time.sleep(random.uniform(0, _CLAIM_PAUSE_SECONDS))
 
 
 @contextmanager
 def new_run(spark: SparkSession, path: str) -> Iterator[str]:
-    """An unused folder to write to. It replaces the result's earlier content if the block succeeds."""
-    path = qualified(spark, path)
-    number = max((int(run[-8:]) for run in _runs(path)), default=0) + 1
-    folder = f"{path}/run-{number:08d}"
+    """A folder that no other writer gets. It replaces the result's earlier content if the block succeeds.
+
+    Of writers that work at the same time, the one that began last stays current.
+    """
+    folder = _claim_run(qualified(spark, path))
     yield folder
-    with publish(f"{folder}/{_COMPLETE}"):
-        pass
+    create_file(f"{folder}/{COMPLETE}").close()
 
 
 def current_run(spark: SparkSession, path: str) -> str:
@@ -46,7 +61,7 @@ def current_run(spark: SparkSession, path: str) -> str:
 def carry_over(spark: SparkSession, path: str, run: str, without: Collection[str]) -> None:
     """Copy a small result's current sub-folders, if it has any, into a new run, except the named ones."""
     if earlier := _last_complete(spark, path):
-        for name in set(list_names(earlier)) - {_COMPLETE, *without}:
+        for name in set(list_names(earlier)) - {COMPLETE, *without}:
             for file in list_names(f"{earlier}/{name}"):
                 with open_file(f"{earlier}/{name}/{file}") as source, publish(f"{run}/{name}/{file}") as copy:
                     shutil.copyfileobj(source, copy)
@@ -58,7 +73,7 @@ def write_results(
     """Save ``rows`` as a table that replaces the earlier one, and return the table as read back."""
     with new_run(rows.sparkSession, path) as folder:
         rows.write.format(file_format).partitionBy(*partition_by).save(folder)
-    saved = read_results(rows.sparkSession, path, rows.schema, file_format)
+    saved = rows.sparkSession.read.load(glob_literal(folder), file_format, rows.schema, mode="FAILFAST")
     return saved.selectExpr(*rows.columns) if partition_by else saved
 
 
@@ -66,4 +81,4 @@ def read_results(
     spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a saved table. A declared schema keeps types and nulls intact in any format, even without rows."""
-    return spark.read.load(current_run(spark, path), file_format, schema, mode="FAILFAST")
+    return spark.read.load(glob_literal(current_run(spark, path)), file_format, schema, mode="FAILFAST")

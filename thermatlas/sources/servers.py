@@ -1,10 +1,14 @@
 """File servers that publish one index page per year: a live one, and a recording that stands in for it."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException
-from typing import Protocol
+from http.client import HTTPException, IncompleteRead
+from typing import BinaryIO, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -14,19 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from thermatlas.skew import broadcast_if_small, first_rows
-from thermatlas.workspace import checkpoint
+from thermatlas.skew import broadcast_if_small, core_count, first_rows, leaves_cores_idle, over_all_cores
+from thermatlas.sources.downloads import CHUNK_BYTES, Downloads, with_answers
+from thermatlas.sources.files import list_names
+from thermatlas.workspace import checkpoint, scratch
 
 # The yearly index pages of NOAA's Local Climatological Data.
 DEFAULT_LISTING = "https://www.ncei.noaa.gov/data/local-climatological-data/access/{year}/"
 TIMEOUT_SECONDS = 30
 
-Transport = Callable[[str, float], tuple[int, bytes]]
+# Sends one request with a timeout. Gives the status, and the body whole or as chunks that are read on demand.
+Transport = Callable[[str, float], tuple[int, bytes | Iterable[bytes]]]
 
-_ANSWER = pa.schema(
-    {"file_url": pa.string(), "links": pa.int64()}
-    | {"retried": pa.bool_(), "status": pa.int32(), "content": pa.binary(), "error": pa.string()}
-)
+_PAGE = pa.schema({"url": pa.string(), "year": pa.int32(), "error": pa.string(), "content": pa.binary()})
 
 
 class Server(Protocol):
@@ -35,13 +39,24 @@ class Server(Protocol):
     def fetch_listings(self, years: Sequence[int] | None, skip: DataFrame | None = None) -> DataFrame:
         """``url, year, html`` of the years' pages that answer 200, except the urls in ``skip``."""
 
-    def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """Each distinct ``file_url``, how many ``links`` request it, and ``retried, status, content, error``.
+    def listing_history(self, years: Sequence[int] | None) -> DataFrame:
+        """Every successful fetch of those pages that the server can show, with ``listing_id`` and ``fetched_at``."""
 
+    def fetch_files(self, requests: DataFrame, into: Downloads) -> DataFrame:
+        """Download each distinct ``file_url``. Tells how many ``links`` request it, and its answer.
+
+        The answer is ``retried, status, error``, and for status 200 the stored ``file`` with its ``size`` and ``md5``.
         A request without an answer is sent once more; if that fails too, its status is null. Unless it timed
         out, ``error`` then tells why the server could not be reached.
         """
 
+    def fetch_until_stored(self, wanted: DataFrame, into: Downloads) -> DataFrame:
+        """Give each ``file_url`` up to ``chances`` downloads, after the ``sent`` requests of earlier calls.
+
+        Tells how many ``requests`` it has had in all, the last ``status``, and if that is 200 the ``file`` and the
+        ``chance``, from 1, that stored it.
+        """
+
 
 def keep_successful(responses: DataFrame) -> DataFrame:
     """The responses with status exactly 200."""
@@ -56,9 +71,16 @@ def _without(pages: DataFrame, skip: DataFrame | None) -> DataFrame:
     return pages if skip is None else pages.join(skip.select("url").distinct(), "url", "anti")
 
 
+def _of_years(pages: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    return pages if years is None else pages.where(F.col("year").isin(list(years)))
+
+
 @dataclass(frozen=True)
 class RecordedServer:
-    """Answers from tables of recorded responses, for replays and for work without a network."""
+    """Answers from tables of recorded responses, for replays and for work without a network.
+
+    Attempts are chosen without their bodies, and only the chosen bodies are then picked from the table.
+    """
 
     listing_responses: DataFrame
     file_responses: DataFrame
@@ -66,63 +88,143 @@ class RecordedServer:
     def fetch_listings(self, years: Sequence[int] | None = None, skip: DataFrame | None = None) -> DataFrame:
         """Each url's latest successful fetch; of all recorded years unless ``years`` are given."""
         latest_first = [F.desc("fetched_at"), F.desc("listing_id")]
-        pages = first_rows(keep_successful(self.listing_responses), ["url"], latest_first)
-        if years is not None:
-            pages = pages.where(F.col("year").isin(list(years)))
+        pages = _of_years(first_rows(keep_successful(self.listing_responses), ["url"], latest_first), years)
         return _without(pages.select("url", "year", "html"), skip)
 
-    def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """Each url's first recorded attempt, or its second after a timeout.
+    def listing_history(self, years: Sequence[int] | None = None) -> DataFrame:
+        return _of_years(keep_successful(self.listing_responses), years).drop("status")
+
+    def responses(self, requests: DataFrame) -> DataFrame:
+        """``file_url, status, content`` of the answers that :meth:`fetch_files` would get. Nothing is stored."""
+        chosen = self._first_answers(requests).where("status IS NOT NULL")
+        return self._picked(chosen.select("response_id")).drop("response_id")
 
-        The attempts are chosen without their bodies, and only the chosen bodies are then picked from the table.
+    def fetch_files(self, requests: DataFrame, into: Downloads) -> DataFrame:
+        """Each url's first recorded attempt, or its second after a timeout."""
+        chosen = self._first_answers(requests)
+        stored = self._stored(chosen.where("status IS NOT NULL").select("response_id", "links", "retried"), into)
+        return stored.unionByName(chosen.where("status IS NULL"), allowMissingColumns=True).drop("response_id")
+
+    def fetch_until_stored(self, wanted: DataFrame, into: Downloads) -> DataFrame:
+        """A url's nth request gets its nth recorded attempt, or times out if there is none.
+
+        All chances are replayed at once. A chance ends with an answer or with its second timeout, so a request
+        opens one if an even number of timeouts lie between it and the last answer.
         """
-        urls = _distinct_urls(requests)
-        attempts = urls.join(self.file_responses.select("file_url", "response_id", "status"), "file_url", "left")
+        wanted = checkpoint(wanted)
+        most = wanted.selectExpr("coalesce(max(sent + 2 * chances), 1)").first()[0]
+        along = "OVER (PARTITION BY file_url ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        last_answer = f"coalesce(max(if(status IS NULL, NULL, attempt)) {along}, sent)"
+        last_attempts = (
+            first_rows(self._attempts(wanted, "inner"), ["file_url"], ["response_id"], most, rank="attempt")
+            .where("attempt > sent")
+            .selectExpr("*", f"(attempt - {last_answer}) % 2 AS opens", f"count_if(status = 200) {along} AS stored")
+            .selectExpr("*", f"opens + coalesce(sum(opens) {along}, 0) AS chance")
+            .where("chance <= chances AND stored = 0")
+            .groupBy("file_url")
+            .agg(F.expr("max(struct(attempt, chance, opens, status, response_id)) AS last"))
+        )
+        unrecorded = "2 * (chances - coalesce(last.chance, 0)) + if(last.status IS NULL, coalesce(last.opens, 0), 0)"
+        outcomes = checkpoint(
+            wanted.join(last_attempts, "file_url", "left")
+            .selectExpr("*", f"if(last.status = 200, 0, {unrecorded}) AS timeouts")
+            .selectExpr(
+                "file_url",
+                "coalesce(last.attempt, sent) + timeouts AS requests",
+                "if(timeouts = 0, last.status, NULL) AS status",
+                "if(last.status = 200, last.chance, NULL) AS chance",
+                "last.opens = 0 AS retried",
+                "last.response_id",
+            )
+        )
+        files = self._stored(keep_successful(outcomes).select("response_id", "retried"), into)
+        return outcomes.join(files.select("file_url", "file"), "file_url", "left").drop("retried", "response_id")
+
+    def _attempts(self, urls: DataFrame, how: str) -> DataFrame:
+        return urls.join(self.file_responses.select("file_url", "response_id", "status"), "file_url", how)
+
+    def _first_answers(self, requests: DataFrame) -> DataFrame:
         along = "OVER (PARTITION BY file_url ORDER BY response_id)"
-        answers = checkpoint(
-            first_rows(attempts, ["file_url"], ["response_id"], 2, rank="attempt")
+        return checkpoint(
+            first_rows(self._attempts(_distinct_urls(requests), "left"), ["file_url"], ["response_id"], 2, "attempt")
             .selectExpr("*", f"response_id IS NOT NULL AND first(status) {along} IS NULL AS retried")
             .selectExpr("*", f"lead(attempt) {along} IS NULL AS is_last")
             .where("if(retried, is_last, attempt = 1)")
             .select("file_url", "links", "retried", "status", "response_id")
         )
-        chosen = broadcast_if_small(answers.where("status IS NOT NULL").select("response_id", "links", "retried"))
-        answered = self.file_responses.join(chosen, "response_id")
-        every = answered.unionByName(answers.where("status IS NULL"), allowMissingColumns=True)
-        return every.selectExpr("file_url", "links", "retried", "status", "content", "string(NULL) AS error")
 
+    def _picked(self, chosen: DataFrame) -> DataFrame:
+        return self.file_responses.drop("requested_at").join(broadcast_if_small(chosen), "response_id")
+
+    def _stored(self, chosen: DataFrame, into: Downloads) -> DataFrame:
+        def record(rows: list[dict]) -> Iterator[dict]:
+            for row in rows:
+                yield into.record(row["file_url"], row["retried"], row["status"], [row["content"] or b""])
+
+        bodies = self._picked(chosen)
+        if leaves_cores_idle(self.file_responses):
+            bodies = over_all_cores(bodies, "response_id")
+        return checkpoint(with_answers(bodies, record, drop=["retried", "status", "content"]))
 
-def http_get(url: str, timeout: float) -> tuple[int, bytes]:
-    """One GET request's status and body."""
+
+def http_get(url: str, timeout: float) -> tuple[int, Iterable[bytes]]:
+    """One GET request's status, and its body as chunks. The body of a refusal is not read."""
     try:
-        with urlopen(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), timeout=timeout) as response:
-            return response.status or 200, response.read()
+        response = urlopen(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), timeout=timeout)
     except HTTPError as refusal:
-        with refusal:
-            return refusal.code, refusal.read()
+        response = refusal
+    if (status := response.status or 200) == 200:
+        return status, _chunks_of(response)
+    response.close()
+    return status, ()
 
 
-def _request(url: str, transport: Transport, timeout: float) -> dict:
-    for retried in (False, True):
-        try:
-            status, content = transport(url, timeout)
-            return {"file_url": url, "retried": retried, "status": status, "content": content}
-        except (OSError, HTTPException) as error:
-            failure = None if isinstance(getattr(error, "reason", error), TimeoutError) else repr(error)
-    return {"file_url": url, "retried": True, "error": failure}
+def _chunks_of(response: BinaryIO) -> Iterator[bytes]:
+    with response:
+        yield from iter(partial(response.read, CHUNK_BYTES), b"")
+        # Reading by chunks does not complain when the connection ends before the announced length.
+        if missing := getattr(response, "length", None):
+            raise IncompleteRead(b"", missing)
+
+
+class _Unanswered(Exception):
+    """The network failed. Its argument is the error, or None for a timeout. A failure of storage is not this."""
+
+
+@contextmanager
+def _on_the_network() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, HTTPException) as error:
+        timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+        raise _Unanswered(None if timed_out else repr(error)) from error
 
 
-def _request_all(batches: Iterator[pa.RecordBatch], transport: Transport, timeout: float):
-    for batch in batches:
-        for asked in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([asked | _request(asked["file_url"], transport, timeout)], _ANSWER)
+def _request(url: str, transport: Transport, timeout: float, keep: Callable[..., dict]) -> dict:
+    """What ``keep(url, retried, status, chunks)`` makes of the answer to the first or else the second attempt."""
+
+    def chunks(body: bytes | Iterable[bytes]) -> Iterator[bytes]:
+        with _on_the_network():
+            yield from [body] if isinstance(body, bytes) else body
+
+    for retried in (False, True):
+        try:
+            with _on_the_network():
+                status, body = transport(url, timeout)
+            return keep(url, retried, status, chunks(body))
+        except _Unanswered as failure:
+            (error,) = failure.args
+    return {"retried": True, "error": error}
 
 
 @dataclass(frozen=True)
 class HttpServer:
-    """Sends real requests from the executors, at most ``concurrency`` at a time.
+    """Sends real requests from the executors, at most ``concurrency`` at a time over the whole cluster.
 
     ``listings`` are the addresses of the index pages, with ``{year}`` in place of the year.
+
+    A task downloads about ``files_per_task`` files, whatever the limit on requests is. Spark cannot limit how many
+    of a stage's tasks run at once, so they are started in groups. With fewer cores than requests, each uses threads.
     """
 
     spark: SparkSession
@@ -130,21 +232,67 @@ class HttpServer:
     concurrency: int = 16
     timeout: float = TIMEOUT_SECONDS
     transport: Transport = http_get
+    files_per_task: int = 1000
 
     def fetch_listings(self, years: Sequence[int] | None, skip: DataFrame | None = None) -> DataFrame:
         """Request each listing for each year. A page that cannot be reached stops the job."""
         if years is None:
             raise ValueError("A live server cannot tell which years it has; name the years")
+        request = partial(_request, transport=self.transport, timeout=self.timeout)
+
+        def keep(url: str, retried: bool, status: int, chunks: Iterable[bytes]) -> dict:
+            return {"content": b"".join(chunks)} if status == 200 else {}
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for page in (page for batch in batches for page in batch.to_pylist()):
+                yield pa.RecordBatch.from_pylist([page | request(page["url"], keep=keep)], _PAGE)
+
         addresses = {(page.replace("{year}", str(year)), year) for page in self.listings for year in years}
         pages = _without(self.spark.createDataFrame(sorted(addresses), "url string, year int"), skip)
-        responses = self.fetch_files(pages.selectExpr("url AS file_url"))
-        if failed := responses.where("error IS NOT NULL").first():
-            raise ConnectionError(f"{failed.file_url}: {failed.error}")
-        answers = keep_successful(responses)
-        return pages.join(answers.selectExpr("file_url AS url", "make_valid_utf8(string(content)) AS html"), "url")
-
-    def fetch_files(self, requests: DataFrame) -> DataFrame:
-        """Download now, and keep the answers in the shared folder."""
-        urls = _distinct_urls(requests).repartition(self.concurrency)
-        download = partial(_request_all, transport=self.transport, timeout=self.timeout)
-        return checkpoint(urls.mapInArrow(download, from_arrow_schema(_ANSWER)))
+        tasks = max(min(self.concurrency, len(addresses)), 1)
+        answers = checkpoint(pages.repartition(tasks).mapInArrow(fetch, from_arrow_schema(_PAGE)))
+        if failed := answers.where("error IS NOT NULL").first():
+            raise ConnectionError(f"{failed.url}: {failed.error}")
+        html = "make_valid_utf8(string(content)) AS html"
+        return answers.where("content IS NOT NULL").selectExpr("url", "year", html)
+
+    def listing_history(self, years: Sequence[int] | None) -> DataFrame:
+        """A live server shows only the present. The time of the fetch, in microseconds, serves as its id."""
+        now = time.time_ns() // 1000
+        fetched_at = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL {now} MICROSECONDS AS fetched_at"
+        return self.fetch_listings(years).selectExpr("*", f"{now}L AS listing_id", fetched_at)
+
+    def fetch_files(self, requests: DataFrame, into: Downloads) -> DataFrame:
+        """Stream the bodies into storage now. A file whose receipt is already there is not requested."""
+        request = partial(_request, transport=self.transport, timeout=self.timeout, keep=into.record)
+        urls = checkpoint(_distinct_urls(requests))
+        tasks = min(self.concurrency, core_count(urls))
+        threads, groups = self.concurrency // tasks, math.ceil(urls.count() / (tasks * self.files_per_task))
+
+        def download(rows: list[dict]) -> list[dict]:
+            with ThreadPoolExecutor(threads) as pool:
+                return list(pool.map(lambda row: into.receipt(row["file_url"]) or request(row["file_url"]), rows))
+
+        if groups <= 1:
+            return checkpoint(with_answers(urls.repartition(tasks), download))
+        with scratch(self.spark, "requests") as folder:
+            dealt = urls.selectExpr("*", f"pmod(xxhash64(file_url), {groups}) AS turn").hint("rebalance", "turn")
+            dealt.write.partitionBy("turn").parquet(f"{folder}/asked")
+            for group in (name for name in list_names(f"{folder}/asked") if name.startswith("turn=")):
+                asked = self.spark.read.schema(urls.schema).parquet(f"{folder}/asked/{group}")
+                with_answers(asked.repartition(tasks), download).write.mode("append").parquet(f"{folder}/answers")
+            return checkpoint(self.spark.read.parquet(f"{folder}/answers"))
+
+    def fetch_until_stored(self, wanted: DataFrame, into: Downloads) -> DataFrame:
+        waiting, ended, chance = checkpoint(wanted), None, 0
+        while ended is None or not waiting.isEmpty():
+            chance += 1
+            tried = waiting.join(self.fetch_files(waiting, into), "file_url").selectExpr(
+                "file_url", "chances", "sent + if(retried, 2, 1) AS sent", "status", "file"
+            )
+            goes_on = F.expr(f"file IS NULL AND chances > {chance}")
+            stored_by = f"if(file IS NULL, NULL, {chance}L) AS chance"
+            last = tried.where(~goes_on).selectExpr("file_url", "sent AS requests", "status", stored_by, "file")
+            ended = last if ended is None else ended.union(last)
+            waiting = checkpoint(tried.where(goes_on).select("file_url", "chances", "sent"))
+        return ended

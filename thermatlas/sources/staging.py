@@ -1,6 +1,6 @@
 """Putting together files that are too large for one row, and whose parts many tasks prepare.
 
-Tasks append their rows' bytes to staging files in the shared folder. Only the small rows that point into those
+Tasks append their rows' bytes to staging files in a scratch folder. Only the small rows that point into those
 files are then shuffled and sorted, and the task that writes an output file does nothing but copy bytes.
 """
 
@@ -12,28 +12,33 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.session import prefer_small_arrow_batches
-from thermatlas.sources.files import open_file, publish
-from thermatlas.workspace import checkpoint, new_folder
+from thermatlas.sources.files import create_file, open_file
+from thermatlas.workspace import checkpoint
 
 _COPY_BYTES = 4 << 20
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Store each row's ``content`` now, and replace it by ``staged``, which tells where the bytes are."""
-    return checkpoint(_appended(rows))
+def whole_file(file: str = "file", size: str = "size") -> Column:
+    """``staged`` for bytes that already are a file of their own, such as a downloaded body."""
+    return F.expr(f"struct({file} AS file, 0L AS start, {size} AS stop) AS staged")
 
 
-def stage_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def stage(rows: DataFrame, folder: str) -> DataFrame:
+    """Store each row's ``content`` in a scratch folder now, and replace it by ``staged``, which tells where it is."""
+    return checkpoint(_appended(rows, folder))
+
+
+def stage_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folder: str) -> DataFrame:
     """Sort and store the ``content`` of each group of rows, with as many tasks as the group needs.
 
     Gives the keys, ``run`` and ``staged``. A group's bytes are those of its runs, in the order of their numbers.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    appended = _appended(ordered.select(*keys, F.spark_partition_id().alias("run"), "content"))
+    appended = _appended(ordered.select(*keys, F.spark_partition_id().alias("run"), "content"), folder)
     whole_run = "struct(min(staged.file) AS file, min(staged.start) AS start, max(staged.stop) AS stop) AS staged"
     return checkpoint(appended.groupBy(*keys, "run").agg(F.expr(whole_run)))
 
@@ -48,13 +53,12 @@ def copy_staged(parts: Iterable[dict], target: BinaryIO) -> None:
                     target.write(source.read(min(_COPY_BYTES, part["stop"] - start)))
 
 
-def _appended(rows: DataFrame) -> DataFrame:
+def _appended(rows: DataFrame, folder: str) -> DataFrame:
     """Every attempt at a task has a file of its own, so a retry cannot move bytes that others point to."""
-    folder = new_folder(rows.sparkSession, "staged")
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = f"{folder}/{uuid.uuid4().hex}"
-        with publish(file) as stream:
+        with create_file(file) as stream:
             for batch in batches:
                 content = batch["content"]
                 sizes = pc.binary_length(content).cast(pa.int64())

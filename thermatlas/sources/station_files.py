@@ -1,8 +1,7 @@
 """Station files as lines, and lines as cells."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +9,8 @@ from thermatlas.functions.clock import is_valid_time
 from thermatlas.functions.csv_text import leading_text, named_cells
 from thermatlas.functions.evaluation import fields_once, once
 from thermatlas.schema import COLUMNS
-from thermatlas.skew import core_count, leaves_cores_idle, over_all_cores
-from thermatlas.sources.files import open_file
-from thermatlas.sources.listing import files_in
-
-# Files are read in slices of this size. A line belongs to the slice in which it begins.
-SLICE_BYTES = 8 << 20
+from thermatlas.skew import leaves_cores_idle, over_all_cores
+from thermatlas.sources.text_files import scan_lines
 
 FILE_PLACE = ("file_id", "line_no", "file_path")
 
@@ -23,52 +18,6 @@ IS_BAD = "kind IN ('malformed', 'bad_date')"
 IS_REPORT = "kind = 'report'"
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all ``*.csv`` files below a folder: ``file_id, file_path, delivered_at, line_no, line``.
-
-    ``file_id`` is a hash of the path, and ``delivered_at`` is the file's modification time.
-    """
-    files = files_in(spark, folder, recursive=True).where("endswith(file_name, '.csv') AND size > 0")
-    total_bytes = files.agg(F.sum("size")).first()[0] or 0
-    tasks = max(total_bytes // (16 * SLICE_BYTES), core_count(files))
-    slices = files.selectExpr("*", f"explode(sequence(0L, size - 1, {SLICE_BYTES}L)) AS start")
-
-    # Numbering needs the line counts of a file's earlier slices. A file of one slice is read only once.
-    earlier = _with_text(slices.where(f"start + {SLICE_BYTES} < size"), tasks)
-    counts = earlier.selectExpr("path", f"start + {SLICE_BYTES} AS start", r"size(split(text, '\n')) AS lines")
-    skipped = "sum(lines) OVER (PARTITION BY path ORDER BY start) AS skipped"
-    texts = _with_text(slices.join(counts.hint("merge"), ["path", "start"], "left").selectExpr("*", skipped), tasks)
-    return texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (place, line)").selectExpr(
-        "xxhash64(path) AS file_id",
-        "path AS file_path",
-        "timestamp_micros(modified_ns DIV 1000) AS delivered_at",
-        "coalesce(skipped, 0) + place + 1 AS line_no",
-        "line",
-    )
-
-
-def decode_lines(content: bytes) -> str:
-    """Whole lines of a station file, loose or zipped, as text with LF between them."""
-    return content.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
-
-
-def _with_text(slices: DataFrame, tasks: int) -> DataFrame:
-    """Add the ``text`` of each slice. One in which no line begins gives no row."""
-    slice_bytes = SLICE_BYTES
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            with open_file(row["path"][0].as_py()) as stream:
-                if start := row["start"][0].as_py():
-                    stream.seek(start - 1)
-                    stream.readline(slice_bytes + 1)
-                if content := stream.read(start + slice_bytes - stream.tell()):
-                    rest = b"" if content.endswith(b"\n") else stream.readline()
-                    yield row.append_column("text", [decode_lines(content + rest)])
-
-    return slices.repartition(tasks).mapInArrow(read, slices.selectExpr("*", "string(NULL) AS text").schema)
-
-
 def as_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Accept either a table of lines or the path of a folder of station files."""
     if not isinstance(source, DataFrame):

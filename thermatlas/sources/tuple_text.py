@@ -6,7 +6,8 @@ Monthly means look like ``('40.0', '-75.0', [[20.0, 6.0], [50.0, nan]])``, and a
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -22,6 +23,7 @@ from thermatlas.sources.files import open_file, publish
 from thermatlas.sources.listing import files_in
 from thermatlas.sources.results import current_run, new_run
 from thermatlas.sources.staging import copy_staged, stage_in_order
+from thermatlas.workspace import scratch
 
 SHARD_BYTES = 128 << 20
 # A longer line is read in several steps.
@@ -35,6 +37,19 @@ _HEAD = re.compile(rf"(?s)\({_QUOTED}, {_QUOTED}, ".encode())
 _SEPARATOR = ", "
 
 
+@dataclass(frozen=True)
+class Shards:
+    """Where lines go: below ``folder``, to the files that ``pattern`` names by year and shard number.
+
+    Each of ``years`` gets all of its shard files, and ``at_least`` that many, even if some stay empty.
+    """
+
+    folder: str
+    pattern: str = "year=%d/part-%05d.txt"
+    years: Collection[int] = ()
+    at_least: int = 1
+
+
 def _escape(text: str) -> Column:
     escaped = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
     for plain, written in _ESCAPES.items():
@@ -52,10 +67,13 @@ def _unescape(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
 
 
+def _means_text(measures: Sequence[str]) -> str:
+    return f"'[' || array_join(array({', '.join(f'string({measure})' for measure in measures)}), ', ', 'nan') || ']'"
+
+
 def write_tuple_text(series: DataFrame, measures: Sequence[str], folder: str) -> None:
     """Save monthly series as sharded text with one sub-folder per year, replacing the earlier output."""
-    means = ", ".join(f"cast(m.{measure} AS string)" for measure in measures)
-    months = f"transform(months, m -> '[' || array_join(array({means}), ', ', 'nan') || ']')"
+    months = f"transform(months, m -> {_means_text([f'm.{measure}' for measure in measures])})"
     line = F.format_string(
         "('%s', '%s', [%s])", _escape("lat"), _escape("lon"), F.expr(f"array_join({months}, ', ')")
     )
@@ -66,12 +84,17 @@ def write_tuple_text(series: DataFrame, measures: Sequence[str], folder: str) ->
 def read_tuple_text(spark: SparkSession, measures: Sequence[str], folder: str) -> DataFrame:
     """Load saved text as ``year, lat, lon, seq`` and one double per measure. A damaged line fails."""
     lines = spark.read.text(current_run(spark, folder))
-    year = F.expr("int(year)" if "year" in lines.columns else "int(NULL)")
+    year = "int(year)" if "year" in lines.columns else "int(NULL)"
+    return parse_mean_lines(lines.selectExpr(f"{year} AS year", "value"), measures)
+
+
+def parse_mean_lines(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Like :func:`read_tuple_text`, for rows of ``year`` and the line's text ``value``."""
     lat, lon, lists = (F.regexp_extract("value", _LINE, group) for group in (1, 2, 3))
     damaged = F.raise_error(F.concat(F.lit("Not a series line: "), "value"))
     as_json = F.when(lists == "", damaged).otherwise(F.replace(lists, F.lit("nan"), F.lit("null")))
     records = lines.select(
-        year.alias("year"),
+        "year",
         _unescape(lat).alias("lat"),
         _unescape(lon).alias("lon"),
         F.from_json(as_json, "array<array<double>>", {"mode": "FAILFAST"}).alias("months"),
@@ -87,19 +110,30 @@ def write_reading_tuples(readings: DataFrame, measures: Sequence[str], folder: s
 
     Null counts as the empty text. A line may have any length, because many tasks prepare its parts and none holds it.
     """
-    spelled = readings.fillna("", [*LOCATION, *measures])
-    item = F.concat(F.lit(f"{_SEPARATOR}['"), F.concat_ws("', '", *map(_escape, measures)), F.lit("']"))
-    items = spelled.select(*YEAR_LOCATION, "ts", *measures, F.spark_partition_id().alias("task"), item.alias("content"))
-    runs = stage_in_order(items, YEAR_LOCATION, ["ts", *measures, "task"])
-    shards = (runs.selectExpr("sum(staged.stop - staged.start)").first()[0] or 0) // SHARD_BYTES + 1
-    file = F.expr(f"format_string('year=%d/part-%05d.txt', year, pmod(xxhash64(lat, lon), {shards})) AS file")
-    head = F.format_string("('%s', '%s', [", _escape("lat"), _escape("lon")).alias("head")
-    by_file = over_all_cores(runs.select(file, head, "run", "staged"), "file")
+    with new_run(readings.sparkSession, folder) as run:
+        write_reading_lines(readings, measures, Shards(run))
+
+
+def write_reading_lines(readings: DataFrame, measures: Sequence[str], shards: Shards) -> None:
+    """Write the lines of :func:`write_reading_tuples` to the given files."""
+    item = F.concat(F.lit("['"), F.concat_ws("', '", *map(_escape, measures)), F.lit("']"))
+    spelled = readings.fillna("", [*LOCATION, *measures]).withColumn("task", F.spark_partition_id())
+    _write_lines(spelled, item, ["ts", *measures, "task"], shards)
+
+
+def write_mean_lines(monthly: DataFrame, measures: Sequence[str], shards: Shards) -> None:
+    """Write the lines of :func:`write_tuple_text` to the given files, from one row per location and month."""
+    _write_lines(monthly, F.expr(_means_text(measures)), ["month"], shards)
+
+
+def _write_lines(rows: DataFrame, item: Column, order: Sequence[str], shards: Shards) -> None:
+    """One line per year and location, which lists the ``item`` of each of its rows in ``order``."""
+    spark, folder = rows.sparkSession, shards.folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
-            with publish(f"{run}/{name}") as stream:
-                for opening, parts in groupby(rows, itemgetter("head")):
+        for name, runs in groupby((run for batch in batches for run in batch.to_pylist()), itemgetter("file")):
+            with publish(f"{folder}/{name}") as stream:
+                for opening, parts in groupby(filter(itemgetter("staged"), runs), itemgetter("head")):
                     first = next(parts)["staged"]
                     first["start"] += len(_SEPARATOR)
                     stream.write(opening.encode())
@@ -107,25 +141,44 @@ def write_reading_tuples(readings: DataFrame, measures: Sequence[str], folder: s
                     stream.write(b"])\n")
             yield pa.record_batch({"file": [name]})
 
-    with new_run(readings.sparkSession, folder) as run:
-        by_file.sortWithinPartitions("file", "head", "run").mapInArrow(write, "file string").count()
+    with scratch(spark, "staged") as staging:
+        items = rows.select(*YEAR_LOCATION, *order, F.concat(F.lit(_SEPARATOR), item).alias("content"))
+        runs = stage_in_order(items, YEAR_LOCATION, order, staging)
+        total_bytes = runs.selectExpr("sum(staged.stop - staged.start)").first()[0] or 0
+        count = max(total_bytes // SHARD_BYTES + 1, shards.at_least)
+        years = F.explode(F.lit(list(shards.years)).cast("array<int>")).alias("year")
+        even_if_empty = spark.range(count, numPartitions=1).select(F.col("id").alias("shard"), years)
+        dealt = runs.selectExpr("*", f"pmod(xxhash64(lat, lon), {count}) AS shard")
+        named = dealt.unionByName(even_if_empty, allowMissingColumns=True).select(
+            F.format_string(shards.pattern, "year", "shard").alias("file"),
+            F.format_string("('%s', '%s', [", _escape("lat"), _escape("lon")).alias("head"),
+            "run",
+            "staged",
+        )
+        by_file = over_all_cores(named, "file").sortWithinPartitions("file", "head", "run")
+        by_file.mapInArrow(write, "file string").count()
 
 
 def describe_reading_tuples(spark: SparkSession, measures: Sequence[str], folder: str) -> DataFrame:
     """``year, lat, lon, readings, size, md5`` of each saved line, from the text alone. A damaged line fails."""
+    files = files_in(spark, current_run(spark, folder), recursive=True).where("file_name LIKE 'part-%.txt'")
+    year = "int(regexp_extract(path, 'year=([0-9]+)/[^/]+$')) AS year"
+    return describe_reading_lines(files.selectExpr("path", year), measures)
+
+
+def describe_reading_lines(files: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Like :func:`describe_reading_tuples`, for rows of a file's ``path`` and its ``year``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with open_file(path) as stream:
-                lines = ({"path": path} | line for line in iter(partial(_describe_line, stream), None))
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with open_file(file.pop("path")) as stream:
+                lines = (file | line for line in iter(partial(_describe_line, stream), None))
                 while some := list(islice(lines, 1000)):
                     yield pa.RecordBatch.from_pylist(some)
 
-    shards = files_in(spark, current_run(spark, folder), recursive=True).where("file_name LIKE 'part-%.txt'")
-    schema = "path string, lat string, lon string, cells bigint, size bigint, md5 string"
-    lines = over_all_cores(shards.select("path")).mapInArrow(describe, schema)
-    year = F.expr("int(regexp_extract(path, 'year=([0-9]+)/[^/]+$')) AS year")
-    location = (_unescape(F.col(name)).alias(name) for name in LOCATION)
+    schema = "year bigint, lat string, lon string, cells bigint, size bigint, md5 string"
+    lines = over_all_cores(files.select("path", "year")).mapInArrow(describe, schema)
+    year, location = F.expr("int(year) AS year"), (_unescape(F.col(name)).alias(name) for name in LOCATION)
     return lines.select(year, *location, F.expr(f"cells DIV {len(measures)} AS readings"), "size", "md5")
 
 

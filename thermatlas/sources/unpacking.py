@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from thermatlas.session import prefer_small_arrow_batches
@@ -21,21 +21,23 @@ SLICE_BYTES = 128 << 20
 # A member's text is passed on to the parser in pieces of about this size.
 PIECE_BYTES = 4 << 20
 
+REPLACED = "Replaced or removed before it was read"
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
-_REPLACED = {"problem": "Replaced or removed before it was read"}
 
 
-def check_archives(archives: DataFrame) -> DataFrame:
+def check_archives(archives: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Test every checksum now. Gives each archive's identity and its ``problem``, null if it is readable.
 
     It also notes what the second pass needs to plan its work: ``csv_members``, their ``text_bytes`` in all
-    and in the ``largest_slice``, and in how many ``copies`` a feed delivered the archive.
+    and in the ``largest_slice``, and in how many ``copies`` a feed delivered the archive. The columns named in
+    ``also`` count as part of the identity.
     """
     columns = {"problem": "string", "csv_members": "bigint", "text_bytes": "bigint"}
-    verdicts = _read_each(archives, [*IDENTITY, "_start"], columns, find_damage, if_changed=_REPLACED)
+    verdicts = _read_each(archives, [*IDENTITY, *also, "_start"], columns, find_damage, (), {"problem": REPLACED})
     copies = "count_if(_start = 0)"
     return checkpoint(
-        verdicts.groupBy(*IDENTITY).agg(
+        verdicts.groupBy(*IDENTITY, *also).agg(
             F.expr("min(problem) AS problem"),
             F.expr(f"int(sum(csv_members) DIV {copies}) AS csv_members"),
             F.expr(f"sum(text_bytes) DIV {copies} AS text_bytes"),
@@ -61,14 +63,19 @@ def current(checked: DataFrame) -> DataFrame:
 
 
 def unpack_archives(
-    archives: DataFrame, chosen: DataFrame, folder: str, keep: Sequence[str] = ("archive_id",)
+    archives: DataFrame,
+    chosen: DataFrame,
+    folder: str,
+    keep: Sequence[str] = ("archive_id",),
+    sub_folder: Column | str = "archive_id",
 ) -> DataFrame:
     """Stream every member of the ``chosen`` checked archives into one file below ``folder``, whatever its size.
 
-    Returns ``member, size, md5`` and the ``file`` of each. Of equal names the last one counts.
+    Each archive has its own ``sub_folder``. Returns ``member, size, md5`` and the ``file`` of each member. Of equal
+    names the last one counts.
     """
     columns = {"member": "string", "size": "bigint", "md5": "string", "file": "string"}
-    target = F.concat(F.lit(f"{qualified(archives.sparkSession, folder)}/"), "archive_id")
+    target = F.concat(F.lit(f"{qualified(archives.sparkSession, folder)}/"), sub_folder)
     selected = _select(archives, chosen)[0].withColumn("_target", target)
     return checkpoint(_read_each(selected, keep, columns, extract_members, arguments=["_target"]))
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 from thermatlas.sources.files import publish
-from thermatlas.sources.station_files import decode_lines
+from thermatlas.sources.text_files import decode_lines
 
 # What the zip reader raises on damaged input. A failure of storage is none of these, and fails the task.
 _DAMAGE = (
