@@ -65,3 +65,26 @@ def test_shared_places_ties_a_pole_and_the_date_line(spark, monkeypatch, sparse_
     asked, offered = (to_reports(frame(spark, "observations", rows)) for rows in (requests, reports))
     found = nearest_weather.attach_nearest_weather(asked.select("station", "lat", "lon", "ts"), offered, 20_000, 7200)
     assert_same_rows(found.drop("station", "lat", "lon"), map(plain_search(reports, 20_000, 2), requests))
+
+
+def test_a_city_full_of_requests_is_split_and_tries_its_nearest_sources_first(spark, monkeypatch):
+    dice, groups, split_crowded = random.Random(3), [], nearest_weather.split_crowded
+
+    def watched_split(rows, visitors, keys, *settings):
+        rows, visitors = split_crowded(rows, visitors, keys, *settings)
+        groups.append([size for (size,) in rows.groupBy(*keys, "share").count().select("count").collect()])
+        return rows, visitors
+
+    def draw(station: str, spread: float, minutes: int) -> dict:
+        place = (f"{centre + dice.uniform(0, spread):.6f}" for centre in (40, 7))
+        return report(datetime(2022, 1, 1) + timedelta(minutes=dice.randrange(minutes)), dice.random(), station, *place)
+
+    monkeypatch.setattr(nearest_weather, "REQUESTS_PER_TASK", 300)
+    monkeypatch.setattr(nearest_weather, "split_crowded", watched_split)
+    reports = [draw(f"S{n % 30}", 0.3, 20) for n in range(60)]
+    requests = [draw(f"S{n % 40}", 0.01, 170) for n in range(3000)]
+    asked, offered = (to_reports(frame(spark, "observations", rows)) for rows in (requests, reports))
+    found = nearest_weather.attach_nearest_weather(asked.select("station", "lat", "lon", "ts"), offered)
+    assert_same_rows(found.drop("station", "lat", "lon"), map(plain_search(reports), requests))
+    assert len(groups) == 3 and max(map(max, groups)) < 400
+    assert sum(map(sum, groups[1:])) < 6 * len(requests)

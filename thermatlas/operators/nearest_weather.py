@@ -1,7 +1,7 @@
 """The nearest recent temperature for any table of places and times: a spatial join, and then an as-of join."""
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,16 @@ from thermatlas.operators.heatmap import mappable
 from thermatlas.operators.proximity import TASK_PLACES, reach_cubes, with_position
 from thermatlas.operators.reports import of_known_stations, temperatures
 from thermatlas.schema import LOCATION
-from thermatlas.skew import first_rows, salted_join
+from thermatlas.skew import broadcast_if_small, first_rows, salted_join, split_crowded
 from thermatlas.workspace import checkpoint
 
 # Where more sources than this share a cube and period, requests first search a smaller radius.
 SPARSE_SOURCES = 200
+# A request first tries this many of its nearest sources, and meets the others only if none of them answers it.
+FIRST_TRIED = 4
+# More requests than this in one cube, or at one source, are dealt into shares that each get a copy of what they need.
+REQUESTS_PER_TASK = 100_000
 
-_REQUESTS_PER_TASK = 1_000_000
 _SOURCE = (*LOCATION, "period")
 
 
@@ -41,19 +44,21 @@ def attach_nearest_weather(
     timeline = checkpoint(_timeline(reports, period))
     sources = with_position(mappable(timeline.select(*_SOURCE).distinct()))
     sources = checkpoint(sources.selectExpr(*_SOURCE, "position AS offered"))
-    found = []
+    found, request_count = [], rows.count()
+    look_up = partial(_best_readings, timeline=timeline, max_age=max_age, request_count=request_count)
     for radius, busiest in reversed(list(_radii(sources, radius_m))):
         if found:
             waiting = checkpoint(waiting.join(found[-1], "request", "anti"))
         reach = _reach(radius)
         probes, offers = reach_cubes(waiting, f"{reach}D", f"{2 * reach}D"), _in_cubes(sources, radius)
-        met = salted_join(probes, offers, ["period", "cube"], TASK_PLACES, busiest)
+        probes, offers = split_crowded(probes, offers, ["period", "cube"], REQUESTS_PER_TASK, "share", request_count)
+        met = salted_join(probes, offers, ["period", "cube", "share"], TASK_PLACES, busiest)
         metres = F.round(1000 * chord_to_km("gap")).cast("int").alias("distance_m")
         near = met.withColumn("gap", chord("position", "offered")).select("request", *_SOURCE, metres)
-        found.append(checkpoint(_best_readings(near.where(f"distance_m <= {radius}"), timeline, max_age)))
+        found.append(_nearest_first(near.where(f"distance_m <= {radius}"), look_up))
 
     answers = rows.select("request").distinct().join(reduce(DataFrame.union, found), "request", "left")
-    return salted_join(answers, rows, ["request"], _REQUESTS_PER_TASK).selectExpr(
+    return salted_join(answers, rows, ["request"], REQUESTS_PER_TASK).selectExpr(
         "row.*",
         "best.reading.station AS source_station",
         "best.reading.ts AS source_ts",
@@ -93,9 +98,22 @@ def _timeline(reports: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def _best_readings(near: DataFrame, timeline: DataFrame, max_age: int) -> DataFrame:
+def _nearest_first(near: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each request's ``best`` reading. One that is nearer than the first untried source cannot be beaten."""
+    closest = checkpoint(first_rows(near, ["request"], ["distance_m", *LOCATION], FIRST_TRIED + 1, rank="place"))
+    untried = closest.where(f"place > {FIRST_TRIED}").selectExpr("request", "distance_m AS untried_m")
+    tried = checkpoint(look_up(closest.where(f"place <= {FIRST_TRIED}")).join(untried, "request", "full"))
+    is_settled = F.expr("coalesce(-best.nearness < untried_m, untried_m IS NULL)")
+    settled, unsettled = tried.where(is_settled).select("request", "best"), tried.where(~is_settled).select("request")
+    if unsettled.isEmpty():
+        return settled
+    return checkpoint(settled.union(look_up(checkpoint(near.join(broadcast_if_small(unsettled), "request", "semi")))))
+
+
+def _best_readings(near: DataFrame, timeline: DataFrame, max_age: int, request_count: int) -> DataFrame:
     """Sort requests into their sources' timelines, and keep the ``best`` of the readings that they find there."""
-    along = "OVER (PARTITION BY lat, lon, period ORDER BY ts, offer IS NULL ROWS UNBOUNDED PRECEDING)"
+    near, timeline = split_crowded(near, timeline, _SOURCE, REQUESTS_PER_TASK, "share", request_count)
+    along = "OVER (PARTITION BY lat, lon, period, share ORDER BY ts, offer NULLS LAST ROWS UNBOUNDED PRECEDING)"
     return (
         near.selectExpr("*", "request.ts")
         .unionByName(timeline, allowMissingColumns=True)

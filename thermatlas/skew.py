@@ -92,23 +92,32 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return None if crowded.isEmpty() else broadcast_if_small(crowded)
 
 
-def salted_join(
-    probes: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int, at_most: float = math.inf
-) -> DataFrame:
-    """An inner join that cuts crowded keys of distinct ``rows`` into parts of about ``limit`` rows.
+def split_crowded(
+    rows: DataFrame, visitors: DataFrame, keys: Sequence[str], limit: int, salt: str, at_most: float = math.inf
+) -> tuple[DataFrame, DataFrame]:
+    """Cut crowded keys of distinct ``rows`` into parts of about ``limit`` rows, and copy ``visitors`` to each part.
 
-    Probes visit every part of their key. If no key can have more rows than ``at_most``, and that is within
-    the limit, the search for crowded keys is skipped.
+    Both get the part's number as the column ``salt``. If no key can have more rows than ``at_most``, and that is
+    within the limit, the search for crowded keys is skipped.
     """
     crowded = crowded_keys(rows, keys, limit) if at_most > limit else None
-    # Spark's size estimates overlook exploded rows, so it must not choose a broadcast by them.
     if crowded is None:
-        return probes.hint("merge").join(rows, list(keys))
+        return rows.withColumn(salt, F.lit(0)), visitors.withColumn(salt, F.lit(0))
     parts = f"coalesce(ceil(group_rows / {limit}), 1)"
-    salt = F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {parts})")
-    every_salt = F.expr(f"explode(sequence(0L, {parts} - 1))")
-    rows = rows.join(crowded, list(keys), "left").withColumn("_salt", salt).drop("group_rows")
-    probes = probes.join(crowded, list(keys), "left").withColumn("_salt", every_salt).drop("group_rows")
+    one_part = F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {parts})")
+    every_part = F.expr(f"explode(sequence(0L, {parts} - 1))")
+    return (
+        rows.join(crowded, list(keys), "left").withColumn(salt, one_part).drop("group_rows"),
+        visitors.join(crowded, list(keys), "left").withColumn(salt, every_part).drop("group_rows"),
+    )
+
+
+def salted_join(
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], limit: int, at_most: float = math.inf
+) -> DataFrame:
+    """An inner join in which probes visit every part of their key that :func:`split_crowded` makes of ``rows``."""
+    rows, probes = split_crowded(rows, probes, keys, limit, "_salt", at_most)
+    # Spark's size estimates overlook exploded rows, so it must not choose a broadcast by them.
     return probes.hint("merge").join(rows, [*keys, "_salt"]).drop("_salt")
 
 
