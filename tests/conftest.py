@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 from tests.support import data_dir, rows_of
 from thermatlas.queries.catalog import all_queries
+from thermatlas.session import LEAN_DRIVER
 from thermatlas.sources import batches
 from thermatlas.sources.files import publish
 
@@ -20,7 +21,7 @@ def spark():
         .config("spark.driver.memory", "2g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LEAN_DRIVER)
         # A zone with daylight saving exposes any code that treats station time as zoned.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -174,7 +174,7 @@ def test_a_live_request_is_retried_once_and_only_without_an_answer(spark, tmp_pa
         ("fine", 2, False, 200, b"ok"),
         ("slow", 1, True, 200, b"ok"),
         ("silent", 1, True, None, None),
-        ("gone", 1, False, 404, b""),
+        ("gone", 1, False, 404, None),
     ]
     described = rows_of(answers.where("error IS NULL").select("file_url", "links", "retried", "status", "file"))
     assert_same_rows([(*answer, file and stored_bytes(file)) for *answer, file in described], expected)

@@ -6,7 +6,18 @@ from pyspark.sql import SparkSession
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-SETTINGS = {
+# These change no plan. They lower what each of a job's many small queries costs before any row is read.
+LEAN_DRIVER = {
+    # A stream's batch runs more generated classes than the usual cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars to a session. Isolating those makes the compiler ask the driver for every class it looks up.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution renders the plan as text after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SETTINGS = LEAN_DRIVER | {
     _ARROW_BATCH_BYTES: "2m",
     # A side is broadcast by its measured size only. Estimates from compressed 125-column files are far too low.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -19,7 +30,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
