@@ -14,7 +14,7 @@ from tests.llm.support import prose, table
 from tests.support import assert_same_rows, data_dir, table_rows
 from thermatlas import skew
 from thermatlas.llm import main_text, queries
-from thermatlas.llm.html_blocks import FURNITURE, text_blocks
+from thermatlas.llm.html_blocks import FURNITURE, settle_hints, text_blocks
 from thermatlas.llm.main_text import TemplateRules, extract_main_text
 from thermatlas.llm.suffix_array import shared_substrings, sort_suffixes
 
@@ -60,7 +60,7 @@ def test_the_suffix_array_finds_every_shared_substring(tokens, length):
     ids=["text", "raw", "furniture", "lookalikes", "article", "broken", "deep"],
 )
 def test_blocks(html, expected):
-    assert [text for text, zone, _ in text_blocks(html) if zone != FURNITURE] == expected
+    assert [block.text for block in settle_hints(text_blocks(html)) if block.zone != FURNITURE] == expected
 
 
 @pytest.mark.parametrize("shard_bytes", [4 << 20, 3000, 300])
@@ -136,6 +136,38 @@ def test_a_teaser_article_does_not_displace_the_story(spark):
     assert_same_rows(texts(spark, rows), enumerate(text for _, text in cases))
 
 
+def test_a_hint_never_takes_away_the_main_text_but_still_takes_furniture(spark):
+    aside = f"<div class='widget PopularPosts'>{line(2, 15)}</div><form><p>{line(3, 12)}</form>"
+    remarks = f"<div id=comments><article><p>{line(4, 900)}</article></div>"
+    layouts = [
+        "<form><article><p>{}</article>{}</form>",
+        "<div class=content-sidebar-wrap><article><p>{}</article>{}</div>",
+        "<div class='widget Blog'><article><p>{}</article></div>{}",
+        "<article class='post comments-open'><p>{}</article>{}",
+        "<div class='entry-content share-enabled'><p>{}</div>{}",
+        "<article><div class='entry-content share-enabled'><p>{}</div>{}</article>",
+        "<div class=share-this>" * 20_000 + "{}{}",
+    ]
+    rows = [(n, f"http://{n}.example/", layout.format(line(1), aside + remarks)) for n, layout in enumerate(layouts)]
+    parts = "<h2 id=binary-search>a</h2><section id=social-history><p>b</section><p>c <span class=hljs-comment>d</span>"
+    parts += "<pre>e <span class='token comment'>f</span></pre><div class=inline-ad-unit>advert</div>"
+    rows += [(-1, None, f"<article>{parts}</article>"), (-2, None, "<form>Name: <input> Password: <input></form>")]
+    assert_same_rows(texts(spark, rows), [*enumerate([line(1)] * len(layouts)), (-1, "a\nb\nc d\ne f"), (-2, "")])
+
+
+def test_repetition_decides_before_hints_do(spark):
+    layout = f"<div>{line(500, 300)}</div><div class='story share-enabled'>{{}}</div><div>page {{}}</div>"
+    rows = [(n, "http://a.example/", layout.format(f"start{n} {line(n)} end{n}", n)) for n in range(10)]
+    assert_same_rows(texts(spark, rows), [(n, f"start{n} {line(n)} end{n}\npage {n}") for n in range(10)])
+
+
+@pytest.mark.parametrize("layout", ["<div><p>{}<p>{}</div>", "<div>{}</div><section>{}</section>"])
+def test_stories_that_come_twice_stay_beside_a_line_of_their_own(spark, layout):
+    blocks = [(line(n // 2, 200), line(100 + n, 12)) for n in range(20)]
+    rows = [(n, "http://a.example/", layout.format(*own)) for n, own in enumerate(blocks)]
+    assert_same_rows(texts(spark, rows), enumerate(map("\n".join, blocks)))
+
+
 def test_odd_rows(spark):
     long = line(1, 100_000)
     rows = [(1, None, None), (2, "http://a.example", ""), (None, "junk", "bare"), (3, "http://a.example", f"<p>{long}")]

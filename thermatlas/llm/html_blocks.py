@@ -1,8 +1,15 @@
-"""Cutting a web page into its visible blocks of text, in one tolerant pass."""
+"""Cutting a web page into its visible blocks of text, in one tolerant pass.
+
+Some markup says outright that an element is furniture: ``<nav>``, or a class such as ``comments`` or ``ad-slot``.
+Other markup only hints at it, and is found around articles just as well: ``<form>``, ``content-sidebar-wrap``,
+``share-enabled``. Such a hint is decided later, by how much of the page's text it would take away.
+"""
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -19,29 +26,48 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _CLASS = re.compile(r"""(?i)\sclass\s*=\s*["']?([\w-]+)""")
 
-# HTML elements: those that never hold the main text, those that end a block, and those that have no content.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+# HTML elements: those that never hold the main text, those that end a block, headings, and those without content.
+_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg".split())
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in a class, id or role by which sites name their furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that add nothing to such a name, and one that themes use for the article's box as well as for furniture.
+_FILLER_WORDS = frozenset("area bar block box button buttons container item link links list section slot".split())
+_HINT_WORD = "widget"
 # Class names that describe a page's layout or topic, and not the element itself.
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+# In weighing where a page's main text is, a word in an article counts this often, and one under a hint this much.
+_ARTICLE_WEIGHT, _HINTED_WEIGHT = 10, 0.5
+# Text under a hint must weigh more than this to be the main text, even on a page without any other.
+_LEAST_WEIGHT = 4
+
+
+@dataclass(eq=False, slots=True)
+class Hint:
+    """An element that may be furniture, and the next such element around it."""
+
+    outer: "Hint | None"
 
 
 class Block(NamedTuple):
-    """``slot`` names the place in the layout, by the enclosing block elements and the innermost one's class."""
+    """``slot`` names the place in the layout, by the enclosing block elements and the innermost one's class.
+
+    ``zone`` is what the block is if the innermost ``hint`` around it, and the outer ones, prove wrong.
+    """
 
     text: str
     zone: int
     slot: int
+    hint: Hint | None
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -50,8 +76,8 @@ def text_blocks(html: str) -> list[Block]:
     Outside an article, a block that is mostly link text counts as furniture.
     """
     pieces = _MARKUP.split(html)
-    # An open element has its name, its zone, a checksum of its path and its slot.
-    blocks, pending, stack, depths = [], [(pieces[0], BODY, False)], [("", BODY, 1, 1)], defaultdict(int)
+    # An open element has its name, its zone, a checksum of its path, its slot and its hint.
+    blocks, pending, stack, depths = [], [(pieces[0], BODY, False)], [("", BODY, 1, 1, None)], defaultdict(int)
 
     def close(name: str) -> None:
         while depths[name]:
@@ -64,48 +90,83 @@ def text_blocks(html: str) -> list[Block]:
         if tag:
             name = tag.lstrip("/").lower()
             if name in _BLOCK_TAGS and pending:
-                blocks.append(_block(pending, stack[-1][3]))
+                blocks.append(_block(pending, *stack[-1][3:]))
                 pending = []
             if tag[0] == "/":
                 close(name)
             elif name not in _VOID_TAGS and not (name == "svg" and attributes.endswith("/")):
                 if name in _BLOCK_TAGS:
                     close("li" if name == "li" == stack[-1][0] else "p")
-                _, zone, path, slot = stack[-1]
+                _, zone, path, slot, hint = stack[-1]
                 if name in _BLOCK_TAGS:
                     path = zlib.crc32(name.encode(), path)
                     slot = zlib.crc32("".join(_CLASS.findall(attributes)).encode(), path) if attributes else path
-                stack.append((name, _zone(name, attributes, zone), path, slot))
+                # In a listing, classes such as "comment" name the parts of a program.
+                in_listing = name == "span" and (depths["pre"] or depths["code"])
+                inner, is_hinted = _zone(name, "" if in_listing else attributes, zone)
+                hint = Hint(hint) if is_hinted else None if zone < inner == MAIN else hint
+                stack.append((name, inner, path, slot, hint))
                 depths[name] += 1
         if text:
             pending.append((text, stack[-1][1], depths["a"] > 0))
-    return [block for block in (*blocks, _block(pending, stack[-1][3])) if block.text]
-
-
-def _zone(name: str, attributes: str, outer: int) -> int:
-    words = {name} if name in _FURNITURE_TAGS or name in ("article", "main") else set()
-    if attributes and name not in ("html", "body"):
-        for key, value in _ATTRIBUTE.findall(attributes.lower()):
-            value = value.strip("\"'")
-            if key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
-                return FURNITURE
-            if key == "role" and value in ("article", "main"):
-                words.add(value)
-            elif key in ("class", "id", "role"):
-                own = " ".join(label for label in value.split() if not label.startswith(_DESCRIPTIVE_PREFIXES))
-                words.update(_FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", own)))
-    if not words or words == {"header"} and outer == ARTICLE:
-        return outer
-    if "main" in words:
-        return max(outer, MAIN)
-    return ARTICLE if words == {"article"} and outer != FURNITURE else FURNITURE
-
-
-def _block(runs: list[tuple[str, int, bool]], slot: int) -> Block:
+    return [block for block in (*blocks, _block(pending, *stack[-1][3:])) if block.text]
+
+
+def settle_hints(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks with their final zones. Hints make furniture, except those around the weightiest text of all."""
+    if not any(block.hint for block in blocks):
+        return list(blocks)
+    weights = Counter({None: _LEAST_WEIGHT})
+    for text, zone, _, hint in blocks:
+        if zone != FURNITURE:
+            weight = (_ARTICLE_WEIGHT if zone == ARTICLE else 1) * (_HINTED_WEIGHT if hint else 1)
+            weights[hint] += weight * (text.count(" ") + 1)
+    wrong, hint = {None}, max(weights, key=weights.get)
+    while hint:
+        wrong.add(hint)
+        hint = hint.outer
+    return [block if block.hint in wrong else block._replace(zone=FURNITURE) for block in blocks]
+
+
+def _zone(name: str, attributes: str, outer: int) -> tuple[int, bool]:
+    """An element's zone, and whether its markup hints at furniture."""
+    kind, is_hinted = name, name == "form"
+    is_furniture = name in _FURNITURE_TAGS and (name, outer) != ("header", ARTICLE)
+    for key, value in _ATTRIBUTE.findall(attributes.lower()) if attributes and name not in ("html", "body") else ():
+        value = value.strip("\"'")
+        if key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
+            return FURNITURE, False
+        if key == "role" and value in ("article", "main"):
+            kind = value
+        elif key in ("class", "role") or key == "id" and name not in _HEADINGS:
+            names_it, hints_at_it = _read_labels(value, outer == ARTICLE)
+            # The parts of an article take their ids from their headings.
+            is_anchor = key == "id" and outer == ARTICLE and name != "div"
+            is_furniture, is_hinted = is_furniture or names_it, is_hinted or hints_at_it and not is_anchor
+    if kind == "main":
+        return max(outer, MAIN), False
+    if is_furniture or outer == FURNITURE:
+        return FURNITURE, False
+    return ARTICLE if kind == "article" else outer, is_hinted and name in _BLOCK_TAGS
+
+
+def _read_labels(labels: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether one of the labels is nothing but a name for furniture, and whether any has such a word in it."""
+    names_it = hints_at_it = False
+    for label in labels.split():
+        if not label.startswith(_DESCRIPTIVE_PREFIXES):
+            words = set(filter(str.islower, re.findall("[a-z0-9]+", label)))
+            telling = (words & _FURNITURE_WORDS) - ({"header"} if in_article else set())
+            names_it |= bool(telling) and words - telling <= _FILLER_WORDS
+            hints_at_it |= bool(telling) or _HINT_WORD in words
+    return names_it, hints_at_it
+
+
+def _block(runs: list[tuple[str, int, bool]], slot: int, hint: Hint | None) -> Block:
     """Join runs of (text, zone, is a link). Inline furniture, such as a button in a paragraph, is left out."""
     zone = max((run[1] for run in runs if run[0].strip()), default=FURNITURE)
     runs = [run for run in runs if run[1] == zone or run[0].isspace()]
     text = " ".join("".join([unescape(run[0]) for run in runs]).split())
     if zone in (BODY, MAIN) and 3 * sum(len(run[0].strip()) + 2 for run in runs if run[2]) > 2 * len(text):
         zone = FURNITURE
-    return Block(text, zone, slot)
+    return Block(text, zone, slot, hint)

@@ -3,7 +3,8 @@
 The token streams of a host's distinct pages are concatenated, and a suffix array finds the long runs that several
 of them share. A run is boilerplate if much of the host has it, or if it lies in a slot of the layout that holds
 mostly repeated text, as rotating adverts do. What boilerplate covers is removed, and the unique runs stay. Furniture
-that is never repeated, such as reader comments, cannot be found that way and goes by its markup.
+that is never repeated, such as reader comments, cannot be found that way and goes by its markup. Markup that only
+hints at furniture is weighed last, against what is left, and never takes away the page's main unique text.
 
 A large host is dealt into shards with a suffix array each, and their counts are added up. A shard reports every
 run that lies in a slot. Other runs need a share of the host. A shard reports those that reach a quarter of it, so a
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import SAME_CASE, chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
 from thermatlas.llm.documents import whole_text
-from thermatlas.llm.html_blocks import ARTICLE, BODY, FURNITURE, MAIN, Block, text_blocks
+from thermatlas.llm.html_blocks import ARTICLE, BODY, FURNITURE, MAIN, Block, settle_hints, text_blocks
 from thermatlas.llm.suffix_array import shared_substrings
 from thermatlas.llm.tables import write_table
 from thermatlas.llm.word_blocks import one_list
@@ -223,7 +224,8 @@ def _distinct_streams(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -
         rows = []
         for page in batch.to_pylist():
             blocks = text_blocks(page.pop("html"))
-            content = "\n".join([page["host"], *(block.text for block in blocks if block.zone != FURNITURE)])
+            own = (block.text for block in settle_hints(blocks) if block.zone != FURNITURE)
+            content = "\n".join([page["host"], *own])
             digest, (stream, slots) = xxhash.xxh3_64_intdigest(content.encode()) >> 1, _stream(blocks, rules)
             stream = zstandard.compress(stream)
             # Of a page's copies, the one with the least checksum stands for all, whichever task sees it.
@@ -318,19 +320,22 @@ def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
 def _covers(blocks: list[Block], cover: bytes, rules: TemplateRules) -> list[bytes]:
     """For each block, the strength of the boilerplate over each of its words.
 
-    A page without any run of its own is a near copy of others. What merely recurs in its fullest slot is its story.
+    A page is a near copy of others if it has no run of its own, or fewer words of its own than merely recur in its
+    fullest slot. Those are then its story.
     """
     covers, start = [], 0
     for block in blocks:
         covers.append(cover[start : start + block.text.count(" ") + 1])
         start += len(covers[-1]) + 1
-    sizes = Counter()
-    for block, covered in zip(blocks, covers):
-        if block.zone != FURNITURE:
-            if bytes(rules.min_run) in covered:
-                return covers
-            sizes[block.zone, block.slot] += covered.count(0) + covered.count(_RECURRING)
-    story = max(sizes, key=sizes.get, default=None)
+    own, recurring, has_run = Counter(), Counter(), False
+    for block, settled, covered in zip(blocks, settle_hints(blocks), covers):
+        if settled.zone != FURNITURE:
+            own[block.zone, block.slot] += covered.count(0)
+            recurring[block.zone, block.slot] += covered.count(_RECURRING)
+            has_run |= bytes(rules.min_run) in covered
+    story = max(own, key=(own + recurring).__getitem__, default=None)
+    if has_run and recurring[story] <= own.total():
+        return covers
     return [
         covered.replace(bytes([_RECURRING]), b"\0") if (block.zone, block.slot) == story else covered
         for block, covered in zip(blocks, covers)
@@ -342,8 +347,8 @@ def _unique_text(blocks: list[Block], covers: list[bytes], rules: TemplateRules)
 
     Unmarked text outside ``<article>`` or ``<main>`` counts as furniture only if they hold most of what remains.
     """
-    lines, template_words, words = [], 0, [0] * (ARTICLE + 1)
-    for (text, zone, _), covered in zip(blocks, covers):
+    unique, template_words, words = [], 0, [0] * (ARTICLE + 1)
+    for (text, zone, *place), covered in zip(blocks, covers):
         size = remaining = len(covered)
         if 0 not in covered and (zone != ARTICLE or min(covered) == _IN_ARTICLE):
             remaining = 0
@@ -352,8 +357,9 @@ def _unique_text(blocks: list[Block], covers: list[bytes], rules: TemplateRules)
             kept = [word for run in runs if not run[0][1] or len(run) < rules.min_run for word, _ in run]
             text, remaining = " ".join(kept), len(kept)
         template_words += size - remaining
-        words[zone] += remaining
         if remaining:
-            lines.append((zone, text))
+            unique.append(Block(text, zone, *place))
+    for block in (lines := settle_hints(unique)):
+        words[block.zone] += block.text.count(" ") + 1
     lowest = next((zone for zone in (ARTICLE, MAIN) if 2 * sum(words[zone:]) > sum(words[BODY:])), BODY)
-    return "\n".join(text for zone, text in lines if zone >= lowest), template_words, sum(words[:lowest])
+    return "\n".join(line.text for line in lines if line.zone >= lowest), template_words, sum(words[:lowest])
