@@ -4,7 +4,8 @@
              = backoff(h) * P(w | h shortened)      otherwise
 
 backoff(h) hands exactly what the discounts freed to the unseen words, so every context's probabilities sum to 1.
-At the bottom, what the single words' discounts freed is the probability of an unknown word.
+Single words back off in the same way to a model of spellings, so an unknown word gets only its own part of what
+they freed: after each byte a word ends with a fixed probability, and all bytes are equally likely.
 
 Counts and weights cover all training text, with no cut-off, and lie in tables partitioned by a 60-bit hash of the
 n-gram. Blocks of documents fetch the entries that they need, and evaluate the recursion for each of their tokens.
@@ -13,11 +14,11 @@ n-gram. Blocks of documents fetch the entries that they need, and evaluate the r
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from thermatlas.workspace import new_folder
 DISCOUNT_LIMIT = 5
 # Here they give up this much of one occurrence, so that no context makes an unseen word impossible.
 RESERVE = 0.01
+# In the model of spellings, the probability that a word ends after a byte.
+WORD_END = 1 / 6
 
 # A table has one row per shard, with the shard's keys in order and their values.
 _SCHEMAS = {
@@ -41,13 +44,16 @@ _SCHEMAS = {
 _UNSEEN = {"counts": np.int64(0), "backoffs": np.float64(1)}
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, add_one_score double, score double"
 _SHARD_TOKENS = 2_000_000
-# The lowest bits of a key hold the n-gram's order.
+# The lowest bits of a key hold the n-gram's order. The empty context's key is 0.
 _ORDER_BITS = 3
 _START, _END = np.uint64(1), np.uint64(2)
 
 
 class Summary(NamedTuple):
-    """The small part of a model. ``losses[n - 1][c]`` is what an n-gram seen c times gives up."""
+    """The small part of a model. ``losses[n - 1][c]`` is what an n-gram seen c times gives up.
+
+    ``unknown`` is the backoff weight from single words to spellings.
+    """
 
     order: int
     shards: int
@@ -83,6 +89,8 @@ class KatzModel:
                 word_counts = step.counts if word_counts is None else word_counts
             add_one = (word_counts + 1) / (summary.tokens + summary.vocabulary + 1)
             sums = {"n_known": np.sign(word_counts), "add_one_score": np.log10(add_one), "score": np.log10(probability)}
+            if summary.tokens:
+                sums["score"][word_counts == 0] += tokens.spellings(word_counts == 0)
             return pa.table(
                 {"doc_id": block["doc_ids"][0].values, "held_out": block["marks"][0].values, "n_tokens": tokens.lengths}
                 | {name: np.add.reduceat(values, tokens.starts) for name, values in sums.items()}
@@ -120,11 +128,11 @@ def fit(corpus: DataFrame, order: int = 2, folder: str | None = None) -> KatzMod
     for length, count, ngrams in classes.count().collect():
         frequencies[length - 1][count] = ngrams
     losses = [good_turing_losses(of_order) for of_order in frequencies]
-    freed = sum(words * losses[0][min(count, DISCOUNT_LIMIT + 1)] for count, words in sorted(frequencies[0].items()))
-    unknown = freed / tokens if tokens else 1.0
-    summary = Summary(order, shards, documents, tokens, sum(frequencies[0].values()), unknown, losses)
+    summary = Summary(order, shards, documents, tokens, sum(frequencies[0].values()), 1.0, losses)
 
     backoffs = write_partitioned(_backoffs(corpus, counts, summary), f"{folder}/backoffs", "shard", shards)
+    for (weight,) in backoffs.where("get(keys, 0) = 0").select(F.col("values")[0]).collect():
+        summary = summary._replace(unknown=weight)
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary._asdict()))).write.text(f"{folder}/summary")
     return KatzModel(summary, counts, backoffs)
 
@@ -166,6 +174,12 @@ class _Tokens:
         self.training = ~np.repeat(blocks["marks"][row].values.to_numpy(zero_copy_only=False), self.lengths)
         self._hashes = np.append(hash_strings(words.distinct), [_END, _START])
         self._codes = np.append(np.insert(words.codes, np.cumsum(words.lengths), -2), -1)
+        self._sizes = np.append(pc.binary_length(words.distinct).to_numpy(), [np.inf, np.inf])
+
+    def spellings(self, chosen: np.ndarray) -> np.ndarray:
+        """The log10 probabilities of the chosen tokens in the model of spellings, which never gives an end token."""
+        sizes = self._sizes[self._codes[:-1][chosen]]
+        return np.log10(WORD_END / (1 - WORD_END)) + sizes * np.log10((1 - WORD_END) / 256)
 
     def before(self, values: np.ndarray, at_start: float) -> np.ndarray:
         """For each token, the value of the token before it in its document."""
@@ -234,14 +248,20 @@ def _backoffs(corpus: DataFrame, counts: DataFrame, summary: Summary) -> DataFra
 
     def sum_in_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = _Tokens(block, 0)
-        parcels = [route.summands(tokens.block, np.empty(0, np.int64), [])]
-        for shorter, step in pairwise(_steps(tokens, answers, summary)):
+        steps = _steps(tokens, answers, summary)
+        shorter = next(steps)
+        # Each of an n-gram's c occurrences adds one c-th, so the corpus as a whole adds the n-gram once.
+        part = 1 / shorter.counts[tokens.training]
+        of_words = shorter.loss[tokens.training] @ part, 10 ** tokens.spellings(tokens.training) @ part
+        keys = np.zeros(int(tokens.training.any()), np.int64)
+        parcels = [route.summands(tokens.block, keys, [np.full(len(keys), share) for share in of_words])]
+        for step in steps:
             contexts = tokens.before(shorter.places[:-1], shorter.places[-1])
-            # Each of an n-gram's c occurrences adds one c-th, so the corpus as a whole adds the n-gram once.
             part = tokens.training / np.maximum(step.counts, 1)
             freed, covered = (np.bincount(contexts, share * part) for share in (step.loss, shorter.seen))
             used = np.flatnonzero(freed)
             parcels.append(route.summands(tokens.block, shorter.keys[used], [freed[used], covered[used]]))
+            shorter = step
         return pa.Table.from_batches(parcels)
 
     def weight(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
