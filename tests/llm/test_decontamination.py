@@ -60,6 +60,8 @@ def test_passages_are_placed_exactly_or_by_proximity(spark):
     exact = [(1, "7", 1, 5), (1, "7", 6, 9)]
     assert_same_rows(find_passages(index, items(spark, [(7, "a b c d")]), 3), exact)
     assert_same_rows(find_passages(index, items(spark, [(7, "a b c d")]), 3, slop=1), [*exact, (2, "7", 0, 4)])
+    both = contamination(index, items(spark, [(7, "a b c d")]), 3, near_slop=1)
+    assert_same_rows(both, [(1, 9, 7, ["7"], 7, ["7"]), (2, 4, 0, [], 4, ["7"]), (3, 3, 0, [], 0, [])])
 
 
 def test_only_the_contaminated_text_of_a_repeated_id_goes(spark):
@@ -80,4 +82,6 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
         for doc_id, n_words, n_hit, ids in plain_contamination(sample_rows, benchmark)
     ]
     assert any(row[-1] for row in expected)
+    near = plain_contamination(sample_rows, benchmark, 10, 2)
+    expected = [(*row, n_near, len(ids)) for row, (*_, n_near, ids) in zip(expected, near)]
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)

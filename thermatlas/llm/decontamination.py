@@ -30,7 +30,7 @@ _INDEX = (
     "segment bigint, term string, occurrences bigint, positions array<int>, "
     "documents array<struct<doc_id: bigint, digest: bigint, n_words: bigint>>"
 )
-_MATCHES = "segment bigint, slot bigint, item_id string, start bigint, end bigint"
+_MATCHES = "segment bigint, slop bigint, slot bigint, item_id string, start bigint, end bigint"
 
 
 def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int = 16 << 20) -> DataFrame:
@@ -68,36 +68,39 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 10, slop: in
     one window, and one without words matches nothing. With ``slop`` above 0 the words must keep their order, but
     that many others may stand between them in all. Overlapping matches of one item are merged.
     """
-    found = _matches(index, items, window, slop).join(_documents(index).hint("merge"), ["segment", "slot"])
+    found = _matches(index, items, window, {slop}).join(_documents(index).hint("merge"), ["segment", "slot"])
     return found.select("doc_id", "item_id", "start", "end")
 
 
-def contamination(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+def contamination(
+    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, near_slop: int | None = None
+) -> DataFrame:
     """For every indexed row: ``doc_id``, ``n_words``, ``n_hit`` words inside matches, and the ``item_ids`` matched.
 
-    The ids are distinct and sorted as text. Items without an id hit words but are not listed.
+    The ids are distinct and sorted as text. Items without an id hit words but are not listed. With ``near_slop``,
+    ``n_near`` and ``near_item_ids`` tell the same for that slop, from the same pass over the index.
     """
     covered = """
-        aggregate(array_sort(spans), named_struct('words', 0L, 'reach', 0L),
+        aggregate(array_sort({}), named_struct('words', 0L, 'reach', 0L),
             (sum, span) -> named_struct(
                 'words', sum.words + greatest(span.end - greatest(span.start, sum.reach), 0L),
                 'reach', greatest(sum.reach, span.end))).words
     """
-    hits = (
-        _matches(index, items, window, slop)
-        .groupBy("segment", "slot")
-        .agg(F.expr("collect_set(struct(start, end)) AS spans"), F.expr("array_sort(collect_set(item_id)) AS item_ids"))
-    )
+    slops = {("n_hit", "item_ids"): slop} | ({} if near_slop is None else {("n_near", "near_item_ids"): near_slop})
+    gathered, figures = [], []
+    for (words, ids), allowed in slops.items():
+        only = f"FILTER (WHERE slop = {allowed})"
+        gathered += f"collect_set(struct(start, end)) {only} AS {words}", f"collect_set(item_id) {only} AS {ids}"
+        figures += f"coalesce({covered.format(words)}, 0L) AS {words}", f"coalesce(array_sort({ids}), array()) AS {ids}"
+    hits = _matches(index, items, window, set(slops.values())).groupBy("segment", "slot").agg(*map(F.expr, gathered))
     report = _documents(index).join(hits.hint("merge"), ["segment", "slot"], "left")
-    return report.selectExpr(
-        "doc_id", "n_words", f"coalesce({covered}, 0L) AS n_hit", "coalesce(item_ids, array()) AS item_ids"
-    )
+    return report.selectExpr("doc_id", "n_words", *figures)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows, with all their columns, in which no window of an item occurs. Repeated rows stay or go together."""
     index, key = build_index(docs), unused_name(docs, "key")
-    places = _matches(index, items, window, slop).select("segment", "slot").distinct()
+    places = _matches(index, items, window, {slop}).select("segment", "slot").distinct()
     hit = _documents(index).join(places.hint("merge"), ["segment", "slot"], "left_semi")
     hit = checkpoint(hit.selectExpr(f"struct(doc_id IS NULL AS unnamed, doc_id, digest) AS {key}").distinct())
     return docs.withColumn(key, row_key()).join(broadcast_if_small(hit), key, "left_anti").drop(key)
@@ -116,8 +119,8 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
     return worded.selectExpr("item_id", f"explode({windows}) AS terms").distinct()
 
 
-def _matches(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
-    if window < 1 or slop < 0:
+def _matches(index: DataFrame, items: DataFrame, window: int, slops: set[int]) -> DataFrame:
+    if window < 1 or min(slops) < 0:
         raise ValueError("The window must be positive and the slop not negative")
     windows = checkpoint(_windows(items, window))
     count, text_bytes = size_of(windows)
@@ -138,7 +141,9 @@ def _matches(index: DataFrame, items: DataFrame, window: int, slop: int) -> Data
     postings = beside_index(needed).select("segment", "batch", "term", "positions")
 
     def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        found = Segment(stored).search(asked, slop)
+        segment = Segment(stored)
+        by_slop = ((slop, segment.search(asked, slop)) for slop in slops)
+        found = pa.concat_tables(rows.add_column(0, "slop", pa.repeat(slop, len(rows))) for slop, rows in by_slop)
         return found.add_column(0, "segment", pa.repeat(stored["segment"][0], len(found)))
 
     return postings.groupBy("segment", "batch").cogroup(probes.groupBy("place", "part")).applyInArrow(search, _MATCHES)

@@ -103,15 +103,20 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word passages of the benchmark, and of which items.
+
+    ``n_near`` and ``n_near_items`` also count passages into which up to two other words have been put.
+    """
     index = build_index(read_table(spark, data_dir, "documents"))
-    return contamination(index, read_table(spark, data_dir, "benchmark"), window=10).selectExpr(
+    return contamination(index, read_table(spark, data_dir, "benchmark"), window=10, near_slop=2).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
+        "n_near",
+        "bigint(size(near_item_ids)) AS n_near_items",
     )
 
 
