@@ -40,7 +40,7 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
-def learn_rules(statistics: ByName, targets: np.ndarray, max_rules: int = 20, min_cover: int = 2) -> list[Rule]:
+def learn_rules(statistics: ByName, targets: np.ndarray, min_cover: int = 2) -> list[Rule]:
     """Rules that pick out the rows whose ``targets`` are true, in the order in which they apply.
 
     Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.
@@ -48,7 +48,7 @@ def learn_rules(statistics: ByName, targets: np.ndarray, max_rules: int = 20, mi
     """
     cuts = {name: _rounded(cut_points(values, _THRESHOLDS)) for name, values in statistics.items()}
     rules, remaining = [], np.arange(len(targets))
-    while len(rules) < max_rules and targets[remaining].any():
+    while targets[remaining].any():
         by_class = remaining[np.argsort(~targets[remaining], kind="stable")]
         growing, pruning = np.delete(by_class, np.s_[2::3]), by_class[2::3]
         rule = _prune(_grow(statistics, targets, growing, cuts), statistics, targets, pruning)
