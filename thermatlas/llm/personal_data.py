@@ -14,7 +14,17 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
     ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
 }
+# Given names that stand in for unlisted ones whose gender is known.
+SPARE_NAMES = {
+    "female": "Amy Eva Ida Mia Cora Nora Ruth Vera Agnes Clara Diana Irene Amelia Bianca Judith Teresa Cecilia Eleanor "
+    "Miranda Rebecca Beatrice Caroline Florence Victoria",
+    "male": "Ian Leo Max Tom Adam Carl Hugo Owen Felix Henry Oscar Simon Arthur Edward Martin Victor Bernard Gregory "
+    "Patrick Vincent Benjamin Jonathan Nicholas Theodore",
+}
+MONTHS = "January February March April May June July August September October November December".split()
+STREET_KINDS = "Avenue|Ave|Boulevard|Drive|Lane|Road|Rd|Street|St|Terrace"
 
+_MONTH = f"(?:{'|'.join(MONTHS)})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 _NUMBER_END = r"(?![\p{L}\d])"
@@ -28,49 +38,37 @@ PATTERNS = {
     + _NUMBER_END,
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
     "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|(?<!\d[ -])0\d{1,4}[ -]\d{3,4}[ -]\d{4}(?![ -]\d)"
     rf"|\+\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{7,12}}){_NUMBER_END}",
+    "street": rf"\d{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}} (?:{STREET_KINDS})(?!\p{{L}})",
+    "birth_date": rf"(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}})(?!\d)",
 }
-
-_START = r"(?<![\p{L}\d])"
-_ALL_GIVEN_NAMES = " ".join(GIVEN_NAMES.values()).split()
-_TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Sra?)\.?|Miss|Herr|Frau|Madame|Monsieur)"
-_NAME = rf"(?!{_TITLE}(?!\p{{L}}))(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}++(?:-\p{{Lu}}\p{{Ll}}++)?(?![\p{{L}}\d])"
-_INITIALS = r"(?:\p{Lu}\. ?)*+"
+# What must stand before a kind that is otherwise harmless.
+_CONTEXTS = {"birth_date": r"(?=[\dA-S])(?<=(?i:born|born on|birth|birthday|dob):? )"}
+
+# Words that often begin a sentence, and are never a name.
+_FUNCTION_WORDS = (
+    "an and are as at but by dear for from he her his if in is it my no not of on or our she so thanks that the "
+    "their then there these they this those to we what when with you your"
+).split()
+
+START = r"(?<![\p{L}\d])"
+TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Sra?)\.?|Miss|Herr|Frau|Madame|Monsieur)"
+NAME = (
+    rf"(?!(?:{TITLE}|(?i:{'|'.join(_FUNCTION_WORDS)}))(?!\p{{L}}))"
+    r"(?:O'|Ma?c)?\p{Lu}(?:\p{Ll}++|\p{Lu}++)(?:-\p{Lu}\p{L}++)?(?![\p{L}\d])"
+)
+INITIALS = r"(?:\p{Lu}\. ?){0,8}+"
+
+_FORMS = "|".join(_CONTEXTS.get(kind, "") + pattern for kind, pattern in PATTERNS.items())
+# Everything of a known form, and that with every word or initial that may be a name. Group 1 is an initial's name.
+FORM_MENTIONS = f"{START}(?:{_FORMS})"
+ALL_MENTIONS = rf"{START}(?:{_FORMS}|(?=\p{{Lu}})(?:{NAME}|\p{{Lu}}(?=\. ?{INITIALS}({NAME}))))"
 _YEARS = r"^(?:(?:1[5-9]|20)\d\d(?:[ -]|$)){4}$"
 
 
-def leading_words(text: Column) -> Column:
-    """The distinct capitalised words that would introduce a person if they were given names."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_NAME}(?= \p{{Lu}})"), 0))
-
-
-def person_names(text: Column, further: Column | None = None) -> Column:
-    """The distinct given names and surnames that a text introduces, by a title or by a given name.
-
-    That is a common one, or one of the text's :func:`leading_words` in the array ``further``. All capitalised words
-    that follow belong to the person, also beyond initials.
-    """
-    opening = rf"(?=\p{{Lu}}){_START}(?:{_TITLE}|{'|'.join(_ALL_GIVEN_NAMES)}"
-    rest = rf")(?: {_TITLE}(?= ))*+(?: {_INITIALS}{_NAME})++"
-    pattern = F.lit(opening) if further is None else F.concat_ws("|", F.lit(opening), further)
-    people = F.array_join(F.regexp_extract_all(text, F.concat(pattern, F.lit(rest)), 0), " ")
-    return F.array_distinct(F.regexp_extract_all(people, F.lit(_START + _NAME), 0))
-
-
-def mention_pattern(names: Column) -> Column:
-    """The pattern for all mentions in a text.
-
-    Once introduced, a name also counts where it stands alone. An initial counts only before such a name.
-    """
-    longer_first = F.array_join(F.sort_array(names, asc=False), "|")
-    name_or_initial = rf"|(?=\p{{Lu}})(?:(?:%1$s)(?!\p{{L}})|\p{{Lu}}(?=\. ?{_INITIALS}(?:%1$s)(?!\p{{L}})))"
-    name_pattern = F.format_string(name_or_initial, longer_first)
-    forms = F.lit(f"{_START}(?:{'|'.join(PATTERNS.values())}")
-    return F.concat(forms, F.when(F.size(names) > 0, name_pattern).otherwise(""), F.lit(")"))
-
-
 def kind_of(mention: Column) -> Column:
-    """A kind of ``PATTERNS``, ``given_name``, ``initial`` or ``surname``. Null for a number with a wrong checksum.
+    """The kind of ``PATTERNS`` that a mention has, if any. Null for a number with a wrong checksum.
 
     Sixteen digits are a card whatever their checksum, unless they are four years: a mistyped number still gives
     nearly all of the real one away.
@@ -78,20 +76,28 @@ def kind_of(mention: Column) -> Column:
     digits = digits_of(mention)
     is_card = ((F.length(digits) == 16) | (luhn_sum(digits) % 10 == 0)) & ~mention.rlike(_YEARS)
     checks = {"card": is_card, "iban": iban_remainder(_without_spaces(mention)) == 1}
-    kind = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").when(mention.rlike(r"^\p{Lu}$"), "initial")
+    kind = F.when(~mention.rlike("[0-9@:]"), F.lit(None))
     for name, pattern in PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
-    return kind.otherwise("surname")
+    return kind
+
+
+def name_identity(word: Column) -> Column:
+    """What all spellings of a name share: only its first letter is a capital."""
+    return F.concat(F.substring(word, 1, 1), F.substr(F.lower(word), F.lit(2)))
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of one entity share: an address in lower case, or a number's digits without a leading +1."""
-    national = F.regexp_replace(digits_of(mention), r"^1(?=\d{10}$)", "")
+    """What all spellings of one entity share: an address in lower case, or a number's digits.
+
+    A phone number is known by its last nine digits, which are the same with and without a country code.
+    """
     return (
         F.when(kind.isin("email", "ipv6"), F.lower(mention))
         .when(kind == "iban", _without_spaces(mention))
-        .when(kind == "phone", national)
+        .when(kind == "phone", F.right(digits_of(mention), F.lit(9)))
         .when(kind.isin("card", "ssn"), digits_of(mention))
+        .when(kind.isin("given_name", "surname"), name_identity(mention))
         .otherwise(mention)
     )
 

@@ -1,6 +1,7 @@
 """Ready-made reports: each operator applied to a whole input table, as a function of ``(spark, data_dir)``."""
 
 import hashlib
+import logging
 import os
 from pathlib import Path
 
@@ -42,6 +43,9 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores QUALIFY rank <= 5
 """
 
+_PUBLIC_KEY = "thermatlas"
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` or ``conversations``."""
@@ -142,7 +146,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "thermatlas")
+    if (key := spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_KEY)) == _PUBLIC_KEY:
+        _log.warning("The surrogates come from a public key. Set %s before using real data.", SURROGATE_KEY_SETTING)
     return replace_personal_data(read_table(spark, data_dir, "documents"), key)
 
 

@@ -9,21 +9,24 @@ import hmac
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermatlas.functions.evaluation import once
 from thermatlas.llm.documents import row_key
+from thermatlas.llm.person_names import find_names, may_name_someone
 from thermatlas.llm.personal_data import (
+    ALL_MENTIONS,
+    FORM_MENTIONS,
     GIVEN_NAMES,
+    MONTHS,
+    SPARE_NAMES,
     characters_of,
     iban_remainder,
     identity_of,
     kind_of,
-    leading_words,
     luhn_sum,
-    mention_pattern,
-    person_names,
+    name_identity,
 )
 from thermatlas.skew import broadcast_if_small, first_rows, salted_join
 from thermatlas.workspace import checkpoint
@@ -54,16 +57,20 @@ SCRIPT_RANGES = {
     "han": (0x4E00, 0x9FA5),
     "hangul": (0xAC00, 0xD7A3),
 }
-# By kind, the beginning and the end that a surrogate keeps: country code, card network, top-level domain, and the
-# endings that mark a surname's gender.
+# By kind, the beginning and the end that a surrogate keeps: a phone number's region, the kind of a street, a card's
+# network, a country code, a top-level domain, and the endings that mark a surname's gender.
 _KEPT = {
-    "phone": (r"^(?:\d\d(?=\d{9})|\d)", "$"),
+    "phone": (r"^\d", "$"),
+    "street": ("^", r" \S+$"),
     "card": (r"^\d", "$"),
     "iban": ("^..", "$"),
     "email": ("^", r"\.[^.]+$"),
     "surname": ("^", r"(?<=..)(?:[оеё]ва?|ина?|ская|ский|ου|ος|ης|ας|sk[ai]|ová)$"),
 }
 _MENTIONS_PER_TASK = 100_000
+# A name of known gender makes this many draws among the spare names, and then gets a made-up one with its ending.
+_SPARE_DRAWS = 4
+_GENDER_ENDINGS = {"female": "a", "male": "o"}
 
 
 def replace_personal_data(
@@ -76,18 +83,19 @@ def replace_personal_data(
 
     ``given_names`` adds to the built-in ones. It has ``name``, ``gender`` and ``script``, as in ``GIVEN_NAMES``.
     """
+    spark = docs.sparkSession
     rows = docs.select(row_key().alias("key"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    names, successors = person_names(F.col("text")), None
-    if given_names is not None:
-        successors = broadcast_if_small(checkpoint(_given_name_cycles(given_names, key)))
-        rows, names = _with_given_names(rows, successors), person_names(F.col("text"), F.col("given_names"))
-    mentions = checkpoint(_mentions(rows, names, successors))
+    rows = rows.withColumn("has_run", may_name_someone(F.col("text")))
+    # Only the texts that may need a change are stored and shuffled.
+    is_suspect = F.col("has_run") | (F.col("text").rlike("[0-9@]") & F.col("text").rlike(FORM_MENTIONS))
+    suspects, successors = checkpoint(rows.where(is_suspect)), checkpoint(_given_name_cycles(spark, given_names, key))
+    mentions = checkpoint(_mentions(suspects, find_names(suspects.where("has_run"), rows, successors)))
     entities = mentions.where("kind IS NOT NULL")
-    surrogates = assign_surrogates(entities.select("kind", "identity").distinct(), key, attempts, successors)
+    surrogates = assign_surrogates(entities.select("kind", "identity", "gender").distinct(), key, attempts, successors)
     replaced = salted_join(surrogates, entities, ["kind", "identity"], _MENTIONS_PER_TASK)
     per_text = (
         replaced.select("key", "place", "kind", _in_form_of(F.col("mention"), F.col("surrogate")).alias("mention"))
-        .unionByName(mentions.where("kind IS NULL").drop("identity"))
+        .unionByName(mentions.where("kind IS NULL").drop("identity", "gender"))
         .groupBy("key")
         .agg(
             F.expr("array_sort(collect_list(struct(place, mention))).mention AS fillers"),
@@ -95,9 +103,10 @@ def replace_personal_data(
             F.array_sort(F.collect_set("kind")).alias("kinds"),
         )
     )
-    gaps = F.split("text", mention_pattern(names), -1)
+    gaps = F.when(F.col("has_run"), F.split("text", ALL_MENTIONS)).otherwise(F.split("text", FORM_MENTIONS))
     filled = F.array_join(F.zip_with(gaps, "fillers", lambda gap, filler: F.concat_ws("", gap, filler)), "")
-    return rows.join(per_text.hint("merge"), "key", "left").select(
+    joined = suspects.join(per_text.hint("merge"), "key", "left")
+    return joined.unionByName(rows.where(~is_suspect.eqNullSafe(True)), allowMissingColumns=True).select(
         "key.doc_id",
         F.when(F.col("fillers").isNull(), F.col("text")).otherwise(filled).alias("text"),
         F.expr("coalesce(n_replaced, 0) AS n_replaced"),
@@ -108,24 +117,27 @@ def replace_personal_data(
 def assign_surrogates(
     entities: DataFrame, key: str, attempts: int = 12, successors: DataFrame | None = None
 ) -> DataFrame:
-    """Add a ``surrogate`` to distinct rows of ``kind`` and ``identity``.
+    """Add a ``surrogate`` to distinct rows of ``kind`` and ``identity``, which may have a ``gender``.
 
     Given names move one step along a keyed cycle through the names of their script and gender, and initials through
     their alphabet. ``successors`` holds such cycles for other names than the built-in ones. For all that has no
     cycle, a draw is refused if it is a real entity or someone's surrogate. Of entities that draw alike, the least
     wins, and the others draw again.
     """
-    kind, identity = F.col("kind"), F.col("identity")
-    next_name = _next_in_cycle(map(str.split, GIVEN_NAMES.values()), key)[identity]
-    if successors is not None:
-        entities, next_name = entities.join(successors, "identity", "left"), F.col("successor")
+    kind, identity, next_name = F.col("kind"), F.col("identity"), F.col("successor")
+    if successors is None:
+        successors = _given_name_cycles(entities.sparkSession, None, key)
+    if "gender" not in entities.columns:
+        entities = entities.withColumn("gender", F.lit(None).cast("string"))
+    entities = entities.join(broadcast_if_small(successors), "identity", "left")
     next_initial = _next_in_cycle(map(str.upper, ALPHABETS), key)[identity]
     moved = F.when(kind == "given_name", next_name).when(kind == "initial", next_initial)
     entities = entities.withColumn("surrogate", moved).drop("successor")
     settled, waiting = [entities.where("surrogate IS NOT NULL")], entities.where("surrogate IS NULL").drop("surrogate")
     taken = entities.selectExpr("kind", "explode(array_compact(array(identity, surrogate))) AS surrogate")
     for attempt in range(attempts):
-        drawn = waiting.withColumn("seed", once(_seed(key, attempt))).withColumn("surrogate", _draw()).drop("seed")
+        seeded = waiting.withColumn("seed", once(_seed(key, attempt))).withColumn("drawn", once(_draw()))
+        drawn = seeded.select("kind", "identity", _of_gender(F.col("drawn"), attempt).alias("surrogate"))
         claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
         claims = claims.agg(F.min("identity").alias("identity"), F.expr("bool_and(identity IS NOT NULL) AS is_free"))
         winners = checkpoint(claims.where("is_free").drop("is_free"))
@@ -135,38 +147,35 @@ def assign_surrogates(
         if not waiting.count():
             break
     tag = F.format_string("[%s:%s]", "kind", F.substring(_seed(key, attempts), 1, 32))
-    return reduce(lambda a, b: a.unionByName(b), settled, waiting.withColumn("surrogate", tag))
-
+    settled.append(waiting.withColumn("surrogate", tag))
+    return reduce(DataFrame.union, (part.select("kind", "identity", "surrogate") for part in settled))
 
-def _with_given_names(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the ``given_names`` by which each text may introduce a person; null if it has none."""
-    words = rows.select("key", F.explode(leading_words(F.col("text"))).alias("identity"))
-    found = words.join(known, "identity").groupBy("key").agg(F.collect_set("identity").alias("given_names"))
-    return rows.join(broadcast_if_small(checkpoint(found)), "key", "left")
 
+def _mentions(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Once a text has introduced a name, it also counts where it stands alone. An initial counts only before one."""
+    mention, before = (F.regexp_extract_all("text", F.lit(ALL_MENTIONS), group) for group in (0, 1))
+    mention = F.when(F.col("has_run"), mention).otherwise(F.regexp_extract_all("text", F.lit(FORM_MENTIONS), 0))
+    before = F.when(F.col("has_run"), before).otherwise(F.array())
+    found = rows.select("key", F.posexplode(F.arrays_zip(mention.alias("mention"), before.alias("before"))))
+    words = found.selectExpr("key", "pos AS place", "col.mention", "nullif(col.before, '') AS before").distinct()
+    words = words.withColumn("identity", name_identity(F.coalesce("before", "mention")))
+    of_name = F.expr("if(before IS NULL OR kind IS NULL, kind, 'initial')")
+    named = words.join(names.hint("merge"), ["key", "identity"], "left")
+    kinds = named.withColumn("kind", once(F.coalesce(of_name, kind_of(F.col("mention")))))
+    return kinds.withColumn("identity", identity_of(F.col("mention"), F.col("kind"))).drop("before")
 
-def _mentions(rows: DataFrame, names: Column, known: DataFrame | None) -> DataFrame:
-    named = rows.withColumn("names", once(names))
-    may_have_any = F.col("text").rlike("[0-9@]") | (F.size("names") > 0)
-    found = F.when(may_have_any, F.regexp_extract_all("text", mention_pattern(F.col("names")), 0))
-    mentions = named.select("key", F.posexplode(found).alias("place", "mention")).distinct()
-    with_kinds = mentions.withColumn("kind", once(kind_of(F.col("mention"))))
-    mentions = with_kinds.withColumn("identity", identity_of(F.col("mention"), F.col("kind")))
-    if known is None:
-        return mentions
-    marked = mentions.join(known.selectExpr("identity", "'given_name' AS listed"), "identity", "left")
-    return marked.withColumn("kind", F.coalesce("listed", "kind")).drop("listed")
 
-
-def _given_name_cycles(given_names: DataFrame, key: str) -> DataFrame:
+def _given_name_cycles(spark: SparkSession, given_names: DataFrame | None, key: str) -> DataFrame:
     """Each built-in or further name as ``identity``, with its ``successor``; null if it is alone of its sort.
 
     A name counts once: the caller's entry goes before the built-in one, and of several entries the least.
     """
     rows = [(name, *sort, True) for sort, names in GIVEN_NAMES.items() for name in names.split()]
-    common = given_names.sparkSession.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))
-    further = given_names.selectExpr("name AS identity", "lower(script) AS script", "lower(gender) AS gender")
-    listed = further.where("identity IS NOT NULL").withColumn("is_common", F.lit(False)).union(common)
+    listed = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))
+    listed = listed.toDF("identity", "script", "gender", "is_common")
+    if given_names is not None:
+        further = name_identity(F.col("name")), F.lower("script"), F.lower("gender"), F.lit(False)
+        listed = listed.union(given_names.where("name IS NOT NULL").select(*further))
     names = first_rows(listed, ["identity"], ["is_common", "script", "gender"]).withColumn("kind", F.lit("given_name"))
     cycle = Window.partitionBy("script", "gender").orderBy(_seed(key, 0))
     successor = F.coalesce(F.lead("identity").over(cycle), F.first("identity").over(cycle))
@@ -212,18 +221,40 @@ def _draw() -> Column:
     def like_hex_digit(character: Column, place: Column) -> Column:
         return F.when(character == ":", character).otherwise(F.lower(F.hex(_random_below(F.lit(16), place))))
 
+    def like_date_part(part: Column, place: Column) -> Column:
+        number = F.lpad((1 + _random_below(F.when(F.length(part) == 1, 9).otherwise(12), place)), F.length(part), "0")
+        return (
+            F.when(part.rlike(r"\d{4}"), (1930 + _random_below(F.lit(80), place)).cast("string"))
+            .when(part.rlike(r"\d"), number)
+            .when(part.isin(MONTHS), F.get(F.lit(MONTHS), _random_below(F.lit(len(MONTHS)), place)))
+            .otherwise(part)
+        )
+
     account_check = F.format_string("%02d", 98 - iban_remainder(F.overlay(scrambled, F.lit("00"), 3)))
     card_body = F.left(scrambled, F.length(identity) - 1)
     check_digit = F.pmod(luhn_sum(identity) - luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10)).cast("string")
     return (
         F.when(kind == "ip", F.array_join(F.transform(F.split(identity, r"\."), like_octet), "."))
         .when(kind == "ipv6", F.array_join(F.transform(characters_of(identity), like_hex_digit), ""))
+        .when(kind == "birth_date", F.array_join(F.transform(F.split(identity, r"\b"), like_date_part), ""))
         .when(kind == "iban", F.overlay(scrambled, account_check, 3))
         .when(kind == "card", F.concat(card_body, check_digit))
         .otherwise(scrambled)
     )
 
 
+def _of_gender(drawn: Column, attempt: int) -> Column:
+    """For a name in Latin letters whose ``gender`` is known, an equally long one of that gender."""
+    length, choices = F.length("identity"), []
+    for gender, names in SPARE_NAMES.items():
+        offered = F.split(F.lit(names if attempt < _SPARE_DRAWS else ""), " ")
+        fitting = F.filter(offered, lambda name: F.length(name) == length)
+        spare = F.get(fitting, _random_below(F.greatest(F.size(fitting), F.lit(1)), F.lit(0)))
+        made_up = F.concat(F.left(drawn, length - 1), F.lit(_GENDER_ENDINGS[gender]))
+        choices.append(F.when((F.col("gender") == gender) & drawn.rlike(r"^\p{IsLatin}"), F.coalesce(spare, made_up)))
+    return F.coalesce(*choices, drawn)
+
+
 def _like_character(character: Column, place: Column) -> Column:
     """Another character of the same alphabet and case. Letters of unlisted scripts become Latin ones."""
     code, scripts = F.ascii(F.lower(character)), F.lit([list(ends) for ends in SCRIPT_RANGES.values()])
@@ -251,11 +282,12 @@ def _in_form_of(mention: Column, surrogate: Column) -> Column:
         is_replaced = character.rlike(r"\w") & (from_end <= F.length(surrogate))
         return F.when(is_replaced, F.substring(surrogate, -from_end, 1)).otherwise(character)
 
-    kind, characters = F.col("kind"), characters_of(mention)
+    kind, characters, letters = F.col("kind"), characters_of(mention), characters_of(surrogate)
     return (
         F.when(surrogate.startswith("["), surrogate)
         .when(kind.isin("phone", "card", "ssn", "iban"), F.array_join(F.transform(characters, filled_in), ""))
-        .when(kind == "email", F.array_join(F.zip_with(characters, characters_of(surrogate), _in_case_of), ""))
+        .when(kind.isin("email", "surname"), F.array_join(F.zip_with(characters, letters, _in_case_of), ""))
+        .when((kind == "given_name") & (mention == F.upper(mention)), F.upper(surrogate))
         .when(kind == "ipv6", _in_case_of(mention, surrogate))
         .otherwise(surrogate)
     )
