@@ -128,3 +128,17 @@ def test_rule_verdicts_on_the_sample(spark, sample_dir, sample_rows, sample_labe
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in report)
     for row in (row for row in report if row.doc_id in sample_labels):
         assert row.kept == (sample_labels[row.doc_id]["quality"] == 1 and not row.base_failed)
+
+
+def test_covering_learns_as_many_rules_as_it_needs():
+    kinds = np.arange(3000) % 100
+    statistics = {f"flag{kind}": (kinds == kind).astype(float) for kind in range(31)}
+    assert len(learn_rules(statistics, kinds < 31)) == 31
+
+
+def test_rules_hold_for_labels_that_they_did_not_learn_from(spark, sample_rows, sample_labels):
+    taught = [(doc_id, row["quality"]) for doc_id, row in sample_labels.items() if doc_id % 3]
+    statistics = text_statistics(documents(spark, sample_rows))
+    verdicts = apply_quality_rules(statistics, learn_quality_rules(statistics, labels(spark, "quality", taught)))
+    unseen = rows_of(verdicts.where("doc_id % 3 = 0 AND NOT base_failed").select("doc_id", "kept"))
+    assert np.mean([kept == sample_labels[n]["quality"] for n, kept in unseen if n in sample_labels]) >= 0.95

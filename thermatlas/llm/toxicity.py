@@ -7,6 +7,7 @@ each pair is added to the loss (counterfactual logit pairing, Garg et al., 2019)
 A text is judged by the worst of its overlapping windows, so that no amount of clean text hides an abusive passage.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -47,6 +48,8 @@ _OTHER_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]"
 _USES_PER_TEXT = 4
 _PAIRS_PER_STEP = 2000
 
+_log = logging.getLogger(__name__)
+
 
 class ToxicityModel(NamedTuple):
     """logit = bias + the sum of each feature's weight times its rate in a window. A stem ends in ``*``."""
@@ -87,13 +90,16 @@ def fit_toxicity(
     """Learn ``labels.toxic`` from the whole texts of at most ``max_rows`` labelled documents.
 
     Spark picks the ``max_features`` most telling features, so the fit sees one bounded vector per distinct text:
-    that of its window with the most evidence. ``pairing`` weighs the counterfactual penalty and ``sparsity`` the L1
-    penalty. :func:`labelled_sample` says which labels count. Without any, every text scores below 0.5.
+    that of its window with the most evidence, or of the last among equals. Reaching that number logs a warning.
+    ``pairing`` weighs the counterfactual penalty and ``sparsity`` the L1 penalty. :func:`labelled_sample` says which
+    labels count. Without any, every text scores below 0.5.
     """
     prefer_small_arrow_batches(docs.sparkSession)
     drawn = labelled_sample(docs, labels, "toxic", whole_text(), max_rows)
     with cached(drawn.selectExpr("example AS text", "label").distinct()) as sample:
         chosen = _telling_features(sample, max_features)
+        if len(chosen) == max_features:
+            _log.warning("All %d places for features are taken; raise max_features to keep more.", max_features)
         features = chosen["feature"].combine_chunks().cast(pa.large_string())
         evidence = chosen["evidence"].to_numpy()
 
