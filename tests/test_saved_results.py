@@ -84,6 +84,17 @@ def test_a_run_removes_nothing_outside_its_own_folder(tmp_path, name):
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 
 
+def test_files_on_remote_storage_share_one_connection(monkeypatch):
+    # Every connection to this in-memory storage begins empty.
+    monkeypatch.setattr(files, "_connections", {})
+    with OwnFolder("mock:///a b%20", "work") as folder:
+        with files.publish(f"{folder}/x=1/note.json") as stream:
+            stream.write(b"{}")
+        assert files.read_json(f"{folder}/x=1/note.json") == {} and files.claim(f"{folder}/1")
+        assert files.list_names(folder) == ["1", "x=1"] and not files.claim(f"{folder}/1")
+    assert files.list_names("mock:///a b%20/") == []
+
+
 def test_a_path_without_scheme_is_on_the_default_file_system(spark):
     cluster = spark.newSession()
     cluster.conf.set("fs.defaultFS", "hdfs://namenode:8020")

@@ -42,9 +42,9 @@ def test_spark_and_python_agree_and_share_the_files_out_exactly(spark, tmp_path,
     # Random line ends and broken UTF-8, made up for the test.
     scraps = b"a \n \r \r\n \xef\xbb\xbf \xc3\xa9 \xc3 \xe2\x82 \xf0\x9f\x98 \xed\xa0\x80 \x80 \0".split(b" ")
     dice, root, expected = random.Random(5), tmp_path / "_in [1] {a,b}*", []
-    for folder in ("", "year=1", "_old", ".git", "_k=v", "_metadata", "x._COPYING_", "a+b é/deep/_er", "d.csv"):
+    for folder in ("", "year=1", "_old", ".git", "_k=v", "_metadata", "x._COPYING_", "a+b é/deep/_er", "d.csv", "a:b"):
         (root / folder).mkdir(parents=True, exist_ok=True)
-        for name in ("A.csv", "_B.csv", ".C.csv", "_k=v.csv", "_metadata.csv", "100% [x]+#?.csv", "a_b.gz.csv"):
+        for name in ("A.csv", "_B.csv", ".C.csv", "_k=v.csv", "_metadata.csv", "100% [x]+#?.csv", "12:30.gz.csv"):
             (file := root / folder / name).write_bytes(content := b"".join(dice.choices(scraps, k=dice.randint(1, 12))))
             lines = brute_force.lines_of(content)[: -1 if content.endswith(b"\n") else None]
             expected += [(f"file:{file}", file.stat().st_mtime_ns // 10**6, *line) for line in enumerate(lines, 1)]

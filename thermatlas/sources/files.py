@@ -179,8 +179,8 @@ def claim(folder: str) -> bool:
 class OwnFolder:
     """A folder that this run makes below ``parent``, under a name that nothing else can have.
 
-    The library deletes only in such folders. There is no way to open an existing one, so neither an argument
-    nor a setting can point a deletion at files from somewhere else or from an earlier run.
+    Apart from a failed :func:`publish`'s draft, the library deletes only in such folders. There is no way to open an
+    existing one, so neither an argument nor a setting can point a deletion at foreign files or an earlier run's.
     """
 
     def __init__(self, parent: str, purpose: str):

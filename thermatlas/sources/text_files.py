@@ -23,8 +23,8 @@ WHOLE_FILE_BYTES = 32 << 20
 PIECE_BYTES = 4 << 20
 
 # Spark passes over files and folders that begin with a dot, or with "_" unless they have a "=", and over unfinished
-# copies. It does enter folders that are named like Parquet summaries.
-_HIDDEN = r"/\.|/_(?![^/]*=|(common_)?metadata[^/]*/)|\._COPYING_/"
+# copies. It does enter folders that are named like Parquet summaries. Hadoop cannot open a name with a colon.
+_HIDDEN = r"/\.|/_(?![^/]*=|(common_)?metadata[^/]*/)|\._COPYING_/|:[^/]*$"
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def decode_lines(content: bytes) -> str:
 
 def _text_source(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     source = spark.read.text(glob_literal(folder), pathGlobFilter="*.csv", recursiveFileLookup=True, **options)
-    return source.selectExpr(
+    return source.where("NOT contains(_metadata.file_name, ':')").selectExpr(
         "value",
         "_metadata.file_path AS uri",
         "_metadata.file_modification_time AS delivered_at",

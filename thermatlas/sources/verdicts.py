@@ -41,5 +41,7 @@ class Verdicts:
     def _check_and_keep(self, named: DataFrame) -> DataFrame:
         checked = check_archives(named, also=["content_id"])
         lasting = checked.where(~F.col("problem").eqNullSafe(REPLACED))
-        self.table.append(f"check-{self.table.batch_count() + 1}", first_rows(lasting, ["content_id"], ["archive_id"]))
+        if not lasting.isEmpty():
+            label = f"check-{self.table.batch_count() + 1}"
+            self.table.append(label, first_rows(lasting, ["content_id"], ["archive_id"]))
         return checked
