@@ -1,6 +1,7 @@
 import random
 import struct
 from hashlib import sha256
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 from thermatlas.llm import bpe, queries
 from thermatlas.llm.batches import lists_of
+from thermatlas.llm.split_patterns import SplitPattern, all_characters
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -50,7 +52,48 @@ def test_pools_of_blocks_change_no_ids(spark, ranks, monkeypatch):
     assert_same_rows(bpe.encode(documents(spark, rows).repartition(3), ranks, block_bytes=600), expected)
 
 
-def test_ties_and_ranks_that_no_training_would_give(spark):
+def test_words_of_many_windows_and_sections(spark, ranks):
+    draw = random.Random(2)
+    alphabets = {"ACGT": 100_000, "etaoinshr": 10_000, "0123456789": 10_000, "-=*_.": 10_000, "的一是不了人我在": 4000}
+    words = ["".join(draw.choices(letters, k=size)) for letters, size in alphabets.items()]
+    words += [sign * (bpe.WINDOW_BYTES + more) for sign in "=-a" for more in (-1, 0, 1, 2000)]
+    words += ["z" * (bpe.SECTION_BYTES + more) for more in (-1, 0, 1)]
+    encode = library_encoder(ranks)
+    expected = [(doc_id, *both_forms(encode(word))) for doc_id, word in enumerate(words)]
+    assert_same_rows(bpe.encode(documents(spark, enumerate(words)), ranks), expected)
+
+
+def test_a_last_byte_that_changes_every_token_before_it(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", 3)
+    monkeypatch.setattr(bpe, "SECTION_BYTES", 17)
+    # Later pairs merge first, so the length of the word decides how its first letters pair up.
+    pairs = [ascii_letters[start : start + 2].encode() for start in reversed(range(len(ascii_letters) - 1))]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    rows = [(size, ascii_letters[:size]) for size in range(len(ascii_letters) + 1)]
+    encode = library_encoder(ranks)
+    expected = [(doc_id, *both_forms(encode(text))) for doc_id, text in rows]
+    assert_same_rows(bpe.encode(documents(spark, rows), ranks), expected)
+
+
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"\S"])
+def test_every_code_point_is_classed_as_the_library_does(pattern):
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    text = all_characters()
+    members = b"".join(SplitPattern(pattern).words(pa.array([text])).values.to_pylist()).decode()
+    assert set(members) ^ set(encoding.decode(encoding.encode_ordinary(text))) == set()
+
+
+def test_recently_assigned_letters_encode_as_the_library_does(spark, ranks):
+    rows = [(point, f"so {chr(point)}'s a{chr(point)}1") for point in (*range(0x550, 0x590), *range(0x323A8, 0x323B8))]
+    encode = library_encoder(ranks)
+    expected = [(doc_id, *both_forms(encode(text))) for doc_id, text in rows]
+    assert_same_rows(bpe.encode(documents(spark, rows), ranks), expected)
+
+
+@pytest.mark.parametrize("window, section", [(bpe.WINDOW_BYTES, bpe.SECTION_BYTES), (2, 7)])
+def test_ties_and_ranks_that_no_training_would_give(spark, monkeypatch, window, section):
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", window)
+    monkeypatch.setattr(bpe, "SECTION_BYTES", section)
     draw = random.Random(1)
     tokens = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(90)})
     draw.shuffle(tokens)
@@ -64,7 +107,7 @@ def test_ties_and_ranks_that_no_training_would_give(spark):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("  \n'sa1!é\u00a0\u0085\u2003\x1c漢", max_size=12), min_size=1, max_size=4))
 def test_matching_phrase_by_phrase_finds_the_words_of_the_whole_text(texts):
-    words = bpe._split(pa.chunked_array([texts]), bpe.SPLIT_PATTERN, SINGLE_BYTES)
+    words = bpe._split(pa.chunked_array([texts]), SplitPattern(bpe.SPLIT_PATTERN))
     expected = [[word.encode() for word in regex.findall(bpe.SPLIT_PATTERN, text)] for text in texts]
     assert lists_of(words.distinct.take(words.codes), words.lengths).to_pylist() == expected
 

@@ -4,12 +4,13 @@ Blocks of documents are cut into words and send their distinct words to shards.
 merges over the bytes of each distinct word, looking ranks up in a literal map. The ids go back to the blocks,
 which string them together per document. Decoding concatenates the tokens' bytes.
 
+A fold costs the square of its length, so a long word is folded window by window, with the same result.
+
 The blocks of a large corpus are dealt into pools that have their own shards. A word is then folded once per pool,
 and in return parcels stay large and the shard of a frequent word hears from a bounded number of blocks.
 """
 
 import base64
-import heapq
 import json
 import math
 import zlib
@@ -19,33 +20,36 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import Words, blocks_of, hash_strings, lists_of, offsets_of
+from thermatlas.llm.split_patterns import SplitPattern
 from thermatlas.llm.tables import partition_count, partitions_for
 from thermatlas.llm.word_blocks import one_list, pack, store_word_blocks, unpack, words_in
 
 Ranks = Mapping[bytes, int]
+# From where a stretch of a word starts and ends, to where each of its tokens ends. Positions count from 1.
+_Fold = Callable[[Column, Column], Column]
 
 # What counts as a word for GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A fold costs the square of a word's length, so longer words are cut into their tokens beforehand.
-LONG_WORD_BYTES = 256
+# A long word is folded in windows of this many bytes. They are gathered in sections first, so that the tokens of the
+# whole word are not copied for every window.
+WINDOW_BYTES, SECTION_BYTES = 128, 1 << 14
 
 _PARCEL_SCHEMA = "shard bigint, block bigint, lengths binary, letters binary"
 _SHARD_SCHEMA = "shard bigint, words array<binary>, parcels array<struct<block: bigint, slots: array<int>>>"
 _ENCODED_SCHEMA = "doc_id bigint, ids array<int>, packed binary"
-_SHARD_WORDS = 500_000
+_SHARD_WORDS, _SHARD_BYTES = 500_000, 16 << 20
 _POOL_SHARDS = 512
 _BATCH_ROWS = 256
 _SPLIT_BYTES = 1 << 20
 _BUCKETS = 1 << 15
 # In a fold, each part of a word is one integer: the rank of its merge with the next part, and then its position.
-_POSITION_BITS = 9
-_NO_MERGE = (1 << 22) - 1
+_POSITION_BITS = 30
+_NO_MERGE = (1 << 31) - 1
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -58,13 +62,15 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     """``doc_id`` and the token ``ids`` of every row's whole text. Null and empty texts have no ids.
 
     ``packed`` has the same ids as little-endian 32-bit integers, the form that training loaders map into memory.
-    Each match of ``pattern`` is encoded on its own, the leftmost of equally ranked pairs merges first, and there
-    are no special tokens. ``block_bytes`` trades memory for shuffled words and never changes the ids.
+    Each match of ``pattern``, however long, is encoded on its own, the leftmost of equally ranked pairs merges first,
+    and there are no special tokens. ``block_bytes`` trades memory for shuffled words and never changes the ids.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_MERGE:
         raise ValueError(f"The vocabulary needs a token for each of the 256 bytes, and ranks below {_NO_MERGE}")
-    blocks = store_word_blocks(docs, lambda texts: _split(texts, pattern, ranks), block_bytes)
-    all_shards = partition_count(docs.sparkSession, blocks.agg(F.sum("n_distinct")).first()[0] or 0, _SHARD_WORDS)
+    spark, splitter = docs.sparkSession, SplitPattern(pattern)
+    blocks = store_word_blocks(docs, lambda texts: _split(texts, splitter), block_bytes)
+    words, size = (total or 0 for total in blocks.agg(F.sum("n_distinct"), F.sum("distinct_bytes")).first())
+    all_shards = max(partition_count(spark, words, _SHARD_WORDS), partition_count(spark, size, _SHARD_BYTES))
     pools = math.ceil(all_shards / _POOL_SHARDS)
     shards = math.ceil(all_shards / pools)
 
@@ -74,7 +80,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     def answer_parcels(word_ids: Column) -> Column:
         def answer(parcel: Column) -> Column:
             ids = F.flatten(F.transform(parcel.slots, lambda slot: word_ids[slot]))
-            sizes = F.transform(parcel.slots, lambda slot: F.size(word_ids[slot]).cast("short"))
+            sizes = F.transform(parcel.slots, lambda slot: F.size(word_ids[slot]))
             return F.struct(parcel.block.alias("asker"), ids.alias("ids"), sizes.alias("sizes"))
 
         return F.transform("parcels", answer)
@@ -123,12 +129,8 @@ def _rank_map(ranks: Ranks) -> Column:
 
 
 def _word_ids(word: Column, rank_map: Column) -> Column:
-    """The word's own id if it is a token. Otherwise merge its best pair of parts until no pair has a rank.
-
-    The parts stand between a null and a marker for the word's end, so the first and last need no special case.
-    """
-    size, rest = F.length(word), 1 << _POSITION_BITS
-    unmergeable = _NO_MERGE << _POSITION_BITS
+    """The word's own id if it is a token, and otherwise the ids of the tokens that merging leaves."""
+    first, size = F.lit(1), F.length(word)
 
     def rank_of(piece: Column) -> Column:
         return rank_map[F.crc32(piece).bitwiseAND(_BUCKETS - 1)][piece]
@@ -136,12 +138,30 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
     def rank_between(start: Column, end: Column) -> Column:
         return _let(F.substring(word, start, end - start), rank_of)
 
+    def fold(start: Column, end: Column) -> Column:
+        return _merge_parts(start, end, rank_between)
+
+    def ids(ends: Column) -> Column:
+        return F.transform(ends, lambda end, index: rank_between(F.coalesce(F.get(ends, index - 1), first), end))
+
+    fold_long = _in_windows(_in_windows(fold, WINDOW_BYTES), SECTION_BYTES)
+    ends = F.when(size <= WINDOW_BYTES, fold(first, size + 1)).otherwise(fold_long(first, size + 1))
+    return F.when(rank_of(word).isNull(), _let(ends, ids)).otherwise(F.array(rank_of(word)))
+
+
+def _merge_parts(first: Column, last: Column, rank_between: Callable[[Column, Column], Column]) -> Column:
+    """Start from the single bytes of a stretch, and merge the best pair of parts until no pair has a rank.
+
+    The parts stand between a null and a marker for the stretch's end, so the outer ones need no special case.
+    """
+    rest, unmergeable = 1 << _POSITION_BITS, _NO_MERGE << _POSITION_BITS
+
     def part(start: Column, next_end: Column) -> Column:
         rank = F.coalesce(rank_between(start, next_end), F.lit(_NO_MERGE))
-        return F.shiftleft(rank, _POSITION_BITS).bitwiseOR(start)
+        return F.shiftleft(rank.cast("long"), _POSITION_BITS).bitwiseOR(start)
 
     def position(of: Column) -> Column:
-        return of.bitwiseAND(rest - 1)
+        return of.bitwiseAND(rest - 1).cast("int")
 
     def merge_at(parts: Column, place: Column) -> Column:
         previous, start, end, next_end = (position(F.get(parts, place + step)) for step in (-2, -1, 1, 2))
@@ -155,26 +175,50 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
 
         return _let(F.array_min(parts), merge)
 
-    def ids(parts: Column) -> Column:
-        ends = F.slice(parts, 3, rest)
-        return F.transform(ends, lambda end, index: rank_between(position(parts[index + 1]), position(end)))
-
-    pairs = F.array_repeat(F.lit(0), size - 1)
+    pairs = F.array_repeat(F.lit(0), last - first - 1)
     single_bytes = F.concat(
-        F.array(F.lit(None).cast("int")),
-        F.transform(pairs, lambda _, index: part(index + 1, index + 3)),
-        F.array(size + unmergeable, size + (unmergeable + 1)),
+        F.array(F.lit(None).cast("long")),
+        F.transform(pairs, lambda _, index: part(first + index, first + index + 2)),
+        F.array(last + (unmergeable - 1), last + unmergeable),
     )
-    folded = F.aggregate(pairs, single_bytes, merge_best, ids)
-    return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
+    return F.aggregate(pairs, single_bytes, merge_best, lambda parts: F.transform(F.slice(parts, 3, rest), position))
 
 
-def _split(texts: pa.ChunkedArray, pattern: str, ranks: Ranks) -> Words:
+def _in_windows(fold: _Fold, width: int) -> _Fold:
+    """A fold with the same result that takes on only ``width`` new bytes at a time.
+
+    Tokens are the fold of their bytes exactly if every two neighbours are the fold of theirs: the first merge across
+    a border would also happen between those two alone. Each window is therefore folded together with the last tokens
+    before it. If the first of them comes out again, all neighbours fit. If not, twice as many are taken.
+    """
+
+    def extend(borders: Column, end: Column) -> Column:
+        def fold_again(kept: Column) -> Column:
+            def joined(ends: Column) -> Column:
+                fits = (kept == 1) | (ends[0] == F.get(borders, kept))
+                return F.when(fits, F.concat(F.slice(borders, 1, kept), ends))
+
+            return _let(fold(borders[kept - 1], end), joined)
+
+        def attempt(found: Column, taken: Column) -> Column:
+            return F.coalesce(found, _let(F.greatest(F.size(borders) - taken, F.lit(1)), fold_again))
+
+        doubling = F.lit([2 << step for step in range(_POSITION_BITS)])
+        return F.aggregate(doubling, F.lit(None).cast("array<int>"), attempt)
+
+    def windowed(start: Column, end: Column) -> Column:
+        ends = F.transform(F.sequence(start, end - 1, F.lit(width)), lambda first: F.least(first + width, end))
+        return F.aggregate(ends, F.array(start), extend, lambda borders: F.slice(borders, 2, F.size(borders)))
+
+    return windowed
+
+
+def _split(texts: pa.ChunkedArray, splitter: SplitPattern) -> Words:
     """No match of the standard pattern spans two phrases, so it needs to see each distinct phrase only once."""
-    if pattern != SPLIT_PATTERN:
-        return _match(texts, pattern, ranks)
+    if splitter.pattern != SPLIT_PATTERN:
+        return _match(texts, splitter)
     phrases = _numbered(*zip(*map(_phrases, texts.chunks)))
-    words = _match(phrases.distinct, pattern, ranks)
+    words = _match(phrases.distinct, splitter)
     codes = _substitute(phrases, lists_of(words.codes, words.lengths))
     return Words(words.distinct, codes.values.to_numpy(), codes.value_lengths().to_numpy().astype(np.int64))
 
@@ -202,13 +246,10 @@ def _numbered(chunks: Sequence[pa.Array], lengths: Sequence[np.ndarray]) -> Word
     return Words(coded.dictionary, coded.indices.to_numpy(), np.concatenate(lengths).astype(np.int64))
 
 
-def _match(texts: pa.Array | pa.ChunkedArray, pattern: str, ranks: Ranks) -> Words:
-    find_words = regex.compile(pattern).findall
+def _match(texts: pa.Array | pa.ChunkedArray, splitter: SplitPattern) -> Words:
     chunks, lengths = [pa.array([], pa.binary())], [np.empty(0)]
     for piece in blocks_of(pa.table({"text": texts}).to_batches(), _SPLIT_BYTES):
-        words = pa.array(map(find_words, piece["text"].to_numpy()), pa.list_(pa.binary()))
-        if (pc.max(pc.binary_length(words.values)).as_py() or 0) > LONG_WORD_BYTES:
-            words = pa.array([list(_cut_long_words(text, ranks)) for text in words.to_pylist()], words.type)
+        words = splitter.words(piece["text"])
         chunks.append(words.values)
         lengths.append(words.value_lengths().to_numpy())
     return _numbered(chunks, lengths)
@@ -261,28 +302,3 @@ def _spell_out(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
     encoded = pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids, "packed": packed})
     return pa.Table.from_batches(encoded.to_batches(_BATCH_ROWS))
-
-
-def _cut_long_words(words: list[bytes], ranks: Ranks) -> Iterator[bytes]:
-    for word in words:
-        yield from _merge_by_heap(word, ranks) if len(word) > LONG_WORD_BYTES and word not in ranks else [word]
-
-
-def _merge_by_heap(word: bytes, ranks: Ranks) -> list[bytes]:
-    """The same tokens as the fold gives, in n log n steps. ``ends`` is 0 where no part starts any more."""
-    ends, before, queue = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
-
-    def offer(start: int) -> None:
-        if start >= 0 and ends[start] < len(word) and (pair := word[start : ends[ends[start]]]) in ranks:
-            heapq.heappush(queue, (ranks[pair], start, start + len(pair)))
-
-    for start in range(len(word)):
-        offer(start)
-    while queue:
-        _, start, end = heapq.heappop(queue)
-        middle = ends[start]
-        if 0 < middle < end == ends[middle]:
-            ends[start], ends[middle], before[end] = end, 0, start
-            offer(before[start])
-            offer(start)
-    return [word[start:end] for start, end in enumerate(ends) if end]

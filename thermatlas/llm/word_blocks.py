@@ -19,7 +19,7 @@ from thermatlas.workspace import new_folder
 
 _SCHEMA = (
     "block bigint, doc_ids array<bigint>, marks array<boolean>, lengths array<bigint>, "
-    "n_distinct bigint, words array<binary>, codes binary"
+    "n_distinct bigint, distinct_bytes bigint, words array<binary>, codes binary"
 )
 
 
@@ -38,6 +38,7 @@ def store_word_blocks(
                     "marks": one_list(block["mark"].combine_chunks()),
                     "lengths": one_list(words.lengths),
                     "n_distinct": [len(words.distinct)],
+                    "distinct_bytes": [words.distinct.nbytes],
                     "words": one_list(words.distinct.cast(pa.binary())),
                     "codes": [pack(words.codes)],
                 }
