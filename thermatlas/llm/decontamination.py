@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from thermatlas.llm.batches import NO_PUNCTUATION, lists_of, numbered_blocks, split_words
 from thermatlas.llm.documents import row_key, texts_for_python, unused_name, whole_text
 from thermatlas.llm.postings import Segment
-from thermatlas.llm.tables import write_table
+from thermatlas.llm.tables import partition_count, partitions_for, write_table
 from thermatlas.skew import broadcast_if_small, size_of
 from thermatlas.workspace import checkpoint, new_folder
 
@@ -124,7 +124,8 @@ def _matches(index: DataFrame, items: DataFrame, window: int, slops: set[int]) -
         raise ValueError("The window must be positive and the slop not negative")
     windows = checkpoint(_windows(items, window))
     count, text_bytes = size_of(windows)
-    batch = F.pmod(F.xxhash64("item_id"), F.lit(max(math.ceil(count / BATCH_WINDOWS), 1)))
+    batches = max(math.ceil(count / BATCH_WINDOWS), 1)
+    batch = F.pmod(F.xxhash64("item_id"), F.lit(batches))
     uses = windows.select(batch.alias("batch"), "item_id", "terms", F.explode(F.array_distinct("terms")).alias("term"))
 
     def beside_index(rows: DataFrame) -> DataFrame:
@@ -146,4 +147,8 @@ def _matches(index: DataFrame, items: DataFrame, window: int, slops: set[int]) -
         found = pa.concat_tables(rows.add_column(0, "slop", pa.repeat(slop, len(rows))) for slop, rows in by_slop)
         return found.add_column(0, "segment", pa.repeat(stored["segment"][0], len(found)))
 
-    return postings.groupBy("segment", "batch").cogroup(probes.groupBy("place", "part")).applyInArrow(search, _MATCHES)
+    # One task wrote each file of the index, so as many tasks per batch keep their input bounded as the corpus grows.
+    tasks = partitions_for(partition_count(index.sparkSession, len(index.inputFiles()) * batches))
+    stored = postings.repartition(tasks, "segment", "batch").groupBy("segment", "batch")
+    asked = probes.repartition(tasks, "place", "part").groupBy("place", "part")
+    return stored.cogroup(asked).applyInArrow(search, _MATCHES)
