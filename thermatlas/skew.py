@@ -44,12 +44,18 @@ def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
     This is a Bloom filter of at most ``BROADCAST_ROWS`` 64-bit words, however many and however long the keys are.
     """
+    return sift(rows, others, keys)[0]
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are :func:`possibly_among` the others, and the rest, which surely are not."""
     digest = f"xxhash64({', '.join(keys)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {shift}) & 63))" for shift in (46, 52, 58))
     hashed = f"pmod({digest}, {BROADCAST_ROWS}) AS _word", f"{bits} AS _bits"
     words = others.selectExpr(*hashed).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
-    passed = rows.selectExpr("*", *hashed).join(F.broadcast(words), "_word").where("_bits & _set = _bits")
-    return passed.drop("_word", "_bits", "_set")
+    probed = rows.selectExpr("*", *hashed).join(F.broadcast(words), "_word", "left")
+    passed, rest = probed.where("_bits & _set = _bits"), probed.where("_set IS NULL OR _bits & _set != _bits")
+    return passed.drop("_word", "_bits", "_set"), rest.drop("_word", "_bits", "_set")
 
 
 def core_count(rows: DataFrame) -> int:
