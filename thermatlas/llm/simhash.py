@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from thermatlas.llm.batches import run_starts
 from thermatlas.llm.components import component_roots, unite
-from thermatlas.llm.documents import row_key, texts_for_python, unused_name
+from thermatlas.llm.documents import row_key, texts_for_python
 from thermatlas.llm.tables import partition_count
-from thermatlas.skew import crowded_keys, first_rows, salted_join, with_group_totals
+from thermatlas.skew import crowded_keys, first_rows, salted_join, sift, with_group_totals
 from thermatlas.workspace import checkpoint
 
 HASH_SEED = 42
@@ -70,15 +70,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group, with all its columns: the one with the least id, null ids coming last."""
+    """Exactly one row of each group, with all its columns: the one with the least id, null ids coming last.
+
+    A Bloom filter lets the rows that surely stay pass, so little more than the duplicates' texts is shuffled.
+    """
     rows = _fingerprints(docs, shingle_words)
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    key = unused_name(docs, "key")
-    kept = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("key").alias(key))
+    kept = checkpoint(_with_roots(distinct, max_distance).groupBy("root").agg(F.min("key").alias("key")).select("key"))
+    balance = rows.selectExpr("key", "1 AS copies").union(kept.selectExpr("key", "-1 AS copies"))
+    surplus = checkpoint(balance.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0"))
 
-    whole_rows = docs.select(row_key().alias(key), F.struct("*").alias("row"))
-    once_each = first_rows(whole_rows, [key], [F.xxhash64(F.col("row").cast("string"))])
-    return once_each.join(kept.select(key).hint("merge"), key, "left_semi").select("row.*")
+    doubtful, staying = sift(docs.select(row_key().alias("key"), F.struct("*").alias("row")), surplus, ["key"])
+    once_each = first_rows(doubtful, ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    return staying.union(once_each.join(kept.hint("merge"), "key", "left_semi")).select("row.*")
 
 
 def fingerprint_links(
