@@ -1,5 +1,6 @@
 """The sites and pages in this file are made up for the tests."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from html import unescape
@@ -168,6 +169,23 @@ def test_stories_that_come_twice_stay_beside_a_line_of_their_own(spark, layout):
     assert_same_rows(texts(spark, rows), enumerate(map("\n".join, blocks)))
 
 
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 4000])
+def test_pages_without_markup_against_a_plain_count_of_their_blocks(spark, shard_bytes):
+    draw, rules, sites = random.Random(0), TemplateRules(), defaultdict(dict)
+    for page_id in range(180):
+        host = page_id % 3
+        notices = [line(9000 + n, 12) for n in range(6) if draw.random() < (0.1, 0.3, 0.4, 0.5)[(n + host) % 4]]
+        story = [line(10 * page_id + n, 60) for n in range(len(notices) + 1)]
+        sites[host][page_id] = [block for pair in zip(story, notices) for block in pair] + story[-1:]
+    rows, expected = [], []
+    for host, site in sites.items():
+        pages_with = Counter(block for blocks in site.values() for block in set(blocks))
+        for page_id, blocks in site.items():
+            rows.append((page_id, f"https://{host}.example/{page_id}", "".join(f"<div>{b}</div>" for b in blocks)))
+            expected.append((page_id, "\n".join(b for b in blocks if pages_with[b] < rules.fixed[1] * len(site))))
+    assert_same_rows(texts(spark, rows, shard_bytes=shard_bytes), expected)
+
+
 def test_odd_rows(spark):
     long = line(1, 100_000)
     rows = [(1, None, None), (2, "http://a.example", ""), (None, "junk", "bare"), (3, "http://a.example", f"<p>{long}")]
