@@ -88,3 +88,28 @@ def test_a_city_full_of_requests_is_split_and_tries_its_nearest_sources_first(sp
     assert_same_rows(found.drop("station", "lat", "lon"), map(plain_search(reports), requests))
     assert len(groups) == 3 and max(map(max, groups)) < 400
     assert sum(map(sum, groups[1:])) < 6 * len(requests)
+
+
+def test_a_million_requests_in_one_city_and_period(spark, monkeypatch):
+    dice, shares, split_crowded, start = random.Random(4), [], nearest_weather.split_crowded, datetime(2022, 1, 1)
+
+    def watched_split(rows, visitors, keys, *settings):
+        rows, visitors = split_crowded(rows, visitors, keys, *settings)
+        shares.append(rows.groupBy(*keys, "share").count().selectExpr("max(count)").first()[0])
+        return rows, visitors
+
+    monkeypatch.setattr(nearest_weather, "split_crowded", watched_split)
+    places = [[f"{centre + dice.uniform(0, 0.1):.4f}" for centre in (40, 7)] for _ in range(3)]
+    reports = [report(start + timedelta(minutes=5 * n), n, f"S{n % 3}", *places[n % 3]) for n in range(1, 30)]
+    asked = spark.range(1_000_000).selectExpr(
+        "id",
+        "concat('40.', lpad(id % 1000, 4, '0')) AS lat",
+        "concat('7.', lpad(id DIV 1000, 4, '0')) AS lon",
+        f"TIMESTAMP_NTZ '{start}' + id % 10000 * INTERVAL 1 SECOND AS ts",
+    )
+    found = nearest_weather.attach_nearest_weather(asked, to_reports(frame(spark, "observations", reports)))
+    sample, search = found.where("id % 997 = 0").collect(), plain_search(reports)
+    requests = ({"STATION": None, "LATITUDE": r.lat, "LONGITUDE": r.lon, "DATE": r.ts.isoformat()} for r in sample)
+    assert len(sample) == 1004
+    assert_same_rows([tuple(row)[3:] for row in sample], map(search, requests))
+    assert max(shares) < 1.1 * nearest_weather.REQUESTS_PER_TASK

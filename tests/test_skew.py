@@ -25,3 +25,12 @@ def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch, capsys, value):
 def test_many_short_rows_are_not_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 2)
     assert "SortMergeJoin" in join_plan(spark, spark.range(3), capsys)
+
+
+@pytest.mark.parametrize("filter_words", [skew.BROADCAST_ROWS, 4])
+def test_sifting_loses_no_row_and_passes_every_match(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", filter_words)
+    parts = skew.sift(spark.range(1000), spark.range(0, 1000, 10), ["id"])
+    passed, rest = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(passed + rest) == list(range(1000))
+    assert rest and set(passed) >= set(range(0, 1000, 10))
