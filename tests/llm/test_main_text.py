@@ -15,7 +15,7 @@ from tests.llm.support import prose, table
 from tests.support import assert_same_rows, data_dir, table_rows
 from thermatlas import skew
 from thermatlas.llm import main_text, queries
-from thermatlas.llm.html_blocks import FURNITURE, settle_hints, text_blocks
+from thermatlas.llm.html_blocks import FURNITURE, pack_blocks, settle_hints, text_blocks, unpack_blocks
 from thermatlas.llm.main_text import TemplateRules, extract_main_text
 from thermatlas.llm.suffix_array import shared_substrings, sort_suffixes
 
@@ -64,6 +64,27 @@ def test_blocks(html, expected):
     assert [block.text for block in settle_hints(text_blocks(html)) if block.zone != FURNITURE] == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["<form>", "</form>", "<nav>", "<article>", "<p>", "é\n", "&#10;", "a b c d e f "])))
+def test_stored_blocks_come_back_with_their_hints(pieces):
+    blocks = text_blocks("".join(pieces))
+    restored = unpack_blocks(*pack_blocks(blocks))
+    assert [block[:3] for block in restored] == [block[:3] for block in blocks]
+    assert [block.zone for block in settle_hints(restored)] == [block.zone for block in settle_hints(blocks)]
+
+
+def test_copies_of_a_page_stay_spread_over_bundles_and_no_page_is_shuffled_to_its_template(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(main_text, "BUNDLE_BYTES", 20_000)
+    stories = [line(max(n, 900)) for n in range(960)]
+    rows = [(n, "http://a.example/", f"<div>{story}</div><p>{LEGAL}") for n, story in enumerate(stories)]
+    extracted = texts(spark, rows)
+    assert_same_rows(extracted, enumerate(stories))
+    assert max(Counter(extracted.selectExpr("spark_partition_id()").collect()).values()) < 450
+    plan = extracted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(bundle#\d+L, \d+\)", plan)
+
+
 @pytest.mark.parametrize("shard_bytes", [4 << 20, 3000, 300])
 def test_unmarked_boilerplate_goes_by_repetition_however_the_host_is_split(spark, shard_bytes):
     layout = "<div>Start Shop</div><div>{}</div><div>{} " + LEGAL + "</div><div>Open daily</div>"

@@ -6,6 +6,7 @@ Other markup only hints at it, and is found around articles just as well: ``<for
 """
 
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -128,6 +129,29 @@ def settle_hints(blocks: Sequence[Block]) -> list[Block]:
     return [block if block.hint in wrong else block._replace(zone=FURNITURE) for block in blocks]
 
 
+def pack_blocks(blocks: Sequence[Block]) -> tuple[str, bytes]:
+    """The blocks' texts as lines, and their layout: each one's zone, slot and hint, and then each hint's outer one."""
+    numbers, layout = {None: 0}, []
+    for block in blocks:
+        hint = block.hint
+        while hint not in numbers:
+            numbers[hint] = len(numbers)
+            hint = hint.outer
+        layout += block.zone, block.slot, numbers[block.hint]
+    layout += [numbers[hint.outer] for hint in numbers if hint]
+    return "\n".join(block.text for block in blocks), struct.pack(f"<{len(layout)}I", *layout)
+
+
+def unpack_blocks(lines: str, layout: bytes) -> list[Block]:
+    """The blocks that :func:`pack_blocks` was given."""
+    texts, numbers = lines.split("\n") if lines else [], struct.unpack(f"<{len(layout) // 4}I", layout)
+    fields, outers = numbers[: 3 * len(texts)], numbers[3 * len(texts) :]
+    hints = [None, *(Hint(None) for _ in outers)]
+    for hint, outer in zip(hints[1:], outers):
+        hint.outer = hints[outer]
+    return list(map(Block, texts, fields[::3], fields[1::3], (hints[number] for number in fields[2::3])))
+
+
 def _zone(name: str, attributes: str, outer: int) -> tuple[int, bool]:
     """An element's zone, and whether its markup hints at furniture."""
     kind, is_hinted = name, name == "form"

@@ -8,14 +8,17 @@ hints at furniture is weighed last, against what is left, and never takes away t
 
 A large host is dealt into shards with a suffix array each, and their counts are added up. A shard reports every
 run that lies in a slot. Other runs need a share of the host. A shard reports those that reach a quarter of it, so a
-run that has the share in the whole host is reported with at least three quarters of it. Such runs are then counted
-in the shards that withheld them. The counts that decide are therefore exact, however the host is split.
+run that has the share in the whole host is reported with at least three quarters of it. If a shard withheld such a
+run, it is counted again in all. The counts that decide are therefore exact, however the host is split.
+
+A page is parsed once, and stored with its neighbours in the input as a bundle of bounded size. Each bundle fetches
+the boilerplate that it holds, so removing it shuffles no page, and neither a host nor copies gather in one task.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -24,19 +27,41 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermatlas.llm.batches import SAME_CASE, chain_hashes, hash_strings, offsets_of, run_starts, split_words, values_at
+from thermatlas.llm.batches import (
+    SAME_CASE,
+    chain_hashes,
+    hash_strings,
+    numbered_blocks,
+    offsets_of,
+    run_starts,
+    split_words,
+    values_at,
+)
 from thermatlas.llm.documents import whole_text
-from thermatlas.llm.html_blocks import ARTICLE, BODY, FURNITURE, MAIN, Block, settle_hints, text_blocks
+from thermatlas.llm.html_blocks import (
+    ARTICLE,
+    BODY,
+    FURNITURE,
+    MAIN,
+    Block,
+    pack_blocks,
+    settle_hints,
+    text_blocks,
+    unpack_blocks,
+)
 from thermatlas.llm.suffix_array import shared_substrings
-from thermatlas.llm.tables import write_table
+from thermatlas.llm.tables import partition_count, partitions_for, write_partitioned, write_table
 from thermatlas.llm.word_blocks import one_list
 from thermatlas.session import prefer_small_arrow_batches
-from thermatlas.skew import broadcast_if_small, fits_broadcast
+from thermatlas.skew import broadcast_if_small
 from thermatlas.workspace import checkpoint, new_folder
 
+# About this much HTML is parsed into one bundle.
+BUNDLE_BYTES = 8 << 20
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # The token between blocks. No block holds it, because it is collapsed like white space.
 _BORDER = " \x1f "
@@ -46,14 +71,13 @@ _NO_SLOT = 0
 _REPORTED = 0.25
 # The strengths of boilerplate: on some of the host's pages, on much of the host, and on enough to hold in articles.
 _RECURRING, _FIXED, _IN_ARTICLE = 1, 2, 3
-_PACKED = np.dtype([("run", ">i8"), ("strength", "i1")])
-_STREAMS = "host string, shards bigint, digest bigint, stream binary, slots binary"
-_SHARDS = (
-    "host string, shards bigint, shard bigint, figures array<struct<slot: bigint, run: bigint, pages: bigint>>, "
-    "streams array<array<binary>>"
-)
+# A task works on this many pages of a bundle at a time.
+_BATCH_PAGES = 512
+_PARSED = "page_id bigint, url string, host string, bundle bigint, lines string, layout binary"
+_STREAMS = "host string, shards bigint, shard bigint, digest bigint, stream binary, slots binary"
+_SHARDS = "host string, shards bigint, figures array<struct<slot: bigint, run: bigint, pages: bigint>>"
 _RUNS = "host string, shards bigint, slot bigint, run bigint, pages bigint"
-_PAGE_RUNS = "host string, run bigint, page_list array<bigint>"
+_HELD_RUNS = "bundle bigint, host string, run bigint"
 _TEXTS = "page_id bigint, url string, text string, template_words bigint, furniture_words bigint"
 
 
@@ -88,52 +112,42 @@ def extract_main_text(
     pages give the empty text. A page whose URL is null or has no host shares a template with no other. Repeated
     rows give equal results, and other columns are ignored.
     """
-    prefer_small_arrow_batches(pages.sparkSession)
+    spark = pages.sparkSession
+    prefer_small_arrow_batches(spark)
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host")
-    html = whole_text("html").alias("html")
+    html = whole_text("html").alias("text")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, html)
-    sizes = pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 64) / shard_bytes).alias("shards"))
-    pages = pages.join(broadcast_if_small(checkpoint(sizes.where("shards > 1"))), "host", "left").fillna({"shards": 1})
-
-    pages = pages.selectExpr("*", "pmod(xxhash64(page_id, url), shards) AS shard", "xxhash64(html) AS page")
-    boilerplate = checkpoint(_boilerplate(pages, rules))
-    of_pages = _page_templates(pages, boilerplate.where(f"slot != {_NO_SLOT}"), rules)
+    sizes = checkpoint(pages.groupBy("host").agg(F.sum(F.octet_length("text") + 64).alias("size")))
+    bundles = partition_count(spark, sizes.selectExpr("coalesce(sum(size), 0)").first()[0], BUNDLE_BYTES)
+    parsed = pages.mapInArrow(partial(_parse, BUNDLE_BYTES), _PARSED)
+    parsed = write_partitioned(parsed, new_folder(spark, "pages"), "bundle", bundles)
+
+    hosted = parsed.where("host != ''")
+    split_hosts = sizes.selectExpr("host", f"ceil(size / {shard_bytes}) AS shards").where("shards > 1")
+    with_shards = hosted.join(broadcast_if_small(split_hosts), "host", "left").fillna({"shards": 1})
+    boilerplate = checkpoint(_boilerplate(with_shards, rules, partitions_for(bundles)))
+
+    def extract(bundle: pa.Table, template: pa.Table) -> pa.Table:
+        return _extract(bundle, template, rules)
+
+    templates = _templates(hosted, boilerplate, rules).repartition(partitions_for(bundles), "holder")
+    return parsed.groupBy("bundle").cogroup(templates.groupBy("holder")).applyInArrow(extract, _TEXTS)
+
+
+def _templates(pages: DataFrame, boilerplate: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The boilerplate for each bundle, its ``holder``. A host's slots may have any amount; a bundle gets its own."""
+    stored = pages.select("bundle", "host", "lines", "layout")
+    held = stored.mapInArrow(lambda batches: (_runs_in_slots(batch, rules) for batch in batches), _HELD_RUNS)
+    in_slots, elsewhere = (
+        broadcast_if_small(boilerplate.where(f"slot {test} {_NO_SLOT}").select("host", "run", "strength"))
+        for test in ("!=", "=")
+    )
     # Runs without a slot need the ``fixed`` share, so a host has no more of them than a few pages have tokens.
-    of_hosts = boilerplate.where(f"slot = {_NO_SLOT}").groupBy("host", "shards")
-    of_hosts = of_hosts.agg(F.count("*").alias("entries"), _packed_runs().alias("of_host"))
-    with_templates = _join_by_host(pages, of_hosts, "left").join(broadcast_if_small(of_pages), ["host", "page"], "left")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_extract(batch, rules) for batch in batches)
-
-    return with_templates.select("page_id", "url", "html", "of_host", "of_page").mapInArrow(extract, _TEXTS)
-
+    of_hosts = pages.select("bundle", "host").distinct().join(elsewhere, "host")
+    return held.join(in_slots, ["host", "run"]).unionByName(of_hosts).withColumnRenamed("bundle", "holder")
 
-def _join_by_host(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Give rows their host's row of ``lists``. If all their ``entries`` are too many to broadcast, join by shard."""
-    lists = checkpoint(lists)
-    if fits_broadcast(*lists.selectExpr("coalesce(sum(entries), 0)", "coalesce(sum(octet_length(host)), 0)").first()):
-        return rows.join(F.broadcast(lists.drop("shards")), "host", how)
-    per_shard = lists.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")).drop("shards")
-    return rows.join(per_shard.hint("merge"), ["host", "shard"], how)
 
-
-def _packed_runs() -> Column:
-    """A group's sorted runs with their strengths, as bytes of ``_PACKED``, which are copied in one step."""
-    digits = "entry -> concat(lpad(hex(entry.run), 16, '0'), lpad(hex(entry.strength), 2, '0'))"
-    return F.expr(f"unhex(array_join(transform(sort_array(collect_set(struct(run, strength))), {digits}), ''))")
-
-
-def _page_templates(pages: DataFrame, boilerplate: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The boilerplate in each page's slots. A host may have any amount of it, and a page gets only its own."""
-    hosted = pages.where("host != ''").select("host", "page", "html")
-    held = hosted.mapInArrow(lambda batches: (_runs_in_slots(batch, rules) for batch in batches), _PAGE_RUNS)
-    found = held.join(broadcast_if_small(boilerplate.select("host", "run", "strength")), ["host", "run"])
-    by_page = found.select("host", F.explode("page_list").alias("page"), "run", "strength").groupBy("host", "page")
-    return write_table(by_page.agg(_packed_runs().alias("of_page")), new_folder(pages.sparkSession, "page-templates"))
-
-
-def _boilerplate(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+def _boilerplate(pages: DataFrame, rules: TemplateRules, tasks: int) -> DataFrame:
     """One row for each boilerplate ``run`` of each host, with its ``slot`` and ``strength``."""
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +156,14 @@ def _boilerplate(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     def reaches(rule: tuple[int, float]) -> str:
         return f"pages >= greatest({rule[0]}, {rule[1]} * total)"
 
-    hosted = pages.where("host != ''").select("host", "shards", "html")
-    streams = hosted.mapInArrow(lambda batches: _distinct_streams(batches, rules), _STREAMS)
-    shards = streams.groupBy("host", F.expr("digest % shards")).applyInArrow(count_runs, _SHARDS)
+    shards = _streams_by_shard(pages, rules, tasks).groupBy("host", "shard").applyInArrow(count_runs, _SHARDS)
     shards = write_table(shards, new_folder(pages.sparkSession, "host-shards"))
     reported = shards.select("host", "shards", F.inline("figures")).groupBy("host", "shards", "slot", "run")
     sums = reported.agg(F.sum("pages").alias("pages"), F.count("*").alias("reports"))
     sums = checkpoint(sums.where(f"run IS NULL OR slot = {_NO_SLOT} OR pages > 1"))
     totals = sums.where("slot IS NULL").selectExpr("host", "pages AS total")
     slots = sums.where("slot IS NOT NULL AND run IS NULL").selectExpr("host", "slot", "pages AS in_slot")
-    runs = checkpoint(_exact_counts(sums, shards, rules).join(broadcast_if_small(totals), "host"))
+    runs = checkpoint(_exact_counts(sums, pages, rules, tasks).join(broadcast_if_small(totals), "host"))
 
     may_rotate = f"slot != {_NO_SLOT} AND total >= {rules.slot_pages} AND {reaches(rules.rotating)}"
     repeated = runs.where(may_rotate).groupBy("host", "slot").agg(F.sum("pages").alias("repeated"))
@@ -162,29 +174,50 @@ def _boilerplate(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     return (
         runs.join(broadcast_if_small(rotating), ["host", "slot"], "left")
         .where(f"{reaches(rules.fixed)} OR {is_widespread} OR rotates AND {may_rotate}")
-        .selectExpr("host", "shards", "slot", "run", f"{strength} AS strength")
+        .selectExpr("host", "slot", "run", f"{strength} AS strength")
     )
 
 
-def _exact_counts(sums: DataFrame, shards: DataFrame, rules: TemplateRules) -> DataFrame:
+def _streams_by_shard(pages: DataFrame, rules: TemplateRules, tasks: int) -> DataFrame:
+    """The token streams that count, dealt into their hosts' shards. A task holds back copies of what it has sent."""
+    stored = pages.select("host", "shards", "lines", "layout")
+    streams = stored.mapInArrow(lambda batches: _distinct_streams(batches, rules), _STREAMS)
+    return streams.repartition(tasks, "host", "shard")
+
+
+def _exact_counts(sums: DataFrame, pages: DataFrame, rules: TemplateRules, tasks: int) -> DataFrame:
     """The ``pages`` of every run that may be boilerplate, including those in shards that did not report it."""
 
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_recount(shard, rules) for batch in batches for shard in batch.to_pylist())
+    def recount(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        return _recount(shard, asked, rules)
 
     runs, columns = sums.where("run IS NOT NULL"), ["host", "shards", "slot", "run", "pages"]
     split_hosts = sums.where("slot IS NULL AND shards > 1").selectExpr("host", "pages AS total", "reports AS filled")
     is_complete = f"shards = 1 OR slot != {_NO_SLOT}"
     contenders = runs.where(f"NOT ({is_complete})").join(broadcast_if_small(split_hosts), "host")
     contenders = contenders.where(f"pages >= {1 - _REPORTED} * {rules.fixed[1]} * total")
-
-    unsettled = contenders.where("reports < filled").groupBy("host", "shards")
-    unsettled = unsettled.agg(F.collect_list("run").alias("runs"), F.count("*").alias("entries"))
-    asked = _join_by_host(shards.where("shards > 1"), unsettled, "inner")
-    asked = asked.selectExpr("host", "shards", "streams", "array_except(runs, figures.run) AS runs")
-    counts = contenders.select(columns).union(asked.where("size(runs) > 0").mapInArrow(recount, _RUNS))
+    complete = runs.where(is_complete).select(columns).union(contenders.where("reports = filled").select(columns))
+    unsettled = checkpoint(contenders.where("reports < filled").select(columns[:-1]))
+    if unsettled.isEmpty():
+        return complete
+
+    asked = unsettled.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")).groupBy("host", "shard")
+    pages = pages.join(broadcast_if_small(unsettled.select("host").distinct()), "host", "semi")
+    counts = _streams_by_shard(pages, rules, tasks).groupBy("host", "shard").cogroup(asked).applyInArrow(recount, _RUNS)
     settled = counts.groupBy(columns[:-1]).agg(F.sum("pages").alias("pages"))
-    return runs.where(is_complete).select(columns).union(settled)
+    return complete.union(write_table(settled, new_folder(pages.sparkSession, "recounts")))
+
+
+def _parse(bundle_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, bundle in numbered_blocks(batches, bundle_bytes):
+        for batch in bundle.to_batches():
+            lines, layouts = zip(*(pack_blocks(text_blocks(html)) for html in batch["text"].to_pylist()))
+            parsed = {"bundle": pa.repeat(number, len(batch)), "lines": pa.array(lines), "layout": pa.array(layouts)}
+            yield pa.record_batch({name: batch[name] for name in ("page_id", "url", "host")} | parsed)
+
+
+def _stored_blocks(batch: pa.RecordBatch) -> list[list[Block]]:
+    return list(map(unpack_blocks, batch["lines"].to_pylist(), batch["layout"].to_pylist()))
 
 
 def _stream(blocks: list[Block], rules: TemplateRules) -> tuple[bytes, bytes]:
@@ -222,8 +255,7 @@ def _distinct_streams(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -
     sent = {}
     for batch in batches:
         rows = []
-        for page in batch.to_pylist():
-            blocks = text_blocks(page.pop("html"))
+        for page, blocks in zip(batch.select(["host", "shards"]).to_pylist(), _stored_blocks(batch)):
             own = (block.text for block in settle_hints(blocks) if block.zone != FURNITURE)
             content = "\n".join([page["host"], *own])
             digest, (stream, slots) = xxhash.xxh3_64_intdigest(content.encode()) >> 1, _stream(blocks, rules)
@@ -231,90 +263,89 @@ def _distinct_streams(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -
             # Of a page's copies, the one with the least checksum stands for all, whichever task sees it.
             if blocks and (checksum := xxhash.xxh3_64_intdigest(stream + slots)) < sent.get(digest, math.inf):
                 sent[digest] = checksum
-                rows.append(page | {"digest": digest, "stream": stream, "slots": slots})
+                rows.append(page | dict(shard=digest % page["shards"], digest=digest, stream=stream, slots=slots))
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> pa.RecordBatch:
-    """One row for a shard, which keeps its ``streams`` if the host has others.
-
-    Its ``figures`` are the pages per run. Those without a run total each slot, and one without a slot counts the pages.
-    """
+def _shard_tokens(batches: Iterable[pa.RecordBatch], rules: TemplateRules) -> tuple[dict, _Tokens]:
+    """One of a shard's rows, and the tokens of its distinct pages."""
     distinct = {}
     for page in (page for batch in batches for page in batch.to_pylist()):
         copy = xxhash.xxh3_64_intdigest(page["stream"] + page["slots"]), page["stream"], page["slots"]
         distinct[page["digest"]] = min(copy, distinct.get(page["digest"], copy))
-    streams = [copy[1:] for copy in distinct.values()]
-    tokens = _unpacked(streams, rules)
+    streams = [(zstandard.decompress(stream), slots) for _, stream, slots in distinct.values()]
+    return page, _Tokens(streams, rules.min_run)
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> pa.RecordBatch:
+    """One row for a shard.
+
+    Its ``figures`` are the pages per run. Those without a run total each slot, and one without a slot counts the pages.
+    """
+    page, tokens = _shard_tokens(batches, rules)
+    distinct = len(tokens.words.lengths)
     codes = pa.array(tokens.hashes).dictionary_encode().indices.to_numpy()
     starts, counts = shared_substrings(codes, tokens.words.owners(), rules.min_run)
 
     slots = tokens.slots(starts)
-    reported = (slots != _NO_SLOT) | (counts >= len(distinct) * _REPORTED * rules.fixed[1])
+    reported = (slots != _NO_SLOT) | (counts >= distinct * _REPORTED * rules.fixed[1])
     if page["shards"] == 1:
         reported &= counts > 1
     totals = pa.table({"slot": slots, "pages": counts}).group_by("slot").aggregate([("pages", "sum")])
     figures = {
         "slot": [None, *totals["slot"].to_pylist(), *slots[reported].tolist()],
         "run": [None] * (len(totals) + 1) + tokens.runs(starts[reported]).tolist(),
-        "pages": [len(distinct), *totals["pages_sum"].to_pylist(), *counts[reported].tolist()],
+        "pages": [distinct, *totals["pages_sum"].to_pylist(), *counts[reported].tolist()],
     }
     figures = pa.record_batch({name: pa.array(values, pa.int64()) for name, values in figures.items()})
-    return pa.record_batch(
-        {
-            "host": [page["host"]],
-            "shards": [page["shards"]],
-            "shard": [page["digest"] % page["shards"]],
-            "figures": one_list(figures.to_struct_array()),
-            "streams": pa.array([streams if page["shards"] > 1 else []], pa.list_(pa.list_(pa.binary()))),
-        }
-    )
-
+    origin = {name: [page[name]] for name in ("host", "shards")}
+    return pa.record_batch(origin | {"figures": one_list(figures.to_struct_array())})
 
-def _recount(shard: dict, rules: TemplateRules) -> pa.RecordBatch:
-    """On how many of a stored shard's pages each of the asked ``runs`` stands."""
-    tokens = _unpacked(shard["streams"], rules)
-    names = tokens.runs(slice(None))
-    starts = np.flatnonzero(pc.is_in(names, pa.array(shard["runs"], pa.int64())))
-    runs, first, places = np.unique(names[starts], return_index=True, return_inverse=True)
-    pages = np.bincount(np.unique(places << 32 | tokens.words.owners()[starts]) >> 32)
-    origin = {name: pa.repeat(shard[name], len(runs)) for name in ("host", "shards")}
-    return pa.record_batch(origin | {"slot": tokens.slots(starts[first]), "run": runs, "pages": pages})
 
-
-def _unpacked(streams: Sequence[Sequence[bytes]], rules: TemplateRules) -> _Tokens:
-    return _Tokens([(zstandard.decompress(stream), slots) for stream, slots in streams], rules.min_run)
+def _recount(shard: pa.Table, asked: pa.Table, rules: TemplateRules) -> pa.Table:
+    """On how many of a shard's pages each of the asked runs stands."""
+    wanted = asked["run"].to_numpy()
+    pages = np.zeros(len(wanted), np.int64)
+    if len(shard) and len(asked):
+        _, tokens = _shard_tokens(shard.to_batches(), rules)
+        names = tokens.runs(slice(None))
+        starts = np.flatnonzero(pc.is_in(names, pa.array(wanted)))
+        runs, places = np.unique(names[starts], return_inverse=True)
+        pages = values_at(runs, np.bincount(np.unique(places << 32 | tokens.words.owners()[starts]) >> 32), wanted)
+    return asked.drop_columns("shard").append_column("pages", pa.array(pages))
 
 
 def _runs_in_slots(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
-    """Each run that lies in a slot, once per host, with the batch's pages that have it."""
+    """Each run that lies in a slot, once per bundle and host."""
     # Articles have no slot, so one word can stand for each of their blocks.
-    pages = (text_blocks(html) for html in batch["html"].to_pylist())
-    pages = ([block._replace(text="-") if block.zone == ARTICLE else block for block in blocks] for blocks in pages)
+    pages = _stored_blocks(batch)
+    pages = ([Block("-", *block[1:]) if block.zone == ARTICLE else block for block in blocks] for blocks in pages)
     tokens = _Tokens([_stream(blocks, rules) for blocks in pages], rules.min_run)
     starts = np.flatnonzero(tokens.slots(np.arange(len(tokens.hashes) - rules.min_run + 1)) != _NO_SLOT)
-    held = pa.table(batch.select(["host", "page"]).take(tokens.words.owners()[starts]))
+    held = pa.table(batch.select(["bundle", "host"]).take(tokens.words.owners()[starts]))
     held = held.append_column("run", pa.array(tokens.runs(starts)))
-    lists = held.group_by(["host", "run"], use_threads=False).aggregate([("page", "list")])
-    return pa.record_batch({name: lists[name].combine_chunks() for name in ("host", "run", "page_list")})
-
-
-def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
-    pages = [text_blocks(html) for html in batch["html"].to_pylist()]
-    tokens = _Tokens([_stream(blocks, rules) for blocks in pages], rules.min_run)
-    names, starts = tokens.runs(slice(None)), offsets_of(tokens.words.lengths)
-
-    results = []
-    for blocks, start, end, *templates in zip(pages, starts, starts[1:], batch["of_host"], batch["of_page"]):
-        cover, own = np.zeros(end - start, np.int8), names[start : end - rules.min_run + 1]
-        for template in (np.frombuffer(packed.as_py(), _PACKED) for packed in templates if packed.is_valid):
-            found = values_at(template["run"], template["strength"], own)
-            for covered in (cover[offset : offset + len(found)] for offset in range(rules.min_run)):
-                np.maximum(covered, found, out=covered)
-        results.append(_unique_text(blocks, _covers(blocks, cover[rules.min_run - 1 :].tobytes(), rules), rules))
-    columns = [batch["page_id"], batch["url"], *map(pa.array, zip(*results))]
-    return pa.record_batch(columns, ["page_id", "url", "text", "template_words", "furniture_words"])
+    distinct = held.group_by(held.column_names, use_threads=False).aggregate([])
+    return pa.record_batch({name: distinct[name].combine_chunks() for name in held.column_names})
+
+
+def _extract(bundle: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Table:
+    """The main texts of a bundle's pages. A run of the ``template`` covers the pages of its own host only."""
+    keys = chain_hashes(hash_strings(template["host"].combine_chunks()), template["run"].to_numpy().view(np.uint64))
+    keys, first = np.unique(keys, return_index=True)
+    strengths, results = template["strength"].to_numpy().astype(np.int8)[first], []
+    for batch in bundle.to_batches(_BATCH_PAGES):
+        pages = _stored_blocks(batch)
+        tokens = _Tokens([_stream(blocks, rules) for blocks in pages], rules.min_run)
+        names, cover = tokens.runs(slice(None)).view(np.uint64), np.zeros(len(tokens.hashes), np.int8)
+        hosts = np.repeat(hash_strings(batch["host"]), tokens.words.lengths)[: len(names)]
+        found = values_at(keys, strengths, chain_hashes(hosts, names))
+        for covered in (cover[offset : offset + len(found)] for offset in range(rules.min_run)):
+            np.maximum(covered, found, out=covered)
+        for blocks, own in zip(pages, np.split(cover, offsets_of(tokens.words.lengths)[1:-1])):
+            results.append(_unique_text(blocks, _covers(blocks, own[rules.min_run - 1 :].tobytes(), rules), rules))
+    columns = [bundle["page_id"], bundle["url"], *map(pa.array, zip(*results))]
+    return pa.table(columns, ["page_id", "url", "text", "template_words", "furniture_words"])
 
 
 def _covers(blocks: list[Block], cover: bytes, rules: TemplateRules) -> list[bytes]:
