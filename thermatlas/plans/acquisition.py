@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermatlas.operators.links import SAMPLE_SIZE, extract_links, filter_links, resolve_links, sample_links
-from thermatlas.sources.archives import archive_name, archives_in_folder
+from thermatlas.sources.archives import archive_name, archives_in_folder, archives_in_target
 from thermatlas.sources.batches import BatchTable
 from thermatlas.sources.downloads import Downloads, forget, look_up
-from thermatlas.sources.files import OwnFolder, list_names, make_folder, qualified
-from thermatlas.sources.packing import as_next_version, next_version, pack_archives, prepare_packing
+from thermatlas.sources.files import OwnFolder, list_names, qualified
+from thermatlas.sources.packing import as_next_version, next_version, pack_archives
 from thermatlas.sources.results import new_run, read_results, write_results
 from thermatlas.sources.servers import Server, keep_successful
 from thermatlas.sources.staging import whole_file
@@ -92,9 +92,7 @@ def acquire(
     still missing are made, and of their files only those are requested that no earlier run got an answer for.
     A listing with an unreachable file gets no archive yet, so that an incomplete one cannot supersede a good one.
     """
-    prepare_packing(spark)
-    make_folder(folder := qualified(spark, folder))
-    present = archives_in_folder(spark, folder)
+    present = archives_in_target(spark, folder := qualified(spark, folder))
     plan = _plan(spark, folder)
 
     choice = "all" if sample_size is None else f"{sample_size} by seed {seed}"
@@ -224,7 +222,6 @@ def pack_by_year(server: Server, links: DataFrame, folder: str, shards: int | No
     with one file name, the last by page and place wins. A year with an unreachable file is left as it was.
     Returns ``archive, members, member_bytes``.
     """
-    prepare_packing(links.sparkSession)
     addresses = checkpoint(links.groupBy("year", "url", "file_name", "file_url").agg(F.expr("max(pos) AS pos")))
     shards = shards or addresses.count() // FILES_PER_SHARD + 1
     with scratch(links.sparkSession, "downloads") as bodies:

@@ -8,7 +8,8 @@ and a higher version supersedes the lower ones of its year and shard.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermatlas.sources.listing import files_in
+from thermatlas.sources.files import exists, make_folder, qualified
+from thermatlas.sources.listing import files_in, no_files
 
 SLOT = ("year", "shard")
 IDENTITY = ("archive_id", "file_name", "archive_bytes", *SLOT, "version")
@@ -59,6 +60,14 @@ def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     return archives_in_files(files_in(spark, folder))
 
 
+def archives_in_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive frame of a folder that a job is about to write to. A missing one is made, and needs no listing."""
+    if exists(folder := qualified(spark, folder)):
+        return archives_in_folder(spark, folder)
+    make_folder(folder)
+    return archives_in_files(no_files(spark))
+
+
 def as_archives(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Accept a folder's path, a table of archive bytes or an archive frame."""
     if not isinstance(source, DataFrame):

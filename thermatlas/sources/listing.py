@@ -31,6 +31,11 @@ def files_in(spark: SparkSession, folder: str, recursive: bool = False) -> DataF
     return files_below(spark.range(1, numPartitions=1).select(F.lit(folder).alias("root")), recursive).drop("root")
 
 
+def no_files(spark: SparkSession) -> DataFrame:
+    """What :func:`files_in` gives for an empty folder. The limit lets the optimizer drop joins and unions with it."""
+    return spark.createDataFrame([], from_arrow_schema(_ENTRIES)).drop("root").limit(0)
+
+
 def files_below(roots: DataFrame, recursive: bool = False) -> DataFrame:
     """Like :func:`files_in`, for every folder in the column ``root``. One that does not exist has no files.
 

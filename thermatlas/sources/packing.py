@@ -1,38 +1,16 @@
 """Writing zip archives from the executors. The archives appear under their names only when all are complete."""
 
 from collections.abc import Collection, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermatlas.skew import first_rows, over_all_cores
-from thermatlas.sources.archives import SLOT, archive_name, archives_in_folder, finished
-from thermatlas.sources.files import make_folder, qualified
+from thermatlas.sources.archives import SLOT, archive_name, archives_in_target, finished
+from thermatlas.sources.files import qualified
 from thermatlas.sources.staging import stage, stage_in_order
-from thermatlas.sources.zip_sink import ZipArchives
-from thermatlas.workspace import new_folder, scratch
-
-_prepared: WeakKeyDictionary[SparkSession, Future] = WeakKeyDictionary()
-
-
-def prepare_packing(spark: SparkSession) -> Future:
-    """Register the zip writer with a session, once and in the background.
-
-    Spark takes seconds to start the processes behind a Python data source. A job that calls this first need not wait.
-    """
-
-    def start() -> None:
-        spark.dataSource.register(ZipArchives)
-        _save(spark.range(0), new_folder(spark, "no-archives"))
-
-    if spark not in _prepared or (_prepared[spark].done() and _prepared[spark].exception()):
-        pool = ThreadPoolExecutor(1)
-        _prepared[spark] = pool.submit(inheritable_thread_target(spark)(start))
-        pool.shutdown(wait=False)
-    return _prepared[spark]
+from thermatlas.sources.zip_sink import write_zips
+from thermatlas.workspace import scratch
 
 
 def next_version(archives: DataFrame) -> int:
@@ -46,8 +24,7 @@ def as_next_version(rows: DataFrame, folder: str, years: Collection[int] | None
     A shard that has no rows any more gets one with only a name, so that an empty archive replaces its old
     files. If ``years`` are given, the other years stay as they are. Returns the rows and their version.
     """
-    make_folder(qualified(rows.sparkSession, folder))
-    earlier = finished(archives_in_folder(rows.sparkSession, folder))
+    earlier = finished(archives_in_target(rows.sparkSession, folder))
     version = next_version(earlier)
     if years is not None:
         earlier = earlier.where(F.col("year").isin(list(years)))
@@ -65,7 +42,7 @@ def pack_archives(files: DataFrame, folder: str, order: Sequence[str] = ()) -> D
     last_first = [F.desc(name) for name in order] or ["member"]
     with scratch(files.sparkSession, "staged") as staging:
         parts = stage(files, staging) if "content" in files.columns else files
-        _write_zips(parts, folder, last_first, first_only=True)
+        _write_zips(parts, folder, last_first, first_only="true")
     return (
         first_rows(parts, ["archive", "member"], last_first)
         .groupBy("archive")
@@ -75,19 +52,11 @@ def pack_archives(files: DataFrame, folder: str, order: Sequence[str] = ()) -> D
 
 def pack_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str = "") -> None:
     """Like :func:`pack_archives`, but a member is the header followed by all of its rows in ``order``."""
-    prepare_packing(lines.sparkSession)
     with scratch(lines.sparkSession, "staged") as staging:
         _write_zips(stage_in_order(lines, ["archive", "member"], order, staging), folder, ["run"], header=header)
 
 
-def _write_zips(parts: DataFrame, folder: str, order: Sequence[Column | str], **options: object) -> None:
+def _write_zips(parts: DataFrame, folder: str, order: Sequence[Column | str], **options: str) -> None:
     spark, comment = parts.sparkSession, "comment" if "comment" in parts.columns else "'' AS comment"
     ordered = over_all_cores(parts, "archive").sortWithinPartitions("archive", "member", *order)
-    prepare_packing(spark).result()
-    _save(ordered.selectExpr("archive", "member", comment, "staged"), qualified(spark, folder), **options)
-
-
-def _save(rows: DataFrame, folder: str, **options: object) -> None:
-    # Spark looks a Python data source up in the calling thread's active session. Creating a frame activates it.
-    rows.sparkSession.createDataFrame([], rows.schema)
-    rows.write.save(folder, ZipArchives.name(), "append", **options)
+    write_zips(ordered.selectExpr("archive", "member", comment, "staged"), qualified(spark, folder), **options)

@@ -14,6 +14,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,24 @@ class ZipArchives(DataSource):
         return _ZipWriter(folder, OwnFolder(folder, "_drafts"), header, self.options.get("first_only") == "true")
 
 
+def write_zips(rows: DataFrame, folder: str, **options: str) -> None:
+    """Write rows as :class:`ZipArchives` does, in a session that has not registered it.
+
+    Spark takes seconds to start the processes that plan and commit for a registered source. This runs the same
+    writer without them. Each task sends back one message.
+    """
+    writer = ZipArchives({"path": folder} | options).writer(rows.schema, overwrite=False)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"attempt_folder": [writer.write(batches).attempt_folder]})
+
+    try:
+        writer.commit([_Drafted(*row) for row in rows.mapInArrow(write, "attempt_folder string").collect()])
+    except BaseException:
+        writer.abort([])
+        raise
+
+
 @dataclass
 class _Drafted(WriterCommitMessage):
     attempt_folder: str
