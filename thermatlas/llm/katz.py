@@ -106,9 +106,11 @@ def tokenize(docs: DataFrame, held_out: Column | None = None, block_bytes: int =
     """Store the documents' words, with A-Z lower-cased, for :func:`fit` and :meth:`KatzModel.score`.
 
     Every text ends with one more token, so a null or empty one has just that. Rows for which ``held_out`` is true
-    are scored but not learned from. Repeated rows count again.
+    are scored but not learned from. Repeated rows count again. The texts are measured first, so that a task gets
+    few blocks however large the corpus is.
     """
-    return store_word_blocks(docs, split_words, block_bytes, held_out)
+    text_bytes = docs.selectExpr("coalesce(sum(octet_length(string(text))), 0)").first()[0]
+    return store_word_blocks(docs, split_words, block_bytes, held_out, text_bytes)
 
 
 def fit(corpus: DataFrame, order: int = 2, folder: str | None = None) -> KatzModel:

@@ -24,9 +24,16 @@ _SCHEMA = (
 
 
 def store_word_blocks(
-    docs: DataFrame, split: Callable[[pa.ChunkedArray], Words], block_bytes: int, mark: Column | None = None
+    docs: DataFrame,
+    split: Callable[[pa.ChunkedArray], Words],
+    block_bytes: int,
+    mark: Column | None = None,
+    text_bytes: int = 0,
 ) -> DataFrame:
-    """Tokenize about ``block_bytes`` of text at a time. ``mark`` is a condition to remember for each document."""
+    """Tokenize about ``block_bytes`` of text at a time. ``mark`` is a condition to remember for each document.
+
+    If the ``text_bytes`` of all documents are given, the table has about one partition for each block.
+    """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in numbered_blocks(batches, block_bytes):
@@ -46,8 +53,8 @@ def store_word_blocks(
 
     spark = docs.sparkSession
     texts = texts_for_python(docs, (F.lit(False) if mark is None else mark.eqNullSafe(True)).alias("mark"))
-    blocks = texts.mapInArrow(tokenize, _SCHEMA)
-    return write_partitioned(blocks, new_folder(spark, "word-blocks"), "block", partition_count(spark))
+    blocks, partitions = texts.mapInArrow(tokenize, _SCHEMA), partition_count(spark, text_bytes, block_bytes)
+    return write_partitioned(blocks, new_folder(spark, "word-blocks"), "block", partitions)
 
 
 def words_in(blocks: pa.RecordBatch | pa.Table, row: int) -> Words:
