@@ -305,3 +305,18 @@ def test_a_rerun_checks_only_the_archives_that_changed(spark, tmp_path, monkeypa
     assert rerun() == ([], 15, 1)
     put(2, 60)
     assert rerun() == ([2], 30, 0)
+
+
+def test_packing_stages_far_fewer_bytes_than_it_publishes(spark, tmp_path, monkeypatch):
+    staged, write_zips = [], packing.write_zips
+
+    def measured_write(*arguments, **options):
+        shared = Path(shared_root(spark).removeprefix("file:"))
+        staged.extend(path.stat().st_size for path in shared.glob("staged-*/*"))
+        write_zips(*arguments, **options)
+
+    monkeypatch.setattr(packing, "write_zips", measured_write)
+    rows = [report(datetime(2022, 1, 1 + n // 1440, n // 60 % 24, n % 60), n % 70) for n in range(12_000)]
+    (listed,) = publishing.pack_station_archives(frame(spark, "observations", rows[::-1]), str(tmp_path)).collect()
+    assert zip_contents(tmp_path / listed.archive) == {"A_2022-01.csv": station_file(*rows)}
+    assert 0 < sum(staged) < listed.size / 10

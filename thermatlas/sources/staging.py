@@ -1,25 +1,32 @@
 """Putting together files that are too large for one row, and whose parts many tasks prepare.
 
 Tasks append their rows' bytes to staging files in a scratch folder. Only the small rows that point into those
-files are then shuffled and sorted, and the task that writes an output file does nothing but copy bytes.
+files are then shuffled and sorted, and the task that writes an output file does nothing but copy bytes. Sorted
+text is staged compressed, so it takes a small part of the room of the files that are made from it.
 """
 
+import struct
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from thermatlas.session import prefer_small_arrow_batches
 from thermatlas.sources.files import create_file, open_file
 from thermatlas.workspace import checkpoint
 
 _COPY_BYTES = 4 << 20
+_CODEC = "zstd"
+# What precedes a compressed block: its size as stored, and its size once it is expanded.
+_BLOCK_SIZES = "<QQ"
 
 
 def whole_file(file: str = "file", size: str = "size") -> Column:
@@ -36,11 +43,12 @@ def stage_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], f
     """Sort and store the ``content`` of each group of rows, with as many tasks as the group needs.
 
     Gives the keys, ``run`` and ``staged``. A group's bytes are those of its runs, in the order of their numbers.
+    ``start`` and ``stop`` count plain bytes; the compressed blocks that hold them begin at ``blocks_at``.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    appended = _appended(ordered.select(*keys, F.spark_partition_id().alias("run"), "content"), folder)
-    whole_run = "struct(min(staged.file) AS file, min(staged.start) AS start, max(staged.stop) AS stop) AS staged"
-    return checkpoint(appended.groupBy(*keys, "run").agg(F.expr(whole_run)))
+    blocks = _compressed(ordered.select(*keys, F.spark_partition_id().alias("run"), "content"), folder)
+    ends = "min(file) AS file, min(start) AS start, max(stop) AS stop, min(blocks_at) AS blocks_at"
+    return checkpoint(blocks.groupBy(*keys, "run").agg(F.expr(f"struct({ends}) AS staged")))
 
 
 def copy_staged(parts: Iterable[dict], target: BinaryIO) -> None:
@@ -48,9 +56,57 @@ def copy_staged(parts: Iterable[dict], target: BinaryIO) -> None:
     for file, ranges in groupby(filter(None, parts), itemgetter("file")):
         with open_file(file, buffer_bytes=1 << 14) as source:
             for part in ranges:
-                source.seek(part["start"])
-                for start in range(part["start"], part["stop"], _COPY_BYTES):
-                    target.write(source.read(min(_COPY_BYTES, part["stop"] - start)))
+                for piece in (_expanded if "blocks_at" in part else _plain)(source, part):
+                    target.write(piece)
+
+
+def _plain(source: BinaryIO, part: dict) -> Iterator[bytes]:
+    source.seek(part["start"])
+    for start in range(part["start"], part["stop"], _COPY_BYTES):
+        yield source.read(min(_COPY_BYTES, part["stop"] - start))
+
+
+def _expanded(source: BinaryIO, part: dict) -> Iterator[bytes]:
+    source.seek(part["blocks_at"])
+    missing = part["stop"] - part["start"]
+    while missing > 0:
+        stored, size = struct.unpack(_BLOCK_SIZES, source.read(struct.calcsize(_BLOCK_SIZES)))
+        yield pa.decompress(source.read(stored), size, _CODEC, asbytes=True)
+        missing -= size
+
+
+def _joined(content: pa.Array) -> pa.Buffer:
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(content)], content), pa.scalar(b"", content.type))
+    return whole[0].as_buffer()
+
+
+def _as_bytes(rows: DataFrame) -> DataFrame:
+    prefer_small_arrow_batches(rows.sparkSession)
+    return rows.withColumn("content", F.expr("coalesce(binary(content), X'')"))
+
+
+def _compressed(rows: DataFrame, folder: str) -> DataFrame:
+    """Store one block for each stretch of a batch's rows that differ only in ``content``, and give a row for it."""
+
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, done = f"{folder}/{uuid.uuid4().hex}", 0
+        with create_file(file) as stream:
+            for batch in filter(len, batches):
+                keys, places = batch.drop_columns("content"), []
+                codes = [key.dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys.columns]
+                firsts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+                for first, end in pairwise([*firsts, len(batch)]):
+                    plain = _joined(batch["content"][first:end])
+                    places.append({"file": file, "start": done, "stop": done + len(plain), "blocks_at": stream.tell()})
+                    if len(plain):
+                        block = pa.compress(plain, _CODEC, asbytes=True)
+                        stream.write(struct.pack(_BLOCK_SIZES, len(block), len(plain)) + block)
+                        done += len(plain)
+                yield keys.take(firsts).append_column("place", pa.array(places, place))
+
+    place = pa.struct({"file": pa.string(), "start": pa.int64(), "stop": pa.int64(), "blocks_at": pa.int64()})
+    schema = rows.drop("content").withColumn("place", F.lit(None).cast(from_arrow_type(place))).schema
+    return _as_bytes(rows).mapInArrow(append, schema).select("*", "place.*").drop("place")
 
 
 def _appended(rows: DataFrame, folder: str) -> DataFrame:
@@ -63,12 +119,9 @@ def _appended(rows: DataFrame, folder: str) -> DataFrame:
                 content = batch["content"]
                 sizes = pc.binary_length(content).cast(pa.int64())
                 stops = pc.cumulative_sum(sizes, start=stream.tell())
-                whole = pc.binary_join(pa.ListArray.from_arrays([0, len(batch)], content), pa.scalar(b"", content.type))
-                stream.write(whole[0].as_buffer())
+                stream.write(_joined(content))
                 places = {"file": pa.repeat(file, len(batch)), "start": pc.subtract(stops, sizes), "stop": stops}
                 yield batch.drop_columns("content").append_column("staged", pa.record_batch(places).to_struct_array())
 
-    prefer_small_arrow_batches(rows.sparkSession)
     staged = "cast(NULL AS struct<file: string, start: bigint, stop: bigint>) AS staged"
-    filled = rows.withColumn("content", F.expr("coalesce(binary(content), X'')"))
-    return filled.mapInArrow(append, rows.drop("content").selectExpr("*", staged).schema)
+    return _as_bytes(rows).mapInArrow(append, rows.drop("content").selectExpr("*", staged).schema)
