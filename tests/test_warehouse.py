@@ -1,14 +1,27 @@
 import os
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, report, rows_of, sql_rows, station_file, table_rows
+from tests.support import (
+    assert_same_rows,
+    csv_line,
+    frame,
+    line_rows,
+    report,
+    rows_of,
+    shuffled_bytes,
+    sql_rows,
+    station_file,
+    table_rows,
+)
 from thermatlas.plans import warehouse
 from thermatlas.queries.inputs import read_reports
 from thermatlas.queries.statements import sql_statements
 from thermatlas.schema import COLUMNS
+from thermatlas.sources.report_table import pack_cells, unpack_cells
 from thermatlas.sources.results import read_results
 from thermatlas.sources.tables import read_table
 
@@ -69,3 +82,24 @@ def test_quarterly_loads_resume_and_are_applied_once(spark, awkward_dir, tmp_pat
     assert_same_rows(store.changes(), sql_rows(awkward_dir, statements["incremental_monthly_means"]))
     whole = f"SELECT lat, lon, month, readings, mean FROM ({statements['stream_monthly_means']})"
     assert_same_rows(store.means(), sql_rows(awkward_dir, whole))
+
+
+def test_a_load_and_a_merge_each_shuffle_less_than_one_copy_of_the_wide_rows(spark, tmp_path):
+    rows = [report(datetime(2022, 1, 1) + timedelta(minutes=n), n % 70, f"S{n % 9}") for n in range(20_000)]
+    observations, store = frame(spark, "observations", rows), warehouse.ReportStore(spark, str(tmp_path))
+    one_copy = shuffled_bytes(spark, observations.repartition("DATE").write.format("noop").mode("append").save)
+    delivery = frame(spark, "csv_lines", line_rows([csv_line(rows[0])]))
+    assert shuffled_bytes(spark, lambda: store.initialize(observations)) < one_copy
+    assert shuffled_bytes(spark, lambda: store.merge(delivery, "monday")) < one_copy
+    assert_same_rows(store.changes("monday").groupBy("action").count(), [("kept", 19_999), ("updated", 1)])
+
+
+def test_packed_cells_come_back_exactly(spark):
+    # The control characters and the broken UTF-8 are made up for the test.
+    texts = "explode(array(NULL, '', ' ', 'é', char(30), char(31), 'a' || char(31) || 'b', string(X'C3'))) AS text"
+    places = f"explode(array(0, 5, 24, {COLUMNS.index('REM')}, 124)) AS place"
+    cells = (f"if(place = {at}, text, NULL) AS {name}" for at, name in enumerate(COLUMNS))
+    reports = spark.range(1).selectExpr(texts).selectExpr("*", places).selectExpr(*cells)
+    as_bytes = [f"binary({name}) AS {name}" for name in COLUMNS]
+    unpacked = unpack_cells(pack_cells(reports).repartition(2))
+    assert_same_rows(unpacked.selectExpr(*as_bytes), reports.selectExpr(*as_bytes))

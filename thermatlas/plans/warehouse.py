@@ -11,8 +11,9 @@ from thermatlas.functions.cells import filled_cells
 from thermatlas.functions.clock import calendar_parts
 from thermatlas.operators.reports import drop_header_rows, month_bucket, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, WIND_SPEED, text_schema
-from thermatlas.skew import broadcast_if_small, first_rows
+from thermatlas.skew import first_rows
 from thermatlas.sources.batches import BatchTable
+from thermatlas.sources.report_table import ReportTable
 from thermatlas.sources.results import write_results
 from thermatlas.sources.station_files import (
     FILE_PLACE,
@@ -85,9 +86,9 @@ class ReportStore:
         self.buckets = buckets
         self.table = self._table(buckets=1)
 
-    def _table(self, buckets: int) -> BatchTable:
+    def _table(self, buckets: int) -> ReportTable:
         partition = f"substr(DATE, 1, 7) || '-' || pmod(xxhash64(STATION), {buckets})"
-        return BatchTable(self.spark, f"{self.folder}/reports", self.SCHEMA, partition)
+        return ReportTable(self.spark, f"{self.folder}/reports", self.SCHEMA, partition)
 
     def _lay_out_for(self, first_load: DataFrame) -> None:
         if not self.table.batch_count():
@@ -99,9 +100,9 @@ class ReportStore:
             return
         self._lay_out_for(observations)
         reports = month_bucket(drop_header_rows(observations), on_error="drop")
-        latest = first_rows(reports, self.KEY, [F.desc("received_at"), F.desc(TEMPERATURE)])
         audit = [f"string(NULL) AS {name}" for name in ("delivery", "action", "previous_cell")]
-        self.table.append(self.FIRST_LOAD, latest.selectExpr(*COLUMNS, *audit))
+        received = reports.selectExpr(*COLUMNS, *audit, "received_at", f"{TEMPERATURE} AS cell")
+        self.table.add_first(self.FIRST_LOAD, received, self.KEY, "received_at DESC, cell DESC")
 
     def merge(self, source: DataFrame | str, delivery: str) -> None:
         """Merge station files: each key's last delivered line replaces the stored report, or is added.
@@ -115,7 +116,7 @@ class ReportStore:
             return
         lines = as_lines(self.spark, source)
 
-        # Lines are chosen and matched while they are still one text; only the winners are cut into cells.
+        # Lines are chosen while they are still one text; only the winners are cut into cells.
         recency = [F.desc(name) for name in ("delivered_at", "file_id", "line_no") if name in lines.columns]
         place = dict.fromkeys([*FILE_PLACE, *lines.columns])
         with cached(classify_lines(lines, self.KEY).select(*place, "kind", *self.KEY)) as classified:
@@ -123,18 +124,18 @@ class ReportStore:
             latest = checkpoint(first_rows(classified.where(IS_REPORT), self.KEY, recency).select(*self.KEY, "line"))
         self._lay_out_for(latest)
 
-        def replace_or_add(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            # Keys are free text. Their digests have a fixed size, so counting them bounds the broadcast.
-            key = F.unhex(F.sha2(F.to_json(F.array(*self.KEY)), 256))
-            stored, delivered = stored.withColumn("key", key), delivered.select(key.alias("key"), "line")
-            keys = broadcast_if_small(delivered.select("key"))
-            before = stored.selectExpr("key", f"{TEMPERATURE} AS previous_cell", "'updated' AS action")
-            matched = delivered.join(before.join(keys, "key", "semi").hint("merge"), "key", "left").selectExpr(
-                "line", "previous_cell", "coalesce(action, 'inserted') AS action", f"'{delivery}' AS delivery"
-            )
-            return stored.join(keys, "key", "anti").drop("key").unionByName(parse_observations(matched))
-
-        self.table.merge(f"delivery-{delivery}", latest, replace_or_add, self.table.partitions_of(latest))
+        touched = self.table.partitions_of(latest)
+        stored = self.table.read(touched).selectExpr("*", f"{TEMPERATURE} AS cell", "false AS is_new")
+        delivered = parse_observations(latest.selectExpr("line", f"'{delivery}' AS delivery", "true AS is_new"))
+        self.table.add_first(
+            f"delivery-{delivery}",
+            stored.unionByName(delivered, allowMissingColumns=True),
+            self.KEY,
+            "is_new DESC",
+            emptied=touched,
+            action="if(is_new, if(lead(is_new) {rivals} IS NULL, 'inserted', 'updated'), action)",
+            previous_cell="if(is_new, lead(cell) {rivals}, previous_cell)",
+        )
 
     def changes(self, delivery: str) -> DataFrame:
         """Every stored report with what the latest delivery did to it: ``inserted``, ``updated`` or ``kept``."""

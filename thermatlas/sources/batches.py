@@ -120,13 +120,15 @@ class BatchTable:
         return superseded
 
     def _write(self, label: str, emptied: Collection[str], rows: DataFrame) -> None:
-        if self.has(label):
-            return
+        if not self.has(label):
+            placed = rows.selectExpr(*self._stored_schema.names, f"{self.partition()} AS part")
+            self._store(label, emptied, placed.hint("rebalance", "part"))
+
+    def _store(self, label: str, emptied: Collection[str], placed: DataFrame) -> None:
         number = self.batch_count()
         # The suffix keeps an attempt apart from what a stopped one left.
         folder = f"batch={number}-{uuid.uuid4().hex[:8]}"
-        placed = rows.selectExpr(*self._stored_schema.names, f"{self.partition()} AS part")
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
 
         parts = (name for name in list_names(f"{self.path}/{folder}") if name.startswith("part="))
         self._mark(number, label, emptied, {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in parts})
