@@ -1,6 +1,6 @@
 import os
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, report, rows_of, sql_rows, station_file, table_rows, zip_bytes
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    report,
+    rows_of,
+    shuffled_bytes,
+    sql_rows,
+    station_file,
+    table_rows,
+    zip_bytes,
+)
 from thermatlas.plans.acquisition import acquire
 from thermatlas.queries import streams as queries
 from thermatlas.queries.inputs import recorded_server
@@ -75,6 +85,16 @@ def test_feeding_reports_twice_passes_each_on_once(run_with_stops, awkward_dir):
     assert_same_rows(job.result(), {tuple(row[name] for name in COLUMNS) for row in brute_force.reports(awkward_dir)})
 
 
+def test_a_backlog_is_deduplicated_with_less_than_one_shuffle_of_its_wide_rows(spark, tmp_path):
+    rows = [report(datetime(2022, 1, 1) + timedelta(minutes=n), n % 70, f"S{n % 9}") for n in range(20_000)]
+    add_file(tmp_path, "observations", rows + rows[:100])
+    job, feed = DistinctReports(spark, str(tmp_path / "job")), stream_table(spark, str(tmp_path), "observations")
+    wide = job.prepare(read_table(spark, str(tmp_path), "observations")).repartition("digest")
+    one_copy = shuffled_bytes(spark, wide.write.format("noop").mode("append").save)
+    assert shuffled_bytes(spark, lambda: job.catch_up(feed)) < one_copy
+    assert job.result().count() == len(rows)
+
+
 def test_a_late_report_withdraws_an_outage(spark, tmp_path):
     def after(*rows: dict) -> list[tuple]:
         add_file(tmp_path, "observations", rows)

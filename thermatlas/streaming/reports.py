@@ -9,6 +9,7 @@ from thermatlas.functions.cells import report_digest
 from thermatlas.operators.reports import of_known_stations, temperatures, to_reports, with_numbers
 from thermatlas.schema import COLUMNS, LOCATION, TEMPERATURE, text_schema
 from thermatlas.skew import first_rows, possibly_among
+from thermatlas.sources.report_table import ReportTable
 from thermatlas.streaming.job import StreamJob
 from thermatlas.workspace import cached
 
@@ -132,7 +133,8 @@ class DistinctReports(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reports = self._table("reports", f"{text_schema(COLUMNS)}, digest binary", "substr(DATE, 1, 7)")
+        schema = f"{text_schema(COLUMNS)}, digest binary"
+        self.reports = ReportTable(spark, f"{folder}/reports", schema, "substr(DATE, 1, 7)")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return to_reports(feed).selectExpr(*COLUMNS).withColumn("digest", report_digest())
@@ -147,7 +149,7 @@ class DistinctReports(StreamJob):
                 self._append_distinct(batch.join(seen.hint("merge"), "digest", "anti"), label)
 
     def _append_distinct(self, reports: DataFrame, label: str) -> None:
-        self.reports.append(label, first_rows(reports, ["digest"], ["DATE"]))
+        self.reports.add_first(label, reports, ["digest"], "DATE")
 
     def result(self) -> DataFrame:
         return self.reports.read().drop("digest")
