@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, frame, report, sql_rows
+from tests.support import add_file, assert_same_rows, frame, report, shuffled_bytes, sql_rows
 from thermatlas.operators import coverage, estimates, homogenization
 from thermatlas.operators.means import yearly_temperatures
 from thermatlas.operators.reports import to_reports
@@ -194,3 +194,24 @@ def test_long_records_with_a_dozen_shifts_reissues_and_outliers(spark):
     found = sorted(homogenization.homogenize_monthly_records(frame(spark, "monthly_records", rows)).collect())
     assert [row.adjustment for row in found[:520]] == pytest.approx([-level for level in levels], abs=0.8)
     assert len(found) == 6 * 520 and {row.segment for row in found[520:]} == {1}
+
+
+def test_whole_records_are_compared_as_single_months_are_with_a_part_of_the_shuffling(spark):
+    dice, records, reports, found = random.Random(7), [], [], []
+    for number, latitude in enumerate([10 + n / 50 for n in range(20)] + [40, 40.1, 40.2, 60, 60.1, 80]):
+        start = dice.randrange(200 if number < 20 else 40)
+        for month in (month for month in range(start, start + 170) if dice.random() < 0.9):
+            day, mean = datetime(1960 + month // 12, month % 12 + 1, 1), round(dice.gauss(month % 12, 0.5), 1)
+            mean += 4 * (number % 5 == 0 and month > start + 80)
+            place = {"station": f"S{number}", "latitude": float(latitude), "longitude": 7.0}
+            records.append(place | {"record_id": len(records), "month_start": day.date(), "mean_temperature": mean})
+            reports.append(report(day, mean, f"S{number}", str(latitude), "7"))
+
+    def run(operator, rows) -> None:
+        found.append(operator(rows, test=homogenization.ShiftTest(months=12)).drop("readings").collect())
+
+    records, reports = frame(spark, "monthly_records", records), to_reports(frame(spark, "observations", reports))
+    whole = shuffled_bytes(spark, lambda: run(homogenization.homogenize_monthly_records, records))
+    by_month = shuffled_bytes(spark, lambda: run(homogenization.homogenize_station_series, reports))
+    assert_same_rows(*found)
+    assert whole < by_month / 2

@@ -4,8 +4,9 @@ Weather is shared with the neighbours, while a move or a new instrument is not.
 station's differences from its neighbours, and not in its temperatures.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,7 @@ from thermatlas.operators.heatmap import mappable
 from thermatlas.operators.proximity import nearest_neighbours
 from thermatlas.operators.reports import of_known_stations, temperatures
 from thermatlas.schema import LOCATION
+from thermatlas.session import prefer_small_arrow_batches
 from thermatlas.skew import first_rows
 from thermatlas.workspace import checkpoint
 
@@ -51,37 +53,112 @@ def homogenize_station_series(
     )
     usage = mappable(slots.groupBy("station", *LOCATION).agg(F.expr("sum(readings) AS readings")))
     homes = first_rows(usage, ["station"], [F.desc("readings"), *LOCATION])
-    return _homogenize(_station_months(slots), homes, neighbours, max_km, test)
+    months, min_months = _station_months(slots), 2 * test.months
+    lasting = homes.join(months.groupBy("station").count().where(f"count >= {min_months}"), "station", "semi")
+    gaps = _usable_neighbours(lasting, neighbours, max_km, partial(_monthly_gaps, months, min_months))
+    series = (
+        months.join(_departures(gaps), ["station", "month"], "left")
+        .groupBy("station")
+        .agg(F.expr("sort_array(collect_list(struct(month, readings, mean, neighbours, departure))) AS item"))
+    )
+    return _homogenize(series, test)
 
 
 def homogenize_monthly_records(
     records: DataFrame, neighbours: int = 8, max_km: float = 500, test: ShiftTest = ShiftTest(months=12)
 ) -> DataFrame:
-    """The same for long records of monthly means. A month's latest finite issue counts, at the latest position."""
-    known = records.where("station IS NOT NULL")
-    months = (
+    """The same for long records of monthly means. A month's latest finite issue counts, at the latest position.
+
+    A record has twelve values a year, so it meets its neighbours as one row, and not month by month.
+    """
+    known, min_months = records.where("station IS NOT NULL"), 2 * test.months
+    series = checkpoint(
         known.where("abs(mean_temperature) < double('inf')")
-        .groupBy("station", F.expr("left(string(month_start), 7) AS month"))
+        .groupBy("station", F.expr("trunc(month_start, 'month') AS day"))
         .agg(F.expr("max_by(mean_temperature, record_id) AS mean"))
-        .selectExpr("*", "1L AS readings", "map(0, mean) AS by_slot")
+        .groupBy("station")
+        .agg(F.expr("sort_array(collect_list(struct(12 * year(day) + month(day) - 1 AS month, mean))) AS item"))
+        .selectExpr("station", "item.month AS months", "item.mean AS means")
     )
     places = known.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-    homes = first_rows(places.selectExpr("*", "longitude AS x", "latitude AS y"), ["station"], [F.desc("record_id")])
-    return _homogenize(checkpoint(months), homes, neighbours, max_km, test).drop("readings")
+    homes = places.groupBy("station").agg(
+        F.expr("max_by(longitude, record_id) AS x"), F.expr("max_by(latitude, record_id) AS y")
+    )
+    lasting = homes.join(series.where(f"size(months) >= {min_months}").select("station"), "station", "semi")
+    pairs = _usable_neighbours(lasting, neighbours, max_km, partial(_overlapping, series, min_months))
+    return _homogenize(_compared_records(series, pairs), test).drop("readings")
+
+
+def _overlapping(series: DataFrame, min_months: int, pairs: DataFrame) -> DataFrame:
+    """The pairs of stations whose records share at least ``min_months``."""
+    own = series.selectExpr("station", "array_except(months, array(NULL)) AS months")
+    theirs = series.selectExpr("station AS neighbour_station", "months AS theirs")
+    met = pairs.join(theirs.hint("merge"), "neighbour_station").join(own.hint("merge"), "station")
+    return met.where(f"size(array_intersect(months, theirs)) >= {min_months}").select(*pairs.columns)
+
+
+def _compared_records(series: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each station's months in order as ``item``, with their departures from the neighbours in ``pairs``."""
+
+    @F.arrow_udf("struct<neighbours: array<int>, departure: array<double>>")
+    def compare(groups: pa.Array) -> pa.Array:
+        counts, departures = [], []
+        for records in groups:
+            count, departure = record_departures(*records.values.flatten())
+            counts.append(count)
+            departures.append(departure)
+        columns = pa.array(counts, pa.list_(pa.int32())), pa.array(departures, pa.list_(pa.float64()), from_pandas=True)
+        return pa.StructArray.from_arrays(columns, ["neighbours", "departure"])
 
+    prefer_small_arrow_batches(series.sparkSession)
+    others = (
+        pairs.join(series.withColumnRenamed("station", "neighbour_station").hint("merge"), "neighbour_station")
+        .groupBy("station")
+        .agg(F.expr("collect_list(struct(months, means)) AS others"))
+    )
+    records = F.expr("array(struct(months, means)) || coalesce(others, array())")
+    label = "left(string(add_months(DATE '0000-01-01', number)), 7)"
+    return (
+        series.join(others.hint("merge"), "station", "left")
+        .select("station", "months", F.col("means").alias("mean"), compare(records).alias("found"))
+        .selectExpr("station", f"transform(months, number -> {label}) AS month", "mean", "found.*")
+        .selectExpr("*", "array_repeat(1L, size(mean)) AS readings")
+        .selectExpr("station", "arrays_zip(month, readings, mean, neighbours, departure) AS item")
+    )
 
-def _homogenize(months: DataFrame, homes: DataFrame, neighbours: int, max_km: float, test: ShiftTest) -> DataFrame:
+
+def record_departures(months: pa.ListArray, means: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each month of the first record, how many of the others have it, and its departure from them or NaN.
+
+    This is the rule of :func:`_departures`, for records with one value a month. Months are numbered in sequence.
+    """
+    numbers, values = (lists.flatten().to_numpy(zero_copy_only=False) for lists in (months, means))
+    record = np.repeat(np.arange(len(months)), months.value_lengths().to_numpy())
+    own = np.flatnonzero((record == 0) & ~np.isnan(numbers))
+    gaps = np.full((len(months[0]), len(months)), np.nan)
+    if len(own):
+        at = own[np.searchsorted(numbers[own], numbers).clip(max=len(own) - 1)]
+        shared = (record > 0) & (numbers[at] == numbers)
+        at, record, gap = at[shared], record[shared], (values[at] - values)[shared]
+        season = 12 * record + numbers[shared].astype(int) % 12
+        overall, seasonal = (np.bincount(group, gap)[group] / np.bincount(group)[group] for group in (record, season))
+        gaps[at, record] = gap - np.where(np.bincount(season)[season] >= SEASONAL_YEARS, seasonal, overall)
+
+    gaps.sort(axis=1)
+    count = np.count_nonzero(~np.isnan(gaps), axis=1)
+    low, high = (gaps[np.arange(len(gaps)), middle] for middle in ((count - 1) // 2, count // 2))
+    agreed = np.maximum(low, np.minimum(high, 0))
+    return count.astype(np.int32), np.select([count > 2, count == 2], [(low + high) / 2, agreed], np.nan)
+
+
+def _homogenize(compared: DataFrame, test: ShiftTest) -> DataFrame:
     @F.arrow_udf("array<int>")
     def parts_of(series: pa.Array) -> pa.Array:
         numbers = (departures.values.to_numpy(zero_copy_only=False) for departures in series)
         return pa.array([split_at_shifts(departures, test) for departures in numbers], pa.list_(pa.int32()))
 
-    departures = _departures(_neighbour_gaps(months, homes, neighbours, max_km, 2 * test.months))
     series = (
-        months.join(departures, ["station", "month"], "left")
-        .groupBy("station")
-        .agg(F.expr("sort_array(collect_list(struct(month, readings, mean, neighbours, departure))) AS item"))
-        .withColumn("part", parts_of("item.departure"))
+        compared.withColumn("part", parts_of("item.departure"))
         .selectExpr("station", "inline(arrays_zip(item, part))")
         .select("station", "item.*", "part")
     )
@@ -112,27 +189,28 @@ def _station_months(slots: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_gaps(months: DataFrame, homes: DataFrame, wanted: int, max_km: float, min_months: int) -> DataFrame:
-    """Each station's monthly ``gaps`` to the nearest ``wanted`` stations that share enough months with it.
+def _usable_neighbours(
+    homes: DataFrame, wanted: int, max_km: float, keep_usable: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that ``keep_usable`` gives for each station's pairs with its nearest ``wanted`` usable neighbours.
 
     A station whose nearest ones report at other times looks four times as far down its list, until it has enough
     or has seen all within ``max_km``.
     """
-    lasting = months.groupBy("station").count().where(f"count >= {min_months}")
-    homes = checkpoint(homes.join(lasting, "station", "semi").select("station", "x", "y"))
+    homes = checkpoint(homes.select("station", "x", "y"))
     usable, searching, seen, count = [], None, 0, 2 * wanted
     while searching is None or not searching.isEmpty():
         nearest = nearest_neighbours(homes, ["station"], count, only=searching)
         pairs = checkpoint(nearest.where(f"rank > {seen} AND distance_km <= {max_km}"))
-        usable.append(checkpoint(_monthly_gaps(months, pairs).where(f"size(gaps) >= {min_months}")))
+        usable.append(checkpoint(keep_usable(pairs)))
         content = reduce(DataFrame.union, usable).groupBy("station").count().where(f"count >= {wanted}")
         searching = pairs.where(f"rank = {count}").join(content, "station", "anti")
         seen, count = count, 4 * count
     return first_rows(reduce(DataFrame.union, usable), ["station"], ["rank"], wanted)
 
 
-def _monthly_gaps(months: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each pair and shared month, the median difference of their simultaneous readings."""
+def _monthly_gaps(months: DataFrame, min_months: int, pairs: DataFrame) -> DataFrame:
+    """For each pair that shares ``min_months``, each month's median difference of their simultaneous readings."""
     theirs = months.selectExpr("station AS neighbour_station", "month", "by_slot AS theirs")
     differences = "sort_array(array_compact(map_values(map_zip_with(by_slot, theirs, (slot, a, b) -> a - b))))"
     median = "(apart[int((size(apart) - 1) DIV 2)] + apart[int(size(apart) DIV 2)]) / 2"
@@ -142,6 +220,7 @@ def _monthly_gaps(months: DataFrame, pairs: DataFrame) -> DataFrame:
         .selectExpr("station", "rank", "month", f"{differences} AS apart")
         .groupBy("station", "rank")
         .agg(F.expr(f"collect_list(if(size(apart) > 0, struct(month, {median} AS gap), NULL)) AS gaps"))
+        .where(f"size(gaps) >= {min_months}")
     )
 
 
@@ -174,10 +253,14 @@ def split_at_shifts(departures: np.ndarray, test: ShiftTest) -> np.ndarray:
 
     price = max((test.t * noise) ** 2, test.degrees**2 * test.months / 4)
     costs, previous = np.append(0, np.full(len(known), np.inf)), np.zeros(len(known) + 1, int)
-    for end in range(test.months, len(known) + 1):
-        starts = np.arange(end - test.months + 1)
-        options = costs[starts] + price - (sums[end] - sums[starts]) ** 2 / (end - starts)
-        costs[end], previous[end] = options.min(), options.argmin()
+    # No level is shorter than ``test.months``, so that many ends do not depend on each other.
+    for first in range(test.months, len(known) + 1, test.months):
+        ends = np.arange(first, min(first + test.months, len(known) + 1))
+        starts = np.arange(ends[-1] - test.months + 1)
+        lengths = ends[:, None] - starts
+        options = costs[starts] + price - (sums[ends, None] - sums[starts]) ** 2 / lengths
+        options[lengths < test.months] = np.inf
+        costs[ends], previous[ends] = options.min(axis=1), options.argmin(axis=1)
     cuts = [len(known)]
     while cuts[0]:
         cuts.insert(0, previous[cuts[0]])
