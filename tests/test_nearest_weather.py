@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, report, table_rows
+from tests.support import assert_same_rows, frame, report, shuffled_bytes, table_rows
 from thermatlas.operators import nearest_weather
 from thermatlas.operators.reports import to_reports
 from thermatlas.queries import neighbours
@@ -113,3 +113,31 @@ def test_a_million_requests_in_one_city_and_period(spark, monkeypatch):
     assert len(sample) == 1004
     assert_same_rows([tuple(row)[3:] for row in sample], map(search, requests))
     assert max(shares) < 1.1 * nearest_weather.REQUESTS_PER_TASK
+
+
+def test_readings_that_no_request_can_use_are_not_shuffled(spark):
+    start, found = datetime(2022, 1, 1), []
+    reports = [report(start + timedelta(minutes=n), n % 70, f"S{n % 50}", str(n % 50)) for n in range(20_000)]
+    requests = [report(start + timedelta(days=1), 0, "own", "3.1")]
+    asked, offered = (to_reports(frame(spark, "observations", rows)) for rows in (requests, reports))
+
+    def attach() -> None:
+        found.extend(nearest_weather.attach_nearest_weather(asked.select("lat", "lon", "ts"), offered).collect())
+
+    assert shuffled_bytes(spark, attach) < 10 * len(reports)
+    assert_same_rows([row[2:] for row in found], map(plain_search(reports), requests))
+
+
+@pytest.mark.parametrize("readings_per_source", [10_000, 20])
+def test_readings_serve_across_blocks_and_at_crowded_sources(spark, monkeypatch, readings_per_source):
+    monkeypatch.setattr(nearest_weather, "READINGS_PER_SOURCE", readings_per_source)
+    dice = random.Random(5)
+
+    def draw() -> dict:
+        time = datetime(1969, 12, 30) + timedelta(hours=dice.randrange(96))
+        return report(time, dice.randrange(3), dice.choice("AABC"), f"40.{max(dice.randrange(-9, 9), 0)}")
+
+    reports, requests = [draw() for _ in range(500)], [draw() for _ in range(300)]
+    asked, offered = (to_reports(frame(spark, "observations", rows)) for rows in (requests, reports))
+    found = nearest_weather.attach_nearest_weather(asked.select("station", "lat", "lon", "ts"), offered)
+    assert_same_rows(found.drop("station", "lat", "lon"), map(plain_search(reports), requests))

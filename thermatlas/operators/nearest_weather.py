@@ -12,7 +12,7 @@ from thermatlas.operators.heatmap import mappable
 from thermatlas.operators.proximity import TASK_PLACES, reach_cubes, with_position
 from thermatlas.operators.reports import of_known_stations, temperatures
 from thermatlas.schema import LOCATION
-from thermatlas.skew import broadcast_if_small, first_rows, salted_join, split_crowded
+from thermatlas.skew import broadcast_if_small, first_rows, possibly_among, salted_join, split_crowded
 from thermatlas.workspace import checkpoint
 
 # Where more sources than this share a cube and period, requests first search a smaller radius.
@@ -21,8 +21,14 @@ SPARSE_SOURCES = 200
 FIRST_TRIED = 4
 # More requests than this in one cube, or at one source, are dealt into shares that each get a copy of what they need.
 REQUESTS_PER_TASK = 100_000
+# A source with more readings than this in one block is first cut down to those that can win.
+READINGS_PER_SOURCE = 10_000
 
-_SOURCE = (*LOCATION, "period")
+# Time is cut into periods of the greatest age, and eight periods make a block. A reading serves its own period and
+# the next, so only those of a block's last period are needed in two blocks.
+_BLOCK, _PERIOD_BIT = "shiftright({}, 3)", "shiftleft(1, int({} & 7))"
+_SOURCE = (*LOCATION, "block")
+_CELL = ("block", "cube")
 
 
 def attach_nearest_weather(
@@ -38,26 +44,25 @@ def attach_nearest_weather(
     station = "string(station)" if "station" in map(str.lower, requests.columns) else "string(NULL)"
     request = f"struct(string(lat) AS lat, string(lon) AS lon, {station} AS station, to_timestamp_ntz(ts) AS ts)"
     rows = checkpoint(requests.selectExpr("struct(*) AS row", f"{request} AS request"))
-    waiting = with_position(mappable(rows.select("request").distinct().select("request", "request.*")))
-    waiting = waiting.select("request", "position", period.alias("period"))
+    # Requests from one place and period have the same sources, so their spot searches for them all.
+    spot = F.struct(*LOCATION, period.alias("period")).alias("spot")
+    asked = waiting = checkpoint(rows.select("request").distinct().select("*", "request.*").select("request", spot))
 
-    timeline = checkpoint(_timeline(reports, period))
-    sources = with_position(mappable(timeline.select(*_SOURCE).distinct()))
-    sources = checkpoint(sources.selectExpr(*_SOURCE, "position AS offered"))
+    readings = temperatures(of_known_stations(reports)).select(*LOCATION, "ts", "received_at", "temperature", "station")
+    readings = checkpoint(readings).withColumn("period", period)
+    sources = checkpoint(_sources(readings))
     found, request_count = [], rows.count()
+    timeline = _timeline(readings, sources)
     look_up = partial(_best_readings, timeline=timeline, max_age=max_age, request_count=request_count)
     for radius, busiest in reversed(list(_radii(sources, radius_m))):
         if found:
             waiting = checkpoint(waiting.join(found[-1], "request", "anti"))
-        reach = _reach(radius)
-        probes, offers = reach_cubes(waiting, f"{reach}D", f"{2 * reach}D"), _in_cubes(sources, radius)
-        probes, offers = split_crowded(probes, offers, ["period", "cube"], REQUESTS_PER_TASK, "share", request_count)
-        met = salted_join(probes, offers, ["period", "cube", "share"], TASK_PLACES, busiest)
-        metres = F.round(1000 * chord_to_km("gap")).cast("int").alias("distance_m")
-        near = met.withColumn("gap", chord("position", "offered")).select("request", *_SOURCE, metres)
-        found.append(_nearest_first(near.where(f"distance_m <= {radius}"), look_up))
-
-    answers = rows.select("request").distinct().join(reduce(DataFrame.union, found), "request", "left")
+        offers = _in_cubes(sources, radius)
+        probes = checkpoint(possibly_among(_probes(waiting, radius), offers, _CELL))
+        probes, offers = split_crowded(probes, offers, _CELL, REQUESTS_PER_TASK, "share", request_count)
+        found.append(_nearest_first(waiting, probes, partial(_near_sources, offers, radius, busiest), look_up))
+
+    answers = asked.select("request").join(reduce(DataFrame.union, found), "request", "left")
     return salted_join(answers, rows, ["request"], REQUESTS_PER_TASK).selectExpr(
         "row.*",
         "best.reading.station AS source_station",
@@ -77,48 +82,92 @@ def _in_cubes(sources: DataFrame, radius_m: int) -> DataFrame:
 
 def _radii(sources: DataFrame, radius_m: int) -> Iterator[tuple[int, int]]:
     """Ever smaller radii, each with the most sources in one of its cubes, until those are few."""
-    busiest = _in_cubes(sources, radius_m).groupBy("period", "cube").count().agg(F.max("count")).first()[0] or 0
+    busiest = _in_cubes(sources, radius_m).groupBy(*_CELL).count().agg(F.max("count")).first()[0] or 0
     yield radius_m, busiest
     if busiest > SPARSE_SOURCES and radius_m:
         yield from _radii(sources, radius_m // 8)
 
 
-def _timeline(reports: DataFrame, period: Column) -> DataFrame:
-    """Each location's readings in their own period and the next, with the last one of another station before each."""
-    readings = temperatures(of_known_stations(reports)).groupBy(*LOCATION, "ts", "station")
-    readings = readings.agg(F.expr("max(struct(ts, received_at, temperature, station)) AS reading"))
-    # A request excludes one station at most, so the best two of a location and time are enough.
-    contenders = first_rows(readings, [*LOCATION, "ts"], [F.desc("reading")], 2)
-    along = "OVER (PARTITION BY lat, lon, period ORDER BY reading"
-    other = f"last(if(earlier.station != reading.station, earlier, NULL), true) {along} ROWS UNBOUNDED PRECEDING)"
-    return (
-        contenders.withColumn("period", F.explode(F.array(period, period + 1)))
-        .selectExpr("*", f"lag(reading) {along}) AS earlier")
-        .selectExpr(*_SOURCE, "ts", f"struct(reading, {other} AS other) AS offer")
+def _sources(readings: DataFrame) -> DataFrame:
+    """Each location's blocks, with a bit in ``periods`` for each period that one of its ``readings`` may serve."""
+    served = readings.selectExpr(*LOCATION, "posexplode(array(period, period + 1)) AS (later, period)")
+    sources = served.groupBy(*LOCATION, F.expr(f"{_BLOCK.format('period')} AS block")).agg(
+        F.expr(f"bit_or({_PERIOD_BIT.format('period')}) AS periods"), F.expr("count_if(later = 0) AS readings")
     )
+    return with_position(mappable(sources)).selectExpr(*_SOURCE, "periods", "readings", "position AS offered")
+
+
+def _timeline(readings: DataFrame, sources: DataFrame) -> DataFrame:
+    """The readings, once for each block that they may serve."""
+    crowded = sources.where(f"readings > {READINGS_PER_SOURCE}").select(*LOCATION)
+    if not crowded.isEmpty():
+        crowded, best_first = broadcast_if_small(crowded), list(map(F.desc, ["received_at", "temperature", "station"]))
+        own_best = first_rows(readings.join(crowded, list(LOCATION), "semi"), [*LOCATION, "ts", "station"], best_first)
+        # A request excludes one station at most, so the best two of a location and time are enough.
+        contenders = checkpoint(first_rows(own_best, [*LOCATION, "ts"], best_first, 2))
+        readings = readings.join(crowded, list(LOCATION), "anti").unionByName(contenders)
+    blocks = F.expr(f"explode(sequence({_BLOCK.format('period')}, {_BLOCK.format('period + 1')}))")
+    return readings.withColumn("block", blocks).drop("period")
+
+
+def _probes(waiting: DataFrame, radius_m: int) -> DataFrame:
+    """Each ``spot`` that has requests, once for every cube within the radius."""
+    spots, reach = with_position(mappable(waiting.select("spot").distinct().select("*", "spot.*"))), _reach(radius_m)
+    spots = spots.selectExpr("spot", "position", f"{_BLOCK.format('period')} AS block")
+    return reach_cubes(spots, f"{reach}D", f"{2 * reach}D")
+
+
+def _near_sources(offers: DataFrame, radius_m: int, busiest: int, probes: DataFrame) -> DataFrame:
+    """The sources within the radius that serve each spot's period, with their ``distance_m``."""
+    met = salted_join(probes, possibly_among(offers, probes, _CELL), [*_CELL, "share"], TASK_PLACES, busiest)
+    serving = met.where(f"periods & {_PERIOD_BIT.format('spot.period')} != 0")
+    metres = F.round(1000 * chord_to_km("gap")).cast("int").alias("distance_m")
+    near = serving.withColumn("gap", chord("position", "offered")).select("spot", *_SOURCE, metres)
+    return near.where(f"distance_m <= {radius_m}")
+
+
+def _nearest_first(
+    waiting: DataFrame,
+    probes: DataFrame,
+    search: Callable[[DataFrame], DataFrame],
+    look_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each request's ``best`` reading. One that is nearer than the first untried source cannot be beaten."""
 
+    def for_requests(near: DataFrame, requests: DataFrame) -> DataFrame:
+        return checkpoint(salted_join(near, requests, ["spot"], REQUESTS_PER_TASK).drop("spot"))
 
-def _nearest_first(near: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each request's ``best`` reading. One that is nearer than the first untried source cannot be beaten."""
-    closest = checkpoint(first_rows(near, ["request"], ["distance_m", *LOCATION], FIRST_TRIED + 1, rank="place"))
+    closest = first_rows(search(probes), ["spot"], ["distance_m", *LOCATION], FIRST_TRIED + 1, rank="place")
+    closest = for_requests(closest, waiting)
     untried = closest.where(f"place > {FIRST_TRIED}").selectExpr("request", "distance_m AS untried_m")
     tried = checkpoint(look_up(closest.where(f"place <= {FIRST_TRIED}")).join(untried, "request", "full"))
     is_settled = F.expr("coalesce(-best.nearness < untried_m, untried_m IS NULL)")
     settled, unsettled = tried.where(is_settled).select("request", "best"), tried.where(~is_settled).select("request")
     if unsettled.isEmpty():
         return settled
-    return checkpoint(settled.union(look_up(checkpoint(near.join(broadcast_if_small(unsettled), "request", "semi")))))
+    unsettled = checkpoint(waiting.join(broadcast_if_small(unsettled), "request", "semi"))
+    near = search(probes.join(broadcast_if_small(unsettled.select("spot")), "spot", "semi"))
+    return checkpoint(settled.union(look_up(for_requests(near, unsettled))))
 
 
 def _best_readings(near: DataFrame, timeline: DataFrame, max_age: int, request_count: int) -> DataFrame:
-    """Sort requests into their sources' timelines, and keep the ``best`` of the readings that they find there."""
+    """Sort requests into their sources' timelines, and keep the ``best`` of the readings that they find there.
+
+    A request finds the last reading before it, or the last one of an ``other`` station if that is its own.
+    """
+    timeline = possibly_among(timeline, near, _SOURCE)
     near, timeline = split_crowded(near, timeline, _SOURCE, REQUESTS_PER_TASK, "share", request_count)
-    along = "OVER (PARTITION BY lat, lon, period, share ORDER BY ts, offer NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    order = "ts, distance_m NULLS FIRST, received_at, temperature, station"
+    along = f"OVER (PARTITION BY lat, lon, block, share ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    other = f"last(if(earlier.station != station, earlier, NULL), true) {along} CURRENT ROW)"
     return (
         near.selectExpr("*", "request.ts")
         .unionByName(timeline, allowMissingColumns=True)
-        .selectExpr("request", "-distance_m AS nearness", f"last(offer, true) {along} AS offer")
-        .selectExpr("*", "if(offer.reading.station = request.station, offer.other, offer.reading) AS reading")
+        .repartition(*_SOURCE, "share")
+        .selectExpr("*", "if(request IS NULL, struct(ts, received_at, temperature, station), NULL) AS reading")
+        .selectExpr("*", f"last(reading, true) {along} 1 PRECEDING) AS earlier")
+        .selectExpr("request", "-distance_m AS nearness", "earlier", f"{other} AS other")
+        .selectExpr("*", "if(earlier.station = request.station, other, earlier) AS reading")
         .where(f"bigint(request.ts - reading.ts) <= {max_age}")
         .groupBy("request")
         .agg(F.expr("max(struct(nearness, reading)) AS best"))
