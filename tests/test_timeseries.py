@@ -1,6 +1,7 @@
 """Results along the time axis must not depend on where the stretches are cut."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -44,3 +45,8 @@ def test_stretches_give_the_result_of_whole_station_windows(spark, busy_dir, mon
     expected = sql_rows(busy_dir, sql_statements()[name])
     assert expected
     assert_same_rows(all_queries()[name](spark, busy_dir), expected)
+
+
+def test_stuck_runs_keep_no_table_of_all_segments(spark, busy_dir, capsys):
+    all_queries()["stuck_sensor_runs"](spark, busy_dir).explain()
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*segment", capsys.readouterr().out)

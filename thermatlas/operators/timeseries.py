@@ -110,22 +110,27 @@ def rolling_temperature(points: DataFrame, span: int = DAY) -> DataFrame:
 def _segments(points: DataFrame, value: str, max_gap: int = STRETCH_SECONDS) -> DataFrame:
     """Runs of one ``value`` inside each stretch, numbered by ``segment`` from 1.
 
-    ``next_ts`` is where the stretch's next segment begins, and null on its last one.
+    ``next_ts`` is where the stretch's next segment begins, and null on its last one. There can be as many segments
+    as points, so they are read off the sorted points, which needs neither a hash table nor a second sort.
     """
-    goes_on = f"{value} <=> lag({value}) {_ALONG_STRETCH} AND second - lag(second) {_ALONG_STRETCH} <= {max_gap}"
+    along = _ALONG_STRETCH
+    goes_on = f"{value} <=> lead({value}) {along} AND lead(second) {along} - second <= {max_gap}"
     marked = in_stretches(points).selectExpr(
-        "*", f"if({goes_on}, 0, 1) AS begins", f"lead(ts) {_ALONG_STRETCH} AS next_ts"
+        "*",
+        f"if({goes_on}, false, true) AS ends",
+        f"lead(ts) {along} AS next_ts",
+        f"row_number() {along} AS place",
+        f"first(ts) {along} AS opens_at",
     )
-    return (
-        marked.selectExpr("*", f"sum(begins) {_ALONG_STRETCH} AS segment")
-        .groupBy("station", "stretch", "segment")
-        .agg(
-            F.expr(f"any_value({value}) AS {value}"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr("max_by(next_ts, ts) AS next_ts"),
-            F.expr("count(*) AS points"),
-        )
+    return marked.where("ends").selectExpr(
+        "station",
+        "stretch",
+        f"bigint(row_number() {along}) AS segment",
+        value,
+        f"coalesce(lag(next_ts) {along}, opens_at) AS first_ts",
+        "ts AS last_ts",
+        "next_ts",
+        f"bigint(place - lag(place, 1, 0) {along}) AS points",
     )
 
 
