@@ -1,9 +1,11 @@
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, report, rows_of
 from thermatlas.operators.reports import to_reports
+from thermatlas.plans import cleaning
 from thermatlas.plans.cleaning import publish_clean_temperatures
 from thermatlas.queries import warehouse
 from thermatlas.schema import TEMPERATURE
@@ -62,3 +64,14 @@ def test_the_saved_tables_hold_the_reasons_and_a_rerun_replaces_them(spark, tmp_
     assert saved("quarantine", "reason", "temperature") == [("spike", 40), *[("stuck", 20)] * 8, ("superseded", 99)]
     publish(rows[:1])
     assert saved("quarantine", "reason") == [] and saved("heatmap", "value") == [(10,)]
+
+
+def test_only_contested_times_are_counted_off_and_segments_need_no_table(spark, tmp_path, monkeypatch, capsys):
+    rows = [report(datetime(2022, 1, 1, hour), hour) for hour in [*range(24), 3, 3]]
+    reports, counted = to_reports(frame(spark, "observations", rows)), []
+    except_all, checkpoint = type(reports).exceptAll, cleaning.checkpoint
+    monkeypatch.setattr(type(reports), "exceptAll", lambda *both: counted.append(both[0].count()) or except_all(*both))
+    monkeypatch.setattr(cleaning, "checkpoint", lambda step: step.explain() or checkpoint(step))
+    (month,) = publish_clean_temperatures(reports, str(tmp_path)).collect()
+    assert (month.superseded, month.kept, counted) == (2, 24, [3])
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*segment", capsys.readouterr().out)

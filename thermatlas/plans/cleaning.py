@@ -9,6 +9,7 @@ from thermatlas.operators.series import monthly_series
 from thermatlas.operators.timeseries import stuck_sensor_runs, temperature_spikes
 from thermatlas.plans.analysis import save_heatmap
 from thermatlas.schema import LOCATION, TEMPERATURE
+from thermatlas.skew import possibly_among
 from thermatlas.sources.results import write_results
 from thermatlas.workspace import checkpoint, run_together
 
@@ -25,10 +26,12 @@ def publish_clean_temperatures(reports: DataFrame, folder: str) -> DataFrame:
     per location and month, the counts by outcome, the ``mean`` of what was kept, and the year's ``location_value``.
     """
     readings = temperatures(of_known_stations(reports)).select("station", "ts", "month", *_PRECEDENCE)
-    latest = readings.groupBy("station", "ts", "month").agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"))
-    points = checkpoint(latest.select("station", "ts", "month", "latest.*"))
-    judged = checkpoint(_with_faults(points))
-    superseded = readings.exceptAll(points).withColumn("reason", F.lit("superseded"))
+    latest = readings.groupBy("station", "ts", "month").agg(
+        F.max(F.struct(*_PRECEDENCE)).alias("latest"), F.expr("count(*) > 1 AS has_rivals")
+    )
+    points = checkpoint(latest.select("station", "ts", "month", "latest.*", "has_rivals"))
+    judged = checkpoint(_with_faults(points.drop("has_rivals")))
+    superseded = _superseded(readings, points.where("has_rivals").drop("has_rivals"))
     kept, rejected = run_together(
         reports.sparkSession,
         lambda: write_results(judged.where("reason IS NULL").drop("reason"), f"{folder}/readings"),
@@ -49,6 +52,13 @@ def publish_clean_temperatures(reports: DataFrame, folder: str) -> DataFrame:
     return months.selectExpr("*", "avg(mean) OVER (PARTITION BY year, lat, lon) AS location_value").drop("year")
 
 
+def _superseded(readings: DataFrame, winners: DataFrame) -> DataFrame:
+    """The readings that lost to one of the ``winners``. Those of other times are not counted off against the points."""
+    time = ["station", "ts"]
+    contested = possibly_among(readings, winners, time).join(winners.select(*time).hint("merge"), time)
+    return contested.exceptAll(winners).withColumn("reason", F.lit("superseded"))
+
+
 def _with_faults(points: DataFrame) -> DataFrame:
     """Add the ``reason`` to reject a point, or null. Runs meet their points day by day, never station by station."""
     timed = points.withColumn("second", to_seconds("ts"))
