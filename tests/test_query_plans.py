@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import data_dir
+from tests.support import data_dir, frame, report
 from thermatlas import skew
+from thermatlas.operators import timeseries
+from thermatlas.operators.reports import to_reports
 from thermatlas.queries import maps, quality, readings, weather
 from thermatlas.queries.catalog import all_queries
 from thermatlas.workspace import new_folder, shared_root
@@ -63,6 +65,14 @@ def test_top_rows_are_limited_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(name))
 
 
+def test_a_history_sorts_the_states_of_a_stretch_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeseries, "checkpoint", lambda segments: segments.explain() or segments)
+    rows = [report(f"2022-01-01T0{hour}:00:00", NAME=name) for hour, name in enumerate("aabba")]
+    history = timeseries.station_history(to_reports(frame(spark, "observations", rows)))
+    assert capsys.readouterr().out.partition("Exchange")[0].count("Sort [") == 1
+    assert [(row.name, row.report_times) for row in sorted(history.collect())] == [("a", 2), ("b", 2), ("a", 1)]
+
+
 def test_a_large_side_is_not_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
     for size, strategy in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
