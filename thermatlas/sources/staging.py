@@ -43,12 +43,13 @@ def stage_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], f
     """Sort and store the ``content`` of each group of rows, with as many tasks as the group needs.
 
     Gives the keys, ``run`` and ``staged``. A group's bytes are those of its runs, in the order of their numbers.
-    ``start`` and ``stop`` count plain bytes; the compressed blocks that hold them begin at ``blocks_at``.
+    ``start`` and ``stop`` count plain bytes, and a caller may narrow them. The compressed blocks that hold them lie
+    at ``blocks_at`` in the file, and begin with the plain byte ``blocks_start``.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     blocks = _compressed(ordered.select(*keys, F.spark_partition_id().alias("run"), "content"), folder)
     ends = "min(file) AS file, min(start) AS start, max(stop) AS stop, min(blocks_at) AS blocks_at"
-    return checkpoint(blocks.groupBy(*keys, "run").agg(F.expr(f"struct({ends}) AS staged")))
+    return checkpoint(blocks.groupBy(*keys, "run").agg(F.expr(f"struct({ends}, min(start) AS blocks_start) AS staged")))
 
 
 def copy_staged(parts: Iterable[dict], target: BinaryIO) -> None:
@@ -68,11 +69,12 @@ def _plain(source: BinaryIO, part: dict) -> Iterator[bytes]:
 
 def _expanded(source: BinaryIO, part: dict) -> Iterator[bytes]:
     source.seek(part["blocks_at"])
-    missing = part["stop"] - part["start"]
-    while missing > 0:
+    done = part["blocks_start"]
+    while done < part["stop"]:
         stored, size = struct.unpack(_BLOCK_SIZES, source.read(struct.calcsize(_BLOCK_SIZES)))
-        yield pa.decompress(source.read(stored), size, _CODEC, asbytes=True)
-        missing -= size
+        plain = pa.decompress(source.read(stored), size, _CODEC, asbytes=True)
+        yield plain[max(part["start"] - done, 0) : part["stop"] - done]
+        done += size
 
 
 def _joined(content: pa.Array) -> pa.Buffer:
