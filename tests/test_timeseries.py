@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import add_file, assert_same_rows, report, sql_rows
+from thermatlas import skew
 from thermatlas.operators import timeseries
 from thermatlas.queries.catalog import all_queries
 from thermatlas.queries.statements import sql_statements
@@ -50,3 +51,51 @@ def test_stretches_give_the_result_of_whole_station_windows(spark, busy_dir, mon
 def test_stuck_runs_keep_no_table_of_all_segments(spark, busy_dir, capsys):
     all_queries()["stuck_sensor_runs"](spark, busy_dir).explain()
     assert not re.search(r"Aggregate\(keys?=\[[^]]*segment", capsys.readouterr().out)
+
+
+def most_in_one_task(rows, weight: str = "1") -> int:
+    loads = rows.selectExpr("spark_partition_id() AS task", f"{weight} AS weight").groupBy("task").sum("weight")
+    return max(load for _, load in loads.collect())
+
+
+@pytest.fixture
+def many_stations_dir(tmp_path, monkeypatch, spark_setting) -> str:
+    """4,000 reports, each a new version, for tasks of 100 rows in a session with one shuffle partition."""
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    spark_setting("spark.sql.shuffle.partitions", "1")
+    times = [datetime(2022, 1, 1, hour) for hour in range(8)]
+    rows = [report(time, 50, f"S{number}", NAME=str(time.hour % 2)) for number in range(500) for time in times]
+    add_file(tmp_path, "observations", rows)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("name", ["station_history", "stuck_sensor_runs", "publish_clean_temperatures"])
+def test_segments_are_found_in_tasks_of_bounded_size(spark, many_stations_dir, monkeypatch, name):
+    find, found = timeseries._segments, []
+    monkeypatch.setattr(timeseries, "_segments", lambda *arguments: found.append(find(*arguments)) or found[-1])
+    all_queries()[name](spark, many_stations_dir)
+    (segments,) = found
+    assert most_in_one_task(segments, "points") <= 200
+
+
+def test_versions_are_gathered_in_tasks_of_bounded_size(spark, many_stations_dir):
+    history = all_queries()["station_history"](spark, many_stations_dir)
+    assert most_in_one_task(history) <= 200
+    assert_same_rows(history, sql_rows(many_stations_dir, sql_statements()["station_history"]))
+
+
+def test_a_flood_of_repeats_is_merged_before_it_meets_in_one_task(spark, tmp_path, monkeypatch):
+    flood = [report("2022-01-01T00:00:01", NAME=name) for name in ("a", "b", None)] * 100
+    others = [report(f"2022-01-01T00:{time}", NAME="a") for time in ("00:00", "00:02", "05:00")]
+    add_file(tmp_path, "observations", flood + others)
+    monkeypatch.setattr(timeseries, "STRETCH_SECONDS", 60)
+    sent = []
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return skew.in_bounded_tasks(rows, *arguments)
+
+    monkeypatch.setattr(timeseries, "in_bounded_tasks", counting)
+    history = all_queries()["station_history"](spark, str(tmp_path))
+    assert [(row.name, row.report_times) for row in sorted(history.collect())] == [("a", 1), ("b", 1), ("a", 2)]
+    assert max(sent) == 4

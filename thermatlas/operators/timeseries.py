@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from thermatlas.functions.clock import DAY, HOUR, from_seconds, to_seconds
 from thermatlas.operators.reports import of_known_stations, temperatures
+from thermatlas.skew import in_bounded_tasks, sift
 from thermatlas.workspace import checkpoint
 
 STRETCH_SECONDS = 14 * DAY
 
+_STRETCH = ["station", "stretch"]
 _ALONG_STRETCH = "OVER (PARTITION BY station, stretch ORDER BY second)"
 
 
@@ -111,11 +113,12 @@ def _segments(points: DataFrame, value: str, max_gap: int = STRETCH_SECONDS) ->
     """Runs of one ``value`` inside each stretch, numbered by ``segment`` from 1.
 
     ``next_ts`` is where the stretch's next segment begins, and null on its last one. There can be as many segments
-    as points, so they are read off the sorted points, which needs neither a hash table nor a second sort.
+    as points, so they are read off the sorted points, which needs neither a hash table nor a second sort. The points
+    come partitioned by station and ``stretch``, and are sorted where they are.
     """
     along = _ALONG_STRETCH
     goes_on = f"{value} <=> lead({value}) {along} AND lead(second) {along} - second <= {max_gap}"
-    marked = in_stretches(points).selectExpr(
+    marked = points.selectExpr(
         "*",
         f"if({goes_on}, false, true) AS ends",
         f"lead(ts) {along} AS next_ts",
@@ -135,12 +138,16 @@ def _segments(points: DataFrame, value: str, max_gap: int = STRETCH_SECONDS) ->
 
 
 def stuck_sensor_runs(
-    points: DataFrame, min_points: int = 8, min_span: int = 6 * HOUR, max_gap: int = DAY
+    points: DataFrame, min_points: int = 8, min_span: int = 6 * HOUR, max_gap: int = DAY, count: int | None = None
 ) -> DataFrame:
-    """Runs of one temperature with at least ``min_points`` points over at least ``min_span`` seconds."""
+    """Runs of one temperature with at least ``min_points`` points over at least ``min_span`` seconds.
+
+    The points are counted now to size the tasks, unless the caller knows a bound for their ``count``.
+    """
+    placed = in_bounded_tasks(in_stretches(points), points.count() if count is None else count, *_STRETCH)
     is_stuck = f"points >= {min_points} AND bigint(last_ts - first_ts) >= {min_span}"
     # Only a stretch's first and last segment can still grow, so few segments are left to stitch.
-    segments = _segments(points, "temperature", max_gap).where(f"segment = 1 OR next_ts IS NULL OR {is_stuck}")
+    segments = _segments(placed, "temperature", max_gap).where(f"segment = 1 OR next_ts IS NULL OR {is_stuck}")
     along = "OVER (PARTITION BY station ORDER BY first_ts)"
     goes_on = (
         f"segment = 1 AND temperature = lag(temperature) {along}"
@@ -160,16 +167,33 @@ def stuck_sensor_runs(
     return runs.where(is_stuck).drop("run")
 
 
+def _states(reports: DataFrame) -> DataFrame:
+    """One point per station and time with the greatest ``state`` reported for it, partitioned by station and stretch.
+
+    Spark sorts to find the greatest of texts. The reports are partitioned first, so that this sort is of a bounded
+    size and also serves the windows that follow.
+    """
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_STRETCH, "second", "ts").agg(F.expr("max(state) AS state"))
+
+    state = F.expr("struct(lat, lon, ELEVATION AS elevation, NAME AS name) AS state")
+    timed = of_known_stations(reports).select("station", "ts", to_seconds("ts").alias("second"), state)
+    reported = in_stretches(timed).drop("is_own")
+    # Only repeats can outnumber a stretch's seconds. Those are merged before they meet in one task.
+    is_crowded = f"reports > {STRETCH_SECONDS}"
+    sizes = reported.groupBy(*_STRETCH).agg(F.expr("count(*) AS reports"))
+    count, any_crowded = sizes.selectExpr("coalesce(sum(reports), 0)", f"bool_or({is_crowded})").first()
+    if any_crowded:
+        crowded, rest = sift(reported, sizes.where(is_crowded), _STRETCH)
+        reported = rest.unionByName(greatest(crowded))
+    return greatest(in_bounded_tasks(reported, count, *_STRETCH))
+
+
 def station_history(reports: DataFrame) -> DataFrame:
     """Each station's numbered versions of position, elevation and name, with their validity periods."""
-    state = ("lat", "lon", "ELEVATION AS elevation", "NAME AS name")
-    states = (
-        of_known_stations(reports)
-        .groupBy("station", "ts")
-        .agg(F.expr(f"max(struct({', '.join(state)})) AS state"))
-        .withColumn("second", to_seconds("ts"))
-    )
-    segments = checkpoint(_segments(states, "state"))
+    segments = checkpoint(_segments(_states(reports), "state"))
+    count = segments.count()
 
     # A station may change with every report, so versions are numbered through one summary per stretch.
     along = "OVER (PARTITION BY station ORDER BY stretch)"
@@ -189,9 +213,14 @@ def station_history(reports: DataFrame) -> DataFrame:
             f"lead(opens_at) {along} AS next_opens_at",
         )
     )
+    numbered = (
+        in_bounded_tasks(segments, count, *_STRETCH)
+        .join(stretches.hint("merge"), _STRETCH)
+        .selectExpr("*", "int(versions_before + segment) AS version")
+    )
     versions = (
-        segments.join(stretches.hint("merge"), ["station", "stretch"])
-        .groupBy("station", F.expr("int(versions_before + segment) AS version"), "state")
+        in_bounded_tasks(numbered, count, "station", "version")
+        .groupBy("station", "version", "state")
         .agg(
             F.expr("min(first_ts) AS valid_from"),
             F.expr("max_by(coalesce(next_ts, next_opens_at), first_ts) AS valid_to"),

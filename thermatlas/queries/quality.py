@@ -54,4 +54,5 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six hours or more in which a thermometer kept giving one value."""
-    return timeseries.stuck_sensor_runs(timeseries.temperature_points(read_reports(spark, data_dir)))
+    reports = read_reports(spark, data_dir)
+    return timeseries.stuck_sensor_runs(timeseries.temperature_points(reports), count=reports.count())

@@ -14,6 +14,8 @@ BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
 # Into how many parts a group is split where its size is unknown.
 SALTS = 256
+# About how many rows of a few columns one task is given to sort or group.
+TASK_ROWS = 1_000_000
 
 
 def fits_broadcast(count: int, text_bytes: int = 0) -> bool:
@@ -68,6 +70,17 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(core_count(rows), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition at most ``count`` rows by ``keys``, with a task for every ``TASK_ROWS`` of them.
+
+    Spark sizes tasks by compressed bytes, and makes no more of them than the session has shuffle partitions. Left to
+    itself, it gives one task many millions of rows if they compress well.
+    """
+    if count <= TASK_ROWS:
+        return rows.repartition(*keys)
+    return rows.repartition(max(core_count(rows), math.ceil(count / TASK_ROWS)), *keys)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has too few splits to keep half of the cores busy, as well-compressed text often has."""
     return 2 * scan.rdd.getNumPartitions() < core_count(scan)
